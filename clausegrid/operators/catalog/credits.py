@@ -1,0 +1,22 @@
+"""Message credits."""
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+CREDIT_LIMIT = 999_999
+CREDIT_PERIOD = timedelta(days=30)
+
+
+def rolled_profiles(profiles: DataFrame, as_of: datetime) -> DataFrame:
+    """Profiles with every period that ended before `as_of` begun anew; adds was_reset and credits_remaining."""
+    expired = F.col("was_reset")
+    rolled = profiles.withColumn("was_reset", F.col("credits_reset_date") < as_of).withColumns(
+        {
+            "message_credits_used": F.when(expired, 0).otherwise(F.col("message_credits_used")),
+            "credits_reset_date": F.when(expired, as_of + CREDIT_PERIOD).otherwise(F.col("credits_reset_date")),
+        }
+    )
+    remaining = CREDIT_LIMIT - F.col("message_credits_used").cast("bigint")
+    return rolled.withColumn("credits_remaining", F.greatest(remaining, F.lit(0)))

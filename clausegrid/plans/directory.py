@@ -1,0 +1,29 @@
+"""Finding the ready-made queries and jobs by name."""
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module, resources
+
+from pyspark.sql import DataFrame
+
+from clausegrid import plans
+
+
+def all_plans() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of every `queries` and `jobs` module."""
+    found = {}
+    for entry in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
+        if entry.name.endswith((".queries", ".jobs")):
+            for name, function in inspect.getmembers(import_module(entry.name), inspect.isfunction):
+                if function.__module__ == entry.name and not name.startswith("_"):
+                    found[name] = function
+    return found
+
+
+def sql_statements() -> dict[str, str]:
+    """For each plan that has one, a DuckDB statement of its result over views named like the tables."""
+    root = resources.files(plans)
+    terms = root.joinpath("shared_terms.sql").read_text("utf-8")
+    files = (file for area in root.iterdir() if area.is_dir() for file in area.iterdir() if file.name.endswith(".sql"))
+    return {file.name.removesuffix(".sql"): f"{terms}SELECT * FROM (\n{file.read_text('utf-8')})" for file in files}
