@@ -60,7 +60,8 @@ def word_texts(versions: DataFrame) -> DataFrame:
 
 def run_table(versions: DataFrame) -> DataFrame:
     """One row per run of every version stored as .docx, or one row of kind error if it is no Word file."""
-    runs = _stored_as_word(versions).select("version_id", F.inline_outer(word_runs("content")))
+    opened = with_computed(_stored_as_word(versions), runs=word_runs("content"))
+    runs = opened.where("runs IS NULL OR size(runs) > 0").select("version_id", F.inline_outer("runs"))
     return runs.fillna({"para_idx": -1, "run_idx": -1, "kind": "error"}).drop("child_idx", "shown_text")
 
 
