@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from clausegrid.functions.logic import holds
 from clausegrid.functions.text import ColumnOrName, as_column
 
+# Integers beyond 64 bits are parsed as decimals of 19 or more digits.
+_INTEGER_TYPES = r"BIGINT|DECIMAL\((?:19|[23]\d),0\)"
+
 
 def json_field(value: ColumnOrName, field: str | None) -> Column:
     return as_column(value) if field is None else F.try_variant_get(value, f"$.{field}", "variant")
@@ -41,9 +44,8 @@ def json_number(value: ColumnOrName, field: str | None = None) -> Column:
 
 
 def json_string_or_digits(value: ColumnOrName, field: str | None = None) -> Column:
-    """A string, or an integer as its digits. Integers beyond 64 bits are parsed as wide decimals."""
-    readable = _type(value, field).rlike(r"^(STRING|BIGINT|DECIMAL\((19|[23]\d),0\))")
-    return F.when(readable, _cast(value, field, "string"))
+    """A string, or an integer as its digits."""
+    return F.when(_type(value, field).rlike(rf"^(?:STRING|{_INTEGER_TYPES})"), _cast(value, field, "string"))
 
 
 def json_list(value: ColumnOrName, field: str | None = None) -> Column:

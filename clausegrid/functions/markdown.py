@@ -3,37 +3,30 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clausegrid.functions.text import ColumnOrName, trim
+from clausegrid.functions.text import ColumnOrName, replace_each, trim
 
-_ONE_LINE = r"([^\n\r\u2028\u2029]*?)"
-# A replacement cannot repeat "#" by a captured digit, so headings pass through this noncharacter followed by
-# their level. One that is already in the text is escaped as level 0.
+# A noncharacter that flags what the tag patterns cannot handle directly. It stands in for U+0085, at which
+# Java's "." would stop although it is no line break here, and for itself.
 _MARK = "\ufdd0"
+_ESCAPES = ((_MARK, f"{_MARK}m"), ("\x85", f"{_MARK}n"))
+_UNESCAPES = tuple((escaped, plain) for plain, escaped in reversed(_ESCAPES))
 
-_REWRITES = (
-    (_MARK, f"{_MARK}0"),
-    (rf"(?i)<h([1-6])[^>]*+>{_ONE_LINE}</h\1>", f"{_MARK}$1 $2\n\n"),
-    (rf"(?i)<strong[^>]*+>{_ONE_LINE}</strong>", "**$1**"),
-    (rf"(?i)<li[^>]*+>{_ONE_LINE}</li>", "- $1\n"),
-    (rf"(?i)<p[^>]*+>{_ONE_LINE}</p>", "$1\n\n"),
+_TAG_REWRITES = (
+    # A replacement cannot count, so a heading gets its level and six "#", and the surplus is removed next.
+    (r"(?i)<h([1-6])[^>]*+>(.*?)</h\1>", f"{_MARK}$1###### $2\n\n"),
+    (f"{_MARK}(?:1#####|2####|3###|4##|5#|6)", ""),
+    (r"(?i)<strong[^>]*+>(.*?)</strong>", "**$1**"),
+    (r"(?i)<li[^>]*+>(.*?)</li>", "- $1\n"),
+    (r"(?i)<p[^>]*+>(.*?)</p>", "$1\n\n"),
     ("<[^>]++>", ""),
 )
-_LITERALS = (
-    *((f"{_MARK}{level}", "#" * level) for level in range(1, 7)),
-    (f"{_MARK}0", _MARK),
-    # The entities that are decoded, in this order.
-    ("&nbsp;", " "),
-    ("&amp;", "&"),
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-)
+# The only entities that are decoded, in this order.
+_ENTITIES = (("&nbsp;", " "), ("&amp;", "&"), ("&lt;", "<"), ("&gt;", ">"))
 
 
 def markdown_of(html: ColumnOrName) -> Column:
     """Headings, bold text, list items and paragraphs become Markdown. Other tags go, but their text stays."""
-    text = html
-    for pattern, replacement in _REWRITES:
+    text = replace_each(html, _ESCAPES)
+    for pattern, replacement in _TAG_REWRITES:
         text = F.regexp_replace(text, pattern, replacement)
-    for old, new in _LITERALS:
-        text = F.replace(text, F.lit(old), F.lit(new))
-    return trim(F.regexp_replace(text, r"\n{3,}", "\n\n"))
+    return trim(F.regexp_replace(replace_each(text, _UNESCAPES + _ENTITIES), r"\n{3,}", "\n\n"))

@@ -13,7 +13,9 @@ def pdf_pages(page_items: ColumnOrName) -> Column:
 
 def chat_style_text(page_items: ColumnOrName) -> Column:
     """What the assistant reads and searches: every page, untrimmed, under "[Page N]"."""
-    pages = F.transform(page_items, lambda items, n: joined("[Page ", n + 1, "]\n", or_empty(F.array_join(items, " ", ""))))
+    pages = F.transform(
+        page_items, lambda items, n: joined("[Page ", n + 1, "]\n", or_empty(F.array_join(items, " ", "")))
+    )
     return F.array_join(pages, "\n\n")
 
 

@@ -27,12 +27,13 @@ def directory_matches(searches: DataFrame, documents: DataFrame, rights: Rights)
     A user browses shelves: each project they belong to, and their own standalone documents. Documents match by
     filename and file type. A project matches directly by name or matter number, or else through a document.
     """
-    searches = searches.select(
-        "request_id", "user_id", F.lower(trim(or_empty("query"))).alias("query"), F.col("file_type").alias("wanted_type")
-    )
+    searches = searches.withColumnRenamed("file_type", "wanted_type")
+    searches = searches.withColumn("query", F.lower(trim(or_empty("query"))))
     in_projects = searches.join(rights.members.drop("is_owner"), "user_id")
     probes = union_all([in_projects, searches]).withColumn("shelf", _shelf()).drop("project_id", "user_id")
-    shelved = documents.select(_shelf().alias("shelf"), "document_id", "project_id", "file_type", F.lower("filename").alias("name"))
+    shelved = documents.withColumn("shelf", _shelf()).selectExpr(
+        "shelf", "document_id", "project_id", "file_type", "lower(filename) AS name"
+    )
     found = materialize(
         spread_join(shelved, probes, ["shelf"], "document_id", DOCUMENTS_PER_TASK)
         .where("contains(name, query) AND (wanted_type IS NULL OR wanted_type = file_type)")

@@ -66,13 +66,10 @@ def folder_positions(folders: DataFrame) -> DataFrame:
     """Every folder's path, depth, outermost folder and rank by name among its siblings."""
     siblings = folders.select("folder_id", "project_id", "parent_folder_id", "name")
     ranked = with_rank(siblings, "sibling_rank", ["project_id", "parent_folder_id"], ["name", "folder_id"])
-    return (
-        folder_trails(folders)
-        .join(ranked.select("folder_id", "sibling_rank"), "folder_id")
-        .selectExpr(
-            "folder_id", "path", "size(trail) AS depth", "element_at(trail, -1) AS top_folder_id", "ending", "sibling_rank"
-        )
+    paths = folder_trails(folders).selectExpr(
+        "folder_id", "path", "size(trail) AS depth", "element_at(trail, -1) AS top_folder_id", "ending"
     )
+    return paths.join(ranked.select("folder_id", "sibling_rank"), "folder_id")
 
 
 def subtree_totals(folders: DataFrame, documents: DataFrame) -> DataFrame:

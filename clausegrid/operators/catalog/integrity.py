@@ -24,9 +24,9 @@ def integrity_findings(
 
 def _document_findings(documents: DataFrame, current: DataFrame, folders: DataFrame) -> DataFrame:
     files = current.selectExpr("document_id", "content IS NULL AS is_lost")
-    checked = with_match(documents.join(files, "document_id", "left"), folders.select("project_id", "folder_id"), "is_filed")
+    filed = with_match(documents, folders.select("project_id", "folder_id"), "is_filed")
     return _findings(
-        checked,
+        filed.join(files, "document_id", "left"),
         "document_id",
         no_current_version="status = 'ready' AND is_lost IS NULL",
         lost_file="is_lost",

@@ -62,4 +62,6 @@ def review_list(reviews: DataFrame, rights: Rights) -> DataFrame:
     order = [F.array_position(F.lit(["own", "project", "direct"]), F.col("route")), F.desc("created_at"), "review_id"]
     ranked = with_rank(readers, "list_rank", ["user_id"], order)
     ranked = with_rank(ranked, "project_rank", ["user_id", "project_id"], ["list_rank"])
-    return ranked.selectExpr("user_id", "review_id", "route", "list_rank", "IF(is_member, project_rank, NULL) AS project_rank")
+    return ranked.selectExpr(
+        "user_id", "review_id", "route", "list_rank", "IF(is_member, project_rank, NULL) AS project_rank"
+    )

@@ -5,7 +5,8 @@ everything else first and shrinks the tree to the folders that move. The moves a
 per project or, if one project has too many, per set of moves that can affect each other.
 """
 
-import pyarrow as pa
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +14,8 @@ from clausegrid.functions.json_values import json_string
 from clausegrid.functions.logic import first_that_applies
 from clausegrid.operators.catalog.rights import Rights
 from clausegrid.operators.common.graphs import chain_ends, connected_sets
-from clausegrid.operators.common.hot_groups import has_hot_group, with_latest
-from clausegrid.operators.common.keyed import changed_rows, last_per_key, union_all, with_match
+from clausegrid.operators.common.hot_groups import has_hot_group, map_groups, with_latest
+from clausegrid.operators.common.keyed import changed_rows, last_per_key, with_match
 from clausegrid.operators.common.requests import REQUEST_ORDER, logged_requests
 from clausegrid.sources.scratch import materialize
 
@@ -52,9 +53,10 @@ def _screened_moves(log: DataFrame, folders: DataFrame, documents: DataFrame, ri
         json_string("body", "folder_id")
     )
     requests = logged_requests(log, "move_folder", "move_document").withColumn("destination", destination)
-    targets = union_all(
-        rows.selectExpr(f"'move_{kind}' AS action", f"{kind}_id AS target_id", "project_id", f"{parent} AS stored_parent")
-        for rows, kind, parent in ((folders, "folder", "parent_folder_id"), (documents, "document", "folder_id"))
+    targets = (
+        folders.selectExpr("'move_folder'", "folder_id", "project_id", "parent_folder_id")
+        .union(documents.selectExpr("'move_document'", "document_id", "project_id", "folder_id"))
+        .toDF("action", "target_id", "project_id", "stored_parent")
     )
     moves = rights.mark_members(requests.join(targets, ["action", "target_id"], "left"))
     moves = with_match(moves, folders.selectExpr("project_id", "folder_id AS destination"), "in_project")
@@ -88,9 +90,9 @@ def _replayed(moves: DataFrame, folders: DataFrame) -> DataFrame:
     """(request_id, outcome) of folder moves whose destination is the root or a folder of their project."""
     landings = _landings(folders, moves.selectExpr("target_id AS folder_id").distinct())
     for side, start in (("old", "stored_parent"), ("new", "destination")):
-        landing = landings.selectExpr("project_id", f"node AS {start}", f"stop AS {side}_stop", "verdict")
-        verdict = F.expr(f"coalesce(verdict, IF({start} IS NULL, 'moved', 'bad_destination'))")
-        moves = moves.join(landing, ["project_id", start], "left").withColumn(f"{side}_verdict", verdict).drop("verdict")
+        landing = landings.toDF("project_id", start, f"{side}_stop", f"{side}_verdict")
+        verdict = F.expr(f"coalesce({side}_verdict, IF({start} IS NULL, 'moved', 'bad_destination'))")
+        moves = moves.join(landing, ["project_id", start], "left").withColumn(f"{side}_verdict", verdict)
     moves = materialize(moves)
 
     group = "project_id"
@@ -98,21 +100,19 @@ def _replayed(moves: DataFrame, folders: DataFrame) -> DataFrame:
         edges = moves.selectExpr("project_id AS region", "target_id AS a", "explode(array(old_stop, new_stop)) AS b")
         labelled = moves.join(connected_sets(edges).withColumnRenamed("node", "target_id"), "target_id", "left")
         moves, group = labelled.withColumn("label", F.coalesce("label", "target_id")), "label"
-    return moves.groupBy(group).applyInArrow(_replay, "request_id bigint, outcome string")
+    steps = moves.select(group, *REQUEST_ORDER, "target_id", "old_stop", "old_verdict", "new_stop", "new_verdict")
+    return map_groups(steps, group, REQUEST_ORDER, _replay, "request_id bigint, outcome string")
 
 
-def _replay(group: pa.Table) -> pa.Table:
-    ordered = group.sort_by([(name, "ascending") for name in REQUEST_ORDER])
-    moves = ordered.select(["target_id", "old_stop", "old_verdict", "new_stop", "new_verdict"]).to_pylist()
+def _replay(moves: list[dict]) -> Iterator[dict]:
     above = {move["target_id"]: (move["old_stop"], move["old_verdict"]) for move in moves}
-    outcomes = []
     for move in moves:
         stop, verdict = landing = move["new_stop"], move["new_verdict"]
         seen = {move["target_id"]}
         while stop is not None and stop not in seen:
             seen.add(stop)
             stop, verdict = above[stop]
-        outcomes.append(verdict if stop is None else "cycle")
-        if outcomes[-1] == "moved":
+        outcome = verdict if stop is None else "cycle"
+        if outcome == "moved":
             above[move["target_id"]] = landing
-    return pa.table({"request_id": ordered["request_id"], "outcome": outcomes})
+        yield {"request_id": move["request_id"], "outcome": outcome}

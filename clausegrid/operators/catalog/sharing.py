@@ -10,19 +10,15 @@ from clausegrid.operators.catalog.rights import Rights
 from clausegrid.operators.common.keyed import union_all
 
 
-def _as_resources(rows: DataFrame, kind: str, *columns: str) -> DataFrame:
-    return rows.selectExpr(f"'{kind}' AS kind", f"{kind}_id AS resource_id", "user_id", *columns)
-
-
 def shareable_resources(projects: DataFrame, reviews: DataFrame) -> DataFrame:
     """(kind, resource_id, user_id, shared_with) of every project and review."""
-    return union_all([_as_resources(projects, "project", "shared_with"), _as_resources(reviews, "review", "shared_with")])
+    return _as_resources("shared_with", project=projects, review=reviews)
 
 
 def resource_readers(documents: DataFrame, chats: DataFrame, reviews: DataFrame, rights: Rights) -> DataFrame:
     """Every reader of every document, chat and review, with the first route that gives them access."""
-    unshared = union_all([_as_resources(documents, "document", "project_id"), _as_resources(chats, "chat", "project_id")])
-    shared = _as_resources(reviews, "review", "project_id", "shared_with")
+    unshared = _as_resources("project_id", document=documents, chat=chats)
+    shared = _as_resources("project_id", "shared_with", review=reviews)
     return union_all(map(rights.readers, (unshared, shared))).select("kind", "resource_id", "user_id", "route")
 
 
@@ -59,3 +55,10 @@ def roster(resources: DataFrame, rights: Rights) -> DataFrame:
     )
     columns = ("kind", "resource_id", "seat", "email", "user_id", "display_name")
     return owners.select(*columns).unionByName(guests.select(*columns))
+
+
+def _as_resources(*columns: str, **kinds: DataFrame) -> DataFrame:
+    return union_all(
+        rows.selectExpr(f"'{kind}' AS kind", f"{kind}_id AS resource_id", "user_id", *columns)
+        for kind, rows in kinds.items()
+    )

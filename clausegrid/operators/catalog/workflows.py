@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clausegrid.functions.emails import canonical_email, clean_emails
 from clausegrid.functions.json_values import is_json_null, is_json_true, json_string, json_strings
-from clausegrid.functions.lists import collect_in_order
+from clausegrid.functions.lists import collect_in_order, record
 from clausegrid.functions.logic import first_that_applies, holds
 from clausegrid.functions.text import non_blank, non_empty
 from clausegrid.operators.catalog.sharing import mark_self_shares
@@ -92,6 +92,7 @@ def judge_workflow_updates(log: DataFrame, workflows: DataFrame, profiles: DataF
     `practice` is wrapped in a struct because an explicit null is a value for it: it clears the field.
     """
     practice = json_string("body", "practice")
+    sets_practice = practice.isNotNull() | is_json_null("body", "practice")
     updates = logged_requests(log, "update_workflow", target="workflow_id").select(
         "request_id",
         "ts",
@@ -99,7 +100,7 @@ def judge_workflow_updates(log: DataFrame, workflows: DataFrame, profiles: DataF
         "workflow_id",
         json_string("body", "title").alias("title"),
         json_string("body", "prompt_md").alias("prompt_md"),
-        F.when(practice.isNotNull() | is_json_null("body", "practice"), F.struct(practice.alias("value"))).alias("practice"),
+        F.when(sets_practice, record(value=practice)).alias("practice"),
     )
     outcome = first_that_applies(applied=F.col("can_edit"), otherwise="denied")
     return mark_workflow_rights(updates, workflows, profiles).withColumn("outcome", outcome)
@@ -177,10 +178,15 @@ def hide_requests(log: DataFrame) -> DataFrame:
     return requests.select(*REQUEST_ORDER, "user_id", "workflow_id", outcome.alias("outcome"))
 
 
-def stored_hidings(profiles: DataFrame) -> DataFrame:
-    """(user_id, workflow_id, hidden_at) of the templates hidden in profiles, which do not record since when."""
+def stored_hidings(profiles: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """(user_id, workflow_id, hidden_at) of the templates hidden in profiles.
+
+    Only an `earlier` result of `hidden_workflows` knows since when, and what users without a profile hid.
+    """
     pairs = profiles.selectExpr("user_id", "explode(hidden_workflow_ids) AS workflow_id").dropna()
-    return pairs.withColumn("hidden_at", F.lit(None).cast("timestamp"))
+    if earlier is None:
+        return pairs
+    return pairs.join(earlier, pairs.columns, "left").unionByName(earlier.join(profiles, "user_id", "left_anti"))
 
 
 def hidden_workflows(stored: DataFrame, requests: DataFrame) -> DataFrame:

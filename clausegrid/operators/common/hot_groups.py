@@ -4,10 +4,15 @@ A window sends each group to one task. These operators count the groups first, u
 if all are small, and otherwise split the large ones. The result is the same either way.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from clausegrid.functions.text import ColumnOrName
 from clausegrid.sources.scratch import materialize
@@ -15,10 +20,13 @@ from clausegrid.sources.scratch import materialize
 MAX_GROUP_ROWS_SETTING = "spark.clausegrid.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 200_000
 
+_ROWS_PER_BATCH = 10_000
 
-def max_group_rows(spark: SparkSession) -> int:
-    """The most rows of one group that a single task should handle."""
-    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+
+def max_group_rows(spark: SparkSession, at_most: int | None = None) -> int:
+    """The most rows of one group that a single task should handle. Heavier work can ask for fewer."""
+    configured = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+    return min(configured, at_most or configured)
 
 
 def task_count(spark: SparkSession) -> int:
@@ -26,8 +34,9 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def has_hot_group(rows: DataFrame, group: Sequence[str]) -> bool:
-    return not rows.groupBy(*group).count().where(F.col("count") > max_group_rows(rows.sparkSession)).isEmpty()
+def has_hot_group(rows: DataFrame, group: Sequence[str], at_most: int | None = None) -> bool:
+    limit = max_group_rows(rows.sparkSession, at_most)
+    return not rows.groupBy(*group).count().where(f"count > {limit}").isEmpty()
 
 
 def with_rank(rows: DataFrame, name: str, group: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -77,6 +86,25 @@ def _with_running(
     return continued.withColumn(name, combine(within_slice, F.col("_carried"))).drop("_group", "_slice", "_carried")
 
 
+def map_groups(
+    rows: DataFrame, group: str, order: Sequence[str], function: Callable[[list[dict]], Iterable[dict]], schema: str
+) -> DataFrame:
+    """Apply a function to each group's rows in order. The caller makes sure that no group is hot.
+
+    Whole batches cross into Python, which for many small groups is far cheaper than a call per group.
+    """
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(group))
+        results = (result for _, members in groups for result in function(list(members)))
+        while chunk := list(islice(results, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
+
+    arranged = rows.repartition(task_count(rows.sparkSession), group).sortWithinPartitions(group, *order)
+    return arranged.mapInArrow(apply, schema)
+
+
 def spread_join(
     items: DataFrame, probes: DataFrame, key: Sequence[str], item_id: str, items_per_task: int
 ) -> DataFrame:
@@ -86,8 +114,7 @@ def spread_join(
     execution would not split such a key: it goes by input bytes, and here the work is in the matches.
     """
     spark, key = items.sparkSession, list(key)
-    size = min(items_per_task, max_group_rows(spark))
-    counted = items.groupBy(*key).agg(F.ceil(F.count("*") / size).alias("_buckets"))
+    counted = items.groupBy(*key).agg(F.ceil(F.count("*") / max_group_rows(spark, items_per_task)).alias("_buckets"))
     hot, buckets = counted.where("_buckets > 1"), F.coalesce("_buckets", F.lit(1))
     dealt = items.join(hot, key, "left").withColumn("_bucket", F.pmod(F.xxhash64(item_id), buckets))
     visiting = probes.join(hot, key, "left").withColumn("_bucket", F.explode(F.sequence(F.lit(0), buckets - 1)))

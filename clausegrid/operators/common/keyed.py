@@ -22,9 +22,9 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrNa
 def _one_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], pick: Callable[..., Column]
 ) -> DataFrame:
-    """An aggregate, so hot keys shrink before the shuffle; one per column, so unused columns are pruned."""
-    rank = F.struct(*order)
-    return rows.groupBy(*key).agg(*(pick(name, rank).alias(name) for name in rows.columns if name not in key))
+    """An aggregate rather than a window, so hot keys shrink before the shuffle. Pass only the needed columns."""
+    rest = F.struct(*(name for name in rows.columns if name not in key))
+    return rows.groupBy(*key).agg(pick(rest, F.struct(*order)).alias("_row")).select(*key, "_row.*")
 
 
 def with_match(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:

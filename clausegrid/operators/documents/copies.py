@@ -8,7 +8,7 @@ from clausegrid.functions.ids import stable_id
 from clausegrid.functions.json_values import json_number, json_string
 from clausegrid.functions.logic import first_that_applies
 from clausegrid.operators.catalog.rights import Rights
-from clausegrid.operators.common.keyed import changed_rows, first_per_key
+from clausegrid.operators.common.keyed import changed_rows, first_per_key, union_all
 from clausegrid.operators.common.requests import REQUEST_ORDER, logged_requests
 from clausegrid.operators.documents.versions import as_new_documents, as_new_versions, current_versions
 
@@ -26,15 +26,16 @@ def judge_replications(log: DataFrame, documents: DataFrame, versions: DataFrame
         json_string("body", "new_filename").alias("new_filename"),
     )
     stored = current_versions(documents, versions.where(F.isnotnull("content")))
-    placed = requests.join(documents.select("document_id", "project_id", "filename", "file_type", "status"), "document_id", "left")
-    placed = placed.join(stored.selectExpr("document_id", "version_id AS source_version_id"), "document_id", "left")
+    originals = documents.select("document_id", "project_id", "filename", "file_type", "status").join(
+        stored.selectExpr("document_id", "version_id AS source_version_id"), "document_id", "left"
+    )
     outcome = first_that_applies(
         denied=~F.col("is_member"),
         not_ready=F.col("status") != "ready",
         no_file=F.isnull("source_version_id"),
         otherwise="copied",
     )
-    return rights.mark_members(placed).withColumn("outcome", outcome)
+    return rights.mark_members(requests.join(originals, "document_id", "left")).withColumn("outcome", outcome)
 
 
 def replicas(requests: DataFrame, versions: DataFrame) -> DataFrame:
@@ -92,14 +93,18 @@ def judge_assignments(log: DataFrame, documents: DataFrame, versions: DataFrame,
 
 def assigned_documents(documents: DataFrame, assignments: DataFrame) -> DataFrame:
     """The document rows that assignments move or add."""
-
-    def filed(outcome: str, *changes: str) -> DataFrame:
-        chosen = assignments.where(F.col("outcome") == outcome)
-        return changed_rows(documents, chosen.selectExpr("document_id", "project_id", "ts AS updated_at", *changes), ["document_id"])
-
-    copies = _as_assigned_copy(filed("copied", "request_id", "source_version_id", "ts AS created_at", "string(NULL) AS folder_id"))
-    copies = copies.withColumn("current_version_id", F.when(F.isnotnull("source_version_id"), F.col("version_id")))
-    return filed("moved").unionByName(copies.select(*documents.columns))
+    changes = assignments.selectExpr(
+        "document_id", "project_id", "ts AS updated_at", "request_id", "outcome", "source_version_id"
+    )
+    filed = changed_rows(documents, changes, ["document_id"])
+    copies = _as_assigned_copy(filed.where("outcome = 'copied'")).withColumns(
+        {
+            "folder_id": F.lit(None),
+            "current_version_id": F.when(F.isnotnull("source_version_id"), F.col("version_id")),
+            "created_at": F.col("updated_at"),
+        }
+    )
+    return union_all([filed.where("outcome = 'moved'"), copies]).select(*documents.columns)
 
 
 def assigned_versions(versions: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -110,7 +115,10 @@ def assigned_versions(versions: DataFrame, assignments: DataFrame) -> DataFrame:
 
 def _as_assigned_copy(rows: DataFrame) -> DataFrame:
     return rows.withColumns(
-        {"document_id": stable_id("assigned copy", "request_id"), "version_id": stable_id("assigned version", "request_id")}
+        {
+            "document_id": stable_id("assigned copy", "request_id"),
+            "version_id": stable_id("assigned version", "request_id"),
+        }
     )
 
 

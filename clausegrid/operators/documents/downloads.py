@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clausegrid.functions.filenames import download_name
 from clausegrid.functions.json_values import json_strings
 from clausegrid.operators.catalog.rights import Rights
-from clausegrid.operators.documents.versions import VERSION_KEY
+from clausegrid.operators.documents.versions import VERSION_KEY, current_pointers
 
 
 def requested_files(requests: DataFrame, documents: DataFrame, versions: DataFrame, rights: Rights) -> DataFrame:
@@ -14,9 +14,9 @@ def requested_files(requests: DataFrame, documents: DataFrame, versions: DataFra
     listed = requests.select(
         "request_id", "user_id", F.explode(F.array_distinct(json_strings("body", "document_ids"))).alias("document_id")
     )
-    pointers = documents.selectExpr("document_id", "current_version_id AS version_id", "filename")
-    wanted = rights.readable_documents(listed, documents).join(pointers, "document_id")
-    return versions.where(F.isnotnull("content")).join(wanted, VERSION_KEY).select(
+    wanted = rights.readable_documents(listed, documents).join(current_pointers(documents, "filename"), "document_id")
+    files = versions.where(F.isnotnull("content")).join(wanted, VERSION_KEY)
+    return files.select(
         "request_id",
         "document_id",
         F.col("filename").alias("entry_name"),

@@ -21,8 +21,11 @@ def judge_renames(log: DataFrame, documents: DataFrame, versions: DataFrame, rig
 
 
 def renamed_documents(documents: DataFrame, renames: DataFrame) -> DataFrame:
-    last = last_per_key(renames.where("action = 'rename_document' AND outcome = 'renamed'"), ["document_id"], REQUEST_ORDER)
-    return changed_rows(documents, last.selectExpr("document_id", "new_name AS filename", "ts AS updated_at"), ["document_id"])
+    accepted = renames.where("action = 'rename_document' AND outcome = 'renamed'")
+    changes = last_per_key(accepted, ["document_id"], REQUEST_ORDER).selectExpr(
+        "document_id", "new_name AS filename", "ts AS updated_at"
+    )
+    return changed_rows(documents, changes, ["document_id"])
 
 
 def renamed_versions(versions: DataFrame, renames: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clausegrid.functions.json_values import json_long, json_string
-from clausegrid.functions.lists import first_position
+from clausegrid.functions.lists import first_position, record
 from clausegrid.functions.logic import first_that_applies
 from clausegrid.functions.text import (
     SPACE,
@@ -52,8 +52,9 @@ def find_requests(log: DataFrame) -> DataFrame:
 def phrase_hits(searches: DataFrame, documents: DataFrame, versions: DataFrame) -> DataFrame:
     """The first `max_results` hits of each search, with their place, wording and context in the original text."""
     texts = with_computed(_searched_texts(searches, documents, versions), folded=_folded("text"))
+    patterns = searches.where("query IS NOT NULL AND max_results > 0").withColumn("pattern", _pattern("query"))
     matched = with_computed(
-        searches.where("query IS NOT NULL AND max_results > 0").withColumn("pattern", _pattern("query")).join(texts, "document_id"),
+        patterns.join(texts, "document_id"),
         matches=F.slice(F.regexp_extract_all("folded", "pattern", F.lit(0)), 1, "max_results"),
         marked=F.regexp_replace("folded", F.col("pattern"), F.lit(f"{_HIT_MARK}$0")),
         text_length=F.length("text"),
@@ -81,12 +82,10 @@ def phrase_hits(searches: DataFrame, documents: DataFrame, versions: DataFrame)
 
 def match_counts(searches: DataFrame, documents: DataFrame, versions: DataFrame) -> DataFrame:
     """How often each search matches in all, and whether `max_results` cuts its hits short."""
-    texts = with_computed(_searched_texts(searches, documents, versions), text=searchable("text"))
+    texts = with_computed(_searched_texts(searches, documents, versions), text=searchable(non_empty("text")))
+    outcome = first_that_applies(empty_query=F.isnull("query"), unreadable=F.isnull("text"), otherwise="ok")
     counted = searches.join(texts, "document_id", "left").withColumns(
-        {
-            "outcome": first_that_applies(empty_query=F.isnull("query"), unreadable=F.isnull(non_empty("text")), otherwise="ok"),
-            "total_matches": occurrences(non_empty("text"), searchable("query")),
-        }
+        {"outcome": outcome, "total_matches": occurrences("text", searchable("query"))}
     )
     return counted.selectExpr(
         "request_id",
@@ -99,12 +98,13 @@ def match_counts(searches: DataFrame, documents: DataFrame, versions: DataFrame)
 
 def phrase_sweep(documents: DataFrame, versions: DataFrame, phrases: Sequence[str]) -> DataFrame:
     """Where each phrase of a watch list occurs in each document. Every file is read and normalised once."""
+
+    def counted(phrase: Column) -> Column:
+        sought = searchable(trim(phrase))
+        return record(phrase=phrase, counts=F.transform("pages", lambda page: occurrences(page, sought)))
+
     texts = with_computed(current_texts(documents, versions, "project_id"), pages=F.transform("pages", searchable))
-    watched = [F.struct(F.lit(phrase).alias("phrase"), searchable(trim(F.lit(phrase))).alias("form")) for phrase in dict.fromkeys(phrases)]
-    per_phrase = F.transform(
-        F.array(*watched),
-        lambda entry: entry.withField("counts", F.transform("pages", lambda page: occurrences(page, entry["form"]))),
-    )
+    per_phrase = F.transform(F.lit(list(dict.fromkeys(phrases))).cast("array<string>"), counted)
     found = texts.select("document_id", "project_id", F.inline(per_phrase)).where(F.array_max("counts") > 0)
     return found.select(
         "document_id",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clausegrid.functions.text import ColumnOrName, alphanumerics
 from clausegrid.operators.common.graphs import connected_sets
-from clausegrid.operators.common.hot_groups import spread_join
+from clausegrid.operators.common.hot_groups import has_hot_group, spread_join, task_count
 from clausegrid.operators.common.parsing import with_computed
 from clausegrid.sources.scratch import materialize
 
@@ -20,6 +20,7 @@ DEFAULT_THRESHOLD = 0.7
 
 _POSSIBLE_PAIRS = 36 * 36
 _FORMS_PER_TASK = 2_000
+_BUCKET = ["project_id", "token"]
 
 
 def name_form(filename: ColumnOrName) -> Column:
@@ -28,62 +29,91 @@ def name_form(filename: ColumnOrName) -> Column:
 
 def similar_names(documents: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """(project_id, name_a, name_b, score) for all distinct filenames of a project that reach the threshold."""
-    distinct = documents.where("project_id IS NOT NULL AND filename <> ''").select("project_id", "filename").distinct()
-    names = materialize(distinct.withColumn("form", name_form("filename")))
+    named = documents.where("project_id IS NOT NULL AND filename <> ''").select("project_id", "filename")
+    names = materialize(named.distinct().withColumn("form", name_form("filename")))
     forms = names.groupBy("project_id", "form").count()
     equal = forms.where("count > 1").selectExpr("project_id", "form AS form_a", "form AS form_b", "1D AS score")
-    pairs = similar_forms(forms.drop("count"), threshold).unionByName(equal)
-    for side in "ab":
-        pairs = pairs.join(names.selectExpr("project_id", f"form AS form_{side}", f"filename AS {side}"), ["project_id", f"form_{side}"])
-    return pairs.where("form_a <> form_b OR a < b").selectExpr(
-        "project_id", "least(a, b) AS name_a", "greatest(a, b) AS name_b", "score"
-    )
+    pairs = _FormIndex(forms.drop("count"), threshold).all_links().unionByName(equal)
+    distinct_pairs = _on_both_sides(pairs, names, "filename").where("form_a <> form_b OR a < b")
+    return distinct_pairs.selectExpr("project_id", "least(a, b) AS name_a", "greatest(a, b) AS name_b", "score")
 
 
 def name_families(documents: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Each project document with the first document and the size of its family: all that chains of links reach."""
-    filed = documents.where(F.isnotnull("project_id")).select(
-        "document_id", "project_id", "created_at", F.when(F.col("filename") != "", name_form("filename")).alias("form")
-    )
-    links = similar_forms(filed.select("project_id", "form").distinct(), threshold)
-    edges = links.select(F.col("project_id").alias("region"), _node("form_a").alias("a"), _node("form_b").alias("b"))
-    # A document without a name is linked to nothing. No form starts with "#".
-    family = F.coalesce("label", "node", F.concat(F.lit("#"), "document_id"))
-    labelled = filed.withColumn("node", _node("form")).join(connected_sets(edges), "node", "left")
-    members = materialize(labelled.select("document_id", "project_id", "created_at", family.alias("family")))
+    form = F.when(F.col("filename") != "", name_form("filename")).alias("form")
+    filed = documents.where(F.isnotnull("project_id")).select("document_id", "project_id", "created_at", form)
+    links = _FormIndex(filed.select("project_id", "form").distinct(), threshold).connecting_links()
+    # A document without a name is linked to nothing. No label starts with "#".
+    family = F.expr("coalesce(label, '#' || document_id) AS family")
+    members = materialize(_with_label(filed, "form", _linked_sets(links)).select(*filed.columns, family))
     families = members.groupBy("family").agg(
-        F.min_by("document_id", F.struct("created_at", "document_id")).alias("family_id"), F.count("*").alias("family_size")
+        F.min_by("document_id", F.struct("created_at", "document_id")).alias("family_id"),
+        F.count("*").alias("family_size"),
     )
     return members.join(families, "family").select("document_id", "project_id", "family_id", "family_size")
 
 
-def similar_forms(forms: DataFrame, threshold: float) -> DataFrame:
-    """(project_id, form_a, form_b, score) once for each two distinct forms of a project that reach the threshold."""
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1.")
-    # Bounds are worked out in integers so that a score of exactly the threshold is kept.
-    top, bottom = Fraction(threshold).limit_denominator(1000).as_integer_ratio()
-    sets = materialize(_token_sets(forms.where("length(form) >= 2")))
+class _FormIndex:
+    """Distinct forms, filed in buckets by their rarest tokens. Links are (project_id, form_a, form_b, score).
+
+    Side a of a pair is the smaller form. It must share more of its tokens, so it is filed under fewer. Bounds are
+    worked out in integers, so that a score of exactly the threshold is kept.
+    """
 
-    def prefixes(side: str, least_overlap: str) -> DataFrame:
+    def __init__(self, forms: DataFrame, threshold: float):
+        if not 0 < threshold <= 1:
+            raise ValueError("The threshold must be above 0 and at most 1.")
+        self._top, self._bottom = Fraction(threshold).limit_denominator(10_000).as_integer_ratio()
+        self._sets = materialize(_token_sets(forms.where("length(form) >= 2")))
+        self._smaller = self._filed("a", self._bottom)
+        self._larger = self._filed("b", 2 * self._bottom - self._top)
+
+    def all_links(self) -> DataFrame:
+        """Each two forms of a project that reach the threshold, once."""
+        return self._scored(self._candidates(self._smaller, self._larger, _BUCKET))
+
+    def connecting_links(self) -> DataFrame:
+        """Links that connect the same forms as `all_links`, without listing every pair of a crowd of look-alikes.
+
+        Comparing each form with one other per bucket already connects most of a crowd. After that, only forms
+        that are not yet connected are paired, and those in a bucket's largest connected set do not even meet.
+        """
+        if not has_hot_group(self._smaller, _BUCKET, _FORMS_PER_TASK):
+            return self.all_links()
+        leaders = self._smaller.groupBy(*_BUCKET).agg(F.min_by("form_a", F.xxhash64("token", "form_a")).alias("form_b"))
+        stars = materialize(self._scored(self._smaller.join(leaders, _BUCKET)))
+        labels = materialize(_linked_sets(stars))
+        smaller, larger = _with_label(self._smaller, "form_a", labels), _with_label(self._larger, "form_b", labels)
+        sizes = larger.groupBy(*_BUCKET, "label").count()
+        crowds = sizes.groupBy(*_BUCKET).agg(F.max_by("label", F.struct("count", "label")).alias("crowd"))
+        # In lane 0 everyone meets the outsiders; in lane 1 the outsiders meet the crowd.
+        smaller = smaller.join(crowds, _BUCKET).selectExpr("* EXCEPT (crowd)", "int(label = crowd) AS lane")
+        larger = larger.join(crowds, _BUCKET).selectExpr("*", "explode(sequence(0, int(label <> crowd))) AS lane")
+        candidates = self._candidates(smaller.withColumnRenamed("label", "label_a"), larger, [*_BUCKET, "lane"])
+        return stars.unionByName(self._scored(candidates.where("label_a <> label")))
+
+    def _filed(self, side: str, divisor: int) -> DataFrame:
+        """Each form under its rarest tokens: enough that a partner sharing size * top / divisor has one of them."""
+        least_overlap = f"int((bigint(size) * {self._top} + {divisor - 1}) DIV {divisor})"
+        token = f"explode(slice(tokens, 1, size - {least_overlap} + 1)) AS token"
         details = (f"{name} AS {name}_{side}" for name in ("form", "size", "sketch_0", "sketch_1"))
-        return sets.selectExpr("project_id", f"explode(slice(tokens, 1, size - {least_overlap} + 1)) AS token", *details)
-
-    # Side a is the smaller form of a pair, so it must share more of its tokens and has the shorter prefix.
-    smaller = prefixes("a", _ceiling(f"size * {top}", bottom))
-    larger = prefixes("b", _ceiling(f"size * {top}", 2 * bottom - top))
-    differing = "bit_count(sketch_0_a ^ sketch_0_b) + bit_count(sketch_1_a ^ sketch_1_b)"
-    pairs = (
-        spread_join(larger, smaller, ["project_id", "token"], "form_b", _FORMS_PER_TASK)
-        .where(f"greatest({differing}, size_b - size_a) * {bottom} <= (size_a + size_b) * {bottom - top}")
-        .where("size_a < size_b OR size_a = size_b AND form_a < form_b")
-        .select("project_id", "form_a", "form_b")
-        .distinct()
-    )
-    for side in "ab":
-        pairs = pairs.join(sets.selectExpr("project_id", f"form AS form_{side}", f"tokens AS {side}"), ["project_id", f"form_{side}"])
-    scored = with_computed(pairs, shared=F.expr("2 * size(array_intersect(a, b))"), total=F.expr("size(a) + size(b)"))
-    return scored.where(f"shared * {bottom} >= total * {top}").selectExpr("project_id", "form_a", "form_b", "shared / total AS score")
+        return self._sets.selectExpr("project_id", token, *details)
+
+    def _candidates(self, smaller: DataFrame, larger: DataFrame, key: list[str]) -> DataFrame:
+        differing = "greatest(bit_count(sketch_0_a ^ sketch_0_b) + bit_count(sketch_1_a ^ sketch_1_b), size_b - size_a)"
+        return (
+            spread_join(larger, smaller, key, "form_b", _FORMS_PER_TASK)
+            .where(f"{differing} * {self._bottom}L <= (size_a + size_b) * {self._bottom - self._top}L")
+            .where("size_a < size_b OR size_a = size_b AND form_a < form_b")
+        )
+
+    def _scored(self, candidates: DataFrame) -> DataFrame:
+        pairs = _on_both_sides(candidates.select("project_id", "form_a", "form_b").distinct(), self._sets, "tokens")
+        return (
+            with_computed(pairs, shared=F.expr("2L * size(array_intersect(a, b))"), total=F.expr("size(a) + size(b)"))
+            .where(f"shared * {self._bottom} >= total * {self._top}L")
+            .selectExpr("project_id", "form_a", "form_b", "shared / total AS score")
+        )
 
 
 def _token_sets(forms: DataFrame) -> DataFrame:
@@ -92,22 +122,39 @@ def _token_sets(forms: DataFrame) -> DataFrame:
     The second and later occurrences of a character pair are tokens of their own, which turns multisets into
     sets. Every token flips one bit, so two sketches differ in no more bits than their sets do in tokens.
     """
-    codes = F.expr("transform(sequence(1, length(form) - 1), n -> int(conv(substring(form, n, 2), 36, 10)))")
-    # One row per possible pair of ASCII letters and digits at most.
-    frequencies = dict(forms.select(F.explode(codes).alias("code")).groupBy("code").count().collect())
+    codes = "transform(sequence(1, length(form) - 1), n -> int(conv(substring(form, n, 2), 36, 10)))"
+    spread = forms.repartition(task_count(forms.sparkSession), "project_id", "form")
+    # At most one row per possible pair of ASCII letters and digits.
+    frequencies = dict(spread.selectExpr(f"explode({codes}) AS code").groupBy("code").count().collect())
     by_rarity = sorted(range(_POSSIBLE_PAIRS), key=lambda code: frequencies.get(code, 0))
-    ranks = F.expr(f"array({', '.join(map(str, sorted(range(_POSSIBLE_PAIRS), key=by_rarity.__getitem__)))})")
-    ranked = with_computed(forms, ranks=F.sort_array(F.transform(codes, lambda code: F.get(ranks, code))))
-    tokens = F.expr(f"sort_array(transform(ranks, (rank, n) -> rank - {_POSSIBLE_PAIRS} * int(n + 1 - array_position(ranks, rank))))")
+    rank_of_code = ", ".join(map(str, sorted(range(_POSSIBLE_PAIRS), key=by_rarity.__getitem__)))
+
+    ranked = with_computed(spread, ranks=F.expr(f"sort_array(transform({codes}, code -> array({rank_of_code})[code]))"))
+    repeats_before = "int(n + 1 - array_position(ranks, rank))"
+    tokens = F.expr(f"sort_array(transform(ranks, (rank, n) -> rank - {_POSSIBLE_PAIRS} * {repeats_before}))")
+    flipped = "bits ^ shiftleft(1L, token >> 1)"
     sketches = (
-        f"aggregate(tokens, 0L, (bits, token) -> IF(token & 1 = {half}, bits ^ shiftleft(1L, token >> 1), bits)) AS sketch_{half}"
+        f"aggregate(tokens, 0L, (bits, token) -> IF(token & 1 = {half}, {flipped}, bits)) AS sketch_{half}"
         for half in (0, 1)
     )
     return with_computed(ranked, tokens=tokens).selectExpr(*forms.columns, "tokens", "size(tokens) AS size", *sketches)
 
 
-def _ceiling(dividend: str, divisor: int) -> str:
-    return f"int(({dividend} + {divisor - 1}) DIV {divisor})"
+def _on_both_sides(pairs: DataFrame, by_form: DataFrame, column: str) -> DataFrame:
+    """Add a column of each pair's two forms as `a` and `b`."""
+    for side in "ab":
+        described = by_form.selectExpr("project_id", f"form AS form_{side}", f"{column} AS {side}")
+        pairs = pairs.join(described, ["project_id", f"form_{side}"])
+    return pairs
+
+
+def _linked_sets(links: DataFrame) -> DataFrame:
+    return connected_sets(links.select("project_id", _node("form_a"), _node("form_b")).toDF("region", "a", "b"))
+
+
+def _with_label(rows: DataFrame, form: str, labels: DataFrame) -> DataFrame:
+    labelled = rows.withColumn("node", _node(form)).join(labels, "node", "left")
+    return labelled.withColumn("label", F.coalesce("label", "node")).drop("node")
 
 
 def _node(form: str) -> Column:

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clausegrid.functions.lists import record
 from clausegrid.functions.pages import chat_style_text, pdf_pages, review_style_text
 from clausegrid.functions.text import joined, trim
 from clausegrid.operators.common.parsing import with_computed
-from clausegrid.operators.documents.versions import VERSION_KEY
+from clausegrid.operators.documents.versions import VERSION_KEY, current_pointers
 from clausegrid.sources.word.reading import word_paragraphs, word_revisions, word_runs
 
 OUTLINE_LINES = 30
@@ -35,7 +36,7 @@ def version_texts(wanted: DataFrame, versions: DataFrame) -> DataFrame:
 
 def current_texts(documents: DataFrame, versions: DataFrame, *document_columns: str) -> DataFrame:
     """The texts, as in `version_texts`, of each document's current version, with the named document columns."""
-    return version_texts(documents.selectExpr("document_id", "current_version_id AS version_id", *document_columns), versions)
+    return version_texts(current_pointers(documents, *document_columns), versions)
 
 
 def paged_texts(versions: DataFrame) -> DataFrame:
@@ -50,7 +51,8 @@ def paged_texts(versions: DataFrame) -> DataFrame:
 
 def word_texts(versions: DataFrame) -> DataFrame:
     """The accepted view of every version stored as .docx; `readable` is false if it is no Word file."""
-    return _stored_as_word(versions).withColumn("paragraphs", word_paragraphs("content")).select(
+    opened = _stored_as_word(versions).withColumn("paragraphs", word_paragraphs("content"))
+    return opened.select(
         "version_id",
         F.isnotnull("paragraphs").alias("readable"),
         F.array_size("paragraphs").alias("paragraph_count"),
@@ -68,22 +70,25 @@ def run_table(versions: DataFrame) -> DataFrame:
 def numbered_revisions(versions: DataFrame) -> DataFrame:
     """The revisions that have an id, of every Word file, counted from 0 in file order."""
     numbered = F.filter(word_revisions("content"), lambda revision: revision["w_id"].isNotNull())
-    revisions = versions.select("version_id", F.posexplode(numbered).alias("ordinal", "revision"))
-    return revisions.select("version_id", "ordinal", *(f"revision.{field}" for field in ("kind", "w_id", "author", "text")))
+    listed = versions.select("version_id", F.posexplode(numbered).alias("ordinal", "change"))
+    return listed.select("version_id", "ordinal", "change.kind", "change.w_id", "change.author", "change.text")
 
 
 def outlines(documents: DataFrame, versions: DataFrame) -> DataFrame:
     """Navigation nodes: a Word file's first lines, and a longer PDF's bookmarks or else its pages."""
 
     def node(title: Column, page_number: Column | None = None) -> Column:
-        return F.struct(title.alias("title"), F.lit(page_number).cast("int").alias("page_number"))
+        return record(title=title, page_number=F.lit(page_number).cast("int"))
 
     lines = F.slice(F.filter(F.split("word_text", "\n"), lambda line: trim(line) != ""), 1, OUTLINE_LINES)
     bookmarks = F.transform("bookmarks", lambda title, n: node(F.coalesce(title, joined("Item ", n + 1))))
     pages = F.transform(F.sequence(F.lit(1), F.size("page_items")), lambda page: node(joined("Page ", page), page))
-    nodes = F.when(
-        F.array_size("page_items") > PAGES_WITHOUT_OUTLINE, F.when(F.array_size("bookmarks") > 0, bookmarks).otherwise(pages)
-    ).otherwise(F.transform(lines, lambda line: node(F.substring(line, 1, OUTLINE_TITLE_CHARS))))
+    nodes = (
+        F.when(F.isnull("page_items"), F.transform(lines, lambda line: node(F.substring(line, 1, OUTLINE_TITLE_CHARS))))
+        .when(F.size("page_items") <= PAGES_WITHOUT_OUTLINE, None)
+        .when(F.array_size("bookmarks") > 0, bookmarks)
+        .otherwise(pages)
+    )
     listed = current_texts(documents, versions).select("document_id", F.posexplode(nodes).alias("node_no", "node"))
     return listed.select("document_id", "node_no", "node.*")
 

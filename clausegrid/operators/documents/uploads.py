@@ -50,7 +50,10 @@ def judge_new_documents(uploads: DataFrame, rights: Rights) -> DataFrame:
 def judge_new_versions(log: DataFrame, documents: DataFrame, rights: Rights) -> DataFrame:
     """Each version upload with its outcome: too_large, no_file, denied, type_mismatch or added."""
     uploads = logged_uploads(log, "upload_version", "document_id").withColumns(
-        {"suffix": non_empty(file_suffix("filename")), "chosen_name": supplied_name(json_string("body", "display_name"))}
+        {
+            "suffix": non_empty(file_suffix("filename")),
+            "chosen_name": supplied_name(json_string("body", "display_name")),
+        }
     )
     stored = documents.selectExpr("document_id", "file_type", "filename AS stored_filename")
     outcome = first_that_applies(
@@ -83,11 +86,12 @@ def repointed_documents(documents: DataFrame, added: DataFrame) -> DataFrame:
 
     A name without an extension takes that of its file or else keeps the document's.
     """
+    renames = F.isnotnull("chosen_name")
     own_extension = F.coalesce(short_extension("chosen_name"), joined(".", F.col("suffix")))
-    carried = with_latest(added, "extension", F.when(F.isnotnull("chosen_name"), own_extension), ["document_id"], REQUEST_ORDER)
+    carried = with_latest(added, "extension", F.when(renames, own_extension), ["document_id"], REQUEST_ORDER)
     extension = F.coalesce("extension", short_extension("stored_filename"))
     changes = (
-        carried.withColumn("new_name", F.when(F.isnotnull("chosen_name"), with_extension("chosen_name", extension)))
+        carried.withColumn("new_name", F.when(renames, with_extension("chosen_name", extension)))
         .groupBy("document_id", "stored_filename")
         .agg(
             last_supplied("version_id").alias("current_version_id"),

@@ -17,10 +17,14 @@ VERSION_KEY = ["document_id", "version_id"]
 NUMBERED_SOURCES = ("upload", "user_upload", "assistant_edit")
 
 
+def current_pointers(documents: DataFrame, *columns: str) -> DataFrame:
+    """(document_id, version_id) of the version each document points at, with the named document columns."""
+    return documents.selectExpr("document_id", "current_version_id AS version_id", *columns)
+
+
 def current_versions(documents: DataFrame, versions: DataFrame, *document_columns: str) -> DataFrame:
-    """The version each document points at, with the named document columns. It must be the document's own."""
-    pointers = documents.selectExpr("document_id", "current_version_id AS version_id", *document_columns)
-    return versions.join(pointers, VERSION_KEY)
+    """The version each document points at, provided that it is the document's own."""
+    return versions.join(current_pointers(documents, *document_columns), VERSION_KEY)
 
 
 def with_last_number(rows: DataFrame, versions: DataFrame) -> DataFrame:

@@ -147,4 +147,4 @@ def _non_blank_entries(texts: Column) -> Column:
 
 
 def _words(text: ColumnOrName) -> Column:
-    return F.lower(F.trim(F.regexp_replace(text, "[^A-Za-z0-9]+", " ")))
+    return F.lower(F.trim(F.regexp_replace(text, r"\P{Alnum}+", " ")))

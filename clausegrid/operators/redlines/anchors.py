@@ -80,9 +80,7 @@ def anchored_edits(edits: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def _normalised(text: ColumnOrName) -> Column:
-    for lookalike, plain in LOOKALIKES.items():
-        text = F.replace(text, F.lit(lookalike), F.lit(plain))
-    return collapse_spaces(text)
+    return collapse_spaces(F.translate(text, "".join(LOOKALIKES), "".join(LOOKALIKES.values())))
 
 
 def _only_match(tier: int, before: str, after: str) -> Column:

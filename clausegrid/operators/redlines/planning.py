@@ -24,8 +24,8 @@ def planned_edits(anchors: DataFrame) -> DataFrame:
     an earlier applied one is refused but still uses up its ids.
     """
     edits = materialize(_shrunk(anchors))
-    anchored = edits.where("outcome = 'anchored'").selectExpr(
-        "*", "deleted_text <> '' AS deletes", "inserted_text <> '' AS inserts", f"struct({', '.join(EDIT_ORDER)}) AS turn"
+    anchored = edits.where("outcome = 'anchored'").withColumns(
+        {"deletes": F.col("deleted_text") != "", "inserts": F.col("inserted_text") != "", "turn": F.struct(*EDIT_ORDER)}
     )
     counted = with_running_sum(anchored, "ids_used", F.expr("int(deletes) + int(inserts)"), ["document_id"], EDIT_ORDER)
     numbered = counted.selectExpr(

@@ -1,6 +1,6 @@
 """Turning model replies into answers and merging them into the grid."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clausegrid.functions.answers import (
@@ -66,21 +66,20 @@ def model_answers(positions: DataFrame, documents: DataFrame, versions: DataFram
 
 
 def merged_answers(positions: DataFrame, answers: DataFrame) -> DataFrame:
-    """Each position as the cell it ends up with, and its `outcome`.
+    """Each position's `outcome` and, unless it is finished and so kept, the new cell for it.
 
-    A finished position is kept. Any other is done, with the new summary, flag and reasoning, or else an error.
+    That is done, with the new summary, flag and reasoning as its content, or else an error.
     """
-    stored = positions.select(*POSITION, "cell_id", "content", "created_at", "finished")
+    stored = positions.select(*POSITION, "cell_id", "created_at", "finished")
     answered = stored.join(answers, POSITION, "left").withColumns(
         {field: F.when(~F.col("finished"), F.col(field)) for field in ANSWER_FIELDS}
     )
     return answered.withColumns(
         {
             "outcome": first_that_applies(kept=F.col("finished"), done=F.isnotnull("summary"), otherwise="error"),
-            "status": first_that_applies(done=F.expr("finished OR summary IS NOT NULL"), otherwise="error"),
-            "content": F.when(F.col("finished"), F.col("content")).otherwise(cell_content()),
             "cell_id": F.coalesce("cell_id", stable_id("cell", *POSITION)),
             "created_at": F.coalesce("created_at", F.current_timestamp()),
+            **_new_cell(),
         }
     )
 
@@ -119,5 +118,8 @@ def recorded_cell_answers(events: DataFrame) -> DataFrame:
 
 def regenerated(positions: DataFrame, answers: DataFrame) -> DataFrame:
     """The given positions with their new status, answer and cell content; an error without an answer."""
-    cell = {"status": first_that_applies(done=F.isnotnull("summary"), otherwise="error"), "content": cell_content()}
-    return positions.select(*POSITION).join(answers, POSITION, "left").withColumns(cell)
+    return positions.select(*POSITION).join(answers, POSITION, "left").withColumns(_new_cell())
+
+
+def _new_cell() -> dict[str, Column]:
+    return {"status": first_that_applies(done=F.isnotnull("summary"), otherwise="error"), "content": cell_content()}

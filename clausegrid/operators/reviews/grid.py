@@ -20,10 +20,11 @@ def review_columns(reviews: DataFrame, key: str = "review_id") -> DataFrame:
     return listed.select(key, "list_position", "column.*").withColumnRenamed("index", "column_index")
 
 
-def live_cells(cells: DataFrame) -> DataFrame:
-    """The newest stored cell of each position. It is `finished` if it is done and has content."""
-    marked = cells.withColumn("finished", holds(F.expr("status = 'done' AND content <> ''")))
-    return last_per_key(marked, POSITION, ["created_at", "cell_id"])
+def live_cells(cells: DataFrame, *columns: str) -> DataFrame:
+    """The newest stored cell of each position, with the named columns. It is `finished` if done and not empty."""
+    finished = holds(F.expr("status = 'done' AND content <> ''")).alias("finished")
+    order = ["created_at", "cell_id"]
+    return last_per_key(cells.select(*POSITION, *order, finished, *columns), POSITION, order)
 
 
 def readable_rows(reviews: DataFrame, cells: DataFrame, documents: DataFrame, rights: Rights) -> DataFrame:
@@ -39,10 +40,10 @@ def rows_to_run(reviews: DataFrame, cells: DataFrame, documents: DataFrame, righ
     return readable_rows(reviews, cells, documents, rights).unionByName(whole_projects)
 
 
-def positions_of(rows: DataFrame, reviews: DataFrame, cells: DataFrame) -> DataFrame:
-    """Every column of the given (review_id, document_id) rows, with its live cell if there is one."""
+def positions_of(rows: DataFrame, reviews: DataFrame, live: DataFrame) -> DataFrame:
+    """Every column of the given (review_id, document_id) rows, with its cell among the `live` ones, if any."""
     positions = rows.join(review_columns(reviews), "review_id")
-    return positions.join(live_cells(cells), POSITION, "left").fillna(False, ["finished"])
+    return positions.join(live, POSITION, "left").fillna(False, ["finished"])
 
 
 def unfinished_reasons(positions: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clausegrid.functions.answers import NEUTRAL_FLAG, NOT_FOUND, cell_content
@@ -11,6 +11,7 @@ from clausegrid.functions.ids import stable_id
 from clausegrid.functions.lists import record
 from clausegrid.functions.text import joined
 from clausegrid.operators.documents.texts import current_texts
+from clausegrid.operators.documents.versions import current_versions
 from clausegrid.operators.reviews.grid import POSITION
 
 
@@ -60,29 +61,37 @@ def rule_answers(documents: DataFrame, versions: DataFrame, rules: Sequence[Rule
     return cells.select("document_id", "column_index", "status", "finding.*")
 
 
-def rule_cells(answers: DataFrame, review_id: str) -> DataFrame:
-    """Rule answers as the cells of one review."""
-    placed = answers.withColumns({"review_id": F.lit(review_id), "reasoning": F.lit("")})
+def rule_cells(answers: DataFrame, documents: DataFrame, versions: DataFrame, review_id: str) -> DataFrame:
+    """Rule answers as the cells of one review. Each dates from the file it was read from, not from the run."""
+    dates = documents.select("document_id", "updated_at").join(
+        current_versions(documents, versions).select("document_id", "created_at"), "document_id", "left"
+    )
+    placed = answers.join(dates, "document_id").withColumns({"review_id": F.lit(review_id), "reasoning": F.lit("")})
     return placed.withColumns(
-        {"cell_id": stable_id("cell", *POSITION), "content": cell_content(), "created_at": F.current_timestamp()}
+        {
+            "cell_id": stable_id("cell", *POSITION),
+            "content": cell_content(),
+            "created_at": F.coalesce("created_at", "updated_at"),
+        }
     )
 
 
-def rule_review_row(spark: SparkSession, rules: Sequence[Rule], review_id: str, owner_id: str) -> DataFrame:
-    """The review that holds the rule answers, with one column per question."""
+def rule_review_row(documents: DataFrame, rules: Sequence[Rule], review_id: str, owner_id: str) -> DataFrame:
+    """The review that holds the rule answers about the documents, with one column per question."""
+    period = documents.selectExpr(
+        "coalesce(min(created_at), now()) AS created_at", "coalesce(max(updated_at), now()) AS updated_at"
+    )
     columns = F.transform(
         F.lit(questions_of(rules)),
         lambda name, index: record(index=index, name=name, prompt=name, format=F.lit("text"), tags=F.lit(None)),
     )
-    return spark.range(1, numPartitions=1).withColumns(
+    return period.withColumns(
         {
             "review_id": F.lit(review_id),
             "user_id": F.lit(owner_id),
             "title": F.lit("Rule review"),
             "columns_config": columns,
             "shared_with": F.array(),
-            "created_at": F.current_timestamp(),
-            "updated_at": F.current_timestamp(),
         }
     )
 

@@ -98,14 +98,14 @@ def updated_reviews(reviews: DataFrame, grids: DataFrame) -> DataFrame:
 
 def grid_changes(grids: DataFrame, cells: DataFrame) -> DataFrame:
     """Each position of an updated review with its `change`: removed, added or kept. Dropped columns are kept."""
-    live = live_cells(cells.join(grids.select("review_id"), "review_id", "left_semi")).select(*POSITION, "status")
+    live = live_cells(cells.join(grids.select("review_id"), "review_id", "left_semi"), "status")
     unlisted = grids.where(F.isnull("document_ids")).select("review_id")
     rows = grids.select("review_id", F.explode("document_ids").alias("document_id")).unionByName(
         cells.join(unlisted, "review_id", "left_semi").select(*GRID_ROW).distinct()
     )
     indexes = F.explode(distinct_columns("columns_config")["index"]).alias("column_index")
     wanted = rows.join(grids.select("review_id", F.col("ts").alias("created_at"), indexes), "review_id")
-    return with_match(live.join(wanted, POSITION, "full"), rows, "stays").select(
+    return with_match(live.drop("created_at").join(wanted, POSITION, "full"), rows, "stays").select(
         *POSITION,
         first_that_applies(removed=~F.col("stays"), added=F.isnull("status"), otherwise="kept").alias("change"),
         F.expr("IF(stays, coalesce(status, 'pending'), NULL) AS status"),

@@ -24,7 +24,7 @@ def wide_rows(rows: DataFrame, reviews: DataFrame, cells: DataFrame, entry: Colu
     `entry` turns a decoded live cell into text; `missing` stands in where that is null or there is no cell.
     """
     by_column = F.map_from_entries(F.collect_list(F.struct("column_index", entry)))
-    entries = with_answers(live_cells(cells)).groupBy(*GRID_ROW).agg(by_column.alias("entries"))
+    entries = with_answers(live_cells(cells, "status", "content")).groupBy(*GRID_ROW).agg(by_column.alias("entries"))
     layouts = reviews.select("review_id", ordered_columns("columns_config").alias("columns")).selectExpr(
         "review_id", "transform(columns.name, name -> coalesce(name, '')) AS headers", "columns.index AS indexes"
     )
@@ -84,7 +84,8 @@ def grid_slices(requests: DataFrame, reviews: DataFrame, cells: DataFrame, docum
     height = F.expr("coalesce(array_size(filter(row_positions, position -> position < count)), count)")
     sized = requests.join(rows.groupBy("review_id").count(), "review_id").withColumn("height", height)
     selected = _selected(_selected(sized, rows, "row"), grid_columns(reviews), "col")
-    answers = with_answers(live_cells(cells)).select(*POSITION, non_empty("summary").alias("summary"), "flag")
+    live = with_answers(live_cells(cells, "content"))
+    answers = live.select(*POSITION, non_empty("summary").alias("summary"), "flag")
     return selected.join(answers, POSITION, "left").selectExpr(
         "request_id",
         "col_rank * height + row_rank AS entry_no",

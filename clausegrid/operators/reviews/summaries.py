@@ -14,7 +14,7 @@ def risk_summary(reviews: DataFrame, cells: DataFrame) -> DataFrame:
     """Progress and flag counts for every review column, ranked within its review by red and then yellow flags."""
     tallied = _tallied(
         review_columns(reviews).select(*GRID_COLUMN),
-        with_answers(live_cells(cells)),
+        with_answers(live_cells(cells, "status", "content")),
         cell_count="count(*)",
         finished="count_if(finished)",
         errors="count_if(status = 'error')",
@@ -30,7 +30,7 @@ def risk_summary(reviews: DataFrame, cells: DataFrame) -> DataFrame:
 def money_totals(reviews: DataFrame, cells: DataFrame) -> DataFrame:
     """Exact totals of the amounts in each monetary column, by currency symbol. Symbols are never converted."""
     columns = review_columns(reviews).where("format = 'monetary_amount'").select(*GRID_COLUMN)
-    answers = with_answers(live_cells(cells.join(columns, GRID_COLUMN, "left_semi")).where("finished"))
+    answers = with_answers(live_cells(cells.join(columns, GRID_COLUMN, "left_semi"), "content").where("finished"))
     values = answers.withColumn("value", bare_value("summary"))
     amounts = with_computed(values, amount=amount_of("value", "monetary_amount")).where(F.isnotnull("amount"))
     return amounts.groupBy(*GRID_COLUMN, F.substring("value", 1, 1).alias("symbol")).agg(
@@ -51,14 +51,15 @@ def row_outcomes(answered: DataFrame) -> DataFrame:
     )
 
 
-def review_scores(reviews: DataFrame, answers: DataFrame, evidence: DataFrame) -> DataFrame:
-    """Score every review by the outcomes of a run and by how well its answers' quotes hold up."""
+def review_scores(reviews: DataFrame, positions: DataFrame, cells: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Score every review by the outcomes at a run's positions and by how well their cells' quotes hold up."""
+    red_cells = with_answers(cells).where("flag = 'red'").select("cell_id", "flag")
     support = evidence.groupBy("cell_id").agg(
         F.count("*").alias("cited"), F.expr("count_if(verdict = 'on_page' AND is_exact) AS proven")
     )
     scored = _tallied(
         reviews.select("review_id"),
-        answers.join(support, "cell_id", "left"),
+        positions.drop("flag").join(red_cells, "cell_id", "left").join(support, "cell_id", "left"),
         kept="count_if(outcome = 'kept')",
         answered="count_if(outcome = 'done')",
         failed="count_if(outcome = 'error')",

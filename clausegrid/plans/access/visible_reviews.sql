@@ -1,5 +1,7 @@
 SELECT readers.user_id, review_id, ['own', 'project', 'direct'][readers.route] AS route,
-    row_number() OVER (PARTITION BY readers.user_id ORDER BY readers.route, created_at DESC, review_id)::INT AS list_rank,
+    row_number() OVER (
+        PARTITION BY readers.user_id ORDER BY readers.route, created_at DESC, review_id
+    )::INT AS list_rank,
     CASE WHEN members.user_id IS NOT NULL THEN row_number() OVER (
         PARTITION BY readers.user_id, r.project_id ORDER BY readers.route, created_at DESC, review_id
     )::INT END AS project_rank

@@ -47,6 +47,25 @@ def load_catalog(spark: SparkSession, input_dir: str, output_dir: str | None = N
     return report.where(F.isnotnull("record_id")).drop("reason", "line")
 
 
+def snapshot_tables(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, folder: str, as_dump: bool = False
+) -> DataFrame:
+    """Write the tables as a job would see them now to a new `folder`, as plain Parquet or as database dumps.
+
+    A Parquet snapshot is a location without history, so the older ones can be retired. Reports the row counts.
+    """
+    job = Job(spark, "snapshot_tables", input_dir, output_dir)
+    counts = []
+    for table in filter(job.has, schemas.STORED_TABLES if as_dump else schemas.ALL_TABLES):
+        rows = job.read(table)
+        if as_dump:
+            dumps.write_dump(rows, table, folder)
+        else:
+            rows.write.parquet(f"{folder}/{table.name}.parquet")
+        counts.append(rows.selectExpr(f"'{table.name}' AS table_name", "count(*) AS row_count"))
+    return union_all(counts)
+
+
 def cascade_delete(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Carry out requested deletions across all dependent tables, and list the stored files to purge.
 
@@ -111,10 +130,8 @@ def hide_workflows(spark: SparkSession, input_dir: str, output_dir: str | None =
     """Hide and show templates per user. Writes and reports the pairs that end up hidden, and since when."""
     job = Job(spark, "hide_workflows", input_dir, output_dir)
     requests = materialize(workflows.hide_requests(job.new_requests))
-    stored = workflows.stored_hidings(job.profiles)
-    if job.has(schemas.HIDDEN_WORKFLOWS):
-        stored = stored.drop("hidden_at").join(job.read(schemas.HIDDEN_WORKFLOWS), ["user_id", "workflow_id"], "left")
-    hidden = materialize(workflows.hidden_workflows(stored, requests))
+    earlier = job.read(schemas.HIDDEN_WORKFLOWS) if job.has(schemas.HIDDEN_WORKFLOWS) else None
+    hidden = materialize(workflows.hidden_workflows(workflows.stored_hidings(job.profiles, earlier), requests))
     job.commit(
         replace={schemas.HIDDEN_WORKFLOWS: hidden},
         upsert={schemas.PROFILES: workflows.profiles_with_hidden(job.profiles, requests, hidden)},

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clausegrid.operators.common.keyed import upsert_rows
 from clausegrid.operators.evidence import cell_evidence
 from clausegrid.operators.models.calls import Model
-from clausegrid.operators.reviews.answers import with_answers
 from clausegrid.operators.reviews.summaries import review_scores
 from clausegrid.plans.reviews.runs import answered_positions, run_positions
 from clausegrid.sources.job import Job
@@ -16,12 +16,11 @@ def review_and_verify(
 ) -> DataFrame:
     """Fill all unfinished cells, check every citation in old and new answers, and score each review.
 
-    Writes the merged cells and one verdict per citation. Without a model, recorded replies stand in.
+    Writes the merged cells and one verdict per citation in them. Without a model, recorded replies stand in.
     """
     job = Job(spark, "review_and_verify", input_dir, output_dir)
-    cells = answered_positions(job, run_positions(job), job.documents, model)
-    written = job.commit(
-        upsert={CELLS: cells.where("outcome <> 'kept'")},
-        replace={CELL_EVIDENCE: cell_evidence(cells, job.documents, job.versions)},
-    )
-    return review_scores(job.reviews, with_answers(cells), written.read(CELL_EVIDENCE))
+    positions = answered_positions(job, run_positions(job), job.documents, model)
+    computed = positions.where("outcome <> 'kept'").select(*job.cells.columns)
+    evidence = cell_evidence(upsert_rows(job.cells, computed, CELLS.key), job.documents, job.versions)
+    written = job.commit(upsert={CELLS: computed}, replace={CELL_EVIDENCE: evidence})
+    return review_scores(job.reviews, positions, written.cells, written.read(CELL_EVIDENCE))

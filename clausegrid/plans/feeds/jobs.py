@@ -28,7 +28,7 @@ def stream_review(
     def review(job: Job, documents: DataFrame) -> None:
         cells = job.cells.join(documents.select("document_id"), "document_id", "left_semi")
         rows = grid.readable_rows(job.reviews, cells, documents, job.rights)
-        unfinished = grid.positions_of(rows, job.reviews, cells).where("NOT finished")
+        unfinished = grid.positions_of(rows, job.reviews, grid.live_cells(cells)).where("NOT finished")
         answered = answered_positions(job, unfinished, documents, model)
         job.commit(upsert={schemas.CELLS: answered, schemas.REVIEWED_ARRIVALS: row_outcomes(answered)})
 

@@ -6,5 +6,7 @@ WITH targets AS (
     ), json_each(body, '$.document_ids') AS entry
     WHERE entry.type = 'VARCHAR'
 )
-SELECT cell_id, named IS NOT NULL AS cleared, if(named, 'pending', status) AS status, if(named, NULL, content) AS content
+SELECT cell_id, named IS NOT NULL AS cleared,
+    if(named, 'pending', status) AS status,
+    if(named, NULL, content) AS content
 FROM tabular_cells LEFT JOIN targets USING (review_id, document_id)

@@ -111,9 +111,10 @@ def rule_review(
 ) -> DataFrame:
     """Review all ready documents by pattern rules, without a model, and store the answers as one review's cells."""
     job = Job(spark, "rule_review", input_dir, output_dir)
-    answers = materialize(rule_answers(job.documents.where("status = 'ready'"), job.versions, rules))
-    review = rule_review_row(spark, rules, review_id, owner_id)
-    job.commit(upsert={REVIEWS: review, CELLS: rule_cells(answers, review_id)})
+    ready = job.documents.where("status = 'ready'")
+    answers = materialize(rule_answers(ready, job.versions, rules))
+    cells = rule_cells(answers, ready, job.versions, review_id)
+    job.commit(upsert={REVIEWS: rule_review_row(ready, rules, review_id, owner_id), CELLS: cells})
     return answers
 
 

@@ -14,7 +14,9 @@ WITH presets(precedence, preset, preset_format, phrases) AS (
         (12, 'Warranties', 'text', 'warranty|warranties|warranting|representation|representations'),
         (13, 'Force Majeure', 'yes_no', 'force majeure')
 )
-SELECT review_id, column_index, arg_min(preset, precedence) AS preset, arg_min(preset_format, precedence) AS preset_format
+SELECT review_id, column_index,
+    arg_min(preset, precedence) AS preset,
+    arg_min(preset_format, precedence) AS preset_format
 FROM review_columns
 LEFT JOIN presets ON regexp_matches(lower(regexp_replace(name, '[^ -~]', '?', 'g')), '\b(' || phrases || ')\b')
 GROUP BY ALL

@@ -14,7 +14,7 @@ from clausegrid.sources.tables import Tables
 
 def pending_cells(spark: SparkSession, input_dir: str) -> DataFrame:
     """The grid positions that a review run still has to compute, and why."""
-    return grid.unfinished_reasons(run_positions(Tables(spark, input_dir)))
+    return grid.unfinished_reasons(run_positions(Tables(spark, input_dir), "status"))
 
 
 def build_extraction_requests(spark: SparkSession, input_dir: str) -> DataFrame:

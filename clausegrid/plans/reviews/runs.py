@@ -9,10 +9,10 @@ from clausegrid.sources.scratch import materialize
 from clausegrid.sources.tables import Tables
 
 
-def run_positions(tables: Tables) -> DataFrame:
-    """Every position that running all reviews covers, finished or not."""
+def run_positions(tables: Tables, *cell_columns: str) -> DataFrame:
+    """Every position that running all reviews covers, finished or not, with the named columns of its live cell."""
     rows = grid.rows_to_run(tables.reviews, tables.cells, tables.documents, tables.rights)
-    return grid.positions_of(rows, tables.reviews, tables.cells)
+    return grid.positions_of(rows, tables.reviews, grid.live_cells(tables.cells, *cell_columns))
 
 
 def answered_positions(job: Job, positions: DataFrame, documents: DataFrame, model: Model | None) -> DataFrame:

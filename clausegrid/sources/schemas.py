@@ -90,7 +90,16 @@ REQUIRED_COLUMNS = {
     FOLDERS: ("folder_id", "project_id", "user_id", "name", "created_at"),
     DOCUMENTS: ("document_id", "user_id", "filename", "size_bytes", "status", "created_at", "updated_at"),
     VERSIONS: ("version_id", "document_id", "storage_path", "source", "created_at"),
-    EDITS: ("edit_id", "document_id", "version_id", "change_id", "deleted_text", "inserted_text", "status", "created_at"),
+    EDITS: (
+        "edit_id",
+        "document_id",
+        "version_id",
+        "change_id",
+        "deleted_text",
+        "inserted_text",
+        "status",
+        "created_at",
+    ),
     WORKFLOWS: ("workflow_id", "title", "type", "is_system", "created_at"),
     REVIEWS: ("review_id", "user_id", "shared_with", "created_at", "updated_at"),
     CELLS: ("cell_id", "review_id", "document_id", "column_index", "status", "created_at"),
@@ -123,9 +132,7 @@ HTML_PAGES = Table("pages", ("page_id",), "page_id bigint, url string, html stri
 
 # What jobs derive from them.
 
-REQUEST_OUTCOMES = Table(
-    "request_outcomes", ("request_id",), "request_id bigint, job string, outcome string"
-)
+REQUEST_OUTCOMES = Table("request_outcomes", ("request_id",), "request_id bigint, job string, outcome string")
 EDIT_OUTCOMES = Table(
     "edit_outcomes", ("request_id", "edit_no"), "request_id bigint, edit_no int, document_id string, outcome string"
 )

@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clausegrid.functions.text import ColumnOrName, joined
-from clausegrid.sources.word.package import MAIN_PART, NOT_XML, XML_DECLARATION, parse_xml, zip_parts
+from clausegrid.functions.text import ColumnOrName, joined, replace_each
+from clausegrid.sources.word.package import MAIN_PART, NOT_XML, REPLACEMENT, XML_DECLARATION, parse_xml, zip_parts
 
 CONTENT_TYPES_PART = "[Content_Types].xml"
 RELATIONSHIPS_PART = "word/_rels/document.xml.rels"
@@ -21,6 +21,7 @@ _PORTRAIT = '<w:pgSz w:w="11906" w:h="16838"/>'
 _LANDSCAPE = '<w:pgSz w:w="16838" w:h="11906" w:orient="landscape"/>'
 _INDENT = 720
 
+_ENTITIES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ("\r", "&#13;"))
 _OPEN_XML = "http://schemas.openxmlformats.org"
 _WORD_NAMESPACE = f'xmlns:w="{_OPEN_XML}/wordprocessingml/2006/main"'
 _WORD_TYPE = "application/vnd.openxmlformats-officedocument.wordprocessingml"
@@ -66,9 +67,7 @@ _FIXED_PARTS = {
 
 
 def paragraph_xml(text: ColumnOrName, style: Column | str = "Normal", indent_level: Column | None = None) -> Column:
-    escaped = F.regexp_replace(text, NOT_XML, "\ufffd")
-    for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ("\r", "&#13;")):
-        escaped = F.replace(escaped, F.lit(character), F.lit(entity))
+    escaped = replace_each(F.regexp_replace(text, NOT_XML, REPLACEMENT), _ENTITIES)
     indent = "" if indent_level is None else joined('<w:ind w:left="', indent_level * _INDENT, '"/>')
     properties = joined('<w:pPr><w:pStyle w:val="', style, '"/>', indent, "</w:pPr>")
     return joined("<w:p>", properties, '<w:r><w:t xml:space="preserve">', escaped, "</w:t></w:r></w:p>")
@@ -82,7 +81,8 @@ def table_xml(headers: ColumnOrName, rows: ColumnOrName) -> Column:
         return joined(f"<w:tr>{properties}", F.array_join(markup, ""), "</w:tr>")
 
     return joined(
-        f'<w:tbl><w:tblPr><w:tblW w:w="5000" w:type="pct"/><w:tblBorders>{_BORDERS}</w:tblBorders></w:tblPr><w:tblGrid>',
+        f'<w:tbl><w:tblPr><w:tblW w:w="5000" w:type="pct"/><w:tblBorders>{_BORDERS}</w:tblBorders></w:tblPr>',
+        "<w:tblGrid>",
         F.repeat(F.lit("<w:gridCol/>"), F.size(headers)),
         "</w:tblGrid>",
         row_xml(headers, "TableHeader", "<w:trPr><w:tblHeader/></w:trPr>"),

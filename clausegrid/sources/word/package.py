@@ -1,7 +1,6 @@
 """Opening and saving Word files inside tasks."""
 
 import io
-import re
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import wraps
@@ -18,8 +17,9 @@ from clausegrid.functions.text import ColumnOrName
 
 MAIN_PART = "word/document.xml"
 XML_DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
-# Characters that XML cannot hold, as a regular expression.
+# Characters that XML cannot hold, as a regular expression, and what is written in their place.
 NOT_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]"
+REPLACEMENT = "\ufffd"
 PARAGRAPH_CONTAINERS = ("w:tbl", "w:tr", "w:tc", "w:sdt", "w:sdtContent")
 REVISION_TAGS = ("w:ins", "w:del")
 
@@ -59,7 +59,7 @@ class WordFile:
 
     def to_bytes(self) -> bytes:
         """The package with the main document as it is now and every other part unchanged."""
-        xml = re.sub(NOT_XML, "\ufffd", tostring(self.root, encoding="unicode")).replace("\r", "&#13;")
+        xml = tostring(self.root, encoding="unicode").replace("\r", "&#13;")
         return zip_parts(
             (part.filename, XML_DECLARATION + xml if part.filename == self._main_part else self._archive.read(part))
             for part in self._archive.infolist()

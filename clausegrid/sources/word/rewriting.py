@@ -1,10 +1,11 @@
 """Column functions that write decisions already made in Spark back into Word files."""
 
+import re
 from collections import defaultdict, deque
 from collections.abc import Iterator
 from xml.etree.ElementTree import Element
 
-from clausegrid.sources.word.package import REVISION_TAGS, WordFile, per_word_file, runs_of
+from clausegrid.sources.word.package import NOT_XML, REPLACEMENT, REVISION_TAGS, WordFile, per_word_file, runs_of
 
 _REWRITTEN = "struct<content:binary, text:string, revision_count:int>"
 _DELETED_TAGS = {"w:t": "w:delText", "w:instrText": "w:delInstrText"}
@@ -102,7 +103,7 @@ def _take(nodes: deque, length: int) -> list[Element]:
 
 def _text_node(text: str) -> Element:
     node = Element("w:t", {"xml:space": "preserve"})
-    node.text = text
+    node.text = re.sub(NOT_XML, REPLACEMENT, text)
     return node
 
 

@@ -43,7 +43,9 @@ def quota_windows(
     # Every window lies within one period of this length, and by that the watermark can expire it.
     period = F.window("ts", f"{lcm(*(quota.window_minutes for quota in quotas))} minutes")
     counted = charges.groupBy(period, "client_ip", "quota", "window_start", "allowed").count()
-    return counted.selectExpr("client_ip", "quota", "window_start", "count AS requests", "count > allowed AS over_limit")
+    return counted.selectExpr(
+        "client_ip", "quota", "window_start", "count AS requests", "count > allowed AS over_limit"
+    )
 
 
 def _charge(quota: Quota) -> Column:

@@ -125,9 +125,10 @@ class TurnBlocks:
         return self._close_tool(event)
 
     def _open(self, kind: str, seq: int, **details: str | None) -> dict:
-        blank = {"text": None, "filename": None, "query": None}
+        block = dict.fromkeys(column.split()[0] for column in self.OUTPUT.split(","))
+        block.update(details, block_no=self.blocks_opened, kind=kind, first_seq=seq)
         self.blocks_opened += 1
-        return {"block_no": self.blocks_opened - 1, "kind": kind, **blank, **details, "first_seq": seq, "last_seq": None}
+        return block
 
     def _close_tool(self, event: Event) -> dict | None:
         for block in reversed(self.open_tools):

@@ -1,3 +1,5 @@
+"""Changes to the catalog, one request at a time."""
+
 import re
 from collections import Counter
 

@@ -1,3 +1,5 @@
+"""Conversations."""
+
 import re
 from collections import Counter
 from itertools import count
@@ -43,9 +45,10 @@ def answer_citations(world):
             quote = present(get(entry, "quote"), get(entry, "text"))
             if ref is not None and doc_id is not None and quote:
                 cited = world.chat_labels(stream.head.target_id).get(doc_id)
-                document = (cited.document_id, cited.current_version_id, cited.filename) if cited else (None, None, doc_id)
+                ids = (cited.document_id, cited.current_version_id) if cited else (None, None)
+                filename = cited.filename if cited else doc_id
                 for piece_no, page, text in portions(entry, quote, default_page=1):
-                    yield stream.head.stream_id, entry_no, piece_no, ref, page, text, *document
+                    yield stream.head.stream_id, entry_no, piece_no, ref, page, text, *ids, filename
 
 
 def title_chats(world):
@@ -83,7 +86,8 @@ def link_markers(world):
         markers = re.findall(rf"\[[0-9]+(?:,{WS}*[0-9]+)*\]", message_text(message))
         notes = list(enumerate(as_list(parse(message.annotations))))
         for ordinal, ref in enumerate(map(int64, re.findall("[0-9]+", " ".join(markers)))):
-            n, note = first((n, note) for n, note in notes if ref is not None and get(note, "ref", int) == ref) or (None, None)
+            linked = ((n, note) for n, note in notes if ref is not None and get(note, "ref", int) == ref)
+            n, note = first(linked, (None, None))
             yield message.message_id, ordinal, ref, n is not None, n, get(note, "document_id"), get(note, "quote")
 
 

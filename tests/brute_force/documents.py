@@ -1,3 +1,5 @@
+"""Uploads, copies, names and file contents."""
+
 import math
 import re
 from hashlib import sha256
@@ -81,7 +83,8 @@ def assign_documents(world):
         else:
             outcome = "copied"
             if version:
-                copy = present(version.version_number, 1), version.source, present(version.display_name, document.filename)
+                name = present(version.display_name, document.filename)
+                copy = present(version.version_number, 1), version.source, name
         yield request.request_id, outcome, *copy
 
 

@@ -1,3 +1,5 @@
+"""Draft layout and numbering."""
+
 import re
 
 from tests.brute_force.values import WS, entries, get, present, trim

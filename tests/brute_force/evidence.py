@@ -1,3 +1,5 @@
+"""Quote checks."""
+
 import re
 from collections import Counter
 from functools import cache
@@ -67,8 +69,8 @@ def review_and_verify(world):
             _, summary, flag, reasoning = decode(world.live[review_id, document_id, index].content)
         results = check(document_id, summary) + check(document_id, reasoning)
         verified = sum(verdict == "on_page" and is_exact for verdict, _, _, is_exact in results)
-        red = int(flag == "red")
-        scores[review_id].update({outcome: 1}, red=red, cited=len(results), verified=verified, bare=red * (not verified))
+        scores[review_id].update([outcome, flag], cited=len(results), verified=verified)
+        scores[review_id]["bare"] += flag == "red" and not verified
     for review_id, score in scores.items():
         counts = (score[name] for name in ("kept", "done", "error", "red", "cited", "verified", "bare"))
         yield review_id, *counts, score["verified"] / score["cited"] if score["cited"] else None

@@ -1,3 +1,5 @@
+"""The final results of the streaming jobs."""
+
 from tests.brute_force.reviews import generate_reviews
 from tests.brute_force.values import first
 from tests.brute_force.world import grouped

@@ -1,3 +1,5 @@
+"""Tracked changes, one edit and one character at a time."""
+
 import re
 from collections import Counter
 from itertools import groupby
@@ -176,14 +178,22 @@ def list_tracked_changes(world):
             yield version_id, ordinal, tag(r), r.get(f"{W}id"), r.get(f"{W}author"), values.text_of(r.iter())
 
 
+def _locate(revisions, kind, own_id, text):
+    candidates = [
+        (ordinal, revision.get(f"{W}id"), squeeze(values.text_of(revision.iter())))
+        for ordinal, revision in enumerate(revisions)
+        if tag(revision) == kind
+    ]
+    found = [("id", n, w_id) for n, w_id, _ in candidates if own_id and w_id == own_id]
+    found += [("equal", n, w_id) for n, w_id, own_text in candidates if text and text == own_text]
+    found += [("contains", n, w_id) for n, w_id, own_text in candidates if text and text in own_text]
+    return first(found, ("none", None, None))
+
+
 def locate_changes(world):
     for edit in (edit for edit in world.edits.values() if edit.status == "pending"):
         revisions = values.revisions(_current_root(world, edit.document_id))
-        for kind, own_id, text in (("ins", edit.ins_w_id, edit.inserted_text), ("del", edit.del_w_id, edit.deleted_text)):
-            wanted, found = squeeze(text), [(3, "none", None, None)]
-            for ordinal, revision in enumerate(revisions):
-                w_id, own_text = revision.get(f"{W}id"), squeeze(values.text_of(revision.iter()))
-                ways = {"id": own_id and own_id == w_id, "equal": "" != wanted == own_text, "contains": "" != wanted in own_text}
-                found += [(n, way, ordinal, w_id) for n, way in enumerate(ways) if ways[way] and tag(revision) == kind]
-            if text:
-                yield edit.edit_id, kind, *min(found)[1:]
+        if edit.inserted_text:
+            yield edit.edit_id, "ins", *_locate(revisions, "ins", edit.ins_w_id, squeeze(edit.inserted_text))
+        if edit.deleted_text:
+            yield edit.edit_id, "del", *_locate(revisions, "del", edit.del_w_id, squeeze(edit.deleted_text))

@@ -1,3 +1,5 @@
+"""Review grids and their answers."""
+
 import re
 from datetime import datetime
 from decimal import Decimal

@@ -1,3 +1,5 @@
+"""Phrase search and filename similarity, comparing everything with everything."""
+
 import re
 from collections import Counter
 from fractions import Fraction
@@ -6,7 +8,14 @@ from itertools import combinations, pairwise
 from tests.brute_force.values import WS, chat_text, get, pages_of, present, squeeze, trim
 from tests.brute_force.world import by_age, grouped
 
-PHRASES = ("change of control", "liability is unlimited", "written notice", "force majeure", "section 4.2", "café fittings")
+PHRASES = (
+    "change of control",
+    "liability is unlimited",
+    "written notice",
+    "force majeure",
+    "section 4.2",
+    "café fittings",
+)
 
 
 def _spans(text, query):

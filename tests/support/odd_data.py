@@ -3,437 +3,19 @@
 All of it, the addresses, chat turns and corruption included, is made up for the tests from a seed.
 """
 
-import json
-import random
-
 from clausegrid.sources import schemas
-from tests.brute_force.values import word_text
-from tests.support.dataset import Dataset, minute
-from tests.support.word import paragraph, revision, run, word_file
-
-WORDS = (
-    *"pay 10 days the a aa aaa İzmir ß café 🙂 𝐀 it’s “term” – a.c (x) & < [b] $5,000.50 … ΟΔΟΣ".split(),
-    *("laws of Utopia", "does not renew", "liability is unlimited", "Written\u00a0 Notice", "force majeure"),
-)
-GAPS = (" ", " ", " ", "  ", "\u00a0", "\u200b", "\u2003 ", ", ", "")
-EMAILS = ("a@x.example", "A@X.example", " b@x.example", "b@x.example", "é@x.example", "É@x.example", "no at", "", None)
-NAMES = ("a.docx", "A.DOCX", "a (1).docx", "night.pdf", "nights.pdf", "knights.pdf", "aaaa", "aaa", ".doc", "x.", "",
-         "!", "?", "a/b\t.c d", "v1.2", " report.verylong ", "İ.pdf", "n" * 210 + ".doc", "a.docx\n")
-COLUMN_NAMES = ("Parties", "TERM", "terms", "Fee|cap", "non-disclosure", "éfee", "x_fee", "force  majeure", "", None)
-FORMATS = ("text", "bulleted_list", "number", "percentage", "monetary_amount", "currency", "yes_no", "date", "tag")
-VALUES = {
-    "text": ("plain  \ttext §3§", "[[]] [[a]b]] [[[c]]", '"q", line\r\nbreak', "x" * 450, " "),
-    "bulleted_list": ("* a\n\n*  b\u00a0", "* a\n * b", "*", "* a\r\n* b"),
-    "number": ("12", "-1,200.5", "1,20", "0.1234567", "9" * 30 + ".999999", "9" * 31, "١٢"),
-    "percentage": ("42%", "42 %", "-0.5%", "42"),
-    "monetary_amount": ("$5", "$5.00", "€-1,000", "$" + "9" * 30 + ".999998", "$" + "9" * 30 + ".999999", "$1.2m", "-$5"),
-    "currency": ("[[usd]], [[EUR]]", "[[USD]][[EUR]]", "[[USDX]]", "[[USD]],"),
-    "yes_no": ("[[Yes]]", "[[NO]]", "Yes", "[[Yes]] mostly"),
-    "date": ("1 January 2024", "29 feb 2023", "01 JAN 2024—5 May 1500", "1 Sept 2024", "1 May 2024 — 31 Jun 2024"),
-    "tag": ("[[low]]", "[[HIGH]]", "[[ low]]", "[[low]] [[high]]"),
-}
-MARKERS = ("", "", "- ", "• ", "(a) ", "i. ", "IV) ", "v. ", "Mr. ", "(a. ", "2.1.3.4.5.6 ", "3) ", "1.2.\u00a0", "By: ",
-           "NAME: ", "- 1. ", "mix. ")
-TOOLS = ("doc_read", "doc_find", "doc_edited", "doc_created", "doc_replicated")
-WRONG = (None, 7, "7", 2.5, True, [], {}, "")
-
-
-class OddData(random.Random):
-    """Ids come from small pools, a few more than there are rows, so that they often collide and sometimes dangle."""
-
-    SIZES = {"u": 5, "p": 3, "f": 24, "d": 24, "v": 48, "e": 60, "w": 6, "r": 8, "c": 14, "m": 90}
-
-    def build(self, folder):
-        self.data, self.texts = Dataset(folder), {}
-        for step in (self.people, self.documents, self.reviews, self.chats, self.requests, self.streams, self.pages):
-            step()
-        for log in (schemas.REQUEST_LOG, schemas.STREAM_EVENTS):
-            rows = self.data.rows[log]
-            rows += self.sample(rows, len(rows) // 10)
-            self.shuffle(rows)
-        return self.data.write()
-
-    def one(self, *options):
-        return self.choice(options)
-
-    def mostly(self, usual, *others):
-        return usual if self.random() < 0.85 else self.choice(others or (None,))
-
-    def some(self, make, most=4):
-        return [make() for _ in range(self.randint(0, most))]
-
-    def ref(self, kind):
-        return f"{kind}{self.mostly(self.randrange(self.SIZES[kind]), 0, 0, self.SIZES[kind])}"
-
-    def prose(self, most=8):
-        return "".join(self.some(lambda: self.choice(WORDS) + self.choice(GAPS), most))
-
-    def excerpt(self, document_id, most=40):
-        text = self.texts.get(document_id) or "nothing"
-        start = self.randrange(len(text))
-        return text[start : start + self.randint(1, most)]
-
-    def fields(self, **values):
-        """An object in which some fields are missing or of the wrong type."""
-        kept = {name: value for name, value in values.items() if self.random() < 0.95}
-        return {name: value if self.random() < 0.93 else self.choice(WRONG) for name, value in kept.items()}
-
-    def entries(self, make, most=4):
-        return self.some(lambda: self.mostly(make(), *WRONG), most)
-
-    def dumped(self, value):
-        text = json.dumps(value, ensure_ascii=self.one(True, False))
-        damaged = (text[:-1], text + ",", text + "]", f"{text} {text}", text.replace('"', "'"), "null", "[]", f" {text}\t")
-        return text if self.random() < 0.9 else self.choice(damaged)
-
-    def fill(self, table, kind, make):
-        for n in range(self.SIZES[kind]):
-            times = {"created_at": minute(-self.randrange(6)), "updated_at": minute(-self.randrange(3))}
-            self.data.add(table, f"{kind}{n}", **{"user_id": self.ref("u"), **times, **make(n)})
-
-    def emails(self):
-        return self.some(lambda: self.choice(EMAILS), 6)
-
-    def column(self):
-        index = self.randrange(len(FORMATS))
-        return {
-            "index": self.mostly(index),
-            "name": self.choice(COLUMN_NAMES),
-            "prompt": self.mostly("Find it."),
-            "format": self.mostly(FORMATS[index], None, "unknown"),
-            "tags": self.mostly([None, "Low", "High", "low"]),
-        }
-
-    def columns(self):
-        return self.mostly(self.some(lambda: self.mostly(self.column()), 16))
-
-    def people(self):
-        def share():
-            sharer, allow_edit = self.mostly(self.ref("u")), self.one(True, False, None)
-            return {"shared_with_email": self.choice(EMAILS), "shared_by_user_id": sharer, "allow_edit": allow_edit}
-
-        self.fill(schemas.PROFILES, "u", lambda _: {
-            "email": self.choice(EMAILS),
-            "display_name": self.one("Sam", "", None),
-            "message_credits_used": self.one(0, 5, 2_000_000, -(2**31)),
-            "credits_reset_date": minute(7 * 24 * 60 + self.randint(-1, 1)),
-            "hidden_workflow_ids": self.mostly(self.some(lambda: self.mostly(self.ref("w")))),
-        })
-        self.fill(schemas.PROJECTS, "p", lambda _: {
-            "name": self.prose(3), "cm_number": self.one("A-100%", None), "shared_with": self.emails()
-        })
-        self.fill(schemas.FOLDERS, "f", lambda n: {
-            "project_id": self.mostly("p0", "p1", "p9"),
-            "name": self.choice(NAMES),
-            "parent_folder_id": self.one(f"f{n - 1}", f"f{n - 1}", self.ref("f"), None),
-        })
-        self.fill(schemas.WORKFLOWS, "w", lambda n: {
-            "user_id": self.mostly(self.ref("u")),
-            "type": self.one("tabular", "tabular", "assistant", "Tabular"),
-            "prompt_md": self.one("List the risks.", "", None),
-            "columns_config": self.columns(),
-            "practice": self.one("Tax", "Leases", "", None),
-            "is_system": n == 1,
-            "shares": self.mostly(self.some(lambda: self.mostly(share()), 6)),
-        })
-
-    def word_content(self):
-        def text_run(tag="t"):
-            return run(self.prose(3) + self.mostly("", "\t", "\tx", "\n"), self.one("", "", "b", "i", "bi"), tag)
-
-        def tracked(kind):
-            inner = self.some(lambda: text_run("t" if kind == "ins" else "delText"), 2)
-            nested = tracked("del") if kind == "ins" and self.random() < 0.3 else ""
-            return revision(kind, self.mostly(self.randrange(8), None, "x", ""), *inner, nested)
-
-        def child():
-            link = f"<w:hyperlink>{text_run()}</w:hyperlink>"
-            return self.one(*[text_run()] * 4, tracked("ins"), tracked("del"), link, '<w:bookmarkStart w:id="99"/>')
-
-        def block():
-            mark = self.mostly("", f"<w:pPr><w:rPr>{revision('ins', self.randrange(8))}</w:rPr></w:pPr>")
-            text = paragraph(mark, *self.some(child, 6))
-            nested = f"<w:tbl><w:tr><w:tc><w:sdt><w:sdtContent>{text}</w:sdtContent></w:sdt></w:tc></w:tr></w:tbl>"
-            return self.mostly(text, nested, f"<w:customXml>{text}</w:customXml>")
-
-        content = word_file(*self.some(block), main_part=self.mostly("word/document.xml", "word\\document.xml"))
-        return self.mostly(content, content[:-9], b"", None, word_file(paragraph()), word_file(paragraph(tracked("del"))))
-
-    def documents(self):
-        def version(n):
-            document_id, is_pdf = f"d{n // 2}", n // 2 % 4 == 3
-            content = b"%PDF" if is_pdf else self.word_content()
-            items = self.some(lambda: self.mostly(self.some(lambda: self.mostly(self.prose()), 3)), 8) if is_pdf else None
-            first_page = " ".join(filter(None, items[0] or [])) if items else None
-            self.texts[document_id] = first_page or word_text(content)
-            return {
-                "document_id": document_id,
-                "storage_path": self.mostly(f"files/{n}.{'pdf' if is_pdf else 'docx'}", "", "../shared.docx"),
-                "pdf_storage_path": self.one(f"renditions/{n}.pdf", "", None),
-                "source": self.one("upload", "user_upload", "assistant_edit", "generated", "user_accept"),
-                "version_number": self.one(0, 1, 2, 2, 7, None),
-                "display_name": self.one(None, self.choice(NAMES)),
-                "content": content,
-                "page_items": items,
-                "bookmarks": self.one(None, self.some(lambda: self.mostly("Part"))),
-            }
-
-        self.fill(schemas.VERSIONS, "v", version)
-        self.fill(schemas.DOCUMENTS, "d", lambda n: {
-            "project_id": self.one("p0", "p0", self.ref("p"), None),
-            "user_id": self.one("u0", self.ref("u")),
-            "filename": self.choice(NAMES),
-            "file_type": self.mostly("pdf" if n % 4 == 3 else "docx", "doc", "", None),
-            "size_bytes": self.randrange(2**40),
-            "status": self.mostly("ready", "error", "Ready"),
-            "folder_id": self.mostly(self.ref("f")),
-            "current_version_id": self.mostly(f"v{2 * n + 1}", None, self.ref("v")),
-        })
-        self.fill(schemas.EDITS, "e", lambda n: {
-            "document_id": self.one(f"d{n % 3}", self.ref("d")),
-            "version_id": self.ref("v"),
-            "chat_message_id": self.mostly(self.ref("m")),
-            "del_w_id": self.mostly(str(self.randrange(10)), None, ""),
-            "ins_w_id": self.mostly(str(self.randrange(10)), None, ""),
-            "deleted_text": self.mostly(self.prose(1), " "),
-            "inserted_text": self.prose(2),
-            "status": self.mostly("pending", "accepted", "rejected", "Pending"),
-            "resolved_at": self.one(None, minute(-n)),
-        })
-
-    def answer(self, document_id, index):
-        def citation():
-            quote = self.mostly(self.excerpt(document_id), f"{self.excerpt(document_id)}...{self.prose()}", "…", "")
-            page = self.mostly(self.one(1, 1, 2), 0, " 1", "9" * 20)
-            return f" [[{self.one('page', 'PAGE')}:{page}||{self.one('quote:', 'Quote: ', '')}{quote}{self.mostly(']]', '')}"
-
-        summary = self.choice(VALUES[FORMATS[index]]) + "".join(self.some(citation, 1))
-        flag = self.one("red", "red", "green", "yellow", "grey", "RED")
-        named = {self.mostly("summary", "value"): summary}
-        return self.fields(**named, flag=flag, reasoning="".join(self.some(citation, 2)), column_index=index)
-
-    def reviews(self):
-        self.fill(schemas.REVIEWS, "r", lambda _: {
-            "project_id": self.mostly(self.ref("p")),
-            "user_id": self.one("u0", self.ref("u")),
-            "title": self.mostly(self.prose(2)),
-            "columns_config": self.columns(),
-            "document_ids": self.one(None, self.some(lambda: self.mostly(self.ref("d")), 8)),
-            "shared_with": self.emails(),
-        })
-        for _ in range(700):
-            document_id, index = self.ref("d"), self.randrange(len(FORMATS))
-            self.data.add(
-                schemas.CELLS,
-                review_id=self.one("r0", "r1", "r2", "r3", "r4", "r9"),
-                document_id=document_id,
-                column_index=index,
-                content=self.mostly(self.dumped(self.answer(document_id, index)), None, "", "42", "$5", '"text"'),
-                status=self.mostly("done", "error", "pending", "generating", "Done"),
-                created_at=minute(-self.randrange(6)),
-            )
-
-    def citation(self):
-        n = self.randrange(self.SIZES["d"])
-        quote = self.one(self.excerpt(f"d{n}"), "[[PAGE_BREAK]]".join(self.some(lambda: self.excerpt(f"d{n}", 9), 3)))
-        return self.fields(
-            **{self.mostly("ref", "marker"): self.mostly(self.randrange(4), "[3]", "[3] "), self.mostly("quote", "text"): quote},
-            type=self.mostly("citation_data", "edit_data"),
-            doc_id=f"doc-{self.randrange(6)}",
-            document_id=f"d{n}",
-            version_id=self.one(f"v{2 * n + 1}", None, self.ref("v")),
-            page=self.one(1, 2, "1-2", "1\u00a0- 2", "3rd", "iv", -1),
-            edit_id=self.ref("e"),
-            status="pending",
-            version_number=3,
-            col_index=self.randint(-1, 6),
-            row_index=self.randint(-1, 30),
-        )
-
-    def chats(self):
-        def event():
-            return self.fields(
-                type=self.one("content", "content", "reasoning", "workflow_applied", "files", *TOOLS),
-                text=self.prose(2) + self.one("[1]", "[0,\u00a02]", "[ 1]", "[1 ,2]", f"[{'9' * 20}]", "[", "03]"),
-                filename=self.choice(NAMES),
-                document_id=self.ref("d"),
-                version_id=self.ref("v"),
-                title="Template",
-                copies=self.entries(lambda: self.fields(new_filename="b.docx", document_id=self.ref("d")), 2),
-                annotations=self.entries(self.citation, 2),
-            )
-
-        def message(_):
-            role = self.mostly(self.one("user", "assistant"), "system")
-            content = self.prose(50) if (role == "user") == self.mostly(True, False) else self.entries(event, 5)
-            files = self.some(lambda: self.mostly({"filename": self.mostly("a.docx"), "document_id": self.mostly(self.ref("d"))}))
-            return {
-                "chat_id": self.ref("c"),
-                "user_id": self.mostly("u0", self.ref("u")),
-                "project_id": self.one(None, self.ref("p")),
-                "review_id": self.one(None, None, self.ref("r")),
-                "chat_title": self.one(None, "", "Stored"),
-                "role": role,
-                "content": self.mostly(self.dumped(content)),
-                "files": self.one(None, files),
-                "workflow": self.one(None, {"id": self.mostly(self.ref("w")), "title": self.mostly("Template")}),
-                "annotations": self.mostly(self.dumped(self.entries(self.citation))),
-            }
-
-        self.fill(schemas.MESSAGES, "m", message)
-
-    def edit(self, document_id):
-        text = self.choice((self.texts.get(document_id) or "").split("\n"))
-        start = self.randint(0, len(text))
-        end = start + self.one(0, 1, 3, 9, 25)
-        found = self.mostly(text[start:end], text[start:end].replace("’", "'").replace("\u00a0", " "), "absent")
-        return self.fields(
-            find=found,
-            replace=self.one(self.prose(2), self.prose(1), found + "!", found[1:], found, "", "a\r\n\tb"),
-            context_before=self.mostly(text[max(start - 12, 0) : start], "", "wrong"),
-            context_after=self.mostly(text[end : end + 12], "", "wrong"),
-        )
-
-    def section(self):
-        headings = ("Supply Agreement", "Agreement", "Signatures", "Signature page", "Price ß", "§", " ", "")
-        lines = self.some(lambda: self.choice(MARKERS) + self.prose(2), 6)
-        return self.fields(
-            heading=self.one("", "", "2. ", "1.2 ", "1.2.3.4.5) ") + self.one("Price ß", self.choice(headings)),
-            level=self.one(None, -1, 1, 2, 3, 9),
-            content=self.one("\n", "\r\n").join(self.mostly(lines, [self.one("- x", "ii. x", "1.1.1.1.1 x")] * 55)),
-            pageBreak=self.one(True, False),
-            table=self.fields(
-                headers=self.entries(lambda: self.prose(1)), rows=self.entries(lambda: self.entries(lambda: self.prose(1)))
-            ),
-        )
-
-    def requests(self):
-        def document_ids():
-            return self.entries(lambda: self.ref("d"), 8)
-
-        def grid(_):
-            columns = self.entries(lambda: self.fields(**self.column()), 6)
-            return {"title": "Grid", "document_ids": self.mostly(document_ids()), "columns_config": self.mostly(columns)}
-
-        def positions():
-            return self.some(lambda: self.randint(-1, 9), 4)
-
-        def name():
-            return self.mostly(self.choice(NAMES), " \u00a0", "plain")
-
-        bodies = {
-            ("upload_document", "p", 30): None,
-            ("upload_version", "d", 60): lambda _: {"display_name": name()},
-            ("open_document", "d", 40): lambda d: {"version_id": self.one("", self.ref("v"), f"v{2 * int(d[1:])}")},
-            ("download_documents", "p", 20): lambda _: {"document_ids": document_ids()},
-            ("rename_document", "d", 80): lambda _: {"filename": name()},
-            ("rename_version", "v", 30): lambda _: {"display_name": name()},
-            ("move_document", "d", 40): lambda _: {"folder_id": self.ref("f")},
-            ("move_folder", "f", 50): lambda _: {"parent_folder_id": self.ref("f")},
-            ("assign_document", "d", 120): lambda _: {"project_id": self.ref("p")},
-            ("accept_edit", "e", 50): None,
-            ("reject_edit", "e", 50): None,
-            ("create_review", "p", 20): grid,
-            ("update_review", "r", 20): grid,
-            ("apply_workflow", "w", 30): grid,
-            ("clear_cells", "r", 10): grid,
-            ("regenerate_cell", "r", 200): lambda _: {"document_id": f"d{self.randrange(4)}", "column_index": self.randrange(4)},
-            ("update_project", "p", 30): lambda _: {"name": self.prose(1), "cm_number": name(), "shared_with": [*self.emails(), 7]},
-            ("update_workflow", "w", 40): lambda _: {"title": name(), "prompt_md": name(), "practice": self.one(None, "Tax", 7)},
-            ("share_workflow", "w", 50): lambda _: {"emails": self.emails(), "allow_edit": self.one(True, False, "true")},
-            ("hide_workflow", "w", 40): None,
-            ("unhide_workflow", "w", 20): None,
-            ("search_directory", "p", 30): lambda _: {"query": self.one("A", " night ", "%", "İ", ""), "file_type": self.one(None, "pdf")},
-            ("delete_project", "p", 1): None,
-            ("delete_folder", "f", 3): None,
-            ("delete_document", "d", 5): None,
-            ("delete_review", "r", 3): None,
-            ("delete_chat", "c", 4): None,
-            ("delete_workflow", "w", 8): None,
-            ("read_document", "p", 50): lambda _: {"doc_id": self.one(f"doc-{self.randrange(12)}", self.choice(NAMES), self.ref("d"))},
-            ("find_in_document", "d", 120): lambda d: {
-                "query": self.one(self.excerpt(d, 9), self.excerpt(d, 9).upper(), self.excerpt(d, 5).lower(), "aa", "i", " "),
-                "max_results": self.one(None, None, -1, 0, 2, 10**12),
-                "context_chars": self.one(None, -1, 0, 3, 10**12),
-            },
-            ("read_table_cells", "r", 30): lambda _: {"col_indices": positions(), "row_indices": positions()},
-            ("replicate_document", "d", 50): lambda _: {"count": self.one(None, -4, 1, 2.9, 25, 1e30), "new_filename": name()},
-            ("edit_document", "d", 120): lambda d: {"edits": self.entries(lambda: self.edit(d), 6)},
-            ("generate_docx", "p", 40): lambda _: {
-                "title": self.mostly("Supply Agreement", "ß & <é>", "", "a " * 40),
-                "landscape": self.one(True, False),
-                "sections": self.entries(self.section, 6),
-            },
-        }
-        for (action, kind, times), make in bodies.items():
-            for _ in range(times):
-                target = self.ref(kind)
-                self.data.request(
-                    action,
-                    target if self.random() < 0.95 else self.one(None, " "),
-                    self.dumped(self.fields(**make(target))) if make else self.mostly(None, "{}", "{"),
-                    ts=minute(self.randrange(70)),
-                    user_id=self.one("u0", self.ref("u")),
-                    client_ip=self.mostly("192.0.2.1", None, "192.0.2.2"),
-                    filename=self.mostly(self.choice(NAMES)),
-                    size_bytes=self.mostly(3, None, 104857600, 104857601),
-                    content=self.mostly(b"abc", b"", None),
-                )
-
-    def record(self, channel, target_id, events, **subject):
-        ending = self.mostly([{"event_type": "end"}], [], [{"event_type": "error"}])
-        rows = self.data.stream(channel, target_id, *events, *ending, **subject)
-        if rows and self.random() < 0.1:
-            self.data.rows[schemas.STREAM_EVENTS].remove(self.choice(rows))
-
-    def chunks(self, text):
-        cuts = [0, *sorted(self.randint(0, len(text)) for _ in range(self.randrange(5))), len(text)]
-        return [{"event_type": "content_delta", "text": text[a:b] or None} for a, b in zip(cuts, cuts[1:])]
-
-    def turn_step(self):
-        tool = self.one("doc_find", self.choice(TOOLS))
-        about = {"filename": self.one("a.docx", None), "query": self.one("fee", None)}
-        block = f"<CITATIONS>{self.dumped(self.entries(self.citation))}{self.mostly('</CITATIONS>', '')}"
-        return self.one(
-            self.chunks(self.prose()),
-            self.chunks(self.prose(2) + block),
-            ["<CITA", {"event_type": "reasoning_delta", "text": "hm"}, "TIONS>"][: self.randint(1, 3)],
-            [{"event_type": "reasoning_delta", "text": self.mostly(self.prose(2))}] * 2,
-            [{"event_type": self.mostly("tool_call_start", "reasoning_block_end"), "text": "tool"}],
-            [{"event_type": tool.replace("replicated", "replicate") + "_start", **about}] * self.one(1, 2),
-            [{"event_type": tool, **about}],
-        )
-
-    def streams(self):
-        for _ in range(150):
-            document_id = self.ref("d")
-            lines = self.some(lambda: self.dumped(self.answer(document_id, self.randrange(len(FORMATS)))), 10)
-            reply = "".join(line + self.one("\n", "\n", "\r\n", "\u00a0\n\n", "\n```\n", "") for line in lines)
-            self.record("extract", self.ref("r"), self.chunks(reply), document_id=self.mostly(document_id))
-        for _ in range(200):
-            document_id, index = f"d{self.randrange(4)}", self.randrange(4)
-            reply = self.mostly(self.dumped(self.answer(document_id, index)), "", " ", "12", self.prose(200))
-            fenced = self.one("", "", "```JSON\n", "```", " ```") + reply + self.one("", "", "\n```", "```\n")
-            self.record("cell", self.ref("r"), self.chunks(fenced), document_id=document_id, column_index=index)
-        for _ in range(14):
-            self.record("title", self.ref("c"), self.chunks(self.one(" ", self.prose(40))))
-        for _ in range(120):
-            self.record("chat", self.ref("c"), [event for step in self.some(self.turn_step, 10) for event in step])
-        for _ in range(30):
-            updates = self.some(lambda: self.fields(
-                type=self.mostly("cell_update", "other"),
-                document_id=f"d{self.randrange(3)}",
-                column_index=self.randrange(3),
-                content=self.mostly(self.answer("d0", 0)),
-                status=self.one("done", "generating"),
-            ), 80)
-            lines = [self.mostly("data: ", "data:\u00a0", " data:", "") + self.dumped(update) for update in updates]
-            self.record("grid", self.ref("r"), [{"event_type": "line", "text": self.mostly(line)} for line in lines])
-
-    def pages(self):
-        parts = (
-            *"<h1> </h1> <H2> </h2> <p> </p> <pre> <li> </li> <link> <strong> </STRONG> <> < > &amp;lt; &nbsp; $1".split(),
-            *("<p\nclass='x'>", "\n", "\n\n", "\u2028", "\x85", "\ufdd01", " ", "text", "text"),
-        )
-        for page_id in range(200):
-            self.data.add(schemas.HTML_PAGES, page_id, html=self.mostly("".join(self.choices(parts, k=14))))
+from tests.support.dataset import Dataset
+from tests.support.odd_logs import add_requests, add_streams
+from tests.support.odd_tables import add_stored_tables
+from tests.support.odd_values import Dice
+
+
+def build_odd_data(folder, seed):
+    dice, data = Dice(seed), Dataset(folder)
+    for add in (add_stored_tables, add_requests, add_streams):
+        add(dice, data)
+    for log in (schemas.REQUEST_LOG, schemas.STREAM_EVENTS):
+        rows = data.rows[log]
+        rows += dice.sample(rows, len(rows) // 10)
+        dice.shuffle(rows)
+    return data.write()
