@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clausegrid.operators.common.keyed import union_all, with_match
+from clausegrid.operators.common.keyed import splittable, union_all, with_match
 from clausegrid.operators.documents.versions import current_versions
 from clausegrid.operators.reviews.grid import POSITION, live_cells, review_columns
 
@@ -36,7 +36,7 @@ def _document_findings(documents: DataFrame, current: DataFrame, folders: DataFr
 
 def _version_findings(versions: DataFrame) -> DataFrame:
     number = ["document_id", "version_number"]
-    repeated = versions.join(versions.groupBy(*number).count().where("count > 1"), number, "left_semi")
+    repeated = versions.join(splittable(versions.groupBy(*number).count().where("count > 1")), number, "left_semi")
     return repeated.selectExpr("'repeated_number' AS problem", "version_id AS record_id")
 
 
@@ -45,7 +45,7 @@ def _cell_findings(cells: DataFrame, reviews: DataFrame, documents: DataFrame, c
     known = documents.selectExpr("document_id", "true AS has_document").join(
         current.selectExpr("document_id", "created_at AS revised_at"), "document_id", "left"
     )
-    placed = cells.join(live, list(POSITION)).join(known, "document_id", "left")
+    placed = cells.join(splittable(live), POSITION).join(splittable(known), "document_id", "left")
     return _findings(
         with_match(placed, review_columns(reviews).select("review_id", "column_index"), "has_column"),
         "cell_id",

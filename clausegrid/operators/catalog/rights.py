@@ -31,8 +31,7 @@ class Rights:
     def members(self) -> DataFrame:
         """(project_id, user_id, is_owner), once per project and member."""
         owners = self.projects.selectExpr("project_id", "user_id", "true AS is_owner")
-        guests = self._invited(self.projects, "project_id").withColumn("is_owner", F.lit(False))
-        return owners.unionByName(guests).groupBy("project_id", "user_id").agg(F.max("is_owner").alias("is_owner"))
+        return owners.unionByName(self._guests(self.projects, "project_id").withColumn("is_owner", F.lit(False)))
 
     def mark_members(self, rows: DataFrame, project: str = "project_id") -> DataFrame:
         """Add `is_member`: whether the user belongs to the project in the given column."""
@@ -44,7 +43,7 @@ class Rights:
 
     def mark_review_readers(self, rows: DataFrame, reviews: DataFrame) -> DataFrame:
         """Add `is_reader`: whether `review_id` exists and the user may read it."""
-        guests = self._invited(reviews, "review_id").distinct()
+        guests = self._guests(reviews, "review_id")
         marked = with_match(self._mark_readers(rows, reviews, "review_id"), guests, "_invited")
         return marked.withColumn("is_reader", F.expr("is_reader OR _invited")).drop("_invited")
 
@@ -58,21 +57,22 @@ class Rights:
         `route` is owner, project or, for resources with a `shared_with` column, direct. The routes are made
         disjoint up front, so the large result needs no shuffle to remove repeats.
         """
-        owned = resources.withColumnRenamed("user_id", "_owner")
-        details = [name for name in owned.columns if name != "shared_with"]
+        details = [name for name in resources.columns if name not in ("user_id", "shared_with")]
         members = self.members.drop("is_owner")
+        owned = resources.selectExpr(*details, "user_id AS _owner")
         routes = {
-            "owner": owned.select(*details).withColumn("user_id", F.col("_owner")),
-            "project": owned.select(*details).join(members, "project_id").where("user_id <> _owner"),
+            "owner": resources.select(*details, "user_id"),
+            "project": owned.join(members, "project_id").where("user_id <> _owner").drop("_owner"),
         }
-        if "shared_with" in owned.columns:
-            guests = self._invited(owned, *details).where("user_id <> _owner").distinct()
-            routes["direct"] = guests.join(members, ["project_id", "user_id"], "left_anti")
-        return union_all(rows.withColumn("route", F.lit(route)) for route, rows in routes.items()).drop("_owner")
-
-    def _invited(self, resources: DataFrame, *columns: str) -> DataFrame:
-        entries = resources.select(*columns, F.explode("shared_with").alias("email"))
-        return entries.withColumn("email", F.lower("email")).join(self.addresses, "email").select(*columns, "user_id")
+        if "shared_with" in resources.columns:
+            routes["direct"] = self._guests(resources, *details).join(members, ["project_id", "user_id"], "left_anti")
+        return union_all(rows.withColumn("route", F.lit(route)) for route, rows in routes.items())
+
+    def _guests(self, resources: DataFrame, *columns: str) -> DataFrame:
+        """Each user but the owner whom a resource's share list names: once, since a user has one address."""
+        emails = "explode(array_distinct(transform(shared_with, entry -> lower(entry)))) AS email"
+        named = resources.selectExpr(*columns, "user_id AS _owner", emails).join(self.addresses, "email")
+        return named.where("user_id <> _owner").select(*columns, "user_id")
 
     def _mark_readers(self, rows: DataFrame, resources: DataFrame, key: str) -> DataFrame:
         placed = rows.join(resources.selectExpr(key, "user_id AS _owner", "project_id AS _project"), key, "left")

@@ -7,7 +7,7 @@ from clausegrid.functions.emails import canonical_email, clean_emails, is_well_f
 from clausegrid.functions.logic import holds
 from clausegrid.functions.text import or_empty
 from clausegrid.operators.catalog.rights import Rights
-from clausegrid.operators.common.keyed import union_all
+from clausegrid.operators.common.keyed import splittable, union_all
 
 
 def shareable_resources(projects: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def roster(resources: DataFrame, rights: Rights) -> DataFrame:
     guests = (
         resources.select("kind", "resource_id", F.posexplode("shared_with").alias("position", "entry"))
         .withColumns({"seat": F.col("position") + 1, "email": F.lower(or_empty("entry"))})
-        .join(registered, "email", "left")
+        .join(splittable(registered), "email", "left")
     )
     columns = ("kind", "resource_id", "seat", "email", "user_id", "display_name")
     return owners.select(*columns).unionByName(guests.select(*columns))

@@ -10,7 +10,7 @@ from clausegrid.functions.logic import first_that_applies, holds
 from clausegrid.functions.text import non_blank, non_empty
 from clausegrid.operators.catalog.sharing import mark_self_shares
 from clausegrid.operators.common.hot_groups import task_count
-from clausegrid.operators.common.keyed import changed_rows, first_per_key, last_per_key, union_all
+from clausegrid.operators.common.keyed import changed_rows, first_per_key, last_per_key, splittable, union_all
 from clausegrid.operators.common.requests import REQUEST_ORDER, last_supplied, logged_requests
 
 SHARE_KEY = ("workflow_id", "shared_with_email")
@@ -164,7 +164,7 @@ def merged_shares(workflows: DataFrame, requests: DataFrame) -> DataFrame:
 
 def reshared_workflows(workflows: DataFrame, shares: DataFrame) -> DataFrame:
     """The workflow rows whose shares changed, each with its merged list."""
-    changed = shares.join(shares.where("change <> 'kept'").select("workflow_id"), "workflow_id", "left_semi")
+    changed = shares.join(shares.where("change <> 'kept'").select("workflow_id").distinct(), "workflow_id")
     entries = collect_in_order(F.struct(*SHARE_FIELDS), "shared_with_email")
     return changed_rows(workflows, changed.groupBy("workflow_id").agg(entries.alias("shares")), ["workflow_id"])
 
@@ -196,7 +196,8 @@ def hidden_workflows(stored: DataFrame, requests: DataFrame) -> DataFrame:
     moment = F.struct(*REQUEST_ORDER)
     hidings = union_all([requests.where("outcome = 'hidden'").withColumn("hidden_at", F.col("ts")), stored])
     shown = requests.where("outcome = 'shown'").groupBy(*pair).agg(F.max(moment).alias("last_shown"))
-    standing = hidings.join(shown, pair, "left").where(F.isnull("last_shown") | (moment > F.col("last_shown")))
+    still_counts = F.isnull("last_shown") | (moment > F.col("last_shown"))
+    standing = hidings.join(splittable(shown), pair, "left").where(still_counts)
     return standing.groupBy(*pair).agg(F.min_by("hidden_at", moment).alias("hidden_at"))
 
 

@@ -9,7 +9,8 @@ from clausegrid.functions.text import joined, or_empty
 from clausegrid.operators.chats.messages import MESSAGE_ORDER, with_message_text
 from clausegrid.operators.chats.scopes import SCOPE
 from clausegrid.operators.common.hot_groups import with_rank
-from clausegrid.operators.common.keyed import last_per_key
+from clausegrid.operators.common.keyed import last_per_key, splittable
+from clausegrid.sources.scratch import materialize
 
 # What each kind of tool event is called in a digest.
 ACTIVITIES = {
@@ -52,14 +53,14 @@ def model_turns(messages: DataFrame, chats: DataFrame, labelled: DataFrame) -> D
 
     A user's turn names its attachments and workflow first. The last assistant turn ends with what it did.
     """
-    scopes = chats.select("chat_id", *SCOPE)
-    sizes = scopes.join(labelled.groupBy(*SCOPE).agg(F.count("*").alias("document_count")), SCOPE, "left")
+    scopes = materialize(chats.select("chat_id", *SCOPE))
+    sizes = splittable(labelled.groupBy(*SCOPE).agg(F.count("*").alias("document_count")))
     turns = (
         numbered_turns(messages)
         .withColumn("workflow", F.expr("IF(role = 'user', workflow, NULL)"))
-        .join(sizes, "chat_id")
+        .join(scopes.join(sizes, SCOPE, "left"), "chat_id")
         .join(_attachments(messages.join(scopes, "chat_id"), labelled), "message_id", "left")
-        .join(_digests(last_turn_activity(messages, chats, labelled)), "message_id", "left")
+        .join(_digests(last_turn_activity(messages, scopes, labelled)), "message_id", "left")
     )
     workflow = joined("Follow the workflow ", or_empty("workflow.title"), " (id ", or_empty("workflow.id"), ").")
     prompt = F.concat_ws(

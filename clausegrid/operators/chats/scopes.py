@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from clausegrid.functions.json_values import json_string
 from clausegrid.functions.lists import record
-from clausegrid.operators.catalog.folders import PATH_SEPARATOR, folder_trails
+from clausegrid.operators.catalog.folders import PATH_SEPARATOR
 from clausegrid.operators.chats.messages import document_chats, with_message_text
 from clausegrid.operators.common.hot_groups import with_rank
-from clausegrid.operators.common.keyed import first_per_key, with_match
+from clausegrid.operators.common.keyed import first_per_key, splittable, with_match
 from clausegrid.operators.common.requests import logged_requests
 from clausegrid.operators.documents.versions import VERSION_KEY
 from clausegrid.sources.scratch import materialize
@@ -42,7 +42,7 @@ def standalone_chat_documents(messages: DataFrame, documents: DataFrame) -> Data
             F.expr("bool_or(how = 'doc_edited') AS edited"),
         )
     )
-    owners = document_chats(messages).where(F.isnull("project_id")).select("chat_id", "user_id")
+    owners = splittable(document_chats(messages).where(F.isnull("project_id")).select("chat_id", "user_id"))
     ready = documents.where("status = 'ready'").select("document_id", "user_id")
     return named.join(owners, "chat_id").join(ready, ["document_id", "user_id"], "left_semi").select(*named.columns)
 
@@ -71,11 +71,9 @@ def labelled_documents(scopes: DataFrame, versions: DataFrame) -> DataFrame:
     return numbered_documents(scopes, versions).where(F.isnotnull("label"))
 
 
-def document_lists(numbered: DataFrame, folders: DataFrame) -> DataFrame:
-    """The labelled documents as the assistant sees them listed: in a project, under their folder path."""
-    paths = folder_trails(folders).selectExpr(
-        "'project' AS scope_kind", "project_id", "folder_id", "path AS folder_path"
-    )
+def document_lists(numbered: DataFrame, trails: DataFrame) -> DataFrame:
+    """The labelled documents as the assistant sees them listed: in a project, under their folder's path."""
+    paths = trails.selectExpr("'project' AS scope_kind", "project_id", "folder_id", "path AS folder_path")
     listed = numbered.where(F.isnotnull("label")).join(paths, ["scope_kind", "project_id", "folder_id"], "left")
     return listed.withColumn("listed_as", F.concat_ws(PATH_SEPARATOR, "folder_path", "filename"))
 
@@ -83,7 +81,7 @@ def document_lists(numbered: DataFrame, folders: DataFrame) -> DataFrame:
 def next_labels(numbered: DataFrame) -> DataFrame:
     """The label that a new document would take in each scope: the first gap, else the next number."""
     lowest_free = "coalesce(min(number) FILTER (WHERE label IS NULL), count(*))"
-    return numbered.groupBy(*SCOPE).agg(F.expr(f"'doc-' || {lowest_free} AS next_label"))
+    return splittable(numbered.groupBy(*SCOPE).agg(F.expr(f"'doc-' || {lowest_free} AS next_label")))
 
 
 def resolved_names(log: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -92,7 +90,7 @@ def resolved_names(log: DataFrame, labelled: DataFrame) -> DataFrame:
     aliases = labelled.selectExpr(
         "scope_id", "number", "label", "document_id", f"posexplode({names}) AS (priority, matched_by, name)"
     )
-    meanings = first_per_key(aliases, ["scope_id", "name"], ["priority", "number"])
+    meanings = splittable(first_per_key(aliases, ["scope_id", "name"], ["priority", "number"]))
     requests = logged_requests(log, "read_document", target="scope_id")
     resolved = requests.withColumn("name", json_string("body", "doc_id")).join(meanings, ["scope_id", "name"], "left")
     return resolved.select("request_id", "matched_by", "label", "document_id").fillna("none", ["matched_by"])

@@ -8,6 +8,7 @@ from clausegrid.functions.ids import stable_id
 from clausegrid.functions.json_values import json_array_text
 from clausegrid.functions.lists import collect_in_order, record
 from clausegrid.operators.common.hot_groups import with_rank
+from clausegrid.operators.common.keyed import splittable
 from clausegrid.operators.common.parsing import with_computed
 from clausegrid.operators.models.recordings import assembled_streams, stream_heads
 
@@ -26,7 +27,7 @@ TEXT_BLOCKS = {"content_delta": "content", "reasoning_delta": "reasoning"}
 def recorded_turns(events: DataFrame, chats: DataFrame) -> DataFrame:
     """The assembled chat streams of the given chats, each with its chat's columns and its future `message_id`."""
     streams = assembled_streams(events, stream_heads(events, "chat"), "chat_id", details=("filename", "query"))
-    turns = streams.drop("document_id", "column_index").join(chats, "chat_id")
+    turns = streams.drop("document_id", "column_index").join(splittable(chats), "chat_id")
     return turns.withColumn("message_id", stable_id("assistant message", "stream_id"))
 
 
@@ -65,7 +66,7 @@ def turn_numbers(turns: DataFrame, messages: DataFrame) -> DataFrame:
     """(stream_id, turn_number): new turns follow their chat's stored assistant messages, by stream_id."""
     stored = messages.where("role = 'assistant'").groupBy("chat_id").count()
     ranked = with_rank(turns.select("chat_id", "stream_id"), "rank", ["chat_id"], ["stream_id"])
-    counted = ranked.join(stored, "chat_id", "left")
+    counted = ranked.join(splittable(stored), "chat_id", "left")
     return counted.selectExpr("stream_id", "int(coalesce(count, 0)) + rank AS turn_number")
 
 

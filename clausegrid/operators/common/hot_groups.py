@@ -15,12 +15,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clausegrid.functions.text import ColumnOrName
+from clausegrid.operators.common.keyed import splittable
+from clausegrid.sources.filesystem import total_bytes
 from clausegrid.sources.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.clausegrid.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 200_000
 
 _ROWS_PER_BATCH = 10_000
+_FEW_FILES = 32
+# Spark gives a scan task at least the first of these; the second is enough to keep a task that parses files busy.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_HEAVY_TASK_BYTES = 512 * 1024
 
 
 def max_group_rows(spark: SparkSession, at_most: int | None = None) -> int:
@@ -34,6 +40,17 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out rows that come from a few small files, before heavy work on each. Larger inputs stay as they are."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) > _FEW_FILES:
+        return rows
+    size = total_bytes(spark, files)
+    tasks = min(cores, size // _HEAVY_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows
+
+
 def has_hot_group(rows: DataFrame, group: Sequence[str], at_most: int | None = None) -> bool:
     limit = max_group_rows(rows.sparkSession, at_most)
     return not rows.groupBy(*group).count().where(f"count > {limit}").isEmpty()
@@ -115,7 +132,7 @@ def spread_join(
     """
     spark, key = items.sparkSession, list(key)
     counted = items.groupBy(*key).agg(F.ceil(F.count("*") / max_group_rows(spark, items_per_task)).alias("_buckets"))
-    hot, buckets = counted.where("_buckets > 1"), F.coalesce("_buckets", F.lit(1))
+    hot, buckets = splittable(counted.where("_buckets > 1")), F.coalesce("_buckets", F.lit(1))
     dealt = items.join(hot, key, "left").withColumn("_bucket", F.pmod(F.xxhash64(item_id), buckets))
     visiting = probes.join(hot, key, "left").withColumn("_bucket", F.explode(F.sequence(F.lit(0), buckets - 1)))
     spread = dealt.drop("_buckets").repartition(task_count(spark), *key, "_bucket")

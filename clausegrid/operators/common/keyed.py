@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from clausegrid.functions.text import ColumnOrName
 
+_ALL_PARTITIONS = 1_000_000
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Each key's least row by an order without ties."""
@@ -27,9 +29,24 @@ def _one_per_key(
     return rows.groupBy(*key).agg(pick(rest, F.struct(*order)).alias("_row")).select(*key, "_row.*")
 
 
+def splittable(per_key: DataFrame) -> DataFrame:
+    """Prepare a per-key result for being joined back to rows among which one key may be hot.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which an aggregate on
+    the join key does not. This hides its partitioning, at the price of shuffling the small side once more.
+    """
+    return per_key.coalesce(_ALL_PARTITIONS)
+
+
 def with_match(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     """Add a boolean telling whether a row is among `keys`, which are distinct and named as in `rows`."""
-    return rows.join(keys.withColumn(name, F.lit(True)), keys.columns, "left").withColumn(name, F.isnotnull(name))
+    marks = splittable(keys).withColumn(name, F.lit(True))
+    return rows.join(marks, keys.columns, "left").withColumn(name, F.isnotnull(name))
+
+
+def named_by(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in `others`, which may repeat it any number of times."""
+    return rows.join(others.select(key).distinct(), key, "left_semi")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -8,7 +8,7 @@ from clausegrid.functions.ids import stable_id
 from clausegrid.functions.json_values import json_number, json_string
 from clausegrid.functions.logic import first_that_applies
 from clausegrid.operators.catalog.rights import Rights
-from clausegrid.operators.common.keyed import changed_rows, first_per_key, union_all
+from clausegrid.operators.common.keyed import changed_rows, first_per_key, splittable, union_all
 from clausegrid.operators.common.requests import REQUEST_ORDER, logged_requests
 from clausegrid.operators.documents.versions import as_new_documents, as_new_versions, current_versions
 
@@ -35,7 +35,8 @@ def judge_replications(log: DataFrame, documents: DataFrame, versions: DataFrame
         no_file=F.isnull("source_version_id"),
         otherwise="copied",
     )
-    return rights.mark_members(requests.join(originals, "document_id", "left")).withColumn("outcome", outcome)
+    placed = requests.join(splittable(originals), "document_id", "left")
+    return rights.mark_members(placed).withColumn("outcome", outcome)
 
 
 def replicas(requests: DataFrame, versions: DataFrame) -> DataFrame:
@@ -83,8 +84,7 @@ def judge_assignments(log: DataFrame, documents: DataFrame, versions: DataFrame,
         otherwise="copied",
     )
     return (
-        placed.join(first_moves, "document_id", "left")
-        .join(current, "document_id", "left")
+        placed.join(splittable(first_moves.join(current, "document_id", "full")), "document_id", "left")
         .withColumn("outcome", outcome)
         .withColumn("start", F.expr("IF(outcome = 'copied', start, NULL)"))
         .select(*requests.columns, "outcome", "start.*")

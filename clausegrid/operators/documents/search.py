@@ -19,6 +19,7 @@ from clausegrid.functions.text import (
     span,
     trim,
 )
+from clausegrid.operators.common.keyed import named_by
 from clausegrid.operators.common.parsing import with_computed
 from clausegrid.operators.common.requests import logged_requests
 from clausegrid.operators.documents.texts import current_texts
@@ -118,7 +119,7 @@ def phrase_sweep(documents: DataFrame, versions: DataFrame, phrases: Sequence[st
 
 def _searched_texts(searches: DataFrame, documents: DataFrame, versions: DataFrame) -> DataFrame:
     """(document_id, text) of just the searched documents, each once however often it is searched."""
-    searched = documents.join(searches.select("document_id"), "document_id", "left_semi")
+    searched = named_by(documents, searches, "document_id")
     return current_texts(searched, versions).select("document_id", F.col("chat_text").alias("text"))
 
 

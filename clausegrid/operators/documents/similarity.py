@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clausegrid.functions.text import ColumnOrName, alphanumerics
 from clausegrid.operators.common.graphs import connected_sets
 from clausegrid.operators.common.hot_groups import has_hot_group, spread_join, task_count
+from clausegrid.operators.common.keyed import splittable
 from clausegrid.operators.common.parsing import with_computed
 from clausegrid.sources.scratch import materialize
 
@@ -50,7 +51,8 @@ def name_families(documents: DataFrame, threshold: float = DEFAULT_THRESHOLD) ->
         F.min_by("document_id", F.struct("created_at", "document_id")).alias("family_id"),
         F.count("*").alias("family_size"),
     )
-    return members.join(families, "family").select("document_id", "project_id", "family_id", "family_size")
+    named = members.join(splittable(families), "family")
+    return named.select("document_id", "project_id", "family_id", "family_size")
 
 
 class _FormIndex:
@@ -81,11 +83,11 @@ class _FormIndex:
         if not has_hot_group(self._smaller, _BUCKET, _FORMS_PER_TASK):
             return self.all_links()
         leaders = self._smaller.groupBy(*_BUCKET).agg(F.min_by("form_a", F.xxhash64("token", "form_a")).alias("form_b"))
-        stars = materialize(self._scored(self._smaller.join(leaders, _BUCKET)))
+        stars = materialize(self._scored(self._smaller.join(splittable(leaders), _BUCKET)))
         labels = materialize(_linked_sets(stars))
         smaller, larger = _with_label(self._smaller, "form_a", labels), _with_label(self._larger, "form_b", labels)
         sizes = larger.groupBy(*_BUCKET, "label").count()
-        crowds = sizes.groupBy(*_BUCKET).agg(F.max_by("label", F.struct("count", "label")).alias("crowd"))
+        crowds = splittable(sizes.groupBy(*_BUCKET).agg(F.max_by("label", F.struct("count", "label")).alias("crowd")))
         # In lane 0 everyone meets the outsiders; in lane 1 the outsiders meet the crowd.
         smaller = smaller.join(crowds, _BUCKET).selectExpr("* EXCEPT (crowd)", "int(label = crowd) AS lane")
         larger = larger.join(crowds, _BUCKET).selectExpr("*", "explode(sequence(0, int(label <> crowd))) AS lane")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clausegrid.functions.lists import record
 from clausegrid.functions.pages import chat_style_text, pdf_pages, review_style_text
 from clausegrid.functions.text import joined, trim
+from clausegrid.operators.common.hot_groups import on_all_cores
 from clausegrid.operators.common.parsing import with_computed
 from clausegrid.operators.documents.versions import VERSION_KEY, current_pointers
 from clausegrid.sources.word.reading import word_paragraphs, word_revisions, word_runs
@@ -23,7 +24,7 @@ def version_texts(wanted: DataFrame, versions: DataFrame) -> DataFrame:
     Only wanted files are opened, and the bytes of PDFs stay behind at the scan.
     """
     word_bytes = F.when(F.isnull("page_items"), F.col("content")).alias("content")
-    files = versions.select(*VERSION_KEY, "page_items", "bookmarks", word_bytes).join(wanted, VERSION_KEY)
+    files = on_all_cores(versions.select(*VERSION_KEY, "page_items", "bookmarks", word_bytes).join(wanted, VERSION_KEY))
     opened = with_computed(files, word_text=F.array_join(word_paragraphs("content"), "\n")).drop("content")
     return opened.withColumns(
         {
@@ -70,7 +71,7 @@ def run_table(versions: DataFrame) -> DataFrame:
 def numbered_revisions(versions: DataFrame) -> DataFrame:
     """The revisions that have an id, of every Word file, counted from 0 in file order."""
     numbered = F.filter(word_revisions("content"), lambda revision: revision["w_id"].isNotNull())
-    listed = versions.select("version_id", F.posexplode(numbered).alias("ordinal", "change"))
+    listed = on_all_cores(versions).select("version_id", F.posexplode(numbered).alias("ordinal", "change"))
     return listed.select("version_id", "ordinal", "change.kind", "change.w_id", "change.author", "change.text")
 
 
@@ -94,4 +95,4 @@ def outlines(documents: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def _stored_as_word(versions: DataFrame) -> DataFrame:
-    return versions.where(F.col("storage_path").endswith(".docx"))
+    return on_all_cores(versions.where(F.col("storage_path").endswith(".docx")))

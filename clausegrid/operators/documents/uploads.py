@@ -13,7 +13,7 @@ from clausegrid.functions.logic import first_that_applies
 from clausegrid.functions.text import joined, non_empty
 from clausegrid.operators.catalog.rights import Rights
 from clausegrid.operators.common.hot_groups import with_latest, with_rank
-from clausegrid.operators.common.keyed import changed_rows
+from clausegrid.operators.common.keyed import changed_rows, splittable
 from clausegrid.operators.common.requests import REQUEST_ORDER, last_supplied, logged_requests
 from clausegrid.operators.documents.versions import as_new_versions, with_last_number
 
@@ -81,6 +81,15 @@ def added_versions(uploads: DataFrame, versions: DataFrame) -> DataFrame:
     return as_new_versions(numbered, storage_key("documents", joined("versions/", F.col("version_id"))))
 
 
+def version_report(uploads: DataFrame, added: DataFrame) -> DataFrame:
+    """Each upload's outcome and, if it was added, its number, its name and whether it ends up current."""
+    last = added.groupBy("document_id").agg(last_supplied("request_id").alias("last_request"))
+    versions = added.join(splittable(last), "document_id").selectExpr(
+        "request_id", "version_number", "display_name", "request_id = last_request AS is_current"
+    )
+    return uploads.select("request_id", "outcome").join(versions, "request_id", "left")
+
+
 def repointed_documents(documents: DataFrame, added: DataFrame) -> DataFrame:
     """The documents with new versions, pointing at the last one and renamed by the last name supplied.
 

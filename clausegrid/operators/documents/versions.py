@@ -10,6 +10,7 @@ from clausegrid.functions.logic import first_that_applies
 from clausegrid.functions.text import non_empty
 from clausegrid.operators.catalog.rights import Rights
 from clausegrid.operators.common.hot_groups import with_rank
+from clausegrid.operators.common.keyed import splittable
 from clausegrid.operators.common.requests import logged_requests
 
 VERSION_KEY = ["document_id", "version_id"]
@@ -31,7 +32,7 @@ def with_last_number(rows: DataFrame, versions: DataFrame) -> DataFrame:
     """Add `last_number`, after which the document's new versions are numbered; 1 if it has no numbered one."""
     numbered = versions.where(F.col("source").isin(*NUMBERED_SOURCES))
     highest = numbered.groupBy("document_id").agg(F.max("version_number").alias("last_number"))
-    return rows.join(highest, "document_id", "left").fillna(1, ["last_number"])
+    return rows.join(splittable(highest), "document_id", "left").fillna(1, ["last_number"])
 
 
 def as_new_versions(files: DataFrame, storage_path: Column) -> DataFrame:
@@ -73,7 +74,7 @@ def history(documents: DataFrame, versions: DataFrame) -> DataFrame:
     )
     listed = versions.select(*VERSION_KEY, "version_number", "created_at")
     ranked = with_rank(listed, "history_rank", ["document_id"], ["created_at", "version_id"])
-    return ranked.join(pointers, "document_id").selectExpr(
+    return ranked.join(splittable(pointers), "document_id").selectExpr(
         "version_id",
         "document_id",
         "history_rank",

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clausegrid.operators.common.hot_groups import task_count
+from clausegrid.operators.common.keyed import splittable
 from clausegrid.sources.files import open_folder
 from clausegrid.sources.filesystem import Folder
 from clausegrid.sources.scratch import materialize
@@ -47,9 +48,9 @@ class ModelCalls:
         keyed = materialize(prompts.withColumn("prompt_sha256", F.sha2("prompt", 256)))
         outstanding = (
             keyed.select("prompt_sha256", "prompt")
+            .dropDuplicates(["prompt_sha256"])
             .join(self._saved(spark), "prompt_sha256", "left_anti")
             .repartition(task_count(spark), "prompt_sha256")
-            .dropDuplicates(["prompt_sha256"])
         )
         threads = int(spark.conf.get(CALLS_PER_TASK_SETTING, str(DEFAULT_CALLS_PER_TASK)))
         call = partial(_call_all, self.model, threads, f"{Folder(spark, self.reply_dir).uri}/{uuid.uuid4().hex}")
@@ -61,7 +62,7 @@ class ModelCalls:
             return spark.createDataFrame([], _REPLY_SCHEMA).limit(0)
         saved = spark.read.schema(_REPLY_SCHEMA).option("recursiveFileLookup", True).parquet(self.reply_dir)
         # Two attempts of one task can both have saved a reply; every reader must pick the same.
-        return saved.groupBy("prompt_sha256").agg(F.min("reply").alias("reply"))
+        return splittable(saved.groupBy("prompt_sha256").agg(F.min("reply").alias("reply")))
 
 
 class _TaskReplies:

@@ -8,6 +8,7 @@ from clausegrid.functions.citations import BLOCK_END, BLOCK_START
 from clausegrid.functions.formats import FORMAT_HINTS, known_format
 from clausegrid.functions.lists import collect_in_order, lookup, record
 from clausegrid.functions.text import joined, non_empty, or_empty, trim
+from clausegrid.operators.common.keyed import named_by, splittable
 from clausegrid.operators.documents.texts import current_texts
 from clausegrid.operators.reviews.grid import GRID_ROW
 from clausegrid.sources.scratch import materialize
@@ -40,9 +41,8 @@ _TITLE_INSTRUCTIONS = "Reply with a title of a few words for the conversation th
 
 def with_document_text(rows: DataFrame, documents: DataFrame, versions: DataFrame) -> DataFrame:
     """Add the `filename` and current `text` of each row's document; the text is empty if it cannot be read."""
-    wanted = documents.join(rows.select("document_id").distinct(), "document_id", "left_semi")
-    texts = current_texts(wanted, versions).select("document_id", "review_text")
-    described = documents.select("document_id", "filename").join(texts, "document_id", "left")
+    texts = current_texts(named_by(documents, rows, "document_id"), versions).select("document_id", "review_text")
+    described = splittable(documents.select("document_id", "filename").join(texts, "document_id", "left"))
     return rows.join(described.select("document_id", "filename", or_empty("review_text").alias("text")), "document_id")
 
 

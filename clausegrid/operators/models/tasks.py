@@ -10,7 +10,7 @@ from clausegrid.functions.logic import first_that_applies
 from clausegrid.functions.text import joined, non_blank, trim
 from clausegrid.operators.chats.citations import block_citations, citation_pieces
 from clausegrid.operators.chats.messages import with_message_text
-from clausegrid.operators.common.keyed import union_all
+from clausegrid.operators.common.keyed import named_by, union_all
 from clausegrid.operators.common.parsing import with_json
 from clausegrid.operators.documents.texts import current_texts
 from clausegrid.operators.evidence import located_quotes
@@ -65,7 +65,7 @@ def answered_tasks(tasks: DataFrame, documents: DataFrame, versions: DataFrame,
     replies = materialize(calls.with_replies(parts.select(*_ANSWER_KEY, question_prompt().alias("prompt"))))
 
     pieces = citation_pieces(block_citations(replies, *_ANSWER_KEY))
-    texts = current_texts(documents.join(tasks.select("document_id"), "document_id", "left_semi"), versions)
+    texts = current_texts(named_by(documents, tasks, "document_id"), versions)
     checked = collect_in_order(F.struct("ref", "page", "quote", "verdict", "is_exact"), "entry_no", "piece_no")
     evidence = located_quotes(pieces, texts, ["document_id"]).groupBy(*_ANSWER_KEY).agg(checked.alias("citations"))
 

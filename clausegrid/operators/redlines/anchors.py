@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clausegrid.functions.json_values import is_json_object, json_list, json_string
 from clausegrid.functions.logic import first_that_applies
 from clausegrid.functions.text import SPACE, ColumnOrName, collapse_spaces, joined, occurrences, or_empty, span
+from clausegrid.operators.common.keyed import named_by
 from clausegrid.operators.common.parsing import with_computed
 from clausegrid.operators.common.requests import REQUEST_ORDER, logged_requests
 from clausegrid.operators.documents.versions import current_versions
@@ -31,7 +32,7 @@ def requested_edits(log: DataFrame) -> DataFrame:
 
 def editable_files(wanted: DataFrame, documents: DataFrame, versions: DataFrame) -> DataFrame:
     """(document_id, content) of the current version of each wanted document of type docx."""
-    editable = documents.where("file_type = 'docx'").join(wanted.select("document_id"), "document_id", "left_semi")
+    editable = named_by(documents.where("file_type = 'docx'"), wanted, "document_id")
     return current_versions(editable, versions).select("document_id", "content")
 
 
@@ -44,6 +45,8 @@ def anchored_edits(edits: DataFrame, files: DataFrame) -> DataFrame:
     """
     lines = F.when(F.size("paragraphs") > 0, F.array_join(F.transform("paragraphs", _normalised), "\n"))
     views = with_computed(files, view=word_editing_view("content")).select("document_id", "view.*")
+    # Texts can be far larger than the zipped files by which their size is estimated, so they are never broadcast.
+    views = views.withColumn("lines", lines).hint("merge")
     sought = {"needle": "find", "before": "context_before", "after": "context_after"}
     refusal = first_that_applies(
         no_file=F.isnull("paragraphs"),
@@ -52,7 +55,7 @@ def anchored_edits(edits: DataFrame, files: DataFrame) -> DataFrame:
     )
     placed = (
         edits.withColumns({name: _normalised(field) for name, field in sought.items()})
-        .join(views.withColumn("lines", lines), "document_id", "left")
+        .join(views, "document_id", "left")
         .withColumn("refusal", refusal)
     )
 

@@ -7,7 +7,7 @@ from clausegrid.functions.lists import first_position
 from clausegrid.functions.logic import first_that_applies
 from clausegrid.functions.text import ColumnOrName, collapse_spaces, non_blank, non_empty
 from clausegrid.operators.catalog.rights import Rights
-from clausegrid.operators.common.keyed import changed_rows, first_per_key, with_match
+from clausegrid.operators.common.keyed import changed_rows, first_per_key, named_by, splittable, with_match
 from clausegrid.operators.common.parsing import with_computed
 from clausegrid.operators.common.requests import REQUEST_ORDER, logged_requests
 from clausegrid.operators.documents.versions import current_versions
@@ -31,7 +31,7 @@ def judge_decisions(log: DataFrame, edits: DataFrame, documents: DataFrame, righ
     outcome = first_that_applies(
         denied=~F.col("is_reader"), decided=F.expr("request_id = deciding"), otherwise="already_resolved"
     )
-    return checked.join(first, "edit_id", "left").withColumn("outcome", outcome)
+    return checked.join(splittable(first), "edit_id", "left").withColumn("outcome", outcome)
 
 
 def settled_versions(decisions: DataFrame, documents: DataFrame, versions: DataFrame) -> DataFrame:
@@ -138,8 +138,7 @@ def edit_tallies(edits: DataFrame) -> DataFrame:
 
 
 def _current_files(wanted: DataFrame, documents: DataFrame, versions: DataFrame) -> DataFrame:
-    concerned = documents.join(wanted.select("document_id").distinct(), "document_id", "left_semi")
-    return current_versions(concerned, versions)
+    return current_versions(named_by(documents, wanted, "document_id"), versions)
 
 
 def _comparable(text: ColumnOrName) -> Column:

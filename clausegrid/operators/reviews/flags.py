@@ -45,18 +45,28 @@ def training_counts(examples: DataFrame) -> dict[str, int]:
 
 
 def predicted_flags(examples: DataFrame, counts: dict[str, int]) -> DataFrame:
-    """Train naive Bayes on the training examples and predict a flag, with its probability, for all others."""
+    """Train naive Bayes on the training examples and predict a flag, with a confidence, for all others.
+
+    Naive Bayes is nearly always sure of itself. Its probability is therefore scaled by how often the same
+    prediction is right in training, where equal answers do not always have equal flags.
+    """
     unknown = examples.where("NOT is_training")
     if len(counts) < 2:
-        flag, confidence = F.lit(next(iter(counts), NEUTRAL_FLAG)), F.lit(1 / len(FLAGS))
-    else:
-        flags = F.lit(list(counts))
-        hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURE_COUNT, binary=True)
-        training = examples.where("is_training").withColumn("label", F.array_position(flags, F.col("stored_flag")) - 1)
-        unknown = NaiveBayes(smoothing=0.01).fit(hashing.transform(training)).transform(hashing.transform(unknown))
-        flag = F.get(flags, F.col("prediction").cast("int"))
-        confidence = F.array_max(vector_to_array(F.col("probability")))
-    return unknown.select("cell_id", "stored_flag", flag.alias("predicted_flag"), confidence.alias("confidence"))
+        guess = {"predicted_flag": F.lit(next(iter(counts), NEUTRAL_FLAG)), "confidence": F.lit(1 / len(FLAGS))}
+        return unknown.select("cell_id", "stored_flag").withColumns(guess)
+
+    flags, predicted = F.lit(list(counts)), F.col("prediction").cast("int")
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURE_COUNT, binary=True)
+    labelled = examples.where("is_training").withColumn("label", F.array_position(flags, F.col("stored_flag")) - 1)
+    training = hashing.transform(labelled)
+    model = NaiveBayes(smoothing=0.01).fit(training)
+    precisions = model.transform(training).selectExpr(
+        *(f"coalesce(avg(int(label = {n})) FILTER (WHERE prediction = {n}), 0)" for n in range(len(counts)))
+    )
+    confidence = F.array_max(vector_to_array(F.col("probability"))) * F.get(F.lit(list(precisions.first())), predicted)
+    return model.transform(hashing.transform(unknown)).select(
+        "cell_id", "stored_flag", F.get(flags, predicted).alias("predicted_flag"), confidence.alias("confidence")
+    )
 
 
 def flag_accuracy(predictions: DataFrame, counts: dict[str, int]) -> DataFrame:

@@ -115,7 +115,7 @@ def grid_changes(grids: DataFrame, cells: DataFrame) -> DataFrame:
 
 def reconciled_cells(cells: DataFrame, changes: DataFrame) -> DataFrame:
     """The whole cell table after the changes."""
-    kept = cells.join(changes.where("change = 'removed'").select(*GRID_ROW).distinct(), GRID_ROW, "left_anti")
+    kept = cells.join(changes.where("change = 'removed'").select(*POSITION), POSITION, "left_anti")
     added = changes.where("change = 'added'").drop("change").withColumn("cell_id", stable_id("cell", *POSITION))
     return union_all([kept, added])
 

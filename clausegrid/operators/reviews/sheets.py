@@ -7,6 +7,7 @@ from clausegrid.functions.citations import plain_answer
 from clausegrid.functions.columns import ordered_columns
 from clausegrid.functions.json_values import json_int, json_list
 from clausegrid.functions.text import joined, non_empty, or_empty
+from clausegrid.operators.common.keyed import splittable
 from clausegrid.operators.common.requests import logged_requests
 from clausegrid.operators.reviews.answers import with_answers
 from clausegrid.operators.reviews.grid import GRID_ROW, POSITION, grid_columns, grid_rows, live_cells
@@ -82,11 +83,11 @@ def grid_slices(requests: DataFrame, reviews: DataFrame, cells: DataFrame, docum
     """
     rows = materialize(grid_rows(reviews, cells, documents))
     height = F.expr("coalesce(array_size(filter(row_positions, position -> position < count)), count)")
-    sized = requests.join(rows.groupBy("review_id").count(), "review_id").withColumn("height", height)
+    sized = requests.join(splittable(rows.groupBy("review_id").count()), "review_id").withColumn("height", height)
     selected = _selected(_selected(sized, rows, "row"), grid_columns(reviews), "col")
     live = with_answers(live_cells(cells, "content"))
     answers = live.select(*POSITION, non_empty("summary").alias("summary"), "flag")
-    return selected.join(answers, POSITION, "left").selectExpr(
+    return selected.join(splittable(answers), POSITION, "left").selectExpr(
         "request_id",
         "col_rank * height + row_rank AS entry_no",
         "col_position",

@@ -1,6 +1,7 @@
 """Jobs that load the catalog and apply logged changes to it."""
 
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,20 +10,12 @@ from clausegrid.operators.catalog import credits, deletion, moves, projects, wor
 from clausegrid.operators.common.keyed import union_all
 from clausegrid.sources import dumps, schemas
 from clausegrid.sources.job import Job
-from clausegrid.sources.scratch import materialize
+from clausegrid.sources.schemas import Table
+from clausegrid.sources.scratch import materialize, run_together
 
 # The moment up to which the logs that come with the tables reach.
 END_OF_LOGS = datetime(2026, 1, 8, tzinfo=timezone.utc)
 
-# For each table, the text and the list by which a loaded row is shown in the load report.
-_REPORTED_COLUMNS = {
-    schemas.PROJECTS: ("name", "shared_with"),
-    schemas.DOCUMENTS: ("filename", "NULL"),
-    schemas.WORKFLOWS: ("title", "columns_config"),
-    schemas.REVIEWS: ("title", "columns_config"),
-    schemas.CELLS: ("content", "NULL"),
-}
-
 
 def load_catalog(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load a folder of database dumps as typed tables, replacing earlier loads.
@@ -30,21 +23,18 @@ def load_catalog(spark: SparkSession, input_dir: str, output_dir: str | None = N
     Unreadable lines and invalid rows go to the quarantine table with a reason. Reports every row that has an id.
     """
     job = Job(spark, "load_catalog", input_dir, output_dir)
-    loaded = {table: dumps.read_dump(spark, table, input_dir) for table in dumps.dumped_tables(spark, input_dir)}
-    if not loaded:
+    tables = dumps.dumped_tables(spark, input_dir)
+    if not tables:
         raise FileNotFoundError(f"No <table>.jsonl dumps in {input_dir}")
 
-    reports = []
-    for table, rows in loaded.items():
-        text, entries = _REPORTED_COLUMNS.get(table, ("NULL", "NULL"))
-        described = (f"'{table.name}' AS table_name", f"{table.key[0]} AS record_id", "created_at")
-        shown = (f"array_size({entries}) AS list_size", f"string({text}) AS main_text", "reason IS NULL AS valid")
-        reports.append(rows.selectExpr(*described, *shown, "reason", "IF(reason IS NULL, NULL, line) AS line"))
-    report = materialize(union_all(reports))
+    def decode(table: Table) -> DataFrame:
+        return materialize(dumps.read_dump(spark, table, input_dir).withColumn("table_name", F.lit(table.name)))
 
+    loaded = dict(zip(tables, run_together(spark, *(partial(decode, table) for table in tables))))
+    refused = union_all(rows.select("table_name", "reason", "line").dropna() for rows in loaded.values())
     valid = {table: rows.where(F.isnull("reason")) for table, rows in loaded.items()}
-    job.commit(replace={**valid, schemas.QUARANTINE: report.where("NOT valid")})
-    return report.where(F.isnotnull("record_id")).drop("reason", "line")
+    job.commit(replace={**valid, schemas.QUARANTINE: refused})
+    return union_all(dumps.load_report(rows, table) for table, rows in loaded.items())
 
 
 def snapshot_tables(

@@ -11,9 +11,10 @@ from clausegrid.operators.common.keyed import union_all
 from clausegrid.operators.models import stand_ins, tasks
 from clausegrid.operators.models.calls import Model, ModelCalls
 from clausegrid.operators.reviews.grid import grid_columns, grid_rows
+from clausegrid.plans.chats.labels import all_labels, numbers_and_trails
 from clausegrid.sources.job import Job
 from clausegrid.sources.schemas import BROKEN_TURNS, DOCUMENT_ANSWERS, MESSAGES, SCOPE_DOCUMENTS
-from clausegrid.sources.scratch import materialize
+from clausegrid.sources.scratch import materialize, run_together
 
 
 def answer_chats(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -22,9 +23,9 @@ def answer_chats(spark: SparkSession, input_dir: str, output_dir: str | None = N
     Turns that broke off store nothing and are listed in the broken_turns table. Reports the turns it stored.
     """
     job = Job(spark, "answer_chats", input_dir, output_dir)
-    recorded = materialize(turns.unstored_turns(job.stream_events, scopes.scoped_chats(job.messages), job.messages))
+    unstored = turns.unstored_turns(job.stream_events, scopes.scoped_chats(job.messages), job.messages)
+    recorded, labelled = run_together(spark, lambda: materialize(unstored), lambda: all_labels(job))
     complete = recorded.where("is_complete")
-    labelled = scopes.labelled_documents(scopes.all_scopes(job.messages, job.documents), job.versions)
     added = materialize(turns.assistant_messages(complete, citations.resolved_citations(complete, labelled)))
     job.commit(upsert={MESSAGES: added}, replace={BROKEN_TURNS: turns.broken_turns(recorded)})
 
@@ -38,8 +39,11 @@ def answer_review_chats(spark: SparkSession, input_dir: str, output_dir: str | N
     """Store each complete recorded reply in a review chat. Reports its citations by column and document name."""
     job = Job(spark, "answer_review_chats", input_dir, output_dir)
     chats = review_chats(job.messages).join(job.reviews, "review_id", "left_semi")
-    complete = materialize(turns.unstored_turns(job.stream_events, chats, job.messages).where("is_complete"))
-    rows = grid_rows(job.reviews, job.cells, job.documents)
+    complete, rows = run_together(
+        spark,
+        lambda: materialize(turns.unstored_turns(job.stream_events, chats, job.messages).where("is_complete")),
+        lambda: grid_rows(job.reviews, job.cells, job.documents),
+    )
     cited = materialize(citations.grid_citations(complete, grid_columns(job.reviews), rows))
     job.commit(upsert={MESSAGES: turns.assistant_messages(complete, cited)})
     return cited.drop("annotation")
@@ -70,9 +74,9 @@ def hydrate_messages(spark: SparkSession, input_dir: str, output_dir: str | None
 def build_chat_context(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Prepare every conversation for its next model call: returns its turns and writes its scope's document list."""
     job = Job(spark, "build_chat_context", input_dir, output_dir)
-    labelled = materialize(scopes.labelled_documents(scopes.all_scopes(job.messages, job.documents), job.versions))
-    job.commit(replace={SCOPE_DOCUMENTS: scopes.document_lists(labelled, job.folders)})
-    return context.model_turns(job.messages, scopes.scoped_chats(job.messages), labelled)
+    numbered, trails = numbers_and_trails(job)
+    job.commit(replace={SCOPE_DOCUMENTS: scopes.document_lists(numbered, trails)})
+    return context.model_turns(job.messages, scopes.scoped_chats(job.messages), numbered.where("label IS NOT NULL"))
 
 
 def model_answer_documents(

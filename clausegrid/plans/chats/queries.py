@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clausegrid.operators.chats import citations, context, messages, scopes, turns
-from clausegrid.sources.scratch import materialize
+from clausegrid.plans.chats.labels import all_labels, numbers_and_trails
 from clausegrid.sources.tables import Tables
 
 
@@ -25,10 +25,8 @@ def chat_document_scope(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def label_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """The label and folder path under which the assistant sees each document of a project or standalone chat."""
-    tables = Tables(spark, input_dir)
-    in_scope = scopes.all_scopes(tables.messages, tables.documents)
-    numbered = materialize(scopes.numbered_documents(in_scope, tables.versions))
-    listed = scopes.document_lists(numbered, tables.folders).join(scopes.next_labels(numbered), scopes.SCOPE)
+    numbered, trails = numbers_and_trails(Tables(spark, input_dir))
+    listed = scopes.document_lists(numbered, trails).join(scopes.next_labels(numbered), scopes.SCOPE)
     return listed.select(*scopes.SCOPE, "document_id", "label", "version_id", "listed_as", "next_label")
 
 
@@ -43,7 +41,7 @@ def answer_citations(spark: SparkSession, input_dir: str) -> DataFrame:
     """The citations in recorded assistant replies, resolved to documents and split where they span pages."""
     tables = Tables(spark, input_dir)
     complete = turns.recorded_turns(tables.stream_events, scopes.scoped_chats(tables.messages)).where("is_complete")
-    return citations.citation_pieces(citations.resolved_citations(complete, _labels(tables))).select(
+    return citations.citation_pieces(citations.resolved_citations(complete, all_labels(tables))).select(
         "stream_id", "entry_no", "piece_no", "ref", "page", "quote", "document_id", "version_id", "filename"
     )
 
@@ -51,9 +49,5 @@ def answer_citations(spark: SparkSession, input_dir: str) -> DataFrame:
 def turn_activity(spark: SparkSession, input_dir: str) -> DataFrame:
     """What the assistant read, created, edited, copied or applied in each chat's last turn."""
     tables = Tables(spark, input_dir)
-    activity = context.last_turn_activity(tables.messages, scopes.scoped_chats(tables.messages), _labels(tables))
+    activity = context.last_turn_activity(tables.messages, scopes.scoped_chats(tables.messages), all_labels(tables))
     return activity.drop("message_id")
-
-
-def _labels(tables: Tables) -> DataFrame:
-    return scopes.labelled_documents(scopes.all_scopes(tables.messages, tables.documents), tables.versions)

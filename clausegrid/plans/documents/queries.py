@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clausegrid.functions.markdown import markdown_of
+from clausegrid.operators.common.hot_groups import on_all_cores
 from clausegrid.operators.documents import texts, versions
 from clausegrid.sources.schemas import HTML_PAGES
 from clausegrid.sources.tables import Tables
@@ -32,7 +33,8 @@ def pdf_paged_text(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def html_to_markdown(spark: SparkSession, input_dir: str) -> DataFrame:
     """A table of HTML pages as the simple Markdown that reviews read."""
-    return Tables(spark, input_dir).read(HTML_PAGES).select("page_id", markdown_of("html").alias("markdown"))
+    pages = on_all_cores(Tables(spark, input_dir).read(HTML_PAGES))
+    return pages.select("page_id", markdown_of("html").alias("markdown"))
 
 
 def document_outline(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from clausegrid.plans.reviews.runs import answered_positions, run_positions
 from clausegrid.sources.csv_sheets import csv_sheets
 from clausegrid.sources.job import Job
 from clausegrid.sources.schemas import CELLS, COLUMN_PROMPTS, FLAG_ACCURACY, REVIEWS
-from clausegrid.sources.scratch import materialize
+from clausegrid.sources.scratch import materialize, materialize_together
 
 
 def create_reviews(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -112,14 +112,16 @@ def rule_review(
     """Review all ready documents by pattern rules, without a model, and store the answers as one review's cells."""
     job = Job(spark, "rule_review", input_dir, output_dir)
     ready = job.documents.where("status = 'ready'")
-    answers = materialize(rule_answers(ready, job.versions, rules))
+    answers, review = materialize_together(
+        rule_answers(ready, job.versions, rules), rule_review_row(ready, rules, review_id, owner_id)
+    )
     cells = rule_cells(answers, ready, job.versions, review_id)
-    job.commit(upsert={REVIEWS: rule_review_row(ready, rules, review_id, owner_id), CELLS: cells})
+    job.commit(upsert={REVIEWS: review, CELLS: cells})
     return answers
 
 
 def export_reviews(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export every review as CSV, one line per document, to sheets/<review_id>/ in the commit's folder."""
+    """Export every review as CSV, one line per document. `csv_sheets.sheet_paths` finds a review's files."""
     job = Job(spark, "export_reviews", input_dir, output_dir)
     rows = materialize(sheets.sheet_rows(job.reviews, job.cells, job.documents))
     job.commit(exports=csv_sheets(rows))

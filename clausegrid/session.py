@@ -7,8 +7,6 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # One project or review can hold a large share of a table: split it even if that costs a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows can carry whole files, so scans read few of them at a time.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Recording a Python call site for every column operation dominates the time to build a plan.
@@ -18,6 +16,16 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
 }
+# These apply to any session that reads tables, unless it sets them itself.
+RUNTIME_DEFAULTS = {
+    # One project or review can hold a large share of a table: split it even if that costs a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+
+def apply_runtime_defaults(spark: SparkSession) -> None:
+    for setting, value in RUNTIME_DEFAULTS.items():
+        spark.conf.set(setting, spark.conf.get(setting, value))
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

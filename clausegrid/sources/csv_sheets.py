@@ -1,10 +1,15 @@
 """Reviews as CSV files. Each review has headers of its own, which Spark's CSV writer cannot express."""
 
-from pyspark.sql import Column, DataFrame
+import posixpath
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clausegrid.functions.lists import collect_in_order
 from clausegrid.functions.text import joined
+from clausegrid.operators.common.keyed import splittable
+from clausegrid.sources.files import safe_path
+from clausegrid.sources.tables import Location
 
 ROWS_PER_SHEET = 20_000
 
@@ -17,7 +22,7 @@ def csv_sheets(rows: DataFrame, rows_per_sheet: int = ROWS_PER_SHEET) -> DataFra
     """
     parts = rows.groupBy("review_id").agg(F.ceil(F.count("*") / rows_per_sheet).alias("parts"))
     sheets = (
-        rows.join(parts, "review_id")
+        rows.join(splittable(parts), "review_id")
         .groupBy("review_id", F.pmod(F.xxhash64("document_id"), "parts").alias("part"))
         .agg(
             F.any_value("headers").alias("headers"),
@@ -30,6 +35,14 @@ def csv_sheets(rows: DataFrame, rows_per_sheet: int = ROWS_PER_SHEET) -> DataFra
     )
 
 
+def sheet_paths(spark: SparkSession, location: str, review_id: str) -> list[str]:
+    """A review's CSV files in the latest export to a location."""
+    exported = Location(spark, location)
+    folders = [folder for folder in exported.find("commits/*/sheets") if posixpath.dirname(folder) in exported.commits]
+    files = exported.find(f"{folders[-1]}/{safe_path(review_id)}/*.csv") if folders else []
+    return [f"{exported.path}/{file}" for file in files]
+
+
 def _csv_line(first: Column, rest: str) -> Column:
     def quoted(field: Column) -> Column:
         return joined('"', F.replace(field, F.lit('"'), F.lit('""')), '"')

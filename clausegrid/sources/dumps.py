@@ -11,6 +11,13 @@ from clausegrid.sources.filesystem import Folder
 from clausegrid.sources.schemas import Table
 
 _WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_REPORTED_COLUMNS = {
+    schemas.PROJECTS: ("name", "shared_with"),
+    schemas.DOCUMENTS: ("filename", "NULL"),
+    schemas.WORKFLOWS: ("title", "columns_config"),
+    schemas.REVIEWS: ("title", "columns_config"),
+    schemas.CELLS: ("content", "NULL"),
+}
 
 
 def dumped_tables(spark: SparkSession, dump_dir: str) -> list[Table]:
@@ -25,7 +32,7 @@ def write_dump(rows: DataFrame, table: Table, dump_dir: str) -> None:
 
 
 def read_dump(spark: SparkSession, table: Table, dump_dir: str) -> DataFrame:
-    """Each `line` of a dump, decoded by the table's declared schema, with the `reason` to refuse it, if any.
+    """The rows of a dump, decoded by the table's declared schema. Refused ones have their `line` and a `reason`.
 
     That is unreadable_line, or a column's name after bad_ (not of its type), missing_ or invalid_ (not allowed).
     """
@@ -40,7 +47,21 @@ def read_dump(spark: SparkSession, table: Table, dump_dir: str) -> DataFrame:
         reasons.append(F.when(F.isnull(name), F.when(is_given, f"bad_{name}").otherwise(absent)))
     for name, allowed in schemas.ALLOWED_VALUES.get(table, {}).items():
         reasons.append(F.when(~F.col(name).isin(*allowed), f"invalid_{name}"))
-    return decoded.withColumn("reason", F.coalesce(*reasons)).drop("_row")
+    judged = decoded.withColumn("reason", F.coalesce(*reasons)).drop("_row")
+    return judged.withColumn("line", F.expr("IF(reason IS NULL, NULL, line)"))
+
+
+def load_report(rows: DataFrame, table: Table) -> DataFrame:
+    """A line on each row of a dump that has an id: its main text, the size of its main list, and if it is valid."""
+    text, entries = _REPORTED_COLUMNS.get(table, ("NULL", "NULL"))
+    return rows.where(F.isnotnull(table.key[0])).selectExpr(
+        f"'{table.name}' AS table_name",
+        f"{table.key[0]} AS record_id",
+        "created_at",
+        f"array_size({entries}) AS list_size",
+        f"string({text}) AS main_text",
+        "reason IS NULL AS valid",
+    )
 
 
 def _is_nested(field: StructField) -> bool:

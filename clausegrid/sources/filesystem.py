@@ -1,5 +1,7 @@
 """The few folder operations that Spark's readers and writers do not offer."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -34,3 +36,10 @@ class Folder:
         self._filesystem.mkdirs(child)
         self._filesystem.deleteOnExit(child)
         return child.toString()
+
+
+def total_bytes(spark: SparkSession, file_uris: Iterable[str]) -> int:
+    jvm, settings = spark._jvm, spark._jsc.hadoopConfiguration()
+    hadoop_path, uri = jvm.org.apache.hadoop.fs.Path, jvm.java.net.URI
+    paths = (hadoop_path(uri(file)) for file in file_uris)
+    return sum(path.getFileSystem(settings).getFileStatus(path).getLen() for path in paths)

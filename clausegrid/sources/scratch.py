@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -35,6 +36,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_together(*frames: DataFrame) -> list[DataFrame]:
+    return run_together(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
+
+
 def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
     """Materialize rows and, in the same pass, count those that meet a condition."""
     observation = Observation()

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from clausegrid.operators.catalog.rights import Rights
 from clausegrid.operators.common.keyed import last_per_key, upsert_rows
+from clausegrid.session import apply_runtime_defaults
 from clausegrid.sources import schemas
 from clausegrid.sources.filesystem import Folder
 from clausegrid.sources.schemas import Table
@@ -66,6 +67,7 @@ class Tables:
     stream_events = _table(schemas.STREAM_EVENTS)
 
     def __init__(self, spark: SparkSession, *locations: str):
+        apply_runtime_defaults(spark)
         self.spark = spark
         self.locations = [Location(spark, path) for path in locations]
 

@@ -43,7 +43,7 @@ class _Progress:
     waiting: list = field(default_factory=list)
     fold: dict = field(default_factory=dict)
 
-    def release(self, arrived: list[tuple]) -> list[Event]:
+    def release(self, arrived: Iterable[tuple]) -> list[Event]:
         """The events that are now next in line. Repeats are dropped, and those behind a gap keep waiting."""
         pending = {event[0]: event for event in (*self.waiting, *arrived) if event[0] >= self.next_seq}
         released = []
@@ -70,12 +70,12 @@ def folded_streams(
             return
         saved, latest_ms = state.get if state.exists else ("[]", 0)
         streams = defaultdict(_Progress, {stream_id: _Progress(**fields) for stream_id, fields in json.loads(saved)})
-        arrivals = defaultdict(list)
+        arrivals = defaultdict(set)
         for batch in batches:
             latest_ms = max(latest_ms, int(batch["ts_ms"].max()))
             arrived = zip(*(batch[name].tolist() for name in Event._fields))
             for stream_id, head, event in zip(batch["stream_id"].tolist(), batch["head"].tolist(), arrived):
-                arrivals[stream_id].append(event)
+                arrivals[stream_id].add(event)
                 if head:
                     streams[stream_id].head = json.loads(head)
 
