@@ -7,6 +7,7 @@ answers carry markers such as [1, 2] and end in a block of JSON citations that r
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clausegrid.functions.clauses import BULLET
 from clausegrid.functions.json_values import json_long, json_string
 from clausegrid.functions.lists import first_position, record
 from clausegrid.functions.text import SPACE, ColumnOrName, joined, non_blank, trim
@@ -56,6 +57,11 @@ def plain_answer(summary: ColumnOrName) -> Column:
     return trim(F.regexp_replace(F.regexp_replace(uncited, _PILL, "$1"), r"[ \t]+", " "))
 
 
+def answer_preview(summary: ColumnOrName) -> Column:
+    """The one line that stands for a summary in a collapsed grid: its first, plain and without a bullet."""
+    return trim(F.regexp_replace(F.substring_index(plain_answer(summary), "\n", 1), BULLET, ""))
+
+
 def marker_numbers(text: ColumnOrName) -> Column:
     """The numbers in all markers of a chat answer, as text and in order."""
     return F.regexp_extract_all(F.array_join(F.regexp_extract_all(text, F.lit(_MARKER)), ","), F.lit(r"(\d+)"))

@@ -1,4 +1,6 @@
-"""Searching the projects and documents that a user can browse."""
+"""Searching what a user can browse: projects and documents by name, the rest by title."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,12 +9,13 @@ from clausegrid.functions.json_values import json_string
 from clausegrid.functions.logic import holds
 from clausegrid.functions.text import or_empty, trim
 from clausegrid.operators.catalog.rights import Rights
+from clausegrid.operators.catalog.workflows import available_workflows
 from clausegrid.operators.common.hot_groups import spread_join
-from clausegrid.operators.common.keyed import union_all
+from clausegrid.operators.common.keyed import named_by, union_all
 from clausegrid.operators.common.requests import logged_requests
 from clausegrid.sources.scratch import materialize
 
-DOCUMENTS_PER_TASK = 5_000
+ITEMS_PER_TASK = 5_000
 
 
 def directory_searches(log: DataFrame) -> DataFrame:
@@ -27,15 +30,14 @@ def directory_matches(searches: DataFrame, documents: DataFrame, rights: Rights)
     A user browses shelves: each project they belong to, and their own standalone documents. Documents match by
     filename and file type. A project matches directly by name or matter number, or else through a document.
     """
-    searches = searches.withColumnRenamed("file_type", "wanted_type")
-    searches = searches.withColumn("query", F.lower(trim(or_empty("query"))))
+    searches = _with_lower_query(searches).withColumnRenamed("file_type", "wanted_type")
     in_projects = searches.join(rights.members.drop("is_owner"), "user_id")
     probes = union_all([in_projects, searches]).withColumn("shelf", _shelf()).drop("project_id", "user_id")
     shelved = documents.withColumn("shelf", _shelf()).selectExpr(
         "shelf", "document_id", "project_id", "file_type", "lower(filename) AS name"
     )
     found = materialize(
-        spread_join(shelved, probes, ["shelf"], "document_id", DOCUMENTS_PER_TASK)
+        spread_join(shelved, probes, ["shelf"], "document_id", ITEMS_PER_TASK)
         .where("contains(name, query) AND (wanted_type IS NULL OR wanted_type = file_type)")
         .select("request_id", "document_id", "project_id")
     )
@@ -52,5 +54,42 @@ def directory_matches(searches: DataFrame, documents: DataFrame, rights: Rights)
     )
 
 
+def titled_items(reviews: DataFrame, chats: DataFrame, workflows: DataFrame, rights: Rights) -> DataFrame:
+    """The reviews, chats and templates in each user's lists, with the facets that they can be filtered by.
+
+    Columns: user_id, kind, item_id, title, is_own, and where they apply project_id, practice and type.
+    """
+    shared = ("user_id", "project_id", "title")
+    listed = {
+        "review": reviews.selectExpr("review_id AS item_id", *shared, "practice", "shared_with"),
+        "chat": chats.selectExpr("chat_id AS item_id", *shared),
+    }
+    items = [
+        rights.readers(rows).selectExpr("* EXCEPT (route)", f"'{kind}' AS kind", "route = 'owner' AS is_own")
+        for kind, rows in listed.items()
+    ]
+    available = available_workflows(workflows, rights.profiles).where("listed")
+    templates = available.join(workflows.select("workflow_id", "title", "type"), "workflow_id").withColumns(
+        {"kind": F.lit("workflow"), "item_id": F.col("workflow_id"), "is_own": F.col("origin") == "own"}
+    )
+    return union_all([*items, templates.select("user_id", "kind", "item_id", "title", "is_own", "practice", "type")])
+
+
+def title_matches(searches: DataFrame, items: DataFrame, facets: Mapping[str, object]) -> DataFrame:
+    """The items of each search's user whose title holds its query and that have the given facet values.
+
+    A facet of None asks for items without that value, such as those in no project.
+    """
+    for facet, value in facets.items():
+        items = items.where(F.col(facet).eqNullSafe(value))
+    searched = materialize(named_by(items, searches, "user_id").withColumn("name", F.lower(or_empty("title"))))
+    found = spread_join(searched, _with_lower_query(searches), ["user_id"], "item_id", ITEMS_PER_TASK)
+    return found.where("contains(name, query)").select("request_id", "kind", "item_id", "title", "is_own")
+
+
+def _with_lower_query(searches: DataFrame) -> DataFrame:
+    return searches.withColumn("query", F.lower(trim(or_empty("query"))))
+
+
 def _shelf() -> Column:
     return F.expr("coalesce('project ' || project_id, 'user ' || user_id)")

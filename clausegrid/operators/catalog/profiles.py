@@ -1,14 +1,29 @@
-"""Message credits."""
+"""User profiles and their message credits."""
 
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+DEFAULT_TIER = "Free"
 CREDIT_LIMIT = 999_999
 CREDIT_PERIOD = timedelta(days=30)
 
 
+def requester_profiles(log: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The profile of every user in the log. One that `is_new` has the defaults and dates from their first request."""
+    requesters = log.groupBy("user_id").agg(F.min("ts").alias("first_request_at"))
+    return requesters.join(profiles, "user_id", "left").withColumns(
+        {
+            "is_new": F.isnull("created_at"),
+            "tier": F.coalesce("tier", F.lit(DEFAULT_TIER)),
+            "message_credits_used": F.zeroifnull("message_credits_used"),
+            "credits_reset_date": F.coalesce("credits_reset_date", F.col("first_request_at") + CREDIT_PERIOD),
+            "created_at": F.coalesce("created_at", "first_request_at"),
+        }
+    )
+
+
 def rolled_profiles(profiles: DataFrame, as_of: datetime) -> DataFrame:
     """Profiles with every period that ended before `as_of` begun anew; adds was_reset and credits_remaining."""
     expired = F.col("was_reset")

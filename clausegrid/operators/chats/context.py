@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clausegrid.functions.columns import ordered_columns
 from clausegrid.functions.json_values import is_json_object, json_list, json_string
 from clausegrid.functions.lists import collect_in_order, lookup, record
 from clausegrid.functions.text import joined, or_empty
@@ -21,6 +22,8 @@ ACTIVITIES = {
     "workflow_applied": "workflow",
 }
 
+_GRID_INTRODUCTION = 'This chat is about the review "%s", which has %d rows. Cite its cells by position, from 0.'
+
 
 def last_turn_activity(messages: DataFrame, chats: DataFrame, labelled: DataFrame) -> DataFrame:
     """One line per thing that the last assistant message of each scoped chat did, under current labels."""
@@ -82,6 +85,22 @@ def model_turns(messages: DataFrame, chats: DataFrame, labelled: DataFrame) -> D
     )
 
 
+def review_turns(messages: DataFrame, chats: DataFrame, reviews: DataFrame, rows: DataFrame) -> DataFrame:
+    """(chat_id, turn_no, role, prompt) for chats about existing reviews. Turn 0 introduces the grid.
+
+    The introduction names the columns. The grid's `rows` can be too many for one text, so it only counts them.
+    """
+    columns = F.transform(ordered_columns("columns_config"), lambda c, n: joined("Col ", n, ": ", or_empty(c["name"])))
+    heading = F.format_string(_GRID_INTRODUCTION, or_empty("title"), F.zeroifnull("count"))
+    grids = reviews.join(rows.groupBy("review_id").count(), "review_id", "left")
+    introductions = splittable(grids.select("review_id", F.concat_ws("\n", heading, columns).alias("prompt")))
+    introduced = materialize(chats.select("chat_id", "review_id").join(introductions, "review_id"))
+    turns = numbered_turns(messages.join(introduced, "chat_id", "left_semi"))
+    return introduced.selectExpr("chat_id", "0 AS turn_no", "'system' AS role", "prompt").unionByName(
+        turns.selectExpr("chat_id", "turn_no + 1 AS turn_no", "role", "text AS prompt")
+    )
+
+
 def numbered_turns(messages: DataFrame) -> DataFrame:
     """Each message's text and workflow with its `turn_no`, from 0 within its chat."""
     turns = messages.select("chat_id", "role", "content", "workflow", *MESSAGE_ORDER)

@@ -46,7 +46,7 @@ def with_match(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
 
 def named_by(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in `others`, which may repeat it any number of times."""
-    return rows.join(others.select(key).distinct(), key, "left_semi")
+    return rows.join(splittable(others.select(key).distinct()), key, "left_semi")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clausegrid.functions.text import ColumnOrName, alphanumerics
 from clausegrid.operators.common.graphs import connected_sets
 from clausegrid.operators.common.hot_groups import has_hot_group, spread_join, task_count
-from clausegrid.operators.common.keyed import splittable
+from clausegrid.operators.common.keyed import first_per_key, splittable
 from clausegrid.operators.common.parsing import with_computed
 from clausegrid.sources.scratch import materialize
 
@@ -21,6 +21,7 @@ DEFAULT_THRESHOLD = 0.7
 
 _POSSIBLE_PAIRS = 36 * 36
 _FORMS_PER_TASK = 2_000
+_SMALLEST_CROWD = 200
 _BUCKET = ["project_id", "token"]
 
 
@@ -82,8 +83,9 @@ class _FormIndex:
         """
         if not has_hot_group(self._smaller, _BUCKET, _FORMS_PER_TASK):
             return self.all_links()
-        leaders = self._smaller.groupBy(*_BUCKET).agg(F.min_by("form_a", F.xxhash64("token", "form_a")).alias("form_b"))
-        stars = materialize(self._scored(self._smaller.join(splittable(leaders), _BUCKET)))
+        stars = materialize(self._links_to_leaders())
+        if not has_hot_group(stars, ["project_id", "form_b"], _SMALLEST_CROWD):
+            return self.all_links()
         labels = materialize(_linked_sets(stars))
         smaller, larger = _with_label(self._smaller, "form_a", labels), _with_label(self._larger, "form_b", labels)
         sizes = larger.groupBy(*_BUCKET, "label").count()
@@ -94,6 +96,16 @@ class _FormIndex:
         candidates = self._candidates(smaller.withColumnRenamed("label", "label_a"), larger, [*_BUCKET, "lane"])
         return stars.unionByName(self._scored(candidates.where("label_a <> label")))
 
+    def _links_to_leaders(self) -> DataFrame:
+        """The links between each bucket's forms and one of them, picked by hash."""
+        as_side_b = self._smaller.toDF(*self._larger.columns)
+        leaders = first_per_key(as_side_b, _BUCKET, [F.xxhash64("token", "form_b"), "form_b"])
+        return self._scored(self._smaller.join(splittable(leaders), _BUCKET).where(self._may_qualify()))
+
+    def _may_qualify(self) -> str:
+        differing = "greatest(bit_count(sketch_0_a ^ sketch_0_b) + bit_count(sketch_1_a ^ sketch_1_b), size_b - size_a)"
+        return f"{differing} * {self._bottom}L <= (size_a + size_b) * {self._bottom - self._top}L"
+
     def _filed(self, side: str, divisor: int) -> DataFrame:
         """Each form under its rarest tokens: enough that a partner sharing size * top / divisor has one of them."""
         least_overlap = f"int((bigint(size) * {self._top} + {divisor - 1}) DIV {divisor})"
@@ -102,12 +114,8 @@ class _FormIndex:
         return self._sets.selectExpr("project_id", token, *details)
 
     def _candidates(self, smaller: DataFrame, larger: DataFrame, key: list[str]) -> DataFrame:
-        differing = "greatest(bit_count(sketch_0_a ^ sketch_0_b) + bit_count(sketch_1_a ^ sketch_1_b), size_b - size_a)"
-        return (
-            spread_join(larger, smaller, key, "form_b", _FORMS_PER_TASK)
-            .where(f"{differing} * {self._bottom}L <= (size_a + size_b) * {self._bottom - self._top}L")
-            .where("size_a < size_b OR size_a = size_b AND form_a < form_b")
-        )
+        pairs = spread_join(larger, smaller, key, "form_b", _FORMS_PER_TASK).where(self._may_qualify())
+        return pairs.where("size_a < size_b OR size_a = size_b AND form_a < form_b")
 
     def _scored(self, candidates: DataFrame) -> DataFrame:
         pairs = _on_both_sides(candidates.select("project_id", "form_a", "form_b").distinct(), self._sets, "tokens")

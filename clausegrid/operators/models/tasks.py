@@ -17,6 +17,7 @@ from clausegrid.operators.evidence import located_quotes
 from clausegrid.operators.models.calls import ModelCalls
 from clausegrid.operators.models.prompts import column_prompt, in_parts, question_prompt, with_document_text
 from clausegrid.operators.reviews.grid import review_columns
+from clausegrid.operators.reviews.presets import with_presets
 from clausegrid.sources.scratch import materialize
 
 DEFAULT_CORPUS_QUESTIONS = {"summary": "Summarise the document: its parties, its purpose and its main obligations."}
@@ -82,7 +83,7 @@ def answered_tasks(tasks: DataFrame, documents: DataFrame, versions: DataFrame,
 def written_column_prompts(reviews: DataFrame, workflows: DataFrame, calls: ModelCalls) -> DataFrame:
     """An extraction prompt for every named column of a review or template. Equal columns share one call.
 
-    `origin` is model, or fallback where the model gave nothing usable and a plain request stands in.
+    `origin` is model or, where that gave nothing usable, the matching preset or else a plain fallback.
     """
     columns = union_all(
         review_columns(rows, f"{kind}_id").selectExpr("*", f"'{kind}' AS kind", f"{kind}_id AS resource_id")
@@ -92,8 +93,6 @@ def written_column_prompts(reviews: DataFrame, workflows: DataFrame, calls: Mode
     replies = calls.with_replies(columns.where(trim("name") != "").select(*described, column_prompt().alias("prompt")))
     parsed = with_json(replies, "parsed", F.regexp_extract("reply", r"(?s)\{.*\}", 0))
     written = non_blank(json_string("parsed", "prompt"))
-    return parsed.select(
-        *described,
-        F.coalesce(written, joined("State what the document says about: ", trim("name"), ".")).alias("prompt"),
-        first_that_applies(fallback=written.isNull(), otherwise="model").alias("origin"),
-    )
+    prompt = F.coalesce(written, "preset_prompt", joined("State what the document says about: ", trim("name"), "."))
+    origin = first_that_applies(model=written.isNotNull(), preset=F.isnotnull("preset_prompt"), otherwise="fallback")
+    return with_presets(parsed).select(*described, prompt.alias("prompt"), origin.alias("origin"))

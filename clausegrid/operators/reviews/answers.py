@@ -5,12 +5,20 @@ from pyspark.sql import functions as F
 
 from clausegrid.functions import formats
 from clausegrid.functions.answers import NEUTRAL_FLAG, given_flag, given_summary
-from clausegrid.functions.citations import bare_value, inline_citations, pills, tag_position, with_placeholders
+from clausegrid.functions.citations import (
+    answer_preview,
+    bare_value,
+    inline_citations,
+    pills,
+    plain_answer,
+    tag_position,
+    with_placeholders,
+)
 from clausegrid.functions.json_values import is_json_null, json_string
 from clausegrid.functions.logic import first_that_applies
 from clausegrid.functions.text import non_empty, or_empty, trim
 from clausegrid.operators.common.parsing import with_computed, with_json
-from clausegrid.operators.reviews.grid import GRID_COLUMN, review_columns
+from clausegrid.operators.reviews.grid import GRID_COLUMN, POSITION, live_cells, review_columns
 
 
 def with_answers(cells: DataFrame) -> DataFrame:
@@ -47,6 +55,16 @@ def pills_of(cells: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+def previews(cells: DataFrame) -> DataFrame:
+    """The one-line preview and the flag of each finished position, and whether the answer `has_more` lines."""
+    return with_answers(live_cells(cells, "content").where("finished")).select(
+        *POSITION,
+        answer_preview("summary").alias("preview"),
+        plain_answer("summary").contains("\n").alias("has_more"),
+        "flag",
+    )
+
+
 def typed_answers(cells: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each done answer as a value of its column's format. One that does not wholly fit is not `valid`."""
 

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Preset:
-    """Applies to a column whose name holds one of the phrases as whole words."""
+    """Supplies a prompt and a format to a column whose name holds one of the phrases as whole words."""
 
     name: str
     phrases: Sequence[str]
     format: str = "text"
+    prompt: str | None = None
 
     @property
     def pattern(self) -> str:
@@ -22,25 +23,45 @@ class Preset:
 
 
 # The standard presets in order of precedence, with the phrases that select each and its answer format.
-DEFAULT_PRESETS = (
-    Preset("Parties", ("party", "parties"), "bulleted_list"),
-    Preset("Governing Law", ("governing law", "jurisdiction")),
-    Preset("Effective Date", ("effective date",), "date"),
-    Preset("Term", ("term", "duration")),
-    Preset("Termination", ("terminate", "termination", "terminating")),
-    Preset("Change of Control", ("change of control",)),
-    Preset("Confidentiality", ("confidential", "confidentiality", "nondisclosure", "non-disclosure")),
-    Preset("Assignment", ("assign", "assignment", "assignability"), "yes_no"),
-    Preset("Payment & Fees", ("payment", "fee", "fees")),
-    Preset("Amendment", ("amendment", "variation")),
-    Preset("Indemnity", ("indemnity", "indemnities", "indemnification")),
-    Preset("Warranties", ("warranty", "warranties", "warranting", "representation", "representations")),
-    Preset("Force Majeure", ("force majeure",), "yes_no"),
+_STANDARD = (
+    ("Parties", ("party", "parties"), "bulleted_list"),
+    ("Governing Law", ("governing law", "jurisdiction"), "text"),
+    ("Effective Date", ("effective date",), "date"),
+    ("Term", ("term", "duration"), "text"),
+    ("Termination", ("terminate", "termination", "terminating"), "text"),
+    ("Change of Control", ("change of control",), "text"),
+    ("Confidentiality", ("confidential", "confidentiality", "nondisclosure", "non-disclosure"), "text"),
+    ("Assignment", ("assign", "assignment", "assignability"), "yes_no"),
+    ("Payment & Fees", ("payment", "fee", "fees"), "text"),
+    ("Amendment", ("amendment", "variation"), "text"),
+    ("Indemnity", ("indemnity", "indemnities", "indemnification"), "text"),
+    ("Warranties", ("warranty", "warranties", "warranting", "representation", "representations"), "text"),
+    ("Force Majeure", ("force majeure",), "yes_no"),
 )
+_PROMPTS = {
+    "Parties": "Who is bound by the document, and in which role?",
+    "Governing Law": "Which law applies, and where are disputes heard?",
+    "Effective Date": "From which day does the document apply?",
+    "Term": "How long does the document last, and does it renew?",
+    "Termination": "Who can end the document early, on what grounds and with how much notice?",
+    "Change of Control": "What follows if a party changes hands?",
+    "Confidentiality": "What must be kept secret, by whom and for how long?",
+    "Assignment": "May a party pass its rights to someone else?",
+    "Payment & Fees": "What must be paid, by whom and when?",
+    "Amendment": "What does it take to change the document?",
+    "Indemnity": "Who makes good whose losses, and within which limits?",
+    "Warranties": "What does each party promise to be true?",
+    "Force Majeure": "Is a party excused by events beyond its control?",
+}
+DEFAULT_PRESETS = tuple(Preset(name, phrases, answer, _PROMPTS[name]) for name, phrases, answer in _STANDARD)
 
 
 def with_presets(columns: DataFrame, presets: Sequence[Preset] = DEFAULT_PRESETS) -> DataFrame:
-    """Add `preset` and `preset_format` from the first preset that matches each column's name, if any."""
-    matches = (F.when(F.col("name").rlike(preset.pattern), F.lit([preset.name, preset.format])) for preset in presets)
+    """Add preset, preset_format and preset_prompt from the first preset that matches each column's name, if any."""
+    matches = (
+        F.when(F.col("name").rlike(preset.pattern), F.lit([preset.name, preset.format, preset.prompt]))
+        for preset in presets
+    )
     matched = columns.withColumn("_preset", F.coalesce(*matches, F.array().cast("array<string>")))
-    return matched.withColumns({"preset": F.get("_preset", 0), "preset_format": F.get("_preset", 1)}).drop("_preset")
+    fields = enumerate(("preset", "preset_format", "preset_prompt"))
+    return matched.withColumns({name: F.get("_preset", position) for position, name in fields}).drop("_preset")

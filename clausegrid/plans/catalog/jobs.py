@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clausegrid.operators.catalog import credits, deletion, moves, projects, workflows
+from clausegrid.operators.catalog import deletion, moves, profiles, projects, workflows
 from clausegrid.operators.common.keyed import union_all
 from clausegrid.sources import dumps, schemas
 from clausegrid.sources.job import Job
@@ -130,12 +130,20 @@ def hide_workflows(spark: SparkSession, input_dir: str, output_dir: str | None =
     return hidden
 
 
+def ensure_profiles(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give every user who has made a request a profile, leaving existing ones as they are."""
+    job = Job(spark, "ensure_profiles", input_dir, output_dir)
+    requesters = materialize(profiles.requester_profiles(job.request_log, job.profiles))
+    job.commit(upsert={schemas.PROFILES: requesters.where("is_new")})
+    return requesters.select("user_id", "is_new", "tier", "first_request_at", "credits_reset_date")
+
+
 def roll_credits(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, as_of: datetime = END_OF_LOGS
 ) -> DataFrame:
     """Reset the message credits whose period ended before `as_of`, and report what each user has left."""
     job = Job(spark, "roll_credits", input_dir, output_dir)
-    rolled = credits.rolled_profiles(job.profiles, as_of)
+    rolled = profiles.rolled_profiles(job.profiles, as_of)
     job.commit(replace={schemas.PROFILES: rolled})
     return rolled.selectExpr(
         "user_id",

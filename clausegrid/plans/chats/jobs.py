@@ -13,7 +13,7 @@ from clausegrid.operators.models.calls import Model, ModelCalls
 from clausegrid.operators.reviews.grid import grid_columns, grid_rows
 from clausegrid.plans.chats.labels import all_labels, numbers_and_trails
 from clausegrid.sources.job import Job
-from clausegrid.sources.schemas import BROKEN_TURNS, DOCUMENT_ANSWERS, MESSAGES, SCOPE_DOCUMENTS
+from clausegrid.sources.schemas import BROKEN_TURNS, DOCUMENT_ANSWERS, MESSAGES, REVIEW_ROWS, SCOPE_DOCUMENTS
 from clausegrid.sources.scratch import materialize, run_together
 
 
@@ -79,6 +79,13 @@ def build_chat_context(spark: SparkSession, input_dir: str, output_dir: str | No
     return context.model_turns(job.messages, scopes.scoped_chats(job.messages), numbered.where("label IS NOT NULL"))
 
 
+def build_review_chat_context(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Prepare every review chat for its next model call: returns its turns and writes each grid's row list."""
+    job = Job(spark, "build_review_chat_context", input_dir, output_dir)
+    rows = job.commit(replace={REVIEW_ROWS: grid_rows(job.reviews, job.cells, job.documents)}).read(REVIEW_ROWS)
+    return context.review_turns(job.messages, review_chats(job.messages), job.reviews, rows)
+
+
 def model_answer_documents(
     spark: SparkSession,
     input_dir: str,

@@ -64,6 +64,11 @@ def cell_pills(spark: SparkSession, input_dir: str) -> DataFrame:
     return answers.pills_of(tables.cells, tables.reviews)
 
 
+def cell_previews(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The first line and the flag of every finished answer, as a collapsed grid shows them."""
+    return answers.previews(Tables(spark, input_dir).cells)
+
+
 def typed_cells(spark: SparkSession, input_dir: str) -> DataFrame:
     """Done answers checked against their column's format and converted to amounts, dates, booleans or lists."""
     tables = Tables(spark, input_dir)

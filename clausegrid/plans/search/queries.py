@@ -1,10 +1,11 @@
 """Searches over document texts and names."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clausegrid.operators.catalog import directory
+from clausegrid.operators.chats.messages import document_chats
 from clausegrid.operators.documents import search, similarity
 from clausegrid.operators.documents.similarity import DEFAULT_THRESHOLD
 from clausegrid.sources.tables import Tables
@@ -46,6 +47,16 @@ def search_directory(spark: SparkSession, input_dir: str) -> DataFrame:
     return directory.directory_matches(searches, tables.documents, tables.rights)
 
 
+def search_titles(spark: SparkSession, input_dir: str, *, facets: Mapping[str, object] | None = None) -> DataFrame:
+    """The reviews, chats and templates in its user's lists whose title each logged directory search matches.
+
+    `facets` narrows the lists by kind, is_own, project_id, practice or type.
+    """
+    tables = Tables(spark, input_dir)
+    items = directory.titled_items(tables.reviews, document_chats(tables.messages), tables.workflows, tables.rights)
+    return directory.title_matches(directory.directory_searches(tables.request_log), items, facets or {})
+
+
 def similar_filenames(spark: SparkSession, input_dir: str, *, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The pairs of near-identical filenames within each project, with their Dice score."""
     return similarity.similar_names(Tables(spark, input_dir).documents, threshold)

@@ -181,6 +181,11 @@ SCOPE_DOCUMENTS = Table(
     """scope_kind string, scope_id string, document_id string, label string, version_id string,
     folder_path string, filename string, listed_as string""",
 )
+REVIEW_ROWS = Table(
+    "review_rows",
+    ("review_id", "row_position"),
+    "review_id string, row_position int, document_id string, filename string",
+)
 BROKEN_TURNS = Table("broken_turns", ("stream_id",), "stream_id bigint, chat_id string, reason string, event_count int")
 DOCUMENT_ANSWERS = Table(
     "document_answers",

@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import timedelta
+from itertools import groupby
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -109,16 +110,23 @@ class TurnBlocks:
     open_tools: list[dict] = field(default_factory=list)
 
     def feed(self, events: list[Event]) -> Iterable[tuple]:
-        changed = {block["block_no"]: block for block in map(self._apply, events) if block}
-        return [tuple(block.values()) for block in changed.values()]
-
-    def _apply(self, event: Event) -> dict | None:
-        if kind := TEXT_BLOCKS.get(event.event_type):
-            if not self.open_text or self.open_text["kind"] != kind:
-                self.open_text = self._open(kind, event.seq, text="")
-            self.open_text.update(text=self.open_text["text"] + event.text, last_seq=event.seq)
-            return self.open_text
-        self.open_text = None
+        touched = []
+        for event_type, stretch in groupby(events, lambda event: event.event_type):
+            if event_type in TEXT_BLOCKS:
+                touched.append(self._add_text(TEXT_BLOCKS[event_type], list(stretch)))
+            else:
+                self.open_text = None
+                touched += map(self._use_tool, stretch)
+        return {block["block_no"]: tuple(block.values()) for block in touched if block}.values()
+
+    def _add_text(self, kind: str, chunks: list[Event]) -> dict:
+        if not self.open_text or self.open_text["kind"] != kind:
+            self.open_text = self._open(kind, chunks[0].seq, text="")
+        self.open_text["text"] += "".join([chunk.text for chunk in chunks])
+        self.open_text["last_seq"] = chunks[-1].seq
+        return self.open_text
+
+    def _use_tool(self, event: Event) -> dict | None:
         if kind := TOOL_COMPLETIONS.get(event.event_type):
             self.open_tools.append(self._open(kind, event.seq, filename=event.filename, query=event.query))
             return self.open_tools[-1]

@@ -126,3 +126,14 @@ def build_chat_context(world):
                 lines.append("- " + (f"{label}: " if label else "") + (file["filename"] or ""))
             described = "\n".join(lines) or None, get(workflow, "title"), len(world.chat_labels(chat_id))
             yield chat_id, turn_no, message.message_id, message.role, *described
+
+
+def build_review_chat_context(world):
+    for chat_id, messages in world.chats.items():
+        if review := world.reviews.get(messages[0].review_id):
+            rows, columns = world.grid(review)
+            about = f'This chat is about the review "{review.title or ""}", which has {len(rows)} rows.'
+            lines = [f"{about} Cite its cells by position, from 0."]
+            lines += [f"Col {n}: {column['name'] or ''}" for n, column in enumerate(columns)]
+            yield chat_id, 0, "system", "\n".join(lines)
+            yield from ((chat_id, n, message.role, message_text(message)) for n, message in enumerate(messages, 1))

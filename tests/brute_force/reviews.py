@@ -137,15 +137,24 @@ def _shown_summaries(world, review, document_id):
             yield None if cell.status == "error" else decode(cell.content)[1] or ""
 
 
-def export_reviews(world):
-    def plain(summary):
-        return trim(re.sub("[ \t]+", " ", PILL.sub(r"\1", re.sub("§[0-9]+§", "", CITATION.sub("", summary)))))
+def _plain(summary):
+    return trim(re.sub("[ \t]+", " ", PILL.sub(r"\1", re.sub("§[0-9]+§", "", CITATION.sub("", summary)))))
+
+
+def cell_previews(world):
+    for position, cell in world.live.items():
+        if is_finished(cell):
+            _, summary, flag, _ = decode(cell.content)
+            line, *others = _plain(summary).split("\n")
+            yield *position, trim(re.sub(f"^[-*•]{WS}+", "", line)), bool(others), flag
 
+
+def export_reviews(world):
     for review_id, review in world.reviews.items():
         headers = [column["name"] or "" for column in world.grid(review)[1]]
         listed = world.cell_documents(review_id) if review.document_ids is None else set(review.document_ids)
         for document_id in listed & world.documents.keys():
-            answers = ["Error" if s is None else plain(s) for s in _shown_summaries(world, review, document_id)]
+            answers = ["Error" if s is None else _plain(s) for s in _shown_summaries(world, review, document_id)]
             yield review_id, document_id, world.documents[document_id].filename, headers, answers
 
 
