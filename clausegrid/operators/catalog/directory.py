@@ -37,7 +37,7 @@ def directory_matches(searches: DataFrame, documents: DataFrame, rights: Rights)
         "shelf", "document_id", "project_id", "file_type", "lower(filename) AS name"
     )
     found = materialize(
-        spread_join(shelved, probes, ["shelf"], "document_id", ITEMS_PER_TASK)
+        spread_join(shelved, probes, ["shelf"], item_id=["document_id"], items_per_task=ITEMS_PER_TASK)
         .where("contains(name, query) AND (wanted_type IS NULL OR wanted_type = file_type)")
         .select("request_id", "document_id", "project_id")
     )
@@ -83,7 +83,8 @@ def title_matches(searches: DataFrame, items: DataFrame, facets: Mapping[str, ob
     for facet, value in facets.items():
         items = items.where(F.col(facet).eqNullSafe(value))
     searched = materialize(named_by(items, searches, "user_id").withColumn("name", F.lower(or_empty("title"))))
-    found = spread_join(searched, _with_lower_query(searches), ["user_id"], "item_id", ITEMS_PER_TASK)
+    queries = _with_lower_query(searches)
+    found = spread_join(searched, queries, ["user_id"], item_id=["item_id"], items_per_task=ITEMS_PER_TASK)
     return found.where("contains(name, query)").select("request_id", "kind", "item_id", "title", "is_own")
 
 

@@ -1,8 +1,8 @@
 """Moving folders and documents in request order without ever closing a loop.
 
 Only one question is sequential: would this folder move close a loop, given the moves before it? Spark settles
-everything else first and shrinks the tree to the folders that move. The moves are then replayed side by side,
-per project or, if one project has too many, per set of moves that can affect each other.
+everything else first and shrinks the tree to the folders that move. The moves are then replayed in lanes that
+cannot affect each other, normally one per project.
 """
 
 from collections.abc import Iterator
@@ -14,37 +14,43 @@ from clausegrid.functions.json_values import json_string
 from clausegrid.functions.logic import first_that_applies
 from clausegrid.operators.catalog.rights import Rights
 from clausegrid.operators.common.graphs import chain_ends, connected_sets
-from clausegrid.operators.common.hot_groups import has_hot_group, map_groups, with_latest
-from clausegrid.operators.common.keyed import changed_rows, last_per_key, with_match
+from clausegrid.operators.common.hot_groups import has_hot_group, max_group_rows, with_latest, with_rank
+from clausegrid.operators.common.keyed import changed_rows, last_per_key, union_all, upsert_rows, with_match
+from clausegrid.operators.common.parallelism import map_groups
 from clausegrid.operators.common.requests import REQUEST_ORDER, logged_requests
 from clausegrid.sources.scratch import materialize
 
 
 def judge_moves(log: DataFrame, folders: DataFrame, documents: DataFrame, rights: Rights) -> DataFrame:
-    """Each move with its outcome (denied, bad_destination, cycle or moved) and the target's `parent_after`."""
+    """Each move with its target, its destination and its outcome: denied, bad_destination, cycle or moved."""
     moves = materialize(_screened_moves(log, folders, documents, rights))
-    folder_moves = moves.where("action = 'move_folder' AND refusal IS NULL")
-    replayed = moves.join(_replayed(folder_moves, folders), "request_id", "left")
-    judged = materialize(replayed.withColumn("outcome", F.coalesce("refusal", "outcome", F.lit("moved"))))
+    open_question = F.expr("action = 'move_folder' AND refusal IS NULL")
+    settled = moves.where(~open_question).withColumn("outcome", F.coalesce("refusal", F.lit("moved")))
+    tree = folders.select("project_id", "folder_id", "parent_folder_id")
+    return settled.unionByName(moves.join(_replayed(moves.where(open_question), tree), "request_id"))
+
+
+def with_parent_after(moves: DataFrame) -> DataFrame:
+    """Add the folder that each judged move's target is in once that request has been handled."""
     arrival = F.when(F.col("outcome") == "moved", F.struct("destination"))
-    tracked = with_latest(judged, "arrival", arrival, ["action", "target_id"], REQUEST_ORDER)
-    parent_after = F.nvl2("arrival", "arrival.destination", "stored_parent")
-    return tracked.select(*REQUEST_ORDER, "action", "target_id", "outcome", parent_after.alias("parent_after"))
+    tracked = with_latest(moves, "arrival", arrival, ["action", "target_id"], REQUEST_ORDER)
+    return tracked.withColumn("parent_after", F.nvl2("arrival", "arrival.destination", "stored_parent"))
 
 
 def moved_folders(folders: DataFrame, moves: DataFrame) -> DataFrame:
-    last = _last_moves(moves, "move_folder").selectExpr("target_id AS folder_id", "parent_after AS parent_folder_id")
+    last = _last_moves(moves, "move_folder").selectExpr("target_id AS folder_id", "destination AS parent_folder_id")
     return changed_rows(folders, last, ["folder_id"])
 
 
 def moved_documents(documents: DataFrame, moves: DataFrame) -> DataFrame:
     last = _last_moves(moves, "move_document")
-    changes = last.selectExpr("target_id AS document_id", "parent_after AS folder_id", "ts AS updated_at")
+    changes = last.selectExpr("target_id AS document_id", "destination AS folder_id", "ts AS updated_at")
     return changed_rows(documents, changes, ["document_id"])
 
 
 def _last_moves(moves: DataFrame, action: str) -> DataFrame:
-    return last_per_key(moves.where(f"action = '{action}' AND outcome = 'moved'"), ["target_id"], REQUEST_ORDER)
+    made = moves.where(f"action = '{action}' AND outcome = 'moved'").select("target_id", "destination", *REQUEST_ORDER)
+    return last_per_key(made, ["target_id"], REQUEST_ORDER)
 
 
 def _screened_moves(log: DataFrame, folders: DataFrame, documents: DataFrame, rights: Rights) -> DataFrame:
@@ -68,42 +74,66 @@ def _screened_moves(log: DataFrame, folders: DataFrame, documents: DataFrame, ri
     )
 
 
-def _landings(folders: DataFrame, moving: DataFrame) -> DataFrame:
+def _replayed(moves: DataFrame, tree: DataFrame) -> DataFrame:
+    """(request_id, outcome) of folder moves whose destination is the root or a folder of their project.
+
+    If a project has too many moves for one task, each set of moves that can affect one another gets a lane of
+    its own. A lane that is still too long is replayed in stretches, with the tree brought up to date in between.
+    """
+    if not has_hot_group(moves, ["project_id"]):
+        return _replayed_lanes(moves.withColumn("lane", F.col("project_id")), tree)
+
+    edges = _with_landings(moves, tree).selectExpr(
+        "project_id AS region", "target_id AS a", "explode(array(old_stop, new_stop)) AS b"
+    )
+    labelled = moves.join(connected_sets(edges).withColumnRenamed("node", "target_id"), "target_id", "left")
+    laned = materialize(labelled.withColumn("lane", F.coalesce("label", "target_id")))
+    queued = materialize(with_rank(laned, "place", ["lane"], REQUEST_ORDER))
+    size, outcomes = max_group_rows(moves.sparkSession), []
+    for done in range(0, queued.agg(F.max("place")).first()[0], size):
+        stretch = queued.where(F.col("place").between(done + 1, done + size))
+        outcomes.append(materialize(_replayed_lanes(stretch, tree)))
+        moved = moved_folders(tree, stretch.join(outcomes[-1], "request_id"))
+        tree = materialize(upsert_rows(tree, moved, ["folder_id"]))
+    return union_all(outcomes)
+
+
+def _replayed_lanes(moves: DataFrame, tree: DataFrame) -> DataFrame:
+    steps = _with_landings(moves, tree).select(
+        "lane", *REQUEST_ORDER, "target_id", "old_stop", "old_verdict", "new_stop", "new_verdict"
+    )
+    return map_groups(steps, "lane", REQUEST_ORDER, _replay, "request_id bigint, outcome string")
+
+
+def _with_landings(moves: DataFrame, tree: DataFrame) -> DataFrame:
+    """Add where a walk up lands from the target's present parent (old_) and from its destination (new_)."""
+    landings = materialize(_landings(tree, moves.selectExpr("target_id AS folder_id").distinct()))
+    moves = moves.join(tree.selectExpr("folder_id AS target_id", "parent_folder_id"), "target_id")
+    for side, start in (("old", "parent_folder_id"), ("new", "destination")):
+        landing = landings.toDF("project_id", start, f"{side}_stop", f"{side}_verdict")
+        verdict = F.expr(f"coalesce({side}_verdict, IF({start} IS NULL, 'moved', 'bad_destination'))")
+        moves = moves.join(landing, ["project_id", start], "left").withColumn(f"{side}_verdict", verdict)
+    return moves
+
+
+def _landings(tree: DataFrame, moving: DataFrame) -> DataFrame:
     """Where a walk up from each folder, itself included, first meets a moving folder: its `stop`.
 
     If it meets none, no move can alter the walk, and `verdict` is the outcome of any move into that folder.
     """
-    parents = folders.selectExpr("project_id", "folder_id AS parent_folder_id")
-    marked = with_match(with_match(folders, moving, "moves"), parents, "has_parent")
+    parents = tree.selectExpr("project_id", "folder_id AS parent_folder_id")
+    marked = with_match(with_match(tree, moving, "moves"), parents, "has_parent")
     links = marked.where("has_parent AND NOT moves").selectExpr("folder_id AS node", "parent_folder_id AS next")
     ends = marked.where("moves OR NOT has_parent").selectExpr(
         "folder_id AS end",
         "IF(moves, folder_id, NULL) AS stop",
         "IF(parent_folder_id IS NULL, 'moved', 'bad_destination') AS verdict",
     )
-    reached = folders.selectExpr("project_id", "folder_id AS node").join(chain_ends(links), "node", "left")
+    reached = tree.selectExpr("project_id", "folder_id AS node").join(chain_ends(links), "node", "left")
     landed = reached.withColumn("end", F.coalesce("end", "node")).join(ends, "end", "left")
     return landed.selectExpr("project_id", "node", "stop", "coalesce(verdict, 'cycle') AS verdict")
 
 
-def _replayed(moves: DataFrame, folders: DataFrame) -> DataFrame:
-    """(request_id, outcome) of folder moves whose destination is the root or a folder of their project."""
-    landings = _landings(folders, moves.selectExpr("target_id AS folder_id").distinct())
-    for side, start in (("old", "stored_parent"), ("new", "destination")):
-        landing = landings.toDF("project_id", start, f"{side}_stop", f"{side}_verdict")
-        verdict = F.expr(f"coalesce({side}_verdict, IF({start} IS NULL, 'moved', 'bad_destination'))")
-        moves = moves.join(landing, ["project_id", start], "left").withColumn(f"{side}_verdict", verdict)
-    moves = materialize(moves)
-
-    group = "project_id"
-    if has_hot_group(moves, [group]):
-        edges = moves.selectExpr("project_id AS region", "target_id AS a", "explode(array(old_stop, new_stop)) AS b")
-        labelled = moves.join(connected_sets(edges).withColumnRenamed("node", "target_id"), "target_id", "left")
-        moves, group = labelled.withColumn("label", F.coalesce("label", "target_id")), "label"
-    steps = moves.select(group, *REQUEST_ORDER, "target_id", "old_stop", "old_verdict", "new_stop", "new_verdict")
-    return map_groups(steps, group, REQUEST_ORDER, _replay, "request_id bigint, outcome string")
-
-
 def _replay(moves: list[dict]) -> Iterator[dict]:
     above = {move["target_id"]: (move["old_stop"], move["old_verdict"]) for move in moves}
     for move in moves:

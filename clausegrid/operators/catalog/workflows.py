@@ -9,8 +9,8 @@ from clausegrid.functions.lists import collect_in_order, record
 from clausegrid.functions.logic import first_that_applies, holds
 from clausegrid.functions.text import non_blank, non_empty
 from clausegrid.operators.catalog.sharing import mark_self_shares
-from clausegrid.operators.common.hot_groups import task_count
 from clausegrid.operators.common.keyed import changed_rows, first_per_key, last_per_key, splittable, union_all
+from clausegrid.operators.common.parallelism import task_count
 from clausegrid.operators.common.requests import REQUEST_ORDER, last_supplied, logged_requests
 
 SHARE_KEY = ("workflow_id", "shared_with_email")

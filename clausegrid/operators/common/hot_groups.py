@@ -4,29 +4,20 @@ A window sends each group to one task. These operators count the groups first, u
 if all are small, and otherwise split the large ones. The result is the same either way.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, islice
-from operator import itemgetter
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from clausegrid.functions.text import ColumnOrName
-from clausegrid.operators.common.keyed import splittable
-from clausegrid.sources.filesystem import total_bytes
+from clausegrid.operators.common.parallelism import task_count
 from clausegrid.sources.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.clausegrid.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 200_000
 
-_ROWS_PER_BATCH = 10_000
-_FEW_FILES = 32
-# Spark gives a scan task at least the first of these; the second is enough to keep a task that parses files busy.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-_HEAVY_TASK_BYTES = 512 * 1024
+# More buckets than this per task would only replicate more rows.
+_MAX_BUCKETS_PER_TASK = 4
 
 
 def max_group_rows(spark: SparkSession, at_most: int | None = None) -> int:
@@ -35,22 +26,6 @@ def max_group_rows(spark: SparkSession, at_most: int | None = None) -> int:
     return min(configured, at_most or configured)
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to use for work that is heavy although its input is small in bytes."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out rows that come from a few small files, before heavy work on each. Larger inputs stay as they are."""
-    spark, files = rows.sparkSession, rows.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if len(files) > _FEW_FILES:
-        return rows
-    size = total_bytes(spark, files)
-    tasks = min(cores, size // _HEAVY_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows
-
-
 def has_hot_group(rows: DataFrame, group: Sequence[str], at_most: int | None = None) -> bool:
     limit = max_group_rows(rows.sparkSession, at_most)
     return not rows.groupBy(*group).count().where(f"count > {limit}").isEmpty()
@@ -103,37 +78,28 @@ def _with_running(
     return continued.withColumn(name, combine(within_slice, F.col("_carried"))).drop("_group", "_slice", "_carried")
 
 
-def map_groups(
-    rows: DataFrame, group: str, order: Sequence[str], function: Callable[[list[dict]], Iterable[dict]], schema: str
-) -> DataFrame:
-    """Apply a function to each group's rows in order. The caller makes sure that no group is hot.
-
-    Whole batches cross into Python, which for many small groups is far cheaper than a call per group.
-    """
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(group))
-        results = (result for _, members in groups for result in function(list(members)))
-        while chunk := list(islice(results, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
-
-    arranged = rows.repartition(task_count(rows.sparkSession), group).sortWithinPartitions(group, *order)
-    return arranged.mapInArrow(apply, schema)
-
-
 def spread_join(
-    items: DataFrame, probes: DataFrame, key: Sequence[str], item_id: str, items_per_task: int
+    items: DataFrame,
+    partners: DataFrame,
+    key: list[str],
+    *,
+    item_id: Sequence[str],
+    items_per_task: int,
+    how: str = "inner",
+    load: DataFrame | None = None,
 ) -> DataFrame:
-    """Inner join for keys that are frequent on both sides.
+    """An inner or left join whose cost is in its matches: they are many per item, or each is heavy work.
 
-    A key's items are dealt into buckets of about `items_per_task`, and its probes visit each bucket. Adaptive
-    execution would not split such a key: it goes by input bytes, and here the work is in the matches.
+    Adaptive execution goes by input bytes and would not split it. So a hot key's items are dealt into buckets of
+    about `items_per_task`, and its partners visit each. `load` is cheaper rows to count instead of the items.
     """
-    spark, key = items.sparkSession, list(key)
-    counted = items.groupBy(*key).agg(F.ceil(F.count("*") / max_group_rows(spark, items_per_task)).alias("_buckets"))
-    hot, buckets = splittable(counted.where("_buckets > 1")), F.coalesce("_buckets", F.lit(1))
-    dealt = items.join(hot, key, "left").withColumn("_bucket", F.pmod(F.xxhash64(item_id), buckets))
-    visiting = probes.join(hot, key, "left").withColumn("_bucket", F.explode(F.sequence(F.lit(0), buckets - 1)))
-    spread = dealt.drop("_buckets").repartition(task_count(spark), *key, "_bucket")
-    return spread.join(visiting.drop("_buckets"), [*key, "_bucket"]).drop("_bucket")
+    spark, load = items.sparkSession, items if load is None else load
+    tasks = task_count(spark)
+    if has_hot_group(load, key, items_per_task):
+        needed = F.ceil(F.count("*") / max_group_rows(spark, items_per_task))
+        counted = load.groupBy(*key).agg(F.least(needed, F.lit(tasks * _MAX_BUCKETS_PER_TASK)).alias("_buckets"))
+        hot, buckets = materialize(counted.where("_buckets > 1")), F.coalesce("_buckets", F.lit(1))
+        items = items.join(hot, key, "left").withColumn("_bucket", F.pmod(F.xxhash64(*item_id), buckets))
+        partners = partners.join(hot, key, "left").withColumn("_bucket", F.explode(F.sequence(F.lit(0), buckets - 1)))
+        key = [*key, "_bucket"]
+    return items.repartition(tasks, *key).join(partners.hint("merge"), key, how).drop("_bucket", "_buckets")

@@ -22,7 +22,7 @@ from clausegrid.functions.text import (
 from clausegrid.operators.common.keyed import named_by
 from clausegrid.operators.common.parsing import with_computed
 from clausegrid.operators.common.requests import logged_requests
-from clausegrid.operators.documents.texts import current_texts
+from clausegrid.operators.documents.texts import current_texts, with_text
 
 DEFAULT_MAX_RESULTS = 20
 DEFAULT_CONTEXT_CHARS = 80
@@ -55,7 +55,7 @@ def phrase_hits(searches: DataFrame, documents: DataFrame, versions: DataFrame)
     texts = with_computed(_searched_texts(searches, documents, versions), folded=_folded("text"))
     patterns = searches.where("query IS NOT NULL AND max_results > 0").withColumn("pattern", _pattern("query"))
     matched = with_computed(
-        patterns.join(texts, "document_id"),
+        with_text(patterns, texts, ["request_id"]),
         matches=F.slice(F.regexp_extract_all("folded", "pattern", F.lit(0)), 1, "max_results"),
         marked=F.regexp_replace("folded", F.col("pattern"), F.lit(f"{_HIT_MARK}$0")),
         text_length=F.length("text"),
@@ -85,7 +85,7 @@ def match_counts(searches: DataFrame, documents: DataFrame, versions: DataFrame)
     """How often each search matches in all, and whether `max_results` cuts its hits short."""
     texts = with_computed(_searched_texts(searches, documents, versions), text=searchable(non_empty("text")))
     outcome = first_that_applies(empty_query=F.isnull("query"), unreadable=F.isnull("text"), otherwise="ok")
-    counted = searches.join(texts, "document_id", "left").withColumns(
+    counted = with_text(searches, texts, ["request_id"]).withColumns(
         {"outcome": outcome, "total_matches": occurrences("text", searchable("query"))}
     )
     return counted.selectExpr(

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from clausegrid.functions.text import ColumnOrName, alphanumerics
 from clausegrid.operators.common.graphs import connected_sets
-from clausegrid.operators.common.hot_groups import has_hot_group, spread_join, task_count
+from clausegrid.operators.common.hot_groups import has_hot_group, spread_join
 from clausegrid.operators.common.keyed import first_per_key, splittable
+from clausegrid.operators.common.parallelism import task_count
 from clausegrid.operators.common.parsing import with_computed
 from clausegrid.sources.scratch import materialize
 
@@ -114,8 +115,8 @@ class _FormIndex:
         return self._sets.selectExpr("project_id", token, *details)
 
     def _candidates(self, smaller: DataFrame, larger: DataFrame, key: list[str]) -> DataFrame:
-        pairs = spread_join(larger, smaller, key, "form_b", _FORMS_PER_TASK).where(self._may_qualify())
-        return pairs.where("size_a < size_b OR size_a = size_b AND form_a < form_b")
+        pairs = spread_join(larger, smaller, key, item_id=["form_b"], items_per_task=_FORMS_PER_TASK)
+        return pairs.where(self._may_qualify()).where("size_a < size_b OR size_a = size_b AND form_a < form_b")
 
     def _scored(self, candidates: DataFrame) -> DataFrame:
         pairs = _on_both_sides(candidates.select("project_id", "form_a", "form_b").distinct(), self._sets, "tokens")

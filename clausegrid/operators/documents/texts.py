@@ -1,16 +1,20 @@
 """The text of stored files: PDFs through their extracted page items, Word files through their bytes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clausegrid.functions.lists import record
 from clausegrid.functions.pages import chat_style_text, pdf_pages, review_style_text
 from clausegrid.functions.text import joined, trim
-from clausegrid.operators.common.hot_groups import on_all_cores
+from clausegrid.operators.common.hot_groups import spread_join
+from clausegrid.operators.common.parallelism import on_all_cores
 from clausegrid.operators.common.parsing import with_computed
 from clausegrid.operators.documents.versions import VERSION_KEY, current_pointers
 from clausegrid.sources.word.reading import word_paragraphs, word_revisions, word_runs
 
+READINGS_PER_TASK = 2_000
 OUTLINE_LINES = 30
 OUTLINE_TITLE_CHARS = 100
 PAGES_WITHOUT_OUTLINE = 5
@@ -40,6 +44,15 @@ def current_texts(documents: DataFrame, versions: DataFrame, *document_columns:
     return version_texts(current_pointers(documents, *document_columns), versions)
 
 
+def with_text(rows: DataFrame, texts: DataFrame, row_id: Sequence[str], load: DataFrame | None = None) -> DataFrame:
+    """Left-join rows to the text that each will go through, by document and, if both sides have it, by version.
+
+    A document that many rows ask for is sent to several tasks. `load` is cheaper rows to count that by.
+    """
+    key = [name for name in VERSION_KEY if name in rows.columns and name in texts.columns]
+    return spread_join(rows, texts, key, item_id=row_id, items_per_task=READINGS_PER_TASK, how="left", load=load)
+
+
 def paged_texts(versions: DataFrame) -> DataFrame:
     """Each PDF's page count and its text in the chat style and the review style."""
     return versions.where(F.isnotnull("page_items")).select(

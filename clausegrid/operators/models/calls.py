@@ -4,7 +4,7 @@ import logging
 import time
 import uuid
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,8 +15,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clausegrid.operators.common.hot_groups import task_count
 from clausegrid.operators.common.keyed import splittable
+from clausegrid.operators.common.parallelism import task_count
 from clausegrid.sources.files import open_folder
 from clausegrid.sources.filesystem import Folder
 from clausegrid.sources.scratch import materialize
@@ -94,21 +94,17 @@ class _TaskReplies:
 
 
 def _call_all(model: Model, threads: int, run_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def call(request: dict[str, str]) -> str | None:
-        try:
-            return model(request["prompt"])
-        except Exception:
-            logging.getLogger(__name__).exception("The model failed on prompt %s", request["prompt_sha256"])
-            return None
-
-    replies = _TaskReplies(run_uri)
+    replies, pool = _TaskReplies(run_uri), ThreadPoolExecutor(threads)
     try:
-        with ThreadPoolExecutor(threads) as pool:
-            for batch in batches:
-                requests = [row for row in batch.to_pylist() if row["prompt_sha256"] not in replies.answered]
-                for request, reply in zip(requests, pool.map(call, requests)):
-                    if reply is not None:
-                        replies.add(request["prompt_sha256"], reply)
-                yield batch.select(["prompt_sha256"])
+        for batch in batches:
+            prompts = zip(batch["prompt_sha256"].to_pylist(), batch["prompt"].to_pylist())
+            calls = {pool.submit(model, prompt): key for key, prompt in prompts if key not in replies.answered}
+            for call in as_completed(calls):
+                if failure := call.exception():
+                    logging.getLogger(__name__).warning("The model failed on prompt %s: %r", calls[call], failure)
+                elif call.result() is not None:
+                    replies.add(calls[call], call.result())
+            yield batch.select(["prompt_sha256"])
     finally:
+        pool.shutdown(wait=False, cancel_futures=True)
         replies.save()

@@ -8,8 +8,8 @@ from clausegrid.functions.citations import BLOCK_END, BLOCK_START
 from clausegrid.functions.formats import FORMAT_HINTS, known_format
 from clausegrid.functions.lists import collect_in_order, lookup, record
 from clausegrid.functions.text import joined, non_empty, or_empty, trim
-from clausegrid.operators.common.keyed import named_by, splittable
-from clausegrid.operators.documents.texts import current_texts
+from clausegrid.operators.common.keyed import named_by
+from clausegrid.operators.documents.texts import current_texts, with_text
 from clausegrid.operators.reviews.grid import GRID_ROW
 from clausegrid.sources.scratch import materialize
 
@@ -39,11 +39,12 @@ Reply with JSON shaped like {"prompt": "..."} and nothing else.
 _TITLE_INSTRUCTIONS = "Reply with a title of a few words for the conversation that opens with the message below.\n"
 
 
-def with_document_text(rows: DataFrame, documents: DataFrame, versions: DataFrame) -> DataFrame:
-    """Add the `filename` and current `text` of each row's document; the text is empty if it cannot be read."""
-    texts = current_texts(named_by(documents, rows, "document_id"), versions).select("document_id", "review_text")
-    described = splittable(documents.select("document_id", "filename").join(texts, "document_id", "left"))
-    return rows.join(described.select("document_id", "filename", or_empty("review_text").alias("text")), "document_id")
+def with_document_text(tasks: DataFrame, task_id: str, documents: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add the `filename` and current `text` of each task's document; the text is empty if it cannot be read."""
+    texts = current_texts(named_by(documents, tasks, "document_id"), versions).select("document_id", "review_text")
+    named = tasks.join(documents.select("document_id", "filename"), "document_id")
+    described = with_text(named, texts, [task_id], load=tasks)
+    return described.withColumn("text", or_empty("review_text")).drop("review_text")
 
 
 def extraction_tasks(positions: DataFrame, documents: DataFrame, versions: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def extraction_tasks(positions: DataFrame, documents: DataFrame, versions: DataF
     tasks = positions.groupBy(*GRID_ROW).agg(
         asked["index"].alias("column_indexes"), F.array_join(asked["question"], "").alias("questions")
     )
-    return with_document_text(materialize(tasks), documents, versions)
+    return with_document_text(materialize(tasks), "review_id", documents, versions)
 
 
 def single_requests(tasks: DataFrame) -> DataFrame:

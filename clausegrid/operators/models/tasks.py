@@ -62,13 +62,14 @@ def answered_tasks(tasks: DataFrame, documents: DataFrame, versions: DataFrame,
     A failed call, or a document without text, gives a row with status error.
     """
     tasks = materialize(tasks)
-    parts = in_parts(with_document_text(tasks, documents, versions))
+    parts = in_parts(with_document_text(tasks, "task_id", documents, versions))
     replies = materialize(calls.with_replies(parts.select(*_ANSWER_KEY, question_prompt().alias("prompt"))))
 
     pieces = citation_pieces(block_citations(replies, *_ANSWER_KEY))
     texts = current_texts(named_by(documents, tasks, "document_id"), versions)
     checked = collect_in_order(F.struct("ref", "page", "quote", "verdict", "is_exact"), "entry_no", "piece_no")
-    evidence = located_quotes(pieces, texts, ["document_id"]).groupBy(*_ANSWER_KEY).agg(checked.alias("citations"))
+    located = located_quotes(pieces, texts, ["task_id"], load=tasks)
+    evidence = located.groupBy(*_ANSWER_KEY).agg(checked.alias("citations"))
 
     answers = tasks.join(replies.join(evidence, _ANSWER_KEY, "left"), ["task_id", "document_id"], "left")
     return answers.fillna(0, ["part_no"]).select(

@@ -9,6 +9,7 @@ from clausegrid.functions.text import SPACE, ColumnOrName, collapse_spaces, join
 from clausegrid.operators.common.keyed import named_by
 from clausegrid.operators.common.parsing import with_computed
 from clausegrid.operators.common.requests import REQUEST_ORDER, logged_requests
+from clausegrid.operators.documents.texts import with_text
 from clausegrid.operators.documents.versions import current_versions
 from clausegrid.sources.word.reading import word_editing_view
 
@@ -45,19 +46,14 @@ def anchored_edits(edits: DataFrame, files: DataFrame) -> DataFrame:
     """
     lines = F.when(F.size("paragraphs") > 0, F.array_join(F.transform("paragraphs", _normalised), "\n"))
     views = with_computed(files, view=word_editing_view("content")).select("document_id", "view.*")
-    # Texts can be far larger than the zipped files by which their size is estimated, so they are never broadcast.
-    views = views.withColumn("lines", lines).hint("merge")
     sought = {"needle": "find", "before": "context_before", "after": "context_after"}
     refusal = first_that_applies(
         no_file=F.isnull("paragraphs"),
         empty=F.expr("find = '' AND replace = ''"),
         no_context=F.expr("find = '' AND context_before = '' AND context_after = ''"),
     )
-    placed = (
-        edits.withColumns({name: _normalised(field) for name, field in sought.items()})
-        .join(views, "document_id", "left")
-        .withColumn("refusal", refusal)
-    )
+    needles = edits.withColumns({name: _normalised(field) for name, field in sought.items()})
+    placed = with_text(needles, views.withColumn("lines", lines), ["request_id"]).withColumn("refusal", refusal)
 
     match = F.coalesce(*(_only_match(tier, *contexts) for tier, contexts in _TIERS.items()))
     located = with_computed(placed, match=F.when(F.isnull("refusal"), match)).withColumns(

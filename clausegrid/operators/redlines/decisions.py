@@ -10,6 +10,7 @@ from clausegrid.operators.catalog.rights import Rights
 from clausegrid.operators.common.keyed import changed_rows, first_per_key, named_by, splittable, with_match
 from clausegrid.operators.common.parsing import with_computed
 from clausegrid.operators.common.requests import REQUEST_ORDER, logged_requests
+from clausegrid.operators.documents.texts import with_text
 from clausegrid.operators.documents.versions import current_versions
 from clausegrid.sources.schemas import EDIT_STATUSES
 from clausegrid.sources.word.reading import word_revisions
@@ -113,7 +114,7 @@ def located_changes(edits: DataFrame, documents: DataFrame, versions: DataFrame)
         "contains": lambda revision: F.contains(revision["text"], "text"),
     }
     found = (
-        sides.join(files, "document_id", "left")
+        with_text(sides, files, ["edit_id"], load=pending)
         .withColumn("revisions", F.expr("transform(revisions, revision -> IF(revision.kind = kind, revision, NULL))"))
         .withColumns({way: first_position("revisions", test) for way, test in tests.items()})
     )

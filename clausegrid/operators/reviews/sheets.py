@@ -13,7 +13,6 @@ from clausegrid.operators.reviews.answers import with_answers
 from clausegrid.operators.reviews.grid import GRID_ROW, POSITION, grid_columns, grid_rows, live_cells
 from clausegrid.sources.scratch import materialize
 
-MARKDOWN_ANSWER_CHARS = 400
 NOT_GENERATED = "(not yet generated)"
 
 _EVERY_POSITION = -1
@@ -44,15 +43,18 @@ def sheet_rows(reviews: DataFrame, cells: DataFrame, documents: DataFrame) -> Da
     return wide_rows(rows.select(*GRID_ROW, "filename"), reviews, cells, entry, "")
 
 
-def markdown_lines(reviews: DataFrame, cells: DataFrame, documents: DataFrame) -> DataFrame:
+def markdown_lines(
+    reviews: DataFrame, cells: DataFrame, documents: DataFrame, answer_chars: int | None = None
+) -> DataFrame:
     """Each grid as the lines (review_id, line_no, line) of a Markdown table that shows row and column positions.
 
-    Answers are shortened to keep the table readable; `grid_slices` gives them in full.
+    Answers are given in full unless `answer_chars` asks for a more compact table.
     """
     status, summary = F.col("status"), non_empty("summary")
-    opening = joined(F.substring(summary, 1, MARKDOWN_ANSWER_CHARS), "…")
-    shortened = F.when(F.length(summary) > MARKDOWN_ANSWER_CHARS, opening).otherwise(summary)
-    entry = F.when(status == "error", "(error)").when(~status.isin("pending", "generating"), shortened)
+    if answer_chars is not None:
+        opening = joined(F.substring(summary, 1, answer_chars), "…")
+        summary = F.when(F.length(summary) > answer_chars, opening).otherwise(summary)
+    entry = F.when(status == "error", "(error)").when(~status.isin("pending", "generating"), summary)
     row_heading = joined("Row ", F.col("row_position"), ": ", F.col("filename"))
     body = wide_rows(grid_rows(reviews, cells, documents), reviews, cells, entry, NOT_GENERATED).select(
         "review_id", F.expr("row_position + 2 AS line_no"), _markdown_line(row_heading, F.col("answers")).alias("line")

@@ -59,7 +59,7 @@ def snapshot_tables(
 def cascade_delete(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Carry out requested deletions across all dependent tables, and list the stored files to purge.
 
-    Reports each row that was deleted or lost a reference, and each file. The files themselves are not touched.
+    Reports each row that was deleted or lost a link, and each file. The files themselves are not touched.
     """
     job = Job(spark, "cascade_delete", input_dir, output_dir)
     catalog = {table: job.read(table) for table in deletion.CASCADES}
@@ -82,7 +82,7 @@ def move_into_folders(spark: SparkSession, input_dir: str, output_dir: str | Non
         schemas.DOCUMENTS: moves.moved_documents(job.documents, judged),
     }
     job.commit(upsert=moved, handled=judged)
-    return judged.select("request_id", "outcome", "parent_after")
+    return moves.with_parent_after(judged).select("request_id", "outcome", "parent_after")
 
 
 def patch_projects(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clausegrid.functions.markdown import markdown_of
-from clausegrid.operators.common.hot_groups import on_all_cores
+from clausegrid.operators.common.parallelism import on_all_cores
 from clausegrid.operators.documents import texts, versions
 from clausegrid.sources.schemas import HTML_PAGES
 from clausegrid.sources.tables import Tables

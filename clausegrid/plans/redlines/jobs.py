@@ -18,7 +18,7 @@ def redline_documents(
     Each applied edit becomes a pending row in the edit table; edit_outcomes tells why others were refused.
     """
     job = Job(spark, "redline_documents", input_dir, output_dir)
-    requested = requested_edits(job.new_requests)
+    requested = materialize(requested_edits(job.new_requests))
     files = materialize(editable_files(requested, job.documents, job.versions))
     planned = materialize(planned_edits(anchored_edits(requested, files)))
     redlined = saving.redlined_files(planned.where("outcome = 'applied'"), files, author)

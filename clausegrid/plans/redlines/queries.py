@@ -46,5 +46,5 @@ def edit_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _anchors(tables: Tables) -> DataFrame:
-    edits = requested_edits(tables.request_log)
+    edits = materialize(requested_edits(tables.request_log))
     return anchored_edits(edits, editable_files(edits, tables.documents, tables.versions))

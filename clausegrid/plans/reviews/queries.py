@@ -42,10 +42,10 @@ def slice_cells(spark: SparkSession, input_dir: str) -> DataFrame:
     return sheets.grid_slices(sheets.slice_requests(tables.request_log), tables.reviews, tables.cells, tables.documents)
 
 
-def review_markdown(spark: SparkSession, input_dir: str) -> DataFrame:
+def review_markdown(spark: SparkSession, input_dir: str, *, answer_chars: int | None = None) -> DataFrame:
     """Every review as the lines of a Markdown table with grid positions, for a model or a note to quote."""
     tables = Tables(spark, input_dir)
-    return sheets.markdown_lines(tables.reviews, tables.cells, tables.documents)
+    return sheets.markdown_lines(tables.reviews, tables.cells, tables.documents, answer_chars)
 
 
 def decode_cells(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from clausegrid.operators.catalog import directory
 from clausegrid.operators.chats.messages import document_chats
 from clausegrid.operators.documents import search, similarity
 from clausegrid.operators.documents.similarity import DEFAULT_THRESHOLD
+from clausegrid.sources.scratch import materialize
 from clausegrid.sources.tables import Tables
 
 DEFAULT_WATCH_LIST = (
@@ -23,13 +24,15 @@ DEFAULT_WATCH_LIST = (
 def find_in_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """The hits of each logged phrase search, found regardless of case and spacing, with their context."""
     tables = Tables(spark, input_dir)
-    return search.phrase_hits(search.find_requests(tables.request_log), tables.documents, tables.versions)
+    searches = materialize(search.find_requests(tables.request_log))
+    return search.phrase_hits(searches, tables.documents, tables.versions)
 
 
 def find_match_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """How often each logged phrase search matches in all, beyond the hits it returns."""
     tables = Tables(spark, input_dir)
-    return search.match_counts(search.find_requests(tables.request_log), tables.documents, tables.versions)
+    searches = materialize(search.find_requests(tables.request_log))
+    return search.match_counts(searches, tables.documents, tables.versions)
 
 
 def corpus_phrase_sweep(

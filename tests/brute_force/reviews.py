@@ -158,9 +158,11 @@ def export_reviews(world):
             yield review_id, document_id, world.documents[document_id].filename, headers, answers
 
 
-def review_markdown(world):
+def review_markdown(world, answer_chars=None):
     def entry(summary):
-        return "(error)" if summary is None else summary[:400] + "…" * (len(summary) > 400) or "(not yet generated)"
+        if not summary:
+            return "(error)" if summary is None else "(not yet generated)"
+        return summary if summary[:answer_chars] == summary else f"{summary[:answer_chars]}…"
 
     for review_id, review in world.reviews.items():
         rows, columns = world.grid(review)

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from clausegrid.operators.common import graphs, hot_groups
+from clausegrid.operators.common.keyed import splittable
+from clausegrid.plans.catalog.jobs import move_into_folders
 from clausegrid.plans.catalog.queries import folder_paths
 from clausegrid.plans.search.queries import filename_families, similar_filenames
 from clausegrid.sources.schemas import DOCUMENTS, FOLDERS
@@ -17,11 +19,12 @@ from tests.support.compare import assert_same_rows, rows_of, tuples
 from tests.support.runs import Runs
 
 SPLITTING_PLANS = (
+    "audit_cell_quotes",
     "build_chat_context",
     "filename_families",
+    "find_in_documents",
     "folder_paths",
     "grid_positions",
-    "move_into_folders",
     "plan_edits",
     "rename_documents",
     "search_directory",
@@ -51,6 +54,12 @@ def test_plan_gives_the_same_rows_when_groups_are_split(odd, split_runs, name):
     assert_same_rows(tuples(split_runs.table(name)), tuples(odd.table(name)))
 
 
+def test_folder_moves_replayed_in_lanes_and_stretches_have_the_same_outcomes(spark, odd):
+    session = spark.newSession()
+    session.conf.set(hot_groups.MAX_GROUP_ROWS_SETTING, "8")
+    assert_same_rows(rows_of(move_into_folders(session, odd.input_dir)), tuples(odd.table("move_into_folders")))
+
+
 def test_running_values_carry_across_slices_and_null_groups(splitting):
     dice = random.Random(1)
     rows = [(dice.choice(["hot", "hot", None, f"cold{n}"]), n, dice.choice([None] * 9 + [n])) for n in range(400)]
@@ -76,6 +85,18 @@ def test_a_hot_group_is_ranked_by_several_tasks(splitting):
     assert max(highest for *_, highest in per_task) == 4000
 
 
+def test_a_join_back_to_per_key_totals_is_split_at_its_hot_key(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = session.range(20_000, numPartitions=4).selectExpr("id", "IF(id % 10 = 0, id, 1) AS key")
+    joined = rows.join(splittable(rows.groupBy("key").count()), "key")
+    assert len(joined.collect()) == 20_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_long_chains_end_and_loops_do_not(spark):
     links = [(f"n{n}", f"n{n + 1}") for n in range(300)] + [("a", "b"), ("b", "c"), ("c", "b"), ("self", "self")]
     ends = dict(rows_of(graphs.chain_ends(spark.createDataFrame(links, "node string, next string"))))
