@@ -67,7 +67,7 @@ def cascade_delete(spark: SparkSession, input_dir: str, output_dir: str | None =
     doomed = deletion.doomed_things(requests.where("outcome = 'deleted'").select("kind", "id"), catalog)
     job.commit(
         replace={table: deletion.surviving_rows(doomed, table, rows) for table, rows in catalog.items()},
-        upsert={schemas.FILES_TO_PURGE: deletion.files_to_purge(doomed, job.versions)},
+        insert={schemas.FILES_TO_PURGE: deletion.files_to_purge(doomed, job.versions)},
         handled=requests,
     )
     return deletion.deletion_effects(doomed, catalog)
@@ -134,7 +134,7 @@ def ensure_profiles(spark: SparkSession, input_dir: str, output_dir: str | None
     """Give every user who has made a request a profile, leaving existing ones as they are."""
     job = Job(spark, "ensure_profiles", input_dir, output_dir)
     requesters = materialize(profiles.requester_profiles(job.request_log, job.profiles))
-    job.commit(upsert={schemas.PROFILES: requesters.where("is_new")})
+    job.commit(insert={schemas.PROFILES: requesters.where("is_new")})
     return requesters.select("user_id", "is_new", "tier", "first_request_at", "credits_reset_date")
 
 

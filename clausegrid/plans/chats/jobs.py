@@ -27,7 +27,7 @@ def answer_chats(spark: SparkSession, input_dir: str, output_dir: str | None = N
     recorded, labelled = run_together(spark, lambda: materialize(unstored), lambda: all_labels(job))
     complete = recorded.where("is_complete")
     added = materialize(turns.assistant_messages(complete, citations.resolved_citations(complete, labelled)))
-    job.commit(upsert={MESSAGES: added}, replace={BROKEN_TURNS: turns.broken_turns(recorded)})
+    job.commit(insert={MESSAGES: added}, replace={BROKEN_TURNS: turns.broken_turns(recorded)})
 
     report = citations.with_citation_block(added).withColumn("block_entries", size_or_zero("block"))
     return report.join(turns.turn_numbers(added, job.messages), "stream_id").select(
@@ -45,7 +45,7 @@ def answer_review_chats(spark: SparkSession, input_dir: str, output_dir: str | N
         lambda: grid_rows(job.reviews, job.cells, job.documents),
     )
     cited = materialize(citations.grid_citations(complete, grid_columns(job.reviews), rows))
-    job.commit(upsert={MESSAGES: turns.assistant_messages(complete, cited)})
+    job.commit(insert={MESSAGES: turns.assistant_messages(complete, cited)})
     return cited.drop("annotation")
 
 

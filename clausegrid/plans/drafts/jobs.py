@@ -14,6 +14,6 @@ def generate_drafts(spark: SparkSession, input_dir: str, output_dir: str | None
     job = Job(spark, "generate_drafts", input_dir, output_dir)
     drafts = materialize(judge_drafts(requested_drafts(job.new_requests)))
     added = materialize(drafted_documents(drafts.where("outcome = 'created'")))
-    job.commit(upsert={DOCUMENTS: added, VERSIONS: added}, files=added, handled=drafts)
+    job.commit(insert={DOCUMENTS: added, VERSIONS: added}, files=added, handled=drafts)
     contents = ("filename", "title_text", "landscape", "page_breaks", "table_count", "body_lines")
     return drafts.select("request_id", "outcome").join(added.select("request_id", *contents), "request_id", "left")

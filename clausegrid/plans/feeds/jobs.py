@@ -30,7 +30,7 @@ def stream_review(
         rows = grid.readable_rows(job.reviews, cells, documents, job.rights)
         unfinished = grid.positions_of(rows, job.reviews, grid.live_cells(cells)).where("NOT finished")
         answered = answered_positions(job, unfinished, documents, model)
-        job.commit(upsert={schemas.CELLS: answered, schemas.REVIEWED_ARRIVALS: row_outcomes(answered)})
+        job.commit(upsert={schemas.CELLS: answered}, insert={schemas.REVIEWED_ARRIVALS: row_outcomes(answered)})
 
     feed = Feed(spark, "stream_review", input_dir, output_dir)
     feed.for_each_batch(feed.source(schemas.DOCUMENTS), review)

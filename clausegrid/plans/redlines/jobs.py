@@ -24,13 +24,12 @@ def redline_documents(
     redlined = saving.redlined_files(planned.where("outcome = 'applied'"), files, author)
     added = materialize(saving.redlined_versions(redlined, job.documents, job.versions))
     edits = saving.recorded_edits(planned, added)
-    changes = {
-        VERSIONS: added,
-        DOCUMENTS: saving.redlined_documents(job.documents, added),
-        EDITS: edits.where("outcome = 'applied'"),
-        EDIT_OUTCOMES: edits,
-    }
-    job.commit(upsert=changes, files=added, handled=saving.edit_request_outcomes(edits))
+    job.commit(
+        insert={VERSIONS: added, EDITS: edits.where("outcome = 'applied'"), EDIT_OUTCOMES: edits},
+        upsert={DOCUMENTS: saving.redlined_documents(job.documents, added)},
+        files=added,
+        handled=saving.edit_request_outcomes(edits),
+    )
     return added.select("document_id", "version_number", "display_name", "applied", "new_text")
 
 

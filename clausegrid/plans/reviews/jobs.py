@@ -153,5 +153,5 @@ def model_column_prompts(
 def _commit_new_reviews(job: Job, requests: DataFrame) -> DataFrame:
     reviews = requests.where("outcome = 'created'")
     cells = setup.empty_grids(reviews)
-    job.commit(upsert={REVIEWS: reviews, CELLS: cells}, handled=requests)
+    job.commit(insert={REVIEWS: reviews, CELLS: cells}, handled=requests)
     return cells

@@ -1,6 +1,6 @@
 """One run of a job: the tables it reads and the all-or-nothing write of its results."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +11,14 @@ from clausegrid.operators.common.keyed import upsert_rows
 from clausegrid.sources.files import write_files
 from clausegrid.sources.schemas import REQUEST_OUTCOMES, Table
 from clausegrid.sources.scratch import run_together, scratch_folder
-from clausegrid.sources.tables import COMMIT_MARKER, Tables
+from clausegrid.sources.tables import ADDED, CHANGED, COMMIT_MARKER, WHOLE, Tables
 
-# A table with this many layers of changes is written whole again, which keeps reading it cheap.
+# A table with this many layers is written whole again, which keeps reading it cheap.
 MAX_LAYERS = 16
 
+# The kind of layer to write, and its rows.
+Layer = tuple[str, DataFrame]
+
 
 class Job(Tables):
     """Tables for a job that writes to `output_dir`, which may be the input location itself.
@@ -49,6 +52,7 @@ class Job(Tables):
     def commit(
         self,
         *,
+        insert: Mapping[Table, DataFrame] | None = None,
         upsert: Mapping[Table, DataFrame] | None = None,
         replace: Mapping[Table, DataFrame] | None = None,
         handled: DataFrame | None = None,
@@ -57,17 +61,18 @@ class Job(Tables):
     ) -> Tables:
         """Write all results side by side, make them visible together, and return the new tables.
 
-        `upsert` rows replace those with their key or are added; `replace` gives whole tables. Columns that
-        the rows lack are null. `handled` (request_id, outcome) records what became of each request. `files`
-        go to the location's file store and `exports` into the commit's own folder; both have the columns
-        storage_path and content.
+        Rows to `insert` are added unless their key exists. Rows to `upsert` take the place of any with their key.
+        `replace` gives whole tables. Columns that the rows lack are null.
+
+        `handled` (request_id, outcome) records what became of each request. `files` go to the location's file
+        store and `exports` into the commit's own folder; both have the columns storage_path and content.
         """
         folder = self._next_folder()
-        upsert = dict(upsert or {})
+        insert = dict(insert or {})
         if handled is not None:
-            upsert[REQUEST_OUTCOMES] = handled.select("request_id", F.lit(self.name).alias("job"), "outcome")
-        writes = [partial(self._upsert, folder, table, rows) for table, rows in upsert.items()]
-        writes += [partial(self._replace, folder, table, rows) for table, rows in (replace or {}).items()]
+            insert[REQUEST_OUTCOMES] = handled.select("request_id", F.lit(self.name).alias("job"), "outcome")
+        ways = ((self._inserted, insert), (self._upserted, upsert or {}), (self._replaced, replace or {}))
+        writes = [partial(self._write, folder, way, *change) for way, changes in ways for change in changes.items()]
         if files is not None:
             writes.append(partial(write_files, files, f"{self.output.uri}/files"))
         if exports is not None:
@@ -80,18 +85,28 @@ class Job(Tables):
         taken = [int(path.removeprefix("commits/").partition("-")[0]) for path in self.output.find("commits/*-*")]
         return f"commits/{max(taken, default=0) + 1:08d}-{self.name}"
 
-    def _replace(self, folder: str, table: Table, rows: DataFrame) -> None:
-        conform(rows, table).write.parquet(f"{self.output.path}/{folder}/{table.name}.parquet")
-
-    def _upsert(self, folder: str, table: Table, rows: DataFrame) -> None:
-        """Write just the changes if the output location holds the table already, else all of it."""
-        changes = conform(rows, table)
-        if 0 < len(self.output.layers(table)) < MAX_LAYERS:
-            changes.write.parquet(f"{self.output.path}/{folder}/{table.name}.changes.parquet")
-        elif self.has(table):
-            self._replace(folder, table, upsert_rows(self.read(table), changes, table.key))
-        else:
-            self._replace(folder, table, changes)
+    def _write(self, folder: str, way: Callable[[Table, DataFrame], Layer], table: Table, rows: DataFrame) -> None:
+        kind, layer = way(table, conform(rows, table))
+        conform(layer, table).write.parquet(f"{self.output.path}/{folder}/{table.name}{kind}")
+
+    def _inserted(self, table: Table, rows: DataFrame) -> Layer:
+        if not self.has(table):
+            return WHOLE, rows
+        stored = self.read(table)
+        absent = rows.join(stored.select(*table.key), list(table.key), "left_anti")
+        return (ADDED, absent) if self._takes_a_layer(table) else (WHOLE, stored.unionByName(absent))
+
+    def _upserted(self, table: Table, rows: DataFrame) -> Layer:
+        if self._takes_a_layer(table):
+            return CHANGED, rows
+        return WHOLE, upsert_rows(self.read(table), rows, table.key) if self.has(table) else rows
+
+    def _replaced(self, _: Table, rows: DataFrame) -> Layer:
+        return WHOLE, rows
+
+    def _takes_a_layer(self, table: Table) -> bool:
+        """Only the difference is written if the output location holds the table already; else all of it is."""
+        return 0 < len(self.output.layers(table)) < MAX_LAYERS
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:

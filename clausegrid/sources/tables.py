@@ -2,28 +2,31 @@
 
 A location is a folder of Parquet tables plus whatever jobs have committed to it since:
 
-    <table>.parquet                                the table as first loaded
-    commits/<number>-<job>/<table>.parquet         a whole new copy
-    commits/<number>-<job>/<table>.changes.parquet rows that replace, by key, or add to the table before
-    commits/<number>-<job>/_COMMITTED              written last; a folder without it is ignored
-    files/<storage key>                            stored files
+    <table>.parquet                                 the table as first loaded
+    commits/<number>-<job>/<table>.parquet          a whole new copy
+    commits/<number>-<job>/<table>.added.parquet    rows with new keys
+    commits/<number>-<job>/<table>.changed.parquet  rows that take the place of any with their key
+    commits/<number>-<job>/_COMMITTED               written last; a folder without it is ignored
+    files/<storage key>                             stored files
 
 Tables are never overwritten, so a job that stops halfway leaves every table as it was.
 """
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clausegrid.operators.catalog.rights import Rights
-from clausegrid.operators.common.keyed import last_per_key, upsert_rows
 from clausegrid.session import apply_runtime_defaults
 from clausegrid.sources import schemas
 from clausegrid.sources.filesystem import Folder
 from clausegrid.sources.schemas import Table
 
 COMMIT_MARKER = "_COMMITTED"
+WHOLE, ADDED, CHANGED = ".parquet", ".added.parquet", ".changed.parquet"
+# Up to this many changed keys are broadcast, which spares the table itself a shuffle.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 class Location(Folder):
@@ -36,14 +39,14 @@ class Location(Folder):
         self._committed = [(folder, name) for folder, _, name in entries if folder in self.commits]
 
     def layers(self, table: Table) -> list[str]:
-        """The newest whole copy of a table, then the changes made to it; empty if it is not here."""
-        whole, changes = f"{table.name}.parquet", []
+        """The newest whole copy of a table, then what was added to it and changed; empty if it is not here."""
+        later = []
         for folder, name in reversed(self._committed):
-            if name == whole:
-                return [f"{self.path}/{folder}/{name}", *changes]
-            if name == f"{table.name}.changes.parquet":
-                changes.append(f"{self.path}/{folder}/{name}")
-        return [f"{self.path}/{whole}", *changes] if self.find(whole) else []
+            if name == table.name + WHOLE:
+                return [f"{self.path}/{folder}/{name}", *later]
+            if name in (table.name + ADDED, table.name + CHANGED):
+                later.append(f"{self.path}/{folder}/{name}")
+        return [f"{self.path}/{table.name}{WHOLE}", *later] if self.find(table.name + WHOLE) else []
 
 
 def _table(table: Table) -> cached_property:
@@ -84,14 +87,20 @@ class Tables:
         if not layers:
             searched = ", ".join(location.path for location in self.locations)
             raise FileNotFoundError(f"No table {table.name} in {searched}")
-        whole, *changes = layers
-        rows = self.spark.read.schema(table.schema).parquet(whole)
-        if not changes:
-            return rows
-        changed = self.spark.read.schema(table.schema).parquet(*changes)
-        # Commit folders are numbered, so the greatest path holds a key's newest row.
-        newest = last_per_key(changed.withColumn("_file", F.col("_metadata.file_path")), table.key, ["_file"])
-        return upsert_rows(rows, newest.drop("_file"), table.key)
+        changes = [path for path in layers if path.endswith(CHANGED)]
+        rows = self.spark.read.schema(table.schema).parquet(*(path for path in layers if path not in changes))
+        return self._with_changes(rows, table, changes) if changes else rows
+
+    def _with_changes(self, rows: DataFrame, table: Table, paths: list[str]) -> DataFrame:
+        changed = self.spark.read.schema(table.schema).parquet(*paths)
+        keys = changed.select(*table.key)
+        if keys.count() <= MAX_BROADCAST_KEYS:
+            keys = F.broadcast(keys)
+        if len(paths) > 1:
+            # A key has at most one row per commit, and commit folders are numbered.
+            by_age = Window.partitionBy(*table.key).orderBy(F.desc("_metadata.file_path"))
+            changed = changed.withColumn("_age", F.row_number().over(by_age)).where("_age = 1").drop("_age")
+        return changed.unionByName(rows.join(keys, list(table.key), "left_anti"))
 
     def _layers(self, table: Table) -> list[str]:
         return next(filter(None, (location.layers(table) for location in self.locations)), [])

@@ -40,6 +40,14 @@ def test_first_write_holds_the_whole_table_and_later_ones_only_changes(spark, pr
     assert names_in(Tables(spark, projects)) == {"a": "first", "b": "second"}
 
 
+def test_inserting_leaves_existing_rows_alone_and_added_rows_can_change_later(spark, projects):
+    rows = spark.createDataFrame([("a", "ignored"), ("c", "new"), ("d", "new")], "project_id string, name string")
+    inserted = Job(spark, "insert", projects, projects).commit(insert={PROJECTS: rows})
+    assert names_in(inserted) == {"a": "first", "b": "second", "c": "new", "d": "new"}
+    renamed = rename(spark, projects, projects, c="renamed")
+    assert rows_of(renamed.projects, "name") == [("first",), ("new",), ("renamed",), ("second",)]
+
+
 def test_a_job_in_place_writes_changes_until_there_are_too_many_layers(spark, projects, monkeypatch):
     monkeypatch.setattr(job_module, "MAX_LAYERS", 3)
     layers = []
