@@ -12,7 +12,7 @@ from pathlib import Path
 from types import UnionType
 
 from clausegrid.operators.models.calls import Model
-from clausegrid.plans.directory import all_plans
+from clausegrid.plans.registry import all_plans
 from clausegrid.session import build_session
 
 

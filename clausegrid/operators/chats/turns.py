@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clausegrid.functions.citations import before_block
 from clausegrid.functions.ids import stable_id
 from clausegrid.functions.json_values import json_array_text
-from clausegrid.functions.lists import collect_in_order, record
+from clausegrid.functions.lists import collect_in_order
 from clausegrid.operators.common.hot_groups import with_rank
 from clausegrid.operators.common.keyed import splittable
 from clausegrid.operators.common.parsing import with_computed
@@ -26,7 +26,8 @@ TEXT_BLOCKS = {"content_delta": "content", "reasoning_delta": "reasoning"}
 
 def recorded_turns(events: DataFrame, chats: DataFrame) -> DataFrame:
     """The assembled chat streams of the given chats, each with its chat's columns and its future `message_id`."""
-    streams = assembled_streams(events, stream_heads(events, "chat"), "chat_id", details=("filename", "query"))
+    details = ("event_type", "IF(event_type = 'reasoning_delta', text, NULL) AS thought", "filename", "query")
+    streams = assembled_streams(events, stream_heads(events, "chat"), "chat_id", details)
     turns = streams.drop("document_id", "column_index").join(splittable(chats), "chat_id")
     return turns.withColumn("message_id", stable_id("assistant message", "stream_id"))
 
@@ -43,22 +44,27 @@ def broken_turns(turns: DataFrame) -> DataFrame:
 
 
 def turn_contents(turns: DataFrame) -> DataFrame:
-    """What each turn says and does: its visible `answer`, `reasoning`, `tool_calls` and stored JSON `content`."""
-    blocks = _with_visible_text(_merged_chunks(turns)).withColumn(
-        "thought", F.expr("IF(event_type = 'reasoning_delta', text, NULL)")
-    )
-    stored = F.expr(
-        f"""CASE WHEN visible <> '' THEN to_json(struct('content' AS type, visible AS text))
-                 WHEN thought <> '' THEN to_json(struct('reasoning' AS type, text))
-                 WHEN event_type IN {tuple(TOOL_COMPLETIONS.values())}
-                 THEN to_json(struct(event_type AS type, filename, query)) END"""
+    """What each turn says and does: its visible `answer`, `reasoning`, `tool_calls` and stored JSON `content`.
+
+    Each tool call begins a new segment. Everything from a segment's citation block onward is hidden, even if the
+    tag spans several blocks of prose.
+    """
+    visible = "left(block.prose, visible_chars - block.earlier_chars)"
+    stored = f"""transform(blocks, block -> CASE
+        WHEN {visible} <> '' THEN to_json(struct('content' AS type, {visible} AS text))
+        WHEN block.thought <> '' THEN to_json(struct('reasoning' AS type, block.thought AS text))
+        WHEN block.event_type IN {tuple(TOOL_COMPLETIONS.values())}
+        THEN to_json(struct(block.event_type AS type, block.filename AS filename, block.query AS query)) END)"""
+    segments = _segments(_merged_chunks(turns)).withColumn("answer", before_block(F.array_join("blocks.prose", "")))
+    segments = with_computed(segments, visible_chars=F.length("answer")).withColumns(
+        {"reasoning": F.array_join("blocks.thought", ""), "stored": F.expr(stored)}
     )
-    parts = collect_in_order(record(visible="visible", thought="thought", stored=stored), "block_no")
-    return blocks.groupBy("stream_id").agg(
-        F.array_join(parts["visible"], "").alias("answer"),
-        F.array_join(parts["thought"], "").alias("reasoning"),
+    parts = collect_in_order(F.struct("answer", "reasoning", "stored"), "segment")
+    return segments.groupBy("stream_id").agg(
+        F.array_join(parts["answer"], "").alias("answer"),
+        F.array_join(parts["reasoning"], "").alias("reasoning"),
         F.max("segment").cast("int").alias("tool_calls"),
-        json_array_text(parts["stored"]).alias("content"),
+        json_array_text(F.flatten(parts["stored"])).alias("content"),
     )
 
 
@@ -89,24 +95,25 @@ def _merged_chunks(turns: DataFrame) -> DataFrame:
         f"""array_compact(transform(events, (event, n) -> IF(
             event.event_type IN {tuple(TEXT_BLOCKS)} AND event.event_type = get(events, n - 1).event_type, NULL, n)))"""
     )
-    blocks = """inline(transform(starts, (start, n) -> named_struct(
+    stretch = "slice(events, start + 1, coalesce(get(starts, n + 1), size(events)) - start)"
+    blocks = f"""inline(transform(starts, (start, n) -> named_struct(
         'block_no', n,
         'event_type', events[start].event_type,
         'filename', events[start].filename,
         'query', events[start].query,
-        'text', array_join(slice(events, start + 1, coalesce(get(starts, n + 1), size(events)) - start).text, ''))))"""
+        'prose', array_join({stretch}.chunk, ''),
+        'thought', array_join({stretch}.thought, ''))))"""
     return with_computed(turns.select("stream_id", "events"), starts=starts).selectExpr("stream_id", blocks)
 
 
-def _with_visible_text(blocks: DataFrame) -> DataFrame:
-    """Add each block's `segment`, which a tool call begins, and its `visible` prose.
-
-    Everything from a segment's citation block onward is hidden, even if the tag spans several blocks.
-    """
-    is_call, prose = F.expr("event_type = 'tool_call_start'"), F.expr("IF(event_type = 'content_delta', text, '')")
+def _segments(blocks: DataFrame) -> DataFrame:
+    """The `blocks` of each segment in order, each knowing how much of the segment's prose precedes it."""
     turn = Window.partitionBy("stream_id").orderBy("block_no")
     segment = Window.partitionBy("stream_id", "segment").orderBy("block_no")
-    whole = F.collect_list(prose).over(segment.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    earlier = F.sum(F.length(prose)).over(segment) - F.length(prose)
-    visible = F.left(prose, (F.length(before_block(F.array_join(whole, ""))) - earlier).cast("int"))
-    return blocks.withColumn("segment", F.count_if(is_call).over(turn)).withColumn("visible", visible)
+    block = F.struct("event_type", "prose", "thought", "filename", "query", "earlier_chars")
+    return (
+        blocks.withColumn("segment", F.count_if(F.col("event_type") == "tool_call_start").over(turn))
+        .withColumn("earlier_chars", F.sum(F.length("prose")).over(segment).cast("int") - F.length("prose"))
+        .groupBy("stream_id", "segment")
+        .agg(collect_in_order(block, "block_no").alias("blocks"))
+    )

@@ -4,6 +4,8 @@ A stream's events are its distinct rows in `seq` order, from 0 up to the first m
 subject are those of row 0, without which there is no stream.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +13,9 @@ from clausegrid.operators.common.parsing import with_computed
 
 
 def stream_heads(events: DataFrame, channel: str) -> DataFrame:
-    """Row 0 of each stream on a channel, possibly repeated."""
-    return events.where((F.col("seq") == 0) & (F.col("channel") == channel))
+    """The id and subject of each stream on a channel, possibly repeated."""
+    first_rows = events.where((F.col("seq") == 0) & (F.col("channel") == channel))
+    return first_rows.select("stream_id", "target_id", "document_id", "column_index")
 
 
 def latest_attempts(heads: DataFrame, *subject: str) -> DataFrame:
@@ -20,28 +23,33 @@ def latest_attempts(heads: DataFrame, *subject: str) -> DataFrame:
     return heads.groupBy("target_id", *subject).agg(F.max("stream_id").alias("stream_id"))
 
 
-def assembled_streams(events: DataFrame, wanted: DataFrame, target: str, details: tuple[str, ...] = ()) -> DataFrame:
+def assembled_streams(events: DataFrame, wanted: DataFrame, target: str, details: Sequence[str] = ()) -> DataFrame:
     """One row per wanted stream: its subject, `started_at`, its `events` and the `reply` their chunks make.
 
-    It `is_complete` if it reached its end and `is_closed` if it ended or failed. Each event has event_type, text
-    and the named `details`. Only wanted streams are gathered, and a stream is one reply, so it fits in a row.
+    It `is_complete` if it reached its end and `is_closed` if it ended or failed. Each event has its `chunk` of the
+    reply and the `details`, which are SQL expressions. Only wanted streams are gathered, repeats are dropped before
+    the shuffle, and a stream is one model reply, so it fits in a row.
     """
-    head = F.struct(F.col("target_id").alias(target), "document_id", "column_index", F.col("ts").alias("started_at"))
+    head = f"struct(target_id AS {target}, document_id, column_index, ts AS started_at)"
+    event = ", ".join(("seq", "IF(event_type = 'content_delta', text, NULL) AS chunk", *details))
     gathered = (
         events.where("seq >= 0")
         .join(wanted.select("stream_id"), "stream_id", "left_semi")
         .groupBy("stream_id")
         .agg(
-            F.any_value(F.when(F.col("seq") == 0, head), True).alias("head"),
-            F.collect_set(F.struct("seq", "event_type", "text", *details)).alias("events"),
+            F.expr(f"any_value(IF(seq = 0, {head}, NULL), true) AS head"),
+            F.expr(f"sort_array(collect_set(struct({event}))) AS found"),
+            F.expr("min(IF(event_type = 'end', seq, NULL)) AS end_seq"),
+            F.expr("min(IF(event_type IN ('end', 'error'), seq, NULL)) AS closing_seq"),
         )
     )
-    in_sequence = with_computed(gathered, events=F.expr("filter(sort_array(events), (event, n) -> event.seq = n)"))
-    return in_sequence.selectExpr(
+    has_no_gap = "element_at(found, -1).seq = size(found) - 1"
+    in_sequence = F.expr(f"IF({has_no_gap}, found, filter(found, (event, n) -> event.seq = n))")
+    return with_computed(gathered, events=in_sequence).selectExpr(
         "stream_id",
         "head.*",
         "events",
-        "array_join(filter(events, event -> event.event_type = 'content_delta').text, '') AS reply",
-        "array_contains(events.event_type, 'end') AS is_complete",
-        "arrays_overlap(events.event_type, array('end', 'error')) AS is_closed",
+        "array_join(events.chunk, '') AS reply",
+        "(end_seq < size(events)) IS TRUE AS is_complete",
+        "(closing_seq < size(events)) IS TRUE AS is_closed",
     )

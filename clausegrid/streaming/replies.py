@@ -1,4 +1,4 @@
-"""Following model replies as they are streamed."""
+"""Following model replies as they are streamed. Given a table of events, each operator gives its final rows."""
 
 from collections.abc import Iterable
 from dataclasses import dataclass, field

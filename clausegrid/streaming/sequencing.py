@@ -54,50 +54,73 @@ class _Progress:
         return released
 
 
+class _Bucket:
+    """The progress of a few neighbouring streams, of which only those on one channel are followed."""
+
+    def __init__(self, channel: str, saved: str = "[]", latest_ms: int = 0):
+        self._channel, self.latest_ms = channel, latest_ms
+        self._streams = defaultdict(_Progress, {key: _Progress(**fields) for key, fields in json.loads(saved)})
+        self._arrived = defaultdict(set)
+
+    def receive(self, batch: pd.DataFrame) -> None:
+        self.latest_ms = max(self.latest_ms, int(batch["ts_ms"].max()))
+        heads = batch[batch["seq"] == 0]
+        for stream_id, head in zip(heads["stream_id"].tolist(), heads["head"]):
+            self._streams[stream_id].head = json.loads(head)
+        followed = batch[~batch["stream_id"].isin(self._other_streams())]
+        events = zip(*(followed[name].tolist() for name in Event._fields))
+        for stream_id, event in zip(followed["stream_id"].tolist(), events):
+            self._arrived[stream_id].add(event)
+
+    def advance(self, fold_type: type[Fold]) -> Iterator[tuple]:
+        for stream_id in self._other_streams():
+            self._streams[stream_id].waiting = []
+            self._arrived.pop(stream_id, None)
+        for stream_id, arrived in self._arrived.items():
+            stream = self._streams[stream_id]
+            if released := stream.release(arrived):
+                fold = fold_type(**stream.fold)
+                yield from ((stream_id, *stream.head[1:], *row) for row in fold.feed(released))
+                stream.fold = vars(fold)
+
+    def saved(self) -> tuple[str, int]:
+        return json.dumps([(stream_id, vars(stream)) for stream_id, stream in self._streams.items()]), self.latest_ms
+
+    def _other_streams(self) -> list[int]:
+        return [key for key, stream in self._streams.items() if stream.head and stream.head[0] != self._channel]
+
+
 def folded_streams(
     events: DataFrame, channel: str, fold_type: type[Fold], output_mode: str, max_delay: timedelta | None = None
 ) -> DataFrame:
     """The rows that a fold makes of each stream on a channel, after its stream_id, target_id and document_id.
 
-    Without `max_delay`, lateness never matters and every stream leaves a small state behind. With it, later
-    rows are ignored and streams are forgotten once they have been idle that long, which bounds the state.
+    The events may be a stream or a table. Without `max_delay`, lateness never matters and every stream leaves a
+    small state behind. With it, later rows are ignored and idle streams are forgotten, which bounds the state.
     """
     output = StructType.fromDDL(f"stream_id bigint, target_id string, document_id string, {fold_type.OUTPUT}")
 
+    def folded(bucket: _Bucket, batches: Iterable[pd.DataFrame]) -> pd.DataFrame:
+        for batch in batches:
+            bucket.receive(batch)
+        return pd.DataFrame(list(bucket.advance(fold_type)), columns=output.names, dtype=object)
+
     def advance(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        saved, latest_ms = state.get if state.exists else ("[]", 0)
-        streams = defaultdict(_Progress, {stream_id: _Progress(**fields) for stream_id, fields in json.loads(saved)})
-        arrivals = defaultdict(set)
-        for batch in batches:
-            latest_ms = max(latest_ms, int(batch["ts_ms"].max()))
-            arrived = zip(*(batch[name].tolist() for name in Event._fields))
-            for stream_id, head, event in zip(batch["stream_id"].tolist(), batch["head"].tolist(), arrived):
-                arrivals[stream_id].add(event)
-                if head:
-                    streams[stream_id].head = json.loads(head)
-
-        rows = []
-        for stream_id, arrived in arrivals.items():
-            stream = streams[stream_id]
-            if stream.head and stream.head[0] != channel:
-                stream.waiting = []
-            elif released := stream.release(arrived):
-                fold = fold_type(**stream.fold)
-                rows += [(stream_id, *stream.head[1:], *row) for row in fold.feed(released)]
-                stream.fold = vars(fold)
-
-        state.update((json.dumps([(stream_id, vars(stream)) for stream_id, stream in streams.items()]), latest_ms))
+        bucket = _Bucket(channel, *state.get) if state.exists else _Bucket(channel)
+        rows = folded(bucket, batches)
+        state.update(bucket.saved())
         if max_delay:
-            idle_from = max(latest_ms, state.getCurrentWatermarkMs())
+            idle_from = max(bucket.latest_ms, state.getCurrentWatermarkMs())
             state.setTimeoutTimestamp(idle_from + max_delay // timedelta(milliseconds=1))
-        if rows:
-            yield pd.DataFrame(rows, columns=output.names, dtype=object)
+        yield rows
 
+    buckets = _slimmed(with_max_delay(events, max_delay), is_timed=bool(max_delay)).groupBy("bucket")
+    if not events.isStreaming:
+        return buckets.applyInPandas(lambda batch: folded(_Bucket(channel), [batch]), output)
     timeout = GroupStateTimeout.EventTimeTimeout if max_delay else GroupStateTimeout.NoTimeout
-    buckets = _slimmed(with_max_delay(events, max_delay)).groupBy("bucket")
     return buckets.applyInPandasWithState(advance, output, "streams string, latest_ms bigint", output_mode, timeout)
 
 
@@ -106,8 +129,9 @@ def with_max_delay(rows: DataFrame, max_delay: timedelta | None) -> DataFrame:
     return rows.withWatermark("ts", f"{max_delay.total_seconds():.0f} seconds") if max_delay else rows
 
 
-def _slimmed(events: DataFrame) -> DataFrame:
+def _slimmed(events: DataFrame, is_timed: bool) -> DataFrame:
     """Only what folds need. Grid feeds, the one kind of stream that is not a bounded reply, are left out."""
+    times = ("ts", F.unix_millis("ts").alias("ts_ms")) if is_timed else (F.lit(0).alias("ts_ms"),)
     return events.where("channel <> 'grid' OR event_type <> 'line'").select(
         F.shiftright("stream_id", _BUCKET_BITS).alias("bucket"),
         "stream_id",
@@ -117,6 +141,5 @@ def _slimmed(events: DataFrame) -> DataFrame:
         "filename",
         "query",
         F.expr("IF(seq = 0, to_json(array(channel, target_id, document_id)), NULL) AS head"),
-        "ts",
-        F.unix_millis("ts").alias("ts_ms"),
+        *times,
     )

@@ -6,7 +6,7 @@ from functools import cached_property
 from pathlib import Path
 from types import SimpleNamespace
 
-from clausegrid.plans.directory import all_plans
+from clausegrid.plans.registry import all_plans
 from clausegrid.sources.tables import Tables
 from tests.brute_force.world import World
 

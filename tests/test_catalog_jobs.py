@@ -5,11 +5,12 @@ from datetime import datetime, timezone
 
 from clausegrid.operators.catalog import deletion, projects, workflows
 from clausegrid.plans.catalog.jobs import cascade_delete, load_catalog, move_into_folders, roll_credits, snapshot_tables
+from clausegrid.plans.search.queries import search_titles
 from clausegrid.sources import schemas
 from clausegrid.sources.schemas import DOCUMENTS, FOLDERS, PROFILES, PROJECTS, REQUEST_OUTCOMES, WORKFLOWS
 from clausegrid.sources.tables import Tables
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.runs import altered
+from tests.support.runs import added_rows, altered
 
 
 def test_deletion_removes_and_unlinks_exactly_the_reported_rows(odd):
@@ -98,6 +99,21 @@ def test_profiles_list_the_hidden_pairs(odd):
         assert set(profile.hidden_workflow_ids or []) - {None} == {w for user, w in hidden if user == user_id}
 
 
+def test_only_requesters_without_a_profile_get_one(odd):
+    added = added_rows(odd.written("ensure_profiles", PROFILES), odd.world.users)
+    assert added.keys() == {request.user_id for request in odd.world.log.values()} - odd.world.users.keys() != set()
+
+
+def test_facets_narrow_a_title_search(spark, data):
+    data.add(PROFILES, "ann")
+    data.add(WORKFLOWS, "wanted", title="Lease terms", practice="Property")
+    data.add(WORKFLOWS, "other practice", title="Lease tax", practice="Tax")
+    data.add(schemas.REVIEWS, "in a project", title="Leases", practice="Property", project_id="p")
+    data.request("search_directory", body={"query": " LEASE"})
+    found = search_titles(spark, data.write(), facets={"practice": "Property", "project_id": None, "is_own": True})
+    assert rows_of(found, "item_id") == [("wanted",)]
+
+
 def test_credits_reset_once_and_only_after_their_date(spark, data, output):
     as_of = datetime(2026, 3, 1, tzinfo=timezone.utc)
     data.add(PROFILES, "due", message_credits_used=9)

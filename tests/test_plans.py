@@ -1,4 +1,4 @@
-"""The shape of query plans, and the command line."""
+"""The shape of query plans, empty inputs, and the command line."""
 
 import json
 
@@ -11,7 +11,7 @@ from clausegrid.operators.reviews.rules import Rule
 from clausegrid.sources.schemas import PROJECTS
 from clausegrid.sources.tables import Tables
 from tests.support.compare import rows_of
-from tests.support.runs import PLANS
+from tests.support.runs import PLANS, Runs
 
 
 @pytest.fixture
@@ -54,6 +54,14 @@ def test_unused_texts_are_not_computed(spark, odd, explain):
     assert "[Page " not in plan and "bookmarks" not in plan
 
 
+def test_every_plan_runs_on_empty_tables_and_keeps_its_columns(spark, odd, data, output):
+    with Runs(spark, data.write(), output) as empty:
+        empty.start(PLANS)
+        odd.start(PLANS)
+        for name in PLANS:
+            assert (empty.table(name).num_rows, empty.table(name).column_names) == (0, odd.table(name).column_names)
+
+
 def test_command_line_options_follow_the_functions_signature(tmp_path):
     (tmp_path / "rules.json").write_text(json.dumps([{"question": "Q", "pattern": "p", "flag": "red"}]))
     parse = cli.build_parser().parse_args

@@ -17,9 +17,10 @@ from pyspark.errors import StreamingQueryException
 from clausegrid.plans.feeds import jobs
 from clausegrid.sources import schemas
 from clausegrid.sources.job import Job
-from clausegrid.sources.tables import Location
-from clausegrid.streaming.quotas import Quota
-from clausegrid.streaming.replies import VisibleText, WholeLines
+from clausegrid.sources.tables import Location, Tables
+from clausegrid.streaming import replies
+from clausegrid.streaming.cell_states import latest_cell_states
+from clausegrid.streaming.quotas import Quota, quota_windows
 from clausegrid.streaming.sequencing import Event
 from tests.support.compare import assert_same_rows, rows_of, tuples
 from tests.support.dataset import INPUT_TABLES, Dataset, minute
@@ -55,6 +56,21 @@ def test_arriving_in_parts_gives_the_same_result_as_at_once(odd, piecemeal, name
     assert_same_rows(piecemeal[name], tuples(odd.table(name)))
 
 
+@pytest.mark.parametrize(
+    ("name", "operator"),
+    [
+        ("stream_cell_state", latest_cell_states),
+        ("stream_quota_windows", quota_windows),
+        ("stream_result_lines", replies.result_lines),
+        ("stream_turn_blocks", replies.turn_blocks),
+        ("stream_visible_text", lambda events: replies.visible_so_far(replies.visible_pieces(events))),
+    ],
+)
+def test_an_operator_gives_the_same_rows_on_a_table_as_on_a_stream(spark, odd, name, operator):
+    streamed, batch = odd.table(name), operator(Tables(spark, odd.input_dir).read(FEEDS[name]))
+    assert_same_rows(rows_of(batch, *streamed.column_names), tuples(streamed))
+
+
 def test_a_line_is_written_as_soon_as_it_is_whole_but_not_across_a_gap(spark, data, output):
     rows = data.stream("extract", "r", '{"column_index":0}\n{"colu', "mn_", 'index":1}\n{"column_index":2}', END)
     for arrived, columns in (([0, 2], [0]), ([1, 0], [0, 1]), ([3], [0, 1, 2])):
@@ -108,5 +124,6 @@ def fed_one_by_one(fold, chunks):
 @given(chunked_replies())
 def test_chunking_never_matters(reply):
     text, chunks = reply
-    assert list(fed_one_by_one(WholeLines(), chunks)) == list(enumerate(text.split("\n")))
-    assert "".join(row[1] for row in fed_one_by_one(VisibleText(), chunks)) == text.partition("<CITATIONS>")[0]
+    assert list(fed_one_by_one(replies.WholeLines(), chunks)) == list(enumerate(text.split("\n")))
+    shown = "".join(piece for _, piece, *_ in fed_one_by_one(replies.VisibleText(), chunks))
+    assert shown == text.partition("<CITATIONS>")[0]
