@@ -4,6 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import json
+import logging
 import pkgutil
 import typing
 from collections.abc import Callable, Mapping, Sequence
@@ -18,6 +19,8 @@ from clausegrid.session import build_session
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("clausegrid").setLevel(logging.INFO)
     plan, result_dir = options.pop("plan"), options.pop("result_dir")
     result = plan(build_session(), **options)
     if result_dir:

@@ -10,13 +10,11 @@ from clausegrid.functions.logic import holds
 from clausegrid.functions.text import or_empty, trim
 from clausegrid.operators.catalog.rights import Rights
 from clausegrid.operators.catalog.workflows import available_workflows
-from clausegrid.operators.common.hot_groups import spread_join
 from clausegrid.operators.common.keyed import named_by, union_all
 from clausegrid.operators.common.requests import logged_requests
+from clausegrid.operators.common.substrings import substring_join
 from clausegrid.sources.scratch import materialize
 
-ITEMS_PER_TASK = 5_000
-
 
 def directory_searches(log: DataFrame) -> DataFrame:
     """(request_id, user_id, query, file_type) of the logged searches."""
@@ -37,8 +35,8 @@ def directory_matches(searches: DataFrame, documents: DataFrame, rights: Rights)
         "shelf", "document_id", "project_id", "file_type", "lower(filename) AS name"
     )
     found = materialize(
-        spread_join(shelved, probes, ["shelf"], item_id=["document_id"], items_per_task=ITEMS_PER_TASK)
-        .where("contains(name, query) AND (wanted_type IS NULL OR wanted_type = file_type)")
+        substring_join(shelved, probes, "shelf", "document_id")
+        .where("wanted_type IS NULL OR wanted_type = file_type")
         .select("request_id", "document_id", "project_id")
     )
     named = in_projects.join(rights.projects.select("project_id", "name", "cm_number"), "project_id").where(
@@ -83,9 +81,8 @@ def title_matches(searches: DataFrame, items: DataFrame, facets: Mapping[str, ob
     for facet, value in facets.items():
         items = items.where(F.col(facet).eqNullSafe(value))
     searched = materialize(named_by(items, searches, "user_id").withColumn("name", F.lower(or_empty("title"))))
-    queries = _with_lower_query(searches)
-    found = spread_join(searched, queries, ["user_id"], item_id=["item_id"], items_per_task=ITEMS_PER_TASK)
-    return found.where("contains(name, query)").select("request_id", "kind", "item_id", "title", "is_own")
+    found = substring_join(searched, _with_lower_query(searches), "user_id", "item_id")
+    return found.select("request_id", "kind", "item_id", "title", "is_own")
 
 
 def _with_lower_query(searches: DataFrame) -> DataFrame:

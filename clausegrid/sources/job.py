@@ -1,5 +1,6 @@
 """One run of a job: the tables it reads and the all-or-nothing write of its results."""
 
+import logging
 from collections.abc import Callable, Mapping
 from functools import cached_property, partial
 
@@ -11,7 +12,7 @@ from clausegrid.operators.common.keyed import upsert_rows
 from clausegrid.sources.files import write_files
 from clausegrid.sources.schemas import REQUEST_OUTCOMES, Table
 from clausegrid.sources.scratch import run_together, scratch_folder
-from clausegrid.sources.tables import ADDED, CHANGED, COMMIT_MARKER, WHOLE, Tables
+from clausegrid.sources.tables import ADDED, CHANGED, COMMIT_MARKER, WHOLE, Location, Tables
 
 # A table with this many layers is written whole again, which keeps reading it cheap.
 MAX_LAYERS = 16
@@ -24,7 +25,8 @@ class Job(Tables):
     """Tables for a job that writes to `output_dir`, which may be the input location itself.
 
     The job sees what earlier jobs wrote to the same output location. Without one, it writes to a scratch
-    folder that lasts as long as the application: a dry run. Run one job at a time per output location.
+    folder that lasts as long as the application: a dry run. Run one job at a time per output location: one
+    that finds it was overtaken does not commit.
     """
 
     def __init__(self, spark: SparkSession, name: str, input_dir: str, output_dir: str | None = None):
@@ -78,7 +80,10 @@ class Job(Tables):
         if exports is not None:
             writes.append(partial(write_files, exports, f"{self.output.uri}/{folder}"))
         run_together(self.spark, *writes)
+        if Location(self.spark, self.output.path).commits != self.output.commits:
+            raise RuntimeError(f"Another job committed to {self.output.path} while {self.name} ran. Run it again.")
         self.output.create_marker(f"{folder}/{COMMIT_MARKER}")
+        logging.getLogger(__name__).info("Committed %s/%s", self.output.path, folder)
         return Tables(self.spark, self.output.path, self.input.path)
 
     def _next_folder(self) -> str:

@@ -66,6 +66,14 @@ def test_a_failed_commit_changes_no_table_and_the_next_one_works(spark, projects
     assert names_in(rename(spark, projects, output, a="one")) == {"a": "one", "b": "second"}
 
 
+def test_a_job_that_was_overtaken_does_not_commit(spark, projects, output):
+    slow = Job(spark, "slow", projects, output)
+    rename(spark, projects, output, a="one")
+    with pytest.raises(RuntimeError, match="Another job committed"):
+        slow.commit(replace={PROJECTS: slow.projects})
+    assert names_in(Tables(spark, output))["a"] == "one"
+
+
 def test_a_snapshot_is_a_location_of_plain_tables(spark, projects, output, tmp_path):
     rename(spark, projects, output, a="one")
     counts = dict(rows_of(snapshot_tables(spark, projects, output, folder=str(tmp_path / "snapshot"))))

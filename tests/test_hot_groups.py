@@ -28,6 +28,7 @@ SPLITTING_PLANS = (
     "plan_edits",
     "rename_documents",
     "search_directory",
+    "search_titles",
     "similar_filenames",
     "upload_versions",
     "visible_reviews",
