@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clausegrid.functions.text import ColumnOrName
-from clausegrid.operators.common.parallelism import task_count
+from clausegrid.operators.common.parallelism import spread_by, task_count
 from clausegrid.sources.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.clausegrid.maxGroupRows"
@@ -94,12 +94,12 @@ def spread_join(
     about `items_per_task`, and its partners visit each. `load` is cheaper rows to count instead of the items.
     """
     spark, load = items.sparkSession, items if load is None else load
-    tasks = task_count(spark)
     if has_hot_group(load, key, items_per_task):
         needed = F.ceil(F.count("*") / max_group_rows(spark, items_per_task))
-        counted = load.groupBy(*key).agg(F.least(needed, F.lit(tasks * _MAX_BUCKETS_PER_TASK)).alias("_buckets"))
+        useful = F.lit(task_count(spark) * _MAX_BUCKETS_PER_TASK)
+        counted = load.groupBy(*key).agg(F.least(needed, useful).alias("_buckets"))
         hot, buckets = materialize(counted.where("_buckets > 1")), F.coalesce("_buckets", F.lit(1))
         items = items.join(hot, key, "left").withColumn("_bucket", F.pmod(F.xxhash64(*item_id), buckets))
         partners = partners.join(hot, key, "left").withColumn("_bucket", F.explode(F.sequence(F.lit(0), buckets - 1)))
         key = [*key, "_bucket"]
-    return items.repartition(tasks, *key).join(partners.hint("merge"), key, how).drop("_bucket", "_buckets")
+    return spread_by(items, *key).join(partners.hint("merge"), key, how).drop("_bucket", "_buckets")

@@ -23,6 +23,11 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def spread_by(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition rows by a key for heavy work, in a way that adaptive execution will not merge for their size."""
+    return rows.repartition(task_count(rows.sparkSession), *key)
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out rows that come from a few small files, before heavy work on each. Larger inputs stay as they are."""
     spark, files = rows.sparkSession, rows.inputFiles()
@@ -48,5 +53,4 @@ def map_groups(
         while chunk := list(islice(results, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    arranged = rows.repartition(task_count(rows.sparkSession), group).sortWithinPartitions(group, *order)
-    return arranged.mapInArrow(apply, schema)
+    return spread_by(rows, group).sortWithinPartitions(group, *order).mapInArrow(apply, schema)

@@ -14,7 +14,7 @@ from clausegrid.functions.text import ColumnOrName, alphanumerics
 from clausegrid.operators.common.graphs import connected_sets
 from clausegrid.operators.common.hot_groups import has_hot_group, spread_join
 from clausegrid.operators.common.keyed import first_per_key, splittable
-from clausegrid.operators.common.parallelism import task_count
+from clausegrid.operators.common.parallelism import spread_by
 from clausegrid.operators.common.parsing import with_computed
 from clausegrid.sources.scratch import materialize
 
@@ -134,7 +134,7 @@ def _token_sets(forms: DataFrame) -> DataFrame:
     sets. Every token flips one bit, so two sketches differ in no more bits than their sets do in tokens.
     """
     codes = "transform(sequence(1, length(form) - 1), n -> int(conv(substring(form, n, 2), 36, 10)))"
-    spread = forms.repartition(task_count(forms.sparkSession), "project_id", "form")
+    spread = spread_by(forms, "project_id", "form")
     # At most one row per possible pair of ASCII letters and digits.
     frequencies = dict(spread.selectExpr(f"explode({codes}) AS code").groupBy("code").count().collect())
     by_rarity = sorted(range(_POSSIBLE_PAIRS), key=lambda code: frequencies.get(code, 0))

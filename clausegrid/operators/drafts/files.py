@@ -7,6 +7,7 @@ from clausegrid.functions.filenames import draft_filename
 from clausegrid.functions.ids import stable_id
 from clausegrid.functions.lists import collect_in_order, record
 from clausegrid.operators.common.keyed import union_all
+from clausegrid.operators.common.parallelism import spread_by
 from clausegrid.operators.common.parsing import with_computed
 from clausegrid.operators.documents.versions import as_new_documents
 from clausegrid.operators.drafts.sections import LINE_ORDER, draft_sections, numbered_lines
@@ -35,7 +36,8 @@ def drafted_documents(drafts: DataFrame) -> DataFrame:
         "file_type": F.lit("docx"),
         "title_text": F.upper("title"),
     }
-    described = drafts.drop("sections").join(bodies, "request_id", "left").withColumns(document)
+    titles = spread_by(drafts.drop("sections"), "request_id").withColumns(document)
+    described = titles.join(bodies.hint("merge"), "request_id", "left")
     content = word_file(F.concat_ws("", paragraph_xml("title_text", "Title"), "blocks"), F.col("landscape"))
     written = with_computed(described.fillna(0, list(_COUNTED_BLOCKS)), content=content).drop("blocks")
     return as_new_documents(written, "generated")

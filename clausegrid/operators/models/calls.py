@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clausegrid.operators.common.keyed import splittable
-from clausegrid.operators.common.parallelism import task_count
+from clausegrid.operators.common.parallelism import spread_by
 from clausegrid.sources.files import open_folder
 from clausegrid.sources.filesystem import Folder
 from clausegrid.sources.scratch import materialize
@@ -46,12 +46,8 @@ class ModelCalls:
         """Make the outstanding calls now and return the rows with `reply`, null if it failed, for `prompt`."""
         spark = prompts.sparkSession
         keyed = materialize(prompts.withColumn("prompt_sha256", F.sha2("prompt", 256)))
-        outstanding = (
-            keyed.select("prompt_sha256", "prompt")
-            .dropDuplicates(["prompt_sha256"])
-            .join(self._saved(spark), "prompt_sha256", "left_anti")
-            .repartition(task_count(spark), "prompt_sha256")
-        )
+        distinct = keyed.select("prompt_sha256", "prompt").dropDuplicates(["prompt_sha256"])
+        outstanding = spread_by(distinct.join(self._saved(spark), "prompt_sha256", "left_anti"), "prompt_sha256")
         threads = int(spark.conf.get(CALLS_PER_TASK_SETTING, str(DEFAULT_CALLS_PER_TASK)))
         call = partial(_call_all, self.model, threads, f"{Folder(spark, self.reply_dir).uri}/{uuid.uuid4().hex}")
         outstanding.mapInArrow(call, "prompt_sha256 string").write.format("noop").mode("append").save()

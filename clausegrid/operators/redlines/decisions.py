@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clausegrid.functions.lists import first_position
+from clausegrid.functions.lists import record
 from clausegrid.functions.logic import first_that_applies
-from clausegrid.functions.text import ColumnOrName, collapse_spaces, non_blank, non_empty
+from clausegrid.functions.text import ColumnOrName, collapse_spaces, non_blank, non_empty, occurrences
 from clausegrid.operators.catalog.rights import Rights
 from clausegrid.operators.common.keyed import changed_rows, first_per_key, named_by, splittable, with_match
+from clausegrid.operators.common.parallelism import spread_by
 from clausegrid.operators.common.parsing import with_computed
 from clausegrid.operators.common.requests import REQUEST_ORDER, logged_requests
 from clausegrid.operators.documents.texts import with_text
@@ -50,8 +51,9 @@ def settled_versions(decisions: DataFrame, documents: DataFrame, versions: DataF
         .groupBy("document_id")
         .agg(F.expr(f"collect_list({verdict}) AS verdicts"))
     )
+    decided = spread_by(files, "document_id").join(verdicts, "document_id", "left")
     written = with_computed(
-        files.join(verdicts, "document_id", "left").withColumn("verdicts", F.coalesce("verdicts", F.array())),
+        decided.withColumn("verdicts", F.coalesce("verdicts", F.array())),
         file=settle_revisions("content", "verdicts.ordinal", "verdicts.stays"),
         removals=F.expr("filter(verdicts, verdict -> verdict.nested > 0 AND NOT verdict.stays)"),
     )
@@ -103,27 +105,23 @@ def located_changes(edits: DataFrame, documents: DataFrame, versions: DataFrame)
         .where("text <> ''")
         .withColumns({"own_id": non_empty("own_id"), "text": _comparable("text")})
     )
-    revisions = F.transform(
-        word_revisions("content"), lambda revision: revision.withField("text", _comparable(revision["text"]))
-    )
-    files = _current_files(pending, documents, versions).select("document_id", revisions.alias("revisions"))
-
-    tests = {
-        "id": lambda revision: revision["w_id"] == F.col("own_id"),
-        "equal": lambda revision: revision["text"] == F.col("text"),
-        "contains": lambda revision: F.contains(revision["text"], "text"),
+    files = _current_files(pending, documents, versions)
+    # Comparable texts have no line break, so the line on which one is found tells the revision that holds it.
+    containing = occurrences(F.expr("left(lines, instr(lines, text))"), F.lit("\n"))
+    ordinals = {
+        "id": F.expr("int(nullif(array_position(ids, own_id), 0)) - 1"),
+        "equal": F.expr("int(nullif(array_position(texts, text), 0)) - 1"),
+        "contains": F.when(F.contains("lines", "text"), containing),
     }
     found = (
-        with_text(sides, files, ["edit_id"], load=pending)
-        .withColumn("revisions", F.expr("transform(revisions, revision -> IF(revision.kind = kind, revision, NULL))"))
-        .withColumns({way: first_position("revisions", test) for way, test in tests.items()})
+        with_text(sides, _revisions_by_kind(files), ["edit_id"], load=pending)
+        .withColumn("candidates", F.expr("IF(kind = 'ins', ins, del)"))
+        .select(*sides.columns, "candidates.*")
     )
-    return found.select(
-        "edit_id",
-        "kind",
-        first_that_applies(**{way: F.isnotnull(way) for way in tests}, otherwise="none").alias("matched_by"),
-        F.coalesce(*tests).alias("ordinal"),
-        F.get("revisions", F.coalesce(*tests))["w_id"].alias("w_id"),
+    matched_by = first_that_applies(**{way: F.isnotnull(way) for way in ordinals}, otherwise="none")
+    ordinal = F.coalesce(*ordinals)
+    return found.withColumns(ordinals).select(
+        "edit_id", "kind", matched_by.alias("matched_by"), ordinal.alias("ordinal"), F.get("ids", ordinal).alias("w_id")
     )
 
 
@@ -142,5 +140,19 @@ def _current_files(wanted: DataFrame, documents: DataFrame, versions: DataFrame)
     return current_versions(named_by(documents, wanted, "document_id"), versions)
 
 
+def _revisions_by_kind(files: DataFrame) -> DataFrame:
+    """Each file's `ins` and `del` candidates: ids and texts by ordinal, null for the other kind, and as `lines`."""
+
+    def candidates(kind: str) -> Column:
+        own = F.transform("revisions", lambda revision: F.when(revision["kind"] == kind, revision))
+        return record(ids=own["w_id"], texts=own["text"], lines=F.array_join(own["text"], "\n", ""))
+
+    revisions = F.transform(
+        word_revisions("content"), lambda revision: revision.withField("text", _comparable(revision["text"]))
+    )
+    opened = with_computed(files, revisions=revisions)
+    return opened.select("document_id", *(candidates(kind).alias(kind) for kind in ("ins", "del")))
+
+
 def _comparable(text: ColumnOrName) -> Column:
     return non_blank(collapse_spaces(text))

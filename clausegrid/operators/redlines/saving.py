@@ -8,6 +8,7 @@ from clausegrid.functions.ids import stable_id
 from clausegrid.functions.lists import collect_in_order
 from clausegrid.functions.text import joined
 from clausegrid.operators.common.keyed import changed_rows
+from clausegrid.operators.common.parallelism import spread_by
 from clausegrid.operators.common.parsing import with_computed
 from clausegrid.operators.documents.versions import as_new_versions, with_last_number
 from clausegrid.operators.redlines.pieces import run_pieces
@@ -16,10 +17,29 @@ from clausegrid.sources.word.rewriting import write_pieces
 DEFAULT_AUTHOR = "Assistant"
 
 
-def redlined_files(applied: DataFrame, files: DataFrame, author: str = DEFAULT_AUTHOR) -> DataFrame:
-    """Each file's new `content` and `new_text` with all its `applied` edits as tracked changes.
+def next_versions(applied: DataFrame, documents: DataFrame, versions: DataFrame) -> DataFrame:
+    """The one new version, without its file, of each document with `applied` edits, named like the newest."""
+    batches = applied.groupBy("document_id").agg(
+        F.count("*").cast("int").alias("applied"), F.max("ts").alias("ts"), F.min("request_id").alias("request_id")
+    )
+    last_name = F.max_by("display_name", F.struct("created_at", "version_id")).alias("last_name")
+    named = batches.join(versions.groupBy("document_id").agg(last_name), "document_id")
+    owned = named.join(documents.select("document_id", "user_id", "filename"), "document_id")
+    described = with_last_number(owned, versions).withColumns(
+        {
+            "version_id": stable_id("redlined version", "request_id"),
+            "version_number": F.col("last_number") + 1,
+            "display_name": F.coalesce("last_name", "filename"),
+            "source": F.lit("assistant_edit"),
+        }
+    )
+    return as_new_versions(described, storage_key("documents", joined("edits/", F.col("version_id")), F.lit(".docx")))
+
+
+def with_redlined_files(new_versions: DataFrame, applied: DataFrame, files: DataFrame, author: str) -> DataFrame:
+    """Add each version's `content`, which has the applied edits as tracked changes, and its `new_text`.
 
-    A file that cannot be rewritten gives no row.
+    A version whose file cannot be rewritten is left out.
     """
     piece = F.expr(
         """struct(para_idx, IF(detached, NULL, child_idx) AS child_idx, IF(detached, NULL, run_idx) AS run_idx,
@@ -31,31 +51,14 @@ def redlined_files(applied: DataFrame, files: DataFrame, author: str = DEFAULT_A
         .groupBy("document_id")
         .agg(collect_in_order(piece, "para_idx", "run_idx", "piece_idx").alias("pieces"))
     )
-    batches = applied.groupBy("document_id").agg(
-        F.count("*").cast("int").alias("applied"), F.max("ts").alias("ts"), F.min("request_id").alias("request_id")
-    )
+    orders = new_versions.join(rewrites, "document_id", "left")
     date = F.date_format(F.convert_timezone(None, F.lit("UTC"), "ts"), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     written = with_computed(
-        files.join(batches, "document_id").join(rewrites, "document_id", "left"),
+        spread_by(files, "document_id").join(orders.hint("merge"), "document_id"),
         file=write_pieces("content", F.coalesce("pieces", F.array()), F.lit(author), date),
     )
-    return written.selectExpr(*batches.columns, "file.content", "file.text AS new_text").where(F.isnotnull("content"))
-
-
-def redlined_versions(redlined: DataFrame, documents: DataFrame, versions: DataFrame) -> DataFrame:
-    """The redlined files as their documents' next versions, named like the newest stored one."""
-    last_name = F.max_by("display_name", F.struct("created_at", "version_id")).alias("last_name")
-    named = versions.groupBy("document_id").agg(last_name).join(documents, "document_id")
-    stored = with_last_number(named.select("document_id", "user_id", "filename", "last_name"), versions)
-    described = redlined.join(stored, "document_id").withColumns(
-        {
-            "version_id": stable_id("redlined version", "request_id"),
-            "version_number": F.col("last_number") + 1,
-            "display_name": F.coalesce("last_name", "filename"),
-            "source": F.lit("assistant_edit"),
-        }
-    )
-    return as_new_versions(described, storage_key("documents", joined("edits/", F.col("version_id")), F.lit(".docx")))
+    saved = written.selectExpr(*new_versions.columns, "file.content", "file.text AS new_text")
+    return saved.where(F.isnotnull("content"))
 
 
 def redlined_documents(documents: DataFrame, new_versions: DataFrame) -> DataFrame:

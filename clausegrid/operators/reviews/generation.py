@@ -41,9 +41,14 @@ def reply_lines(streams: DataFrame, *keep: str) -> DataFrame:
     return split.selectExpr(*keep, f"posexplode({whole_lines}) AS (line_no, line)")
 
 
-def recorded_answers(events: DataFrame, documents: DataFrame) -> DataFrame:
-    """The answers in each review's last recorded extraction of the documents. A column's last line wins."""
-    heads = stream_heads(events, "extract").join(documents.select("document_id"), "document_id", "left_semi")
+def recorded_answers(events: DataFrame, documents: DataFrame | None = None) -> DataFrame:
+    """The answers in the last recorded extraction for each review and document. A column's last line wins.
+
+    With `documents`, only recordings about those are read.
+    """
+    heads = stream_heads(events, "extract")
+    if documents is not None:
+        heads = heads.join(documents.select("document_id"), "document_id", "left_semi")
     streams = assembled_streams(events, latest_attempts(heads, "document_id"), target="review_id")
     return last_per_key(line_answers(reply_lines(streams, *GRID_ROW)), POSITION, ["line_no"]).drop("line_no")
 

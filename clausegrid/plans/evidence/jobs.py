@@ -19,7 +19,7 @@ def review_and_verify(
     Writes the merged cells and one verdict per citation in them. Without a model, recorded replies stand in.
     """
     job = Job(spark, "review_and_verify", input_dir, output_dir)
-    positions = answered_positions(job, run_positions(job), job.documents, model)
+    positions = answered_positions(job, run_positions(job), model)
     computed = positions.where("outcome <> 'kept'").select(*job.cells.columns)
     evidence = cell_evidence(upsert_rows(job.cells, computed, CELLS.key), job.documents, job.versions)
     written = job.commit(upsert={CELLS: computed}, replace={CELL_EVIDENCE: evidence})

@@ -29,7 +29,7 @@ def stream_review(
         cells = job.cells.join(documents.select("document_id"), "document_id", "left_semi")
         rows = grid.readable_rows(job.reviews, cells, documents, job.rights)
         unfinished = grid.positions_of(rows, job.reviews, grid.live_cells(cells)).where("NOT finished")
-        answered = answered_positions(job, unfinished, documents, model)
+        answered = answered_positions(job, unfinished, model, only=documents)
         job.commit(upsert={schemas.CELLS: answered}, insert={schemas.REVIEWED_ARRIVALS: row_outcomes(answered)})
 
     feed = Feed(spark, "stream_review", input_dir, output_dir)

@@ -21,8 +21,9 @@ def redline_documents(
     requested = materialize(requested_edits(job.new_requests))
     files = materialize(editable_files(requested, job.documents, job.versions))
     planned = materialize(planned_edits(anchored_edits(requested, files)))
-    redlined = saving.redlined_files(planned.where("outcome = 'applied'"), files, author)
-    added = materialize(saving.redlined_versions(redlined, job.documents, job.versions))
+    applied = planned.where("outcome = 'applied'")
+    versions = saving.next_versions(applied, job.documents, job.versions)
+    added = materialize(saving.with_redlined_files(versions, applied, files, author))
     edits = saving.recorded_edits(planned, added)
     job.commit(
         insert={VERSIONS: added, EDITS: edits.where("outcome = 'applied'"), EDIT_OUTCOMES: edits},

@@ -67,7 +67,7 @@ def generate_reviews(
     at every position.
     """
     job = Job(spark, "generate_reviews", input_dir, output_dir)
-    cells = answered_positions(job, run_positions(job), job.documents, model)
+    cells = answered_positions(job, run_positions(job), model)
     job.commit(upsert={CELLS: cells.where("outcome <> 'kept'")})
     return cells.select(*POSITION, "outcome", *ANSWER_FIELDS)
 

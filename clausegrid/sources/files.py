@@ -16,7 +16,8 @@ MAX_SEGMENT_CHARS = 200
 def read_files(spark: SparkSession, folder: str, max_bytes: int) -> DataFrame:
     """Every file below a folder: path, filename, modified_at, size_bytes and content.
 
-    Files above `max_bytes` are listed with null content and are never opened.
+    Files above `max_bytes` are listed with null content and are never opened. Spark lists neither empty
+    files nor those whose name starts with "." or "_".
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     oversized = F.col("length") > max_bytes

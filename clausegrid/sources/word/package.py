@@ -1,7 +1,11 @@
 """Opening and saving Word files inside tasks."""
 
 import io
+import logging
+import lzma
+import struct
 import zipfile
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import wraps
 from xml.etree.ElementTree import Element, TreeBuilder, tostring
@@ -24,6 +28,22 @@ PARAGRAPH_CONTAINERS = ("w:tbl", "w:tr", "w:tc", "w:sdt", "w:sdtContent")
 REVISION_TAGS = ("w:ins", "w:del")
 
 _FILES_PER_CHUNK = 256
+# An archive that claims to unpack to more than this would exhaust its worker, and counts as damaged.
+_MAX_UNPACKED_BYTES = 2**31
+# What a cut, encrypted or otherwise damaged archive can raise.
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    expat.ExpatError,
+    EOFError,
+    LookupError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
 
 
 class WordFile:
@@ -31,6 +51,8 @@ class WordFile:
 
     def __init__(self, content: bytes):
         self._archive = zipfile.ZipFile(io.BytesIO(content))
+        if sum(part.file_size for part in self._archive.infolist()) > _MAX_UNPACKED_BYTES:
+            raise ValueError("The archive is too large to unpack.")
         self._main_part = MAIN_PART if MAIN_PART in self._archive.namelist() else MAIN_PART.replace("/", "\\")
         self.root = parse_xml(self._archive.read(self._main_part))
         self.body = self.root.find("w:body")
@@ -106,12 +128,15 @@ def per_word_file(return_type: str) -> Callable[[Callable], Callable[..., Column
 
     def decorate(function: Callable) -> Callable[..., Column]:
         def apply(content: bytes | None, *arguments: object) -> object:
+            if content is None:
+                return None
+            word = None
             try:
-                return None if content is None else function(WordFile(content), *arguments)
-            except MemoryError:
-                raise
-            except Exception:
-                # Damaged archives fail in many ways, and one bad file must not fail the job.
+                word = WordFile(content)
+                return function(word, *arguments)
+            except _DAMAGE:
+                if word is not None:
+                    logging.getLogger(__name__).exception("%s failed on a file that could be opened", function.__name__)
                 return None
 
         @wraps(function)

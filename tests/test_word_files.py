@@ -1,12 +1,14 @@
 """The Word files that redlining, resolving and drafting write."""
 
 import io
+import random
 import zipfile
 from xml.etree.ElementTree import tostring
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from clausegrid.plans.documents.queries import docx_text
 from clausegrid.plans.redlines.jobs import redline_documents, resolve_edits
 from clausegrid.sources.schemas import DOCUMENTS, EDIT_OUTCOMES, EDITS, VERSIONS
 from clausegrid.sources.tables import Tables
@@ -122,6 +124,17 @@ def test_drafts_hold_their_blocks_in_order_with_the_computed_labels(odd):
     assert sorted(found) == sorted(wanted)
 
 
+def test_no_damage_to_a_file_fails_the_job(spark, data):
+    # These files are corrupted on purpose, at random, for the test.
+    dice, content = random.Random(4), plain_word_file("Some text")
+    for _ in range(3000):
+        damaged = bytearray(content)
+        for offset in dice.sample(range(len(content)), dice.randint(1, 3)):
+            damaged[offset] = dice.choice([0, 8, 12, 14, 255, dice.randrange(256)])
+        data.add(VERSIONS, document_id="d", content=bytes(damaged))
+    assert set(rows_of(docx_text(spark, data.write()), "readable", "text")) == {(True, "Some text"), (False, None)}
+
+
 @settings(max_examples=50, deadline=None, database=None)
 @given(st.lists(st.text(st.characters(categories=["L", "N", "P", "S", "Z"]))))
 def test_saving_a_file_keeps_its_text_and_is_repeatable(texts):
