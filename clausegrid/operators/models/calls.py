@@ -1,10 +1,9 @@
 """Calling a caller-supplied model from executors without paying for a saved reply twice."""
 
 import logging
-import time
 import uuid
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor, as_completed
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from functools import partial
 
@@ -62,7 +61,7 @@ class ModelCalls:
 
 
 class _TaskReplies:
-    """The prompts that any attempt of the current task has saved a reply to, and a buffer of new replies."""
+    """The reply files of the current task. `answered` has the prompts that its earlier attempts saved."""
 
     def __init__(self, run_uri: str):
         self._filesystem, self._folder = open_folder(f"{run_uri}/{TaskContext.get().partitionId()}")
@@ -72,21 +71,20 @@ class _TaskReplies:
             if not file.base_name.startswith("."):
                 saved = pq.ParquetFile(file.path, filesystem=self._filesystem).read(["prompt_sha256"])
                 self.answered.update(saved["prompt_sha256"].to_pylist())
-        self._buffer: list[dict[str, str]] = []
-        self._saved_at = time.monotonic()
 
-    def add(self, prompt_sha256: str, reply: str) -> None:
-        self._buffer.append({"prompt_sha256": prompt_sha256, "reply": reply})
-        if time.monotonic() - self._saved_at >= SAVE_INTERVAL_SECONDS:
-            self.save()
-
-    def save(self) -> None:
-        """Write under a hidden name first, so that readers never see half a file."""
-        if self._buffer:
+    def save(self, finished: Mapping[str, Future]) -> None:
+        """Write the replies of finished calls, under a hidden name first so that readers never see half a file."""
+        rows = []
+        for prompt_sha256, call in finished.items():
+            outcome = call.exception() or call.result()
+            if isinstance(outcome, str):
+                rows.append({"prompt_sha256": prompt_sha256, "reply": outcome})
+            else:
+                logging.getLogger(__name__).warning("The model gave no text for prompt %s: %r", prompt_sha256, outcome)
+        if rows:
             name = f"{uuid.uuid4().hex}.parquet"
-            pq.write_table(pa.Table.from_pylist(self._buffer), f"{self._folder}/.{name}", filesystem=self._filesystem)
+            pq.write_table(pa.Table.from_pylist(rows), f"{self._folder}/.{name}", filesystem=self._filesystem)
             self._filesystem.move(f"{self._folder}/.{name}", f"{self._folder}/{name}")
-        self._buffer, self._saved_at = [], time.monotonic()
 
 
 def _call_all(model: Model, threads: int, run_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,12 +93,8 @@ def _call_all(model: Model, threads: int, run_uri: str, batches: Iterator[pa.Rec
         for batch in batches:
             prompts = zip(batch["prompt_sha256"].to_pylist(), batch["prompt"].to_pylist())
             calls = {pool.submit(model, prompt): key for key, prompt in prompts if key not in replies.answered}
-            for call in as_completed(calls):
-                if failure := call.exception():
-                    logging.getLogger(__name__).warning("The model failed on prompt %s: %r", calls[call], failure)
-                elif call.result() is not None:
-                    replies.add(calls[call], call.result())
+            while calls:
+                replies.save({calls.pop(call): call for call in wait(calls, SAVE_INTERVAL_SECONDS).done})
             yield batch.select(["prompt_sha256"])
     finally:
         pool.shutdown(wait=False, cancel_futures=True)
-        replies.save()

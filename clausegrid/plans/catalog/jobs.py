@@ -13,8 +13,7 @@ from clausegrid.sources.job import Job
 from clausegrid.sources.schemas import Table
 from clausegrid.sources.scratch import materialize, run_together
 
-# The moment up to which the logs that come with the tables reach.
-END_OF_LOGS = datetime(2026, 1, 8, tzinfo=timezone.utc)
+DEFAULT_AS_OF = datetime(2026, 1, 8, tzinfo=timezone.utc)
 
 
 def load_catalog(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -139,9 +138,12 @@ def ensure_profiles(spark: SparkSession, input_dir: str, output_dir: str | None
 
 
 def roll_credits(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, as_of: datetime = END_OF_LOGS
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Reset the message credits whose period ended before `as_of`, and report what each user has left."""
+    """Reset the message credits whose period ended before `as_of`, and report what each user has left.
+
+    The job never reads the clock, so that a rerun gives the same result. A scheduled run passes its own time.
+    """
     job = Job(spark, "roll_credits", input_dir, output_dir)
     rolled = profiles.rolled_profiles(job.profiles, as_of)
     job.commit(replace={schemas.PROFILES: rolled})
