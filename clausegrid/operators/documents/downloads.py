@@ -6,14 +6,20 @@ from pyspark.sql import functions as F
 from clausegrid.functions.filenames import download_name
 from clausegrid.functions.json_values import json_strings
 from clausegrid.operators.catalog.rights import Rights
+from clausegrid.operators.common.requests import logged_requests
 from clausegrid.operators.documents.versions import VERSION_KEY, current_pointers
 
 
+def download_requests(log: DataFrame) -> DataFrame:
+    """Each request with its distinct `document_ids`. None is refused: it just gets fewer files."""
+    document_ids = F.array_distinct(json_strings("body", "document_ids")).alias("document_ids")
+    requests = logged_requests(log, "download_documents")
+    return requests.select("request_id", "user_id", document_ids, F.lit("exported").alias("outcome"))
+
+
 def requested_files(requests: DataFrame, documents: DataFrame, versions: DataFrame, rights: Rights) -> DataFrame:
-    """The current file of each distinct listed document that the requester may read. Lost files are skipped."""
-    listed = requests.select(
-        "request_id", "user_id", F.explode(F.array_distinct(json_strings("body", "document_ids"))).alias("document_id")
-    )
+    """The current file of each listed document that the requester may read. Lost files are skipped."""
+    listed = requests.select("request_id", "user_id", F.explode("document_ids").alias("document_id"))
     wanted = rights.readable_documents(listed, documents).join(current_pointers(documents, "filename"), "document_id")
     files = versions.where(F.isnotnull("content")).join(wanted, VERSION_KEY)
     return files.select(

@@ -1,6 +1,7 @@
 """Calling a caller-supplied model from executors without paying for a saved reply twice."""
 
 import logging
+import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor, wait
@@ -35,7 +36,8 @@ class ModelCalls:
     """A model together with the folder where its replies are saved, keyed by the hash of their prompt.
 
     Tasks save replies as they go, so a retried task or a restarted job asks only for what is missing. Equal
-    prompts share one call. A call that raises is logged and saves nothing, and the others carry on.
+    prompts share one call. A call that raises is logged and saves nothing, and the others carry on. Each model
+    has its own subfolder, by its `name` attribute or else by the name of its function or class.
     """
 
     model: Model
@@ -48,14 +50,20 @@ class ModelCalls:
         distinct = keyed.select("prompt_sha256", "prompt").dropDuplicates(["prompt_sha256"])
         outstanding = spread_by(distinct.join(self._saved(spark), "prompt_sha256", "left_anti"), "prompt_sha256")
         threads = int(spark.conf.get(CALLS_PER_TASK_SETTING, str(DEFAULT_CALLS_PER_TASK)))
-        call = partial(_call_all, self.model, threads, f"{Folder(spark, self.reply_dir).uri}/{uuid.uuid4().hex}")
+        call = partial(_call_all, self.model, threads, f"{Folder(spark, self._folder).uri}/{uuid.uuid4().hex}")
         outstanding.mapInArrow(call, "prompt_sha256 string").write.format("noop").mode("append").save()
         return keyed.drop("prompt").join(self._saved(spark), "prompt_sha256", "left").drop("prompt_sha256")
 
+    @property
+    def _folder(self) -> str:
+        defined = self.model if hasattr(self.model, "__qualname__") else type(self.model)
+        name = getattr(self.model, "name", f"{defined.__module__}.{defined.__qualname__}")
+        return f"{self.reply_dir}/model-{re.sub('[^A-Za-z0-9._-]', '_', name)}"
+
     def _saved(self, spark: SparkSession) -> DataFrame:
-        if not Folder(spark, self.reply_dir).find("*"):
+        if not Folder(spark, self._folder).find("*"):
             return spark.createDataFrame([], _REPLY_SCHEMA).limit(0)
-        saved = spark.read.schema(_REPLY_SCHEMA).option("recursiveFileLookup", True).parquet(self.reply_dir)
+        saved = spark.read.schema(_REPLY_SCHEMA).option("recursiveFileLookup", True).parquet(self._folder)
         # Two attempts of one task can both have saved a reply; every reader must pick the same.
         return splittable(saved.groupBy("prompt_sha256").agg(F.min("reply").alias("reply")))
 

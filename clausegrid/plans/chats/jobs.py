@@ -57,7 +57,7 @@ def title_chats(
     if model is None:
         proposals = titles.recorded_proposals(job.stream_events)
     else:
-        proposals = titles.model_proposals(job.messages, ModelCalls(model, job.reply_dir))
+        proposals = titles.model_proposals(job.messages, ModelCalls(model, job.run_reply_dir))
     titled = materialize(titles.chat_titles(job.messages, proposals))
     job.commit(upsert={MESSAGES: titles.retitled_messages(job.messages, titled)})
     return titled
@@ -97,7 +97,8 @@ def model_answer_documents(
     """Have a model answer questions about documents, and store the answers with their citations checked.
 
     Each user message, with its prompt template, is put to the documents attached to it. Each of the named
-    `corpus_questions`, by default a summary, is put to every ready document.
+    `corpus_questions`, by default a summary, is put to every ready document. Later runs call the model only for
+    questions and documents that are new or have changed.
     """
     job = Job(spark, "model_answer_documents", input_dir, output_dir)
     ready = job.documents.where("status = 'ready'")

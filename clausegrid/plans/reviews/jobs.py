@@ -93,7 +93,7 @@ def regenerate_cells(
         answers = generation.recorded_cell_answers(job.stream_events)
     else:
         questions = positions.join(review_columns(job.reviews), ["review_id", "column_index"])
-        answers = generation.model_answers(questions, job.documents, job.versions, ModelCalls(model, job.reply_dir))
+        answers = generation.model_answers(questions, job.documents, job.versions, ModelCalls(model, job.run_reply_dir))
     results = materialize(generation.regenerated(positions, answers))
     overwritten = changed_rows(job.cells, results.select(*POSITION, "status", "content"), POSITION)
     job.commit(upsert={CELLS: overwritten}, handled=requests)

@@ -24,6 +24,6 @@ def answered_positions(job: Job, positions: DataFrame, model: Model | None, only
         answers = generation.recorded_answers(job.stream_events, only)
     else:
         positions = materialize(positions)
-        calls = ModelCalls(model, job.reply_dir)
+        calls = ModelCalls(model, job.run_reply_dir)
         answers = generation.model_answers(positions.where("NOT finished"), job.documents, job.versions, calls)
     return materialize(generation.merged_answers(positions, answers))

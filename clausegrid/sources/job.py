@@ -48,8 +48,13 @@ class Job(Tables):
 
     @property
     def reply_dir(self) -> str:
-        """Where model replies are saved. Restarts of a run share it; the next run asks afresh."""
-        return f"{self.output.path}/replies/{self.name}-{self.finished_runs}"
+        """Where to save model replies that all later runs may use again."""
+        return f"{self.output.path}/replies/{self.name}"
+
+    @property
+    def run_reply_dir(self) -> str:
+        """Where to save replies for restarts of this run only, so that the next run can retry unusable ones."""
+        return f"{self.reply_dir}-{self.finished_runs}"
 
     def commit(
         self,
