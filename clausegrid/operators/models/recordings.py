@@ -9,7 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clausegrid.functions.lists import collect_in_order
+from clausegrid.functions.text import occurrences
+from clausegrid.operators.common.hot_groups import max_group_rows, with_rank, with_running_sum
+from clausegrid.operators.common.keyed import splittable
 from clausegrid.operators.common.parsing import with_computed
+from clausegrid.sources.scratch import materialize
+
+_CHUNK = "IF(event_type = 'content_delta', text, NULL) AS chunk"
 
 
 def stream_heads(events: DataFrame, channel: str) -> DataFrame:
@@ -31,10 +38,9 @@ def assembled_streams(events: DataFrame, wanted: DataFrame, target: str, details
     the shuffle, and a stream is one model reply, so it fits in a row.
     """
     head = f"struct(target_id AS {target}, document_id, column_index, ts AS started_at)"
-    event = ", ".join(("seq", "IF(event_type = 'content_delta', text, NULL) AS chunk", *details))
+    event = ", ".join(("seq", _CHUNK, *details))
     gathered = (
-        events.where("seq >= 0")
-        .join(wanted.select("stream_id"), "stream_id", "left_semi")
+        _events_of(events, wanted)
         .groupBy("stream_id")
         .agg(
             F.expr(f"any_value(IF(seq = 0, {head}, NULL), true) AS head"),
@@ -53,3 +59,41 @@ def assembled_streams(events: DataFrame, wanted: DataFrame, target: str, details
         "(end_seq < size(events)) IS TRUE AS is_complete",
         "(closing_seq < size(events)) IS TRUE AS is_closed",
     )
+
+
+def recorded_lines(events: DataFrame, wanted: DataFrame, target: str) -> DataFrame:
+    """(target, document_id, line_no, line) for each line in the replies of the wanted streams."""
+    # Unless some stream is that long, Parquet's statistics answer this without reading any events.
+    if events.where(f"event_type = 'content_delta' AND seq >= {max_group_rows(events.sparkSession)}").isEmpty():
+        return reply_lines(assembled_streams(events, wanted, target), target, "document_id")
+    return _lines_of_long_streams(_events_of(events, wanted)).withColumnRenamed("target_id", target)
+
+
+def reply_lines(streams: DataFrame, *keep: str) -> DataFrame:
+    """(line_no, line) of each reply. Text after the last newline is a line only once the stream `is_closed`."""
+    whole_lines = "IF(is_closed, lines, slice(lines, 1, size(lines) - 1))"
+    split = streams.withColumn("lines", F.split("reply", "\n"))
+    return split.selectExpr(*keep, f"posexplode({whole_lines}) AS (line_no, line)")
+
+
+def _events_of(events: DataFrame, wanted: DataFrame) -> DataFrame:
+    return events.where("seq >= 0").join(wanted.select("stream_id"), "stream_id", "left_semi")
+
+
+def _lines_of_long_streams(events: DataFrame) -> DataFrame:
+    """Gather chunks per line instead of per stream. A chunk's line follows from the newlines before it."""
+    chunks = events.selectExpr("stream_id", "seq", "target_id", "document_id", "event_type", _CHUNK).distinct()
+    in_sequence = with_rank(materialize(chunks), "rank", ["stream_id"], ["seq"]).where("seq = rank - 1")
+    counted = materialize(in_sequence.fillna("", ["chunk"]).withColumn("newlines", occurrences("chunk", F.lit("\n"))))
+    streams = counted.groupBy("stream_id").agg(
+        *(F.min_by(name, "seq").alias(name) for name in ("target_id", "document_id")),
+        F.expr("sum(newlines) + int(bool_or(event_type IN ('end', 'error'))) AS line_count"),
+    )
+    lines = (
+        with_running_sum(counted, "newlines_so_far", F.col("newlines"), ["stream_id"], ["seq"])
+        .select("*", F.posexplode(F.split("chunk", "\n")).alias("place", "piece"))
+        .groupBy("stream_id", F.expr("int(newlines_so_far - newlines + place) AS line_no"))
+        .agg(F.array_join(collect_in_order("piece", "seq"), "").alias("line"))
+    )
+    whole_lines = lines.join(splittable(streams), "stream_id").where("line_no < line_count")
+    return whole_lines.select("target_id", "document_id", "line_no", "line")

@@ -21,7 +21,13 @@ from clausegrid.operators.common.parsing import with_json
 from clausegrid.operators.common.requests import logged_requests
 from clausegrid.operators.models.calls import ModelCalls
 from clausegrid.operators.models.prompts import extraction_prompt, extraction_tasks, in_parts
-from clausegrid.operators.models.recordings import assembled_streams, latest_attempts, stream_heads
+from clausegrid.operators.models.recordings import (
+    assembled_streams,
+    latest_attempts,
+    recorded_lines,
+    reply_lines,
+    stream_heads,
+)
 from clausegrid.operators.reviews.grid import GRID_COLUMN, GRID_ROW, POSITION, review_columns
 
 PROSE_SUMMARY_CHARS = 500
@@ -34,13 +40,6 @@ def line_answers(lines: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull("column_index")).withColumns(answer).drop("line", "parsed")
 
 
-def reply_lines(streams: DataFrame, *keep: str) -> DataFrame:
-    """(line_no, line) of each reply. Text after the last newline is a line only once the stream `is_closed`."""
-    whole_lines = "IF(is_closed, lines, slice(lines, 1, size(lines) - 1))"
-    split = streams.withColumn("lines", F.split("reply", "\n"))
-    return split.selectExpr(*keep, f"posexplode({whole_lines}) AS (line_no, line)")
-
-
 def recorded_answers(events: DataFrame, documents: DataFrame | None = None) -> DataFrame:
     """The answers in the last recorded extraction for each review and document. A column's last line wins.
 
@@ -49,8 +48,8 @@ def recorded_answers(events: DataFrame, documents: DataFrame | None = None) -> D
     heads = stream_heads(events, "extract")
     if documents is not None:
         heads = heads.join(documents.select("document_id"), "document_id", "left_semi")
-    streams = assembled_streams(events, latest_attempts(heads, "document_id"), target="review_id")
-    return last_per_key(line_answers(reply_lines(streams, *GRID_ROW)), POSITION, ["line_no"]).drop("line_no")
+    lines = recorded_lines(events, latest_attempts(heads, "document_id"), target="review_id")
+    return last_per_key(line_answers(lines), POSITION, ["line_no"]).drop("line_no")
 
 
 def model_answers(positions: DataFrame, documents: DataFrame, versions: DataFrame, calls: ModelCalls) -> DataFrame:

@@ -24,6 +24,7 @@ SPLITTING_PLANS = (
     "filename_families",
     "find_in_documents",
     "folder_paths",
+    "generate_reviews",
     "grid_positions",
     "plan_edits",
     "rename_documents",
