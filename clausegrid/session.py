@@ -1,4 +1,4 @@
-"""A Spark session with the settings these jobs run best under. Any other session works too."""
+"""A Spark session with the settings these jobs run best under. Any other classic session works too."""
 
 from collections.abc import Mapping
 

@@ -30,8 +30,9 @@ class Feed:
     def source(self, table: Table) -> DataFrame:
         """A table as a stream. Written as a glob, its path may be a folder of files or a single file."""
         files_per_batch = self.spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH))
-        reader = self.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(f"{self.input_dir}/{{{table.name}.parquet}}")
+        # By default Spark would skip a file that arrives with a modification time over a week old.
+        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        return reader.schema(table.schema).parquet(f"{self.input_dir}/{{{table.name}.parquet}}")
 
     def append(self, rows: DataFrame, table: Table) -> DataFrame:
         """Append the stream's rows to a table, and return all of it."""

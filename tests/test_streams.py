@@ -4,10 +4,12 @@ The replies in these tests are made up.
 """
 
 import json
+import os
 import random
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -94,6 +96,19 @@ def test_a_batch_that_stopped_after_its_commit_is_not_written_again(spark, data,
     assert len(Location(spark, output).commits) == 2
 
 
+def test_requests_count_within_the_bound_on_lateness_even_from_an_old_file(spark, data, output):
+    def counted_after(*minutes, modified=None):
+        for number in minutes:
+            data.request("list_projects", client_ip="192.0.2.1", ts=minute(number))
+        newest = max(Path(data.write(), "request_log.parquet").iterdir())
+        os.utime(newest, modified)
+        counts = jobs.stream_quota_windows(spark, data.path, output, max_delay=timedelta(hours=6))
+        return dict(rows_of(counts, "window_start", "requests"))
+
+    assert counted_after(600) == {minute(600): 1}
+    assert counted_after(0, 300, 601, modified=(1, 1)) == {minute(300): 1, minute(600): 2}
+
+
 def test_a_bound_on_lateness_lets_idle_streams_be_forgotten(spark, data, output):
     def state_rows():
         return spark.read.format("statestore").load(f"{output}/checkpoints/stream_visible_text").count()
