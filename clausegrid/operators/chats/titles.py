@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clausegrid.functions.json_values import json_string
 from clausegrid.functions.logic import first_that_applies
 from clausegrid.functions.text import non_empty, or_empty, trim
-from clausegrid.operators.chats.messages import MESSAGE_ORDER, chats_of, with_message_text
-from clausegrid.operators.common.keyed import changed_rows, first_per_key
+from clausegrid.operators.chats.messages import MESSAGE_ORDER, chats_of, document_chats, with_message_text
+from clausegrid.operators.common.keyed import changed_rows, first_per_key, splittable, with_match
+from clausegrid.operators.common.requests import last_supplied, logged_requests
 from clausegrid.operators.models.calls import ModelCalls
 from clausegrid.operators.models.prompts import title_prompt
 from clausegrid.operators.models.recordings import assembled_streams, stream_heads
@@ -59,7 +61,25 @@ def chat_titles(messages: DataFrame, proposals: DataFrame) -> DataFrame:
     return candidates.select("chat_id", title.alias("title"), origin.alias("origin"))
 
 
+def judge_chat_renames(log: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each rename with its trimmed `title` and its outcome: blank, denied or renamed.
+
+    Only its owner may rename a chat, even in a shared project. Review chats cannot be renamed.
+    """
+    title = non_empty(trim(json_string("body", "title"))).alias("title")
+    asked = logged_requests(log, "rename_chat", target="chat_id")
+    owners = document_chats(messages).select("chat_id", "user_id")
+    renames = with_match(asked.select("request_id", "ts", "user_id", "chat_id", title), owners, "is_owner")
+    outcome = first_that_applies(blank=F.isnull("title"), denied=~F.col("is_owner"), otherwise="renamed")
+    return renames.withColumn("outcome", outcome)
+
+
+def chosen_titles(renames: DataFrame) -> DataFrame:
+    """(chat_id, title, renamed_at) of each chat's last accepted rename."""
+    accepted = renames.where("outcome = 'renamed'").groupBy("chat_id")
+    return splittable(accepted.agg(last_supplied("title").alias("title"), F.max("ts").alias("renamed_at")))
+
+
 def retitled_messages(messages: DataFrame, titles: DataFrame) -> DataFrame:
-    """The messages of the chats that got a new title, which every message carries."""
-    changes = titles.where("origin <> 'stored'").selectExpr("chat_id", "title AS chat_title")
-    return changed_rows(messages, changes, ["chat_id"])
+    """The messages of the chats in `titles` (chat_id, title) with their new title, which every message carries."""
+    return changed_rows(messages, titles.selectExpr("chat_id", "title AS chat_title"), ["chat_id"])

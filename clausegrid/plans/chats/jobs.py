@@ -13,7 +13,14 @@ from clausegrid.operators.models.calls import Model, ModelCalls
 from clausegrid.operators.reviews.grid import grid_columns, grid_rows
 from clausegrid.plans.chats.labels import all_labels, numbers_and_trails
 from clausegrid.sources.job import Job
-from clausegrid.sources.schemas import BROKEN_TURNS, DOCUMENT_ANSWERS, MESSAGES, REVIEW_ROWS, SCOPE_DOCUMENTS
+from clausegrid.sources.schemas import (
+    BROKEN_TURNS,
+    CHOSEN_TITLES,
+    DOCUMENT_ANSWERS,
+    MESSAGES,
+    REVIEW_ROWS,
+    SCOPE_DOCUMENTS,
+)
 from clausegrid.sources.scratch import materialize, run_together
 
 
@@ -52,17 +59,32 @@ def answer_review_chats(spark: SparkSession, input_dir: str, output_dir: str | N
 def title_chats(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, model: Model | None = None
 ) -> DataFrame:
-    """Title chats from recorded proposals, or from a model's for the untitled ones, else from their opening."""
+    """Title chats from recorded proposals, or from a model's for the untitled ones, else from their opening.
+
+    A title that the owner chose through `rename_chats` is kept.
+    """
     job = Job(spark, "title_chats", input_dir, output_dir)
     if model is None:
         proposals = titles.recorded_proposals(job.stream_events)
     else:
         proposals = titles.model_proposals(job.messages, ModelCalls(model, job.run_reply_dir))
+    if job.has(CHOSEN_TITLES):
+        proposals = proposals.join(job.read(CHOSEN_TITLES), "chat_id", "left_anti")
     titled = materialize(titles.chat_titles(job.messages, proposals))
-    job.commit(upsert={MESSAGES: titles.retitled_messages(job.messages, titled)})
+    job.commit(upsert={MESSAGES: titles.retitled_messages(job.messages, titled.where("origin <> 'stored'"))})
     return titled
 
 
+def rename_chats(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give each chat the last title that its owner asked for. Reports what became of each request."""
+    job = Job(spark, "rename_chats", input_dir, output_dir)
+    renames = materialize(titles.judge_chat_renames(job.new_requests, job.messages))
+    chosen = titles.chosen_titles(renames)
+    changes = {MESSAGES: titles.retitled_messages(job.messages, chosen), CHOSEN_TITLES: chosen}
+    job.commit(upsert=changes, handled=renames)
+    return renames.select("request_id", "chat_id", "title", "outcome")
+
+
 def hydrate_messages(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the edit statuses and version numbers inside stored messages up to date. Reports each place."""
     job = Job(spark, "hydrate_messages", input_dir, output_dir)

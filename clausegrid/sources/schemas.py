@@ -187,6 +187,7 @@ REVIEW_ROWS = Table(
     "review_id string, row_position int, document_id string, filename string",
 )
 BROKEN_TURNS = Table("broken_turns", ("stream_id",), "stream_id bigint, chat_id string, reason string, event_count int")
+CHOSEN_TITLES = Table("chosen_titles", ("chat_id",), "chat_id string, title string, renamed_at timestamp")
 DOCUMENT_ANSWERS = Table(
     "document_answers",
     ("task_id", "document_id", "part_no"),

@@ -5,7 +5,8 @@ import json
 from pyspark.sql import functions as F
 
 from clausegrid.operators.chats.messages import transcripts
-from clausegrid.sources.schemas import BROKEN_TURNS, MESSAGES, SCOPE_DOCUMENTS
+from clausegrid.plans.chats.jobs import rename_chats, title_chats
+from clausegrid.sources.schemas import BROKEN_TURNS, MESSAGES, REQUEST_LOG, SCOPE_DOCUMENTS
 from clausegrid.sources.tables import Tables
 from tests.brute_force.evidence import portions
 from tests.brute_force.values import get, parse
@@ -73,6 +74,37 @@ def test_new_titles_reach_every_message_of_their_chat(odd):
     }
 
 
+def test_only_the_owner_renames_a_chat_and_the_last_title_wins(spark, data, output):
+    for chat_id, review_id in (("c", None), ("c", None), ("other", None), ("grid", "r")):
+        data.add(MESSAGES, chat_id=chat_id, review_id=review_id, chat_title="Old")
+    expected = {
+        data.request("rename_chat", "c", {"title": "Tied"}, ts=minute(900)): "renamed",
+        data.request("rename_chat", "c", {"title": "\u00a0Last\n"}, ts=minute(900)): "renamed",
+        data.request("rename_chat", "c", {"title": "Earlier"}): "renamed",
+        data.request("rename_chat", "c", {"title": "Mine"}, user_id="bob", ts=minute(901)): "denied",
+        data.request("rename_chat", "c", {"title": "Anyone"}, user_id=None): "denied",
+        **{data.request("rename_chat", chat_id, {"title": "New"}): "denied" for chat_id in ("grid", "gone", None)},
+        **{data.request("rename_chat", "c", body): "blank" for body in ({"title": " "}, {"title": 7}, {}, None)},
+    }
+    data.request("rename_chat", "c", '{"title": "Cut off')
+    data.rows[REQUEST_LOG] *= 2
+    assert_same_rows(rows_of(rename_chats(spark, data.write(), output), "request_id", "outcome"), expected.items())
+    assert rename_chats(spark, data.path, output).isEmpty()
+    stored = rows_of(Tables(spark, output).messages, "chat_id", "chat_title")
+    assert stored == [("c", "Last"), ("c", "Last"), ("grid", "Old"), ("other", "Old")]
+
+
+def test_a_proposed_title_does_not_replace_a_chosen_one(spark, data, output):
+    # The proposals are made up for the test.
+    for chat_id in ("c", "other"):
+        data.add(MESSAGES, chat_id=chat_id, chat_title="Old")
+        data.stream("title", chat_id, "Proposed", {"event_type": "end"})
+    data.request("rename_chat", "c", {"title": "Chosen"})
+    rename_chats(spark, data.write(), output)
+    titles = rows_of(title_chats(spark, data.path, output), "chat_id", "title", "origin")
+    assert titles == [("c", "Chosen", "stored"), ("other", "Proposed", "model")]
+
+
 def test_hydration_patches_only_the_reported_values(odd):
     report = grouped(odd.report("hydrate_messages"), lambda row: row.message_id)
     written = odd.written("hydrate_messages", MESSAGES)
