@@ -3,9 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clausegrid.functions.json_values import json_string
+from clausegrid.functions.logic import first_that_applies
+from clausegrid.functions.text import non_blank
+from clausegrid.operators.catalog.rights import Rights
 from clausegrid.operators.common.graphs import JUMPS_PER_PASS
 from clausegrid.operators.common.hot_groups import with_rank
-from clausegrid.operators.common.keyed import union_all
+from clausegrid.operators.common.keyed import changed_rows, union_all
+from clausegrid.operators.common.requests import REQUEST_ORDER, last_supplied, logged_requests
 from clausegrid.sources.scratch import materialize_counting
 
 PATH_SEPARATOR = " / "
@@ -89,3 +94,19 @@ def subtree_totals(folders: DataFrame, documents: DataFrame) -> DataFrame:
         F.sum("documents").alias("total_documents"),
         F.sum("bytes").alias("total_bytes"),
     )
+
+
+def judge_folder_renames(log: DataFrame, folders: DataFrame, rights: Rights) -> DataFrame:
+    """Each rename with its trimmed `name` and its outcome: blank, denied or, for a project's members, renamed."""
+    name = non_blank(json_string("body", "name")).alias("name")
+    asked = logged_requests(log, "rename_folder", target="folder_id")
+    named = asked.select(*REQUEST_ORDER, "user_id", "folder_id", name)
+    marked = rights.mark_members(named.join(folders.select("folder_id", "project_id"), "folder_id", "left"))
+    outcome = first_that_applies(blank=F.isnull("name"), denied=~F.col("is_member"), otherwise="renamed")
+    return marked.withColumn("outcome", outcome)
+
+
+def renamed_folders(folders: DataFrame, renames: DataFrame) -> DataFrame:
+    """The folders that were renamed, each with its last accepted name."""
+    names = renames.where("outcome = 'renamed'").groupBy("folder_id").agg(last_supplied("name").alias("name"))
+    return changed_rows(folders, names, ["folder_id"])

@@ -128,10 +128,11 @@ def patched_workflows(workflows: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def judge_share_requests(log: DataFrame, workflows: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each request with its cleaned `emails` and its outcome: denied, builtin, self_share or shared."""
-    requests = logged_requests(log, "share_workflow", target="workflow_id").select(
+    """Each request with its cleaned `emails` and its outcome: denied, withdrawn, builtin, self_share or shared."""
+    requests = logged_requests(log, "share_workflow", "unshare_workflow", target="workflow_id").select(
         "request_id",
         "ts",
+        "action",
         "user_id",
         "workflow_id",
         clean_emails(json_strings("body", "emails")).alias("emails"),
@@ -140,6 +141,7 @@ def judge_share_requests(log: DataFrame, workflows: DataFrame, profiles: DataFra
     placed = requests.join(workflows.selectExpr("workflow_id", "user_id AS owner", "is_system"), "workflow_id", "left")
     outcome = first_that_applies(
         denied=F.expr("NOT owner <=> user_id"),
+        withdrawn=F.expr("action = 'unshare_workflow'"),
         builtin=F.col("is_system"),
         self_share=F.col("self_share"),
         otherwise="shared",
@@ -148,12 +150,16 @@ def judge_share_requests(log: DataFrame, workflows: DataFrame, profiles: DataFra
 
 
 def merged_shares(workflows: DataFrame, requests: DataFrame) -> DataFrame:
-    """One share per workflow and email after the accepted requests; `change` is kept, replaced or inserted."""
-    named = requests.where("outcome = 'shared'").selectExpr(
-        *REQUEST_ORDER, "workflow_id", "explode(emails) AS shared_with_email", "user_id", "allow_edit AS new_allow_edit"
-    )
+    """What the accepted requests make of each workflow and email: `change` is kept, replaced, inserted or withdrawn."""
+    accepted = requests.where("outcome IN ('shared', 'withdrawn')").withColumn("shared_with_email", F.explode("emails"))
+    named = accepted.selectExpr(*REQUEST_ORDER, *SHARE_KEY, "user_id", "outcome", "allow_edit AS new_allow_edit")
     stored = stored_shares(workflows).withColumn("was_stored", F.lit(True))
-    change = first_that_applies(kept=F.isnull("request_id"), replaced=F.col("was_stored"), otherwise="inserted")
+    change = first_that_applies(
+        kept=F.isnull("request_id"),
+        withdrawn=F.expr("outcome = 'withdrawn'"),
+        replaced=F.col("was_stored"),
+        otherwise="inserted",
+    )
     return stored.join(last_per_key(named, SHARE_KEY, REQUEST_ORDER), list(SHARE_KEY), "full").select(
         *SHARE_KEY,
         F.coalesce("user_id", "shared_by_user_id").alias("shared_by_user_id"),
@@ -165,7 +171,8 @@ def merged_shares(workflows: DataFrame, requests: DataFrame) -> DataFrame:
 def reshared_workflows(workflows: DataFrame, shares: DataFrame) -> DataFrame:
     """The workflow rows whose shares changed, each with its merged list."""
     changed = shares.join(shares.where("change <> 'kept'").select("workflow_id").distinct(), "workflow_id")
-    entries = collect_in_order(F.struct(*SHARE_FIELDS), "shared_with_email")
+    standing = F.when(F.col("change") != "withdrawn", F.struct(*SHARE_FIELDS))
+    entries = F.array_compact(collect_in_order(standing, "shared_with_email"))
     return changed_rows(workflows, changed.groupBy("workflow_id").agg(entries.alias("shares")), ["workflow_id"])
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clausegrid.functions.json_values import json_string
 from clausegrid.functions.logic import first_that_applies
-from clausegrid.functions.text import non_empty, or_empty, trim
+from clausegrid.functions.text import non_blank, non_empty, or_empty, trim
 from clausegrid.operators.chats.messages import MESSAGE_ORDER, chats_of, document_chats, with_message_text
 from clausegrid.operators.common.keyed import changed_rows, first_per_key, splittable, with_match
 from clausegrid.operators.common.requests import last_supplied, logged_requests
@@ -66,7 +66,7 @@ def judge_chat_renames(log: DataFrame, messages: DataFrame) -> DataFrame:
 
     Only its owner may rename a chat, even in a shared project. Review chats cannot be renamed.
     """
-    title = non_empty(trim(json_string("body", "title"))).alias("title")
+    title = non_blank(json_string("body", "title")).alias("title")
     asked = logged_requests(log, "rename_chat", target="chat_id")
     owners = document_chats(messages).select("chat_id", "user_id")
     renames = with_match(asked.select("request_id", "ts", "user_id", "chat_id", title), owners, "is_owner")

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clausegrid.operators.catalog import deletion, moves, profiles, projects, workflows
+from clausegrid.operators.catalog import creation, deletion, folders, moves, profiles, projects, workflows
 from clausegrid.operators.common.keyed import union_all
 from clausegrid.sources import dumps, schemas
 from clausegrid.sources.job import Job
@@ -72,6 +72,38 @@ def cascade_delete(spark: SparkSession, input_dir: str, output_dir: str | None =
     return deletion.deletion_effects(doomed, catalog)
 
 
+def create_projects(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Add the requested projects, with trimmed names and cleaned share lists. Reports each request and new id."""
+    job = Job(spark, "create_projects", input_dir, output_dir)
+    return _create(job, schemas.PROJECTS, creation.judge_new_projects(job.new_requests, job.profiles))
+
+
+def create_folders(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Add the folders that project members asked for. Reports each request and new id."""
+    job = Job(spark, "create_folders", input_dir, output_dir)
+    return _create(job, schemas.FOLDERS, creation.judge_new_folders(job.new_requests, job.folders, job.rights))
+
+
+def create_workflows(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Add the templates that users wrote. Reports each request and new id."""
+    job = Job(spark, "create_workflows", input_dir, output_dir)
+    return _create(job, schemas.WORKFLOWS, creation.judge_new_workflows(job.new_requests))
+
+
+def _create(job: Job, table: Table, requests: DataFrame) -> DataFrame:
+    judged, created, (key,) = materialize(requests), F.expr("outcome = 'created'"), table.key
+    job.commit(insert={table: judged.where(created)}, handled=judged)
+    return judged.select("request_id", "outcome", F.when(created, F.col(key)).alias(key))
+
+
+def rename_folders(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give each folder the last name that a member of its project asked for. Reports each request."""
+    job = Job(spark, "rename_folders", input_dir, output_dir)
+    renames = materialize(folders.judge_folder_renames(job.new_requests, job.folders, job.rights))
+    job.commit(upsert={schemas.FOLDERS: folders.renamed_folders(job.folders, renames)}, handled=renames)
+    return renames.select("request_id", "folder_id", "name", "outcome")
+
+
 def move_into_folders(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move folders and documents in request order, refusing moves that would leave the project or close a loop."""
     job = Job(spark, "move_into_folders", input_dir, output_dir)
@@ -103,13 +135,14 @@ def patch_workflows(spark: SparkSession, input_dir: str, output_dir: str | None
 
 
 def share_workflows(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add or replace template shares by workflow and email. Reports every share and whether it changed."""
+    """Add, replace or withdraw template shares by workflow and email. Reports every share and whether it changed."""
     job = Job(spark, "share_workflows", input_dir, output_dir)
     requests = materialize(workflows.judge_share_requests(job.new_requests, job.workflows, job.profiles))
-    shares = materialize(workflows.merged_shares(job.workflows, requests))
+    merged = materialize(workflows.merged_shares(job.workflows, requests))
+    shares = merged.where("change <> 'withdrawn'")
     job.commit(
         replace={schemas.WORKFLOW_SHARES: shares},
-        upsert={schemas.WORKFLOWS: workflows.reshared_workflows(job.workflows, shares)},
+        upsert={schemas.WORKFLOWS: workflows.reshared_workflows(job.workflows, merged)},
         handled=requests,
     )
     return shares

@@ -11,7 +11,9 @@ class Table:
 
 
 COLUMNS_CONFIG = "array<struct<index:int, name:string, prompt:string, format:string, tags:array<string>>>"
+SHARES = "array<struct<shared_with_email:string, shared_by_user_id:string, allow_edit:boolean>>"
 EDIT_STATUSES = ("pending", "accepted", "rejected")
+WORKFLOW_TYPES = ("assistant", "tabular")
 
 # The state of the service.
 
@@ -59,9 +61,7 @@ WORKFLOWS = Table(
     "workflows",
     ("workflow_id",),
     f"""workflow_id string, user_id string, title string, type string, prompt_md string,
-    columns_config {COLUMNS_CONFIG}, practice string, is_system boolean,
-    shares array<struct<shared_with_email:string, shared_by_user_id:string, allow_edit:boolean>>,
-    created_at timestamp""",
+    columns_config {COLUMNS_CONFIG}, practice string, is_system boolean, shares {SHARES}, created_at timestamp""",
 )
 REVIEWS = Table(
     "tabular_reviews",
@@ -109,7 +109,7 @@ ALLOWED_VALUES = {
     DOCUMENTS: {"status": ("pending", "processing", "ready", "error")},
     VERSIONS: {"source": ("upload", "user_upload", "assistant_edit", "user_accept", "user_reject", "generated")},
     EDITS: {"status": EDIT_STATUSES},
-    WORKFLOWS: {"type": ("assistant", "tabular")},
+    WORKFLOWS: {"type": WORKFLOW_TYPES},
     CELLS: {"status": ("pending", "generating", "done", "error")},
 }
 STORED_TABLES = tuple(REQUIRED_COLUMNS)

@@ -11,7 +11,16 @@ from clausegrid.sources.tables import Tables
 from tests.brute_force.world import World
 
 # These need inputs that the sample tables do not hold, and have tests of their own.
-_SPECIAL = ("ingest_folder", "load_catalog", "rename_chats", "snapshot_tables")
+_SPECIAL = (
+    "create_folders",
+    "create_projects",
+    "create_workflows",
+    "ingest_folder",
+    "load_catalog",
+    "rename_chats",
+    "rename_folders",
+    "snapshot_tables",
+)
 PLANS = {name: plan for name, plan in all_plans().items() if name not in _SPECIAL}
 JOBS = [name for name, plan in PLANS.items() if "output_dir" in inspect.signature(plan).parameters]
 
