@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clausegrid.functions.columns import supplied_columns
 from clausegrid.functions.emails import canonical_email, clean_emails
 from clausegrid.functions.json_values import is_json_null, is_json_true, json_string, json_strings
 from clausegrid.functions.lists import collect_in_order, record
@@ -100,6 +101,7 @@ def judge_workflow_updates(log: DataFrame, workflows: DataFrame, profiles: DataF
         "workflow_id",
         json_string("body", "title").alias("title"),
         json_string("body", "prompt_md").alias("prompt_md"),
+        supplied_columns("body").alias("columns_config"),
         F.when(sets_practice, record(value=practice)).alias("practice"),
     )
     outcome = first_that_applies(applied=F.col("can_edit"), otherwise="denied")
@@ -108,7 +110,7 @@ def judge_workflow_updates(log: DataFrame, workflows: DataFrame, profiles: DataF
 
 def patched_workflows(workflows: DataFrame, updates: DataFrame) -> DataFrame:
     """Every workflow with the last accepted value of each field, and its `applied` and `refused` counts."""
-    fields = ("title", "prompt_md", "practice")
+    fields = ("title", "prompt_md", "columns_config", "practice")
     patches = (
         updates.withColumns({field: F.when(F.col("can_edit"), F.col(field)) for field in fields})
         .groupBy("workflow_id")
@@ -121,6 +123,7 @@ def patched_workflows(workflows: DataFrame, updates: DataFrame) -> DataFrame:
     patched = {
         "title": F.coalesce("new_title", "title"),
         "prompt_md": F.coalesce("new_prompt_md", "prompt_md"),
+        "columns_config": F.coalesce("new_columns_config", "columns_config"),
         "practice": F.nvl2("new_practice", "new_practice.value", "practice"),
     }
     merged = workflows.join(patches, "workflow_id", "left").withColumns(patched)

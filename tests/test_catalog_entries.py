@@ -1,4 +1,4 @@
-"""Creating projects, folders and templates, renaming folders and withdrawing shares.
+"""Creating projects, creating and changing folders and templates, and withdrawing shares.
 
 The addresses and the damaged requests are made up for the tests.
 """
@@ -84,6 +84,19 @@ def test_a_new_template_keeps_its_columns_and_is_never_built_in(data, tables_aft
     ]
 
 
+def test_a_template_keeps_the_last_columns_that_an_editor_supplied(spark, data, output):
+    for workflow_id in ("changed", "emptied", "kept"):
+        data.add(WORKFLOWS, workflow_id, columns_config=[{"index": 0, "name": "Old"}])
+    data.request("update_workflow", "changed", {"columns_config": [{"index": 1, "name": "New"}]})
+    data.request("update_workflow", "changed", {"columns_config": None, "title": "Retitled"})
+    data.request("update_workflow", "emptied", {"columns_config": []})
+    data.request("update_workflow", "kept", {"columns_config": "none"})
+    data.request("update_workflow", "kept", {"columns_config": []}, user_id="eve")
+    jobs.patch_workflows(spark, data.write(), output)
+    names = rows_of(Tables(spark, output).workflows, "workflow_id", "columns_config.name")
+    assert names == [("changed", ["New"]), ("emptied", []), ("kept", ["Old"])]
+
+
 def test_a_folder_takes_the_last_name_that_a_member_gave_it(data, tables_after):
     def rename(name, folder="f", **values):
         return data.request("rename_folder", folder, {"name": name}, **values)
