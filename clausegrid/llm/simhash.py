@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clausegrid.llm.common import batches
@@ -27,6 +27,7 @@ SHINGLE_SEED = 42
 MAX_BUCKET = 16_384
 
 _BITS = 64
+_BITS_OF_BYTE = np.arange(256)[:, None] >> np.arange(8) & 1
 _ALL_LANES = np.uint64(2**64 - 1)
 _PLANES_BETWEEN_CHECKS = 8
 _COMPARISONS_AT_ONCE = 1 << 15
@@ -90,38 +91,39 @@ def _fingerprints(texts: pa.Array, length: int) -> dict[str, np.ndarray]:
     shingles = map(data.tobytes().__getitem__, pieces)
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SHINGLE_SEED)), np.uint64, len(firsts))
 
-    bounds, bits = batches.bounds_of(counts), np.zeros(len(texts), np.int64)
-    for bit in range(_BITS):
-        votes = batches.group_sums(hashes.view(np.int64) >> bit & 1, bounds)
-        bits |= (2 * votes > counts).astype(np.int64) << bit
-    return {"bits": bits}
+    # Counting each text's values of one hash byte gives the votes for eight bits at once.
+    cells, votes = np.repeat(np.arange(len(texts)) * 256, counts), []
+    for byte in hashes.view(np.uint8).reshape(-1, 8).T:
+        votes.append(np.bincount(cells + byte, minlength=len(texts) * 256).reshape(-1, 256) @ _BITS_OF_BYTE)
+    return {"bits": np.packbits(2 * np.hstack(votes) > counts[:, None], bitorder="little").view(np.int64)}
 
 
 def _buckets(fingerprints: DataFrame, radius: int, max_bucket: int) -> DataFrame:
-    """(bucket, fingerprint, node), such that any two fingerprints within the radius share a bucket."""
+    """(bucket, fingerprint, node), such that any two fingerprints within the radius share a bucket.
+
+    A bucket holds the fingerprints that agree on the bits of a mask, `fixed`.
+    """
     # A bucket larger than this has more free bits than the radius, so dividing it makes progress.
     limit = max(max_bucket, 2**radius)
-    crowded, finished = fingerprints.withColumn("fixed", F.lit(0).cast("long")), []
-    while True:
-        divided = crowded.select("fingerprint", "node", F.explode(_finer_masks(F.col("fixed"), radius)).alias("fixed"))
+    crowded, masks, finished = fingerprints.withColumn("fixed", F.lit(0)), [0], []
+    while masks:
+        finer = F.coalesce(*(F.when(F.col("fixed") == mask, F.lit(_finer_masks(mask, radius))) for mask in masks))
+        divided = crowded.select("fingerprint", "node", F.explode(finer).alias("fixed"))
         divided = divided.withColumn("bucket", F.xxhash64("fixed", F.col("fingerprint").bitwiseAND(F.col("fixed"))))
-        too_large = save(divided.groupBy("bucket").count().where(f"count > {limit}").select("bucket"))
-        if too_large.isEmpty():
-            return reduce(DataFrame.unionByName, finished, divided).drop("fixed")
-        finished.append(divided.join(too_large, "bucket", "left_anti"))
-        crowded = save(divided.join(too_large, "bucket", "left_semi").distinct())
+        too_large = save(divided.groupBy("bucket", "fixed").count().where(f"count > {limit}"))
+        # The number of masks depends on the radius and the depth, not on the data.
+        masks = [mask for (mask,) in too_large.select("fixed").distinct().collect()]
+        if masks:
+            crowded = save(divided.join(too_large, "bucket", "left_semi").distinct())
+            divided = divided.join(too_large, "bucket", "left_anti")
+        finished.append(divided.drop("fixed"))
+    return reduce(DataFrame.unionByName, finished)
 
 
-def _finer_masks(fixed: Column, radius: int) -> Column:
+def _finer_masks(fixed: int, radius: int) -> np.ndarray:
     """Deal the bits outside a mask into radius + 1 sets, and give the mask with each set added."""
-    bits = F.transform(F.sequence(F.lit(0), F.lit(_BITS - 1)), lambda n: F.call_function("shiftleft", F.expr("1L"), n))
-    free = F.filter(bits, lambda bit: bit.bitwiseAND(fixed) == 0)
-
-    def with_set(part: int) -> Column:
-        dealt = F.filter(free, lambda _, index: index % (radius + 1) == part)
-        return F.aggregate(dealt, fixed, lambda mask, bit: mask.bitwiseOR(bit))
-
-    return F.array(*map(with_set, range(radius + 1)))
+    free = np.int64(1) << np.array([bit for bit in range(_BITS) if not fixed >> bit & 1])
+    return np.array([np.bitwise_or.reduce(free[part :: radius + 1], initial=fixed) for part in range(radius + 1)])
 
 
 def _links(sorted_rows: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
