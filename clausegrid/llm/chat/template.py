@@ -47,7 +47,8 @@ class ChatTemplate:
             raise ValueError("Every role needs an opening of its own.")
 
         def broken(backslashes: str) -> str:
-            return "|".join(f"(?<={re.escape(control[0])})(?={backslashes}{re.escape(control[1:])})" for control in controls)
+            halves = ((re.escape(control[0]), re.escape(control[1:])) for control in controls)
+            return "|".join(f"(?<={head})(?={backslashes}{rest})" for head, rest in halves)
 
         first = f"([{re.escape(''.join(sorted({control[0] for control in controls})))}])"
         self._opening = re.compile("|".join(map(re.escape, sorted([*self._role_of, other[0]], key=len, reverse=True))))

@@ -33,6 +33,8 @@ BLOCK_BYTES = 8 << 20
 
 _HASH_BITS = 64
 _FILTER_BITS = 22
+# Enough for the longest string that Spark can hold.
+_DOCUMENT_PARTITIONS = 32
 
 
 def find_contamination(
@@ -64,7 +66,9 @@ def find_contamination(
     return keyed.attach(save(found)).withColumns({name: F.coalesce(name, value) for name, value in clean.items()})
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+) -> DataFrame:
     """Keep the documents that `find_contamination` calls clean, with their columns unchanged."""
     keyed = KeyedRows(docs)
     return keyed.without(_matches(keyed, benchmark, shingle_words, threshold, MISS_RATE, BLOCK_BYTES))
@@ -130,7 +134,9 @@ class ItemIndex:
     def __init__(self, items: pa.Table, shingle_words: int, threshold: float, miss_rate: float):
         self.shingle_words, self.threshold = shingle_words, threshold
         self.ids = items["item_id"].combine_chunks()
-        self.result_schema = pa.schema({"row": pa.int64(), "item_ids": pa.list_(self.ids.type), "containment": "double"})
+        self.result_schema = pa.schema(
+            {"row": pa.int64(), "item_ids": pa.list_(self.ids.type), "containment": "double"}
+        )
         sets = list(_shingle_sets(items["text"].combine_chunks(), shingle_words)) or [np.empty(0, np.uint64)]
         self.shingles, self.sizes = np.concatenate(sets), np.array([len(shingles) for shingles in sets])
         self.bounds = batches.bounds_of(self.sizes)
@@ -143,9 +149,10 @@ class ItemIndex:
 
         # Partition p holds the sizes from 2^(p - 1) to below 2^p.
         self.partitions = np.array([size.bit_length() for size in self.sizes.tolist()])
+        least_sizes = [2**partition // 2 for partition in range(self.partitions.max() + 1)]
         bits = [
-            [signature_bits(2**document, 2**item // 2, threshold, miss_rate) for item in range(self.partitions.max() + 1)]
-            for document in range(33)
+            [signature_bits(2**partition, item_size, threshold, miss_rate) for item_size in least_sizes]
+            for partition in range(_DOCUMENT_PARTITIONS)
         ]
         self.bin_widths = np.uint64(1) << (_HASH_BITS - np.array(bits)).astype(np.uint64)
 

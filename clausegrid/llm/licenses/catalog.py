@@ -62,8 +62,8 @@ def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _literal_rows(spark: SparkSession, column: str, rows: list[tuple[str, str]]) -> DataFrame:
-    license_ids, values = (F.lit(list(side)) for side in zip(*rows))
-    return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(license_ids, values))).toDF("license_id", column)
+    pairs = F.arrays_zip(*(F.lit(list(side)) for side in zip(*rows)))
+    return spark.range(1, numPartitions=1).select(F.inline(pairs)).toDF("license_id", column)
 
 
 def _category() -> Column:

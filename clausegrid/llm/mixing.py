@@ -155,9 +155,9 @@ def _with_offsets(sizes: DataFrame, sources: DataFrame) -> DataFrame:
     ranges = sizes.groupBy("origin", "range").agg(F.sum("size").alias("words"))
     ranges = ranges.withColumn("before", F.sum("words").over(earlier.partitionBy("origin").orderBy("range")))
     within = F.sum("size").over(earlier.partitionBy("origin", "range").orderBy("order", "row"))
-    return sizes.join(ranges.join(sources, "origin"), ["origin", "range"]).select(
-        "row", "origin", "size", "source_size", "target", (F.zeroifnull("before") + F.zeroifnull(within)).alias("offset")
-    )
+    offset = (F.zeroifnull("before") + F.zeroifnull(within)).alias("offset")
+    placed = sizes.join(ranges.join(sources, "origin"), ["origin", "range"])
+    return placed.select("row", "origin", "size", "source_size", "target", offset)
 
 
 def _draw(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
@@ -177,8 +177,9 @@ def _draw(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     kept = ["origin", "source_size", "wanted"]
     counts = save(drawn.where("ticket BETWEEN end - quota AND end - 1").groupBy(*kept, "quota", "shard").count())
 
-    numbered = with_running_sum(counts, "through", F.col("count"), ["origin"], ["shard"]).where("through - count < quota")
-    in_turn = numbered.selectExpr(*kept, "shard", "explode(sequence(through - count, least(through, quota) - 1)) AS draw")
+    numbered = with_running_sum(counts, "through", F.col("count"), ["origin"], ["shard"])
+    within_quota = "explode(sequence(through - count, least(through, quota) - 1)) AS draw"
+    in_turn = numbered.where("through - count < quota").selectExpr(*kept, "shard", within_quota)
     reached = counts.groupBy("origin").agg(F.sum("count").alias("reached"))
     short = sources.join(reached, "origin", "left").fillna({"reached": 0}).where("reached < quota")
     top_up = short.withColumn("draw", F.expr("explode(sequence(reached, quota - 1))"))

@@ -81,7 +81,7 @@ class _ByteEncoder:
         self._encoding = tiktoken.Encoding("words", pat_str=_WITHIN_WORDS, mergeable_ranks=ranks, special_tokens={})
         self._sizes, self.is_fallback = (np.zeros(max(ranks.values()) + 1, kind) for kind in (np.int64, bool))
         self._sizes[list(ranks.values())] = list(map(len, ranks))
-        self.is_fallback[[rank for token, rank in ranks.items() if token.decode(errors="ignore").encode() != token]] = True
+        self.is_fallback[list(ranks.values())] = [token.decode(errors="ignore").encode() != token for token in ranks]
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of some words, and their bounds by word. No token reaches from one word into the next."""

@@ -76,7 +76,8 @@ def drop_low_quality(
 ) -> DataFrame:
     """Keep the documents that `apply_quality_rules` keeps, with their columns unchanged."""
     keyed = KeyedRows(docs)
-    return keyed.without(save(_judge(keyed, "lang" in docs.columns, vocabularies, limits).where("NOT kept").select("row")))
+    judged = _judge(keyed, "lang" in docs.columns, vocabularies, limits)
+    return keyed.without(save(judged.where("NOT kept").select("row")))
 
 
 def _judge(keyed: KeyedRows, has_lang: bool, paths: Sequence[str | Path] | None, limits: Limits) -> DataFrame:

@@ -70,7 +70,8 @@ def _with_cuts(docs: DataFrame, window: int, first_length: int) -> tuple[DataFra
     marked = keyed.attach(spans.withColumnRenamed("removed_spans", name)).withColumn(name, F.coalesce(name, F.array()))
     # Marked like this, the function is not run a second time for a filter on its result.
     cut = F.arrow_udf(_cut, "text string, n_words long, n_removed long").asNondeterministic()
-    return marked.withColumn(name, cut(F.col("text").cast("string"), name).withField("removed_spans", F.col(name))), name
+    results = cut(F.col("text").cast("string"), name).withField("removed_spans", F.col(name))
+    return marked.withColumn(name, results), name
 
 
 def _repeated_spans(texts: DataFrame, window: int, length: int) -> DataFrame:
@@ -116,7 +117,12 @@ def _pack(documents: pa.StructArray, names: np.ndarray, places: np.ndarray, buck
     firsts = np.flatnonzero(batches.run_starts(targets))
     packed = batches.to_binary(sent, np.append(firsts, len(sent)))
     away = [np.full(len(firsts), chunk), targets[firsts], packed, pa.nulls(len(firsts))]
-    home = [[chunk], [min(chunk, ~chunk)], [settled.tobytes()], pa.ListArray.from_arrays([0, len(documents)], documents)]
+    home = [
+        [chunk],
+        [min(chunk, ~chunk)],
+        [settled.tobytes()],
+        pa.ListArray.from_arrays([0, len(documents)], documents),
+    ]
     return pa.concat_tables(pa.table(columns, names=_PARCELS.names).cast(_PARCELS) for columns in (away, home))
 
 

@@ -39,6 +39,9 @@ class UrlRule:
         if self.verdict not in (ALLOW, BLOCK):
             raise ValueError(f"A verdict is {ALLOW} or {BLOCK}, not {self.verdict}.")
 
+    def precedence(self) -> tuple[int, int, bool]:
+        return len(self.host + self.path), len(self.host), self.verdict == BLOCK
+
 
 def filter_urls(
     pages: DataFrame,
@@ -94,7 +97,7 @@ def _digest(form: Column) -> Column:
 
 def _longest_rule(rules: Sequence[UrlRule]) -> Column:
     fitting = []
-    for rule in sorted(rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), reverse=True):
+    for rule in sorted(rules, key=UrlRule.precedence, reverse=True):
         on_host = F.concat(F.lit("."), "host").endswith(_lower(F.lit(f".{rule.host}")))
         found = F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict"))
         fitting.append(F.when(on_host & F.col("path").startswith(rule.path), found))

@@ -8,7 +8,9 @@ import pyarrow as pa
 
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()})
 # Names that the operators use for their own working columns.
-CLASHING = ("row", "_row", "ROW_", "_cut", "_digest", "key", "uses", "node", "bucket", "origin", "group", "count", "a.b")
+CLASHING = (
+    "row", "_row", "ROW_", "_cut", "_digest", "key", "uses", "node", "bucket", "origin", "group", "count", "a.b"
+)
 
 _SYLLABLES = "ba co de fi gu ha jo ka le mi no pu ra se ti vo wa ing tion er est an".split()
 _SMALL_WORDS = "the of and a to in is that it with".split()

@@ -35,7 +35,9 @@ def test_a_pure_interaction_needs_and_gets_its_pair():
     values = np.random.default_rng(0).normal(size=(6000, 5))
     labels = ((values[:, 1] > 0) ^ (values[:, 3] > 0)).astype(float)
     plain, paired = (additive_model.fit(values[:4000], labels[:4000], pairs) for pairs in (0, 1))
-    plain_accuracy, paired_accuracy = (np.mean((m.log_odds(values[4000:]) > 0) == labels[4000:]) for m in (plain, paired))
+    plain_accuracy, paired_accuracy = (
+        np.mean((m.log_odds(values[4000:]) > 0) == labels[4000:]) for m in (plain, paired)
+    )
     assert paired.terms[-1].features == (1, 3)
     assert plain_accuracy < 0.6 and paired_accuracy > 0.95
 

@@ -72,4 +72,5 @@ def test_odd_rows(spark):
 
 def test_empty_tables(spark):
     assert find_contamination(frame(spark, []), frame(spark, [(1, prose(1, 20))], ITEMS)).collect() == []
-    assert findings(find_contamination(frame(spark, [(1, prose(1, 20))]), frame(spark, [], ITEMS))) == {1: (False, [], 0)}
+    unchecked = find_contamination(frame(spark, [(1, prose(1, 20))]), frame(spark, [], ITEMS))
+    assert findings(unchecked) == {1: (False, [], 0)}

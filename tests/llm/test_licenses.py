@@ -22,7 +22,8 @@ NOTICES = {
 
 
 def body(license_id):
-    return resources.files("clausegrid.llm.licenses").joinpath(f"texts/{license_id}.txt").read_text().partition("\n\n")[2]
+    file = resources.files("clausegrid.llm.licenses").joinpath(f"texts/{license_id}.txt")
+    return file.read_text().partition("\n\n")[2]
 
 
 def test_report_finds_exactly_the_notice_lines(spark, corpus_dir, table):
@@ -39,8 +40,18 @@ def test_variants_match_and_changed_terms_do_not(spark):
     cases = [
         (f"MIT License\n\nCopyright (c) 2031 Ada Example\n\n{mit}", "MIT", ["MIT"], "permissive"),
         (textwrap.indent(f"© Example\n{textwrap.fill(mit.upper(), 30)}", " * "), "MIT", ["MIT"], "permissive"),
-        (mit.replace("sublicense", "sub-licence").replace(" and ", " & ").replace("\n", "\r\n"), "MIT", ["MIT"], "permissive"),
-        (f"Copyright 1999 X.\nAll rights reserved.\n\n{bsd.replace('HOLDER', 'OWNER')}", "BSD-3-Clause", ["BSD-3-Clause"], "permissive"),
+        (
+            mit.replace("sublicense", "sub-licence").replace(" and ", " & ").replace("\n", "\r\n"),
+            "MIT",
+            ["MIT"],
+            "permissive",
+        ),
+        (
+            f"Copyright 1999 X.\nAll rights reserved.\n\n{bsd.replace('HOLDER', 'OWNER')}",
+            "BSD-3-Clause",
+            ["BSD-3-Clause"],
+            "permissive",
+        ),
         (mit.replace("free of charge", "for a fee"), None, [], "unknown"),
         (f"{mit}\nNot for use on Sundays.", None, [], "unknown"),
         ("This is not released under the MIT License.", None, [], "unknown"),

@@ -45,7 +45,9 @@ def numbered_documents():
 
 def test_report_meets_the_targets(spark, corpus_dir, table):
     usage = records(mix_usage(spark, corpus_dir))
-    assert {row["doc_id"]: row["size"] for row in usage} == {r["doc_id"]: len(words(r["text"])) for r in table("documents")}
+    assert {row["doc_id"]: row["size"] for row in usage} == {
+        r["doc_id"]: len(words(r["text"])) for r in table("documents")
+    }
     assert_meets_targets(usage)
 
 
@@ -60,7 +62,9 @@ def test_blocks_hold_what_usage_counts_and_shards_are_multinomial(spark, tmp_pat
         uses.update((block["epoch"], *token) for token in tokens)
         by_shard[block["shard"]].append(block)
     assert set(uses.values()) == {1}
-    assert Counter(doc for _, doc, _ in uses) == {row["doc_id"]: row["taken"] for row in records(mix.usage()) if row["taken"]}
+    assert Counter(doc for _, doc, _ in uses) == {
+        row["doc_id"]: row["taken"] for row in records(mix.usage()) if row["taken"]
+    }
     assert {block["source"] for block in blocks} == set("abc")
     assert sum(block["n_words"] < 4 for block in blocks) <= 6
     assert all([block["position"] for block in shard] == list(range(len(shard))) for shard in by_shard.values())

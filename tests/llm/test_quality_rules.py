@@ -38,7 +38,9 @@ def test_report_counts_exactly_keeps_good_documents_and_drops_bad_ones(spark, co
     for document in table("documents"):
         assert_base_counts(results[document["doc_id"]], document["text"])
     judged = [(row["quality"], results[row["doc_id"]]) for row in table("labels")]
-    bad, good = (np.mean([r["kept"] for label, r in judged if label == side and not r["base_failed"]]) for side in (0, 1))
+    bad, good = (
+        np.mean([r["kept"] for label, r in judged if label == side and not r["base_failed"]]) for side in (0, 1)
+    )
     assert good >= 0.99 and bad <= 0.2
 
 
@@ -60,7 +62,9 @@ def test_measures_equal_those_of_the_tokenizers():
     for text, (by_pieces, by_merges) in zip(texts, found.transpose(0, 2, 1).tolist()):
         line = " ".join(words(text))
         assert by_pieces == pytest.approx(measures(text, pieces.encode(line), pieces.IsByte))
-        assert by_merges == pytest.approx(measures(text, merges.encode(f" {line}"), lambda t: "\ufffd" in merges.decode([t])))
+        assert by_merges == pytest.approx(
+            measures(text, merges.encode(f" {line}"), lambda t: "\ufffd" in merges.decode([t]))
+        )
 
 
 def test_main_scripts():
@@ -82,7 +86,10 @@ def test_bands_follow_the_language_and_fall_back_to_the_script(spark):
     }
     rows = [(prose(n, 20 + 3 * n), "en", None) for n in range(240)] + [(code(100), "xx", None) for _ in range(50)]
     rows += [(text, lang, reason) for reason, text in junk.items() for lang in ("en", "rare", None)]
-    rows += [(prose("rare", 200), "rare", None), (prose("greek", 200).translate(dict(zip(range(97, 123), range(945, 971)))), "en", None)]
+    rows += [
+        (prose("rare", 200), "rare", None),
+        (prose("greek", 200).translate(dict(zip(range(97, 123), range(945, 971)))), "en", None),
+    ]
     docs = frame(spark, [(doc_id, text, lang) for doc_id, (text, lang, _) in enumerate(rows)])
     assert [row["reason"] for row in records(apply_quality_rules(docs).orderBy("doc_id"))] == [row[2] for row in rows]
 
@@ -91,7 +98,13 @@ def test_odd_rows_and_values_on_the_limits(spark):
     def repeating(length):
         return f"{prose('again', 15)} once {prose('between', length - 31)} {prose('again', 15)}"
 
-    edges = [(20, prose(0, 20)), (21, prose(0, 19)), (22, repeating(100)), (23, repeating(99)), (24, "a\n \n \na\na \r\n")]
+    edges = [
+        (20, prose(0, 20)),
+        (21, prose(0, 19)),
+        (22, repeating(100)),
+        (23, repeating(99)),
+        (24, "a\n \n \na\na \r\n"),
+    ]
     docs = support.with_clashing_columns(frame(spark, support.odd_documents() + edges), "kept", "script")
     results = records(apply_quality_rules(docs))
     support.assert_clashing_columns_survive(results)

@@ -50,7 +50,11 @@ def assert_baseline(results, texts, training):
     counts = Counter(token for text in training for token in tokens(text))
     for row, text in zip(results, texts, strict=True):
         seen = [counts[token] for token in tokens(text)]
-        assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(seen), sum(map(bool, seen)), counts.total())
+        assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (
+            len(seen),
+            sum(map(bool, seen)),
+            counts.total(),
+        )
         denominator = row["train_tokens"] + len(counts) + 1
         assert row["base_score"] == pytest.approx(sum(math.log10((count + 1) / denominator) for count in seen))
 
@@ -60,7 +64,9 @@ def test_report_has_an_exact_baseline_and_compresses_held_out_text(spark, corpus
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in texts}
     results = records(language_model_scores(spark, corpus_dir))
     assert {row["doc_id"]: row["held_out"] for row in results} == held_out
-    assert_baseline(results, [texts[row["doc_id"]] for row in results], [texts[key] for key in texts if not held_out[key]])
+    assert_baseline(
+        results, [texts[row["doc_id"]] for row in results], [texts[key] for key in texts if not held_out[key]]
+    )
     unseen = [row for row in results if row["held_out"]]
     assert -sum(row["score"] for row in unseen) / math.log10(2) < 2.6 * sum(row["n_bytes"] for row in unseen)
 
@@ -73,7 +79,9 @@ def test_scores_equal_the_sequential_algorithm(spark, depth, max_broadcast_keys)
         tree.log10_probability(text, learn=True)
     docs = frame(spark, enumerate(texts))
     results = records(score_documents(docs, F.col("doc_id") < 7, depth, True, max_broadcast_keys).orderBy("doc_id"))
-    assert [row["score"] for row in results] == pytest.approx([tree.log10_probability(text) for text in texts], rel=1e-7)
+    assert [row["score"] for row in results] == pytest.approx(
+        [tree.log10_probability(text) for text in texts], rel=1e-7
+    )
     assert_baseline(results, texts, texts[:7])
 
 

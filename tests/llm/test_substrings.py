@@ -31,7 +31,9 @@ def assert_cut_exactly(results, texts, window):
     for row in results:
         before = words(row["before"])
         gone = {place for span in row["removed_spans"] for place in range(span["start"], span["end"])}
-        assert words(row["text"]) == expected[row["before"]] == [w for place, w in enumerate(before) if place not in gone]
+        assert words(row["text"]) == expected[row["before"]] == [
+            w for place, w in enumerate(before) if place not in gone
+        ]
         assert (row["n_words"], row["n_removed"]) == (len(before), len(gone))
         assert gone or row["text"] == row["before"]
 
@@ -70,7 +72,12 @@ def test_layout_stays_and_emptied_documents_go(spark):
     rows = [(1, "Title\n\nx y z\n  rest\tof it\n"), (2, " x y z "), (3, "head \n x y z\n"), (4, None), (5, " ")]
     cut = drop_repeated_passages(frame(spark, rows), window=3)
     assert cut.columns == support.DOCUMENTS.names
-    assert {row["doc_id"]: row["text"] for row in records(cut)} == {1: "Title\n\nrest\tof it\n", 3: "head", 4: None, 5: " "}
+    assert {row["doc_id"]: row["text"] for row in records(cut)} == {
+        1: "Title\n\nrest\tof it\n",
+        3: "head",
+        4: None,
+        5: " ",
+    }
 
 
 def test_empty_table(spark):
