@@ -5,6 +5,11 @@ from pyspark.sql import functions as F
 
 from clausegrid.functions.text import ColumnOrName, as_column, joined
 
+# Spark's quick JSON parser gives up on strings of 20 million characters, so larger texts take the general one.
+_QUICK_PARSER_BYTES = 16_000_000
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+_TOO_LARGE = "A JSON text is valid, but larger than the 128 MiB that Spark can hold in one parsed value."
+
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace columns, computing each once per row.
@@ -21,13 +26,16 @@ def with_json(rows: DataFrame, name: str, text: ColumnOrName) -> DataFrame:
     """Add `name`, the text parsed as a variant; null unless all of the text is one JSON value.
 
     Spark's parser stops after the first value and so accepts trailing junk. The text is therefore parsed as
-    the array [text, hash of text]: the hash comes second only if the text held exactly one value.
+    the array [text, hash of text]: the hash comes second only if the text held exactly one value. A valid text
+    that is too large to hold fails the job rather than pass for invalid.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64("_text").cast("string")
-    sealed = rows.withColumn("_text", as_column(text)).withColumn(
-        "_sealed", F.try_parse_json(joined("[", F.col("_text"), ",", seal, "]"))
-    )
-    whole = F.try_variant_get("_sealed", "$[1]", "string") == seal
-    parsed = F.when(whole, F.try_variant_get("_sealed", "$[0]", "variant"))
-    return with_computed(sealed, **{name: parsed}).drop("_text", "_sealed")
+    listed = joined("[", F.col("_text"), ",", seal, "]")
+    small = F.try_variant_get(F.try_parse_json(listed), "$", "array<variant>")
+    is_valid = F.get(F.from_json(listed, "array<string>", STRICT_JSON), 1) == seal
+    large = F.coalesce(F.from_json(listed, "array<variant>", STRICT_JSON), F.when(is_valid, F.raise_error(_TOO_LARGE)))
+    entries = F.when(F.octet_length("_text") > _QUICK_PARSER_BYTES, large).otherwise(small)
+    sealed = rows.withColumn("_text", as_column(text)).withColumn("_sealed", entries)
+    whole = F.try_variant_get(F.get("_sealed", 1), "$", "string") == seal
+    return with_computed(sealed, **{name: F.when(whole, F.get("_sealed", 0))}).drop("_text", "_sealed")

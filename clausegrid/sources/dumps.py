@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
 from clausegrid.functions.json_values import is_json_null, is_json_object, json_field, json_string
-from clausegrid.operators.common.parsing import with_computed, with_json
+from clausegrid.operators.common.parsing import STRICT_JSON, with_computed, with_json
 from clausegrid.sources import schemas
 from clausegrid.sources.filesystem import Folder
 from clausegrid.sources.schemas import Table
@@ -38,7 +38,11 @@ def read_dump(spark: SparkSession, table: Table, dump_dir: str) -> DataFrame:
     """
     fields = StructType.fromDDL(table.schema)
     lines = spark.read.text(f"{dump_dir}/{table.name}.jsonl").toDF("line").where("trim(line) <> ''")
-    decoded = with_computed(with_json(lines, "_row", "line"), **{field.name: _decoded(field) for field in fields})
+    # File bytes can outgrow a parsed JSON value, so they are cut out of the line and decoded on their own.
+    rest = F.col("line")
+    for field in (field for field in fields if isinstance(field.dataType, BinaryType)):
+        rest = F.regexp_replace(rest, _base64_member(field), '$1"')
+    decoded = with_computed(with_json(lines, "_row", rest), **{field.name: _decoded(field) for field in fields})
 
     reasons = [F.when(~is_json_object("_row"), "unreadable_line")]
     for name in fields.names:
@@ -68,11 +72,16 @@ def _is_nested(field: StructField) -> bool:
     return isinstance(field.dataType, ArrayType | StructType)
 
 
+def _base64_member(field: StructField) -> str:
+    return rf'([{{,]\s*+"{field.name}"\s*+:\s*+")([\p{{Alnum}}+/=]++)"'
+
+
 def _decoded(field: StructField) -> Column:
     if _is_nested(field):
-        return F.from_json(json_string("_row", field.name), field.dataType, {"allowSingleQuotes": "false"})
+        return F.from_json(json_string("_row", field.name), field.dataType, STRICT_JSON)
     if isinstance(field.dataType, BinaryType):
-        return F.try_to_binary(json_string("_row", field.name), F.lit("base64"))
+        cut_out = F.regexp_extract("line", _base64_member(field), 2)
+        return F.try_to_binary(F.concat(json_string("_row", field.name), cut_out), F.lit("base64"))
     if isinstance(field.dataType, StringType):
         return json_string("_row", field.name)
     return F.try_variant_get("_row", f"$.{field.name}", field.dataType.simpleString())
