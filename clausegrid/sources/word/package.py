@@ -3,6 +3,7 @@
 import io
 import logging
 import lzma
+import shutil
 import struct
 import zipfile
 import zlib
@@ -28,8 +29,6 @@ PARAGRAPH_CONTAINERS = ("w:tbl", "w:tr", "w:tc", "w:sdt", "w:sdtContent")
 REVISION_TAGS = ("w:ins", "w:del")
 
 _FILES_PER_CHUNK = 256
-# An archive that claims to unpack to more than this would exhaust its worker, and counts as damaged.
-_MAX_UNPACKED_BYTES = 2**31
 # What a cut, encrypted or otherwise damaged archive can raise.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -51,8 +50,6 @@ class WordFile:
 
     def __init__(self, content: bytes):
         self._archive = zipfile.ZipFile(io.BytesIO(content))
-        if sum(part.file_size for part in self._archive.infolist()) > _MAX_UNPACKED_BYTES:
-            raise ValueError("The archive is too large to unpack.")
         self._main_part = MAIN_PART if MAIN_PART in self._archive.namelist() else MAIN_PART.replace("/", "\\")
         self.root = parse_xml(self._archive.read(self._main_part))
         self.body = self.root.find("w:body")
@@ -80,12 +77,19 @@ class WordFile:
         return [element for element in self.root.iter() if element.tag in REVISION_TAGS]
 
     def to_bytes(self) -> bytes:
-        """The package with the main document as it is now and every other part unchanged."""
-        xml = tostring(self.root, encoding="unicode").replace("\r", "&#13;")
-        return zip_parts(
-            (part.filename, XML_DECLARATION + xml if part.filename == self._main_part else self._archive.read(part))
-            for part in self._archive.infolist()
-        )
+        """The package with the main document as it is now. Other parts stream through, however large they are."""
+        xml = XML_DECLARATION + tostring(self.root, encoding="unicode").replace("\r", "&#13;")
+        buffer = io.BytesIO()
+        with zipfile.ZipFile(buffer, "w") as archive:
+            for part in self._archive.infolist():
+                entry = zipfile.ZipInfo(part.filename)
+                entry.compress_type, entry.file_size = zipfile.ZIP_DEFLATED, part.file_size
+                if part.filename == self._main_part:
+                    archive.writestr(entry, xml)
+                else:
+                    with self._archive.open(part) as source, archive.open(entry, "w") as target:
+                        shutil.copyfileobj(source, target)
+        return buffer.getvalue()
 
 
 def parse_xml(xml: bytes) -> Element:
