@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clausegrid.functions.lists import collect_in_order
 from clausegrid.functions.text import joined
-from clausegrid.operators.common.keyed import splittable
+from clausegrid.operators.common.hot_groups import with_rank
 from clausegrid.sources.files import safe_path
 from clausegrid.sources.tables import Location
 
@@ -17,17 +17,14 @@ ROWS_PER_SHEET = 20_000
 def csv_sheets(rows: DataFrame, rows_per_sheet: int = ROWS_PER_SHEET) -> DataFrame:
     """Rows (review_id, document_id, filename, headers, answers) as files (storage_path, content).
 
-    A review's files are sheets/<review_id>/part-<n>.csv. Each has the header line and about `rows_per_sheet`
-    rows at most, so a large review is written by many tasks and still opens in a spreadsheet.
+    A review's files are sheets/<review_id>/part-<n>.csv, which continue one another in filename order. Each has the
+    header line and at most `rows_per_sheet` rows, so a large review is written by many tasks and still opens in a
+    spreadsheet.
     """
-    parts = rows.groupBy("review_id").agg(F.ceil(F.count("*") / rows_per_sheet).alias("parts"))
-    sheets = (
-        rows.join(splittable(parts), "review_id")
-        .groupBy("review_id", F.pmod(F.xxhash64("document_id"), "parts").alias("part"))
-        .agg(
-            F.any_value("headers").alias("headers"),
-            collect_in_order(_csv_line(F.col("filename"), "answers"), "filename", "document_id").alias("lines"),
-        )
+    ranked = with_rank(rows, "rank", ["review_id"], ["filename", "document_id"])
+    sheets = ranked.groupBy("review_id", F.expr(f"(rank - 1) DIV {rows_per_sheet} AS part")).agg(
+        F.any_value("headers").alias("headers"),
+        collect_in_order(_csv_line(F.col("filename"), "answers"), "rank").alias("lines"),
     )
     return sheets.select(
         F.format_string("sheets/%s/part-%05d.csv", "review_id", "part").alias("storage_path"),
