@@ -23,37 +23,48 @@ class Preset:
 
 
 # The standard presets in order of precedence, with the phrases that select each and its answer format.
-_STANDARD = (
-    ("Parties", ("party", "parties"), "bulleted_list"),
-    ("Governing Law", ("governing law", "jurisdiction"), "text"),
-    ("Effective Date", ("effective date",), "date"),
-    ("Term", ("term", "duration"), "text"),
-    ("Termination", ("terminate", "termination", "terminating"), "text"),
-    ("Change of Control", ("change of control",), "text"),
-    ("Confidentiality", ("confidential", "confidentiality", "nondisclosure", "non-disclosure"), "text"),
-    ("Assignment", ("assign", "assignment", "assignability"), "yes_no"),
-    ("Payment & Fees", ("payment", "fee", "fees"), "text"),
-    ("Amendment", ("amendment", "variation"), "text"),
-    ("Indemnity", ("indemnity", "indemnities", "indemnification"), "text"),
-    ("Warranties", ("warranty", "warranties", "warranting", "representation", "representations"), "text"),
-    ("Force Majeure", ("force majeure",), "yes_no"),
+DEFAULT_PRESETS = (
+    Preset("Parties", ("party", "parties"), "bulleted_list", "Who is bound by the document, and in which role?"),
+    Preset(
+        "Governing Law", ("governing law", "jurisdiction"), "text", "Which law applies, and where are disputes heard?"
+    ),
+    Preset("Effective Date", ("effective date",), "date", "From which day does the document apply?"),
+    Preset("Term", ("term", "duration"), "text", "How long does the document last, and does it renew?"),
+    Preset(
+        "Termination",
+        ("terminate", "termination", "terminating"),
+        "text",
+        "Who can end the document early, on what grounds and with how much notice?",
+    ),
+    Preset("Change of Control", ("change of control",), "text", "What follows if a party changes hands?"),
+    Preset(
+        "Confidentiality",
+        ("confidential", "confidentiality", "nondisclosure", "non-disclosure"),
+        "text",
+        "What must be kept secret, by whom and for how long?",
+    ),
+    Preset(
+        "Assignment",
+        ("assign", "assignment", "assignability"),
+        "yes_no",
+        "May a party pass its rights to someone else?",
+    ),
+    Preset("Payment & Fees", ("payment", "fee", "fees"), "text", "What must be paid, by whom and when?"),
+    Preset("Amendment", ("amendment", "variation"), "text", "What does it take to change the document?"),
+    Preset(
+        "Indemnity",
+        ("indemnity", "indemnities", "indemnification"),
+        "text",
+        "Who makes good whose losses, and within which limits?",
+    ),
+    Preset(
+        "Warranties",
+        ("warranty", "warranties", "warranting", "representation", "representations"),
+        "text",
+        "What does each party promise to be true?",
+    ),
+    Preset("Force Majeure", ("force majeure",), "yes_no", "Is a party excused by events beyond its control?"),
 )
-_PROMPTS = {
-    "Parties": "Who is bound by the document, and in which role?",
-    "Governing Law": "Which law applies, and where are disputes heard?",
-    "Effective Date": "From which day does the document apply?",
-    "Term": "How long does the document last, and does it renew?",
-    "Termination": "Who can end the document early, on what grounds and with how much notice?",
-    "Change of Control": "What follows if a party changes hands?",
-    "Confidentiality": "What must be kept secret, by whom and for how long?",
-    "Assignment": "May a party pass its rights to someone else?",
-    "Payment & Fees": "What must be paid, by whom and when?",
-    "Amendment": "What does it take to change the document?",
-    "Indemnity": "Who makes good whose losses, and within which limits?",
-    "Warranties": "What does each party promise to be true?",
-    "Force Majeure": "Is a party excused by events beyond its control?",
-}
-DEFAULT_PRESETS = tuple(Preset(name, phrases, answer, _PROMPTS[name]) for name, phrases, answer in _STANDARD)
 
 
 def with_presets(columns: DataFrame, presets: Sequence[Preset] = DEFAULT_PRESETS) -> DataFrame:
