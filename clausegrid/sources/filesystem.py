@@ -1,6 +1,7 @@
 """The few folder operations that Spark's readers and writers do not offer."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +38,15 @@ class Folder:
         self._filesystem.deleteOnExit(child)
         return child.toString()
 
+    @contextmanager
+    def temporary(self, name: str) -> Iterator[str]:
+        """Create a new subfolder that lasts as long as the block."""
+        child = self._hadoop_path(self.create_temporary(name))
+        try:
+            yield child.toString()
+        finally:
+            self._filesystem.delete(child, True)
+
 
 def total_bytes(spark: SparkSession, file_uris: Iterable[str]) -> int:
     jvm, settings = spark._jvm, spark._jsc.hadoopConfiguration()

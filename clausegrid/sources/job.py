@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clausegrid.operators.common.keyed import upsert_rows
+from clausegrid.operators.common.keyed import union_all, upsert_rows
 from clausegrid.sources.files import write_files
 from clausegrid.sources.schemas import REQUEST_OUTCOMES, Table
 from clausegrid.sources.scratch import run_together, scratch_folder
-from clausegrid.sources.tables import ADDED, CHANGED, COMMIT_MARKER, WHOLE, Location, Tables
+from clausegrid.sources.tables import ADDED, CHANGED, COMMIT_MARKER, MERGED, REMOVED, WHOLE, Location, Tables, present
 
-# A table with this many layers is written whole again, which keeps reading it cheap.
-MAX_LAYERS = 16
+# This many layers of changes are merged into one, which keeps reading cheap. The whole copy is left alone.
+MAX_CHANGE_LAYERS = 16
+# A commit lists the versions whose files it owes to the file store, and notes when it has delivered them.
+_FILES_OWED, _FILES_DELIVERED = "files_to_store.parquet", "_FILES_STORED"
 
 # The kind of layer to write, and its rows.
 Layer = tuple[str, DataFrame]
@@ -33,13 +35,23 @@ class Job(Tables):
         super().__init__(spark, output_dir or scratch_folder(spark), input_dir)
         self.name = name
         self.output, self.input = self.locations
+        for folder in set(self.output.commits_with(_FILES_OWED)) - set(self.output.commits_with(_FILES_DELIVERED)):
+            owed = spark.read.parquet(f"{self.output.path}/{folder}/{_FILES_OWED}")
+            self._store_files(folder, self.versions.join(owed, "version_id", "left_semi"))
 
     @cached_property
     def new_requests(self) -> DataFrame:
         """The logged requests that no earlier run has handled, so each takes effect exactly once."""
-        if not self.has(REQUEST_OUTCOMES):
-            return self.request_log
-        return self.request_log.join(self.read(REQUEST_OUTCOMES), "request_id", "left_anti")
+        return self._unhandled(self.request_log)
+
+    @cached_property
+    def new_changes(self) -> DataFrame:
+        """The same for the log of catalog changes."""
+        return self._unhandled(self.change_log)
+
+    def holds(self, table: Table) -> bool:
+        """Whether the output location has the table, so that only differences need to be written."""
+        return bool(self.output.layers(table))
 
     @property
     def finished_runs(self) -> int:
@@ -61,6 +73,7 @@ class Job(Tables):
         *,
         insert: Mapping[Table, DataFrame] | None = None,
         upsert: Mapping[Table, DataFrame] | None = None,
+        remove: Mapping[Table, DataFrame] | None = None,
         replace: Mapping[Table, DataFrame] | None = None,
         handled: DataFrame | None = None,
         files: DataFrame | None = None,
@@ -69,19 +82,25 @@ class Job(Tables):
         """Write all results side by side, make them visible together, and return the new tables.
 
         Rows to `insert` are added unless their key exists. Rows to `upsert` take the place of any with their key.
-        `replace` gives whole tables. Columns that the rows lack are null.
+        `remove` gives the keys of other rows to delete, and `replace` whole tables. Missing columns are null.
 
-        `handled` (request_id, outcome) records what became of each request. `files` go to the location's file
-        store and `exports` into the commit's own folder; both have the columns storage_path and content.
+        `handled` (request_id, outcome) records what became of each request. `exports` (storage_path, content) go
+        into the commit's own folder. `files` are saved rows of the committed versions, whose bytes also go to the
+        file store. That happens only after the commit, and if it is interrupted the next job finishes it.
         """
         folder = self._next_folder()
         insert = dict(insert or {})
         if handled is not None:
             insert[REQUEST_OUTCOMES] = handled.select("request_id", F.lit(self.name).alias("job"), "outcome")
-        ways = ((self._inserted, insert), (self._upserted, upsert or {}), (self._replaced, replace or {}))
+        changed = {table: _as_changes(rows, table, False) for table, rows in (upsert or {}).items()}
+        for table, keys in (remove or {}).items():
+            gone = _as_changes(keys.select(*table.key), table, True)
+            changed[table] = union_all([changed[table], gone]) if table in changed else gone
+        ways = ((self._inserted, insert), (self._changed, changed), (self._replaced, replace or {}))
         writes = [partial(self._write, folder, way, *change) for way, changes in ways for change in changes.items()]
         if files is not None:
-            writes.append(partial(write_files, files, f"{self.output.uri}/files"))
+            owed = files.select("version_id")
+            writes.append(partial(owed.write.parquet, f"{self.output.path}/{folder}/{_FILES_OWED}"))
         if exports is not None:
             writes.append(partial(write_files, exports, f"{self.output.uri}/{folder}"))
         run_together(self.spark, *writes)
@@ -89,34 +108,52 @@ class Job(Tables):
             raise RuntimeError(f"Another job committed to {self.output.path} while {self.name} ran. Run it again.")
         self.output.create_marker(f"{folder}/{COMMIT_MARKER}")
         logging.getLogger(__name__).info("Committed %s/%s", self.output.path, folder)
+        if files is not None:
+            self._store_files(folder, files)
         return Tables(self.spark, self.output.path, self.input.path)
 
+    def _unhandled(self, log: DataFrame) -> DataFrame:
+        return log.join(self.read(REQUEST_OUTCOMES), "request_id", "left_anti") if self.has(REQUEST_OUTCOMES) else log
+
+    def _store_files(self, folder: str, files: DataFrame) -> None:
+        write_files(files, f"{self.output.uri}/files")
+        self.output.create_marker(f"{folder}/{_FILES_DELIVERED}")
+
     def _next_folder(self) -> str:
         taken = [int(path.removeprefix("commits/").partition("-")[0]) for path in self.output.find("commits/*-*")]
         return f"commits/{max(taken, default=0) + 1:08d}-{self.name}"
 
     def _write(self, folder: str, way: Callable[[Table, DataFrame], Layer], table: Table, rows: DataFrame) -> None:
-        kind, layer = way(table, conform(rows, table))
-        conform(layer, table).write.parquet(f"{self.output.path}/{folder}/{table.name}{kind}")
+        kind, layer = way(table, rows)
+        layer.write.parquet(f"{self.output.path}/{folder}/{table.name}{kind}")
 
     def _inserted(self, table: Table, rows: DataFrame) -> Layer:
         if not self.has(table):
-            return WHOLE, rows
+            return self._replaced(table, rows)
         stored = self.read(table)
-        absent = rows.join(stored.select(*table.key), list(table.key), "left_anti")
-        return (ADDED, absent) if self._takes_a_layer(table) else (WHOLE, stored.unionByName(absent))
+        absent = conform(conform(rows, table).join(stored.select(*table.key), list(table.key), "left_anti"), table)
+        if not self.holds(table):
+            return WHOLE, stored.unionByName(absent)
+        # A key that was removed earlier can come back only as a newer change.
+        if self._change_layers(table) and not absent.join(self._changes(table), list(table.key), "left_semi").isEmpty():
+            return self._changed(table, _as_changes(absent, table, False))
+        return ADDED, absent
+
+    def _changed(self, table: Table, changes: DataFrame) -> Layer:
+        if not self.has(table):
+            return WHOLE, present(changes)
+        if not self.holds(table):
+            return WHOLE, present(upsert_rows(_as_changes(self.read(table), table, False), changes, table.key))
+        if len(self._change_layers(table)) < MAX_CHANGE_LAYERS:
+            return CHANGED, changes
+        return MERGED, upsert_rows(self._changes(table), changes, table.key)
 
-    def _upserted(self, table: Table, rows: DataFrame) -> Layer:
-        if self._takes_a_layer(table):
-            return CHANGED, rows
-        return WHOLE, upsert_rows(self.read(table), rows, table.key) if self.has(table) else rows
+    def _replaced(self, table: Table, rows: DataFrame) -> Layer:
+        return WHOLE, conform(rows, table)
 
-    def _replaced(self, _: Table, rows: DataFrame) -> Layer:
-        return WHOLE, rows
 
-    def _takes_a_layer(self, table: Table) -> bool:
-        """Only the difference is written if the output location holds the table already; else all of it is."""
-        return 0 < len(self.output.layers(table)) < MAX_LAYERS
+def _as_changes(rows: DataFrame, table: Table, removed: bool) -> DataFrame:
+    return conform(rows, table).withColumn(REMOVED, F.lit(removed))
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:

@@ -128,6 +128,23 @@ STREAM_EVENTS = Table(
     """stream_id bigint, seq int, ts timestamp, channel string, target_id string, document_id string,
     column_index int, event_type string, text string, filename string, query string""",
 )
+CHANGE_LOG = Table(
+    "change_log",
+    ("request_id",),
+    "request_id bigint, ts timestamp, user_id string, action string, target_id string, body string",
+)
+TOOL_RESULTS = Table(
+    "tool_results",
+    ("stream_id", "seq"),
+    """stream_id bigint, seq int, document_id string, version_id string, version_number int,
+    annotations array<struct<edit_id:string, deleted_text:string, inserted_text:string, reason:string>>""",
+)
+LIST_SEARCHES = Table(
+    "list_searches",
+    ("search_id",),
+    """search_id bigint, ts timestamp, user_id string, list_name string, query string, tab string,
+    project_id string, practice string, workflow_type string""",
+)
 HTML_PAGES = Table("pages", ("page_id",), "page_id bigint, url string, html string")
 
 # What jobs derive from them.
@@ -138,6 +155,15 @@ EDIT_OUTCOMES = Table(
 )
 REFUSED_FILES = Table("refused_files", ("path",), "path string, size_bytes bigint, outcome string")
 FILES_TO_PURGE = Table("files_to_purge", ("storage_path",), "storage_path string")
+RENDITIONS_TO_COPY = Table("renditions_to_copy", ("destination_path",), "source_path string, destination_path string")
+# Display names that were changed after their version was stored. They are kept apart from the file bytes.
+VERSION_NAMES = Table("version_names", ("version_id",), "version_id string, display_name string")
+CHANGED_PASSAGES = Table(
+    "changed_passages",
+    ("version_id", "passage_no"),
+    """version_id string, passage_no int, previous_version_id string, old_position int, new_position int,
+    removed array<string>, added array<string>""",
+)
 QUARANTINE = Table("quarantine", (), "table_name string, reason string, line string")
 RESOURCE_ACCESS = Table(
     "resource_access",
@@ -190,8 +216,8 @@ BROKEN_TURNS = Table("broken_turns", ("stream_id",), "stream_id bigint, chat_id
 CHOSEN_TITLES = Table("chosen_titles", ("chat_id",), "chat_id string, title string, renamed_at timestamp")
 DOCUMENT_ANSWERS = Table(
     "document_answers",
-    ("task_id", "document_id", "part_no"),
-    """task_id string, document_id string, part_no int, task string, status string, answer string,
+    ("task_id", "document_id"),
+    """task_id string, document_id string, task string, status string, answer string,
     citations array<struct<ref:int, page:int, quote:string, verdict:string, is_exact:boolean>>""",
 )
 COLUMN_PROMPTS = Table(

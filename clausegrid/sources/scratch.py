@@ -1,9 +1,10 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
-import tempfile
+import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark import inheritable_thread_target
@@ -12,17 +13,37 @@ from pyspark.sql import functions as F
 
 from clausegrid.sources.filesystem import Folder
 
+LOCAL_SCRATCH_VARIABLE = "CLAUSEGRID_LOCAL_SCRATCH"
+# A property of the current thread, which `run_together` hands on to its steps.
+_SCOPE_PROPERTY = "clausegrid.scratchScope"
+
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder under `spark.checkpoint.dir`, which is removed when the application ends."""
+    """A new folder that is removed when the enclosing `scratch_scope` or else the application ends."""
+    return _scratch_root(spark).create_temporary(f"clausegrid-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free all intermediate results of a block of work when it ends. None of them may be read afterwards."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    with _scratch_root(spark).temporary(f"clausegrid-{uuid.uuid4().hex}") as folder:
+        context.setLocalProperty(_SCOPE_PROPERTY, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE_PROPERTY, outer)
+
+
+def _scratch_root(spark: SparkSession) -> Folder:
+    """The checkpoint folder. Only a local session may lack one; it then uses a named folder or its warehouse."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="clausegrid-"))
-        root = context.getCheckpointDir()
-    return Folder(spark, root).create_temporary(f"clausegrid-{uuid.uuid4().hex}")
+    root = context.getLocalProperty(_SCOPE_PROPERTY) or spark.conf.get("spark.checkpoint.dir", None)
+    root = root or context.getCheckpointDir()
+    if not root and context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    return Folder(spark, root or os.environ.get(LOCAL_SCRATCH_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir"))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ A location is a folder of Parquet tables plus whatever jobs have committed to it
     <table>.parquet                                 the table as first loaded
     commits/<number>-<job>/<table>.parquet          a whole new copy
     commits/<number>-<job>/<table>.added.parquet    rows with new keys
-    commits/<number>-<job>/<table>.changed.parquet  rows that take the place of any with their key
-    commits/<number>-<job>/_COMMITTED               written last; a folder without it is ignored
-    files/<storage key>                             stored files
+    commits/<number>-<job>/<table>.changed.parquet  rows that replace, or mark as removed, any with their key
+    commits/<number>-<job>/<table>.merged.parquet   the same, with all earlier changes folded in
+    commits/<number>-<job>/_COMMITTED               written after the tables; a folder without it is ignored
+    files/<storage key>                             stored files, written once their versions are committed
 
 Tables are never overwritten, so a job that stops halfway leaves every table as it was.
 """
@@ -24,7 +25,9 @@ from clausegrid.sources.filesystem import Folder
 from clausegrid.sources.schemas import Table
 
 COMMIT_MARKER = "_COMMITTED"
-WHOLE, ADDED, CHANGED = ".parquet", ".added.parquet", ".changed.parquet"
+WHOLE, ADDED, CHANGED, MERGED = ".parquet", ".added.parquet", ".changed.parquet", ".merged.parquet"
+# The column by which a changed row says that its key is gone.
+REMOVED = "_removed"
 # Up to this many changed keys are broadcast, which spares the table itself a shuffle.
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -38,14 +41,19 @@ class Location(Folder):
         self.commits = {folder for folder, _, name in entries if name == COMMIT_MARKER}
         self._committed = [(folder, name) for folder, _, name in entries if folder in self.commits]
 
+    def commits_with(self, name: str) -> list[str]:
+        """The commit folders that hold an entry of this name, oldest first."""
+        return [folder for folder, entry in self._committed if entry == name]
+
     def layers(self, table: Table) -> list[str]:
         """The newest whole copy of a table, then what was added to it and changed; empty if it is not here."""
-        later = []
+        later, kinds = [], [ADDED, CHANGED, MERGED]
         for folder, name in reversed(self._committed):
             if name == table.name + WHOLE:
                 return [f"{self.path}/{folder}/{name}", *later]
-            if name in (table.name + ADDED, table.name + CHANGED):
+            if name.removeprefix(table.name) in kinds:
                 later.append(f"{self.path}/{folder}/{name}")
+                kinds = [ADDED] if name.endswith(MERGED) else kinds
         return [f"{self.path}/{table.name}{WHOLE}", *later] if self.find(table.name + WHOLE) else []
 
 
@@ -67,6 +75,8 @@ class Tables:
     cells = _table(schemas.CELLS)
     messages = _table(schemas.MESSAGES)
     request_log = _table(schemas.REQUEST_LOG)
+    change_log = _table(schemas.CHANGE_LOG)
+    list_searches = _table(schemas.LIST_SEARCHES)
     stream_events = _table(schemas.STREAM_EVENTS)
 
     def __init__(self, spark: SparkSession, *locations: str):
@@ -87,20 +97,46 @@ class Tables:
         if not layers:
             searched = ", ".join(location.path for location in self.locations)
             raise FileNotFoundError(f"No table {table.name} in {searched}")
-        changes = [path for path in layers if path.endswith(CHANGED)]
+        changes = self._change_layers(table)
         rows = self.spark.read.schema(table.schema).parquet(*(path for path in layers if path not in changes))
-        return self._with_changes(rows, table, changes) if changes else rows
-
-    def _with_changes(self, rows: DataFrame, table: Table, paths: list[str]) -> DataFrame:
-        changed = self.spark.read.schema(table.schema).parquet(*paths)
-        keys = changed.select(*table.key)
-        if keys.count() <= MAX_BROADCAST_KEYS:
-            keys = F.broadcast(keys)
-        if len(paths) > 1:
-            # A key has at most one row per commit, and commit folders are numbered.
-            by_age = Window.partitionBy(*table.key).orderBy(F.desc("_metadata.file_path"))
-            changed = changed.withColumn("_age", F.row_number().over(by_age)).where("_age = 1").drop("_age")
-        return changed.unionByName(rows.join(keys, list(table.key), "left_anti"))
+        if changes:
+            keys = _broadcast_if_few(self.spark.read.schema(table.schema).parquet(*changes).select(*table.key))
+            rows = present(self._changes(table)).unionByName(rows.join(keys, list(table.key), "left_anti"))
+        if table is schemas.VERSIONS and self.has(schemas.VERSION_NAMES):
+            return with_display_names(rows, self.read(schemas.VERSION_NAMES))
+        return rows
+
+    def read_or_empty(self, table: Table) -> DataFrame:
+        return self.read(table) if self.has(table) else self.spark.createDataFrame([], table.schema).limit(0)
+
+    def _changes(self, table: Table) -> DataFrame:
+        """The last change to each key since the whole copy."""
+        paths = self._change_layers(table)
+        changed = self.spark.read.schema(f"{table.schema}, {REMOVED} boolean").parquet(*paths)
+        if len(paths) == 1:
+            return changed
+        # A key has at most one row per commit, and commit folders are numbered.
+        by_age = Window.partitionBy(*table.key).orderBy(F.desc("_metadata.file_path"))
+        return changed.withColumn("_age", F.row_number().over(by_age)).where("_age = 1").drop("_age")
+
+    def _change_layers(self, table: Table) -> list[str]:
+        return [path for path in self._layers(table) if path.endswith((CHANGED, MERGED))]
 
     def _layers(self, table: Table) -> list[str]:
         return next(filter(None, (location.layers(table) for location in self.locations)), [])
+
+
+def present(changes: DataFrame) -> DataFrame:
+    """The changed rows that are no removals."""
+    return changes.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED)
+
+
+def with_display_names(versions: DataFrame, names: DataFrame) -> DataFrame:
+    """Versions under the names (version_id, display_name) that they were given later."""
+    given = _broadcast_if_few(names.selectExpr("version_id", "struct(display_name) AS given"))
+    display_name = F.nvl2("given", "given.display_name", "display_name")
+    return versions.join(given, "version_id", "left").withColumn("display_name", display_name).drop("given")
+
+
+def _broadcast_if_few(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_KEYS else rows

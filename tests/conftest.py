@@ -22,8 +22,9 @@ ODD_SEED = 7
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", TEST_SETTINGS)
+def spark(tmp_path_factory):
+    scratch = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch"))}
+    session = build_session("local[*]", TEST_SETTINGS | scratch)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
