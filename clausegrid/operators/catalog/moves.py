@@ -134,7 +134,8 @@ def _landings(tree: DataFrame, moving: DataFrame) -> DataFrame:
     return landed.selectExpr("project_id", "node", "stop", "coalesce(verdict, 'cycle') AS verdict")
 
 
-def _replay(moves: list[dict]) -> Iterator[dict]:
+def _replay(lane: Iterator[dict]) -> Iterator[dict]:
+    moves = list(lane)
     above = {move["target_id"]: (move["old_stop"], move["old_verdict"]) for move in moves}
     for move in moves:
         stop, verdict = landing = move["new_stop"], move["new_verdict"]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clausegrid.functions.logic import holds
+from clausegrid.operators.common.hot_groups import many_to_many_join
 from clausegrid.operators.common.keyed import union_all, with_match
 
 
@@ -62,7 +63,7 @@ class Rights:
         owned = resources.selectExpr(*details, "user_id AS _owner")
         routes = {
             "owner": resources.select(*details, "user_id"),
-            "project": owned.join(members, "project_id").where("user_id <> _owner").drop("_owner"),
+            "project": many_to_many_join(owned, members, ["project_id"]).where("user_id <> _owner").drop("_owner"),
         }
         if "shared_with" in resources.columns:
             routes["direct"] = self._guests(resources, *details).join(members, ["project_id", "user_id"], "left_anti")

@@ -8,6 +8,7 @@ from clausegrid.functions.logic import holds
 from clausegrid.functions.text import or_empty
 from clausegrid.operators.catalog.rights import Rights
 from clausegrid.operators.common.keyed import splittable, union_all
+from clausegrid.sources.scratch import materialize
 
 
 def shareable_resources(projects: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -17,7 +18,7 @@ def shareable_resources(projects: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def resource_readers(documents: DataFrame, chats: DataFrame, reviews: DataFrame, rights: Rights) -> DataFrame:
     """Every reader of every document, chat and review, with the first route that gives them access."""
-    unshared = _as_resources("project_id", document=documents, chat=chats)
+    unshared = _as_resources("project_id", document=documents, chat=materialize(chats))
     shared = _as_resources("project_id", "shared_with", review=reviews)
     return union_all(map(rights.readers, (unshared, shared))).select("kind", "resource_id", "user_id", "route")
 

@@ -18,6 +18,7 @@ DEFAULT_MAX_GROUP_ROWS = 200_000
 
 # More buckets than this per task would only replicate more rows.
 _MAX_BUCKETS_PER_TASK = 4
+_MATCHES_PER_TASK = 100_000
 
 
 def max_group_rows(spark: SparkSession, at_most: int | None = None) -> int:
@@ -43,10 +44,17 @@ def with_running_sum(
     return _with_running(rows, name, F.sum, lambda own, earlier: own + F.zeroifnull(earlier), value, group, order)
 
 
+def with_running_max(
+    rows: DataFrame, name: str, value: Column, group: Sequence[str], order: Sequence[ColumnOrName]
+) -> DataFrame:
+    """Add the greatest non-null value among the group's rows up to and including this one."""
+    return _with_running(rows, name, F.max, F.greatest, value, group, order)
+
+
 def with_latest(rows: DataFrame, name: str, value: Column, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add the last non-null value among the group's rows up to and including this one."""
     stamped = F.when(value.isNotNull(), F.struct(*order, value.alias("value")))
-    return _with_running(rows, name, F.max, F.greatest, stamped, group, order).withColumn(name, F.col(name)["value"])
+    return with_running_max(rows, name, stamped, group, order).withColumn(name, F.col(name)["value"])
 
 
 def _with_running(
@@ -103,3 +111,30 @@ def spread_join(
         partners = partners.join(hot, key, "left").withColumn("_bucket", F.explode(F.sequence(F.lit(0), buckets - 1)))
         key = [*key, "_bucket"]
     return spread_by(items, *key).join(partners.hint("merge"), key, how).drop("_bucket", "_buckets")
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
+    """An inner join in which one key can be frequent on both sides, so that its matches far outnumber its rows.
+
+    For a key with too many matches, the larger side is dealt into buckets and the smaller one visits each. Both
+    sides are counted first, so pass frames that are saved or cheap.
+    """
+    spark = left.sparkSession
+    tallies = left.selectExpr(*key, "true AS on_left").union(right.selectExpr(*key, "false")).groupBy(*key)
+    on_left, on_right = F.count_if("on_left"), F.count_if(~F.col("on_left"))
+    tasks = F.ceil(on_left / max_group_rows(spark, _MATCHES_PER_TASK) * on_right)
+    # Buckets are hashed to tasks, so it takes several for each to come out even.
+    buckets = F.when(tasks > 1, F.least(tasks, F.lit(task_count(spark))) * _MAX_BUCKETS_PER_TASK)
+    hot = tallies.agg(buckets.alias("_buckets"), (on_left >= on_right).alias("_left_is_dealt")).where("_buckets > 1")
+    if hot.isEmpty():
+        return left.join(right, key)
+    hot = materialize(hot)
+
+    def in_buckets(rows: DataFrame, is_left: bool) -> DataFrame:
+        count = F.coalesce("_buckets", F.lit(1))
+        own, every = F.array(F.pmod(F.xxhash64(*rows.columns), count)), F.sequence(F.lit(0), count - 1)
+        visited = F.when(F.col("_left_is_dealt") == is_left, own).otherwise(every)
+        return rows.join(hot, key, "left").select(*rows.columns, F.explode(visited).alias("_bucket"))
+
+    dealt = spread_by(in_buckets(left, True), *key, "_bucket")
+    return dealt.join(in_buckets(right, False).hint("merge"), [*key, "_bucket"]).drop("_bucket")

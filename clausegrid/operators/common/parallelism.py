@@ -39,9 +39,9 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
 
 
 def map_groups(
-    rows: DataFrame, group: str, order: Sequence[str], function: Callable[[list[dict]], Iterable[dict]], schema: str
+    rows: DataFrame, group: str, order: Sequence[str], function: Callable[[Iterator[dict]], Iterable[dict]], schema: str
 ) -> DataFrame:
-    """Apply a function to each group's rows in order. The caller splits hot groups first.
+    """Stream each group's rows in order through a function. The caller splits hot groups first.
 
     Whole batches cross into Python, which for many small groups is far cheaper than a call per group.
     """
@@ -49,7 +49,7 @@ def map_groups(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(group))
-        results = (result for _, members in groups for result in function(list(members)))
+        results = (result for _, members in groups for result in function(members))
         while chunk := list(islice(results, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 

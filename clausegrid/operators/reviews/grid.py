@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from clausegrid.functions.columns import distinct_columns, ordered_columns
 from clausegrid.functions.logic import holds
 from clausegrid.operators.catalog.rights import Rights
-from clausegrid.operators.common.hot_groups import with_rank
+from clausegrid.operators.common.hot_groups import many_to_many_join, with_rank
 from clausegrid.operators.common.keyed import last_per_key, union_all
+from clausegrid.sources.scratch import materialize
 
 GRID_ROW = ["review_id", "document_id"]
 GRID_COLUMN = ["review_id", "column_index"]
@@ -36,7 +37,9 @@ def readable_rows(reviews: DataFrame, cells: DataFrame, documents: DataFrame, ri
 def rows_to_run(reviews: DataFrame, cells: DataFrame, documents: DataFrame, rights: Rights) -> DataFrame:
     """The documents that a run covers. A review without any cell takes all documents of its project."""
     unstarted = reviews.join(cells.select("review_id").distinct(), "review_id", "left_anti")
-    whole_projects = unstarted.select("review_id", "project_id").join(documents, "project_id").select(*GRID_ROW)
+    unstarted = materialize(unstarted.select("review_id", "project_id").dropna())
+    filed = documents.select("document_id", "project_id")
+    whole_projects = many_to_many_join(unstarted, filed, ["project_id"]).select(*GRID_ROW)
     return readable_rows(reviews, cells, documents, rights).unionByName(whole_projects)
 
 
@@ -63,7 +66,7 @@ def grid_columns(reviews: DataFrame) -> DataFrame:
 def grid_rows(reviews: DataFrame, cells: DataFrame, documents: DataFrame) -> DataFrame:
     """(review_id, row_position, document_id, filename): the existing documents among the cells, oldest first."""
     rows = cells.select(*GRID_ROW).distinct().join(reviews.select("review_id"), "review_id", "left_semi")
-    described = rows.join(documents.select("document_id", "filename", "created_at"), "document_id")
+    described = materialize(rows.join(documents.select("document_id", "filename", "created_at"), "document_id"))
     ranked = with_rank(described, "rank", ["review_id"], ["created_at", "document_id"])
     return ranked.selectExpr("review_id", "rank - 1 AS row_position", "document_id", "filename")
 

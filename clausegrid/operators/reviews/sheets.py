@@ -7,7 +7,8 @@ from clausegrid.functions.citations import plain_answer
 from clausegrid.functions.columns import ordered_columns
 from clausegrid.functions.json_values import json_int, json_list
 from clausegrid.functions.text import joined, non_empty, or_empty
-from clausegrid.operators.common.keyed import splittable
+from clausegrid.operators.common.hot_groups import many_to_many_join
+from clausegrid.operators.common.keyed import named_by, splittable
 from clausegrid.operators.common.requests import logged_requests
 from clausegrid.operators.reviews.answers import with_answers
 from clausegrid.operators.reviews.grid import GRID_ROW, POSITION, grid_columns, grid_rows, live_cells
@@ -81,12 +82,15 @@ def slice_requests(log: DataFrame) -> DataFrame:
 def grid_slices(requests: DataFrame, reviews: DataFrame, cells: DataFrame, documents: DataFrame) -> DataFrame:
     """The cells at the requested positions, numbered column by column.
 
-    `entry_no` follows from the place of its row and column in the selection, so no slice is ever sorted.
+    `entry_no` follows from the place of its row and column in the selection, so no slice is ever sorted. Only the
+    cells of requested reviews are read.
     """
+    requests = materialize(requests)
+    reviews, cells = named_by(reviews, requests, "review_id"), named_by(cells, requests, "review_id")
     rows = materialize(grid_rows(reviews, cells, documents))
     height = F.expr("coalesce(array_size(filter(row_positions, position -> position < count)), count)")
     sized = requests.join(splittable(rows.groupBy("review_id").count()), "review_id").withColumn("height", height)
-    selected = _selected(_selected(sized, rows, "row"), grid_columns(reviews), "col")
+    selected = _selected(materialize(_selected(sized, grid_columns(reviews), "col")), rows, "row")
     live = with_answers(live_cells(cells, "content"))
     answers = live.select(*POSITION, non_empty("summary").alias("summary"), "flag")
     return selected.join(splittable(answers), POSITION, "left").selectExpr(
@@ -106,7 +110,7 @@ def _selected(requests: DataFrame, lines: DataFrame, axis: str) -> DataFrame:
     positions, position = f"{axis}_positions", f"{axis}_position"
     selectors = f"posexplode(coalesce({positions}, array({_EVERY_POSITION}))) AS (place, selector)"
     offered = lines.selectExpr("*", f"explode(array({position}, {_EVERY_POSITION})) AS selector")
-    matched = requests.selectExpr("*", selectors).drop(positions).join(offered, ["review_id", "selector"])
+    matched = many_to_many_join(requests.selectExpr("*", selectors).drop(positions), offered, ["review_id", "selector"])
     rank = F.expr(f"IF(selector = {_EVERY_POSITION}, {position}, place)")
     return matched.withColumn(f"{axis}_rank", rank).drop("place", "selector")
 
