@@ -1,8 +1,9 @@
 """Near-identical filenames, by the Dice score of their adjacent character pairs.
 
 Names are reduced to distinct forms first, so a thousand files called "scan.pdf" are compared as one. Forms meet
-only if they share one of their rarest pairs (prefix filtering; Xiao et al., "Efficient Similarity Joins for Near
-Duplicate Detection", 2008) and their bit sketches are close. Neither filter can lose a qualifying pair.
+only if their lengths fit and they share one of their rarest pairs, or in a large project two of them. They are
+scored only if enough pairs follow those and their bit sketches are close (prefix and positional filtering; Xiao et
+al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). No filter can lose a qualifying pair.
 """
 
 from fractions import Fraction
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 
 from clausegrid.functions.text import ColumnOrName, alphanumerics
 from clausegrid.operators.common.graphs import connected_sets
-from clausegrid.operators.common.hot_groups import has_hot_group, spread_join
-from clausegrid.operators.common.keyed import first_per_key, splittable
+from clausegrid.operators.common.hot_groups import has_hot_group, max_group_rows, spread_join
+from clausegrid.operators.common.keyed import first_per_key, splittable, with_match
 from clausegrid.operators.common.parallelism import spread_by
 from clausegrid.operators.common.parsing import with_computed
 from clausegrid.sources.scratch import materialize
@@ -23,7 +24,9 @@ DEFAULT_THRESHOLD = 0.7
 _POSSIBLE_PAIRS = 36 * 36
 _FORMS_PER_TASK = 2_000
 _SMALLEST_CROWD = 200
-_BUCKET = ["project_id", "token"]
+# Forms with 2^6 or more tokens have too many pairs of them, and are filed under single ones.
+_FIRST_UNPAIRED_BAND = 6
+_BUCKET = ["project_id", "signature"]
 
 
 def name_form(filename: ColumnOrName) -> Column:
@@ -68,7 +71,10 @@ class _FormIndex:
         if not 0 < threshold <= 1:
             raise ValueError("The threshold must be above 0 and at most 1.")
         self._top, self._bottom = Fraction(threshold).limit_denominator(10_000).as_integer_ratio()
-        self._sets = materialize(_token_sets(forms.where("length(form) >= 2")))
+        forms = materialize(forms.where("length(form) >= 2"))
+        few = max_group_rows(forms.sparkSession, _FORMS_PER_TASK)
+        large_projects = forms.groupBy("project_id").count().where(f"count > {few}").drop("count")
+        self._sets = materialize(_token_sets(with_match(forms, large_projects, "in_large_project")))
         self._smaller = self._filed("a", self._bottom)
         self._larger = self._filed("b", 2 * self._bottom - self._top)
 
@@ -100,7 +106,7 @@ class _FormIndex:
     def _links_to_leaders(self) -> DataFrame:
         """The links between each bucket's forms and one of them, picked by hash."""
         as_side_b = self._smaller.toDF(*self._larger.columns)
-        leaders = first_per_key(as_side_b, _BUCKET, [F.xxhash64("token", "form_b"), "form_b"])
+        leaders = first_per_key(as_side_b, _BUCKET, [F.xxhash64("signature", "form_b"), "form_b"])
         return self._scored(self._smaller.join(splittable(leaders), _BUCKET).where(self._may_qualify()))
 
     def _may_qualify(self) -> str:
@@ -108,15 +114,30 @@ class _FormIndex:
         return f"{differing} * {self._bottom}L <= (size_a + size_b) * {self._bottom - self._top}L"
 
     def _filed(self, side: str, divisor: int) -> DataFrame:
-        """Each form under its rarest tokens: enough that a partner sharing size * top / divisor has one of them."""
+        """Each form under enough signatures that a partner sharing size * top / divisor tokens has one of them.
+
+        A signature is the length band of a pair's smaller form and the first one or two tokens that the two share.
+        `reach` is the most tokens they can then have in common.
+        """
         least_overlap = f"int((bigint(size) * {self._top} + {divisor - 1}) DIV {divisor})"
-        token = f"explode(slice(tokens, 1, size - {least_overlap} + 1)) AS token"
+        smallest = "size" if side == "a" else least_overlap
+        # From this band on, a qualifying pair is sure to share two tokens.
+        paired_bands = f"{(self._bottom // self._top).bit_length()} AND {_FIRST_UNPAIRED_BAND - 1}"
+        signature = "xxhash64(band, tokens[first], tokens[last]) AS signature"
         details = (f"{name} AS {name}_{side}" for name in ("form", "size", "sketch_0", "sketch_1"))
-        return self._sets.selectExpr("project_id", token, *details)
+        return (
+            self._sets.selectExpr("*", f"explode(sequence(length(bin({smallest})) - 1, length(bin(size)) - 1)) AS band")
+            .selectExpr("*", f"int(in_large_project AND band BETWEEN {paired_bands}) AS extra")
+            .selectExpr("*", f"explode(sequence(extra, least(size - {least_overlap} + extra, size - 1))) AS last")
+            .selectExpr("*", "explode(IF(extra = 1, sequence(0, last - 1), array(last))) AS first")
+            .selectExpr("project_id", signature, *details, f"extra + size - last AS reach_{side}")
+        )
 
     def _candidates(self, smaller: DataFrame, larger: DataFrame, key: list[str]) -> DataFrame:
         pairs = spread_join(larger, smaller, key, item_id=["form_b"], items_per_task=_FORMS_PER_TASK)
-        return pairs.where(self._may_qualify()).where("size_a < size_b OR size_a = size_b AND form_a < form_b")
+        in_reach = f"least(reach_a, reach_b) * {2 * self._bottom}L >= (size_a + size_b) * {self._top}L"
+        in_order = "size_a < size_b OR size_a = size_b AND form_a < form_b"
+        return pairs.where(in_reach).where(self._may_qualify()).where(in_order)
 
     def _scored(self, candidates: DataFrame) -> DataFrame:
         pairs = _on_both_sides(candidates.select("project_id", "form_a", "form_b").distinct(), self._sets, "tokens")
