@@ -7,6 +7,7 @@ from clausegrid.functions.json_values import is_json_object, json_list, json_str
 from clausegrid.functions.logic import first_that_applies
 from clausegrid.functions.text import SPACE, ColumnOrName, collapse_spaces, joined, occurrences, or_empty, span
 from clausegrid.operators.common.keyed import named_by
+from clausegrid.operators.common.parallelism import on_all_cores
 from clausegrid.operators.common.parsing import with_computed
 from clausegrid.operators.common.requests import REQUEST_ORDER, logged_requests
 from clausegrid.operators.documents.texts import with_text
@@ -37,7 +38,13 @@ def editable_files(wanted: DataFrame, documents: DataFrame, versions: DataFrame)
     return current_versions(editable, versions).select("document_id", "content")
 
 
-def anchored_edits(edits: DataFrame, files: DataFrame) -> DataFrame:
+def editing_views(files: DataFrame, with_runs: bool = False) -> DataFrame:
+    """Read each file once: (document_id, paragraphs, last_revision_id, runs), all null if it is no Word file."""
+    opened = with_computed(on_all_cores(files), view=word_editing_view("content", F.lit(with_runs)))
+    return opened.select("document_id", "view.*")
+
+
+def anchored_edits(edits: DataFrame, views: DataFrame) -> DataFrame:
     """Add each edit's outcome and, if it is anchored, its tier, place and the `found` original text.
 
     An edit is looked for with both contexts, the one before, the one after and then none. The first of these
@@ -45,7 +52,6 @@ def anchored_edits(edits: DataFrame, files: DataFrame) -> DataFrame:
     paragraph; what is looked for has no line break, so it cannot match across paragraphs.
     """
     lines = F.when(F.size("paragraphs") > 0, F.array_join(F.transform("paragraphs", _normalised), "\n"))
-    views = with_computed(files, view=word_editing_view("content")).select("document_id", "view.*")
     sought = {"needle": "find", "before": "context_before", "after": "context_after"}
     refusal = first_that_applies(
         no_file=F.isnull("paragraphs"),

@@ -7,7 +7,6 @@ from clausegrid.functions.lists import collect_in_order
 from clausegrid.functions.logic import holds
 from clausegrid.operators.common.parsing import with_computed
 from clausegrid.operators.redlines.planning import PARAGRAPH
-from clausegrid.sources.word.reading import word_runs
 
 # Each change is tied to one visible character: the one at its start, or the last at the paragraph's end.
 _TIED_AT = "least(change.start_offset, para_length - 1)"
@@ -33,7 +32,7 @@ _WHOLE_RUN = """array(named_struct(
     'offset', -1, 'turn', 0, 'inserted', false, 'w_id', w_id, 'text', IF(kind = 'del', text, shown_text)))"""
 
 
-def run_pieces(applied: DataFrame, files: DataFrame) -> DataFrame:
+def run_pieces(applied: DataFrame, views: DataFrame) -> DataFrame:
     """The pieces of every edited paragraph, in the order of (run_idx, piece_idx).
 
     Runs from the first to the last one that a change touches are `rebuilt`: cut at the bounds of the changes,
@@ -42,7 +41,7 @@ def run_pieces(applied: DataFrame, files: DataFrame) -> DataFrame:
     """
     pieces = f"sort_array(concat(IF(rebuilt, {_SEGMENTS}, {_WHOLE_RUN}), {_INSERTIONS}))"
     listed = (
-        with_computed(_measured_runs(applied, files), cuts=F.expr(_CUTS))
+        with_computed(_measured_runs(applied, views), cuts=F.expr(_CUTS))
         .selectExpr("*", f"posexplode({pieces}) AS (piece_idx, piece)")
         .selectExpr("*", "piece.inserted AND para_length = 0 AS detached")
     )
@@ -75,7 +74,7 @@ def merged_stretches(pieces: DataFrame) -> DataFrame:
     return numbered.groupBy(*PARAGRAPH, "piece_no", *look).agg(text.alias("text"))
 
 
-def _measured_runs(applied: DataFrame, files: DataFrame) -> DataFrame:
+def _measured_runs(applied: DataFrame, views: DataFrame) -> DataFrame:
     """The runs of edited paragraphs with their offsets in the visible text and their paragraph's `changes`.
 
     Insertion ids follow edit order, so sorting the changes puts them in the order they are written in.
@@ -83,7 +82,8 @@ def _measured_runs(applied: DataFrame, files: DataFrame) -> DataFrame:
     change = F.expr("struct(start_offset, end_offset, bigint(ins_w_id) AS ins_id, del_w_id, inserted_text)")
     changes = applied.groupBy(*PARAGRAPH).agg(F.sort_array(F.collect_set(change)).alias("changes"))
     edited = applied.groupBy("document_id").agg(F.collect_set("para_idx").alias("para_idxs"))
-    runs = files.join(edited, "document_id").select("document_id", F.inline(word_runs("content", "para_idxs")))
+    wanted = "inline(filter(runs, run -> array_contains(para_idxs, run.para_idx)))"
+    runs = views.join(edited, "document_id").selectExpr("document_id", wanted)
 
     paragraph, length = Window.partitionBy(*PARAGRAPH), F.length("shown_text")
     measures = {

@@ -36,21 +36,21 @@ def next_versions(applied: DataFrame, documents: DataFrame, versions: DataFrame)
     return as_new_versions(described, storage_key("documents", joined("edits/", F.col("version_id")), F.lit(".docx")))
 
 
-def with_redlined_files(new_versions: DataFrame, applied: DataFrame, files: DataFrame, author: str) -> DataFrame:
-    """Add each version's `content`, which has the applied edits as tracked changes, and its `new_text`.
-
-    A version whose file cannot be rewritten is left out.
-    """
+def file_rewrites(applied: DataFrame, views: DataFrame) -> DataFrame:
+    """(document_id, pieces): what replaces the runs that the applied edits touch, in reading order."""
     piece = F.expr(
         """struct(para_idx, IF(detached, NULL, child_idx) AS child_idx, IF(detached, NULL, run_idx) AS run_idx,
                   kind, w_id, text)"""
     )
-    rewrites = (
-        run_pieces(applied, files)
-        .where("rebuilt OR detached")
-        .groupBy("document_id")
-        .agg(collect_in_order(piece, "para_idx", "run_idx", "piece_idx").alias("pieces"))
-    )
+    rebuilt = run_pieces(applied, views).where("rebuilt OR detached").groupBy("document_id")
+    return rebuilt.agg(collect_in_order(piece, "para_idx", "run_idx", "piece_idx").alias("pieces"))
+
+
+def with_redlined_files(new_versions: DataFrame, rewrites: DataFrame, files: DataFrame, author: str) -> DataFrame:
+    """Add each version's `content`, which has the rewrites as tracked changes, and its `new_text`.
+
+    A version whose file cannot be rewritten is left out.
+    """
     orders = new_versions.join(rewrites, "document_id", "left")
     date = F.date_format(F.convert_timezone(None, F.lit("UTC"), "ts"), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     written = with_computed(

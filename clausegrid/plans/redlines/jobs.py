@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clausegrid.operators.redlines import decisions, saving
-from clausegrid.operators.redlines.anchors import anchored_edits, editable_files, requested_edits
+from clausegrid.operators.redlines.anchors import anchored_edits, editable_files, editing_views, requested_edits
 from clausegrid.operators.redlines.planning import planned_edits
 from clausegrid.sources.job import Job
 from clausegrid.sources.schemas import DOCUMENTS, EDIT_OUTCOMES, EDITS, VERSIONS
@@ -19,11 +19,12 @@ def redline_documents(
     """
     job = Job(spark, "redline_documents", input_dir, output_dir)
     requested = materialize(requested_edits(job.new_requests))
-    files = materialize(editable_files(requested, job.documents, job.versions))
-    planned = materialize(planned_edits(anchored_edits(requested, files)))
+    files = editable_files(requested, job.documents, job.versions)
+    views = materialize(editing_views(files, with_runs=True))
+    planned = materialize(planned_edits(anchored_edits(requested, views)))
     applied = planned.where("outcome = 'applied'")
     versions = saving.next_versions(applied, job.documents, job.versions)
-    added = materialize(saving.with_redlined_files(versions, applied, files, author))
+    added = materialize(saving.with_redlined_files(versions, saving.file_rewrites(applied, views), files, author))
     edits = saving.recorded_edits(planned, added)
     job.commit(
         insert={VERSIONS: added, EDITS: edits.where("outcome = 'applied'"), EDIT_OUTCOMES: edits},

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clausegrid.operators.documents.texts import numbered_revisions
 from clausegrid.operators.redlines import decisions, pieces
-from clausegrid.operators.redlines.anchors import anchored_edits, editable_files, requested_edits
+from clausegrid.operators.redlines.anchors import anchored_edits, editable_files, editing_views, requested_edits
 from clausegrid.operators.redlines.planning import CHANGE_COLUMNS, planned_edits
 from clausegrid.sources.scratch import materialize
 from clausegrid.sources.tables import Tables
@@ -24,9 +24,10 @@ def plan_edits(spark: SparkSession, input_dir: str) -> DataFrame:
 def redline_runs(spark: SparkSession, input_dir: str) -> DataFrame:
     """A preview of every edited paragraph as formatted stretches of plain, inserted and deleted text."""
     tables = Tables(spark, input_dir)
-    applied = materialize(planned_edits(_anchors(tables)).where("outcome = 'applied'"))
-    files = editable_files(applied, tables.documents, tables.versions)
-    return pieces.merged_stretches(pieces.run_pieces(applied, files))
+    edits = materialize(requested_edits(tables.request_log))
+    views = materialize(editing_views(editable_files(edits, tables.documents, tables.versions), with_runs=True))
+    applied = materialize(planned_edits(anchored_edits(edits, views)).where("outcome = 'applied'"))
+    return pieces.merged_stretches(pieces.run_pieces(applied, views))
 
 
 def list_tracked_changes(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -47,4 +48,4 @@ def edit_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _anchors(tables: Tables) -> DataFrame:
     edits = materialize(requested_edits(tables.request_log))
-    return anchored_edits(edits, editable_files(edits, tables.documents, tables.versions))
+    return anchored_edits(edits, editing_views(editable_files(edits, tables.documents, tables.versions)))

@@ -7,6 +7,8 @@ from xml.etree.ElementTree import Element
 from clausegrid.sources.word.package import REVISION_TAGS, WordFile, per_word_file, runs_of, shown_text
 
 _KINDS = {"w:r": "text", "w:ins": "ins", "w:del": "del"}
+_RUNS = """array<struct<para_idx:int, run_idx:int, child_idx:int, kind:string, w_id:string, author:string,
+    text:string, shown_text:string, bold:boolean, italic:boolean>>"""
 
 
 @per_word_file("array<string>")
@@ -15,30 +17,22 @@ def word_paragraphs(word: WordFile) -> list[str]:
     return word.paragraph_texts()
 
 
-@per_word_file("struct<paragraphs:array<string>, last_revision_id:bigint>")
-def word_editing_view(word: WordFile) -> tuple:
-    """The paragraph texts and the highest integer revision id, or 0: what planning an edit needs."""
+@per_word_file(f"struct<paragraphs:array<string>, last_revision_id:bigint, runs:{_RUNS}>")
+def word_editing_view(word: WordFile, with_runs: bool) -> tuple:
+    """All that editing needs from one reading: paragraph texts, the highest integer revision id or 0, and runs."""
     ids = (revision.get("w:id", "") for revision in word.revisions())
-    return word.paragraph_texts(), max((int(w_id) for w_id in ids if re.fullmatch("[0-9]{1,18}", w_id)), default=0)
+    last_id = max((int(w_id) for w_id in ids if re.fullmatch("[0-9]{1,18}", w_id)), default=0)
+    return word.paragraph_texts(), last_id, _runs(word) if with_runs else None
 
 
-@per_word_file(
-    """array<struct<para_idx:int, run_idx:int, child_idx:int, kind:string, w_id:string, author:string,
-    text:string, shown_text:string, bold:boolean, italic:boolean>>"""
-)
-def word_runs(word: WordFile, para_idxs: list[int] | None = None) -> list[tuple]:
-    """The runs of all paragraphs, or of the listed ones. A paragraph without runs gives one empty run.
+@per_word_file(_RUNS)
+def word_runs(word: WordFile) -> list[tuple]:
+    """The runs of all paragraphs. A paragraph without runs gives one empty run.
 
     `child_idx` is the position of the run, or of the revision around it, among the paragraph's children.
     `shown_text` is the part of `text` that is visible in the accepted view.
     """
-    wanted = None if para_idxs is None else set(para_idxs)
-    rows = []
-    for para_idx, paragraph in enumerate(word.paragraphs()):
-        if wanted is None or para_idx in wanted:
-            runs = [(para_idx, run_idx, *_describe_run(*run)) for run_idx, run in enumerate(runs_of(paragraph))]
-            rows += runs or [(para_idx, 0, 0, "text", None, None, "", "", False, False)]
-    return rows
+    return _runs(word)
 
 
 @per_word_file("array<struct<ordinal:int, kind:string, w_id:string, author:string, text:string, nested:int>>")
@@ -57,6 +51,14 @@ def word_revisions(word: WordFile) -> list[tuple]:
     ]
 
 
+def _runs(word: WordFile) -> list[tuple]:
+    rows = []
+    for para_idx, paragraph in enumerate(word.paragraphs()):
+        runs = [(para_idx, run_idx, *_describe_run(*run)) for run_idx, run in enumerate(runs_of(paragraph))]
+        rows += runs or [(para_idx, 0, 0, "text", None, None, "", "", False, False)]
+    return rows
+
+
 def _describe_run(child_idx: int, holder: Element, run: Element) -> tuple:
     revision = {} if holder is run else holder.attrib
     styles = [style.tag for properties in run.findall("w:rPr") for style in properties]
