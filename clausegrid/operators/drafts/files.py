@@ -1,6 +1,6 @@
 """Assembling drafts into Word files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clausegrid.functions.filenames import draft_filename
@@ -11,7 +11,7 @@ from clausegrid.operators.common.parallelism import spread_by
 from clausegrid.operators.common.parsing import with_computed
 from clausegrid.operators.documents.versions import as_new_documents
 from clausegrid.operators.drafts.sections import LINE_ORDER, draft_sections, numbered_lines
-from clausegrid.sources.word.authoring import PAGE_BREAK_XML, paragraph_xml, table_xml, word_file
+from clausegrid.sources.word.authoring import PAGE_BREAK_XML, list_item_xml, paragraph_xml, table_xml, word_file
 
 # The order of the blocks within a section.
 BLOCK_KINDS = ["page_break", "heading", "table", "line"]
@@ -44,13 +44,18 @@ def drafted_documents(drafts: DataFrame) -> DataFrame:
 
 
 def _blocks(sections: DataFrame) -> DataFrame:
-    """The markup of every block. Labels are written as text, so the file shows exactly the computed numbering."""
+    """The markup of every block. Clauses are list items, so Word renumbers them when the draft is edited."""
+    # Word counts a skipped level as begun, so a first clause that follows deeper ones must restart its level.
+    in_order, level = Window.partitionBy("request_id").orderBy(*LINE_ORDER), F.col("clause_level")
+    level_before = F.last(level, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    lines = numbered_lines(sections).withColumn("restarts", (F.col("number") == 1) & (level_before > level))
+    lines = lines.withColumn("list_id", F.count_if("restarts").over(in_order) + 1)
     style = F.expr("IF(line_no = 0, 'Heading' || (coalesce(clause_level, 0) + 1), 'Normal')")
-    paragraphs = numbered_lines(sections).select(
+    paragraphs = lines.select(
         "request_id",
         *LINE_ORDER,
         F.expr("IF(line_no = 0, 'heading', 'line') AS kind"),
-        paragraph_xml(F.concat_ws(" ", "label", "text"), style, F.expr("greatest(clause_level - 1, 0)")).alias("xml"),
+        paragraph_xml("text", style, list_item_xml(level, F.col("list_id"))).alias("xml"),
     )
     others = F.array(
         record(kind=F.lit("page_break"), xml=F.when(F.col("page_break"), PAGE_BREAK_XML)),

@@ -90,7 +90,7 @@ def with_headings(sections: DataFrame) -> DataFrame:
 
 
 def numbered_lines(sections: DataFrame) -> DataFrame:
-    """Every kept heading (line 0) and content line with its `clause_level`, `label` and text without marker."""
+    """Every kept heading (line 0) and content line with its `clause_level`, `number`, `label` and unmarked text."""
     level = F.col("clause_level")
     so_far = Window.partitionBy("request_id").orderBy(*LINE_ORDER)
     # A counter restarts whenever the number of shallower lines so far changes.
@@ -99,7 +99,7 @@ def numbered_lines(sections: DataFrame) -> DataFrame:
     lines = _levelled_lines(sections).withColumn("shallower", shallower)
     label = clauses.clause_label(level, F.col("number"), article=F.expr("greatest(shallower[1], 1)"))
     counted = lines.withColumn("number", F.row_number().over(siblings))
-    return counted.select("request_id", *LINE_ORDER, "clause_level", label.alias("label"), "text")
+    return counted.select("request_id", *LINE_ORDER, "clause_level", "number", label.alias("label"), "text")
 
 
 def table_cells(sections: DataFrame) -> DataFrame:

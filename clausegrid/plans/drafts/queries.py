@@ -14,7 +14,7 @@ def draft_headings(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def number_clauses(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every heading and line of each draft with its clause level and its label: 1., 1.1, (a), (i) or (A)."""
-    return sections.numbered_lines(_sections(spark, input_dir))
+    return sections.numbered_lines(_sections(spark, input_dir)).drop("number")
 
 
 def normalize_draft_tables(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,18 +1,20 @@
 """Building new Word files: Spark writes the markup, and a task only zips and checks it."""
 
 import io
+import re
 import zipfile
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clausegrid.functions.text import ColumnOrName, joined, replace_each
+from clausegrid.functions.text import ColumnOrName, joined, or_empty, replace_each
 from clausegrid.sources.word.package import MAIN_PART, NOT_XML, REPLACEMENT, XML_DECLARATION, parse_xml, zip_parts
 
 CONTENT_TYPES_PART = "[Content_Types].xml"
 RELATIONSHIPS_PART = "word/_rels/document.xml.rels"
-REQUIRED_PARTS = (CONTENT_TYPES_PART, MAIN_PART, RELATIONSHIPS_PART)
+NUMBERING_PART = "word/numbering.xml"
+REQUIRED_PARTS = (CONTENT_TYPES_PART, MAIN_PART, RELATIONSHIPS_PART, NUMBERING_PART)
 
 PAGE_BREAK_XML = '<w:p><w:r><w:br w:type="page"/></w:r></w:p>'
 
@@ -20,6 +22,15 @@ PAGE_BREAK_XML = '<w:p><w:r><w:br w:type="page"/></w:r></w:p>'
 _PORTRAIT = '<w:pgSz w:w="11906" w:h="16838"/>'
 _LANDSCAPE = '<w:pgSz w:w="16838" w:h="11906" w:orient="landscape"/>'
 _INDENT = 720
+# Word's number format and label pattern for each clause level.
+_CLAUSE_FORMATS = (
+    ("decimal", "%1."),
+    ("decimal", "%1.%2"),
+    ("lowerLetter", "(%3)"),
+    ("lowerRoman", "(%4)"),
+    ("upperLetter", "(%5)"),
+)
+_LIST_ITEM = re.compile(r'<w:ilvl w:val="(\d)"/><w:numId w:val="(\d+)"/>')
 
 _ENTITIES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ("\r", "&#13;"))
 _OPEN_XML = "http://schemas.openxmlformats.org"
@@ -30,11 +41,12 @@ _BORDERS = "".join(
 )
 
 
-def _relationship(kind: str, target: str) -> str:
-    return (
-        f'<Relationships xmlns="{_OPEN_XML}/package/2006/relationships"><Relationship Id="rId1" '
-        f'Type="{_OPEN_XML}/officeDocument/2006/relationships/{kind}" Target="{target}"/></Relationships>'
+def _relationships(**targets: str) -> str:
+    links = (
+        f'<Relationship Id="rId{n}" Type="{_OPEN_XML}/officeDocument/2006/relationships/{kind}" Target="{target}"/>'
+        for n, (kind, target) in enumerate(targets.items(), 1)
     )
+    return f'<Relationships xmlns="{_OPEN_XML}/package/2006/relationships">{"".join(links)}</Relationships>'
 
 
 def _bold_style(style_id: str, name: str, properties: str = "") -> str:
@@ -50,10 +62,11 @@ _FIXED_PARTS = {
         '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
         '<Default Extension="xml" ContentType="application/xml"/>'
         f'<Override PartName="/{MAIN_PART}" ContentType="{_WORD_TYPE}.document.main+xml"/>'
+        f'<Override PartName="/{NUMBERING_PART}" ContentType="{_WORD_TYPE}.numbering+xml"/>'
         f'<Override PartName="/word/styles.xml" ContentType="{_WORD_TYPE}.styles+xml"/></Types>'
     ),
-    "_rels/.rels": _relationship("officeDocument", MAIN_PART),
-    RELATIONSHIPS_PART: _relationship("styles", "styles.xml"),
+    "_rels/.rels": _relationships(officeDocument=MAIN_PART),
+    RELATIONSHIPS_PART: _relationships(styles="styles.xml", numbering="numbering.xml"),
     "word/styles.xml": (
         f'<w:styles {_WORD_NAMESPACE}><w:style w:type="paragraph" w:default="1" w:styleId="Normal">'
         '<w:name w:val="Normal"/><w:pPr><w:spacing w:after="120"/></w:pPr>'
@@ -66,13 +79,20 @@ _FIXED_PARTS = {
 }
 
 
-def paragraph_xml(text: ColumnOrName, style: Column | str = "Normal", indent_level: Column | None = None) -> Column:
+def paragraph_xml(text: ColumnOrName, style: Column | str = "Normal", list_item: Column | str = "") -> Column:
     escaped = replace_each(F.regexp_replace(text, NOT_XML, REPLACEMENT), _ENTITIES)
-    indent = "" if indent_level is None else joined('<w:ind w:left="', indent_level * _INDENT, '"/>')
-    properties = joined('<w:pPr><w:pStyle w:val="', style, '"/>', indent, "</w:pPr>")
+    properties = joined('<w:pPr><w:pStyle w:val="', style, '"/>', list_item, "</w:pPr>")
     return joined("<w:p>", properties, '<w:r><w:t xml:space="preserve">', escaped, "</w:t></w:r></w:p>")
 
 
+def list_item_xml(level: Column, list_id: Column) -> Column:
+    """Makes Word number a paragraph as a clause; empty without a level.
+
+    All lists of a file share their counters, but the first item of each restarts the counter of its own level.
+    """
+    return or_empty(joined('<w:numPr><w:ilvl w:val="', level, '"/><w:numId w:val="', list_id, '"/></w:numPr>'))
+
+
 def table_xml(headers: ColumnOrName, rows: ColumnOrName) -> Column:
     """A table from an array of headers and an array of equally wide rows, with the empty paragraph that ends it."""
 
@@ -108,9 +128,27 @@ def check_package(content: bytes) -> bytes:
     return content
 
 
+def _numbering(document: str) -> str:
+    levels = "".join(
+        f'<w:lvl w:ilvl="{n}"><w:start w:val="1"/><w:numFmt w:val="{number_format}"/><w:lvlText w:val="{pattern}"/>'
+        f'<w:pPr><w:ind w:left="{_INDENT * max(n, 1)}" w:hanging="{_INDENT}"/></w:pPr></w:lvl>'
+        for n, (number_format, pattern) in enumerate(_CLAUSE_FORMATS)
+    )
+    first_levels: dict[str, str] = {}
+    for level, list_id in _LIST_ITEM.findall(document):
+        first_levels.setdefault(list_id, level)
+    lists = "".join(
+        f'<w:num w:numId="{list_id}"><w:abstractNumId w:val="0"/>'
+        f'<w:lvlOverride w:ilvl="{level}"><w:startOverride w:val="1"/></w:lvlOverride></w:num>'
+        for list_id, level in first_levels.items()
+    )
+    clauses = f'<w:abstractNum w:abstractNumId="0"><w:multiLevelType w:val="multilevel"/>{levels}</w:abstractNum>'
+    return f"<w:numbering {_WORD_NAMESPACE}>{clauses}{lists}</w:numbering>"
+
+
 def _packages(documents: pa.Array) -> pa.Array:
     def package(document: str) -> bytes:
-        parts = {**_FIXED_PARTS, MAIN_PART: document}
+        parts = {**_FIXED_PARTS, MAIN_PART: document, NUMBERING_PART: _numbering(document)}
         return check_package(zip_parts((name, XML_DECLARATION + xml) for name, xml in parts.items()))
 
     return pa.array([package(document) for document in documents.to_pylist()], pa.binary())

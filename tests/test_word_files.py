@@ -3,7 +3,7 @@
 import io
 import random
 import zipfile
-from xml.etree.ElementTree import tostring
+from xml.etree.ElementTree import fromstring, tostring
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -22,6 +22,25 @@ from tests.support.runs import added_rows, altered
 from tests.support.word import NAMESPACES, paragraph, plain_word_file, run, word_file
 
 
+def letters(number):
+    return chr(ord("a") + (number - 1) % 26) * ((number + 25) // 26)
+
+
+def roman(number):
+    numeral = "i" * number
+    for pair in "iiiii:v vv:x xxxxx:l ll:c viiii:ix iiii:iv lxxxx:xc xxxx:xl".split():
+        numeral = numeral.replace(*pair.split(":"))
+    return numeral
+
+
+NUMBER_FORMATS = {
+    "decimal": str,
+    "lowerLetter": letters,
+    "lowerRoman": roman,
+    "upperLetter": lambda n: letters(n).upper(),
+}
+
+
 def parts_of(content):
     archive = zipfile.ZipFile(io.BytesIO(content))
     return {name.replace("\\", "/"): archive.read(name) for name in archive.namelist()}
@@ -35,6 +54,29 @@ def marked_characters(element):
     ]
 
 
+def displayed_paragraphs(content):
+    """Each paragraph's text after the label that its list definition gives it, counting as Word does."""
+    numbering, root = fromstring(parts_of(content)["word/numbering.xml"]), values.word_root(content)
+    formats, patterns = (
+        [node.get(f"{W}val") for node in numbering.iter(f"{W}{name}")] for name in ("numFmt", "lvlText")
+    )
+    restarts = {
+        num.get(f"{W}numId"): int(num.find(f"{W}lvlOverride").get(f"{W}ilvl")) for num in numbering.iter(f"{W}num")
+    }
+    counters = [0] * len(formats)
+    for element, text in zip(values.paragraphs(root), values.paragraph_texts(root)):
+        if (item := element.find(f"{W}pPr/{W}numPr")) is not None:
+            level, list_id = int(item[0].get(f"{W}val")), item[1].get(f"{W}val")
+            if list_id in restarts:
+                counters[restarts.pop(list_id)] = 0
+            counters = [max(n, 1) if at < level else n + 1 if at == level else 0 for at, n in enumerate(counters)]
+            label = patterns[level]
+            for at, number in enumerate(counters):
+                label = label.replace(f"%{at + 1}", NUMBER_FORMATS[formats[at]](number))
+            text = f"{label} {text}"
+        yield text
+
+
 def test_redlined_files_obey_their_laws(odd):
     documents = odd.written("redline_documents", DOCUMENTS)
     versions = added_rows(odd.written("redline_documents", VERSIONS), odd.world.versions)
@@ -120,7 +162,7 @@ def test_drafts_hold_their_blocks_in_order_with_the_computed_labels(odd):
         root = values.word_root(version.content)
         landscape = root.find(f".//{W}pgSz").get(f"{W}orient") == "landscape"
         counts = (len(root.findall(f".//{W}{name}")) for name in ("br", "tbl"))
-        found.append((document.filename, list(filter(None, values.paragraph_texts(root))), landscape, *counts))
+        found.append((document.filename, list(filter(None, displayed_paragraphs(version.content))), landscape, *counts))
     assert sorted(found) == sorted(wanted)
 
 
@@ -135,6 +177,15 @@ def test_no_damage_to_a_file_fails_the_job(spark, data):
     assert set(rows_of(docx_text(spark, data.write()), "readable", "text")) == {(True, "Some text"), (False, None)}
 
 
+def test_the_size_of_other_parts_does_not_matter_for_reading():
+    buffer = io.BytesIO(plain_word_file("Some text"))
+    with zipfile.ZipFile(buffer, "a") as archive:
+        archive.writestr("word/media/film.bin", b"")
+        # The size is made up for the test: the directory claims 3 GiB.
+        archive.getinfo("word/media/film.bin").file_size = 3 << 30
+    assert WordFile(buffer.getvalue()).paragraph_texts() == ["Some text"]
+
+
 @settings(max_examples=50, deadline=None, database=None)
 @given(st.lists(st.text(st.characters(categories=["L", "N", "P", "S", "Z"]))))
 def test_saving_a_file_keeps_its_text_and_is_repeatable(texts):
