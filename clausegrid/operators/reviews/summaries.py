@@ -51,9 +51,9 @@ def row_outcomes(answered: DataFrame) -> DataFrame:
     )
 
 
-def review_scores(reviews: DataFrame, positions: DataFrame, cells: DataFrame, evidence: DataFrame) -> DataFrame:
+def review_scores(reviews: DataFrame, positions: DataFrame, answers: DataFrame, evidence: DataFrame) -> DataFrame:
     """Score every review by the outcomes at a run's positions and by how well their cells' quotes hold up."""
-    red_cells = with_answers(cells).where("flag = 'red'").select("cell_id", "flag")
+    red_cells = answers.where("flag = 'red'").select("cell_id", "flag")
     support = evidence.groupBy("cell_id").agg(
         F.count("*").alias("cited"), F.expr("count_if(verdict = 'on_page' AND is_exact) AS proven")
     )

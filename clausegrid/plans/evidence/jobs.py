@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clausegrid.operators.common.keyed import upsert_rows
-from clausegrid.operators.evidence import cell_evidence
+from clausegrid.operators.evidence import cell_evidence, cited_answers
 from clausegrid.operators.models.calls import Model
 from clausegrid.operators.reviews.summaries import review_scores
 from clausegrid.plans.reviews.runs import answered_positions, run_positions
@@ -21,6 +21,7 @@ def review_and_verify(
     job = Job(spark, "review_and_verify", input_dir, output_dir)
     positions = answered_positions(job, run_positions(job), model)
     computed = positions.where("outcome <> 'kept'").select(*job.cells.columns)
-    evidence = cell_evidence(upsert_rows(job.cells, computed, CELLS.key), job.documents, job.versions)
+    answers = cited_answers(upsert_rows(job.cells, computed, CELLS.key))
+    evidence = cell_evidence(answers, job.documents, job.versions)
     written = job.commit(upsert={CELLS: computed}, replace={CELL_EVIDENCE: evidence})
-    return review_scores(job.reviews, positions, written.cells, written.read(CELL_EVIDENCE))
+    return review_scores(job.reviews, positions, answers, written.read(CELL_EVIDENCE))

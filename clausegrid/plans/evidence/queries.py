@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clausegrid.operators.evidence import cell_evidence, chat_evidence
+from clausegrid.operators.evidence import cell_evidence, chat_evidence, cited_answers
 from clausegrid.sources.tables import Tables
 
 
 def audit_cell_quotes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether and where each quote cited in a review answer stands in its document."""
     tables = Tables(spark, input_dir)
-    evidence = cell_evidence(tables.cells, tables.documents, tables.versions)
+    evidence = cell_evidence(cited_answers(tables.cells), tables.documents, tables.versions)
     return evidence.select("cell_id", "field", "ordinal", "verdict", "found_page", "start_offset", "is_exact")
 
 
