@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clausegrid.functions.json_values import json_string
+from clausegrid.functions.lists import record
 from clausegrid.functions.logic import holds
-from clausegrid.functions.text import or_empty, trim
+from clausegrid.functions.text import non_empty, or_empty, trim
 from clausegrid.operators.catalog.rights import Rights
 from clausegrid.operators.catalog.workflows import available_workflows
 from clausegrid.operators.common.keyed import named_by, union_all
@@ -15,6 +16,10 @@ from clausegrid.operators.common.requests import logged_requests
 from clausegrid.operators.common.substrings import substring_join
 from clausegrid.sources.scratch import materialize
 
+TABS = {"reviews": ("in-project", "standalone"), "workflows": ("builtin", "custom", "hidden")}
+
+_NOT_HIDDEN = "NOT tab <=> 'hidden'"
+
 
 def directory_searches(log: DataFrame) -> DataFrame:
     """(request_id, user_id, query, file_type) of the logged searches."""
@@ -55,22 +60,31 @@ def directory_matches(searches: DataFrame, documents: DataFrame, rights: Rights)
 def titled_items(reviews: DataFrame, chats: DataFrame, workflows: DataFrame, rights: Rights) -> DataFrame:
     """The reviews, chats and templates in each user's lists, with the facets that they can be filtered by.
 
-    Columns: user_id, kind, item_id, title, is_own, and where they apply project_id, practice and type.
+    Columns: user_id, kind, item_id, title, is_own, and where they apply project_id, practice and type. `tab` is the
+    part of its list that a review or template belongs to; hidden templates have a tab of their own.
     """
     shared = ("user_id", "project_id", "title")
+    review_tab = "IF(project_id IS NULL, 'standalone', 'in-project') AS tab"
     listed = {
-        "review": reviews.selectExpr("review_id AS item_id", *shared, "practice", "shared_with"),
+        "review": reviews.selectExpr("review_id AS item_id", *shared, "practice", "shared_with", review_tab),
         "chat": chats.selectExpr("chat_id AS item_id", *shared),
     }
     items = [
         rights.readers(rows).selectExpr("* EXCEPT (route)", f"'{kind}' AS kind", "route = 'owner' AS is_own")
         for kind, rows in listed.items()
     ]
-    available = available_workflows(workflows, rights.profiles).where("listed")
-    templates = available.join(workflows.select("workflow_id", "title", "type"), "workflow_id").withColumns(
-        {"kind": F.lit("workflow"), "item_id": F.col("workflow_id"), "is_own": F.col("origin") == "own"}
+    available = available_workflows(workflows, rights.profiles)
+    templates = available.join(workflows.select("workflow_id", "title", "type"), "workflow_id").selectExpr(
+        "user_id",
+        "'workflow' AS kind",
+        "workflow_id AS item_id",
+        "title",
+        "origin = 'own' AS is_own",
+        "practice",
+        "type",
+        "CASE WHEN NOT listed THEN 'hidden' WHEN origin = 'builtin' THEN 'builtin' ELSE 'custom' END AS tab",
     )
-    return union_all([*items, templates.select("user_id", "kind", "item_id", "title", "is_own", "practice", "type")])
+    return union_all([*items, templates])
 
 
 def title_matches(searches: DataFrame, items: DataFrame, facets: Mapping[str, object]) -> DataFrame:
@@ -80,11 +94,36 @@ def title_matches(searches: DataFrame, items: DataFrame, facets: Mapping[str, ob
     """
     for facet, value in facets.items():
         items = items.where(F.col(facet).eqNullSafe(value))
-    searched = materialize(named_by(items, searches, "user_id").withColumn("name", F.lower(or_empty("title"))))
-    found = substring_join(searched, _with_lower_query(searches), "user_id", "item_id")
+    found = _by_title(items.where(_NOT_HIDDEN), searches)
     return found.select("request_id", "kind", "item_id", "title", "is_own")
 
 
+def list_matches(searches: DataFrame, items: DataFrame) -> DataFrame:
+    """What each search finds by title in the one list it names, narrowed by its own facets.
+
+    A facet that is empty or belongs to another list is ignored, and an unknown tab shows all but hidden templates.
+    """
+    in_templates = F.col("list_name") == "workflows"
+    tabs = (F.when((F.col("list_name") == name) & F.col("tab").isin(*own), F.col("tab")) for name, own in TABS.items())
+    wanted = {
+        "tab": F.coalesce(*tabs),
+        "project_id": F.when(~in_templates, non_empty("project_id")),
+        "practice": F.when(in_templates, non_empty("practice")),
+        "type": F.when(in_templates, non_empty("workflow_type")),
+    }
+    asked = searches.select("search_id", "user_id", "list_name", "query", record(**wanted).alias("wanted"))
+    found = _by_title(items, asked)
+    for facet in wanted:
+        found = found.where(f"wanted.{facet} IS NULL OR wanted.{facet} = {facet}")
+    shown = found.where(f"list_name = kind || 's' AND (wanted.tab = 'hidden' OR {_NOT_HIDDEN})")
+    return shown.select("search_id", "item_id", "title", "is_own")
+
+
+def _by_title(items: DataFrame, searches: DataFrame) -> DataFrame:
+    searched = materialize(named_by(items, searches, "user_id").withColumn("name", F.lower(or_empty("title"))))
+    return substring_join(searched, _with_lower_query(searches), "user_id", "item_id")
+
+
 def _with_lower_query(searches: DataFrame) -> DataFrame:
     return searches.withColumn("query", F.lower(trim(or_empty("query"))))
 

@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from clausegrid.functions.text import ColumnOrName
 from clausegrid.operators.catalog.rights import Rights
-from clausegrid.operators.common.hot_groups import with_rank
+from clausegrid.operators.common.hot_groups import many_to_many_join, with_rank
 from clausegrid.operators.common.keyed import union_all
 from clausegrid.sources.scratch import materialize
 
-MAX_LISTED_CHATS = 100
-
 
 def top_per_group(rows: DataFrame, group: str, order: Sequence[ColumnOrName], limit: int) -> DataFrame:
     """Each group's first rows with their `list_rank`. Spark applies the limit before the shuffle as well."""
@@ -40,11 +38,19 @@ def latest_chats(chats: DataFrame, projects: DataFrame, limit: int) -> DataFrame
     placed = chats.join(projects.selectExpr("project_id", "user_id AS project_owner"), "project_id", "left")
     viewers = F.array_distinct(F.array_compact(F.array("user_id", "project_owner")))
     candidates = placed.withColumn("user_id", F.explode(viewers))
-    clamped = min(max(limit, 1), MAX_LISTED_CHATS)
-    latest = top_per_group(candidates, "user_id", [F.desc("created_at"), "chat_id"], clamped)
+    latest = top_per_group(candidates, "user_id", [F.desc("created_at"), "chat_id"], limit)
     return latest.select("user_id", "list_rank", "chat_id", "title", "created_at")
 
 
+def project_chat_list(chats: DataFrame, members: DataFrame) -> DataFrame:
+    """All chats of each project for each of its members. They are ranked once per project, newest first."""
+    filed = materialize(chats.where(F.isnotnull("project_id")).withColumnRenamed("user_id", "owner"))
+    ranked = with_rank(filed, "list_rank", ["project_id"], [F.desc("created_at"), "chat_id"])
+    return many_to_many_join(ranked, members, ["project_id"]).selectExpr(
+        "project_id", "user_id", "chat_id", "list_rank", "title", "created_at", "owner = user_id AS is_own"
+    )
+
+
 def review_chat_list(chats: DataFrame, reviews: DataFrame) -> DataFrame:
     """All chats about each existing review, the most recently active first."""
     attached = chats.join(reviews, "review_id", "left_semi")

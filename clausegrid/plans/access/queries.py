@@ -43,6 +43,12 @@ def recent_chats(spark: SparkSession, input_dir: str, *, limit: int = 20) -> Dat
     return listings.latest_chats(document_chats(tables.messages), tables.projects, limit)
 
 
+def list_project_chats(spark: SparkSession, input_dir: str) -> DataFrame:
+    """All chats of each project for every one of its members, newest first."""
+    tables = Tables(spark, input_dir)
+    return listings.project_chat_list(document_chats(tables.messages), tables.rights.members)
+
+
 def list_review_chats(spark: SparkSession, input_dir: str) -> DataFrame:
     """The chats about each review, the most recently active first."""
     tables = Tables(spark, input_dir)

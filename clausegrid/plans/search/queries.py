@@ -60,6 +60,13 @@ def search_titles(spark: SparkSession, input_dir: str, *, facets: Mapping[str, o
     return directory.title_matches(directory.directory_searches(tables.request_log), items, facets or {})
 
 
+def search_lists(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What each logged search in a list of reviews, chats or templates finds by title, tab and facets."""
+    tables = Tables(spark, input_dir)
+    items = directory.titled_items(tables.reviews, document_chats(tables.messages), tables.workflows, tables.rights)
+    return directory.list_matches(tables.list_searches, items)
+
+
 def similar_filenames(spark: SparkSession, input_dir: str, *, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The pairs of near-identical filenames within each project, with their Dice score."""
     return similarity.similar_names(Tables(spark, input_dir).documents, threshold)
