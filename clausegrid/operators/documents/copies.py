@@ -7,6 +7,7 @@ from clausegrid.functions.filenames import copy_name, storage_key
 from clausegrid.functions.ids import stable_id
 from clausegrid.functions.json_values import json_number, json_string
 from clausegrid.functions.logic import first_that_applies
+from clausegrid.functions.text import joined
 from clausegrid.operators.catalog.rights import Rights
 from clausegrid.operators.common.keyed import changed_rows, first_per_key, splittable, union_all
 from clausegrid.operators.common.requests import REQUEST_ORDER, logged_requests
@@ -51,7 +52,8 @@ def replicas(requests: DataFrame, versions: DataFrame) -> DataFrame:
             }
         )
     )
-    return as_new_versions(as_new_documents(copies), storage_key("documents", "source", "source_path"))
+    stored = as_new_versions(as_new_documents(copies), storage_key("documents", "source", "source_path"))
+    return _with_rendition(stored, may_be_own_file=False)
 
 
 def judge_assignments(log: DataFrame, documents: DataFrame, versions: DataFrame, rights: Rights) -> DataFrame:
@@ -110,7 +112,39 @@ def assigned_documents(documents: DataFrame, assignments: DataFrame) -> DataFram
 def assigned_versions(versions: DataFrame, assignments: DataFrame) -> DataFrame:
     """The one version of each assigned copy, under a storage path of its own."""
     copies = _as_assigned_copy(_with_source_file(assignments, versions))
-    return as_new_versions(copies, storage_key("documents", "source", "source_path"))
+    stored = as_new_versions(copies, storage_key("documents", "source", "source_path"))
+    return _with_rendition(stored, may_be_own_file=True)
+
+
+def renditions_to_copy(new_versions: DataFrame) -> DataFrame:
+    """(source_path, destination_path) of the renditions that copied versions need. The tables hold no such bytes."""
+    needed = new_versions.where("rendition = 'copy'")
+    return needed.selectExpr("source_rendition AS source_path", "pdf_storage_path AS destination_path")
+
+
+def rendition_report(new_versions: DataFrame, assignments: DataFrame) -> DataFrame:
+    """How each copy gets its rendition. A copy of a document without a current version has none."""
+    without_version = _as_assigned_copy(assignments.where("outcome = 'copied' AND source_version_id IS NULL"))
+    return union_all([new_versions, without_version.select("request_id", "document_id")]).selectExpr(
+        "request_id",
+        "coalesce(copy_number, 1) AS copy_number",
+        "coalesce(rendition, 'none') AS rendition",
+        "source_rendition AS source_path",
+        "document_id",
+        "pdf_storage_path",
+    )
+
+
+def _with_rendition(new_versions: DataFrame, may_be_own_file: bool) -> DataFrame:
+    """Add `rendition` (none, same_file or copy) and a `pdf_storage_path` that no other version shares."""
+    rendition = first_that_applies(
+        none=F.isnull("source_rendition"),
+        same_file=F.expr("source_rendition = source_path") & may_be_own_file,
+        otherwise="copy",
+    )
+    converted = joined("converted-pdfs/", F.col("user_id"), "/", F.col("document_id"), ".pdf")
+    path = F.when(rendition == "copy", converted).when(rendition == "same_file", F.col("storage_path"))
+    return new_versions.withColumns({"rendition": rendition, "pdf_storage_path": path})
 
 
 def _as_assigned_copy(rows: DataFrame) -> DataFrame:
@@ -124,6 +158,11 @@ def _as_assigned_copy(rows: DataFrame) -> DataFrame:
 
 def _with_source_file(rows: DataFrame, versions: DataFrame) -> DataFrame:
     files = versions.selectExpr(
-        "version_id AS source_version_id", "storage_path AS source_path", "content", "page_items", "bookmarks"
+        "version_id AS source_version_id",
+        "storage_path AS source_path",
+        "nullif(pdf_storage_path, '') AS source_rendition",
+        "content",
+        "page_items",
+        "bookmarks",
     )
     return files.join(rows, "source_version_id")

@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 from clausegrid.functions.filenames import download_name
 from clausegrid.functions.json_values import json_strings
 from clausegrid.operators.catalog.rights import Rights
+from clausegrid.operators.common.keyed import named_by
+from clausegrid.operators.common.parallelism import task_count
+from clausegrid.operators.common.parsing import with_computed
 from clausegrid.operators.common.requests import logged_requests
 from clausegrid.operators.documents.versions import VERSION_KEY, current_pointers
+from clausegrid.sources.scratch import materialize
 
 
 def download_requests(log: DataFrame) -> DataFrame:
@@ -18,16 +22,32 @@ def download_requests(log: DataFrame) -> DataFrame:
 
 
 def requested_files(requests: DataFrame, documents: DataFrame, versions: DataFrame, rights: Rights) -> DataFrame:
-    """The current file of each listed document that the requester may read. Lost files are skipped."""
+    """The current file of each listed document that the requester may read. Lost files are skipped.
+
+    A file is measured and hashed once, however many requests want it.
+    """
     listed = requests.select("request_id", "user_id", F.explode("document_ids").alias("document_id"))
-    wanted = rights.readable_documents(listed, documents).join(current_pointers(documents, "filename"), "document_id")
-    files = versions.where(F.isnotnull("content")).join(wanted, VERSION_KEY)
-    return files.select(
+    readable = rights.readable_documents(listed, documents)
+    wanted = materialize(readable.join(current_pointers(documents, "filename"), "document_id"))
+    stored = named_by(versions.where(F.isnotnull("content")), wanted, "version_id")
+    files = with_computed(stored, size_bytes=F.length("content").cast("bigint"), sha256=F.sha2("content", 256))
+    return files.join(wanted, VERSION_KEY).select(
         "request_id",
         "document_id",
         F.col("filename").alias("entry_name"),
         download_name(F.col("filename"), F.col("display_name"), F.col("version_number")).alias("download_name"),
-        F.length("content").cast("bigint").alias("size_bytes"),
-        F.sha2("content", 256).alias("sha256"),
+        "size_bytes",
+        "sha256",
         "content",
     )
+
+
+def by_request(files: DataFrame, requests: DataFrame) -> DataFrame:
+    """Lay files out in ranges of request_id, so that fetching one request opens one part of the table.
+
+    The ranges are drawn on the requests. Drawing them on the files would read every file a second time.
+    """
+    parts = task_count(files.sparkSession)
+    ranged = requests.select("request_id").repartitionByRange(parts, "request_id")
+    placed = files.join(materialize(ranged.withColumn("part", F.spark_partition_id())), "request_id")
+    return placed.repartitionById(parts, "part").sortWithinPartitions("request_id").drop("part")

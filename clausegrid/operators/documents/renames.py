@@ -11,6 +11,7 @@ from clausegrid.operators.common.hot_groups import with_latest
 from clausegrid.operators.common.keyed import changed_rows, last_per_key
 from clausegrid.operators.common.requests import REQUEST_ORDER, logged_requests
 from clausegrid.operators.documents.versions import VERSION_KEY
+from clausegrid.sources.scratch import materialize
 
 _RENAME_COLUMNS = (*REQUEST_ORDER, "action", *VERSION_KEY, "outcome", "new_name")
 
@@ -28,10 +29,10 @@ def renamed_documents(documents: DataFrame, renames: DataFrame) -> DataFrame:
     return changed_rows(documents, changes, ["document_id"])
 
 
-def renamed_versions(versions: DataFrame, renames: DataFrame) -> DataFrame:
-    """The versions whose display name changed. Renaming a document names its current version too."""
+def version_names(versions: DataFrame, renames: DataFrame) -> DataFrame:
+    """(version_id, display_name) of renamed versions. Renaming a document names its current version too."""
     last = last_per_key(renames.where("outcome IN ('renamed', 'cleared')"), VERSION_KEY, REQUEST_ORDER)
-    return changed_rows(versions, last.selectExpr(*VERSION_KEY, "new_name AS display_name"), VERSION_KEY)
+    return last.join(versions.select(*VERSION_KEY), VERSION_KEY).selectExpr("version_id", "new_name AS display_name")
 
 
 def _requests(log: DataFrame, action: str, target: str, field: str) -> DataFrame:
@@ -44,7 +45,7 @@ def _document_renames(log: DataFrame, documents: DataFrame, rights: Rights) -> D
     stored = documents.selectExpr("document_id", "project_id", "filename", "current_version_id AS version_id")
     requests = _requests(log, "rename_document", "document_id", "filename").join(stored, "document_id", "left")
     outcome = first_that_applies(denied=~F.col("is_member"), blank=F.isnull("name"), otherwise="renamed")
-    judged = rights.mark_members(requests).withColumn("outcome", outcome)
+    judged = materialize(rights.mark_members(requests).withColumn("outcome", outcome))
     renamed = F.col("outcome") == "renamed"
     carried = with_latest(judged, "extension", F.when(renamed, short_extension("name")), ["document_id"], REQUEST_ORDER)
     new_name = with_extension("name", F.coalesce("extension", short_extension("filename")))
