@@ -2,27 +2,64 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clausegrid.functions.json_values import is_json_null, json_field, json_members, json_string
+from clausegrid.functions.lists import record
+from clausegrid.functions.logic import first_that_applies
+from clausegrid.functions.text import non_blank
+from clausegrid.operators.common.requests import REQUEST_ORDER, last_supplied, logged_requests
+
 DEFAULT_TIER = "Free"
 CREDIT_LIMIT = 999_999
 CREDIT_PERIOD = timedelta(days=30)
+# The fields that an update may have, and the columns they set.
+PROFILE_FIELDS = {"displayName": "display_name", "organisation": "organisation"}
 
 
 def requester_profiles(log: DataFrame, profiles: DataFrame) -> DataFrame:
     """The profile of every user in the log. One that `is_new` has the defaults and dates from their first request."""
     requesters = log.groupBy("user_id").agg(F.min("ts").alias("first_request_at"))
-    return requesters.join(profiles, "user_id", "left").withColumns(
-        {
-            "is_new": F.isnull("created_at"),
-            "tier": F.coalesce("tier", F.lit(DEFAULT_TIER)),
-            "message_credits_used": F.zeroifnull("message_credits_used"),
-            "credits_reset_date": F.coalesce("credits_reset_date", F.col("first_request_at") + CREDIT_PERIOD),
-            "created_at": F.coalesce("created_at", "first_request_at"),
-        }
+    known = requesters.join(profiles, "user_id", "left").withColumn("is_new", F.isnull("created_at"))
+    return known.withColumns(_defaults(F.col("first_request_at")))
+
+
+def judge_profile_updates(log: DataFrame) -> DataFrame:
+    """Each update with the values it sets and its outcome: no_body, unknown_field, wrong_type or applied.
+
+    Values are wrapped in a struct because null is one of them: a blank string or a JSON null clears the field.
+    """
+    members = json_members("body")
+    outcome = first_that_applies(
+        no_body=F.isnull("body"),
+        unknown_field=F.exists(F.map_keys(members), lambda name: ~name.isin(*PROFILE_FIELDS)),
+        wrong_type=F.exists(F.map_values(members), lambda value: json_string(value).isNull() & ~is_json_null(value)),
+        otherwise="applied",
     )
 
+    def setting(field: str) -> Column:
+        is_set = (F.col("outcome") == "applied") & json_field("body", field).isNotNull()
+        return F.when(is_set, record(value=non_blank(json_string("body", field)))).alias(PROFILE_FIELDS[field])
+
+    updates = logged_requests(log, "update_profile").withColumn("outcome", outcome)
+    return updates.select(*REQUEST_ORDER, "user_id", "outcome", *map(setting, PROFILE_FIELDS))
+
+
+def patched_profiles(profiles: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every stored or `inserted` profile after the updates, with its `applied` and `refused` counts."""
+    applied, columns = F.col("outcome") == "applied", PROFILE_FIELDS.values()
+    patches = updates.groupBy("user_id").agg(
+        *(last_supplied(name).alias(f"new_{name}") for name in columns),
+        F.min(F.when(applied, F.col("ts"))).alias("first_applied_at"),
+        F.count_if(applied).cast("int").alias("applied"),
+        F.count_if(~applied).cast("int").alias("refused"),
+    )
+    merged = profiles.join(patches, "user_id", "full").withColumn("inserted", F.isnull("created_at"))
+    values = {name: F.nvl2(f"new_{name}", f"new_{name}.value", name) for name in columns}
+    patched = merged.where("NOT inserted OR applied > 0").withColumns(values | _defaults(F.col("first_applied_at")))
+    return patched.select(*profiles.columns, "inserted", "applied", "refused").fillna(0, ["applied", "refused"])
+
 
 def rolled_profiles(profiles: DataFrame, as_of: datetime) -> DataFrame:
     """Profiles with every period that ended before `as_of` begun anew; adds was_reset and credits_remaining."""
@@ -35,3 +72,13 @@ def rolled_profiles(profiles: DataFrame, as_of: datetime) -> DataFrame:
     )
     remaining = CREDIT_LIMIT - F.col("message_credits_used").cast("bigint")
     return rolled.withColumn("credits_remaining", F.greatest(remaining, F.lit(0)))
+
+
+def _defaults(since: Column) -> dict[str, Column]:
+    """The required columns of a profile, filled in for one that is created at the given time."""
+    return {
+        "tier": F.coalesce("tier", F.lit(DEFAULT_TIER)),
+        "message_credits_used": F.zeroifnull("message_credits_used"),
+        "credits_reset_date": F.coalesce("credits_reset_date", since + CREDIT_PERIOD),
+        "created_at": F.coalesce("created_at", since),
+    }

@@ -132,19 +132,20 @@ def patched_workflows(workflows: DataFrame, updates: DataFrame) -> DataFrame:
 
 def judge_share_requests(log: DataFrame, workflows: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each request with its cleaned `emails` and its outcome: denied, withdrawn, builtin, self_share or shared."""
+    withdraws, named = F.col("action") == "unshare_workflow", F.array(json_string("body", "shared_with_email"))
     requests = logged_requests(log, "share_workflow", "unshare_workflow", target="workflow_id").select(
         "request_id",
         "ts",
         "action",
         "user_id",
         "workflow_id",
-        clean_emails(json_strings("body", "emails")).alias("emails"),
+        clean_emails(F.when(withdraws, named).otherwise(json_strings("body", "emails"))).alias("emails"),
         is_json_true("body", "allow_edit").alias("allow_edit"),
     )
     placed = requests.join(workflows.selectExpr("workflow_id", "user_id AS owner", "is_system"), "workflow_id", "left")
     outcome = first_that_applies(
         denied=F.expr("NOT owner <=> user_id"),
-        withdrawn=F.expr("action = 'unshare_workflow'"),
+        withdrawn=withdraws,
         builtin=F.col("is_system"),
         self_share=F.col("self_share"),
         otherwise="shared",

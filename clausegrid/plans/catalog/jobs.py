@@ -32,6 +32,8 @@ def load_catalog(spark: SparkSession, input_dir: str, output_dir: str | None = N
     loaded = dict(zip(tables, run_together(spark, *(partial(decode, table) for table in tables))))
     refused = union_all(rows.select("table_name", "reason", "line").dropna() for rows in loaded.values())
     valid = {table: rows.where(F.isnull("reason")) for table, rows in loaded.items()}
+    if schemas.VERSIONS in valid and job.has(schemas.VERSION_NAMES):
+        valid[schemas.VERSION_NAMES] = job.read(schemas.VERSION_NAMES).limit(0)
     job.commit(replace={**valid, schemas.QUARANTINE: refused})
     return union_all(dumps.load_report(rows, table) for table, rows in loaded.items())
 
@@ -58,36 +60,42 @@ def snapshot_tables(
 def cascade_delete(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Carry out requested deletions across all dependent tables, and list the stored files to purge.
 
-    Reports each row that was deleted or lost a link, and each file. The files themselves are not touched.
+    Reports each row that was deleted or lost a link, and each file. The files themselves are not touched. Where
+    the output location holds a table already, only its deleted keys and unlinked rows are written, if there are any.
     """
     job = Job(spark, "cascade_delete", input_dir, output_dir)
     catalog = {table: job.read(table) for table in deletion.CASCADES}
     requests = materialize(deletion.judge_deletions(job.new_requests, catalog, job.rights))
     doomed = deletion.doomed_things(requests.where("outcome = 'deleted'").select("kind", "id"), catalog)
+    effects = materialize(deletion.deletion_effects(doomed, catalog))
+    touched = set(map(tuple, effects.select("table_name", "effect").distinct().collect()))
+    deleted = [table for table in catalog if (table.name, "deleted") in touched or not job.holds(table)]
+    unlinked = [table for table in catalog if (table.name, "unlinked") in touched]
     job.commit(
-        replace={table: deletion.surviving_rows(doomed, table, rows) for table, rows in catalog.items()},
-        insert={schemas.FILES_TO_PURGE: deletion.files_to_purge(doomed, job.versions)},
+        remove={table: deletion.affected_keys(effects, table, "deleted") for table in deleted},
+        upsert={table: deletion.unlinked_rows(doomed, effects, table, catalog[table]) for table in unlinked},
+        insert={schemas.FILES_TO_PURGE: effects.where("effect = 'purge'").selectExpr("record_id AS storage_path")},
         handled=requests,
     )
-    return deletion.deletion_effects(doomed, catalog)
+    return effects
 
 
 def create_projects(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the requested projects, with trimmed names and cleaned share lists. Reports each request and new id."""
     job = Job(spark, "create_projects", input_dir, output_dir)
-    return _create(job, schemas.PROJECTS, creation.judge_new_projects(job.new_requests, job.profiles))
+    return _create(job, schemas.PROJECTS, creation.judge_new_projects(job.new_changes, job.profiles))
 
 
 def create_folders(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the folders that project members asked for. Reports each request and new id."""
     job = Job(spark, "create_folders", input_dir, output_dir)
-    return _create(job, schemas.FOLDERS, creation.judge_new_folders(job.new_requests, job.folders, job.rights))
+    return _create(job, schemas.FOLDERS, creation.judge_new_folders(job.new_changes, job.folders, job.rights))
 
 
 def create_workflows(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the templates that users wrote. Reports each request and new id."""
     job = Job(spark, "create_workflows", input_dir, output_dir)
-    return _create(job, schemas.WORKFLOWS, creation.judge_new_workflows(job.new_requests))
+    return _create(job, schemas.WORKFLOWS, creation.judge_new_workflows(job.new_changes))
 
 
 def _create(job: Job, table: Table, requests: DataFrame) -> DataFrame:
@@ -99,7 +107,7 @@ def _create(job: Job, table: Table, requests: DataFrame) -> DataFrame:
 def rename_folders(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each folder the last name that a member of its project asked for. Reports each request."""
     job = Job(spark, "rename_folders", input_dir, output_dir)
-    renames = materialize(folders.judge_folder_renames(job.new_requests, job.folders, job.rights))
+    renames = materialize(folders.judge_folder_renames(job.new_changes, job.folders, job.rights))
     job.commit(upsert={schemas.FOLDERS: folders.renamed_folders(job.folders, renames)}, handled=renames)
     return renames.select("request_id", "folder_id", "name", "outcome")
 
@@ -137,15 +145,25 @@ def patch_workflows(spark: SparkSession, input_dir: str, output_dir: str | None
 def share_workflows(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add, replace or withdraw template shares by workflow and email. Reports every share and whether it changed."""
     job = Job(spark, "share_workflows", input_dir, output_dir)
-    requests = materialize(workflows.judge_share_requests(job.new_requests, job.workflows, job.profiles))
+    return _merge_shares(job, job.new_requests).where("change <> 'withdrawn'")
+
+
+def unshare_workflows(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Withdraw the template shares that their owners cancelled. Reports every stored share as kept or withdrawn."""
+    job = Job(spark, "unshare_workflows", input_dir, output_dir)
+    stored = workflows.stored_shares(job.workflows).select(*workflows.SHARE_KEY)
+    return stored.join(_merge_shares(job, job.new_changes), stored.columns).select(*stored.columns, "change")
+
+
+def _merge_shares(job: Job, log: DataFrame) -> DataFrame:
+    requests = materialize(workflows.judge_share_requests(log, job.workflows, job.profiles))
     merged = materialize(workflows.merged_shares(job.workflows, requests))
-    shares = merged.where("change <> 'withdrawn'")
     job.commit(
-        replace={schemas.WORKFLOW_SHARES: shares},
+        replace={schemas.WORKFLOW_SHARES: merged.where("change <> 'withdrawn'")},
         upsert={schemas.WORKFLOWS: workflows.reshared_workflows(job.workflows, merged)},
         handled=requests,
     )
-    return shares
+    return merged
 
 
 def hide_workflows(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -165,11 +183,21 @@ def hide_workflows(spark: SparkSession, input_dir: str, output_dir: str | None =
 def ensure_profiles(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every user who has made a request a profile, leaving existing ones as they are."""
     job = Job(spark, "ensure_profiles", input_dir, output_dir)
-    requesters = materialize(profiles.requester_profiles(job.request_log, job.profiles))
+    requesters = materialize(profiles.requester_profiles(union_all([job.request_log, job.change_log]), job.profiles))
     job.commit(insert={schemas.PROFILES: requesters.where("is_new")})
     return requesters.select("user_id", "is_new", "tier", "first_request_at", "credits_reset_date")
 
 
+def patch_profiles(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge valid changes of display name and organisation into the profiles, creating those that are missing."""
+    job = Job(spark, "patch_profiles", input_dir, output_dir)
+    updates = materialize(profiles.judge_profile_updates(job.new_changes))
+    patched = profiles.patched_profiles(job.profiles, updates)
+    job.commit(upsert={schemas.PROFILES: patched.where("applied > 0")}, handled=updates)
+    credits = "tier", "message_credits_used", "credits_reset_date"
+    return patched.select("user_id", "display_name", "organisation", *credits, "inserted", "applied", "refused")
+
+
 def roll_credits(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
