@@ -28,16 +28,10 @@ def block_citations(replies: DataFrame, *keep: str) -> DataFrame:
 
 
 def resolved_citations(turns: DataFrame, labelled: DataFrame) -> DataFrame:
-    """The citations of scoped turns with the document labelled `doc_id`, and as an `annotation` to store.
-
-    An unknown label serves as the filename. The annotation's page is a number or a range "N-M".
-    """
+    """The citations of scoped turns with the document labelled `doc_id`. An unknown label serves as the filename."""
     documents = labelled.selectExpr(*SCOPE, "label AS doc_id", "document_id", "version_id", "filename")
     resolved = block_citations(turns, "stream_id", *SCOPE).join(documents, [*SCOPE, "doc_id"], "left")
-    annotation = """to_json(struct(
-        'citation_data' AS type, ref, doc_id, document_id, version_id, filename,
-        coalesce(CAST(page || '-' || last_page AS variant), CAST(page AS variant)) AS page, quote)) AS annotation"""
-    return resolved.withColumn("filename", F.coalesce("filename", "doc_id")).selectExpr("*", annotation)
+    return resolved.withColumn("filename", F.coalesce("filename", "doc_id"))
 
 
 def citation_pieces(citations: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from clausegrid.functions.citations import before_block
 from clausegrid.functions.ids import stable_id
 from clausegrid.functions.json_values import json_array_text
 from clausegrid.functions.lists import collect_in_order
-from clausegrid.operators.common.hot_groups import with_rank
+from clausegrid.operators.common.hot_groups import with_rank, with_running_max
 from clausegrid.operators.common.keyed import splittable
 from clausegrid.operators.common.parsing import with_computed
 from clausegrid.operators.models.recordings import assembled_streams, stream_heads
@@ -43,19 +43,23 @@ def broken_turns(turns: DataFrame) -> DataFrame:
     )
 
 
-def turn_contents(turns: DataFrame) -> DataFrame:
+def turn_contents(turns: DataFrame, results: DataFrame) -> DataFrame:
     """What each turn says and does: its visible `answer`, `reasoning`, `tool_calls` and stored JSON `content`.
 
     Each tool call begins a new segment. Everything from a segment's citation block onward is hidden, even if the
-    tag spans several blocks of prose.
+    tag spans several blocks of prose. Tool events carry what their `results` say.
     """
     visible = "left(block.prose, visible_chars - block.earlier_chars)"
     stored = f"""transform(blocks, block -> CASE
         WHEN {visible} <> '' THEN to_json(struct('content' AS type, {visible} AS text))
         WHEN block.thought <> '' THEN to_json(struct('reasoning' AS type, block.thought AS text))
         WHEN block.event_type IN {tuple(TOOL_COMPLETIONS.values())}
-        THEN to_json(struct(block.event_type AS type, block.filename AS filename, block.query AS query)) END)"""
-    segments = _segments(_merged_chunks(turns)).withColumn("answer", before_block(F.array_join("blocks.prose", "")))
+        THEN to_json(struct(
+            block.event_type AS type, block.filename AS filename, block.query AS query,
+            block.document_id AS document_id, block.version_id AS version_id,
+            block.version_number AS version_number, block.edits AS annotations)) END)"""
+    blocks = _merged_chunks(turns).join(results, ["stream_id", "seq"], "left")
+    segments = _segments(blocks).withColumn("answer", before_block(F.array_join("blocks.prose", "")))
     segments = with_computed(segments, visible_chars=F.length("answer")).withColumns(
         {"reasoning": F.array_join("blocks.thought", ""), "stored": F.expr(stored)}
     )
@@ -68,25 +72,28 @@ def turn_contents(turns: DataFrame) -> DataFrame:
     )
 
 
-def turn_numbers(turns: DataFrame, messages: DataFrame) -> DataFrame:
-    """(stream_id, turn_number): new turns follow their chat's stored assistant messages, by stream_id."""
+def with_turn_number(added: DataFrame, messages: DataFrame) -> DataFrame:
+    """Add to new assistant messages their `turn_number`, which continues from their chat's stored ones."""
     stored = messages.where("role = 'assistant'").groupBy("chat_id").count()
-    ranked = with_rank(turns.select("chat_id", "stream_id"), "rank", ["chat_id"], ["stream_id"])
-    counted = ranked.join(splittable(stored), "chat_id", "left")
-    return counted.selectExpr("stream_id", "int(coalesce(count, 0)) + rank AS turn_number")
+    counted = added.join(splittable(stored), "chat_id", "left")
+    return counted.withColumn("turn_number", F.expr("int(coalesce(count, 0)) + rank"))
 
 
-def assistant_messages(turns: DataFrame, citations: DataFrame) -> DataFrame:
-    """The turns as message rows, with their contents and with their citations as annotations."""
+def assistant_messages(turns: DataFrame, notes: DataFrame, results: DataFrame) -> DataFrame:
+    """The turns as message rows, with their contents, their notes as annotations, and their `rank` in the chat."""
     in_order = json_array_text(collect_in_order("annotation", "entry_no"))
-    annotations = citations.groupBy("stream_id").agg(in_order.alias("annotations"))
-    message = {
-        "chat_title": F.col("title"),
-        "role": F.lit("assistant"),
-        "created_at": F.expr("greatest(started_at, last_at + INTERVAL 1 MICROSECOND)"),
-    }
-    described = turns.drop("events").join(turn_contents(turns), "stream_id")
-    return described.join(annotations, "stream_id", "left").withColumns(message)
+    annotations = notes.groupBy("stream_id").agg(in_order.alias("annotations"))
+    described = turns.drop("events", "created_at").join(turn_contents(turns, results), "stream_id")
+    dated = described.join(_creation_times(turns), "stream_id").join(annotations, "stream_id", "left")
+    return dated.withColumns({"chat_title": F.col("title"), "role": F.lit("assistant")})
+
+
+def _creation_times(turns: DataFrame) -> DataFrame:
+    """(stream_id, rank, created_at): a turn dates from its start, or just after whatever precedes it in its chat."""
+    earliest = F.expr("greatest(unix_micros(started_at), unix_micros(last_at) + 1) AS earliest")
+    ranked = with_rank(turns.select("chat_id", "stream_id", earliest), "rank", ["chat_id"], ["stream_id"])
+    spaced = with_running_max(ranked, "base", F.expr("earliest - rank"), ["chat_id"], ["stream_id"])
+    return spaced.selectExpr("stream_id", "rank", "timestamp_micros(base + rank) AS created_at")
 
 
 def _merged_chunks(turns: DataFrame) -> DataFrame:
@@ -97,7 +104,7 @@ def _merged_chunks(turns: DataFrame) -> DataFrame:
     )
     stretch = "slice(events, start + 1, coalesce(get(starts, n + 1), size(events)) - start)"
     blocks = f"""inline(transform(starts, (start, n) -> named_struct(
-        'block_no', n,
+        'seq', start,
         'event_type', events[start].event_type,
         'filename', events[start].filename,
         'query', events[start].query,
@@ -108,12 +115,13 @@ def _merged_chunks(turns: DataFrame) -> DataFrame:
 
 def _segments(blocks: DataFrame) -> DataFrame:
     """The `blocks` of each segment in order, each knowing how much of the segment's prose precedes it."""
-    turn = Window.partitionBy("stream_id").orderBy("block_no")
-    segment = Window.partitionBy("stream_id", "segment").orderBy("block_no")
-    block = F.struct("event_type", "prose", "thought", "filename", "query", "earlier_chars")
+    turn = Window.partitionBy("stream_id").orderBy("seq")
+    segment = Window.partitionBy("stream_id", "segment").orderBy("seq")
+    result = "document_id", "version_id", "version_number", "edits"
+    block = F.struct("event_type", "prose", "thought", "filename", "query", *result, "earlier_chars")
     return (
         blocks.withColumn("segment", F.count_if(F.col("event_type") == "tool_call_start").over(turn))
         .withColumn("earlier_chars", F.sum(F.length("prose")).over(segment).cast("int") - F.length("prose"))
         .groupBy("stream_id", "segment")
-        .agg(collect_in_order(block, "block_no").alias("blocks"))
+        .agg(collect_in_order(block, "seq").alias("blocks"))
     )

@@ -31,6 +31,11 @@ Carry out the task below on the document alone. Mark each statement with a numbe
 End with the evidence for those numbers, each quote copied exactly:
 {BLOCK_START}[{{"ref": 1, "doc_id": "doc-0", "page": <number>, "quote": "..."}}]{BLOCK_END}
 """
+_COMBINING_NOTE = """\
+This document was too long for one request and was read in parts. In place of its text you get, in order, what was
+found in each part. Give one answer for the whole document: keep every distinct finding with its evidence, and where
+parts disagree, a part that found a provision outweighs one that did not see it.
+"""
 _COLUMN_INSTRUCTIONS = """\
 A table compares legal documents, one per row. Write the instruction by which the column below is filled in.
 Say what to look for in a document; the answer format is given separately.
@@ -49,14 +54,7 @@ def with_document_text(tasks: DataFrame, task_id: str, documents: DataFrame, ver
 
 def extraction_tasks(positions: DataFrame, documents: DataFrame, versions: DataFrame) -> DataFrame:
     """One row per review and document among the positions: column_indexes, questions, filename and text."""
-    question = F.format_string(
-        '<question index="%d">\nName: %s\nAsk: %s\n%s\n</question>\n',
-        "column_index",
-        or_empty("name"),
-        or_empty("prompt"),
-        _format_guidance(),
-    )
-    asked = collect_in_order(record(index="column_index", question=question), "list_position")
+    asked = collect_in_order(record(index="column_index", question=column_question()), "list_position")
     tasks = positions.groupBy(*GRID_ROW).agg(
         asked["index"].alias("column_indexes"), F.array_join(asked["question"], "").alias("questions")
     )
@@ -76,6 +74,26 @@ def single_requests(tasks: DataFrame) -> DataFrame:
     )
 
 
+def split_requests(tasks: DataFrame) -> DataFrame:
+    """Each extraction task as the requests whose parts, joined in order, are exactly its text; at least one."""
+    part_count = F.greatest(F.ceil(F.length("text") / REQUEST_CHARS), F.lit(1)).cast("int")
+    parts = (
+        tasks.withColumn("part_count", part_count)
+        .withColumn("part_no", F.expr("explode(sequence(0, part_count - 1))"))
+        .withColumn("text", F.expr(f"substring(text, part_no * {REQUEST_CHARS} + 1, {REQUEST_CHARS})"))
+    )
+    return parts.select(
+        *GRID_ROW,
+        "part_no",
+        "part_count",
+        "column_indexes",
+        F.expr(f"part_no * {REQUEST_CHARS}L AS start_offset"),
+        F.length("text").alias("sent_chars"),
+        F.sha2("text", 256).alias("sent_sha256"),
+        extraction_prompt().alias("prompt"),
+    )
+
+
 def in_parts(tasks: DataFrame) -> DataFrame:
     """Split each task's `text` into numbered parts that fit a request and cover all of it. Blank text has none.
 
@@ -83,12 +101,23 @@ def in_parts(tasks: DataFrame) -> DataFrame:
     """
     last_start = F.greatest(F.length("text") - PART_OVERLAP_CHARS - 1, F.lit(0))
     starts = F.when(trim("text") != "", F.sequence(F.lit(0), last_start, F.lit(REQUEST_CHARS - PART_OVERLAP_CHARS)))
-    parts = tasks.select("*", F.posexplode(starts).alias("part_no", "start"))
+    parts = tasks.select("*", F.size(starts).alias("part_count"), F.posexplode(starts).alias("part_no", "start"))
     heading = F.try_element_at(F.regexp_extract_all(F.left("text", "start"), F.lit(r"(## Page \d+\n\n)")), F.lit(-1))
     text = F.concat_ws("", heading, F.expr(f"substring(text, start + 1, {REQUEST_CHARS})"))
     return parts.withColumn("text", text).drop("start")
 
 
+def column_question() -> Column:
+    """How the row's column is asked for."""
+    described = or_empty("name"), or_empty("prompt"), _format_guidance()
+    return F.format_string('<question index="%d">\nName: %s\nAsk: %s\n%s\n</question>\n', "column_index", *described)
+
+
+def combining(prompt: Column) -> Column:
+    """Turn a prompt about a `text` into one whose `text` is the findings from the parts of a document."""
+    return joined(_COMBINING_NOTE, prompt)
+
+
 def extraction_prompt() -> Column:
     """Asks for the row's `questions` about its `filename` and `text`."""
     return joined(_EXTRACTION_INSTRUCTIONS, F.col("questions"), _document())

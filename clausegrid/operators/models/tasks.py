@@ -8,6 +8,7 @@ from clausegrid.functions.json_values import json_string
 from clausegrid.functions.lists import collect_in_order
 from clausegrid.functions.logic import first_that_applies
 from clausegrid.functions.text import joined, non_blank, trim
+from clausegrid.operators.catalog.workflows import mark_workflow_rights
 from clausegrid.operators.chats.citations import block_citations, citation_pieces
 from clausegrid.operators.chats.messages import with_message_text
 from clausegrid.operators.common.keyed import named_by, union_all
@@ -15,6 +16,7 @@ from clausegrid.operators.common.parsing import with_json
 from clausegrid.operators.documents.texts import current_texts
 from clausegrid.operators.evidence import located_quotes
 from clausegrid.operators.models.calls import ModelCalls
+from clausegrid.operators.models.combining import combined_replies
 from clausegrid.operators.models.prompts import column_prompt, in_parts, question_prompt, with_document_text
 from clausegrid.operators.reviews.grid import review_columns
 from clausegrid.operators.reviews.presets import with_presets
@@ -22,7 +24,7 @@ from clausegrid.sources.scratch import materialize
 
 DEFAULT_CORPUS_QUESTIONS = {"summary": "Summarise the document: its parties, its purpose and its main obligations."}
 
-_ANSWER_KEY = ["task_id", "document_id", "part_no"]
+_ANSWER_KEY = ["task_id", "document_id"]
 
 
 def corpus_tasks(documents: DataFrame, task: str, instruction: str) -> DataFrame:
@@ -31,10 +33,10 @@ def corpus_tasks(documents: DataFrame, task: str, instruction: str) -> DataFrame
     return documents.select("document_id").withColumns(described)
 
 
-def message_tasks(messages: DataFrame, workflows: DataFrame, documents: DataFrame) -> DataFrame:
+def message_tasks(messages: DataFrame, workflows: DataFrame, profiles: DataFrame, documents: DataFrame) -> DataFrame:
     """One task per user message and attached document that belongs to the user or to the message's project.
 
-    The instruction is the prompt of the message's workflow, if it has one, followed by the message's text.
+    The instruction is the prompt of the message's workflow, if the user may use that, followed by the message's text.
     """
     asked = with_message_text(messages.where("role = 'user' AND array_size(files) > 0")).selectExpr(
         "message_id",
@@ -47,7 +49,8 @@ def message_tasks(messages: DataFrame, workflows: DataFrame, documents: DataFram
     stored = documents.selectExpr("document_id", "user_id AS owner", "project_id AS home")
     allowed = asked.join(stored, "document_id").where("owner = user_id OR home = project_id")
     templates = workflows.where("type = 'assistant'").select("workflow_id", non_blank("prompt_md").alias("template"))
-    tasks = allowed.join(templates, "workflow_id", "left").select(
+    marked = mark_workflow_rights(allowed, workflows, profiles)
+    tasks = marked.join(templates.withColumn("can_use", F.lit(True)), ["workflow_id", "can_use"], "left").select(
         F.col("message_id").alias("task_id"),
         first_that_applies(template=F.isnotnull("template"), otherwise="question").alias("task"),
         "document_id",
@@ -57,13 +60,15 @@ def message_tasks(messages: DataFrame, workflows: DataFrame, documents: DataFram
 
 
 def answered_tasks(tasks: DataFrame, documents: DataFrame, versions: DataFrame, calls: ModelCalls) -> DataFrame:
-    """The model's answer to each task and part of its document, with every citation checked against the pages.
+    """The model's one answer to each task and document, with every citation checked against the pages.
 
-    A failed call, or a document without text, gives a row with status error.
+    A long text is read in parts, whose answers are then combined. A failed call, or a document without text, gives
+    a row with status error.
     """
     tasks = materialize(tasks)
     parts = in_parts(with_document_text(tasks, "task_id", documents, versions))
-    replies = materialize(calls.with_replies(parts.select(*_ANSWER_KEY, question_prompt().alias("prompt"))))
+    prompts = parts.select(*_ANSWER_KEY, "instruction", "filename", "part_no", question_prompt().alias("prompt"))
+    replies = combined_replies(calls.with_replies(prompts), question_prompt(), calls).select(*_ANSWER_KEY, "reply")
 
     pieces = citation_pieces(block_citations(replies, *_ANSWER_KEY))
     texts = current_texts(named_by(documents, tasks, "document_id"), versions)
@@ -71,8 +76,8 @@ def answered_tasks(tasks: DataFrame, documents: DataFrame, versions: DataFrame,
     located = located_quotes(pieces, texts, ["task_id"], load=tasks)
     evidence = located.groupBy(*_ANSWER_KEY).agg(checked.alias("citations"))
 
-    answers = tasks.join(replies.join(evidence, _ANSWER_KEY, "left"), ["task_id", "document_id"], "left")
-    return answers.fillna(0, ["part_no"]).select(
+    answers = tasks.join(replies.join(evidence, _ANSWER_KEY, "left"), _ANSWER_KEY, "left")
+    return answers.select(
         *_ANSWER_KEY,
         "task",
         first_that_applies(error=F.isnull("reply"), otherwise="done").alias("status"),

@@ -16,11 +16,12 @@ from clausegrid.functions.json_values import is_json_null, json_int, json_string
 from clausegrid.functions.logic import first_that_applies
 from clausegrid.functions.text import trim
 from clausegrid.operators.catalog.rights import Rights
-from clausegrid.operators.common.keyed import first_per_key, last_per_key, with_match
+from clausegrid.operators.common.keyed import last_per_key, with_match
 from clausegrid.operators.common.parsing import with_json
 from clausegrid.operators.common.requests import logged_requests
 from clausegrid.operators.models.calls import ModelCalls
-from clausegrid.operators.models.prompts import extraction_prompt, extraction_tasks, in_parts
+from clausegrid.operators.models.combining import combined_replies
+from clausegrid.operators.models.prompts import column_question, extraction_prompt, extraction_tasks, in_parts
 from clausegrid.operators.models.recordings import (
     assembled_streams,
     latest_attempts,
@@ -29,6 +30,7 @@ from clausegrid.operators.models.recordings import (
     stream_heads,
 )
 from clausegrid.operators.reviews.grid import GRID_COLUMN, GRID_ROW, POSITION, review_columns
+from clausegrid.sources.scratch import materialize_counting
 
 PROSE_SUMMARY_CHARS = 500
 
@@ -40,33 +42,35 @@ def line_answers(lines: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull("column_index")).withColumns(answer).drop("line", "parsed")
 
 
-def recorded_answers(events: DataFrame, documents: DataFrame | None = None) -> DataFrame:
-    """The answers in the last recorded extraction for each review and document. A column's last line wins.
+def recorded_answers(events: DataFrame, positions: DataFrame) -> DataFrame:
+    """The answers in the last recorded extraction for each review and document among the positions.
 
-    With `documents`, only recordings about those are read.
+    A column's last line wins. Recordings about other documents are never assembled.
     """
-    heads = stream_heads(events, "extract")
-    if documents is not None:
-        heads = heads.join(documents.select("document_id"), "document_id", "left_semi")
-    lines = recorded_lines(events, latest_attempts(heads, "document_id"), target="review_id")
+    latest = latest_attempts(_heads_about(events, "extract", positions.select(*GRID_ROW)), "document_id")
+    lines = recorded_lines(events, latest, target="review_id")
     return last_per_key(line_answers(lines), POSITION, ["line_no"]).drop("line_no")
 
 
 def model_answers(positions: DataFrame, documents: DataFrame, versions: DataFrame, calls: ModelCalls) -> DataFrame:
     """Ask a model for the given positions, all columns of a document in one call.
 
-    A long text is sent in several parts, and the first part that finds something answers. A document without
-    text is not sent at all.
+    A long text is sent in parts. A column is answered only if every part answered it, and where several parts found
+    something, a further call combines their findings. A document without text is not sent at all.
     """
     parts = in_parts(extraction_tasks(positions, documents, versions))
-    replies = calls.with_replies(parts.select(*GRID_ROW, "part_no", extraction_prompt().alias("prompt")))
-    answers = line_answers(reply_lines(replies.withColumn("is_closed", F.lit(True)), *GRID_ROW, "part_no"))
-    per_part = last_per_key(answers, [*POSITION, "part_no"], ["line_no"])
-    found_nothing = F.col("summary").isin(NOT_FOUND, NOT_ADDRESSED)
-    best = first_per_key(per_part, POSITION, [found_nothing, "part_no"])
-    # That a document says nothing on a question is known only if all of its parts were read.
-    checked = with_match(best, replies.where(F.isnull("reply")).select(*GRID_ROW).distinct(), "partly_read")
-    return checked.where(~(found_nothing & F.col("partly_read"))).select(*POSITION, *ANSWER_FIELDS)
+    replies = calls.with_replies(parts.select(*GRID_ROW, "part_no", "part_count", extraction_prompt().alias("prompt")))
+    answers, in_long_texts = materialize_counting(_last_answers(replies), F.col("part_count") > 1)
+    whole = answers.where("part_count = 1").select(*POSITION, *ANSWER_FIELDS)
+    if not in_long_texts:
+        return whole
+
+    questions = positions.select(*POSITION, column_question().alias("questions"))
+    findings = _findings(answers.where("part_count > 1")).join(questions, POSITION)
+    findings = findings.join(documents.select("document_id", "filename"), "document_id")
+    combined = combined_replies(findings, extraction_prompt(), calls)
+    decoded = _last_answers(combined.selectExpr(*GRID_ROW, "column_index AS asked", "reply"))
+    return whole.unionByName(decoded.where("column_index = asked").drop("asked"))
 
 
 def merged_answers(positions: DataFrame, answers: DataFrame) -> DataFrame:
@@ -106,12 +110,12 @@ def judge_regenerations(log: DataFrame, reviews: DataFrame, documents: DataFrame
     return checked.select("request_id", *POSITION, outcome.alias("outcome"))
 
 
-def recorded_cell_answers(events: DataFrame) -> DataFrame:
+def recorded_cell_answers(events: DataFrame, positions: DataFrame) -> DataFrame:
     """The answer in each position's last single-cell recording, provided that is complete and not blank.
 
     The reply should be one JSON object, perhaps in a code fence. If it is prose, its opening is the summary.
     """
-    latest = latest_attempts(stream_heads(events, "cell"), "document_id", "column_index")
+    latest = latest_attempts(_heads_about(events, "cell", positions.select(*POSITION)), "document_id", "column_index")
     streams = assembled_streams(events, latest, target="review_id").where(F.col("is_complete") & (trim("reply") != ""))
     parsed = with_json(streams, "parsed", trim(F.regexp_replace("reply", r"(?i)\A`{3}(?:json)?|`{3}\z", "")))
     answer = model_answer("parsed", given_summary("parsed"))
@@ -125,5 +129,26 @@ def regenerated(positions: DataFrame, answers: DataFrame) -> DataFrame:
     return positions.select(*POSITION).join(answers, POSITION, "left").withColumns(_new_cell())
 
 
+def _heads_about(events: DataFrame, channel: str, subjects: DataFrame) -> DataFrame:
+    subjects = subjects.withColumnRenamed("review_id", "target_id").distinct()
+    return stream_heads(events, channel).join(subjects, subjects.columns, "left_semi")
+
+
+def _last_answers(replies: DataFrame) -> DataFrame:
+    """The last answer for each column in each `reply`, with the reply's other columns."""
+    keep = [name for name in replies.columns if name != "reply"]
+    answers = line_answers(reply_lines(replies.withColumn("is_closed", F.lit(True)), *keep))
+    return last_per_key(answers, [*keep, "column_index"], ["line_no"]).drop("line_no")
+
+
+def _findings(answers: DataFrame) -> DataFrame:
+    """For positions that all parts answered, the parts that found something, or else the first, each as a `reply`."""
+    found = ~F.col("summary").isin(NOT_FOUND, NOT_ADDRESSED)
+    tallies = answers.groupBy(*POSITION).agg(F.count("*").alias("answered"), F.bool_or(found).alias("any_found"))
+    fully_read = answers.join(tallies, POSITION).where("answered = part_count")
+    line = F.to_json(F.struct("column_index", *ANSWER_FIELDS)).alias("reply")
+    return fully_read.where(found | F.expr("part_no = 0 AND NOT any_found")).select(*POSITION, "part_no", line)
+
+
 def _new_cell() -> dict[str, Column]:
     return {"status": first_that_applies(done=F.isnotnull("summary"), otherwise="error"), "content": cell_content()}

@@ -5,10 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from clausegrid.functions.lists import size_or_zero
-from clausegrid.operators.chats import citations, context, hydration, scopes, titles, turns
+from clausegrid.operators.chats import annotations, citations, context, hydration, scopes, titles, turns
 from clausegrid.operators.chats.messages import review_chats
 from clausegrid.operators.common.keyed import union_all
-from clausegrid.operators.models import stand_ins, tasks
+from clausegrid.operators.models import tasks
 from clausegrid.operators.models.calls import Model, ModelCalls
 from clausegrid.operators.reviews.grid import grid_columns, grid_rows
 from clausegrid.plans.chats.labels import all_labels, numbers_and_trails
@@ -20,6 +20,7 @@ from clausegrid.sources.schemas import (
     MESSAGES,
     REVIEW_ROWS,
     SCOPE_DOCUMENTS,
+    TOOL_RESULTS,
 )
 from clausegrid.sources.scratch import materialize, run_together
 
@@ -30,18 +31,31 @@ def answer_chats(spark: SparkSession, input_dir: str, output_dir: str | None = N
     Turns that broke off store nothing and are listed in the broken_turns table. Reports the turns it stored.
     """
     job = Job(spark, "answer_chats", input_dir, output_dir)
-    unstored = turns.unstored_turns(job.stream_events, scopes.scoped_chats(job.messages), job.messages)
-    recorded, labelled = run_together(spark, lambda: materialize(unstored), lambda: all_labels(job))
-    complete = recorded.where("is_complete")
-    added = materialize(turns.assistant_messages(complete, citations.resolved_citations(complete, labelled)))
-    job.commit(insert={MESSAGES: added}, replace={BROKEN_TURNS: turns.broken_turns(recorded)})
-
+    added, _ = _store_turns(job)
     report = citations.with_citation_block(added).withColumn("block_entries", size_or_zero("block"))
-    return report.join(turns.turn_numbers(added, job.messages), "stream_id").select(
+    return turns.with_turn_number(report, job.messages).select(
         "stream_id", "chat_id", "turn_number", "answer", "reasoning", "tool_calls", "block_entries"
     )
 
 
+def annotate_turns(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store recorded turns as `answer_chats` does, and report the versions each cited and the edits it proposed."""
+    _, notes = _store_turns(Job(spark, "annotate_turns", input_dir, output_dir))
+    return notes.selectExpr("stream_id", "entry_no AS note_no", *annotations.NOTE_COLUMNS)
+
+
+def _store_turns(job: Job) -> tuple[DataFrame, DataFrame]:
+    """Commit the turns about documents that are not stored yet. Returns their messages and their notes."""
+    unstored = turns.unstored_turns(job.stream_events, scopes.scoped_chats(job.messages), job.messages)
+    recorded, labelled = run_together(job.spark, lambda: materialize(unstored), lambda: all_labels(job))
+    complete = recorded.where("is_complete")
+    results = materialize(annotations.turn_results(complete, job.read_or_empty(TOOL_RESULTS)))
+    notes = materialize(annotations.turn_notes(citations.resolved_citations(complete, labelled), results, job.versions))
+    added = materialize(turns.assistant_messages(complete, notes, results))
+    job.commit(insert={MESSAGES: added}, replace={BROKEN_TURNS: turns.broken_turns(recorded)})
+    return added, notes
+
+
 def answer_review_chats(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each complete recorded reply in a review chat. Reports its citations by column and document name."""
     job = Job(spark, "answer_review_chats", input_dir, output_dir)
@@ -52,7 +66,8 @@ def answer_review_chats(spark: SparkSession, input_dir: str, output_dir: str | N
         lambda: grid_rows(job.reviews, job.cells, job.documents),
     )
     cited = materialize(citations.grid_citations(complete, grid_columns(job.reviews), rows))
-    job.commit(insert={MESSAGES: turns.assistant_messages(complete, cited)})
+    results = annotations.turn_results(complete, job.read_or_empty(TOOL_RESULTS))
+    job.commit(insert={MESSAGES: turns.assistant_messages(complete, cited, results)})
     return cited.drop("annotation")
 
 
@@ -78,7 +93,7 @@ def title_chats(
 def rename_chats(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each chat the last title that its owner asked for. Reports what became of each request."""
     job = Job(spark, "rename_chats", input_dir, output_dir)
-    renames = materialize(titles.judge_chat_renames(job.new_requests, job.messages))
+    renames = materialize(titles.judge_chat_renames(job.new_changes, job.messages))
     chosen = titles.chosen_titles(renames)
     changes = {MESSAGES: titles.retitled_messages(job.messages, chosen), CHOSEN_TITLES: chosen}
     job.commit(upsert=changes, handled=renames)
@@ -113,7 +128,7 @@ def model_answer_documents(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    model: Model = stand_ins.quote_for_task,
+    model: Model,
     corpus_questions: Mapping[str, str] = tasks.DEFAULT_CORPUS_QUESTIONS,
 ) -> DataFrame:
     """Have a model answer questions about documents, and store the answers with their citations checked.
@@ -125,6 +140,6 @@ def model_answer_documents(
     job = Job(spark, "model_answer_documents", input_dir, output_dir)
     ready = job.documents.where("status = 'ready'")
     asked = [tasks.corpus_tasks(ready, name, question) for name, question in corpus_questions.items()]
-    asked.append(tasks.message_tasks(job.messages, job.workflows, ready))
+    asked.append(tasks.message_tasks(job.messages, job.workflows, job.profiles, ready))
     answers = tasks.answered_tasks(union_all(asked), ready, job.versions, ModelCalls(model, job.reply_dir))
     return job.commit(replace={DOCUMENT_ANSWERS: answers}).read(DOCUMENT_ANSWERS)

@@ -14,6 +14,7 @@ from clausegrid.operators.reviews.summaries import row_outcomes
 from clausegrid.plans.reviews.runs import answered_positions
 from clausegrid.sources import schemas
 from clausegrid.sources.job import Job
+from clausegrid.sources.scratch import materialize
 from clausegrid.streaming import replies
 from clausegrid.streaming.cell_states import latest_cell_states
 from clausegrid.streaming.feed import Feed
@@ -23,17 +24,18 @@ from clausegrid.streaming.quotas import DEFAULT_QUOTAS, Quota, quota_windows
 def stream_review(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, model: Model | None = None
 ) -> DataFrame:
-    """Review documents as they arrive, merging answers to their unfinished cells into the cell table."""
+    """Review documents as they are loaded or ingested, merging answers to their unfinished cells into the table."""
 
-    def review(job: Job, documents: DataFrame) -> None:
+    def review(job: Job, arrived: DataFrame) -> None:
+        documents = materialize(job.documents.join(arrived, "document_id", "left_semi"))
         cells = job.cells.join(documents.select("document_id"), "document_id", "left_semi")
         rows = grid.readable_rows(job.reviews, cells, documents, job.rights)
         unfinished = grid.positions_of(rows, job.reviews, grid.live_cells(cells)).where("NOT finished")
-        answered = answered_positions(job, unfinished, model, only=documents)
+        answered = answered_positions(job, unfinished, model)
         job.commit(upsert={schemas.CELLS: answered}, insert={schemas.REVIEWED_ARRIVALS: row_outcomes(answered)})
 
     feed = Feed(spark, "stream_review", input_dir, output_dir)
-    feed.for_each_batch(feed.source(schemas.DOCUMENTS), review)
+    feed.for_each_batch(feed.arriving_keys(schemas.DOCUMENTS), review)
     return feed.written(schemas.REVIEWED_ARRIVALS)
 
 

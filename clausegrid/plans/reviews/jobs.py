@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clausegrid.functions.answers import ANSWER_FIELDS
 from clausegrid.operators.common.keyed import changed_rows
-from clausegrid.operators.models import stand_ins
 from clausegrid.operators.models.calls import Model, ModelCalls
 from clausegrid.operators.models.tasks import written_column_prompts
-from clausegrid.operators.reviews import flags, generation, setup, sheets
+from clausegrid.operators.reviews import flags, generation, patches, setup, sheets
 from clausegrid.operators.reviews.grid import POSITION, review_columns
 from clausegrid.operators.reviews.rules import DEFAULT_RULES, Rule, rule_answers, rule_cells, rule_review_row
 from clausegrid.plans.reviews.runs import answered_positions, run_positions
@@ -49,6 +48,15 @@ def reconcile_reviews(spark: SparkSession, input_dir: str, output_dir: str | Non
     return changes.select(*POSITION, "change", "status")
 
 
+def patch_reviews(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge readers' changes of title and project, and owners' changes of the share list, into the reviews."""
+    job = Job(spark, "patch_reviews", input_dir, output_dir)
+    requests = materialize(patches.judge_review_patches(job.new_changes, job.reviews, job.rights))
+    patched = patches.patched_reviews(job.reviews, requests)
+    job.commit(upsert={REVIEWS: patched.where("applied > 0")}, handled=requests)
+    return patched.select("review_id", "title", "project_id", "shared_with", "updated_at", "applied", "refused")
+
+
 def clear_cells(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reset the answers about chosen documents to pending, so that the next run recomputes them."""
     job = Job(spark, "clear_cells", input_dir, output_dir)
@@ -73,7 +81,7 @@ def generate_reviews(
 
 
 def model_extract_cells(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, model: Model = stand_ins.quote_for_columns
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, model: Model
 ) -> DataFrame:
     """Answer all unfinished cells by calling a model on each document's whole text. Reports the new cells.
 
@@ -90,7 +98,7 @@ def regenerate_cells(
     requests = materialize(generation.judge_regenerations(job.new_requests, job.reviews, job.documents, job.rights))
     positions = requests.where("outcome = 'accepted'").select(*POSITION).distinct()
     if model is None:
-        answers = generation.recorded_cell_answers(job.stream_events)
+        answers = generation.recorded_cell_answers(job.stream_events, positions)
     else:
         questions = positions.join(review_columns(job.reviews), ["review_id", "column_index"])
         answers = generation.model_answers(questions, job.documents, job.versions, ModelCalls(model, job.run_reply_dir))
@@ -142,7 +150,7 @@ def predict_cell_flags(spark: SparkSession, input_dir: str, output_dir: str | No
 
 
 def model_column_prompts(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, model: Model = stand_ins.restate_column
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, model: Model
 ) -> DataFrame:
     """Have a model write an extraction prompt for every review and template column from its title and format."""
     job = Job(spark, "model_column_prompts", input_dir, output_dir)

@@ -18,12 +18,22 @@ def pending_cells(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def build_extraction_requests(spark: SparkSession, input_dir: str) -> DataFrame:
-    """One model request per review and document, covering all its unfinished columns."""
+    """One model request per review and document, covering all its unfinished columns.
+
+    It holds only as much text as fits one request. `split_extraction_requests` covers all of it.
+    """
     tables = Tables(spark, input_dir)
     unfinished = run_positions(tables).where("NOT finished")
     return prompts.single_requests(prompts.extraction_tasks(unfinished, tables.documents, tables.versions))
 
 
+def split_extraction_requests(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Model requests that together cover the whole text of every document with unfinished columns."""
+    tables = Tables(spark, input_dir)
+    unfinished = run_positions(tables).where("NOT finished")
+    return prompts.split_requests(prompts.extraction_tasks(unfinished, tables.documents, tables.versions))
+
+
 def grid_positions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each review's rows and columns, numbered the way chats and citations address them."""
     tables = Tables(spark, input_dir)

@@ -15,15 +15,13 @@ def run_positions(tables: Tables, *cell_columns: str) -> DataFrame:
     return grid.positions_of(rows, tables.reviews, grid.live_cells(tables.cells, *cell_columns))
 
 
-def answered_positions(job: Job, positions: DataFrame, model: Model | None, only: DataFrame | None = None) -> DataFrame:
-    """The positions as cells, the unfinished ones answered by the model or, without one, by recorded replies.
-
-    If the positions concern `only` some documents, naming them spares reading the recordings of all others.
-    """
+def answered_positions(job: Job, positions: DataFrame, model: Model | None) -> DataFrame:
+    """The positions as cells, the unfinished ones answered by the model or, without one, by recorded replies."""
+    positions = materialize(positions)
+    unfinished = positions.where("NOT finished")
     if model is None:
-        answers = generation.recorded_answers(job.stream_events, only)
+        answers = generation.recorded_answers(job.stream_events, unfinished)
     else:
-        positions = materialize(positions)
         calls = ModelCalls(model, job.run_reply_dir)
-        answers = generation.model_answers(positions.where("NOT finished"), job.documents, job.versions, calls)
+        answers = generation.model_answers(unfinished, job.documents, job.versions, calls)
     return materialize(generation.merged_answers(positions, answers))

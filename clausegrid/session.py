@@ -21,10 +21,17 @@ RUNTIME_DEFAULTS = {
     # One project or review can hold a large share of a table: split it even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# These apply likewise once a streaming job runs. They keep its state on disk rather than on the heap.
+STREAMING_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
-def apply_runtime_defaults(spark: SparkSession) -> None:
-    for setting, value in RUNTIME_DEFAULTS.items():
+def apply_runtime_defaults(spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DEFAULTS) -> None:
+    for setting, value in defaults.items():
         spark.conf.set(setting, spark.conf.get(setting, value))
 
 

@@ -5,10 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from clausegrid.operators.common.keyed import union_all
+from clausegrid.session import STREAMING_DEFAULTS, apply_runtime_defaults
 from clausegrid.sources.filesystem import Folder
 from clausegrid.sources.job import Job, conform
 from clausegrid.sources.schemas import Table
-from clausegrid.sources.scratch import scratch_folder
+from clausegrid.sources.scratch import scratch_folder, scratch_scope
 from clausegrid.sources.tables import Tables
 
 FILES_PER_BATCH_SETTING = "spark.clausegrid.filesPerBatch"
@@ -23,16 +25,23 @@ class Feed:
     """
 
     def __init__(self, spark: SparkSession, name: str, input_dir: str, output_dir: str | None = None):
+        apply_runtime_defaults(spark, STREAMING_DEFAULTS)
         self.spark, self.name = spark, name
         self.input_dir = Folder(spark, input_dir).path
         self.output_dir = Folder(spark, output_dir or scratch_folder(spark)).path
 
     def source(self, table: Table) -> DataFrame:
-        """A table as a stream. Written as a glob, its path may be a folder of files or a single file."""
-        files_per_batch = self.spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH))
-        # By default Spark would skip a file that arrives with a modification time over a week old.
-        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        return reader.schema(table.schema).parquet(f"{self.input_dir}/{{{table.name}.parquet}}")
+        """A log as a stream. Written as a glob, its path may be a folder of files or a single file."""
+        return self._files(table, f"{self.input_dir}/{{{table.name}.parquet}}")
+
+    def arriving_keys(self, table: Table) -> DataFrame:
+        """The keys of a stored table as a stream: those that were loaded, and those that jobs write in either location.
+
+        A key can come again, or from a job that failed to commit, so look each up in the table itself.
+        """
+        locations, layers = dict.fromkeys((self.input_dir, self.output_dir)), f"commits/*/{table.name}.*parquet"
+        written = (self._files(table, f"{location}/{layers}/*.parquet") for location in locations)
+        return union_all([self.source(table), *written]).select(*table.key)
 
     def append(self, rows: DataFrame, table: Table) -> DataFrame:
         """Append the stream's rows to a table, and return all of it."""
@@ -54,13 +63,19 @@ class Feed:
                 # Stateful operators save their state only when the batch is computed.
                 batch.write.format("noop").mode("append").save()
             else:
-                handle(job, batch)
+                with scratch_scope(batch.sparkSession):
+                    handle(job, batch)
 
         self._run(rows.writeStream.outputMode("update").foreachBatch(run_job))
 
     def written(self, table: Table) -> DataFrame:
-        output = Tables(self.spark, self.output_dir)
-        return output.read(table) if output.has(table) else self.spark.createDataFrame([], table.schema)
+        return Tables(self.spark, self.output_dir).read_or_empty(table)
+
+    def _files(self, table: Table, pattern: str) -> DataFrame:
+        files_per_batch = self.spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH))
+        # By default Spark would skip a file that arrives with a modification time over a week old.
+        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        return reader.schema(table.schema).parquet(pattern)
 
     def _run(self, writer: DataStreamWriter) -> None:
         checkpointed = writer.option("checkpointLocation", f"{self.output_dir}/checkpoints/{self.name}")
