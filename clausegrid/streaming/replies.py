@@ -1,5 +1,6 @@
 """Following model replies as they are streamed. Given a table of events, each operator gives its final rows."""
 
+import json
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clausegrid.functions.citations import BLOCK_START
 from clausegrid.functions.lists import collect_in_order
+from clausegrid.functions.text import WHITE_SPACE
 from clausegrid.operators.chats.turns import TEXT_BLOCKS, TOOL_COMPLETIONS
 from clausegrid.operators.reviews.generation import line_answers
 from clausegrid.streaming.sequencing import Event, folded_streams
@@ -43,19 +45,38 @@ def turn_blocks(events: DataFrame, max_delay: timedelta | None = None) -> DataFr
 
 @dataclass
 class WholeLines:
-    """Rejoins chunks into lines. What follows the last newline is a line only when the stream closes."""
+    """Rejoins chunks into lines. What follows the last newline is a line only once the stream is closed.
+
+    Text can follow a closing event. So the last line stays open and is offered again as it grows, until it is a
+    whole JSON object and gives its result. That is decided event by event, so batches do not matter.
+    """
 
     OUTPUT: ClassVar[str] = "line_no int, line string"
 
     lines_done: int = 0
     tail: str = ""
+    is_closed: bool = False
+    lines_settled: int = 0
 
     def feed(self, events: list[Event]) -> Iterable[tuple]:
-        text = self.tail + "".join([event.text for event in events if event.event_type == "content_delta"])
-        closes = any(event.event_type in ("end", "error") for event in events)
-        *lines, self.tail = (text + "\n" * closes).split("\n")
-        first, self.lines_done = self.lines_done, self.lines_done + len(lines)
-        return enumerate(lines, first)
+        offered = {}
+        for event in events:
+            self.is_closed |= event.event_type in ("end", "error")
+            first, *others = event.text.split("\n") if event.event_type == "content_delta" else [""]
+            *lines, self.tail = self.tail + first, *others
+            numbered = enumerate([*lines, self.tail] if self.is_closed else lines, self.lines_done)
+            offered.update(line for line in numbered if line[0] >= self.lines_settled)
+            self.lines_done += len(lines)
+            if self.is_closed and _is_json_object(self.tail):
+                self.lines_settled = self.lines_done + 1
+        return offered.items()
+
+
+def _is_json_object(line: str) -> bool:
+    try:
+        return isinstance(json.loads(line.strip(WHITE_SPACE)), dict)
+    except (ValueError, RecursionError):
+        return False
 
 
 @dataclass
@@ -79,8 +100,8 @@ class VisibleText:
                 self.is_hiding = False
             elif event.event_type == "end":
                 self.is_complete = True
-        if self.is_complete:
-            shown.append(self._flush())
+            if self.is_complete:
+                shown.append(self._flush())
         return [(events[-1].seq, "".join(shown), self.hidden_segments, self.is_complete)]
 
     def _take(self, chunk: str) -> str:

@@ -55,27 +55,30 @@ class _Progress:
 
 
 class _Bucket:
-    """The progress of a few neighbouring streams, of which only those on one channel are followed."""
+    """The progress of a few neighbouring streams on one channel. Of those on others, only the id is remembered."""
 
-    def __init__(self, channel: str, saved: str = "[]", latest_ms: int = 0):
+    def __init__(self, channel: str, saved: str = "[[], []]", latest_ms: int = 0):
         self._channel, self.latest_ms = channel, latest_ms
-        self._streams = defaultdict(_Progress, {key: _Progress(**fields) for key, fields in json.loads(saved)})
-        self._arrived = defaultdict(set)
+        followed, others = json.loads(saved)
+        self._streams = defaultdict(_Progress, {key: _Progress(**fields) for key, fields in followed})
+        self._others, self._arrived = set(others), defaultdict(set)
 
     def receive(self, batch: pd.DataFrame) -> None:
         self.latest_ms = max(self.latest_ms, int(batch["ts_ms"].max()))
         heads = batch[batch["seq"] == 0]
-        for stream_id, head in zip(heads["stream_id"].tolist(), heads["head"]):
-            self._streams[stream_id].head = json.loads(head)
-        followed = batch[~batch["stream_id"].isin(self._other_streams())]
+        for stream_id, head in zip(heads["stream_id"].tolist(), map(json.loads, heads["head"])):
+            if head[0] == self._channel:
+                self._streams[stream_id].head = head
+            else:
+                self._others.add(stream_id)
+                self._streams.pop(stream_id, None)
+                self._arrived.pop(stream_id, None)
+        followed = batch[~batch["stream_id"].isin(self._others)]
         events = zip(*(followed[name].tolist() for name in Event._fields))
         for stream_id, event in zip(followed["stream_id"].tolist(), events):
             self._arrived[stream_id].add(event)
 
     def advance(self, fold_type: type[Fold]) -> Iterator[tuple]:
-        for stream_id in self._other_streams():
-            self._streams[stream_id].waiting = []
-            self._arrived.pop(stream_id, None)
         for stream_id, arrived in self._arrived.items():
             stream = self._streams[stream_id]
             if released := stream.release(arrived):
@@ -84,10 +87,8 @@ class _Bucket:
                 stream.fold = vars(fold)
 
     def saved(self) -> tuple[str, int]:
-        return json.dumps([(stream_id, vars(stream)) for stream_id, stream in self._streams.items()]), self.latest_ms
-
-    def _other_streams(self) -> list[int]:
-        return [key for key, stream in self._streams.items() if stream.head and stream.head[0] != self._channel]
+        followed = [(stream_id, vars(stream)) for stream_id, stream in self._streams.items()]
+        return json.dumps([followed, sorted(self._others)]), self.latest_ms
 
 
 def folded_streams(
