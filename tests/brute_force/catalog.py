@@ -2,8 +2,10 @@
 
 import re
 from collections import Counter
+from copy import copy
+from datetime import timedelta
 
-from tests.brute_force.values import clean_emails, entries, get, present, trim
+from tests.brute_force.values import clean_emails, entries, first, get, present, trim
 
 
 def cascade_delete(world):
@@ -146,3 +148,89 @@ def hide_workflows(world):
         else:
             hidden.pop((request.user_id, request.target_id), None)
     return ((*pair, since) for pair, since in hidden.items())
+
+
+def patch_reviews(world):
+    reviews, counts = {key: copy(review) for key, review in world.reviews.items()}, Counter()
+    for request, body in world.changes("patch_review"):
+        review, project_id = reviews.get(request.target_id), get(body, "project_id")
+        emails = None if get(body, "shared_with", list) is None else clean_emails(entries(body, "shared_with"))
+        accepted = bool(world.route(review, request.user_id)) and project_id in (None, *world.projects)
+        if accepted and emails is not None:
+            accepted = review.user_id == request.user_id and world.own_email(request.user_id) not in emails
+        counts[request.target_id, accepted] += 1
+        if accepted:
+            review.title, review.updated_at = present(get(body, "title"), review.title), request.ts
+            review.shared_with = present(emails, review.shared_with)
+            if project_id is not None or (body or {}).get("project_id", "") is None:
+                review.project_id = project_id
+    for key, r in reviews.items():
+        yield key, r.title, r.project_id, r.shared_with, r.updated_at, counts[key, True], counts[key, False]
+
+
+def patch_profiles(world):
+    fields, counts = ("displayName", "organisation"), Counter()
+    state = {
+        key: [u.display_name, u.organisation, u.tier, u.message_credits_used, u.credits_reset_date, False]
+        for key, u in world.users.items()
+    }
+    for request, body in world.changes("update_profile"):
+        accepted = body is not None and all(k in fields and (v is None or type(v) is str) for k, v in body.items())
+        counts[request.user_id, accepted] += 1
+        if accepted:
+            profile = state.setdefault(request.user_id, [None, None, "Free", 0, request.ts + timedelta(days=30), True])
+            for field, value in body.items():
+                profile[fields.index(field)] = trim(value or "") or None
+    return ((key, *profile, counts[key, True], counts[key, False]) for key, profile in state.items())
+
+
+def _verdict(accepted, **refusals):
+    return first((reason for reason, applies in refusals.items() if applies), accepted)
+
+
+def _name(body, field):
+    return trim(get(body, field) or "") or None
+
+
+def create_projects(world):
+    for request, body in world.changes("create_project"):
+        self_share = world.own_email(request.user_id) in clean_emails(entries(body, "shared_with"))
+        yield request.request_id, _verdict("created", blank=not _name(body, "name"), self_share=self_share)
+
+
+def create_folders(world):
+    for request, body in world.changes("create_folder"):
+        parent_id, denied = get(body, "parent_folder_id"), not world.is_member(request.target_id, request.user_id)
+        no_parent = parent_id and getattr(world.folders.get(parent_id), "project_id", None) != request.target_id
+        yield request.request_id, _verdict("created", blank=not _name(body, "name"), denied=denied, no_parent=no_parent)
+
+
+def create_workflows(world):
+    for request, body in world.changes("create_workflow"):
+        unknown_type = get(body, "type") not in ("assistant", "tabular")
+        yield request.request_id, _verdict("created", blank=not _name(body, "title"), unknown_type=unknown_type)
+
+
+def rename_folders(world):
+    for request, body in world.changes("rename_folder"):
+        folder, name = world.folders.get(request.target_id), _name(body, "name")
+        denied = not (folder and world.is_member(folder.project_id, request.user_id))
+        yield request.request_id, request.target_id, name, _verdict("renamed", blank=not name, denied=denied)
+
+
+def rename_chats(world):
+    for request, body in world.changes("rename_chat"):
+        messages, title = world.document_chats.get(request.target_id), _name(body, "title")
+        denied = not messages or messages[0].user_id != request.user_id
+        yield request.request_id, request.target_id, title, _verdict("renamed", blank=not title, denied=denied)
+
+
+def unshare_workflows(world):
+    withdrawn = {
+        (request.target_id, request.user_id, email)
+        for request, body in world.changes("unshare_workflow")
+        for email in clean_emails([get(body, "shared_with_email")])
+    }
+    for key, workflow in world.workflows.items():
+        for email in {get(share, "shared_with_email") for share in workflow.shares or []} - {None}:
+            yield key, email, "withdrawn" if (key, workflow.user_id, email) in withdrawn else "kept"

@@ -37,18 +37,42 @@ def answer_review_chats(world):
                 yield stream.head.stream_id, entry_no, ref, x, y, *names, get(entry, "quote")
 
 
+def _valid_entries(stream):
+    for entry_no, entry in enumerate(stream.block()):
+        marker = re.fullmatch(r"\[([0-9]+)\]", get(entry, "marker") or "")
+        ref, doc_id = present(get(entry, "ref", int), marker and int(marker[1])), get(entry, "doc_id")
+        quote = present(get(entry, "quote"), get(entry, "text"))
+        if ref is not None and doc_id is not None and quote:
+            yield entry_no, entry, ref, doc_id, quote
+
+
 def answer_citations(world):
     for stream in _complete_turns(world, world.document_chats):
-        for entry_no, entry in enumerate(stream.block()):
-            marker = re.fullmatch(r"\[([0-9]+)\]", get(entry, "marker") or "")
-            ref, doc_id = present(get(entry, "ref", int), marker and int(marker[1])), get(entry, "doc_id")
-            quote = present(get(entry, "quote"), get(entry, "text"))
-            if ref is not None and doc_id is not None and quote:
-                cited = world.chat_labels(stream.head.target_id).get(doc_id)
-                ids = (cited.document_id, cited.current_version_id) if cited else (None, None)
-                filename = cited.filename if cited else doc_id
-                for piece_no, page, text in portions(entry, quote, default_page=1):
-                    yield stream.head.stream_id, entry_no, piece_no, ref, page, text, *ids, filename
+        for entry_no, entry, ref, doc_id, quote in _valid_entries(stream):
+            cited = world.chat_labels(stream.head.target_id).get(doc_id)
+            ids = (cited.document_id, cited.current_version_id) if cited else (None, None)
+            filename = cited.filename if cited else doc_id
+            for piece_no, page, text in portions(entry, quote, default_page=1):
+                yield stream.head.stream_id, entry_no, piece_no, ref, page, text, *ids, filename
+
+
+def annotate_turns(world):
+    results = {(row.stream_id, row.seq): row for row in world.rows("tool_results") if row.version_id is not None}
+    for stream in _complete_turns(world, world.document_chats):
+        edit_events = ((event.stream_id, event.seq) for event in stream.events if event.event_type == "doc_edited")
+        edits, notes = [results[key] for key in edit_events if key in results], []
+        for _, _, ref, doc_id, _ in _valid_entries(stream):
+            cited = world.chat_labels(stream.head.target_id).get(doc_id)
+            made = cited and first(
+                (r for r in edits[::-1] if r.document_id == cited.document_id), world.current(cited.document_id)
+            )
+            version = (made.document_id, made.version_id, made.version_number) if made else (None,) * 3
+            notes.append(("citation_data", ref, None, *version, None, None, None))
+        for made in edits:
+            for entry in filter(None, made.annotations or []):
+                version, texts = (made.version_id, made.version_number), (entry["deleted_text"], entry["inserted_text"])
+                notes.append(("edit_data", None, entry["edit_id"], made.document_id, *version, *texts, "pending"))
+        yield from ((stream.head.stream_id, note_no, *note) for note_no, note in enumerate(notes))
 
 
 def title_chats(world):

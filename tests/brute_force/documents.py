@@ -3,6 +3,9 @@
 import math
 import re
 from hashlib import sha256
+from itertools import pairwise
+
+import numpy as np
 
 from tests.brute_force import values
 from tests.brute_force.values import W, distinct, entries, first, get, present, trim
@@ -88,6 +91,39 @@ def assign_documents(world):
         yield request.request_id, outcome, *copy
 
 
+def copy_renditions(world):
+    replicas = [(request_id, number, False) for request_id, number, *_ in replicate_documents(world)]
+    assigned = [(request_id, 1, True) for request_id, outcome, *_ in assign_documents(world) if outcome == "copied"]
+    for request_id, number, is_assigned in replicas + assigned:
+        version = world.current(world.log[request_id].target_id)
+        path = version and version.pdf_storage_path or None
+        rendition = "none" if path is None else "same_file" if is_assigned and path == version.storage_path else "copy"
+        yield request_id, number, rendition, path
+
+
+def version_words(version):
+    return re.findall(f"[^{values.WHITE}]+", " ".join(values.pages_of(version)))
+
+
+def common_subsequence_length(old, new):
+    codes = {word: code for code, word in enumerate(new)}
+    columns, row = np.array([codes[word] for word in new]), np.zeros(len(new) + 1, int)
+    for word in old:
+        row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (columns == codes.get(word, -1))))
+    return int(row[-1])
+
+
+def compare_versions(world):
+    for document_id in world.documents:
+        for older, newer in pairwise(world.versions_of[document_id]):
+            result = "no_text", None, None, None
+            if values.pages_of(older) and values.pages_of(newer):
+                old, new = version_words(older), version_words(newer)
+                kept = common_subsequence_length(old, new)
+                result = "same" if old == new else "changed", kept, len(old) - kept, len(new) - kept
+            yield newer.version_id, document_id, older.version_id, *result
+
+
 def rename_documents(world):
     filenames = {document_id: document.filename for document_id, document in world.documents.items()}
     for request, body in world.requests("rename_document"):

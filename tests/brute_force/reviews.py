@@ -112,6 +112,14 @@ def build_extraction_requests(world):
             yield review.review_id, document_id, wanted, len(sent), sha256(sent.encode()).hexdigest(), sent != text
 
 
+def split_extraction_requests(world):
+    for review_id, document_id, wanted, *_ in build_extraction_requests(world):
+        text = values.review_text(world.current(document_id))
+        parts = {start: text[start : start + 120000] for start in range(0, len(text) or 1, 120000)}
+        for n, (start, part) in enumerate(parts.items()):
+            yield review_id, document_id, n, len(parts), wanted, start, len(part), sha256(part.encode()).hexdigest()
+
+
 def slice_cells(world):
     def chosen(body, field, lines):
         everything, listed = not get(body, field, list), entries(body, field, int)

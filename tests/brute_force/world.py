@@ -79,6 +79,7 @@ class World:
     cells = _keyed("tabular_cells")
     messages = _keyed("chat_messages")
     log = _keyed("request_log")
+    change_log = _keyed("change_log")
 
     def __init__(self, folder):
         self.folder = folder
@@ -86,10 +87,14 @@ class World:
     def rows(self, name):
         return [SimpleNamespace(**row) for row in pq.read_table(f"{self.folder}/{name}.parquet").to_pylist()]
 
-    def requests(self, *actions):
+    def requests(self, *actions, log="log"):
         """(request, body) of the unbroken requests for the actions, in request order."""
-        chosen = sorted((r for r in self.log.values() if r.action in actions), key=lambda r: (r.ts, r.request_id))
-        return [(r, parse(r.body)) for r in chosen if r.body is None or type(parse(r.body)) is dict]
+        chosen = (request for request in getattr(self, log).values() if request.action in actions)
+        in_order = sorted(chosen, key=lambda request: (request.ts, request.request_id))
+        return [(r, parse(r.body)) for r in in_order if r.body is None or type(parse(r.body)) is dict]
+
+    def changes(self, action):
+        return self.requests(action, log="change_log")
 
     def email(self, user_id):
         user = self.users.get(user_id)

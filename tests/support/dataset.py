@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 from clausegrid.sources import schemas
 
 START = datetime(2026, 1, 1, tzinfo=timezone.utc)
-INPUT_TABLES = (*schemas.STORED_TABLES, schemas.REQUEST_LOG, schemas.STREAM_EVENTS, schemas.HTML_PAGES)
+LOGS = (schemas.REQUEST_LOG, schemas.STREAM_EVENTS, schemas.CHANGE_LOG, schemas.TOOL_RESULTS)
+INPUT_TABLES = (*schemas.STORED_TABLES, *LOGS, schemas.LIST_SEARCHES, schemas.HTML_PAGES)
 
 _DEFAULTS = {
     schemas.PROFILES: {"tier": "free", "message_credits_used": 0, "credits_reset_date": START},
@@ -59,13 +60,17 @@ class Dataset:
         self.add(schemas.VERSIONS, f"{document_id}-v1", document_id=document_id, content=content, **stored)
         return self.add(schemas.DOCUMENTS, document_id, current_version_id=f"{document_id}-v1", **values)
 
-    def request(self, action, target_id=None, body=None, **values):
+    def request(self, action, target_id=None, body=None, log=schemas.REQUEST_LOG, **values):
         """A request that follows all earlier ones. Returns its id."""
         number, text = next(self._numbers), body if body is None or isinstance(body, str) else json.dumps(body)
         values = {"ts": minute(number), **values}
-        self.add(schemas.REQUEST_LOG, number, action=action, target_id=target_id, body=text, **values)
+        self.add(log, number, action=action, target_id=target_id, body=text, **values)
         return number
 
+    def change(self, action, target_id=None, body=None, **values):
+        """The same in the log of catalog changes."""
+        return self.request(action, target_id, body, schemas.CHANGE_LOG, **values)
+
     def stream(self, channel, target_id, *events, **values):
         """A stream of events, each a chunk of prose or a dict of columns. Returns its rows."""
         stream_id = next(self._numbers)

@@ -3,18 +3,17 @@
 All of it, the addresses, chat turns and corruption included, is made up for the tests from a seed.
 """
 
-from clausegrid.sources import schemas
-from tests.support.dataset import Dataset
-from tests.support.odd_logs import add_requests, add_streams
+from tests.support.dataset import LOGS, Dataset
+from tests.support.odd_logs import add_changes, add_list_searches, add_requests, add_streams, add_tool_results
 from tests.support.odd_tables import add_stored_tables
 from tests.support.odd_values import Dice
 
 
 def build_odd_data(folder, seed):
     dice, data = Dice(seed), Dataset(folder)
-    for add in (add_stored_tables, add_requests, add_streams):
+    for add in (add_stored_tables, add_requests, add_streams, add_changes, add_tool_results, add_list_searches):
         add(dice, data)
-    for log in (schemas.REQUEST_LOG, schemas.STREAM_EVENTS):
+    for log in LOGS:
         rows = data.rows[log]
         rows += dice.sample(rows, len(rows) // 10)
         dice.shuffle(rows)

@@ -2,7 +2,7 @@
 
 from clausegrid.sources import schemas
 from tests.support.dataset import minute
-from tests.support.odd_values import FORMATS, TOOLS
+from tests.support.odd_values import EMAILS, FORMATS, TOOLS
 
 # For each action, the kind of its target and how many requests to make.
 ACTIONS = {
@@ -41,6 +41,16 @@ ACTIONS = {
     "edit_document": ("d", 120),
     "generate_docx": ("p", 40),
 }
+CHANGES = {
+    "patch_review": ("r", 400),
+    "update_profile": ("u", 60),
+    "rename_chat": ("c", 40),
+    "create_project": ("p", 20),
+    "create_folder": ("p", 30),
+    "rename_folder": ("f", 30),
+    "create_workflow": ("w", 20),
+    "unshare_workflow": ("w", 40),
+}
 HEADINGS = ("Supply Agreement", "Agreement", "Signatures", "Signature page", "§", " ", "")
 MARKERS = ["", "", "- 1. ", *(f"{m} " for m in "- • (a) i. IV) v. mix. Mr. (a. 3) 1.2. 2.1.3.4.5.6 By: NAME:".split())]
 
@@ -88,6 +98,75 @@ def add_streams(dice, data):
         record("grid", dice.ref("r"), dice.some(lambda: _grid_line(dice), 80))
 
 
+def add_changes(dice, data):
+    for action, (kind, count) in CHANGES.items():
+        for _ in range(count):
+            supplied = {name: value for name, value in _change(dice, action).items() if dice.random() < 0.7}
+            body = dice.mostly(dice.dumped(dice.fields(**supplied)))
+            data.change(action, dice.ref(kind), body, ts=minute(dice.randrange(70)), user_id=dice.ref("u"))
+
+
+def add_tool_results(dice, data):
+    def proposal():
+        return {
+            "edit_id": dice.mostly(dice.ref("e")),
+            "deleted_text": dice.prose(2),
+            "inserted_text": dice.mostly("new"),
+        }
+
+    for _ in range(60):
+        cited = [{"ref": n, "doc_id": f"doc-{n}", "quote": "words"} for n in range(4)]
+        tools = [{"event_type": dice.one("doc_edited", dice.choice(TOOLS))} for _ in range(6)]
+        data.stream(
+            "chat", dice.ref("c"), *tools, f"<CITATIONS>{dice.dumped(cited)}</CITATIONS>", {"event_type": "end"}
+        )
+    for event in data.rows[schemas.STREAM_EVENTS]:
+        if event["event_type"] in TOOLS and dice.random() < 0.9:
+            made = {
+                "version_id": dice.mostly(f"new-{dice.randrange(999)}"),
+                "version_number": dice.mostly(event["seq"]),
+            }
+            about = {
+                "seq": event["seq"],
+                "document_id": dice.mostly(dice.ref("d")),
+                "annotations": dice.holey(proposal),
+            }
+            data.add(schemas.TOOL_RESULTS, event["stream_id"], **made, **about)
+
+
+def add_list_searches(dice, data):
+    for search_id in range(300):
+        data.add(
+            schemas.LIST_SEARCHES,
+            search_id,
+            ts=minute(0),
+            user_id=dice.ref("u"),
+            list_name=dice.one("reviews", "chats", "workflows"),
+            query=dice.one("A", " night ", "%", "", None),
+            tab=dice.one("all", "in-project", "standalone", "builtin", "custom", "hidden", "", None),
+            project_id=dice.one(None, None, "", dice.ref("p")),
+            practice=dice.mostly(None, "", "Tax"),
+            workflow_type=dice.one(None, "", "assistant", "tabular"),
+        )
+
+
+def _change(dice, action):
+    match action:
+        case "patch_review":
+            sharing = dice.one({}, {"shared_with": [*dice.emails()[:2], 7]})
+            return {"title": dice.name(), "project_id": dice.mostly(dice.ref("p")), **sharing}
+        case "update_profile":
+            return {
+                "displayName": dice.name(),
+                "organisation": dice.mostly(" Firm "),
+                **dice.mostly({}, {"tier": None}),
+            }
+        case "unshare_workflow":
+            return {"shared_with_email": dice.choice(EMAILS)}
+    named = {"name": dice.name(), "title": dice.name(), "type": dice.mostly("tabular", "Tabular")}
+    return {**named, "parent_folder_id": dice.ref("f"), "shared_with": dice.emails()}
+
+
 def _body(dice, action, target):
     match action:
         case "upload_version" | "rename_version" | "rename_document":

@@ -2,26 +2,27 @@
 
 import inspect
 from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 from types import SimpleNamespace
 
 from clausegrid.plans.registry import all_plans
 from clausegrid.sources.tables import Tables
 from tests.brute_force.world import World
-
-# These need inputs that the sample tables do not hold, and have tests of their own.
-_SPECIAL = (
-    "create_folders",
-    "create_projects",
-    "create_workflows",
-    "ingest_folder",
-    "load_catalog",
-    "rename_chats",
-    "rename_folders",
-    "snapshot_tables",
-)
-PLANS = {name: plan for name, plan in all_plans().items() if name not in _SPECIAL}
+from tests.support.models import constant_model, quoting_model
+
+# These need a folder besides the sample tables, and have tests of their own.
+_SPECIAL = ("ingest_folder", "load_catalog", "snapshot_tables")
+_MODELS = {
+    "model_answer_documents": constant_model("It says so."),
+    "model_column_prompts": constant_model('{"prompt": "Find it."}'),
+    "model_extract_cells": quoting_model(),
+}
+PLANS = {
+    name: partial(plan, model=_MODELS[name]) if name in _MODELS else plan
+    for name, plan in all_plans().items()
+    if name not in _SPECIAL
+}
 JOBS = [name for name, plan in PLANS.items() if "output_dir" in inspect.signature(plan).parameters]
 
 

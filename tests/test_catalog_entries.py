@@ -6,7 +6,7 @@ The addresses and the damaged requests are made up for the tests.
 import pytest
 
 from clausegrid.plans.catalog import jobs
-from clausegrid.sources.schemas import FOLDERS, PROFILES, PROJECTS, REQUEST_LOG, WORKFLOWS
+from clausegrid.sources.schemas import CHANGE_LOG, FOLDERS, PROFILES, PROJECTS, WORKFLOWS
 from clausegrid.sources.tables import Tables
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.dataset import minute
@@ -17,7 +17,7 @@ def tables_after(spark, data, output):
     """Run a job over a log whose rows all repeat, check its outcomes, and see that a second run does nothing."""
 
     def run(job, outcomes):
-        data.rows[REQUEST_LOG] *= 2
+        data.rows[CHANGE_LOG] *= 2
         assert_same_rows(rows_of(job(spark, data.write(), output), "request_id", "outcome"), outcomes.items())
         assert job(spark, data.path, output).isEmpty()
         return Tables(spark, output)
@@ -31,7 +31,7 @@ def tables_after(spark, data, output):
 
 def test_a_new_project_gets_a_trimmed_name_and_a_clean_share_list(data, tables_after):
     def create(body, **values):
-        return data.request("create_project", None, body, **values)
+        return data.change("create_project", None, body, **values)
 
     guests = [" Bob@example.com", 7, "", None, "bob@example.com"]
     create('{"name": "Cut off')
@@ -51,7 +51,7 @@ def test_a_new_project_gets_a_trimmed_name_and_a_clean_share_list(data, tables_a
 
 def test_members_create_folders_inside_their_own_project(data, tables_after):
     def create(name, parent=None, project="p", **values):
-        return data.request("create_folder", project, {"name": name, "parent_folder_id": parent}, **values)
+        return data.change("create_folder", project, {"name": name, "parent_folder_id": parent}, **values)
 
     data.add(FOLDERS, "foreign", project_id="q")
     outcomes = {
@@ -69,7 +69,7 @@ def test_members_create_folders_inside_their_own_project(data, tables_after):
 
 def test_a_new_template_keeps_its_columns_and_is_never_built_in(data, tables_after):
     def create(**body):
-        return data.request("create_workflow", None, body)
+        return data.change("create_workflow", None, body)
 
     outcomes = {
         create(title=" Leases ", type="tabular", columns_config=[{"index": 3, "name": "Term"}]): "created",
@@ -99,7 +99,7 @@ def test_a_template_keeps_the_last_columns_that_an_editor_supplied(spark, data,
 
 def test_a_folder_takes_the_last_name_that_a_member_gave_it(data, tables_after):
     def rename(name, folder="f", **values):
-        return data.request("rename_folder", folder, {"name": name}, **values)
+        return data.change("rename_folder", folder, {"name": name}, **values)
 
     data.add(FOLDERS, "g", parent_folder_id="f")
     outcomes = {
@@ -115,7 +115,9 @@ def test_a_folder_takes_the_last_name_that_a_member_gave_it(data, tables_after):
 
 def test_the_owners_last_word_decides_whether_a_share_stands(spark, data, output):
     def ask(action, workflow_id, *users, **values):
-        data.request(action, workflow_id, {"emails": [f"{user}@example.com" for user in users]}, **values)
+        for email in (f"{user}@example.com" for user in users):
+            body = {"emails": [email]} if action == "share_workflow" else {"shared_with_email": email}
+            data.request(action, workflow_id, body, **values)
 
     stored = {"shared_with_email": "bob@example.com", "shared_by_user_id": "ann", "allow_edit": True}
     for workflow_id in ("emptied", "mixed"):

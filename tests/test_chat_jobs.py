@@ -5,8 +5,8 @@ import json
 from pyspark.sql import functions as F
 
 from clausegrid.operators.chats.messages import transcripts
-from clausegrid.plans.chats.jobs import rename_chats, title_chats
-from clausegrid.sources.schemas import BROKEN_TURNS, MESSAGES, REQUEST_LOG, SCOPE_DOCUMENTS
+from clausegrid.plans.chats.jobs import annotate_turns, answer_chats, rename_chats, title_chats
+from clausegrid.sources.schemas import BROKEN_TURNS, CHANGE_LOG, MESSAGES, SCOPE_DOCUMENTS, TOOL_RESULTS
 from clausegrid.sources.tables import Tables
 from tests.brute_force.evidence import portions
 from tests.brute_force.values import get, parse
@@ -42,12 +42,58 @@ def test_stored_annotations_are_the_resolved_citations(odd):
             (note["ref"], page, text, note.get("document_id"), note["filename"])
             for message in added
             for note in json.loads(message.annotations or "[]")
+            if note["type"] == "citation_data"
             for _, page, text in portions(note, note["quote"])
         ),
         ((row.ref, row.page, row.quote, row.document_id, row.filename) for row in odd.report("answer_citations")),
     )
 
 
+def test_stored_annotations_are_the_reported_notes_in_order(odd):
+    fields = odd.table("annotate_turns").column_names[2:]
+    reported = grouped(sorted(odd.report("annotate_turns"), key=lambda row: row.note_no), lambda row: row.stream_id)
+    added = added_rows(odd.written("annotate_turns", MESSAGES), odd.world.messages).values()
+    stored = (json.loads(message.annotations) for message in added if message.annotations is not None)
+    assert_same_rows(
+        ([tuple(map(note.get, fields)) for note in notes] for notes in stored),
+        ([tuple(map(vars(row).get, fields)) for row in rows] for rows in reported.values()),
+    )
+
+
+def test_stored_tool_events_carry_the_version_they_made(spark, data, output):
+    # The turn is made up for the test.
+    data.add(MESSAGES)
+    proposal = {"edit_id": "e", "deleted_text": "old", "inserted_text": "new"}
+    for event in data.stream(
+        "chat", "c", *({"event_type": kind} for kind in ("doc_created", "doc_edited", "doc_read", "end"))
+    ):
+        made = {"document_id": "d", "version_id": f"v{event['seq']}", "version_number": event["seq"]}
+        data.add(TOOL_RESULTS, event["stream_id"], seq=event["seq"], annotations=[None, proposal], **made)
+    annotate_turns(spark, data.write(), output)
+    ((content,),) = rows_of(Tables(spark, output).messages.where("role = 'assistant'"), "content")
+    edited = {"document_id": "d", "version_id": "v1", "version_number": 1}
+    assert json.loads(content) == [
+        {"type": "doc_created", "document_id": "d", "version_id": "v0", "version_number": 0},
+        {
+            "type": "doc_edited",
+            **edited,
+            "annotations": [{"type": "edit_data", **proposal, **edited, "status": "pending"}],
+        },
+        {"type": "doc_read"},
+    ]
+
+
+def test_turns_are_stored_in_stream_order_even_if_they_started_in_another(spark, data, output):
+    data.add(MESSAGES)
+    for text, start in (("first", 30), ("second", 10), ("third", 10), ("fourth", 40)):
+        data.stream("chat", "c", text, {"event_type": "end"}, ts=minute(start))
+    answer_chats(spark, data.write(), output)
+    stored = Tables(spark, output).messages.where("role = 'assistant'")
+    times, contents = zip(*sorted(rows_of(stored, "created_at", "content")))
+    assert [json.loads(content)[0]["text"] for content in contents] == ["first", "second", "third", "fourth"]
+    assert (times[0], len(set(times)), times[-1]) == (minute(30), 4, minute(40))
+
+
 def test_turns_that_broke_off_are_listed(odd):
     unfinished = (stream.head for stream in odd.world.streams("chat") if not stream.complete)
     expected = {head.stream_id for head in unfinished if head.target_id in odd.world.document_chats}
@@ -78,16 +124,16 @@ def test_only_the_owner_renames_a_chat_and_the_last_title_wins(spark, data, outp
     for chat_id, review_id in (("c", None), ("c", None), ("other", None), ("grid", "r")):
         data.add(MESSAGES, chat_id=chat_id, review_id=review_id, chat_title="Old")
     expected = {
-        data.request("rename_chat", "c", {"title": "Tied"}, ts=minute(900)): "renamed",
-        data.request("rename_chat", "c", {"title": "\u00a0Last\n"}, ts=minute(900)): "renamed",
-        data.request("rename_chat", "c", {"title": "Earlier"}): "renamed",
-        data.request("rename_chat", "c", {"title": "Mine"}, user_id="bob", ts=minute(901)): "denied",
-        data.request("rename_chat", "c", {"title": "Anyone"}, user_id=None): "denied",
-        **{data.request("rename_chat", chat_id, {"title": "New"}): "denied" for chat_id in ("grid", "gone", None)},
-        **{data.request("rename_chat", "c", body): "blank" for body in ({"title": " "}, {"title": 7}, {}, None)},
+        data.change("rename_chat", "c", {"title": "Tied"}, ts=minute(900)): "renamed",
+        data.change("rename_chat", "c", {"title": "\u00a0Last\n"}, ts=minute(900)): "renamed",
+        data.change("rename_chat", "c", {"title": "Earlier"}): "renamed",
+        data.change("rename_chat", "c", {"title": "Mine"}, user_id="bob", ts=minute(901)): "denied",
+        data.change("rename_chat", "c", {"title": "Anyone"}, user_id=None): "denied",
+        **{data.change("rename_chat", chat_id, {"title": "New"}): "denied" for chat_id in ("grid", "gone", None)},
+        **{data.change("rename_chat", "c", body): "blank" for body in ({"title": " "}, {"title": 7}, {}, None)},
     }
-    data.request("rename_chat", "c", '{"title": "Cut off')
-    data.rows[REQUEST_LOG] *= 2
+    data.change("rename_chat", "c", '{"title": "Cut off')
+    data.rows[CHANGE_LOG] *= 2
     assert_same_rows(rows_of(rename_chats(spark, data.write(), output), "request_id", "outcome"), expected.items())
     assert rename_chats(spark, data.path, output).isEmpty()
     stored = rows_of(Tables(spark, output).messages, "chat_id", "chat_title")
@@ -99,7 +145,7 @@ def test_a_proposed_title_does_not_replace_a_chosen_one(spark, data, output):
     for chat_id in ("c", "other"):
         data.add(MESSAGES, chat_id=chat_id, chat_title="Old")
         data.stream("title", chat_id, "Proposed", {"event_type": "end"})
-    data.request("rename_chat", "c", {"title": "Chosen"})
+    data.change("rename_chat", "c", {"title": "Chosen"})
     rename_chats(spark, data.write(), output)
     titles = rows_of(title_chats(spark, data.path, output), "chat_id", "title", "origin")
     assert titles == [("c", "Chosen", "stored"), ("other", "Proposed", "model")]

@@ -5,12 +5,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from clausegrid.plans.catalog.jobs import snapshot_tables
+from clausegrid.plans.catalog.jobs import cascade_delete, snapshot_tables
+from clausegrid.plans.documents.jobs import rename_documents
 from clausegrid.sources import job as job_module
 from clausegrid.sources.files import safe_path
 from clausegrid.sources.job import Job
-from clausegrid.sources.schemas import FOLDERS, PROJECTS, WORD_RUNS
-from clausegrid.sources.scratch import materialize
+from clausegrid.sources.schemas import FOLDERS, PROJECTS, VERSIONS, WORD_RUNS
+from clausegrid.sources.scratch import materialize, materialize_together, scratch_scope
 from clausegrid.sources.tables import Location, Tables
 from tests.support.compare import rows_of
 
@@ -48,13 +49,57 @@ def test_inserting_leaves_existing_rows_alone_and_added_rows_can_change_later(sp
     assert rows_of(renamed.projects, "name") == [("first",), ("new",), ("renamed",), ("second",)]
 
 
-def test_a_job_in_place_writes_changes_until_there_are_too_many_layers(spark, projects, monkeypatch):
-    monkeypatch.setattr(job_module, "MAX_LAYERS", 3)
-    layers = []
-    for name in ("one", "two", "three"):
-        assert names_in(rename(spark, projects, projects, a=name)) == {"a": name, "b": "second"}
-        layers.append(len(Location(spark, projects).layers(PROJECTS)))
-    assert layers == [2, 3, 1]
+def test_layers_of_changes_are_merged_with_each_other_and_not_with_the_table(spark, projects, monkeypatch):
+    monkeypatch.setattr(job_module, "MAX_CHANGE_LAYERS", 2)
+    expected, layers = {"a": "first", "b": "second"}, []
+    for change in ({"a": "one"}, {"c": "two"}, {"a": "three"}, {"c": "four"}):
+        expected |= change
+        assert names_in(rename(spark, projects, projects, **change)) == expected
+        base, *later = Location(spark, projects).layers(PROJECTS)
+        layers.append(len(later))
+    assert layers == [1, 2, 1, 2] and "commits" not in base
+
+
+def test_a_removed_key_is_gone_until_it_is_inserted_again(spark, projects):
+    row = spark.createDataFrame([("a", "back")], "project_id string, name string")
+    assert names_in(Job(spark, "remove", projects, projects).commit(remove={PROJECTS: row})) == {"b": "second"}
+    assert names_in(Job(spark, "insert", projects, projects).commit(insert={PROJECTS: row})) == {
+        "a": "back",
+        "b": "second",
+    }
+
+
+def test_small_changes_in_place_rewrite_no_stored_file(spark, data):
+    data.add(PROJECTS, "p")
+    for document_id in ("kept", "gone"):
+        data.document(document_id, b"stored", project_id="p")
+    path = data.write()
+    for n in range(20):
+        Job(spark, "insert", path, path).commit(insert={VERSIONS: spark.sql(f"SELECT 'new-{n}' AS version_id")})
+    assert cascade_delete(spark, path, path).isEmpty()
+    assert not list(Path(path).glob("commits/*cascade_delete/document_versions*"))
+    data.request("delete_document", "gone")
+    data.request("rename_document", "kept", {"filename": "Renamed"})
+    for job in (rename_documents, cascade_delete):
+        job(spark, data.write(), path)
+
+    assert spark.read.parquet(f"{path}/commits/*/document_versions*").where("content IS NOT NULL").isEmpty()
+    versions = Tables(spark, path).versions
+    assert versions.count() == 21
+    assert rows_of(versions.where("content IS NOT NULL"), "version_id", "display_name") == [("kept-v1", "Renamed.docx")]
+
+
+def test_files_are_stored_only_after_their_commit_and_the_next_job_finishes_that(spark, data, output, monkeypatch):
+    version = spark.sql("SELECT 'v' AS version_id, 'a.docx' AS storage_path, binary('new') AS content")
+    failing, stored = spark.sql("SELECT string(raise_error('stopped')) AS folder_id"), Path(output, "files", "a.docx")
+    with pytest.raises(PySparkException, match="stopped"):
+        Job(spark, "failing", data.write(), output).commit(upsert={VERSIONS: version, FOLDERS: failing}, files=version)
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(job_module, "write_files", lambda *_: 1 / 0)
+        Job(spark, "interrupted", data.path, output).commit(upsert={VERSIONS: version}, files=version)
+    assert not stored.exists()
+    Job(spark, "next", data.path, output)
+    assert stored.read_bytes() == b"new"
 
 
 def test_a_failed_commit_changes_no_table_and_the_next_one_works(spark, projects, output):
@@ -90,7 +135,7 @@ def test_stored_files_cannot_leave_their_folder(spark, projects, tmp_path):
     output = tmp_path / "with space é"
     keys = ["a/b.pdf", "../up.pdf", "/root.pdf", "a//b.pdf", "x" * 300, "é ?.gz"]
     files = spark.createDataFrame([(key, key.encode()) for key in keys], "storage_path string, content binary")
-    Job(spark, "files", projects, str(output)).commit(files=files)
+    Job(spark, "files", projects, str(output)).commit(files=files.selectExpr("*", "storage_path AS version_id"))
     for key in keys:
         path = (output / "files" / safe_path(key)).resolve()
         assert path.is_relative_to(output / "files")
@@ -101,3 +146,13 @@ def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert Path(file.removeprefix("file://")).is_relative_to(shared.removeprefix("file:"))
+
+
+def test_a_scope_frees_its_own_intermediate_results_and_no_others(spark):
+    tables = [materialize(spark.range(1))]
+    with scratch_scope(spark):
+        tables += materialize_together(spark.range(1), spark.range(2))
+    tables.append(materialize(spark.range(1)))
+    assert [
+        Path(rows.inputFiles()[0].removeprefix("file://")).exists() for rows in tables
+    ] == [True, False, False, True]

@@ -19,6 +19,7 @@ from tests.support.compare import assert_same_rows, rows_of, tuples
 from tests.support.runs import Runs
 
 SPLITTING_PLANS = (
+    "answer_chats",
     "audit_cell_quotes",
     "build_chat_context",
     "filename_families",
@@ -26,11 +27,15 @@ SPLITTING_PLANS = (
     "folder_paths",
     "generate_reviews",
     "grid_positions",
+    "list_project_chats",
+    "patch_reviews",
     "plan_edits",
     "rename_documents",
+    "resource_access",
     "search_directory",
     "search_titles",
     "similar_filenames",
+    "slice_cells",
     "upload_versions",
     "visible_reviews",
 )
@@ -87,6 +92,18 @@ def test_a_hot_group_is_ranked_by_several_tasks(splitting):
     assert max(highest for *_, highest in per_task) == 4000
 
 
+@pytest.mark.parametrize(("left_rows", "right_rows"), [(500, 2000), (100_000, 10)])
+def test_a_key_with_a_million_matches_is_joined_by_several_tasks(spark, left_rows, right_rows):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    left, right = (
+        session.range(rows).selectExpr("id DIV 1000000 AS key", f"id AS of_{rows}") for rows in (left_rows, right_rows)
+    )
+    joined = hot_groups.many_to_many_join(left, right, ["key"])
+    per_task = [count for _, count in rows_of(joined.groupBy(F.spark_partition_id().alias("task")).count())]
+    assert sum(per_task) == 1_000_000 and max(per_task) <= 500_000
+
+
 def test_a_join_back_to_per_key_totals_is_split_at_its_hot_key(spark, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -6,7 +6,6 @@ import pytest
 
 from clausegrid import cli
 from clausegrid.operators.documents.texts import current_texts
-from clausegrid.operators.models import stand_ins
 from clausegrid.operators.reviews.rules import Rule
 from clausegrid.sources.schemas import PROJECTS
 from clausegrid.sources.tables import Tables
@@ -67,8 +66,11 @@ def test_command_line_options_follow_the_functions_signature(tmp_path):
     parse = cli.build_parser().parse_args
     options = parse(["rule_review", "--input-dir", "in", "--rules", str(tmp_path / "rules.json")])
     assert options.rules == [Rule("Q", "p", "red")] and not hasattr(options, "output_dir")
-    options = parse(["generate_reviews", "--input-dir", "in", "--model", f"{stand_ins.__name__}:quote_for_columns"])
-    assert options.model is stand_ins.quote_for_columns
+    options = parse(["generate_reviews", "--input-dir", "in", "--model", "json:dumps"])
+    assert options.model is json.dumps
+    for name in ("model_answer_documents", "model_column_prompts", "model_extract_cells"):
+        with pytest.raises(SystemExit):
+            parse([name, "--input-dir", "in"])
     assert parse(["stream_turn_blocks", "--input-dir", "in", "--max-delay", "90"]).max_delay.total_seconds() == 90
 
 

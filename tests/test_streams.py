@@ -16,6 +16,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 
+from clausegrid.plans.documents.jobs import ingest_uploads
 from clausegrid.plans.feeds import jobs
 from clausegrid.sources import schemas
 from clausegrid.sources.job import Job
@@ -24,8 +25,9 @@ from clausegrid.streaming import replies
 from clausegrid.streaming.cell_states import latest_cell_states
 from clausegrid.streaming.quotas import Quota, quota_windows
 from clausegrid.streaming.sequencing import Event
+from tests.brute_force.values import parse
 from tests.support.compare import assert_same_rows, rows_of, tuples
-from tests.support.dataset import INPUT_TABLES, Dataset, minute
+from tests.support.dataset import INPUT_TABLES, Dataset, column, minute
 from tests.support.runs import PLANS
 
 # Each feed with the table that it reads as a stream.
@@ -80,6 +82,25 @@ def test_a_line_is_written_as_soon_as_it_is_whole_but_not_across_a_gap(spark, da
         assert rows_of(jobs.stream_result_lines(spark, data.write(), output), "column_index") == [(n,) for n in columns]
 
 
+def test_text_after_a_closing_event_continues_its_line(spark, data, output):
+    rows = data.stream("extract", "r", '{"column_', {"event_type": "error"}, 'index":1}\n', END)
+    for arrived, columns in ((rows[:2], []), (rows[2:], [(0, 1)])):
+        data.rows[schemas.STREAM_EVENTS] = arrived
+        assert rows_of(jobs.stream_result_lines(spark, data.write(), output), "line_no", "column_index") == columns
+    assert "RocksDB" in Path(output, "checkpoints/stream_result_lines/offsets/0").read_text()
+
+
+def test_a_document_that_a_job_committed_is_reviewed(spark, data, output):
+    data.add(schemas.REVIEWS, "r", columns_config=[column(0)])
+    data.request("upload_document", filename="a.pdf", content=b"bytes")
+    assert jobs.stream_review(spark, data.write(), output).isEmpty()
+    ((document_id,),) = rows_of(ingest_uploads(spark, data.path, output), "document_id")
+    cell = spark.sql(f"SELECT 'c' AS cell_id, 'r' AS review_id, '{document_id}' AS document_id, 0 AS column_index")
+    Job(spark, "add_cell", data.path, output).commit(insert={schemas.CELLS: cell})
+    data.stream("extract", "r", '{"column_index": 0, "flag": "red"}', END, document_id=document_id)
+    assert rows_of(jobs.stream_review(spark, data.write(), output), "document_id", "red_flags") == [(document_id, 1)]
+
+
 def test_a_batch_that_stopped_after_its_commit_is_not_written_again(spark, data, output, monkeypatch):
     def commit_and_stop(job, commit=Job.commit, **results):
         commit(job, **results)
@@ -142,3 +163,28 @@ def test_chunking_never_matters(reply):
     assert list(fed_one_by_one(replies.WholeLines(), chunks)) == list(enumerate(text.split("\n")))
     shown = "".join(piece for _, piece, *_ in fed_one_by_one(replies.VisibleText(), chunks))
     assert shown == text.partition("<CITATIONS>")[0]
+
+
+@st.composite
+def batched_events(draw):
+    """Chunks with closing events anywhere among them, and the same events cut into batches."""
+    chunks = ['{"column_', 'index":1}', '{"column_index":2}', "\n", " ", "junk", "<CITA", "TIONS>"]
+    kinds = [*(("content_delta", chunk) for chunk in chunks), ("end", ""), ("error", ""), ("tool_call_start", "")]
+    drawn = draw(st.lists(st.sampled_from(kinds), min_size=1))
+    events = [Event(seq, *kind, None, None) for seq, kind in enumerate(drawn)]
+    cuts = sorted({0, len(events), *draw(st.sets(st.integers(0, len(events))))})
+    return events, [events[start:end] for start, end in pairwise(cuts)]
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(batched_events())
+def test_batches_never_matter_wherever_a_stream_closes(drawn):
+    def results(batches):
+        lines, prose = replies.WholeLines(), replies.VisibleText()
+        parsed = [(line_no, parse(line)) for batch in batches for line_no, line in lines.feed(batch)]
+        shown = "".join(piece for batch in batches for _, piece, *_ in prose.feed(batch))
+        return [line for line in parsed if line[1]], shown
+
+    events, batches = drawn
+    rows, shown = results(batches)
+    assert (rows, shown) == results([events]) and len(dict(rows)) == len(rows)
