@@ -10,6 +10,7 @@ The benchmark travels to the documents in blocks of bounded size, so the corpus
 """
 
 import math
+import string
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -24,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from clausegrid.llm.common import batches
 from clausegrid.llm.common.columns import text_of
 from clausegrid.llm.common.frames import KeyedRows, save
-from clausegrid.llm.common.words import Windows, Words
+from clausegrid.llm.common.words import SPACE, Windows, Words, byte_set
 from clausegrid.operators.common.hot_groups import with_running_sum
 from clausegrid.operators.common.parallelism import on_all_cores
 
@@ -35,6 +36,7 @@ _HASH_BITS = 64
 _FILTER_BITS = 22
 # Enough for the longest string that Spark can hold.
 _DOCUMENT_PARTITIONS = 32
+_PUNCTUATION_AS_SPACE = np.where(byte_set(string.punctuation.encode()), SPACE, np.arange(256)).astype(np.uint8)
 
 
 def find_contamination(
@@ -48,8 +50,8 @@ def find_contamination(
     """Mark the documents that hold at least `threshold` of the distinct shingles of an item (item_id, text).
 
     Adds `contaminated`, the sorted distinct `item_ids` found and the highest `containment` among them, else 0.
-    Case is ignored. No match is false, and a true one is missed with a probability of about `miss_rate` at most.
-    The corpus is read once for each `block_bytes` of benchmark text.
+    Case is ignored, and punctuation separates words. No match is false, and a true one is missed with a probability
+    of about `miss_rate` at most. The corpus is read once for each `block_bytes` of benchmark text.
 
     Null and empty texts, and others shorter than a shingle, match nothing on either side. Repeated documents are
     each judged, a repeated item counts once, and null ids are carried along. Containment equal to the threshold
@@ -112,7 +114,11 @@ def signature_bits(document_size: int, item_size: int, threshold: float, miss_ra
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
-    shingles = Windows(Words(pc.utf8_lower(texts)), shingle_words)
+    data, bounds = batches.from_binary(pc.utf8_lower(texts), np.uint8)
+    data = _PUNCTUATION_AS_SPACE.take(data)
+    # Typographic quotes, dashes and spaces, U+2000 to U+203F, are the three bytes that begin like this.
+    data[np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x80))[:, None] + np.arange(3)] = SPACE
+    shingles = Windows(Words(batches.to_binary(data, bounds)), shingle_words)
     for hashes in np.split(shingles.hashes, shingles.bounds[1:])[:-1]:
         hashes.sort()
         yield hashes[batches.run_starts(hashes)]

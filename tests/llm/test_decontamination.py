@@ -1,5 +1,8 @@
 """Containment search against a comparison of every document with every item."""
 
+import re
+import string
+
 import pyarrow as pa
 import pytest
 
@@ -12,7 +15,8 @@ ITEMS = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 
 
 def shingles(text):
-    return set(zip(*(words((text or "").lower())[step:] for step in range(5))))
+    plain = words(re.sub(f"[{re.escape(string.punctuation)}\u2000-\u203f]", " ", (text or "").lower()))
+    return set(zip(*(plain[step:] for step in range(5))))
 
 
 def brute_force(documents, items):
@@ -45,7 +49,7 @@ def test_items_of_every_size_in_documents_of_every_size(spark, block_bytes):
         for filler in (0, 30, 3000):
             for length in (size, on_threshold, on_threshold - 1):
                 passage = " \n".join(words(text)[:length]).upper()
-                documents.append((len(documents), f"{prose(len(documents), filler)} {passage}"))
+                documents.append((len(documents), f"{prose(len(documents), filler)}—“{passage}”?"))
     expected = brute_force(documents, items)
     assert {0.0, 0.8, 1.0} <= {share for _, _, share in expected.values()}
     found = find_contamination(frame(spark, documents), frame(spark, items, ITEMS), block_bytes=block_bytes)
