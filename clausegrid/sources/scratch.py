@@ -41,7 +41,7 @@ def _scratch_root(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     root = context.getLocalProperty(_SCOPE_PROPERTY) or spark.conf.get("spark.checkpoint.dir", None)
     root = root or context.getCheckpointDir()
-    if not root and context.master.partition("[")[0] != "local":
+    if not root and not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     return Folder(spark, root or os.environ.get(LOCAL_SCRATCH_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir"))
 
