@@ -24,6 +24,8 @@ DEFAULT_THRESHOLD = 0.7
 _POSSIBLE_PAIRS = 36 * 36
 _FORMS_PER_TASK = 2_000
 _SMALLEST_CROWD = 200
+# Filing by two tokens takes ten times the rows, which the comparisons it saves repay from about this size.
+_LARGE_PROJECT_FORMS = 15_000
 # Forms with 2^6 or more tokens have too many pairs of them, and are filed under single ones.
 _FIRST_UNPAIRED_BAND = 6
 _BUCKET = ["project_id", "signature"]
@@ -72,7 +74,7 @@ class _FormIndex:
             raise ValueError("The threshold must be above 0 and at most 1.")
         self._top, self._bottom = Fraction(threshold).limit_denominator(10_000).as_integer_ratio()
         forms = materialize(forms.where("length(form) >= 2"))
-        few = max_group_rows(forms.sparkSession, _FORMS_PER_TASK)
+        few = max_group_rows(forms.sparkSession, _LARGE_PROJECT_FORMS)
         large_projects = forms.groupBy("project_id").count().where(f"count > {few}").drop("count")
         self._sets = materialize(_token_sets(with_match(forms, large_projects, "in_large_project")))
         self._smaller = self._filed("a", self._bottom)
