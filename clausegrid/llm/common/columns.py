@@ -7,8 +7,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def text_of(column: str = "text") -> Column:
-    """A column as a string under its own name, with null read as empty."""
-    return F.coalesce(F.col(column).cast("string"), F.lit("")).alias(column)
+    """A column as a string under its own name, with null read as empty and bytes that are no UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit("")).alias(column)
 
 
 def words_of(text: Column) -> Column:

@@ -68,6 +68,7 @@ def sum_values(texts: DataFrame, keys_of: KeysOf, table: DataFrame, max_broadcas
 
     schema = ", ".join(["row long, n_keys long, rare array<long>", *(f"{name} double" for name in names)])
     partial_sums = save(texts.select("row", "text").mapInArrow(sum_frequent, schema))
+    shared.destroy()
     rest = partial_sums.select("row", F.explode("rare").alias("key")).join(table, "key").select("row", *names)
     parts = partial_sums.drop("rare").unionByName(rest, allowMissingColumns=True)
     return parts.groupBy("row").agg(*(F.sum(name).alias(name) for name in ("n_keys", *names)))

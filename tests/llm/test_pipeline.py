@@ -3,6 +3,7 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm import support
@@ -55,6 +56,12 @@ def test_filtering_stages_keep_the_columns_of_odd_rows(spark, input_dir, stage,
     assert kept.dtypes == docs.dtypes and len(results) == survivors
 
 
+def test_bytes_that_are_no_utf8_fail_no_stage(spark, input_dir):
+    # The text is corrupted on purpose for the test.
+    docs = frame(spark, [(1, prose(1, 80))]).withColumn("text", F.expr("text || string(x'20FFC320E2')"))
+    assert [stage(spark, docs, input_dir).isEmpty() for _, stage in corpus_pipeline.STAGES] == [False] * 5
+
+
 def test_the_last_stage_mixes_odd_rows(spark, input_dir):
     docs = support.with_clashing_columns(frame(spark, support.odd_documents()), "block", "words")
     mixed = sum(block["n_words"] for block in records(corpus_pipeline.mix_sources(spark, docs, input_dir)))
