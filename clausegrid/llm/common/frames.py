@@ -1,12 +1,16 @@
 """Saving intermediate tables, telling rows apart and joining on keys that may be hot."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from clausegrid.llm.common.columns import text_of, unused_name
 from clausegrid.session import apply_runtime_defaults
-from clausegrid.sources.scratch import materialize
+from clausegrid.sources.filesystem import Folder
+from clausegrid.sources.scratch import scratch_folder
 
 MAX_HOT_KEYS = 100_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -14,13 +18,25 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def save(rows: DataFrame) -> DataFrame:
     """Write rows to the shared scratch folder and release the shuffle files behind them, which nothing needs again."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    return _write(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def saved_for_now(rows: DataFrame) -> Iterator[DataFrame]:
+    """Save a large table only for as long as the block needs it."""
+    with Folder(rows.sparkSession, scratch_folder(rows.sparkSession)).temporary("table") as folder:
+        yield _write(rows, folder)
+
+
+def _write(rows: DataFrame, folder: str) -> DataFrame:
+    spark = rows.sparkSession
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        rows.write.parquet(f"{folder}/rows")
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def total(rows: DataFrame, value: Column | str) -> int:

@@ -5,34 +5,37 @@ the corpus, and each further level joins two surviving windows into one of twice
 those. The search ends when no candidate survives, or at the wanted length: any longer repeat is made of
 repeated windows of that length.
 
-A window travels as its name, a 64-bit hash, and its place in a chunk of documents. The name of a doubled window
-is made from the names of its halves, so later levels never read text. Windows are shuffled in parcels, one row
-for each chunk and bucket of names, which takes 12 bytes a window. A chunk sends each name once and settles its
-own repeats at home, so a passage that a third of the corpus shares does not crowd its bucket.
+A window travels as its name, a hash, and its place in a chunk of documents. The name of a doubled window is made
+from the names of its halves, so later levels never read text. Windows are shuffled in parcels, one row for each
+chunk and range of names. The range and 48 further bits make up a name, so a window takes ten bytes, and at any
+corpus size it matches another by accident with a chance of about 1e-8. A chunk sends each name to its bucket only
+once and finds its own repeats itself, so a passage that a third of the corpus shares crowds no task.
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from clausegrid.llm.common import batches
 from clausegrid.llm.common.columns import text_of, unused_name, with_fields
-from clausegrid.llm.common.frames import KeyedRows, save, total
+from clausegrid.llm.common.frames import KeyedRows, save, saved_for_now, total
 from clausegrid.llm.common.words import Windows, Words, scramble
 from clausegrid.operators.common.parallelism import on_all_cores, task_count
 
 _CHUNK_BYTES = 8 << 20
 _BUCKET_BYTES = 16 << 20
-_WINDOW = np.dtype([("name", "<u8"), ("place", "<u4")])
-# A chunk is named after its first row. Its home parcel has a negative bucket and lists the chunk's documents.
+_WINDOW = np.dtype([("high", "<u2"), ("low", "<u4"), ("place", "<u4")])
+# A chunk is named after its first row. One of its parcels holds no windows but lists its documents.
 _DOCUMENT = pa.struct([("row", pa.int64()), ("place", pa.int64())])
 _PARCELS = pa.schema(
-    [("chunk", pa.int64()), ("bucket", pa.int64()), ("windows", pa.binary()), ("documents", pa.list_(_DOCUMENT))]
+    {"chunk": "int64", "bucket": "int64", "name_range": "int64", "windows": "binary", "documents": pa.list_(_DOCUMENT)}
 )
 _SPANS = pa.schema(
     [("row", pa.int64()), ("removed_spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))]
@@ -48,7 +51,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, first_length: in
 
     A text with nothing to remove is returned as it is, so null stays null, with no words. Repeated rows are
     copies of each other, and a null id is a document like any other. Texts of any length are read whole, and an
-    empty table gives an empty result. Windows count as equal when their 64-bit hashes are.
+    empty table gives an empty result. Windows count as equal when their names are.
     """
     return with_fields(*_with_cuts(docs, window, first_length))
 
@@ -66,7 +69,7 @@ def _with_cuts(docs: DataFrame, window: int, first_length: int) -> tuple[DataFra
     if min(window, first_length) < 1:
         raise ValueError("Windows must be at least one word long.")
     keyed, name = KeyedRows(docs), unused_name(docs, "_cut")
-    spans = save(_repeated_spans(keyed.select(text_of()), window, min(first_length, window)))
+    spans = _repeated_spans(keyed.select(text_of()), window, min(first_length, window))
     marked = keyed.attach(spans.withColumnRenamed("removed_spans", name)).withColumn(name, F.coalesce(name, F.array()))
     # Marked like this, the function is not run a second time for a filter on its result.
     cut = F.arrow_udf(_cut, "text string, n_words long, n_removed long").asNondeterministic()
@@ -77,23 +80,29 @@ def _with_cuts(docs: DataFrame, window: int, first_length: int) -> tuple[DataFra
 def _repeated_spans(texts: DataFrame, window: int, length: int) -> DataFrame:
     """(row, removed_spans) for the documents that have a repeated window."""
     schema, least_buckets = from_arrow_schema(_PARCELS), 4 * task_count(texts.sparkSession)
-
-    def compare(parcels: DataFrame) -> DataFrame:
-        return save(parcels.groupBy("bucket").applyInArrow(_keep_repeated, schema))
-
-    def double(survivors: DataFrame, step: int, buckets: int) -> DataFrame:
-        return survivors.groupBy("chunk").applyInArrow(lambda parcels: _extend(parcels, step, buckets), schema)
-
     # Prose has about one window for every six bytes.
     buckets = max(least_buckets, total(texts, F.octet_length("text")) // 6 * _WINDOW.itemsize // _BUCKET_BYTES)
     # The order makes a retried task cut the same chunks as its first attempt.
     ordered = on_all_cores(texts).sortWithinPartitions("row")
-    survivors = compare(ordered.mapInArrow(partial(_first_windows, length=length, buckets=buckets), schema))
-    while length < window and (surviving_bytes := total(survivors, F.octet_length("windows"))):
-        step = min(length, window - length)
-        survivors = compare(double(survivors, step, max(least_buckets, surviving_bytes // _BUCKET_BYTES)))
-        length += step
-    return survivors.groupBy("chunk").applyInArrow(lambda parcels: _merge(parcels, window), from_arrow_schema(_SPANS))
+
+    def double(survivors: DataFrame, step: int, buckets: int) -> DataFrame:
+        return survivors.groupBy("chunk").applyInArrow(lambda parcels: _extend(parcels, step, buckets), schema)
+
+    with ExitStack() as last_level:
+
+        def compare(parcels: DataFrame) -> DataFrame:
+            """Save a level's survivors, and then free those of the level before."""
+            repeated = parcels.groupBy("bucket").applyInArrow(_keep_repeated, schema)
+            with last_level.pop_all():
+                return last_level.enter_context(saved_for_now(repeated))
+
+        survivors = compare(ordered.mapInArrow(partial(_first_windows, length=length, buckets=buckets), schema))
+        while length < window and (surviving_bytes := total(survivors, F.octet_length("windows"))):
+            step = min(length, window - length)
+            survivors = compare(double(survivors, step, max(least_buckets, surviving_bytes // _BUCKET_BYTES)))
+            length += step
+        by_chunk = survivors.groupBy("chunk")
+        return save(by_chunk.applyInArrow(lambda parcels: _merge(parcels, window), from_arrow_schema(_SPANS)))
 
 
 def _first_windows(texts: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -108,40 +117,48 @@ def _first_windows(texts: Iterator[pa.RecordBatch], length: int, buckets: int) -
 
 
 def _pack(documents: pa.StructArray, names: np.ndarray, places: np.ndarray, buckets: int) -> pa.Table:
-    """A chunk's parcels: each distinct name for its bucket, and at home the windows repeated within the chunk."""
+    """A chunk's parcels. Each distinct name goes to its bucket.
+
+    Windows that repeat within the chunk survive in any bucket, so each chunk sends them to different ones.
+    """
     chunk, order = documents.field("row")[0].as_py(), np.argsort(names)
-    windows = np.empty(len(names), _WINDOW)
-    windows["name"], windows["place"] = names[order], places[order]
-    sent, settled = windows[batches.run_starts(windows["name"])], windows[batches.in_long_run(windows["name"])]
-    targets = ((sent["name"] >> 32) * np.uint64(buckets) >> 32).astype(np.int64)
-    firsts = np.flatnonzero(batches.run_starts(targets))
-    packed = batches.to_binary(sent, np.append(firsts, len(sent)))
-    away = [np.full(len(firsts), chunk), targets[firsts], packed, pa.nulls(len(firsts))]
-    home = [
-        [chunk],
-        [min(chunk, ~chunk)],
-        [settled.tobytes()],
-        pa.ListArray.from_arrays([0, len(documents)], documents),
-    ]
-    return pa.concat_tables(pa.table(columns, names=_PARCELS.names).cast(_PARCELS) for columns in (away, home))
+    names, windows = names[order], np.empty(len(names), _WINDOW)
+    windows["high"], windows["low"], windows["place"] = names >> 32, names, places[order]
+    name_ranges = ((names >> 32) * np.uint64(buckets) >> 32).astype(np.int64)
+    own_bucket = xxhash.xxh64_intdigest(str(chunk).encode()) % buckets
 
+    def parcels(chosen: np.ndarray, shift: int) -> list:
+        ranges, firsts = name_ranges[chosen], np.flatnonzero(batches.run_starts(name_ranges[chosen]))
+        packed, count = batches.to_binary(windows[chosen], np.append(firsts, len(ranges))), len(firsts)
+        return [np.full(count, chunk), (ranges[firsts] + shift) % buckets, ranges[firsts], packed, pa.nulls(count)]
 
-def _keep_repeated(parcels: pa.Table) -> pa.Table:
-    """Reduce one bucket's parcels to the windows whose name came from several chunks."""
-    if parcels["bucket"][0].as_py() < 0:
-        return parcels
+    distinct, repeated = parcels(batches.run_starts(names), 0), parcels(batches.in_long_run(names), own_bucket)
+    listing = [[chunk], [own_bucket], [0], [b""], pa.ListArray.from_arrays([0, len(documents)], documents)]
+    return pa.concat_tables(pa.table(part, _PARCELS.names).cast(_PARCELS) for part in (distinct, repeated, listing))
+
+
+def _open(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The windows in some parcels, their bounds by parcel, and their names."""
     windows, bounds = batches.from_binary(parcels["windows"], _WINDOW)
-    repeated = batches.is_repeated(np.ascontiguousarray(windows["name"]))
+    name_ranges = np.repeat(scramble(parcels["name_range"].to_numpy().view(np.uint64)), np.diff(bounds))
+    return windows, bounds, name_ranges ^ windows["high"].astype(np.uint64) << 32 ^ windows["low"]
+
+
+def _keep_repeated(parcels: pa.Table) -> pa.Table:
+    """Reduce one bucket's parcels to the windows whose name it holds more than once."""
+    windows, bounds, names = _open(parcels)
+    repeated = batches.is_repeated(names)
     bounds = batches.bounds_of(repeated)[bounds]
     kept = batches.to_binary(windows[repeated], bounds).cast(pa.binary())
-    return parcels.set_column(_PARCELS.get_field_index("windows"), "windows", kept).filter(np.diff(bounds) > 0)
+    needed = (np.diff(bounds) > 0) | parcels["documents"].is_valid().to_numpy()
+    return parcels.set_column(_PARCELS.get_field_index("windows"), "windows", kept).filter(needed)
 
 
 def _unpack(parcels: pa.Table) -> tuple[pa.StructArray, np.ndarray, np.ndarray]:
     """A chunk's documents, and the names and places of its surviving windows in the order of the text."""
-    windows, _ = batches.from_binary(parcels["windows"], _WINDOW)
+    windows, _, names = _open(parcels)
     places, firsts = np.unique(windows["place"], return_index=True)
-    return parcels["documents"].drop_null()[0].values, windows["name"][firsts], places.astype(np.int64)
+    return parcels["documents"].drop_null()[0].values, names[firsts], places.astype(np.int64)
 
 
 def _extend(parcels: pa.Table, step: int, buckets: int) -> pa.Table:
