@@ -47,10 +47,10 @@ def total(rows: DataFrame, value: Column | str) -> int:
 def lookup(rows: DataFrame, table: DataFrame, key: str, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
     """Join rows to a saved table that has each of their keys once and says in `uses` how many rows want it.
 
-    Fewer than `max_hot_keys` keys can each have more than that fraction of all uses. Those are broadcast, and
-    only rows with other keys are shuffled, so no key can crowd a task.
+    Fewer than `max_hot_keys` keys can each have more than that fraction of all uses. Those that repeat are
+    broadcast, and only rows with other keys are shuffled, so no key can crowd a task.
     """
-    hot = table.where(F.col("uses") > total(table, "uses") / max_hot_keys).drop("uses")
+    hot = table.where(F.col("uses") > max(total(table, "uses") / max_hot_keys, 1)).drop("uses")
     others = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
     return rows.join(F.broadcast(hot), key).unionByName(others.join(table.drop("uses"), key))
 
