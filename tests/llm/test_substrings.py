@@ -3,7 +3,9 @@
 import hashlib
 import random
 from collections import Counter
+from importlib import resources
 
+import duckdb
 import pytest
 
 from clausegrid.llm.queries import repeated_passage_report
@@ -38,7 +40,7 @@ def assert_cut_exactly(results, texts, window):
         assert gone or row["text"] == row["before"]
 
 
-def test_report_equals_brute_force(spark, corpus_dir, table):
+def test_report_equals_brute_force_and_its_sql(spark, corpus_dir, table):
     documents = table("documents")
     kept = kept_words([row["text"] for row in documents], 35)
     expected = [
@@ -48,6 +50,10 @@ def test_report_equals_brute_force(spark, corpus_dir, table):
     ]
     assert any(row[2] for row in expected)
     assert sorted(map(tuple, repeated_passage_report(spark, corpus_dir).collect())) == sorted(expected)
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{corpus_dir}/documents.parquet").create_view("documents")
+        statement = resources.files("clausegrid.llm").joinpath("repeated_passage_report.sql").read_text()
+        assert sorted(connection.sql(statement).fetchall()) == sorted(expected)
 
 
 @pytest.mark.parametrize(("window", "first_length"), [(1, 9), (8, 1), (11, 3)])
