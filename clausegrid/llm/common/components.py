@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clausegrid.llm.common.frames import save
@@ -35,8 +35,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shares = max(task_count(edges.sparkSession), edges.count() // _EDGES_PER_SHARE) | 1
     touched = F.array_distinct(F.array(F.pmod("node", F.lit(shares)), F.pmod("parent", F.lit(shares))))
     while True:
-        by_share = edges.select(F.explode(touched).alias("share"), "node", "parent").groupBy("share")
-        trees = by_share.applyInArrow(
+        dealt = _thinned(edges, shares).select(F.explode(touched).alias("share"), "node", "parent")
+        trees = dealt.groupBy("share").applyInArrow(
             lambda share: _rewrite(share, shares), "node long, parent long, root long, own boolean, settled boolean"
         )
         trees = save(trees)
@@ -45,6 +45,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = trees.where("node <> parent")
 
 
+def _thinned(edges: DataFrame, shares: int) -> DataFrame:
+    """Keep one edge from each other share to a parent. Its other children there point to that one instead."""
+    share = F.pmod("node", F.lit(shares))
+    siblings = Window.partitionBy("parent", share).orderBy("node")
+    placed = edges.withColumns({"least": F.first("node").over(siblings), "before": F.lag("node").over(siblings)})
+    is_redirected = (share != F.pmod("parent", F.lit(shares))) & F.isnotnull("before")
+    parent = F.when(is_redirected, F.col("least")).otherwise(F.col("parent"))
+    return placed.where("NOT node <=> before").select("node", parent.alias("parent"))
+
+
 def _rewrite(edges: pa.Table, shares: int) -> pa.Table:
     ends = np.stack([edges["node"].to_numpy(), edges["parent"].to_numpy()])
     nodes, (children, parents) = np.unique(ends, return_inverse=True)
