@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from clausegrid.llm.common.columns import text_of, words_of
 from clausegrid.llm.common.frames import KeyedRows, save, total
 from clausegrid.operators.common.hot_groups import with_rank, with_running_sum
-from clausegrid.operators.common.parallelism import on_all_cores, task_count
+from clausegrid.operators.common.parallelism import on_all_cores, spread_by, task_count
+from clausegrid.operators.common.parsing import with_computed
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -58,7 +59,7 @@ class Mix:
         sources = _with_targets(save(_with_weights(sources, weights)), budget, max_epochs)
         sources = _with_quotas(sources, block_words)
         self._placed = save(_with_offsets(sizes, sources))
-        self._slots = _fill_slots(_draw(sources, shard_blocks, seed), block_words, seed)
+        self._slots = save(_fill_slots(spread_by(_draw(sources, shard_blocks, seed), "shard"), block_words, seed))
 
     def usage(self) -> DataFrame:
         """The documents with `size`, `source_size`, their source's `target` and `taken`, all in words."""
@@ -191,7 +192,8 @@ def _fill_slots(draws: DataFrame, block_words: int, seed: int) -> DataFrame:
     """(shard, position, origin, epoch, block, n_words). A source's short last block ends every epoch."""
     per_epoch, whole_blocks = f"((source_size + {block_words - 1}) DIV {block_words})", f"source_size DIV {block_words}"
     turns = draws.selectExpr("*", f"draw DIV {per_epoch} AS epoch", f"draw % {per_epoch} AS turn")
-    permuted = permute(F.col("turn"), F.expr(whole_blocks), F.xxhash64(F.lit(seed), "origin", "epoch"))
+    turns = with_computed(turns, key=F.xxhash64(F.lit(seed), "origin", "epoch"))
+    permuted = permute(F.col("turn"), F.expr(whole_blocks), F.col("key"))
     placed = turns.withColumn("block", F.when(F.expr(f"turn < {whole_blocks}"), permuted).otherwise(F.col("turn")))
     reading_order = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "origin", "draw"), "origin", "draw")
     words_left = F.expr(f"least(source_size, wanted - epoch * source_size) - turn * {block_words}")
