@@ -55,19 +55,19 @@ def format_conversations(
         for entries in _in_small_lists(conversations):
             yield pa.array([_format(conversation, template, loss_roles) for conversation in entries], _FORMATTED)
 
-    def format_parts(parts: DataFrame, whole: bool) -> DataFrame:
-        grouped = parts.repartition("chat", "part").groupBy("chat", "part")
-        gathered = grouped.agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+    def format_parts(parts: DataFrame) -> DataFrame:
+        key = [name for name in parts.columns if name != "entry"]
+        gathered = parts.repartition(*key).groupBy(*key).agg(F.sort_array(F.collect_list("entry")).alias("entries"))
         formatted = gathered.withColumn("formatted", F.arrow_udf(render, from_arrow_type(_FORMATTED))("entries"))
-        return formatted.select("chat.conv_id", "part", F.lit(whole).alias("whole"), "formatted.*")
+        place = ("part", "false AS whole") if "part" in key else ("0L AS part", "true AS whole")
+        return formatted.selectExpr("chat.conv_id", *place, "formatted.*")
 
     long_chats = save(rows.groupBy("chat").count().where(F.col("count") > max_turns).select("chat"))
-    unsplit = rows.withColumn("part", F.lit(0).cast("long"))
     if long_chats.isEmpty():
-        return format_parts(unsplit, whole=True)
+        return format_parts(rows)
     numbered = with_rank(save(rows.join(long_chats, "chat", "left_semi")), "place", ["chat"], ["entry"])
-    split = format_parts(numbered.withColumn("part", F.expr(f"(place - 1) DIV {max_turns}")), whole=False)
-    return format_parts(unsplit.join(long_chats, "chat", "left_anti"), whole=True).unionByName(split)
+    split = format_parts(numbered.selectExpr("chat", f"(place - 1) DIV {max_turns} AS part", "entry"))
+    return format_parts(rows.join(long_chats, "chat", "left_anti")).unionByName(split)
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
