@@ -17,7 +17,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -90,7 +90,8 @@ def _matches(
 
     def search(block: int) -> DataFrame:
         index = ItemIndex(items.where(F.col("block") == block).toArrow(), shingle_words, threshold, miss_rate)
-        shared = texts.sparkSession.sparkContext.broadcast(index)
+        # Pickled like this, the index brings its code along, as tasks do.
+        shared = texts.sparkSession.sparkContext.broadcast(cloudpickle.dumps(index))
         found = save(texts.mapInArrow(partial(_search, shared=shared), from_arrow_schema(index.result_schema)))
         shared.destroy()
         return found
@@ -181,7 +182,7 @@ class ItemIndex:
 
 
 def _search(texts: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
-    index: ItemIndex = shared.value
+    index: ItemIndex = cloudpickle.loads(shared.value)
     for chunk in batches.chunks(texts):
         found = []
         for row, shingles in zip(chunk["row"].to_pylist(), _shingle_sets(chunk["text"], index.shingle_words)):

@@ -1,5 +1,9 @@
 """The corpus pipeline on planted cases and on odd rows."""
 
+import os
+import subprocess
+import sys
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -71,3 +75,15 @@ def test_the_last_stage_mixes_odd_rows(spark, input_dir):
 def test_empty_table(spark, input_dir):
     frame(spark, []).write.parquet(f"{input_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, input_dir).collect() == []
+
+
+def test_the_command_line_writes_shards_and_workers_need_no_copy_of_the_package(input_dir, tmp_path):
+    pq.write_table(
+        pa.table({"doc_id": [1], "text": [prose(1, 100)], "source": ["web"]}), tmp_path / "documents.parquet"
+    )
+    settings = f"--master local[2] --conf spark.sql.shuffle.partitions=2 --conf spark.checkpoint.dir={tmp_path}/scratch"
+    environment = {**os.environ, "PYTHONPATH": "", "PYSPARK_SUBMIT_ARGS": f"{settings} pyspark-shell"}
+    subprocess.run(
+        [sys.executable, corpus_pipeline.__file__, input_dir, "mix"], cwd=tmp_path, env=environment, check=True
+    )
+    assert sum(pq.read_table(tmp_path / "mix" / "shard=0")["n_words"].to_pylist()) == 150
