@@ -18,9 +18,10 @@ def shareable_resources(projects: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def resource_readers(documents: DataFrame, chats: DataFrame, reviews: DataFrame, rights: Rights) -> DataFrame:
     """Every reader of every document, chat and review, with the first route that gives them access."""
-    unshared = _as_resources("project_id", document=documents, chat=materialize(chats))
-    shared = _as_resources("project_id", "shared_with", review=reviews)
-    return union_all(map(rights.readers, (unshared, shared))).select("kind", "resource_id", "user_id", "route")
+    chats = materialize(chats.select("chat_id", "user_id", "project_id"))
+    unshared = _as_resources("project_id", document=documents, chat=chats)
+    resources = union_all([unshared, _as_resources("project_id", "shared_with", review=reviews)])
+    return rights.readers(resources).select("kind", "resource_id", "user_id", "route")
 
 
 def mark_self_shares(rows: DataFrame, emails: str, profiles: DataFrame) -> DataFrame:

@@ -120,7 +120,7 @@ def many_to_many_join(left: DataFrame, right: DataFrame, key: list[str]) -> Data
     sides are counted first, so pass frames that are saved or cheap.
     """
     spark = left.sparkSession
-    tallies = left.selectExpr(*key, "true AS on_left").union(right.selectExpr(*key, "false")).groupBy(*key)
+    tallies = left.selectExpr(*key, "true AS on_left").union(right.selectExpr(*key, "false")).dropna().groupBy(*key)
     on_left, on_right = F.count_if("on_left"), F.count_if(~F.col("on_left"))
     tasks = F.ceil(on_left / max_group_rows(spark, _MATCHES_PER_TASK) * on_right)
     # Buckets are hashed to tasks, so it takes several for each to come out even.

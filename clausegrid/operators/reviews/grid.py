@@ -37,8 +37,7 @@ def readable_rows(reviews: DataFrame, cells: DataFrame, documents: DataFrame, ri
 def rows_to_run(reviews: DataFrame, cells: DataFrame, documents: DataFrame, rights: Rights) -> DataFrame:
     """The documents that a run covers. A review without any cell takes all documents of its project."""
     unstarted = reviews.join(cells.select("review_id").distinct(), "review_id", "left_anti")
-    unstarted = materialize(unstarted.select("review_id", "project_id").dropna())
-    filed = documents.select("document_id", "project_id")
+    unstarted, filed = unstarted.select("review_id", "project_id"), documents.select("document_id", "project_id")
     whole_projects = many_to_many_join(unstarted, filed, ["project_id"]).select(*GRID_ROW)
     return readable_rows(reviews, cells, documents, rights).unionByName(whole_projects)
 
