@@ -25,8 +25,8 @@ DEFAULT_VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
 SYMBOLS = b"#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-# The larger a chunk, the fewer of its words are distinct and need encoding.
-_CHUNK_BYTES = 4 << 20
+# The larger a chunk, the fewer of its words are distinct and need encoding. It takes 35 times its size in memory.
+_CHUNK_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)

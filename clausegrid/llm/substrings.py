@@ -107,13 +107,22 @@ def _repeated_spans(texts: DataFrame, window: int, length: int) -> DataFrame:
 
 def _first_windows(texts: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
     for chunk in batches.chunks(texts, _CHUNK_BYTES):
-        words = Words(chunk["text"])
+        yield from _pack(*_name_windows(chunk, length), buckets).to_batches()
+
+
+def _name_windows(chunk: pa.RecordBatch, length: int) -> tuple[pa.StructArray, np.ndarray, np.ndarray]:
+    """A chunk's documents, and the names and places of all its windows. The text is read a piece at a time."""
+    names, places, first_places, taken = [], [], [], 0
+    for piece in batches.chunks([chunk]):
+        words = Words(piece["text"])
         windows = Windows(words, length)
+        names.append(windows.hashes)
         # One place is left free after each document, so that no window is extended into the next.
-        places = windows.firsts + batches.owners(windows.bounds)
-        first_places = pa.array(words.bounds[:-1] + np.arange(chunk.num_rows))
-        documents = pa.StructArray.from_arrays([chunk["row"], first_places], fields=list(_DOCUMENT))
-        yield from _pack(documents, windows.hashes, places, buckets).to_batches()
+        places.append((taken + windows.firsts + batches.owners(windows.bounds)).astype(np.uint32))
+        first_places.append(taken + words.bounds[:-1] + np.arange(piece.num_rows))
+        taken += words.bounds[-1] + piece.num_rows
+    documents = pa.StructArray.from_arrays([chunk["row"], np.concatenate(first_places)], fields=list(_DOCUMENT))
+    return documents, np.concatenate(names), np.concatenate(places)
 
 
 def _pack(documents: pa.StructArray, names: np.ndarray, places: np.ndarray, buckets: int) -> pa.Table:
@@ -124,7 +133,7 @@ def _pack(documents: pa.StructArray, names: np.ndarray, places: np.ndarray, buck
     chunk, order = documents.field("row")[0].as_py(), np.argsort(names)
     names, windows = names[order], np.empty(len(names), _WINDOW)
     windows["high"], windows["low"], windows["place"] = names >> 32, names, places[order]
-    name_ranges = ((names >> 32) * np.uint64(buckets) >> 32).astype(np.int64)
+    name_ranges = ((names >> 32) * np.uint64(buckets) >> 32).astype(np.int32)
     own_bucket = xxhash.xxh64_intdigest(str(chunk).encode()) % buckets
 
     def parcels(chosen: np.ndarray, shift: int) -> list:
