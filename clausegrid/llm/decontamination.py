@@ -1,42 +1,46 @@
 """Finding benchmark items inside documents by size-partitioned MinHash containment search.
 
-A short item inside a long document has a tiny Jaccard similarity to it, so no one signature length suits all
-documents. Documents and items are therefore partitioned by size, and each pair of partitions gets the shortest
-signature that still finds a contained item. Signatures use one permutation: the hash range is cut into 2^k equal
-bins, and a set's signature is its least hash in each. A document and an item that agree in any bin are a
-candidate, and candidates are verified on their whole shingle sets.
-
-The benchmark travels to the documents in blocks of bounded size, so the corpus is never shuffled.
+Signatures (see `minhash`) propose pairs of a document and an item, which are verified on their whole shingle sets.
+The corpus is shingled once, however large the benchmark. A small benchmark is broadcast as an index, so the search
+is one scan without a shuffle. The signatures of a large one are joined to those of the documents.
 """
 
-import math
-import string
-from collections.abc import Iterator
-from functools import partial, reduce
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
+from clausegrid.llm import minhash
 from clausegrid.llm.common import batches
-from clausegrid.llm.common.columns import text_of
-from clausegrid.llm.common.frames import KeyedRows, save
-from clausegrid.llm.common.words import SPACE, Windows, Words, byte_set
-from clausegrid.operators.common.hot_groups import with_running_sum
+from clausegrid.llm.common.columns import text_of, unused_name, with_fields
+from clausegrid.llm.common.frames import KeyedRows, save, total
+from clausegrid.operators.common.hot_groups import many_to_many_join
 from clausegrid.operators.common.parallelism import on_all_cores
 
 MISS_RATE = 1e-6
-BLOCK_BYTES = 8 << 20
+MAX_BROADCAST_BYTES = 8 << 20
+
+# The sieve has 2^21 words of 64 bits, which is 16 MiB. A hash picks a word by its high bits and a bit by its low.
+_SIEVE_SHIFT = 64 - 21
+
+
+@dataclass(frozen=True)
+class _Search:
+    shingle_words: int
+    threshold: float
+    miss_rate: float
+
+    def __post_init__(self):
+        if self.shingle_words < 1 or not 0 < self.threshold <= 1:
+            raise ValueError("A shingle needs a word, and the threshold must be above 0 and at most 1.")
 
-_HASH_BITS = 64
-_FILTER_BITS = 22
-# Enough for the longest string that Spark can hold.
-_DOCUMENT_PARTITIONS = 32
-_PUNCTUATION_AS_SPACE = np.where(byte_set(string.punctuation.encode()), SPACE, np.arange(256)).astype(np.uint8)
+    def bits(self) -> np.ndarray:
+        return minhash.bits_by_partitions(self.threshold, self.miss_rate)
 
 
 def find_contamination(
@@ -45,149 +49,126 @@ def find_contamination(
     shingle_words: int = 5,
     threshold: float = 0.8,
     miss_rate: float = MISS_RATE,
-    block_bytes: int = BLOCK_BYTES,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Mark the documents that hold at least `threshold` of the distinct shingles of an item (item_id, text).
 
     Adds `contaminated`, the sorted distinct `item_ids` found and the highest `containment` among them, else 0.
     Case is ignored, and punctuation separates words. No match is false, and a true one is missed with a probability
-    of about `miss_rate` at most. The corpus is read once for each `block_bytes` of benchmark text.
+    of about `miss_rate` at most. A benchmark above `max_broadcast_bytes` is joined instead, with the same result.
 
     Null and empty texts, and others shorter than a shingle, match nothing on either side. Repeated documents are
     each judged, a repeated item counts once, and null ids are carried along. Containment equal to the threshold
     is a match. Texts of any length are read whole. With an empty benchmark all documents are clean.
     """
-    keyed = KeyedRows(docs)
-    matches = _matches(keyed, benchmark, shingle_words, threshold, miss_rate, block_bytes)
-    found = matches.groupBy("row").agg(
-        F.lit(True).alias("contaminated"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
-        F.max("containment").alias("containment"),
-    )
-    clean = {"contaminated": F.lit(False), "item_ids": F.array(), "containment": F.lit(0.0)}
-    return keyed.attach(save(found)).withColumns({name: F.coalesce(name, value) for name, value in clean.items()})
+    marked, name = _with_findings(docs, benchmark, _Search(shingle_words, threshold, miss_rate), max_broadcast_bytes)
+    item_ids = F.sort_array(F.array_distinct(F.coalesce(marked[name]["item_ids"], F.array())))
+    containment = F.zeroifnull(marked[name]["containment"])
+    results = {"contaminated": containment > 0, "item_ids": item_ids, "containment": containment}
+    return marked.withColumns(results).drop(name)
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+    docs: DataFrame,
+    benchmark: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Keep the documents that `find_contamination` calls clean, with their columns unchanged."""
+    marked, name = _with_findings(docs, benchmark, _Search(shingle_words, threshold, MISS_RATE), max_broadcast_bytes)
+    return marked.where(F.zeroifnull(marked[name]["containment"]) == 0).drop(name)
+
+
+def _with_findings(docs: DataFrame, benchmark: DataFrame, search: _Search, max_bytes: int) -> tuple[DataFrame, str]:
+    """The documents with a struct (item_ids, containment), which may be null for clean ones, and its name."""
+    distinct = benchmark.select("item_id", text_of()).distinct()
+    items, name = save(distinct.withColumn("item", F.monotonically_increasing_id())), unused_name(docs, "_found")
+    if total(items, F.octet_length(F.concat_ws(" ", "item_id", "text"))) <= max_bytes:
+        return on_all_cores(docs).withColumn(name, _indexed_findings(items, search)), name
     keyed = KeyedRows(docs)
-    return keyed.without(_matches(keyed, benchmark, shingle_words, threshold, MISS_RATE, BLOCK_BYTES))
+    found = _joined_findings(on_all_cores(keyed.select(text_of())), items, search)
+    return keyed.attach(save(found.select("row", F.struct("item_ids", "containment").alias(name)))), name
 
 
-def _matches(
-    keyed: KeyedRows, benchmark: DataFrame, shingle_words: int, threshold: float, miss_rate: float, block_bytes: int
-) -> DataFrame:
-    """(row, item_ids, containment) for each contaminated document and block of the benchmark."""
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("A shingle needs a word, and the threshold must be above 0 and at most 1.")
-    items = benchmark.select("item_id", text_of(), F.lit(0).alias("all")).distinct()
-    size = F.octet_length("text") + 1
-    items = with_running_sum(items, "end", size, ["all"], ["item_id", "text"])
-    items = save(items.select("item_id", "text", F.floor((F.col("end") - size) / block_bytes).alias("block")))
-    texts = on_all_cores(keyed.select(text_of()))
-
-    def search(block: int) -> DataFrame:
-        index = ItemIndex(items.where(F.col("block") == block).toArrow(), shingle_words, threshold, miss_rate)
-        # Pickled like this, the index brings its code along, as tasks do.
-        shared = texts.sparkSession.sparkContext.broadcast(cloudpickle.dumps(index))
-        found = save(texts.mapInArrow(partial(_search, shared=shared), from_arrow_schema(index.result_schema)))
-        shared.destroy()
-        return found
-
-    last_block = items.agg(F.max("block")).first()[0] or 0
-    return reduce(DataFrame.unionByName, map(search, range(last_block + 1)))
-
-
-def signature_bits(document_size: int, item_size: int, threshold: float, miss_rate: float) -> int:
-    """The least k such that 2^k bins find an item of at least one size in a document of at most another."""
-    shared = math.ceil(threshold * item_size - 1e-9)
-    # Items of a partition are less than twice its lower bound.
-    union = document_size + (1 - threshold) * 2 * item_size
-    for bits in range(1, _HASH_BITS):
-        per_bin = union / 2**bits
-        is_least = -math.expm1(-per_bin) / per_bin
-        if (1 - is_least) ** shared <= miss_rate:
-            return bits
-    return _HASH_BITS
-
-
-def _shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text."""
-    data, bounds = batches.from_binary(pc.utf8_lower(texts), np.uint8)
-    data = _PUNCTUATION_AS_SPACE.take(data)
-    # Typographic quotes, dashes and spaces, U+2000 to U+203F, are the three bytes that begin like this.
-    data[np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x80))[:, None] + np.arange(3)] = SPACE
-    shingles = Windows(Words(batches.to_binary(data, bounds)), shingle_words)
-    for hashes in np.split(shingles.hashes, shingles.bounds[1:])[:-1]:
-        hashes.sort()
-        yield hashes[batches.run_starts(hashes)]
-
-
-def _leads(shingles: np.ndarray) -> np.ndarray:
-    """Each sorted hash XOR the one before. Of 2^k bins, a hash is the least in its own iff a top k bit is set here.
-
-    So this one array stands for the set's signatures of every length.
-    """
-    leads = np.full(len(shingles), 2**_HASH_BITS - 1, np.uint64)
-    leads[1:] = shingles[1:] ^ shingles[:-1]
-    return leads
-
-
-class ItemIndex:
-    """The signatures of one block of items, looked up by hash value."""
-
-    def __init__(self, items: pa.Table, shingle_words: int, threshold: float, miss_rate: float):
-        self.shingle_words, self.threshold = shingle_words, threshold
-        self.ids = items["item_id"].combine_chunks()
-        self.result_schema = pa.schema(
-            {"row": pa.int64(), "item_ids": pa.list_(self.ids.type), "containment": "double"}
-        )
-        sets = list(_shingle_sets(items["text"].combine_chunks(), shingle_words)) or [np.empty(0, np.uint64)]
-        self.shingles, self.sizes = np.concatenate(sets), np.array([len(shingles) for shingles in sets])
-        self.bounds = batches.bounds_of(self.sizes)
-
-        order = np.argsort(self.shingles)
-        self.values, self.items = self.shingles[order], batches.owners(self.bounds)[order]
-        self.leads = np.concatenate([_leads(shingles) for shingles in sets])[order]
-        self.occupied = np.zeros(1 << _FILTER_BITS, bool)
-        self.occupied[self.values >> _HASH_BITS - _FILTER_BITS] = True
-
-        # Partition p holds the sizes from 2^(p - 1) to below 2^p.
-        self.partitions = np.array([size.bit_length() for size in self.sizes.tolist()])
-        least_sizes = [2**partition // 2 for partition in range(self.partitions.max() + 1)]
-        bits = [
-            [signature_bits(2**partition, item_size, threshold, miss_rate) for item_size in least_sizes]
-            for partition in range(_DOCUMENT_PARTITIONS)
-        ]
-        self.bin_widths = np.uint64(1) << (_HASH_BITS - np.array(bits)).astype(np.uint64)
-
-    def candidates(self, shingles: np.ndarray) -> np.ndarray:
-        """The items whose signature agrees with a document's in some bin, at the length their two sizes call for."""
-        probes = np.flatnonzero(self.occupied[shingles >> _HASH_BITS - _FILTER_BITS])
-        firsts, ends = (np.searchsorted(self.values, shingles[probes], side) for side in ("left", "right"))
-        if np.array_equal(firsts, ends):
-            return probes[:0]
-        entries = batches.ranges(firsts, ends - firsts)
-        items, own_leads = self.items[entries], np.repeat(_leads(shingles)[probes], ends - firsts)
-        widths = self.bin_widths[len(shingles).bit_length(), self.partitions[items]]
-        return np.unique(items[(own_leads >= widths) & (self.leads[entries] >= widths)])
-
-    def containment(self, shingles: np.ndarray, items: np.ndarray) -> np.ndarray:
-        """The exact share of each item's shingles that a document holds."""
-        wanted = self.shingles[batches.ranges(self.bounds[items], self.sizes[items])]
-        held = shingles.take(np.searchsorted(shingles, wanted), mode="clip") == wanted
-        return batches.group_sums(held, batches.bounds_of(self.sizes[items])) / self.sizes[items]
-
-
-def _search(texts: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
-    index: ItemIndex = cloudpickle.loads(shared.value)
-    for chunk in batches.chunks(texts):
-        found = []
-        for row, shingles in zip(chunk["row"].to_pylist(), _shingle_sets(chunk["text"], index.shingle_words)):
-            items = index.candidates(shingles)
-            if len(items) and (shares := index.containment(shingles, items)).max() >= index.threshold:
-                item_ids = index.ids.take(items[shares >= index.threshold]).to_pylist()
-                found.append({"row": row, "item_ids": item_ids, "containment": shares.max()})
-        yield pa.RecordBatch.from_pylist(found, index.result_schema)
+def _indexed_findings(items: DataFrame, search: _Search) -> Column:
+    table = items.toArrow()
+    index = minhash.ItemIndex(table["text"].combine_chunks(), search.shingle_words, search.bits())
+    # Pickled like this, the index brings its code along, as tasks do.
+    shared = items.sparkSession.sparkContext.broadcast(cloudpickle.dumps((table["item_id"].combine_chunks(), index)))
+
+    def prepare() -> batches.Measure:
+        return partial(_look_up, *cloudpickle.loads(shared.value), search)
+
+    id_type = items.schema["item_id"].dataType.simpleString()
+    return batches.measure_texts(text_of(), prepare, f"item_ids array<{id_type}>, containment double")
+
+
+def _look_up(ids: pa.Array, index: minhash.ItemIndex, search: _Search, texts: pa.Array) -> dict[str, object]:
+    sets = minhash.shingle_sets(texts, search.shingle_words)
+    items, shares = zip(*(index.contained(shingles, search.threshold) for shingles in sets))
+    places = _as_lists(items)
+    return {"item_ids": pa.ListArray.from_arrays(places.offsets, ids.take(places.values)), "containment": shares}
+
+
+def _joined_findings(texts: DataFrame, items: DataFrame, search: _Search) -> DataFrame:
+    """(row, item_ids, containment) of the contaminated texts."""
+    wanted = _signed(on_all_cores(items), search.shingle_words)
+    sieve = texts.sparkSession.sparkContext.broadcast(_sieve(wanted))
+    held = _signed(texts, search.shingle_words, sieve)
+    sieve.destroy()
+
+    pairs = _candidates(held, wanted, search.bits()).join(wanted.select("item", "item_id", "shingles"), "item")
+    pairs = pairs.join(held.selectExpr("row", "shingles AS held"), "row")
+    verified = pairs.withColumn("containment", F.size(F.array_intersect("held", "shingles")) / F.size("shingles"))
+    matches = verified.where(F.col("containment") >= search.threshold).groupBy("row")
+    # Inside a struct, a null id is collected like any other.
+    item_ids = F.collect_list(F.struct("item_id"))["item_id"]
+    return matches.agg(item_ids.alias("item_ids"), F.max("containment").alias("containment"))
+
+
+def _signed(texts: DataFrame, shingle_words: int, sieve: Broadcast | None = None) -> DataFrame:
+    """Save each text as its `partition` and its `shingles` with their `depths`: all, or those that pass a sieve."""
+
+    def sign(chunk: pa.Array) -> dict[str, object]:
+        partitions, shingles, depths = [], [], []
+        for whole in minhash.shingle_sets(chunk, shingle_words):
+            passing = sieve.value[whole >> _SIEVE_SHIFT] >> (whole & 63) & 1 == 1 if sieve else slice(None)
+            partitions.append(len(whole).bit_length())
+            shingles.append(whole[passing].view(np.int64))
+            depths.append(minhash.depths(whole)[passing])
+        return {"partition": partitions, "shingles": _as_lists(shingles), "depths": _as_lists(depths)}
+
+    fields = "partition byte, shingles array<long>, depths array<byte>"
+    signed = texts.withColumn("text", batches.measure_texts(F.col("text"), lambda: sign, fields))
+    return save(with_fields(signed, "text")).where("size(shingles) > 0")
+
+
+def _sieve(wanted: DataFrame) -> np.ndarray:
+    """A bit set of fixed size that every shingle of an item passes. It spares most others the shuffle."""
+    by_word = wanted.select(F.explode("shingles").alias("hash")).groupBy(F.shiftrightunsigned("hash", _SIEVE_SHIFT))
+    places, words = by_word.agg(F.expr("bit_or(shiftleft(1L, int(hash & 63)))")).toArrow().columns
+    sieve = np.zeros(1 << 64 - _SIEVE_SHIFT, np.int64)
+    sieve[places.to_numpy()] = words.to_numpy()
+    return sieve.view(np.uint64)
+
+
+def _candidates(held: DataFrame, wanted: DataFrame, bits: np.ndarray) -> DataFrame:
+    """The pairs (row, item) whose signatures agree in some bin, at the length that their partitions call for."""
+    largest_document = held.agg(F.max("partition")).first()[0] or 0
+    smallest_item = wanted.agg(F.min("partition")).first()[0] or 0
+
+    def entries(sets: DataFrame, key: str, most_bits: np.ndarray) -> DataFrame:
+        listed = sets.select(key, "partition", F.inline(F.arrays_zip("depths", "shingles")))
+        in_longest_signature = listed.where(F.col("depths") <= F.lit(most_bits)[F.col("partition")])
+        return in_longest_signature.toDF(key, f"{key}_partition", f"{key}_depth", "hash")
+
+    of_documents = entries(held, "row", bits[:, smallest_item:].max(axis=1))
+    of_items = entries(wanted, "item", bits[: largest_document + 1].max(axis=0))
+    bits_for = F.array(*map(F.lit, bits))
+    agree = F.greatest("row_depth", "item_depth") <= bits_for[F.col("row_partition")][F.col("item_partition")]
+    return many_to_many_join(of_documents, of_items, ["hash"]).where(agree).select("row", "item").distinct()
+
+
+def _as_lists(groups: Sequence[np.ndarray]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(batches.bounds_of([len(group) for group in groups]), np.concatenate(groups))

@@ -3,15 +3,20 @@
 import re
 import string
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from clausegrid.llm.decontamination import drop_contaminated, find_contamination, signature_bits
-from clausegrid.llm.queries import contamination_report
+from clausegrid.llm.decontamination import MAX_BROADCAST_BYTES, drop_contaminated, find_contamination
+from clausegrid.llm.minhash import depths, signature_bits
+from clausegrid.llm.queries import contamination_report, read_table
 from tests.llm import support
 from tests.llm.support import frame, prose, records, words
 
 ITEMS = pa.schema({"item_id": pa.int64(), "text": pa.string()})
+broadcast_and_joined = pytest.mark.parametrize("limit", [MAX_BROADCAST_BYTES, -1], ids=["broadcast", "joined"])
 
 
 def shingles(text):
@@ -40,8 +45,8 @@ def test_report_has_full_recall_and_no_false_match(spark, corpus_dir, table):
     assert findings(contamination_report(spark, corpus_dir)) == expected
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 4000])
-def test_items_of_every_size_in_documents_of_every_size(spark, block_bytes):
+@broadcast_and_joined
+def test_items_of_every_size_in_documents_of_every_size(spark, limit):
     items = [(size, prose(f"item {size}", size)) for size in (5, 6, 9, 14, 24, 54, 204, 1004, 1005)]
     documents = []
     for size, text in items:
@@ -52,7 +57,7 @@ def test_items_of_every_size_in_documents_of_every_size(spark, block_bytes):
                 documents.append((len(documents), f"{prose(len(documents), filler)}—“{passage}”?"))
     expected = brute_force(documents, items)
     assert {0.0, 0.8, 1.0} <= {share for _, _, share in expected.values()}
-    found = find_contamination(frame(spark, documents), frame(spark, items, ITEMS), block_bytes=block_bytes)
+    found = find_contamination(frame(spark, documents), frame(spark, items, ITEMS), max_broadcast_bytes=limit)
     assert findings(found) == expected
 
 
@@ -61,20 +66,57 @@ def test_signatures_grow_with_documents_and_shrink_with_items():
     assert signature_bits(2**16, 512, 0.8, 1e-6) < signature_bits(2**16, 8, 0.8, 1e-6)
 
 
-def test_odd_rows(spark):
+@given(st.sets(st.integers(0, 2**64 - 1)), st.integers(1, 64))
+def test_depths_give_the_least_hash_of_every_bin(hashes, bits):
+    least = {value >> 64 - bits: value for value in sorted(hashes, reverse=True)}
+    ordered = np.array(sorted(hashes), np.uint64)
+    assert ordered[depths(ordered) <= bits].tolist() == sorted(least.values())
+
+
+def test_short_signatures_miss_the_same_items_broadcast_or_joined(spark):
+    items = [(number, prose(f"item {number}", 40 + 3 * number)) for number in range(40)]
+    docs = frame(spark, [(number, f"{prose(number, 100 * number)} {text}") for number, text in items])
+    broadcast, joined = (
+        findings(find_contamination(docs, frame(spark, items, ITEMS), miss_rate=0.9, max_broadcast_bytes=limit))
+        for limit in (MAX_BROADCAST_BYTES, -1)
+    )
+    assert broadcast == joined and {found[0] for found in joined.values()} == {True, False}
+
+
+@broadcast_and_joined
+def test_an_opening_that_all_items_and_documents_share(spark, limit):
+    opening = prose("opening", 6)
+    items = [(number, f"{opening} {prose(f'item {number}', 6)}") for number in range(300)]
+    documents = [(n, f"{items[n % 2 * n % 300][1] if n % 3 else opening} {prose(n, 20)}") for n in range(400)]
+    found = find_contamination(frame(spark, documents), frame(spark, items, ITEMS), max_broadcast_bytes=limit)
+    assert findings(found) == brute_force(documents, items)
+
+
+def test_a_small_benchmark_is_searched_in_one_scan(spark, corpus_dir):
+    docs, items = (read_table(spark, corpus_dir, name) for name in ("documents", "benchmark"))
+    for search in (find_contamination, drop_contaminated):
+        plan = search(docs, items)._jdf.queryExecution().sparkPlan().toString()
+        assert (plan.count("FileScan"), plan.count("ArrowEvalPython"), plan.count("Join")) == (1, 1, 0)
+
+
+@broadcast_and_joined
+def test_odd_rows(spark, limit):
     twice, unnamed = prose("twice", 30), prose("no id", 20)
     items = frame(spark, [(1, twice), (1, twice), (2, twice), (None, unnamed), (3, None), (4, ""), (5, "one")], ITEMS)
-    docs = support.with_clashing_columns(frame(spark, support.odd_documents()), "containment")
-    results = records(find_contamination(docs, items))
+    docs = support.with_clashing_columns(frame(spark, support.odd_documents()), "containment", "_found")
+    results = records(find_contamination(docs, items, max_broadcast_bytes=limit))
     support.assert_clashing_columns_survive(results)
     matches = sorted(((row["doc_id"], row["item_ids"]) for row in results if row["contaminated"]), key=str)
     assert matches == [(8, [1, 2]), (8, [1, 2]), (None, [None])]
 
-    kept = drop_contaminated(docs, items)
+    kept = drop_contaminated(docs, items, max_broadcast_bytes=limit)
     assert (kept.columns, kept.count()) == (docs.columns, len(results) - 3)
 
 
-def test_empty_tables(spark):
-    assert find_contamination(frame(spark, []), frame(spark, [(1, prose(1, 20))], ITEMS)).collect() == []
-    unchecked = find_contamination(frame(spark, [(1, prose(1, 20))]), frame(spark, [], ITEMS))
-    assert findings(unchecked) == {1: (False, [], 0)}
+@broadcast_and_joined
+def test_empty_tables(spark, limit):
+    def search(documents, items):
+        return find_contamination(frame(spark, documents), frame(spark, items, ITEMS), max_broadcast_bytes=limit)
+
+    assert search([], [(1, prose(1, 20))]).collect() == []
+    assert findings(search([(1, prose(1, 20))], [])) == {1: (False, [], 0)}
