@@ -1,11 +1,14 @@
 """The licences that a scan knows: a small built-in catalog, and folders of licence files."""
 
+import csv
 from importlib import resources
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clausegrid.operators.common.keyed import union_all
+
 # From the least to the most restrictive.
 CATEGORIES = ("public_domain", "permissive", "copyleft", "non_commercial", "proprietary")
 
@@ -14,19 +17,25 @@ LICENSES = {
     "0BSD": ("permissive", ["Zero-Clause BSD License"]),
     "AGPL-3.0": ("copyleft", ["GNU Affero General Public License, version 3", "GNU AGPL v3"]),
     "Apache-2.0": ("permissive", ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"]),
+    "Artistic-1.0-Perl": ("copyleft", ["Perl Artistic License"]),
     "BSD-2-Clause": ("permissive", ["BSD 2-Clause License", "Simplified BSD License"]),
     "BSD-3-Clause": ("permissive", ["BSD 3-Clause License", "New BSD License"]),
     "CC-BY-4.0": ("permissive", ["Creative Commons Attribution 4.0 International License"]),
     "CC-BY-NC-4.0": ("non_commercial", ["Creative Commons Attribution-NonCommercial 4.0 International License"]),
     "CC-BY-SA-4.0": ("copyleft", ["Creative Commons Attribution-ShareAlike 4.0 International License"]),
     "CC0-1.0": ("public_domain", ["CC0", "CC0 1.0 Universal"]),
+    "GFDL-1.2": ("copyleft", ["GNU Free Documentation License, version 1.2"]),
+    "GFDL-1.3": ("copyleft", ["GNU Free Documentation License, version 1.3"]),
+    "GPL-1.0": ("copyleft", ["GNU General Public License, version 1"]),
     "GPL-2.0": ("copyleft", ["GNU General Public License, version 2", "GNU GPL v2"]),
     "GPL-3.0": ("copyleft", ["GNU General Public License, version 3", "GNU GPL v3"]),
     "ISC": ("permissive", ["ISC License"]),
+    "LGPL-2.0": ("copyleft", ["GNU Library General Public License, version 2"]),
     "LGPL-2.1": ("copyleft", ["GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1"]),
     "LGPL-3.0": ("copyleft", ["GNU Lesser General Public License, version 3", "GNU LGPL v3"]),
     "LicenseRef-All-Rights-Reserved": ("proprietary", []),
     "MIT": ("permissive", ["MIT License"]),
+    "MPL-1.1": ("copyleft", ["Mozilla Public License, version 1.1", "Mozilla Public License 1.1"]),
     "MPL-2.0": ("copyleft", ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0"]),
     "Unlicense": ("public_domain", []),
 }
@@ -36,10 +45,11 @@ _NOTICE_VERBS = ("available", "distributed", "licensed", "published", "released"
 
 
 def builtin_catalog(spark: SparkSession) -> DataFrame:
-    """(license_id, category, text) for short licences and standard notices.
+    """(license_id, category) with the `text` of short licences and standard notices, and the `digest` of long ones.
 
     It holds the files in `texts`, alone and under each of their names as a title, and for all LICENSES the SPDX
-    tag and the usual one-sentence notices.
+    tag and the usual one-sentence notices. `digests.csv` has the `digest` that a scan gives for each published
+    text in Debian's common-licenses folder: whole, and up to "END OF TERMS AND CONDITIONS", where copies often stop.
     """
     files = sorted(resources.files(__package__).joinpath("texts").iterdir(), key=str)
     texts = _literal_rows(spark, "text", [(file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in files])
@@ -48,7 +58,9 @@ def builtin_catalog(spark: SparkSession) -> DataFrame:
     notices = names.withColumn("opening", F.explode(F.lit(["SPDX-License-Identifier:", *openings])))
     notices = notices.selectExpr("license_id", "concat_ws(' ', opening, name) AS text")
     titled = names.join(texts, "license_id").select("license_id", F.concat_ws("\n", "name", "text"))
-    return texts.union(titled).union(notices).withColumn("category", _category())
+    listed = csv.DictReader(resources.files(__package__).joinpath("digests.csv").read_text("utf-8").splitlines())
+    digests = _literal_rows(spark, "digest", [(row["license_id"], row["digest"]) for row in listed])
+    return union_all([texts.union(titled).union(notices), digests]).withColumn("category", _category())
 
 
 def read_catalog(spark: SparkSession, folder: str) -> DataFrame:

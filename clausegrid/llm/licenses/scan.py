@@ -59,7 +59,8 @@ def scan_licenses(
 
     Adds `digest`, the hex digest of the entire canonical text, and `license_id`, the licence that this text is.
     Each paragraph and line is looked up in the same way, which finds notices inside other texts: `licenses` lists
-    all licences found, sorted, and `category` is the most restrictive among them, or "unknown".
+    all licences found, sorted, and `category` is the most restrictive among them, or "unknown". A catalog entry
+    without a text may give the `digest` from an earlier scan instead.
 
     Null, empty and punctuation-only texts have the digest of the empty string and match nothing. If licences tie
     by sharing a text, the least id stands for them. Repeated rows and rows with a null id are each scanned, texts
@@ -106,7 +107,9 @@ def _digest(lines: Column) -> Column:
 
 def _known_digests(catalog: DataFrame) -> DataFrame:
     """(digest, license_id, category, strictness). A category of the caller's own counts as the strictest."""
-    named = catalog.where("license_id IS NOT NULL").withColumn("digest", _digest(_canonical_lines(text_of())))
+    given = F.when(F.isnull("text"), F.col("digest") if "digest" in catalog.columns else None)
+    digest = F.coalesce(given, _digest(_canonical_lines(text_of())))
+    named = catalog.where("license_id IS NOT NULL").withColumn("digest", digest)
     entries = named.where(F.col("digest") != _digest(F.lit("")))
     least = entries.groupBy("digest").agg(F.min(F.struct("license_id", "category")).alias("entry"))
     rank = F.nullif(F.array_position(F.lit(list(CATEGORIES)), F.col("category")), F.lit(0))

@@ -3,6 +3,7 @@
 import hashlib
 import textwrap
 from importlib import resources
+from pathlib import Path
 
 import pytest
 
@@ -19,6 +20,7 @@ NOTICES = {
     "Released under the MIT License.": "MIT",
     "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
 }
+PUBLISHED = Path("/usr/share/common-licenses")
 
 
 def body(license_id):
@@ -72,6 +74,28 @@ def test_a_folder_of_licences_with_ties_and_blanks(spark, tmp_path, max_broadcas
     assert found == {1: ("House-1", "unclassified"), 2: (None, "unknown"), 3: (None, "unknown")}
 
 
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="This system has no folder of published licence texts.")
+def test_long_licences_are_known_by_their_digests(spark):
+    apache, gpl, mozilla = ((PUBLISHED / name).read_text() for name in ("Apache-2.0", "GPL-3", "MPL-2.0"))
+    cases = [
+        (apache, "Apache-2.0"),
+        (apache.replace("[yyyy] [name of copyright owner]", "2031 Ada Example"), "Apache-2.0"),
+        ("".join(apache.partition("END OF TERMS AND CONDITIONS")[:2]), "Apache-2.0"),
+        (textwrap.indent(gpl.replace("License", "LICENCE").replace("https:", "http:"), "# "), "GPL-3.0"),
+        (mozilla.replace("\n", "\r\n"), "MPL-2.0"),
+        (apache.replace("royalty-free", "royalty-bearing"), None),
+    ]
+    scanned = scan_licenses(frame(spark, enumerate(text for text, _ in cases))).orderBy("doc_id")
+    assert [row["license_id"] for row in records(scanned)] == [license_id for _, license_id in cases]
+
+
+def test_the_digest_from_a_scan_serves_as_a_catalog_entry(spark):
+    entry = "'House' AS license_id", "'proprietary' AS category", "string(NULL) AS text", "digest"
+    catalog = scan_licenses(frame(spark, [(1, "Use it wisely.")])).selectExpr(*entry)
+    scanned = scan_licenses(frame(spark, [(1, "USE IT\nWISELY"), (2, None)]), catalog)
+    assert {row["doc_id"]: row["license_id"] for row in records(scanned)} == {1: "House", 2: None}
+
+
 def test_odd_rows(spark):
     notice = (None, f"{prose('long', 30_000)}\nAll rights reserved.")
     docs = support.with_clashing_columns(frame(spark, [*support.odd_documents(), notice, notice]), "digest", "lines")
