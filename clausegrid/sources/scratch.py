@@ -46,13 +46,14 @@ def _scratch_root(spark: SparkSession) -> Folder:
     return Folder(spark, root or os.environ.get(LOCAL_SCRATCH_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir"))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute rows once and read them back, cutting their lineage.
 
     Unlike an RDD checkpoint, the written table lets later steps read single columns and tells the optimizer
-    its true size, so it is broadcast only when it really is small.
+    its true size, so it is broadcast only when it really is small. To outlast the current scope, name an unused
+    scratch `folder` from outside it.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    path = f"{folder or scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

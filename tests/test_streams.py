@@ -10,12 +10,14 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from itertools import pairwise
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 
+from clausegrid.operators.reviews import generation
 from clausegrid.plans.documents.jobs import ingest_uploads
 from clausegrid.plans.feeds import jobs
 from clausegrid.sources import schemas
@@ -23,6 +25,7 @@ from clausegrid.sources.job import Job
 from clausegrid.sources.tables import Location, Tables
 from clausegrid.streaming import replies
 from clausegrid.streaming.cell_states import latest_cell_states
+from clausegrid.streaming.feed import FILES_PER_BATCH_SETTING
 from clausegrid.streaming.quotas import Quota, quota_windows
 from clausegrid.streaming.sequencing import Event
 from tests.brute_force.values import parse
@@ -101,6 +104,22 @@ def test_a_document_that_a_job_committed_is_reviewed(spark, data, output):
     assert rows_of(jobs.stream_review(spark, data.write(), output), "document_id", "red_flags") == [(document_id, 1)]
 
 
+def test_a_run_of_many_batches_decodes_the_event_log_only_twice(spark, data, output, monkeypatch):
+    data.add(schemas.REVIEWS, "r", columns_config=[column(0), column(1)])
+    for name, flag in zip("abcd", ("red", "green", "red", None)):
+        data.document(name, pages=["Text"])
+        data.add(schemas.CELLS, document_id=name)
+        if flag:
+            data.stream("extract", "r", json.dumps({"column_index": 0, "flag": flag}), END, document_id=name)
+        data.write()
+    monkeypatch.setattr(generation, "recorded_answers", Mock(wraps=generation.recorded_answers))
+    session = spark.newSession()
+    session.conf.set(FILES_PER_BATCH_SETTING, "1")
+    rows = rows_of(jobs.stream_review(session, data.path, output), "document_id", "answered", "failed", "red_flags")
+    assert rows == [("a", 1, 1, 1), ("b", 1, 1, 0), ("c", 1, 1, 1), ("d", 0, 2, 0)]
+    assert (len(Location(spark, output).commits), generation.recorded_answers.call_count) == (4, 2)
+
+
 def test_a_batch_that_stopped_after_its_commit_is_not_written_again(spark, data, output, monkeypatch):
     def commit_and_stop(job, commit=Job.commit, **results):
         commit(job, **results)
