@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clausegrid.llm import minhash
@@ -93,7 +93,7 @@ def _with_findings(docs: DataFrame, benchmark: DataFrame, search: _Search, max_b
 
 def _indexed_findings(items: DataFrame, search: _Search) -> Column:
     table = items.toArrow()
-    index = minhash.ItemIndex(table["text"].combine_chunks(), search.shingle_words, search.bits())
+    index = minhash.ItemIndex(table["text"].combine_chunks(), search.shingle_words, search.threshold, search.bits())
     # Pickled like this, the index brings its code along, as tasks do.
     shared = items.sparkSession.sparkContext.broadcast(cloudpickle.dumps((table["item_id"].combine_chunks(), index)))
 
@@ -106,7 +106,7 @@ def _indexed_findings(items: DataFrame, search: _Search) -> Column:
 
 def _look_up(ids: pa.Array, index: minhash.ItemIndex, search: _Search, texts: pa.Array) -> dict[str, object]:
     sets = minhash.shingle_sets(texts, search.shingle_words)
-    items, shares = zip(*(index.contained(shingles, search.threshold) for shingles in sets))
+    items, shares = zip(*map(index.contained, sets))
     places = _as_lists(items)
     return {"item_ids": pa.ListArray.from_arrays(places.offsets, ids.take(places.values)), "containment": shares}
 
@@ -118,7 +118,7 @@ def _joined_findings(texts: DataFrame, items: DataFrame, search: _Search) -> Dat
     held = _signed(texts, search.shingle_words, sieve)
     sieve.destroy()
 
-    pairs = _candidates(held, wanted, search.bits()).join(wanted.select("item", "item_id", "shingles"), "item")
+    pairs = _candidates(held, wanted, search).join(wanted.select("item", "item_id", "shingles"), "item")
     pairs = pairs.join(held.selectExpr("row", "shingles AS held"), "row")
     verified = pairs.withColumn("containment", F.size(F.array_intersect("held", "shingles")) / F.size("shingles"))
     matches = verified.where(F.col("containment") >= search.threshold).groupBy("row")
@@ -153,22 +153,40 @@ def _sieve(wanted: DataFrame) -> np.ndarray:
     return sieve.view(np.uint64)
 
 
-def _candidates(held: DataFrame, wanted: DataFrame, bits: np.ndarray) -> DataFrame:
+def _candidates(held: DataFrame, wanted: DataFrame, search: _Search) -> DataFrame:
     """The pairs (row, item) whose signatures agree in some bin, at the length that their partitions call for."""
+    proposing, bits = save(_without_stock_phrases(wanted, search.threshold)), search.bits()
     largest_document = held.agg(F.max("partition")).first()[0] or 0
-    smallest_item = wanted.agg(F.min("partition")).first()[0] or 0
+    smallest_item = proposing.agg(F.min("partition")).first()[0] or 0
 
-    def entries(sets: DataFrame, key: str, most_bits: np.ndarray) -> DataFrame:
-        listed = sets.select(key, "partition", F.inline(F.arrays_zip("depths", "shingles")))
+    def entries(listed: DataFrame, key: str, most_bits: np.ndarray) -> DataFrame:
         in_longest_signature = listed.where(F.col("depths") <= F.lit(most_bits)[F.col("partition")])
         return in_longest_signature.toDF(key, f"{key}_partition", f"{key}_depth", "hash")
 
-    of_documents = entries(held, "row", bits[:, smallest_item:].max(axis=1))
-    of_items = entries(wanted, "item", bits[: largest_document + 1].max(axis=0))
+    of_documents = entries(_by_shingle(held, "row", "partition"), "row", bits[:, smallest_item:].max(axis=1))
+    of_items = entries(proposing, "item", bits[: largest_document + 1].max(axis=0))
     bits_for = F.array(*map(F.lit, bits))
     agree = F.greatest("row_depth", "item_depth") <= bits_for[F.col("row_partition")][F.col("item_partition")]
     return many_to_many_join(of_documents, of_items, ["hash"]).where(agree).select("row", "item").distinct()
 
 
+def _without_stock_phrases(wanted: DataFrame, threshold: float) -> DataFrame:
+    """(item, partition, depths, shingles) for each shingle that may propose its item, chosen as in the index."""
+    listed = _by_shingle(wanted, "item", F.size("shingles").alias("size"))
+    stock = listed.groupBy("shingles").count().where(F.col("count") > minhash.STOCK_PHRASE_ITEMS)
+    of_item, needed = Window.partitionBy("item"), F.ceil(threshold * F.col("size") - minhash.ROUNDING_SLACK)
+    # Hashes are unsigned, so those that read as negative are the greater.
+    rank = F.row_number().over(of_item.orderBy(F.desc("count"), F.col("shingles") < 0, "shingles"))
+    marked = listed.join(stock, "shingles", "left").withColumn("muted", F.isnotnull("count") & (rank < needed))
+    standing_for = F.least(F.floor((needed - F.count_if("muted").over(of_item)) / threshold), "size")
+    placed = marked.withColumn("partition", F.length(F.bin(standing_for)))
+    return placed.where("NOT muted").select("item", "partition", "depths", "shingles")
+
+
+def _by_shingle(sets: DataFrame, *columns: Column | str) -> DataFrame:
+    zipped = sets.select(*columns, F.arrays_zip("depths", "shingles").alias("entries"))
+    return zipped.select("*", F.inline("entries")).drop("entries")
+
+
 def _as_lists(groups: Sequence[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(batches.bounds_of([len(group) for group in groups]), np.concatenate(groups))

@@ -6,6 +6,10 @@ signature that still finds a contained item. Partition p holds the sizes from 2^
 
 Signatures use one permutation: the hash range is cut into 2^k equal bins, and a set's signature is its least hash
 in each. A document and an item that agree in any bin are a candidate.
+
+A stock phrase, such as a prompt template, would make all its items candidates for every document that has it. So
+an item's most common shingles propose nothing, though always fewer of them than a match needs. The item moves to
+the partition of the size that its other shingles stand for, whose longer signature makes up for them.
 """
 
 import math
@@ -19,6 +23,11 @@ import pyarrow.compute as pc
 from clausegrid.llm.common import batches
 from clausegrid.llm.common.words import SPACE, Windows, Words, byte_set
 
+# A shingle that more items than this have is a stock phrase.
+STOCK_PHRASE_ITEMS = 16
+# Keeps a product such as 0.8 * 15 from being rounded up past its true value.
+ROUNDING_SLACK = 1e-9
+
 _HASH_BITS = 64
 _FILTER_BITS = 22
 # Enough for the longest string that Spark can hold.
@@ -51,9 +60,9 @@ def depths(shingles: np.ndarray) -> np.ndarray:
 
 def signature_bits(document_size: int, item_size: int, threshold: float, miss_rate: float) -> int:
     """The least k such that 2^k bins find an item of at least one size in a document of at most another."""
-    shared = math.ceil(threshold * item_size - 1e-9)
-    # Items of a partition are less than twice its lower bound.
-    union = document_size + (1 - threshold) * 2 * item_size
+    shared = math.ceil(threshold * item_size - ROUNDING_SLACK)
+    # What a contained item has beyond the document is small in proportion to what they share.
+    union = document_size / threshold
     for bits in range(1, _HASH_BITS):
         per_bin = union / 2**bits
         is_least = -math.expm1(-per_bin) / per_bin
@@ -71,18 +80,31 @@ def bits_by_partitions(threshold: float, miss_rate: float) -> np.ndarray:
 class ItemIndex:
     """The signatures of some texts, looked up by hash value."""
 
-    def __init__(self, texts: pa.Array, shingle_words: int, bits: np.ndarray):
+    def __init__(self, texts: pa.Array, shingle_words: int, threshold: float, bits: np.ndarray):
         sets = list(shingle_sets(texts, shingle_words)) or [np.empty(0, np.uint64)]
         self.shingles, self.sizes = np.concatenate(sets), np.array([len(shingles) for shingles in sets])
-        self.bounds, self.bits = batches.bounds_of(self.sizes), bits
-        self.partitions = np.array([size.bit_length() for size in self.sizes.tolist()])
+        self.bounds, self.threshold, self.bits = batches.bounds_of(self.sizes), threshold, bits
+
+        needed = np.ceil(threshold * self.sizes - ROUNDING_SLACK).astype(np.int64)
+        muted = self._stock_phrases(needed - 1)
+        standing_for = np.minimum(np.floor((needed - batches.group_sums(muted, self.bounds)) / threshold), self.sizes)
+        self.partitions = np.array([int(size).bit_length() for size in standing_for.tolist()])
 
         order = np.argsort(self.shingles)
+        order = order[~muted[order]]
         self.values, self.items = self.shingles[order], batches.owners(self.bounds)[order]
         self.depths = np.concatenate([depths(shingles) for shingles in sets])[order]
         self.occupied = np.zeros(1 << _FILTER_BITS, bool)
         self.occupied[self.values >> _HASH_BITS - _FILTER_BITS] = True
 
+    def _stock_phrases(self, most: np.ndarray) -> np.ndarray:
+        """Which shingles are stock phrases and among the `most` commonest of their item. Ties go to the lesser hash."""
+        _, kinds, counts = np.unique(self.shingles, return_inverse=True, return_counts=True)
+        uses, items = counts[kinds], batches.owners(self.bounds)
+        ranks = np.empty(len(items), np.int64)
+        ranks[np.lexsort((-uses, items))] = np.arange(len(items)) - self.bounds[items]
+        return (uses > STOCK_PHRASE_ITEMS) & (ranks < most[items])
+
     def candidates(self, shingles: np.ndarray) -> np.ndarray:
         """The items whose signature agrees with a document's in some bin, at the length their two sizes call for."""
         probes = np.flatnonzero(self.occupied[shingles >> _HASH_BITS - _FILTER_BITS])
@@ -94,12 +116,13 @@ class ItemIndex:
         bits = self.bits[len(shingles).bit_length(), self.partitions[items]]
         return np.unique(items[np.maximum(own_depths, self.depths[entries]) <= bits])
 
-    def contained(self, shingles: np.ndarray, threshold: float) -> tuple[np.ndarray, float]:
-        """The candidates of which a document truly holds that share of the shingles, and the highest share, else 0."""
+    def contained(self, shingles: np.ndarray) -> tuple[np.ndarray, float]:
+        """The candidates of whose shingles a document truly holds enough, and the highest share, else 0."""
         items = self.candidates(shingles)
         if not len(items):
             return items, 0.0
         wanted = self.shingles[batches.ranges(self.bounds[items], self.sizes[items])]
         held = shingles.take(np.searchsorted(shingles, wanted), mode="clip") == wanted
         shares = batches.group_sums(held, batches.bounds_of(self.sizes[items])) / self.sizes[items]
-        return items[shares >= threshold], shares[shares >= threshold].max(initial=0.0)
+        matching = shares >= self.threshold
+        return items[matching], shares[matching].max(initial=0.0)

@@ -9,8 +9,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from clausegrid.llm.decontamination import MAX_BROADCAST_BYTES, drop_contaminated, find_contamination
-from clausegrid.llm.minhash import depths, signature_bits
+from clausegrid.llm import decontamination
+from clausegrid.llm.decontamination import MAX_BROADCAST_BYTES, MISS_RATE, drop_contaminated, find_contamination
+from clausegrid.llm.minhash import ItemIndex, bits_by_partitions, depths, shingle_sets, signature_bits
 from clausegrid.llm.queries import contamination_report, read_table
 from tests.llm import support
 from tests.llm.support import frame, prose, records, words
@@ -73,8 +74,9 @@ def test_depths_give_the_least_hash_of_every_bin(hashes, bits):
     assert ordered[depths(ordered) <= bits].tolist() == sorted(least.values())
 
 
-def test_short_signatures_miss_the_same_items_broadcast_or_joined(spark):
-    items = [(number, prose(f"item {number}", 40 + 3 * number)) for number in range(40)]
+@pytest.mark.parametrize("opening", ["", f"{prose('opening', 20)} "], ids=["plain", "templated"])
+def test_short_signatures_miss_the_same_items_broadcast_or_joined(spark, opening):
+    items = [(number, opening + prose(f"item {number}", 40 + 3 * number)) for number in range(40)]
     docs = frame(spark, [(number, f"{prose(number, 100 * number)} {text}") for number, text in items])
     broadcast, joined = (
         findings(find_contamination(docs, frame(spark, items, ITEMS), miss_rate=0.9, max_broadcast_bytes=limit))
@@ -92,6 +94,31 @@ def test_an_opening_that_all_items_and_documents_share(spark, limit):
     assert findings(found) == brute_force(documents, items)
 
 
+def test_a_prompt_template_alone_proposes_no_item(spark, monkeypatch):
+    template = prose("template", 30)
+    items = [f"{template} q{number} {prose(f'item {number}', 20)}" for number in range(200)]
+    texts = [f"{prose(number, 50)} {template} end" for number in range(50)] + [items[7]]
+
+    index = ItemIndex(pa.array(items), 5, 0.8, bits_by_partitions(0.8, MISS_RATE))
+    assert [index.candidates(held).tolist() for held in shingle_sets(pa.array(texts), 5)] == [[]] * 50 + [[7]]
+
+    proposed, propose = [], decontamination._candidates
+    monkeypatch.setattr(decontamination, "_candidates", lambda *given: proposed.append(propose(*given)) or proposed[0])
+    find_contamination(frame(spark, enumerate(texts)), frame(spark, enumerate(items), ITEMS), max_broadcast_bytes=-1)
+    assert proposed[0].count() == 1
+
+
+@broadcast_and_joined
+def test_items_that_are_mostly_template_are_still_found(spark, limit):
+    template = prose("template", 44)
+    own = {number: [f"q{number}w{place}" for place in range(number % 30)] for number in range(60)}
+    items = [(number, " ".join([template, *rest])) for number, rest in own.items()]
+    texts = [" ".join([template, *rest[:kept]]) for rest in own.values() for kept in {0, 1, len(rest) // 2, len(rest)}]
+    documents = [(number, f"{prose(number, number % 4 * 500)} {text}") for number, text in enumerate(texts)]
+    found = find_contamination(frame(spark, documents), frame(spark, items, ITEMS), max_broadcast_bytes=limit)
+    assert findings(found) == brute_force(documents, items)
+
+
 def test_a_small_benchmark_is_searched_in_one_scan(spark, corpus_dir):
     docs, items = (read_table(spark, corpus_dir, name) for name in ("documents", "benchmark"))
     for search in (find_contamination, drop_contaminated):
