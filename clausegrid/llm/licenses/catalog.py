@@ -34,7 +34,7 @@ LICENSES = {
     "LGPL-2.1": ("copyleft", ["GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1"]),
     "LGPL-3.0": ("copyleft", ["GNU Lesser General Public License, version 3", "GNU LGPL v3"]),
     "LicenseRef-All-Rights-Reserved": ("proprietary", []),
-    "MIT": ("permissive", ["MIT License"]),
+    "MIT": ("permissive", ["MIT License", "MIT License (MIT)", "Expat License"]),
     "MPL-1.1": ("copyleft", ["Mozilla Public License, version 1.1", "Mozilla Public License 1.1"]),
     "MPL-2.0": ("copyleft", ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0"]),
     "Unlicense": ("public_domain", []),
@@ -48,7 +48,7 @@ def builtin_catalog(spark: SparkSession) -> DataFrame:
     """(license_id, category) with the `text` of short licences and standard notices, and the `digest` of long ones.
 
     It holds the files in `texts`, alone and under each of their names as a title, and for all LICENSES the SPDX
-    tag and the usual one-sentence notices. `digests.csv` has the `digest` that a scan gives for each published
+    tag and the usual one-sentence notices. `digests.csv` has the `digest` that a scan gives for each long
     text in Debian's common-licenses folder: whole, and up to "END OF TERMS AND CONDITIONS", where copies often stop.
     """
     files = sorted(resources.files(__package__).joinpath("texts").iterdir(), key=str)
@@ -57,7 +57,8 @@ def builtin_catalog(spark: SparkSession) -> DataFrame:
     openings = map(" ".join, product(_NOTICE_SUBJECTS, _NOTICE_VERBS, ("under", "under the")))
     notices = names.withColumn("opening", F.explode(F.lit(["SPDX-License-Identifier:", *openings])))
     notices = notices.selectExpr("license_id", "concat_ws(' ', opening, name) AS text")
-    titled = names.join(texts, "license_id").select("license_id", F.concat_ws("\n", "name", "text"))
+    titled = names.join(texts, "license_id").withColumn("article", F.explode(F.lit(["", "The"])))
+    titled = titled.select("license_id", F.concat_ws("\n", "article", "name", "text"))
     listed = csv.DictReader(resources.files(__package__).joinpath("digests.csv").read_text("utf-8").splitlines())
     digests = _literal_rows(spark, "digest", [(row["license_id"], row["digest"]) for row in listed])
     return union_all([texts.union(titled).union(notices), digests]).withColumn("category", _category())

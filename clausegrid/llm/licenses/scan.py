@@ -1,8 +1,8 @@
 """Licence scans by canonical digest lookup, in Spark SQL alone.
 
-A text is reduced to a form that ignores case, punctuation, layout, copyright lines and variant spellings. The
-SHA-256 of that form is joined to the digests of known licences. The match is exact, so a licence with one
-changed word is not mistaken for the original.
+A text is reduced to a form that ignores case, punctuation, layout, copyright lines, variant spellings and the
+names that a licensor fills in. The SHA-256 of that form is joined to the digests of known licences. The match is
+exact, so a licence with one changed word in its terms is not mistaken for the original.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -50,6 +50,20 @@ _COPYRIGHT_LINE = (
     r"(?:\n[^\p{L}\p{N}\n]*+all rights reserved[^\p{L}\p{N}\n]*+$)?"
 )
 _PUNCTUATION = r"[^a-z\n\p{L}\p{N}]++"
+# The blanks in the BSD, ISC and MIT licences, in canonical form: the wording before, the filling, the wording after.
+_NAME, _CLAUSE_MARK = ".{1,80}?", "(?:[1-3abc]|iii?|i)"
+_BLANKS = (
+    ("conditionsaremet", _CLAUSE_MARK, "redistributionsofsourcecode"),
+    ("followingdisclaimer", _CLAUSE_MARK, "redistributionsinbinaryform"),
+    ("withthedistribution", _CLAUSE_MARK, "neitherthename"),
+    ("neitherthename", _NAME, "northenamesof"),
+    ("softwareisprovidedby", _NAME, "asisandanyexpress"),
+    ("softwareisprovidedasisand", _NAME, "disclaims?allwarranties"),
+    ("innoeventshall", _NAME, "beliableforany"),
+)
+_FILLINGS = "|".join(f"(?<={before}){filling}(?={after})" for before, filling, after in _BLANKS)
+# Every licence with blanks says this, so other texts need not be searched for them.
+_SIGN_OF_BLANKS = "innoeventshall"
 
 
 def scan_licenses(
@@ -101,8 +115,8 @@ def _canonical_lines(text: Column) -> Column:
 
 
 def _digest(lines: Column) -> Column:
-    unbroken = F.replace(lines, F.lit("\n"))
-    return F.sha2(F.replace(unbroken, F.lit("copyrightowner"), F.lit("copyrightholder")), 256)
+    text = F.replace(F.replace(lines, F.lit("\n")), F.lit("copyrightowner"), F.lit("copyrightholder"))
+    return F.sha2(F.when(text.contains(_SIGN_OF_BLANKS), F.regexp_replace(text, _FILLINGS, "")).otherwise(text), 256)
 
 
 def _known_digests(catalog: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Licence scans. The copyright holders and the house licence here are made up."""
 
 import hashlib
+import re
 import textwrap
 from importlib import resources
 from pathlib import Path
@@ -64,6 +65,24 @@ def test_variants_match_and_changed_terms_do_not(spark):
     assert list(map(tuple, scanned.select("text", "license_id", "licenses", "category").collect())) == cases
 
 
+def test_filled_in_names_and_clause_marks_do_not_matter(spark):
+    mit, isc, two_clauses, three_clauses = map(body, ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause"))
+    named = re.sub("(?i)the copyright holders?( (and|or) contributors)?", "Example Works,\nInc.", three_clauses)
+    advertising = "3. All advertising must name Example Works.\n\n4. Neither"
+    cases = [
+        (named, "BSD-3-Clause"),
+        (re.sub(r"(?m)^\d\.", "  *", named), "BSD-3-Clause"),
+        (two_clauses.replace("1.", "(i)").replace("2.", "(ii)"), "BSD-2-Clause"),
+        (f"The MIT License (MIT)\n\n{mit.replace('AUTHORS OR COPYRIGHT HOLDERS', 'EXAMPLE TEAM')}", "MIT"),
+        (isc.replace("THE AUTHOR", "ADA EXAMPLE"), "ISC"),
+        (named.replace("3. Neither", advertising), None),
+        (named.replace("without specific", "with specific"), None),
+        (mit.replace("AUTHORS OR COPYRIGHT HOLDERS", prose("further terms", 40)), None),
+    ]
+    scanned = scan_licenses(frame(spark, enumerate(text for text, _ in cases))).orderBy("doc_id")
+    assert [row["license_id"] for row in records(scanned)] == [license_id for _, license_id in cases]
+
+
 @pytest.mark.parametrize("max_broadcast_digests", [100, 0])
 def test_a_folder_of_licences_with_ties_and_blanks(spark, tmp_path, max_broadcast_digests):
     for name, text in {"House-2": "Use it\nwisely.", "House-1": "USE IT, WISELY", "Blank": "---"}.items():
@@ -89,6 +108,12 @@ def test_long_licences_are_known_by_their_digests(spark):
     assert [row["license_id"] for row in records(scanned)] == [license_id for _, license_id in cases]
 
 
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="This system has no folder of published licence texts.")
+def test_every_published_text_is_recognised(spark):
+    texts = [file.read_text() for file in sorted(PUBLISHED.iterdir())]
+    assert all(row["license_id"] for row in records(scan_licenses(frame(spark, enumerate(texts)))))
+
+
 def test_the_digest_from_a_scan_serves_as_a_catalog_entry(spark):
     entry = "'House' AS license_id", "'proprietary' AS category", "string(NULL) AS text", "digest"
     catalog = scan_licenses(frame(spark, [(1, "Use it wisely.")])).selectExpr(*entry)
