@@ -4,8 +4,10 @@ The log-odds are an intercept plus one lookup table per feature and one per chos
 learned by cyclic boosting: in turn, each receives a small step of a shallow tree that sees only its own features.
 """
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from itertools import combinations
+from typing import Self
 
 import numpy as np
 
@@ -27,6 +29,9 @@ class Term:
         bins = [np.searchsorted(cuts, values[:, feature]) for feature, cuts in zip(self.features, self.edges)]
         return np.ravel_multi_index(bins, self.table.shape)
 
+    def log_odds(self, values: np.ndarray) -> np.ndarray:
+        return self.table.ravel()[self.cells(values)]
+
 
 @dataclass
 class AdditiveModel:
@@ -36,12 +41,25 @@ class AdditiveModel:
     def log_odds(self, values: np.ndarray) -> np.ndarray:
         log_odds = np.full(len(values), self.intercept)
         for term in self.terms:
-            log_odds += term.table.ravel()[term.cells(values)]
+            log_odds += term.log_odds(values)
         return log_odds
 
     def probabilities(self, values: np.ndarray) -> np.ndarray:
         return _logistic(self.log_odds(values))
 
+    def to_json(self) -> str:
+        """The whole model as text, from which `from_json` restores it exactly."""
+        return json.dumps(asdict(self), default=np.ndarray.tolist)
+
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        stored = json.loads(text)
+        terms = [
+            Term(tuple(term["features"]), list(map(np.array, term["edges"])), np.array(term["table"]))
+            for term in stored["terms"]
+        ]
+        return cls(stored["intercept"], terms)
+
 
 def fit(
     values: np.ndarray, labels: np.ndarray, pairs: int = 8, cycles: int = 40, learning_rate: float = 0.1

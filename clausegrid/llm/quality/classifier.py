@@ -78,16 +78,36 @@ def score_quality(docs: DataFrame, model: AdditiveModel, threshold: float = 0.5)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def explain_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
+    """Add `contributions`, which maps each feature or pair ("digits x words") to the log-odds that it adds.
+
+    With the model's intercept they sum to the log-odds of the score, so the most negative entry is the main reason
+    for a rejection. Odd rows are treated as in `score_quality`, and a model without terms gives empty maps.
+    """
+
+    def explain(texts: pa.Array) -> dict[str, pa.Array]:
+        values = _feature_values(texts)
+        by_term = np.array([term.log_odds(values) for term in model.terms]).reshape(-1, len(texts))
+        return {"parts": _rows_as_lists(by_term.T)}
+
+    names = F.array(*(F.lit(" x ".join(FEATURES[index] for index in term.features)) for term in model.terms))
+    parts = batches.measure_texts(text_of(), lambda: explain, "parts array<double>")["parts"]
+    return docs.withColumn("contributions", F.map_from_arrays(names.cast("array<string>"), parts))
+
+
 def text_features(text: Column) -> Column:
     """The FEATURES of a non-null text, as an array."""
 
     def measure(texts: pa.Array) -> dict[str, pa.Array]:
-        bounds = np.arange(len(texts) + 1) * len(FEATURES)
-        return {"values": pa.ListArray.from_arrays(bounds, _feature_values(texts).ravel())}
+        return {"values": _rows_as_lists(_feature_values(texts))}
 
     return batches.measure_texts(text, lambda: measure, "values array<float>")["values"]
 
 
+def _rows_as_lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def _feature_values(texts: pa.Array) -> np.ndarray:
     words = Words(texts)
     hashes, sizes, characters = words.hashes(), words.ends - words.starts, words.count_characters()

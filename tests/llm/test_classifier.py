@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from clausegrid.llm.quality import additive_model
-from clausegrid.llm.quality.classifier import fit_quality_model, score_quality
+from clausegrid.llm.quality.classifier import FEATURES, explain_quality, fit_quality_model, score_quality
 from clausegrid.llm.queries import quality_scores, read_table
 from tests.llm import support
 from tests.llm.support import frame, prose, records
@@ -48,6 +48,18 @@ def test_the_training_sample_is_bounded(spark):
     assert np.isclose(model.intercept, np.log(20.5 / 0.5))
 
 
+def test_a_stored_model_scores_alike_and_its_contributions_add_up(spark):
+    docs = frame(spark, [(n, prose(n, 60) if n % 2 else prose(n, 60).upper()) for n in range(200)] + [(None, None)])
+    fitted = fit_quality_model(docs, frame(spark, [(n, n % 2) for n in range(200)], LABELS), pairs=2)
+    stored = additive_model.AdditiveModel.from_json(fitted.to_json())
+    scored = score_quality(score_quality(docs, fitted).withColumnRenamed("score", "original"), stored)
+    for row in records(explain_quality(scored, stored)):
+        parts = dict(row["contributions"])
+        assert len(parts) == len(FEATURES) + 2 and row["score"] == row["original"]
+        assert np.isclose(row["score"], 1 / (1 + np.exp(-stored.intercept - sum(parts.values()))))
+        assert row["predicted"] or min(parts, key=parts.get) == "capitals"
+
+
 def test_odd_rows(spark):
     docs = support.with_clashing_columns(frame(spark, support.odd_documents()), "score", "quality", "target")
     labels = [(1, 0), (2, 0), (7, 1), (8, 1), (8, 1), (9, 0), (9, 1), (4, None), (5, 7), (None, 1), (99, 1)]
@@ -62,5 +74,5 @@ def test_odd_rows(spark):
 def test_empty_tables(spark):
     model = fit_quality_model(frame(spark, []), frame(spark, [], LABELS))
     assert score_quality(frame(spark, []), model).collect() == []
-    [row] = records(score_quality(frame(spark, [(1, "text")]), model))
-    assert (row["score"], row["predicted"]) == (0.5, 1)
+    [row] = records(explain_quality(score_quality(frame(spark, [(1, "text")]), model), model))
+    assert (row["score"], row["predicted"], row["contributions"]) == (0.5, 1, [])
