@@ -17,26 +17,27 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def save(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared scratch folder and release the shuffle files behind them, which nothing needs again."""
-    return _write(rows, scratch_folder(rows.sparkSession))
+    """Write rows to the shared scratch folder and read them back, which cuts their lineage."""
+    return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
 @contextmanager
 def saved_for_now(rows: DataFrame) -> Iterator[DataFrame]:
     """Save a large table only for as long as the block needs it."""
     with Folder(rows.sparkSession, scratch_folder(rows.sparkSession)).temporary("table") as folder:
-        yield _write(rows, folder)
+        yield write_table(rows, f"{folder}/rows")
 
 
-def _write(rows: DataFrame, folder: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new path and release the shuffle files behind them, which nothing needs again."""
     spark = rows.sparkSession
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        rows.write.parquet(f"{folder}/rows")
+        rows.write.parquet(path)
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def total(rows: DataFrame, value: Column | str) -> int:
@@ -59,17 +60,18 @@ class KeyedRows:
     """Documents with a unique number `row` that is ordered like `doc_id`, so that work can run on narrow tables.
 
     Distinct integer ids serve as they are. If ids are null, repeated or of another type, the documents are
-    numbered and saved once; each row then counts as a document of its own, and null ids come last.
+    numbered and saved once; each row then counts as a document of its own, and null ids come last. Rows of one id
+    are ordered by a hash of their `content`, by default the text.
     """
 
-    def __init__(self, docs: DataFrame):
+    def __init__(self, docs: DataFrame, content: Column | None = None):
         apply_runtime_defaults(docs.sparkSession)
         self._key = key = unused_name(docs, "_row")
         if _has_integer_key(docs):
             self._rows = docs.withColumn(key, F.col("doc_id").cast("long"))
         else:
             # The input partition breaks ties, which lets a much-repeated row span several ranges.
-            order = F.asc_nulls_last("doc_id"), F.xxhash64(text_of()), key
+            order = F.asc_nulls_last("doc_id"), F.xxhash64(text_of() if content is None else content), key
             ordered = docs.withColumn(key, F.spark_partition_id()).orderBy(*order)
             self._rows = save(ordered.withColumn(key, F.monotonically_increasing_id()))
 

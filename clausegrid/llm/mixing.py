@@ -31,6 +31,9 @@ class Mix:
     size, and the excess is shared again by weight. Each source yields its target, rounded to a whole word: draws
     beyond it are void, and a source drawn too rarely is topped up in the last shards.
 
+    To mix for a tokenizer, name in `tokens` an array column of each document's token ids, end mark included. Its
+    elements then take the place of words in all sizes and blocks, `text` is not read, and a null array is empty.
+
     A null source is a source of its own and comes last. Null and blank texts have size 0 and enter no block; a
     very long one spans many. Repeated rows and rows with a null id are documents like any other, and ties in the
     packing order go to the lower id. Other columns are not read, and an empty table gives an empty mix.
@@ -45,15 +48,19 @@ class Mix:
         block_words: int = 2048,
         shard_blocks: int = 1024,
         seed: int = 0,
+        tokens: str | None = None,
     ):
         given = list(weights.values() if isinstance(weights, Mapping) else weights)
         if not given or min(*given, budget) < 0 or min(max_epochs, block_words, shard_blocks) < 1:
             raise ValueError("Give some weights. They and the budget cannot be negative, and lengths must be positive.")
-        self._keyed, self._block_words = KeyedRows(docs), block_words
+        self._block_words, self._tokenized = block_words, tokens is not None
+        self._content = (F.coalesce(tokens, F.array()) if self._tokenized else text_of()).alias("content")
+        self._keyed = KeyedRows(docs, self._content)
         # Inside a struct, a null source joins like any other.
         origin = F.struct(F.col("source").cast("string").alias("name")).alias("origin")
-        texts = on_all_cores(self._keyed.select(origin, F.xxhash64(F.lit(seed), "doc_id").alias("order"), text_of()))
-        sizes = save(texts.withColumn("size", F.size(words_of(F.col("text"))).cast("long")).drop("text"))
+        order = F.xxhash64(F.lit(seed), "doc_id").alias("order")
+        contents = on_all_cores(self._keyed.select(origin, order, self._content))
+        sizes = save(contents.withColumn("size", F.size(self._words()).cast("long")).drop("content"))
 
         sources = save(sizes.groupBy("origin").agg(F.sum("size").alias("source_size")))
         sources = _with_targets(save(_with_weights(sources, weights)), budget, max_epochs)
@@ -75,21 +82,25 @@ class Mix:
         """The mix itself: (shard, position, source, epoch, block, n_words, doc_ids, doc_starts, text).
 
         `text` joins a block's words with spaces, and `doc_starts` says at which of them each of `doc_ids` begins.
-        Only a source's last block and its last draw can be short.
+        A mix of token ids has the array `tokens` instead of `text`. Only a source's last block and its last draw can
+        be short.
         """
 
         def piece(block: Column) -> Column:
             ahead = F.col("offset") - block * self._block_words
             start, skipped = F.greatest(ahead, F.lit(0)), F.greatest(-ahead, F.lit(0))
             words = F.slice("words", (skipped + 1).cast("int"), (self._block_words - start).cast("int"))
-            return F.struct(block.alias("block"), start.alias("start"), F.array_join(words, " ").alias("text"))
+            content = words if self._tokenized else F.array_join(words, " ")
+            return F.struct(block.alias("block"), start.alias("start"), content.alias("content"))
 
         places = self._placed.where("size > 0 AND target > 0").select("row", "origin", "offset", "size")
-        texts = self._keyed.select("doc_id", text_of()).join(places, "row").withColumn("words", words_of(F.col("text")))
-        pieces = texts.select("origin", "doc_id", F.inline(F.transform(self._blocks_touched(), piece)))
+        placed = self._keyed.select("doc_id", self._content).join(places, "row").withColumn("words", self._words())
+        pieces = placed.select("origin", "doc_id", F.inline(F.transform(self._blocks_touched(), piece)))
         packed = pieces.repartition("origin", "block").groupBy("origin", "block")
-        packed = packed.agg(F.sort_array(F.collect_list(F.struct("start", "doc_id", "text"))).alias("pieces"))
+        packed = packed.agg(F.sort_array(F.collect_list(F.struct("start", "doc_id", "content"))).alias("pieces"))
         used = F.filter("pieces", lambda part: part["start"] < F.col("n_words"))
+        as_tokens = F.expr("slice(flatten(pieces.content), 1, int(n_words)) AS tokens")
+        as_text = F.expr("substring_index(array_join(pieces.content, ' '), ' ', int(n_words)) AS text")
         return packed.join(self._slots, ["origin", "block"]).select(
             "shard",
             "position",
@@ -99,9 +110,12 @@ class Mix:
             "n_words",
             used["doc_id"].alias("doc_ids"),
             used["start"].alias("doc_starts"),
-            F.expr("substring_index(array_join(pieces.text, ' '), ' ', int(n_words))").alias("text"),
+            as_tokens if self._tokenized else as_text,
         )
 
+    def _words(self) -> Column:
+        return F.col("content") if self._tokenized else words_of(F.col("content"))
+
     def _blocks_touched(self) -> Column:
         return F.expr(f"sequence(offset DIV {self._block_words}, (offset + size - 1) DIV {self._block_words})")
 

@@ -5,6 +5,7 @@ from fractions import Fraction
 from itertools import cycle
 from statistics import mean, pvariance
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,8 @@ from clausegrid.llm.queries import mix_usage
 from tests.llm import support
 from tests.llm.support import frame, records, words
 
+TOKENIZED = pa.schema({"doc_id": pa.int64(), "ids": pa.list_(pa.int32()), "source": pa.string()})
+
 
 def exact_targets(sizes, weights, budget):
     targets, left = {}, Fraction(budget) * sum(sizes.values())
@@ -81,6 +84,27 @@ def test_reruns_agree_under_any_partitioning_and_seeds_differ(spark):
     assert blocks(docs, 1) == blocks(docs.repartition(7, "text"), 1) != blocks(docs, 2)
 
 
+def test_token_ids_are_packed_like_the_words_that_spell_them(spark):
+    rows = [(n, [1000 * n + i for i in range(n * 37 % 90)] or None, "aabbcd"[n % 6]) for n in range(120)]
+    tokenized = frame(spark, rows, TOKENIZED)
+    spelled = tokenized.withColumn("text", F.array_join(F.col("ids").cast("array<string>"), " "))
+    of_ids, of_words = (
+        records(Mix(docs, (3, 1), budget=1.3, block_words=16, tokens=tokens).blocks().orderBy("shard", "position"))
+        for docs, tokens in ((tokenized, "ids"), (spelled, None))
+    )
+    for block in of_words:
+        block["tokens"] = list(map(int, block.pop("text").split()))
+    assert of_ids and of_ids == of_words
+
+
+def test_odd_rows_of_token_ids(spark):
+    rows = [(1, [1, 2, 3], "a"), (1, [1, 2, 3], "a"), (None, [4, None], None), (2, None, "a"), (3, [], "b")]
+    mix = Mix(frame(spark, rows, TOKENIZED), (1,), budget=2, block_words=4, tokens="ids")
+    packed = Counter(token for block in records(mix.blocks()) for token in block["tokens"])
+    assert packed == {1: 4, 2: 4, 3: 4, 4: 2, None: 2}
+    assert all(row["taken"] == 2 * len(row["ids"] or []) for row in records(mix.usage()))
+
+
 def test_every_size_is_permuted(spark):
     indexes = spark.range(1, 70).selectExpr("id AS size", "explode(sequence(0, id - 1)) AS index")
     moved = records(indexes.withColumn("to", permute(F.col("index"), F.col("size"), F.lit(5))))
