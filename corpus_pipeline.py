@@ -4,17 +4,20 @@
 
 The input folder holds `documents.parquet` and `benchmark.parquet`. Every stage takes all that the one before
 kept. All but the last return documents with the columns they were given; the last returns blocks of words.
+With `--work-dir`, their results are kept there, and a run that is started again skips the finished stages.
 
 Null, blank and short texts go in the first stage, and repeated rows in the second. Given to a later stage on
 its own, odd rows are treated as its operator describes. An empty table stays empty through every stage.
 """
 
 import argparse
+import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clausegrid.llm.common.frames import save
+from clausegrid.llm.common.stages import StageStore
 from clausegrid.llm.decontamination import drop_contaminated
 from clausegrid.llm.mixing import write_shards
 from clausegrid.llm.quality.rules import drop_low_quality
@@ -22,6 +25,7 @@ from clausegrid.llm.queries import read_table, standard_mix
 from clausegrid.llm.simhash import drop_near_duplicates
 from clausegrid.llm.substrings import drop_repeated_passages
 from clausegrid.session import build_session
+from clausegrid.sources.scratch import scratch_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,11 +65,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written under `spark.checkpoint.dir` and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = save(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`. Each result is written and read back, and the stage's scratch tables freed.
+
+    The results stay in `work_dir`, where a later run over the same files finds them. Without it they are written
+    under `spark.checkpoint.dir` and last as long as the application.
+    """
+    docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    store = StageStore(spark, work_dir, docs, benchmark) if work_dir else StageStore(spark, scratch_folder(spark))
+    for name, stage in STAGES:
+        docs = store.next_result(name, partial(stage, spark, docs, sf_dir))
     return docs
 
 
@@ -73,8 +82,11 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("input_dir")
     parser.add_argument("output_dir")
+    parser.add_argument("--work-dir", help="keep each stage's result there, and skip the stages that it already has")
     options = parser.parse_args()
-    write_shards(run(build_session(), options.input_dir), options.output_dir)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("clausegrid").setLevel(logging.INFO)
+    write_shards(run(build_session(), options.input_dir, options.work_dir), options.output_dir)
 
 
 if __name__ == "__main__":
