@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clausegrid.functions.lists import collect_in_order
 from clausegrid.functions.logic import holds
+from clausegrid.operators.common.parallelism import spread_by
 from clausegrid.operators.common.parsing import with_computed
 from clausegrid.operators.redlines.planning import PARAGRAPH
 
@@ -77,13 +78,15 @@ def merged_stretches(pieces: DataFrame) -> DataFrame:
 def _measured_runs(applied: DataFrame, views: DataFrame) -> DataFrame:
     """The runs of edited paragraphs with their offsets in the visible text and their paragraph's `changes`.
 
-    Insertion ids follow edit order, so sorting the changes puts them in the order they are written in.
+    Insertion ids follow edit order, so sorting the changes puts them in the order they are written in. A file's
+    runs are one row anyway, so its changes join them there, and that one shuffle serves all later steps.
     """
     change = F.expr("struct(start_offset, end_offset, bigint(ins_w_id) AS ins_id, del_w_id, inserted_text)")
-    changes = applied.groupBy(*PARAGRAPH).agg(F.sort_array(F.collect_set(change)).alias("changes"))
-    edited = applied.groupBy("document_id").agg(F.collect_set("para_idx").alias("para_idxs"))
-    wanted = "inline(filter(runs, run -> array_contains(para_idxs, run.para_idx)))"
-    runs = views.join(edited, "document_id").selectExpr("document_id", wanted)
+    by_paragraph = spread_by(applied, "document_id").groupBy(*PARAGRAPH)
+    by_document = by_paragraph.agg(F.sort_array(F.collect_set(change)).alias("changes")).groupBy("document_id")
+    edited = by_document.agg(F.map_from_entries(F.collect_list(F.struct("para_idx", "changes"))).alias("changes"))
+    wanted = "inline(filter(runs, run -> changes[run.para_idx] IS NOT NULL))"
+    runs = views.hint("merge").join(edited, "document_id").selectExpr("document_id", "changes", wanted)
 
     paragraph, length = Window.partitionBy(*PARAGRAPH), F.length("shown_text")
     measures = {
@@ -93,7 +96,7 @@ def _measured_runs(applied: DataFrame, views: DataFrame) -> DataFrame:
     }
     rebuilt = F.col("child_idx").between(F.min("touched").over(paragraph), F.max("touched").over(paragraph))
     return (
-        runs.join(changes, PARAGRAPH)
+        runs.withColumn("changes", F.expr("changes[para_idx]"))
         .withColumns(measures)
         .withColumn("run_start", F.col("run_end") - length)
         .withColumn("touched", F.expr(f"IF({_IS_TOUCHED}, child_idx, NULL)"))

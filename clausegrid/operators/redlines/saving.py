@@ -51,7 +51,7 @@ def with_redlined_files(new_versions: DataFrame, rewrites: DataFrame, files: Dat
 
     A version whose file cannot be rewritten is left out.
     """
-    orders = new_versions.join(rewrites, "document_id", "left")
+    orders = new_versions.join(rewrites.hint("merge"), "document_id", "left")
     date = F.date_format(F.convert_timezone(None, F.lit("UTC"), "ts"), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     written = with_computed(
         spread_by(files, "document_id").join(orders.hint("merge"), "document_id"),
