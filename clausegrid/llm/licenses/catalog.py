@@ -49,7 +49,8 @@ def builtin_catalog(spark: SparkSession) -> DataFrame:
 
     It holds the files in `texts`, alone and under each of their names as a title, and for all LICENSES the SPDX
     tag and the usual one-sentence notices. `digests.csv` has the `digest` that a scan gives for each long
-    text in Debian's common-licenses folder: whole, and up to "END OF TERMS AND CONDITIONS", where copies often stop.
+    text in Debian's common-licenses folder: whole, up to "END OF TERMS AND CONDITIONS", where copies often stop,
+    and the header that its appendix suggests for source files.
     """
     files = sorted(resources.files(__package__).joinpath("texts").iterdir(), key=str)
     texts = _literal_rows(spark, "text", [(file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in files])

@@ -101,6 +101,8 @@ def test_long_licences_are_known_by_their_digests(spark):
         (apache.replace("[yyyy] [name of copyright owner]", "2031 Ada Example"), "Apache-2.0"),
         ("".join(apache.partition("END OF TERMS AND CONDITIONS")[:2]), "Apache-2.0"),
         (textwrap.indent(gpl.replace("License", "LICENCE").replace("https:", "http:"), "# "), "GPL-3.0"),
+        (f"Copyright 2031 Ada Example\n\n{apache[apache.index('Licensed under the Apache') :]}", "Apache-2.0"),
+        (gpl[gpl.index("This program is free software") : gpl.index("Also add information")], "GPL-3.0"),
         (mozilla.replace("\n", "\r\n"), "MPL-2.0"),
         (apache.replace("royalty-free", "royalty-bearing"), None),
     ]
