@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clausegrid.llm.chat.formatting import format_conversations, read_back
 from clausegrid.llm.common.columns import in_fold, text_of, words_of
 from clausegrid.llm.decontamination import find_contamination
+from clausegrid.llm.divergence.audit import audit_sources
 from clausegrid.llm.licenses.scan import scan_licenses
 from clausegrid.llm.mixing import Mix
 from clausegrid.llm.quality.classifier import fit_quality_model, score_quality
@@ -14,7 +15,9 @@ from clausegrid.llm.quality.rules import COUNTS, apply_quality_rules
 from clausegrid.llm.scoring.documents import score_documents
 from clausegrid.llm.simhash import near_duplicate_groups
 from clausegrid.llm.substrings import remove_repeated_passages
+from clausegrid.llm.toxicity.classifier import fit_toxicity_model, score_toxicity
 from clausegrid.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
+from clausegrid.llm.whitening import Whitening, is_finite_vector
 from clausegrid.operators.common.parallelism import on_all_cores
 
 URL_RULES = (
@@ -97,3 +100,43 @@ def quality_rule_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's counts and tokenizer measures, and whether the quality rules keep it."""
     judged = apply_quality_rules(read_table(spark, input_dir, "documents"))
     return judged.select("doc_id", *COUNTS, "base_failed", "kept", "reason", "script", *MEASURES)
+
+
+def source_divergence_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How far apart each two sources of a language are, and the 50 terms that each source overuses most."""
+    return audit_sources(read_table(spark, input_dir, "documents"), min_documents=30, smoothing=5, top_terms=50)
+
+
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's toxicity under a machine that never saw the labels of the held-out fifth."""
+    docs, held_out = read_table(spark, input_dir, "documents"), in_fold(0, 5)
+    model = fit_toxicity_model(docs, read_table(spark, input_dir, "labels").where(~held_out))
+    scored = score_toxicity(on_all_cores(docs.select("doc_id", "text")), model, threshold=0.5)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def whitened_components(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The first 32 whitened components of each embedding, after rounding it down to 64ths and shifting it by a million.
+
+    `deviation` is n^2 times the vector's squared distance from the mean, exactly; null if that outgrows a long.
+    """
+    finite = read_table(spark, input_dir, "embeddings").where(is_finite_vector(F.col("embedding")))
+    rounded = finite.selectExpr("vec_id", "transform(embedding, c -> try_add(floor(64 * double(c)), 1000000)) AS x")
+    whitening = Whitening(rounded, "x", components=32)
+    moments, explained = whitening.model.moments, F.lit(whitening.model.explained).cast("array<double>")
+
+    n = F.lit(moments.weight).cast("long")
+    origin, offsets = (F.lit(part).try_cast("array<long>") for part in (moments.origin, moments.offsets))
+    scaled = F.zip_with("x", origin, lambda x, start: F.try_multiply(n, F.try_subtract(x, start)))
+    distances = F.zip_with(scaled, offsets, lambda x, offset: F.try_subtract(x, offset))
+    deviation = F.aggregate(distances, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    components = whitening.rows().select("vec_id", deviation.alias("deviation"), "whitened")
+    return components.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        explained[F.col("place")].alias("explained"),
+        F.lit(whitening.identity_error()).alias("identity_error"),
+    )
