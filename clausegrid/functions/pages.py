@@ -5,20 +5,29 @@ from pyspark.sql import functions as F
 
 from clausegrid.functions.text import ColumnOrName, joined, non_blank, or_empty
 
+PAGE_SEPARATOR = "\n\n"
+
 
 def pdf_pages(page_items: ColumnOrName) -> Column:
     """One text per page, from the items extracted from it."""
     return F.transform(page_items, lambda items: F.concat_ws(" ", items))
 
 
-def chat_style_text(page_items: ColumnOrName) -> Column:
+def spaced_pages(page_items: ColumnOrName) -> Column:
+    """The same as the assistant gets them, where a null item still takes up a space."""
+    return F.transform(page_items, lambda items: or_empty(F.array_join(items, " ", "")))
+
+
+def chat_style_text(pages: ColumnOrName) -> Column:
     """What the assistant reads and searches: every page, untrimmed, under "[Page N]"."""
-    pages = F.transform(
-        page_items, lambda items, n: joined("[Page ", n + 1, "]\n", or_empty(F.array_join(items, " ", "")))
-    )
-    return F.array_join(pages, "\n\n")
+    return F.array_join(F.transform(pages, lambda page, n: joined("[Page ", n + 1, "]\n", page)), PAGE_SEPARATOR)
 
 
 def review_style_text(pages: ColumnOrName) -> Column:
-    """What a review reads: the pages that are not blank, trimmed, under "## Page N"."""
-    return F.array_join(F.transform(pages, lambda page, n: joined("## Page ", n + 1, "\n\n", non_blank(page))), "\n\n")
+    """What a review reads: the pages that are not blank, trimmed, under their headings."""
+    headed = F.transform(pages, lambda page, n: joined(review_heading(n + 1), non_blank(page)))
+    return F.array_join(headed, PAGE_SEPARATOR)
+
+
+def review_heading(page_number: Column) -> Column:
+    return joined("## Page ", page_number, "\n\n")

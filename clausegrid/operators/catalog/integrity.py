@@ -11,7 +11,7 @@ from clausegrid.operators.reviews.grid import POSITION, live_cells, review_colum
 def integrity_findings(
     documents: DataFrame, versions: DataFrame, folders: DataFrame, reviews: DataFrame, cells: DataFrame
 ) -> DataFrame:
-    """(problem, record_id) for every inconsistency; a record may have several."""
+    """(problem, record_id) for every inconsistency; a record may have several. Versions have `file_bytes`."""
     current = current_versions(documents, versions)
     return union_all(
         [
@@ -23,7 +23,7 @@ def integrity_findings(
 
 
 def _document_findings(documents: DataFrame, current: DataFrame, folders: DataFrame) -> DataFrame:
-    files = current.selectExpr("document_id", "content IS NULL AS is_lost")
+    files = current.selectExpr("document_id", "file_bytes IS NULL AS is_lost")
     filed = with_match(documents, folders.select("project_id", "folder_id"), "is_filed")
     return _findings(
         filed.join(files, "document_id", "left"),

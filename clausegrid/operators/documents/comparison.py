@@ -18,6 +18,7 @@ from clausegrid.functions.text import collapse_spaces
 from clausegrid.operators.common.hot_groups import with_rank
 from clausegrid.operators.common.parallelism import spread_by
 from clausegrid.operators.common.parsing import with_computed
+from clausegrid.operators.documents.stored import StoredFiles
 from clausegrid.operators.documents.texts import version_texts
 from clausegrid.operators.documents.versions import VERSION_KEY
 from clausegrid.sources.scratch import materialize
@@ -26,17 +27,17 @@ _STRIP_WORDS = 16_384
 _GAPS = pa.list_(pa.struct(dict.fromkeys(("old_position", "old_end", "new_position", "new_end"), pa.int32())))
 
 
-def compared_versions(documents: DataFrame, versions: DataFrame) -> DataFrame:
+def compared_versions(documents: DataFrame, files: StoredFiles) -> DataFrame:
     """One row per version with a predecessor: its `outcome` (no_text, same or changed), word counts and `passages`.
 
     Each passage replaces the words `removed` at `old_position` by those `added` at `new_position`, counted from 0.
     """
-    listed = versions.select(*VERSION_KEY, "created_at").join(documents, "document_id", "left_semi")
+    listed = files.versions.select(*VERSION_KEY, "created_at").join(documents, "document_id", "left_semi")
     several = listed.groupBy("document_id").count().where("count > 1")
     histories = materialize(listed.join(several, "document_id", "left_semi"))
     ranked = with_rank(histories, "rank", ["document_id"], ["created_at", "version_id"])
     text = F.when(F.array_size("pages") > 0, F.trim(collapse_spaces(F.array_join("pages", " "))))
-    texts = materialize(version_texts(ranked, versions).select(*VERSION_KEY, "rank", text.alias("new")))
+    texts = materialize(version_texts(ranked, files).select(*VERSION_KEY, "rank", text.alias("new")))
 
     earlier = texts.selectExpr("document_id", "rank + 1 AS rank", "version_id AS previous_version_id", "new AS old")
     pairs = spread_by(texts, "document_id", "rank").join(earlier.hint("merge"), ["document_id", "rank"])

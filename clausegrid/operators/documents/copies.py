@@ -1,4 +1,7 @@
-"""Copying documents, and filing them into projects."""
+"""Copying documents, and filing them into projects.
+
+A copy names the file of its source, so no bytes are read. `versions` here are those of `StoredFiles.described`.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +29,7 @@ def judge_replications(log: DataFrame, documents: DataFrame, versions: DataFrame
         clamped.cast("int").alias("copies"),
         json_string("body", "new_filename").alias("new_filename"),
     )
-    stored = current_versions(documents, versions.where(F.isnotnull("content")))
+    stored = current_versions(documents, versions.where(F.isnotnull("file_bytes")))
     originals = documents.select("document_id", "project_id", "filename", "file_type", "status").join(
         stored.selectExpr("document_id", "version_id AS source_version_id"), "document_id", "left"
     )
@@ -52,7 +55,8 @@ def replicas(requests: DataFrame, versions: DataFrame) -> DataFrame:
             }
         )
     )
-    stored = as_new_versions(as_new_documents(copies), storage_key("documents", "source", "source_path"))
+    registered = as_new_documents(copies, size="file_bytes")
+    stored = as_new_versions(registered, storage_key("documents", "source", "source_path"))
     return _with_rendition(stored, may_be_own_file=False)
 
 
@@ -74,7 +78,7 @@ def judge_assignments(log: DataFrame, documents: DataFrame, versions: DataFrame,
     )
     current = current_versions(documents, versions, "filename").selectExpr(
         "document_id",
-        "content IS NULL AS is_lost",
+        "file_bytes IS NULL AS is_lost",
         """named_struct('source_version_id', version_id, 'version_number', coalesce(version_number, 1),
                         'source', source, 'display_name', coalesce(display_name, filename)) AS start""",
     )
@@ -161,8 +165,7 @@ def _with_source_file(rows: DataFrame, versions: DataFrame) -> DataFrame:
         "version_id AS source_version_id",
         "storage_path AS source_path",
         "nullif(pdf_storage_path, '') AS source_rendition",
-        "content",
-        "page_items",
-        "bookmarks",
+        "file_id",
+        "file_bytes",
     )
     return files.join(rows, "source_version_id")

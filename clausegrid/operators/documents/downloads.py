@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from clausegrid.functions.filenames import download_name
 from clausegrid.functions.json_values import json_strings
 from clausegrid.operators.catalog.rights import Rights
-from clausegrid.operators.common.keyed import named_by
 from clausegrid.operators.common.parallelism import task_count
 from clausegrid.operators.common.parsing import with_computed
 from clausegrid.operators.common.requests import logged_requests
+from clausegrid.operators.documents.stored import StoredFiles
 from clausegrid.operators.documents.versions import VERSION_KEY, current_pointers
 from clausegrid.sources.scratch import materialize
 
@@ -21,7 +21,7 @@ def download_requests(log: DataFrame) -> DataFrame:
     return requests.select("request_id", "user_id", document_ids, F.lit("exported").alias("outcome"))
 
 
-def requested_files(requests: DataFrame, documents: DataFrame, versions: DataFrame, rights: Rights) -> DataFrame:
+def requested_files(requests: DataFrame, documents: DataFrame, stored: StoredFiles, rights: Rights) -> DataFrame:
     """The current file of each listed document that the requester may read. Lost files are skipped.
 
     A file is measured and hashed once, however many requests want it.
@@ -29,8 +29,8 @@ def requested_files(requests: DataFrame, documents: DataFrame, versions: DataFra
     listed = requests.select("request_id", "user_id", F.explode("document_ids").alias("document_id"))
     readable = rights.readable_documents(listed, documents)
     wanted = materialize(readable.join(current_pointers(documents, "filename"), "document_id"))
-    stored = named_by(versions.where(F.isnotnull("content")), wanted, "version_id")
-    files = with_computed(stored, size_bytes=F.length("content").cast("bigint"), sha256=F.sha2("content", 256))
+    found = stored.of(wanted.select(*VERSION_KEY).distinct(), "content").where(F.isnotnull("content"))
+    files = with_computed(found, size_bytes=F.length("content").cast("bigint"), sha256=F.sha2("content", 256))
     return files.join(wanted, VERSION_KEY).select(
         "request_id",
         "document_id",

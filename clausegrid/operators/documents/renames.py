@@ -29,10 +29,10 @@ def renamed_documents(documents: DataFrame, renames: DataFrame) -> DataFrame:
     return changed_rows(documents, changes, ["document_id"])
 
 
-def version_names(versions: DataFrame, renames: DataFrame) -> DataFrame:
-    """(version_id, display_name) of renamed versions. Renaming a document names its current version too."""
+def renamed_versions(versions: DataFrame, renames: DataFrame) -> DataFrame:
+    """The versions that get a new display name. Renaming a document names its current version too."""
     last = last_per_key(renames.where("outcome IN ('renamed', 'cleared')"), VERSION_KEY, REQUEST_ORDER)
-    return last.join(versions.select(*VERSION_KEY), VERSION_KEY).selectExpr("version_id", "new_name AS display_name")
+    return changed_rows(versions, last.selectExpr(*VERSION_KEY, "new_name AS display_name"), VERSION_KEY)
 
 
 def _requests(log: DataFrame, action: str, target: str, field: str) -> DataFrame:

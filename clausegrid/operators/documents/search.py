@@ -22,6 +22,7 @@ from clausegrid.functions.text import (
 from clausegrid.operators.common.keyed import named_by
 from clausegrid.operators.common.parsing import with_computed
 from clausegrid.operators.common.requests import logged_requests
+from clausegrid.operators.documents.stored import StoredFiles
 from clausegrid.operators.documents.texts import current_texts, with_text
 
 DEFAULT_MAX_RESULTS = 20
@@ -50,9 +51,9 @@ def find_requests(log: DataFrame) -> DataFrame:
     )
 
 
-def phrase_hits(searches: DataFrame, documents: DataFrame, versions: DataFrame) -> DataFrame:
+def phrase_hits(searches: DataFrame, documents: DataFrame, files: StoredFiles) -> DataFrame:
     """The first `max_results` hits of each search, with their place, wording and context in the original text."""
-    texts = with_computed(_searched_texts(searches, documents, versions), folded=_folded("text"))
+    texts = with_computed(_searched_texts(searches, documents, files), folded=_folded("text"))
     patterns = searches.where("query IS NOT NULL AND max_results > 0").withColumn("pattern", _pattern("query"))
     matched = with_computed(
         with_text(patterns, texts, ["request_id"]),
@@ -81,9 +82,9 @@ def phrase_hits(searches: DataFrame, documents: DataFrame, versions: DataFrame)
     )
 
 
-def match_counts(searches: DataFrame, documents: DataFrame, versions: DataFrame) -> DataFrame:
+def match_counts(searches: DataFrame, documents: DataFrame, files: StoredFiles) -> DataFrame:
     """How often each search matches in all, and whether `max_results` cuts its hits short."""
-    texts = with_computed(_searched_texts(searches, documents, versions), text=searchable(non_empty("text")))
+    texts = with_computed(_searched_texts(searches, documents, files), text=searchable(non_empty("text")))
     outcome = first_that_applies(empty_query=F.isnull("query"), unreadable=F.isnull("text"), otherwise="ok")
     counted = with_text(searches, texts, ["request_id"]).withColumns(
         {"outcome": outcome, "total_matches": occurrences("text", searchable("query"))}
@@ -97,14 +98,14 @@ def match_counts(searches: DataFrame, documents: DataFrame, versions: DataFrame)
     )
 
 
-def phrase_sweep(documents: DataFrame, versions: DataFrame, phrases: Sequence[str]) -> DataFrame:
+def phrase_sweep(documents: DataFrame, files: StoredFiles, phrases: Sequence[str]) -> DataFrame:
     """Where each phrase of a watch list occurs in each document. Every file is read and normalised once."""
 
     def counted(phrase: Column) -> Column:
         sought = searchable(trim(phrase))
         return record(phrase=phrase, counts=F.transform("pages", lambda page: occurrences(page, sought)))
 
-    texts = with_computed(current_texts(documents, versions, "project_id"), pages=F.transform("pages", searchable))
+    texts = with_computed(current_texts(documents, files, "project_id"), pages=F.transform("pages", searchable))
     per_phrase = F.transform(F.lit(list(dict.fromkeys(phrases))).cast("array<string>"), counted)
     found = texts.select("document_id", "project_id", F.inline(per_phrase)).where(F.array_max("counts") > 0)
     return found.select(
@@ -117,10 +118,10 @@ def phrase_sweep(documents: DataFrame, versions: DataFrame, phrases: Sequence[st
     )
 
 
-def _searched_texts(searches: DataFrame, documents: DataFrame, versions: DataFrame) -> DataFrame:
+def _searched_texts(searches: DataFrame, documents: DataFrame, files: StoredFiles) -> DataFrame:
     """(document_id, text) of just the searched documents, each once however often it is searched."""
     searched = named_by(documents, searches, "document_id")
-    return current_texts(searched, versions).select("document_id", F.col("chat_text").alias("text"))
+    return current_texts(searched, files).select("document_id", F.col("chat_text").alias("text"))
 
 
 def _folded(text: ColumnOrName) -> Column:

@@ -6,42 +6,71 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clausegrid.functions.lists import record
-from clausegrid.functions.pages import chat_style_text, pdf_pages, review_style_text
+from clausegrid.functions.logic import first_that_applies
+from clausegrid.functions.pages import chat_style_text, pdf_pages, review_style_text, spaced_pages
 from clausegrid.functions.text import joined, trim
 from clausegrid.operators.common.hot_groups import spread_join
+from clausegrid.operators.common.keyed import with_match
 from clausegrid.operators.common.parallelism import on_all_cores
 from clausegrid.operators.common.parsing import with_computed
+from clausegrid.operators.documents.stored import StoredFiles
 from clausegrid.operators.documents.versions import VERSION_KEY, current_pointers
+from clausegrid.sources.scratch import materialize_counting
 from clausegrid.sources.word.reading import word_paragraphs, word_revisions, word_runs
 
 READINGS_PER_TASK = 2_000
 OUTLINE_LINES = 30
 OUTLINE_TITLE_CHARS = 100
 PAGES_WITHOUT_OUTLINE = 5
+TEXT_COLUMNS = ("kind", "pages", "chat_pages", "bookmarks")
 
+_STORED_AS_WORD = "endswith(storage_path, '.docx')"
 
-def version_texts(wanted: DataFrame, versions: DataFrame) -> DataFrame:
-    """Add the texts of its file to each wanted (document_id, version_id, ...) row that exists.
 
-    `pages` is one text per page, a Word file being one page; `chat_text` and `review_text` are the whole text
-    in the two styles. All are null for a file that cannot be read, and those not used are never computed.
-    Only wanted files are opened, and the bytes of PDFs stay behind at the scan.
+def text_columns(word_text: Column) -> dict[str, Column]:
+    """The TEXT_COLUMNS of the row's file, given its text if it is a Word file.
+
+    `kind` is word, pdf or null for an unreadable file, which has no `pages`. A Word file is one page. `chat_pages` is
+    null unless the assistant sees the pages differently.
     """
+    has_null_item = F.exists("page_items", lambda items: F.exists(items, lambda item: item.isNull()))
+    return {
+        "kind": first_that_applies(word=word_text.isNotNull(), pdf=F.isnotnull("page_items")),
+        "pages": F.coalesce(F.nvl2(word_text, F.array(word_text), pdf_pages("page_items")), F.array()),
+        "chat_pages": F.when(has_null_item, spaced_pages("page_items")),
+        "bookmarks": F.col("bookmarks"),
+    }
+
+
+def extracted_texts(wanted: DataFrame, files: StoredFiles) -> DataFrame:
+    """Open the wanted versions' files and add their TEXT_COLUMNS. The bytes of PDFs stay behind at the scan."""
     word_bytes = F.when(F.isnull("page_items"), F.col("content")).alias("content")
-    files = on_all_cores(versions.select(*VERSION_KEY, "page_items", "bookmarks", word_bytes).join(wanted, VERSION_KEY))
-    opened = with_computed(files, word_text=F.array_join(word_paragraphs("content"), "\n")).drop("content")
-    return opened.withColumns(
+    opened = with_computed(
+        on_all_cores(files.of(wanted, "page_items", "bookmarks", word_bytes)),
+        word_text=F.array_join(word_paragraphs("content"), "\n"),
+    )
+    return opened.withColumns(text_columns(F.col("word_text"))).select(*wanted.columns, *TEXT_COLUMNS)
+
+
+def version_texts(wanted: DataFrame, files: StoredFiles) -> DataFrame:
+    """Add the TEXT_COLUMNS of its file to each wanted (document_id, version_id, ...) row that exists.
+
+    `chat_text` and `review_text` are the whole text in the two styles. They are null for a file that cannot be read,
+    and never computed if not used. A file is opened only if no text is kept for its present content.
+    """
+    texts = extracted_texts(wanted, files) if files.texts is None else _kept_or_extracted(wanted, files)
+    word_text, is_pdf = F.when(F.col("kind") == "word", F.get("pages", 0)), F.col("kind") == "pdf"
+    return texts.withColumns(
         {
-            "pages": F.nvl2("word_text", F.array("word_text"), pdf_pages("page_items")),
-            "chat_text": F.coalesce("word_text", chat_style_text("page_items")),
-            "review_text": F.coalesce("word_text", review_style_text(pdf_pages("page_items"))),
+            "chat_text": word_text.when(is_pdf, chat_style_text(F.coalesce("chat_pages", "pages"))),
+            "review_text": word_text.when(is_pdf, review_style_text("pages")),
         }
     )
 
 
-def current_texts(documents: DataFrame, versions: DataFrame, *document_columns: str) -> DataFrame:
+def current_texts(documents: DataFrame, files: StoredFiles, *document_columns: str) -> DataFrame:
     """The texts, as in `version_texts`, of each document's current version, with the named document columns."""
-    return version_texts(current_pointers(documents, *document_columns), versions)
+    return version_texts(current_pointers(documents, *document_columns), files)
 
 
 def with_text(rows: DataFrame, texts: DataFrame, row_id: Sequence[str], load: DataFrame | None = None) -> DataFrame:
@@ -53,20 +82,19 @@ def with_text(rows: DataFrame, texts: DataFrame, row_id: Sequence[str], load: Da
     return spread_join(rows, texts, key, item_id=row_id, items_per_task=READINGS_PER_TASK, how="left", load=load)
 
 
-def paged_texts(versions: DataFrame) -> DataFrame:
+def paged_texts(files: StoredFiles) -> DataFrame:
     """Each PDF's page count and its text in the chat style and the review style."""
-    return versions.where(F.isnotnull("page_items")).select(
+    return files.whole.where(F.isnotnull("page_items")).select(
         "version_id",
         F.size("page_items").alias("page_count"),
-        chat_style_text("page_items").alias("chat_text"),
+        chat_style_text(spaced_pages("page_items")).alias("chat_text"),
         review_style_text(pdf_pages("page_items")).alias("review_text"),
     )
 
 
-def word_texts(versions: DataFrame) -> DataFrame:
+def word_texts(files: StoredFiles) -> DataFrame:
     """The accepted view of every version stored as .docx; `readable` is false if it is no Word file."""
-    opened = _stored_as_word(versions).withColumn("paragraphs", word_paragraphs("content"))
-    return opened.select(
+    return files.reduced(_STORED_AS_WORD, paragraphs=word_paragraphs("content")).select(
         "version_id",
         F.isnotnull("paragraphs").alias("readable"),
         F.array_size("paragraphs").alias("paragraph_count"),
@@ -74,38 +102,45 @@ def word_texts(versions: DataFrame) -> DataFrame:
     )
 
 
-def run_table(versions: DataFrame) -> DataFrame:
+def run_table(files: StoredFiles) -> DataFrame:
     """One row per run of every version stored as .docx, or one row of kind error if it is no Word file."""
-    opened = with_computed(_stored_as_word(versions), runs=word_runs("content"))
+    opened = files.reduced(_STORED_AS_WORD, runs=word_runs("content"))
     runs = opened.where("runs IS NULL OR size(runs) > 0").select("version_id", F.inline_outer("runs"))
     return runs.fillna({"para_idx": -1, "run_idx": -1, "kind": "error"}).drop("child_idx", "shown_text")
 
 
-def numbered_revisions(versions: DataFrame) -> DataFrame:
+def numbered_revisions(files: StoredFiles) -> DataFrame:
     """The revisions that have an id, of every Word file, counted from 0 in file order."""
     numbered = F.filter(word_revisions("content"), lambda revision: revision["w_id"].isNotNull())
-    listed = on_all_cores(versions).select("version_id", F.posexplode(numbered).alias("ordinal", "change"))
+    listed = files.reduced(changes=numbered).select("version_id", F.posexplode("changes").alias("ordinal", "change"))
     return listed.select("version_id", "ordinal", "change.kind", "change.w_id", "change.author", "change.text")
 
 
-def outlines(documents: DataFrame, versions: DataFrame) -> DataFrame:
+def outlines(documents: DataFrame, files: StoredFiles) -> DataFrame:
     """Navigation nodes: a Word file's first lines, and a longer PDF's bookmarks or else its pages."""
 
     def node(title: Column, page_number: Column | None = None) -> Column:
         return record(title=title, page_number=F.lit(page_number).cast("int"))
 
-    lines = F.slice(F.filter(F.split("word_text", "\n"), lambda line: trim(line) != ""), 1, OUTLINE_LINES)
+    lines = F.slice(F.filter(F.split(F.get("pages", 0), "\n"), lambda line: trim(line) != ""), 1, OUTLINE_LINES)
     bookmarks = F.transform("bookmarks", lambda title, n: node(F.coalesce(title, joined("Item ", n + 1))))
-    pages = F.transform(F.sequence(F.lit(1), F.size("page_items")), lambda page: node(joined("Page ", page), page))
+    pages = F.transform(F.sequence(F.lit(1), F.size("pages")), lambda page: node(joined("Page ", page), page))
+    headlines = F.transform(lines, lambda line: node(F.substring(line, 1, OUTLINE_TITLE_CHARS)))
     nodes = (
-        F.when(F.isnull("page_items"), F.transform(lines, lambda line: node(F.substring(line, 1, OUTLINE_TITLE_CHARS))))
-        .when(F.size("page_items") <= PAGES_WITHOUT_OUTLINE, None)
+        F.when(F.col("kind") == "word", headlines)
+        .when(F.size("pages") <= PAGES_WITHOUT_OUTLINE, None)
         .when(F.array_size("bookmarks") > 0, bookmarks)
         .otherwise(pages)
     )
-    listed = current_texts(documents, versions).select("document_id", F.posexplode(nodes).alias("node_no", "node"))
+    listed = current_texts(documents, files).select("document_id", F.posexplode(nodes).alias("node_no", "node"))
     return listed.select("document_id", "node_no", "node.*")
 
 
-def _stored_as_word(versions: DataFrame) -> DataFrame:
-    return on_all_cores(versions.where(F.col("storage_path").endswith(".docx")))
+def _kept_or_extracted(wanted: DataFrame, files: StoredFiles) -> DataFrame:
+    marked = with_match(files.of(wanted, "digest"), files.texts.select("version_id", "digest"), "is_kept")
+    marked, missing = materialize_counting(marked, ~F.col("is_kept"))
+    found = marked.where("is_kept").select(*wanted.columns)
+    kept = files.texts.select("version_id", *TEXT_COLUMNS).join(found, "version_id")
+    if not missing:
+        return kept
+    return kept.unionByName(extracted_texts(marked.where("NOT is_kept").select(*wanted.columns), files))

@@ -47,7 +47,7 @@ def as_new_versions(files: DataFrame, storage_path: Column) -> DataFrame:
     )
 
 
-def as_new_documents(files: DataFrame, source: str = "upload") -> DataFrame:
+def as_new_documents(files: DataFrame, source: str = "upload", size: str = "length(content)") -> DataFrame:
     """Complete rows of (document_id, user_id, filename, ts, content, ...) as ready documents at version 1.
 
     Each resulting row has the columns of both the document and its version.
@@ -58,7 +58,7 @@ def as_new_documents(files: DataFrame, source: str = "upload") -> DataFrame:
             "version_number": F.lit(1),
             "source": F.lit(source),
             "display_name": F.col("filename"),
-            "size_bytes": F.length("content").cast("bigint"),
+            "size_bytes": F.expr(size).cast("bigint"),
             "status": F.lit("ready"),
         }
     )

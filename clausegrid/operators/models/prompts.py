@@ -9,6 +9,7 @@ from clausegrid.functions.formats import FORMAT_HINTS, known_format
 from clausegrid.functions.lists import collect_in_order, lookup, record
 from clausegrid.functions.text import joined, non_empty, or_empty, trim
 from clausegrid.operators.common.keyed import named_by
+from clausegrid.operators.documents.stored import StoredFiles
 from clausegrid.operators.documents.texts import current_texts, with_text
 from clausegrid.operators.reviews.grid import GRID_ROW
 from clausegrid.sources.scratch import materialize
@@ -44,21 +45,21 @@ Reply with JSON shaped like {"prompt": "..."} and nothing else.
 _TITLE_INSTRUCTIONS = "Reply with a title of a few words for the conversation that opens with the message below.\n"
 
 
-def with_document_text(tasks: DataFrame, task_id: str, documents: DataFrame, versions: DataFrame) -> DataFrame:
+def with_document_text(tasks: DataFrame, task_id: str, documents: DataFrame, files: StoredFiles) -> DataFrame:
     """Add the `filename` and current `text` of each task's document; the text is empty if it cannot be read."""
-    texts = current_texts(named_by(documents, tasks, "document_id"), versions).select("document_id", "review_text")
+    texts = current_texts(named_by(documents, tasks, "document_id"), files).select("document_id", "review_text")
     named = tasks.join(documents.select("document_id", "filename"), "document_id")
     described = with_text(named, texts, [task_id], load=tasks)
     return described.withColumn("text", or_empty("review_text")).drop("review_text")
 
 
-def extraction_tasks(positions: DataFrame, documents: DataFrame, versions: DataFrame) -> DataFrame:
+def extraction_tasks(positions: DataFrame, documents: DataFrame, files: StoredFiles) -> DataFrame:
     """One row per review and document among the positions: column_indexes, questions, filename and text."""
     asked = collect_in_order(record(index="column_index", question=column_question()), "list_position")
     tasks = positions.groupBy(*GRID_ROW).agg(
         asked["index"].alias("column_indexes"), F.array_join(asked["question"], "").alias("questions")
     )
-    return with_document_text(materialize(tasks), "review_id", documents, versions)
+    return with_document_text(materialize(tasks), "review_id", documents, files)
 
 
 def single_requests(tasks: DataFrame) -> DataFrame:

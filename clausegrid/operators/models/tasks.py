@@ -13,6 +13,7 @@ from clausegrid.operators.chats.citations import block_citations, citation_piece
 from clausegrid.operators.chats.messages import with_message_text
 from clausegrid.operators.common.keyed import named_by, union_all
 from clausegrid.operators.common.parsing import with_json
+from clausegrid.operators.documents.stored import StoredFiles
 from clausegrid.operators.documents.texts import current_texts
 from clausegrid.operators.evidence import located_quotes
 from clausegrid.operators.models.calls import ModelCalls
@@ -59,19 +60,19 @@ def message_tasks(messages: DataFrame, workflows: DataFrame, profiles: DataFrame
     return tasks.dropna()
 
 
-def answered_tasks(tasks: DataFrame, documents: DataFrame, versions: DataFrame, calls: ModelCalls) -> DataFrame:
+def answered_tasks(tasks: DataFrame, documents: DataFrame, files: StoredFiles, calls: ModelCalls) -> DataFrame:
     """The model's one answer to each task and document, with every citation checked against the pages.
 
     A long text is read in parts, whose answers are then combined. A failed call, or a document without text, gives
     a row with status error.
     """
     tasks = materialize(tasks)
-    parts = in_parts(with_document_text(tasks, "task_id", documents, versions))
+    parts = in_parts(with_document_text(tasks, "task_id", documents, files))
     prompts = parts.select(*_ANSWER_KEY, "instruction", "filename", "part_no", question_prompt().alias("prompt"))
     replies = combined_replies(calls.with_replies(prompts), question_prompt(), calls).select(*_ANSWER_KEY, "reply")
 
     pieces = citation_pieces(block_citations(replies, *_ANSWER_KEY))
-    texts = current_texts(named_by(documents, tasks, "document_id"), versions)
+    texts = current_texts(named_by(documents, tasks, "document_id"), files)
     checked = collect_in_order(F.struct("ref", "page", "quote", "verdict", "is_exact"), "entry_no", "piece_no")
     located = located_quotes(pieces, texts, ["task_id"], load=tasks)
     evidence = located.groupBy(*_ANSWER_KEY).agg(checked.alias("citations"))

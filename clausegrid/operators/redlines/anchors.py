@@ -10,8 +10,9 @@ from clausegrid.operators.common.keyed import named_by
 from clausegrid.operators.common.parallelism import on_all_cores
 from clausegrid.operators.common.parsing import with_computed
 from clausegrid.operators.common.requests import REQUEST_ORDER, logged_requests
+from clausegrid.operators.documents.stored import StoredFiles
 from clausegrid.operators.documents.texts import with_text
-from clausegrid.operators.documents.versions import current_versions
+from clausegrid.operators.documents.versions import current_pointers
 from clausegrid.sources.word.reading import word_editing_view
 
 EDIT_ORDER = (*REQUEST_ORDER, "edit_no")
@@ -32,10 +33,10 @@ def requested_edits(log: DataFrame) -> DataFrame:
     return entries.where(is_json_object("edit")).withColumns(texts).drop("edit")
 
 
-def editable_files(wanted: DataFrame, documents: DataFrame, versions: DataFrame) -> DataFrame:
+def editable_files(wanted: DataFrame, documents: DataFrame, stored: StoredFiles) -> DataFrame:
     """(document_id, content) of the current version of each wanted document of type docx."""
     editable = named_by(documents.where("file_type = 'docx'"), wanted, "document_id")
-    return current_versions(editable, versions).select("document_id", "content")
+    return stored.of(current_pointers(editable), "content").select("document_id", "content")
 
 
 def editing_views(files: DataFrame, with_runs: bool = False) -> DataFrame:

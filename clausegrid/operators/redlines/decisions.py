@@ -11,8 +11,9 @@ from clausegrid.operators.common.keyed import changed_rows, first_per_key, named
 from clausegrid.operators.common.parallelism import spread_by
 from clausegrid.operators.common.parsing import with_computed
 from clausegrid.operators.common.requests import REQUEST_ORDER, logged_requests
+from clausegrid.operators.documents.stored import FILE_COLUMNS, StoredFiles
 from clausegrid.operators.documents.texts import with_text
-from clausegrid.operators.documents.versions import current_versions
+from clausegrid.operators.documents.versions import current_pointers, current_versions
 from clausegrid.sources.schemas import EDIT_STATUSES
 from clausegrid.sources.word.reading import word_revisions
 from clausegrid.sources.word.rewriting import settle_revisions
@@ -36,13 +37,14 @@ def judge_decisions(log: DataFrame, edits: DataFrame, documents: DataFrame, righ
     return checked.join(splittable(first), "edit_id", "left").withColumn("outcome", outcome)
 
 
-def settled_versions(decisions: DataFrame, documents: DataFrame, versions: DataFrame) -> DataFrame:
+def settled_versions(decisions: DataFrame, documents: DataFrame, stored: StoredFiles) -> DataFrame:
     """The rewritten current version of each Word document with decisions.
 
     Adds its `new_text`, `revisions_left`, and how many decisions `matched` a revision. A revision obeys the first
     decision that names its id, unless an earlier decision has dropped a revision around it.
     """
-    files = _current_files(decisions, documents, versions)
+    current = current_versions(named_by(documents, decisions, "document_id"), stored.versions.drop(*FILE_COLUMNS))
+    files = stored.of(current, *FILE_COLUMNS)
     named = decisions.selectExpr("document_id", "status", *REQUEST_ORDER, "explode(array(del_w_id, ins_w_id)) AS w_id")
     verdict = "struct(ordinal, nested, struct(ts, request_id) AS turn, (kind = 'ins') = (status = 'accepted') AS stays)"
     verdicts = (
@@ -60,7 +62,7 @@ def settled_versions(decisions: DataFrame, documents: DataFrame, versions: DataF
     still_there = """filter(verdicts, verdict -> NOT exists(removals, around -> around.turn < verdict.turn
         AND verdict.ordinal > around.ordinal AND verdict.ordinal <= around.ordinal + around.nested))"""
     return written.where(F.isnotnull("file.content")).selectExpr(
-        *(name for name in versions.columns if name != "content"),
+        *(name for name in files.columns if name != "content"),
         "file.content",
         "file.text AS new_text",
         "file.revision_count AS revisions_left",
@@ -96,7 +98,7 @@ def resolution_summary(settled: DataFrame, decisions: DataFrame, edits: DataFram
     )
 
 
-def located_changes(edits: DataFrame, documents: DataFrame, versions: DataFrame) -> DataFrame:
+def located_changes(edits: DataFrame, documents: DataFrame, stored: StoredFiles) -> DataFrame:
     """Tie each side of a pending edit to a revision of its kind: by id, else by equal text, else by containing it."""
     pending = edits.where("status = 'pending'")
     both = "stack(2, 'ins', ins_w_id, inserted_text, 'del', del_w_id, deleted_text) AS (kind, own_id, text)"
@@ -105,7 +107,7 @@ def located_changes(edits: DataFrame, documents: DataFrame, versions: DataFrame)
         .where("text <> ''")
         .withColumns({"own_id": non_empty("own_id"), "text": _comparable("text")})
     )
-    files = _current_files(pending, documents, versions)
+    files = stored.of(current_pointers(named_by(documents, pending, "document_id")), "content")
     # Comparable texts have no line break, so the line on which one is found tells the revision that holds it.
     containing = occurrences(F.expr("left(lines, instr(lines, text))"), F.lit("\n"))
     ordinals = {
@@ -136,10 +138,6 @@ def edit_tallies(edits: DataFrame) -> DataFrame:
     )
 
 
-def _current_files(wanted: DataFrame, documents: DataFrame, versions: DataFrame) -> DataFrame:
-    return current_versions(named_by(documents, wanted, "document_id"), versions)
-
-
 def _revisions_by_kind(files: DataFrame) -> DataFrame:
     """Each file's `ins` and `del` candidates: ids and texts by ordinal, null for the other kind, and as `lines`."""
 

@@ -19,6 +19,7 @@ from clausegrid.operators.catalog.rights import Rights
 from clausegrid.operators.common.keyed import last_per_key, with_match
 from clausegrid.operators.common.parsing import with_json
 from clausegrid.operators.common.requests import logged_requests
+from clausegrid.operators.documents.stored import StoredFiles
 from clausegrid.operators.models.calls import ModelCalls
 from clausegrid.operators.models.combining import combined_replies
 from clausegrid.operators.models.prompts import column_question, extraction_prompt, extraction_tasks, in_parts
@@ -52,13 +53,13 @@ def recorded_answers(events: DataFrame, positions: DataFrame) -> DataFrame:
     return last_per_key(line_answers(lines), POSITION, ["line_no"]).drop("line_no")
 
 
-def model_answers(positions: DataFrame, documents: DataFrame, versions: DataFrame, calls: ModelCalls) -> DataFrame:
+def model_answers(positions: DataFrame, documents: DataFrame, files: StoredFiles, calls: ModelCalls) -> DataFrame:
     """Ask a model for the given positions, all columns of a document in one call.
 
     A long text is sent in parts. A column is answered only if every part answered it, and where several parts found
     something, a further call combines their findings. A document without text is not sent at all.
     """
-    parts = in_parts(extraction_tasks(positions, documents, versions))
+    parts = in_parts(extraction_tasks(positions, documents, files))
     replies = calls.with_replies(parts.select(*GRID_ROW, "part_no", "part_count", extraction_prompt().alias("prompt")))
     answers, in_long_texts = materialize_counting(_last_answers(replies), F.col("part_count") > 1)
     whole = answers.where("part_count = 1").select(*POSITION, *ANSWER_FIELDS)

@@ -10,6 +10,7 @@ from clausegrid.functions.answers import NEUTRAL_FLAG, NOT_FOUND, cell_content
 from clausegrid.functions.ids import stable_id
 from clausegrid.functions.lists import record
 from clausegrid.functions.text import joined
+from clausegrid.operators.documents.stored import StoredFiles
 from clausegrid.operators.documents.texts import current_texts
 from clausegrid.operators.documents.versions import current_versions
 from clausegrid.operators.reviews.grid import POSITION
@@ -41,7 +42,7 @@ def questions_of(rules: Sequence[Rule]) -> list[str]:
     return list(dict.fromkeys(rule.question for rule in rules))
 
 
-def rule_answers(documents: DataFrame, versions: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def rule_answers(documents: DataFrame, files: StoredFiles, rules: Sequence[Rule]) -> DataFrame:
     """One cited answer per document and question, found within the document's own row.
 
     The lowest page with a match wins, then the rule listed first, then the leftmost match. A document without
@@ -49,7 +50,7 @@ def rule_answers(documents: DataFrame, versions: DataFrame, rules: Sequence[Rule
     """
     questions = questions_of(rules)
     findings = F.array(*(_finding([rule for rule in rules if rule.question == question]) for question in questions))
-    read = current_texts(documents, versions).select(
+    read = current_texts(documents, files).select(
         "document_id", F.when(F.array_size("pages") > 0, findings).alias("findings")
     )
     cells = (

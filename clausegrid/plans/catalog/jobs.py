@@ -32,8 +32,6 @@ def load_catalog(spark: SparkSession, input_dir: str, output_dir: str | None = N
     loaded = dict(zip(tables, run_together(spark, *(partial(decode, table) for table in tables))))
     refused = union_all(rows.select("table_name", "reason", "line").dropna() for rows in loaded.values())
     valid = {table: rows.where(F.isnull("reason")) for table, rows in loaded.items()}
-    if schemas.VERSIONS in valid and job.has(schemas.VERSION_NAMES):
-        valid[schemas.VERSION_NAMES] = job.read(schemas.VERSION_NAMES).limit(0)
     job.commit(replace={**valid, schemas.QUARANTINE: refused})
     return union_all(dumps.load_report(rows, table) for table, rows in loaded.items())
 
@@ -71,8 +69,11 @@ def cascade_delete(spark: SparkSession, input_dir: str, output_dir: str | None =
     touched = set(map(tuple, effects.select("table_name", "effect").distinct().collect()))
     deleted = [table for table in catalog if (table.name, "deleted") in touched or not job.holds(table)]
     unlinked = [table for table in catalog if (table.name, "unlinked") in touched]
+    removals = {table: deletion.affected_keys(effects, table, "deleted") for table in deleted}
+    if schemas.VERSIONS in removals and job.has(schemas.DOCUMENT_TEXTS):
+        removals[schemas.DOCUMENT_TEXTS] = removals[schemas.VERSIONS]
     job.commit(
-        remove={table: deletion.affected_keys(effects, table, "deleted") for table in deleted},
+        remove=removals,
         upsert={table: deletion.unlinked_rows(doomed, effects, table, catalog[table]) for table in unlinked},
         insert={schemas.FILES_TO_PURGE: effects.where("effect = 'purge'").selectExpr("record_id AS storage_path")},
         handled=requests,

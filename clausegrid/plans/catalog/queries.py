@@ -20,4 +20,5 @@ def folder_totals(spark: SparkSession, input_dir: str) -> DataFrame:
 def catalog_integrity_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Documents, versions and cells that are inconsistent with the rest of the catalog."""
     tables = Tables(spark, input_dir)
-    return integrity.integrity_findings(tables.documents, tables.versions, tables.folders, tables.reviews, tables.cells)
+    versions = tables.files.described
+    return integrity.integrity_findings(tables.documents, versions, tables.folders, tables.reviews, tables.cells)

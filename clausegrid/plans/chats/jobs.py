@@ -141,5 +141,5 @@ def model_answer_documents(
     ready = job.documents.where("status = 'ready'")
     asked = [tasks.corpus_tasks(ready, name, question) for name, question in corpus_questions.items()]
     asked.append(tasks.message_tasks(job.messages, job.workflows, job.profiles, ready))
-    answers = tasks.answered_tasks(union_all(asked), ready, job.versions, ModelCalls(model, job.reply_dir))
+    answers = tasks.answered_tasks(union_all(asked), ready, job.files, ModelCalls(model, job.reply_dir))
     return job.commit(replace={DOCUMENT_ANSWERS: answers}).read(DOCUMENT_ANSWERS)

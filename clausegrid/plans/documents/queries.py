@@ -23,12 +23,12 @@ def resolve_versions(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def docx_text(spark: SparkSession, input_dir: str) -> DataFrame:
     """The text of every Word version as it reads with all tracked changes accepted."""
-    return texts.word_texts(Tables(spark, input_dir).versions)
+    return texts.word_texts(Tables(spark, input_dir).files)
 
 
 def pdf_paged_text(spark: SparkSession, input_dir: str) -> DataFrame:
     """The page-marked text of every PDF version, as chats read it and as reviews do."""
-    return texts.paged_texts(Tables(spark, input_dir).versions)
+    return texts.paged_texts(Tables(spark, input_dir).files)
 
 
 def html_to_markdown(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -40,4 +40,4 @@ def html_to_markdown(spark: SparkSession, input_dir: str) -> DataFrame:
 def document_outline(spark: SparkSession, input_dir: str) -> DataFrame:
     """The navigation outline of every document's current file."""
     tables = Tables(spark, input_dir)
-    return texts.outlines(tables.documents, tables.versions)
+    return texts.outlines(tables.documents, tables.files)

@@ -22,6 +22,6 @@ def review_and_verify(
     positions = answered_positions(job, run_positions(job), model)
     computed = positions.where("outcome <> 'kept'").select(*job.cells.columns)
     answers = cited_answers(upsert_rows(job.cells, computed, CELLS.key))
-    evidence = cell_evidence(answers, job.documents, job.versions)
+    evidence = cell_evidence(answers, job.documents, job.files)
     written = job.commit(upsert={CELLS: computed}, replace={CELL_EVIDENCE: evidence})
     return review_scores(job.reviews, positions, answers, written.read(CELL_EVIDENCE))

@@ -9,12 +9,12 @@ from clausegrid.sources.tables import Tables
 def audit_cell_quotes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether and where each quote cited in a review answer stands in its document."""
     tables = Tables(spark, input_dir)
-    evidence = cell_evidence(cited_answers(tables.cells), tables.documents, tables.versions)
+    evidence = cell_evidence(cited_answers(tables.cells), tables.documents, tables.files)
     return evidence.select("cell_id", "field", "ordinal", "verdict", "found_page", "start_offset", "is_exact")
 
 
 def audit_chat_quotes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether and where each quote in a stored assistant answer stands in the version it cites."""
     tables = Tables(spark, input_dir)
-    evidence = chat_evidence(tables.messages, tables.documents, tables.versions)
+    evidence = chat_evidence(tables.messages, tables.documents, tables.files)
     return evidence.select("message_id", "annotation_no", "portion_no", "verdict", "found_page", "is_exact")

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clausegrid.operators.documents.text_table import texts_of_rewritten
 from clausegrid.operators.redlines import decisions, saving
 from clausegrid.operators.redlines.anchors import anchored_edits, editable_files, editing_views, requested_edits
 from clausegrid.operators.redlines.planning import planned_edits
 from clausegrid.sources.job import Job
-from clausegrid.sources.schemas import DOCUMENTS, EDIT_OUTCOMES, EDITS, VERSIONS
+from clausegrid.sources.schemas import DOCUMENT_TEXTS, DOCUMENTS, EDIT_OUTCOMES, EDITS, VERSIONS
 from clausegrid.sources.scratch import materialize
 
 
@@ -19,7 +20,7 @@ def redline_documents(
     """
     job = Job(spark, "redline_documents", input_dir, output_dir)
     requested = materialize(requested_edits(job.new_requests))
-    files = editable_files(requested, job.documents, job.versions)
+    files = editable_files(requested, job.documents, job.files)
     views = materialize(editing_views(files, with_runs=True))
     planned = materialize(planned_edits(anchored_edits(requested, views)))
     applied = planned.where("outcome = 'applied'")
@@ -36,12 +37,17 @@ def redline_documents(
 
 
 def resolve_edits(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Accept or reject pending edits, rewriting each current Word file under its existing version."""
+    """Accept or reject pending edits, rewriting each current Word file under its existing version.
+
+    If a table of texts is kept, those of the rewritten files change in the same commit.
+    """
     job = Job(spark, "resolve_edits", input_dir, output_dir)
     judged = materialize(decisions.judge_decisions(job.new_requests, job.edits, job.documents, job.rights))
-    settled = materialize(decisions.settled_versions(judged.where("outcome = 'decided'"), job.documents, job.versions))
+    settled = materialize(decisions.settled_versions(judged.where("outcome = 'decided'"), job.documents, job.files))
     requests = decisions.carried_out(judged, settled)
     decided = requests.where("outcome = 'decided'")
     changes = {VERSIONS: settled, EDITS: decisions.resolved_edits(job.edits, decided)}
+    if job.has(DOCUMENT_TEXTS):
+        changes[DOCUMENT_TEXTS] = texts_of_rewritten(settled)
     job.commit(upsert=changes, files=settled, handled=requests)
     return decisions.resolution_summary(settled, decided, job.edits)

@@ -25,20 +25,20 @@ def redline_runs(spark: SparkSession, input_dir: str) -> DataFrame:
     """A preview of every edited paragraph as formatted stretches of plain, inserted and deleted text."""
     tables = Tables(spark, input_dir)
     edits = materialize(requested_edits(tables.request_log))
-    views = materialize(editing_views(editable_files(edits, tables.documents, tables.versions), with_runs=True))
+    views = materialize(editing_views(editable_files(edits, tables.documents, tables.files), with_runs=True))
     applied = materialize(planned_edits(anchored_edits(edits, views)).where("outcome = 'applied'"))
     return pieces.merged_stretches(pieces.run_pieces(applied, views))
 
 
 def list_tracked_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every insertion and deletion that has an id, in all Word versions, in file order."""
-    return numbered_revisions(Tables(spark, input_dir).versions)
+    return numbered_revisions(Tables(spark, input_dir).files)
 
 
 def locate_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     """The revision in the current file that belongs to each pending edit, found by id or else by text."""
     tables = Tables(spark, input_dir)
-    return decisions.located_changes(tables.edits, tables.documents, tables.versions)
+    return decisions.located_changes(tables.edits, tables.documents, tables.files)
 
 
 def edit_counts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -48,4 +48,4 @@ def edit_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _anchors(tables: Tables) -> DataFrame:
     edits = materialize(requested_edits(tables.request_log))
-    return anchored_edits(edits, editing_views(editable_files(edits, tables.documents, tables.versions)))
+    return anchored_edits(edits, editing_views(editable_files(edits, tables.documents, tables.files)))

@@ -101,7 +101,7 @@ def regenerate_cells(
         answers = generation.recorded_cell_answers(job.stream_events, positions)
     else:
         questions = positions.join(review_columns(job.reviews), ["review_id", "column_index"])
-        answers = generation.model_answers(questions, job.documents, job.versions, ModelCalls(model, job.run_reply_dir))
+        answers = generation.model_answers(questions, job.documents, job.files, ModelCalls(model, job.run_reply_dir))
     results = materialize(generation.regenerated(positions, answers))
     overwritten = changed_rows(job.cells, results.select(*POSITION, "status", "content"), POSITION)
     job.commit(upsert={CELLS: overwritten}, handled=requests)
@@ -121,7 +121,7 @@ def rule_review(
     job = Job(spark, "rule_review", input_dir, output_dir)
     ready = job.documents.where("status = 'ready'")
     answers, review = materialize_together(
-        rule_answers(ready, job.versions, rules), rule_review_row(ready, rules, review_id, owner_id)
+        rule_answers(ready, job.files, rules), rule_review_row(ready, rules, review_id, owner_id)
     )
     cells = rule_cells(answers, ready, job.versions, review_id)
     job.commit(upsert={REVIEWS: review, CELLS: cells})

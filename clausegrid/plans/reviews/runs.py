@@ -23,5 +23,5 @@ def answered_positions(job: Job, positions: DataFrame, model: Model | None) -> D
         answers = generation.recorded_answers(job.stream_events, unfinished)
     else:
         calls = ModelCalls(model, job.run_reply_dir)
-        answers = generation.model_answers(unfinished, job.documents, job.versions, calls)
+        answers = generation.model_answers(unfinished, job.documents, job.files, calls)
     return materialize(generation.merged_answers(positions, answers))

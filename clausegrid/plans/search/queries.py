@@ -25,14 +25,14 @@ def find_in_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """The hits of each logged phrase search, found regardless of case and spacing, with their context."""
     tables = Tables(spark, input_dir)
     searches = materialize(search.find_requests(tables.request_log))
-    return search.phrase_hits(searches, tables.documents, tables.versions)
+    return search.phrase_hits(searches, tables.documents, tables.files)
 
 
 def find_match_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """How often each logged phrase search matches in all, beyond the hits it returns."""
     tables = Tables(spark, input_dir)
     searches = materialize(search.find_requests(tables.request_log))
-    return search.match_counts(searches, tables.documents, tables.versions)
+    return search.match_counts(searches, tables.documents, tables.files)
 
 
 def corpus_phrase_sweep(
@@ -40,7 +40,7 @@ def corpus_phrase_sweep(
 ) -> DataFrame:
     """Which ready documents hold which phrases of a watch list, how often and from which page on."""
     tables = Tables(spark, input_dir)
-    return search.phrase_sweep(tables.documents.where("status = 'ready'"), tables.versions, phrases)
+    return search.phrase_sweep(tables.documents.where("status = 'ready'"), tables.files, phrases)
 
 
 def search_directory(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -6,11 +6,11 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from clausegrid.operators.common.keyed import union_all, upsert_rows
+from clausegrid.sources.contents import Changes, set_files_apart
 from clausegrid.sources.files import write_files
-from clausegrid.sources.schemas import REQUEST_OUTCOMES, Table
+from clausegrid.sources.schemas import REQUEST_OUTCOMES, VERSIONS, Table
 from clausegrid.sources.scratch import run_together, scratch_folder
 from clausegrid.sources.tables import ADDED, CHANGED, COMMIT_MARKER, MERGED, REMOVED, WHOLE, Location, Tables, present
 
@@ -37,7 +37,7 @@ class Job(Tables):
         self.output, self.input = self.locations
         for folder in set(self.output.commits_with(_FILES_OWED)) - set(self.output.commits_with(_FILES_DELIVERED)):
             owed = spark.read.parquet(f"{self.output.path}/{folder}/{_FILES_OWED}")
-            self._store_files(folder, self.versions.join(owed, "version_id", "left_semi"))
+            self._store_files(folder, self.versions.join(owed, "version_id", "left_semi"), self)
 
     @cached_property
     def new_requests(self) -> DataFrame:
@@ -85,19 +85,20 @@ class Job(Tables):
         `remove` gives the keys of other rows to delete, and `replace` whole tables. Missing columns are null.
 
         `handled` (request_id, outcome) records what became of each request. `exports` (storage_path, content) go
-        into the commit's own folder. `files` are saved rows of the committed versions, whose bytes also go to the
+        into the commit's own folder. `files` are saved rows of the committed versions, whose files also go to the
         file store. That happens only after the commit, and if it is interrupted the next job finishes it.
         """
         folder = self._next_folder()
-        insert = dict(insert or {})
+        changes = Changes(*(dict(by_table or {}) for by_table in (insert, upsert, remove, replace)))
+        set_files_apart(changes, self, is_first_copy=self.has(VERSIONS) and not self.holds(VERSIONS))
         if handled is not None:
-            insert[REQUEST_OUTCOMES] = handled.select("request_id", F.lit(self.name).alias("job"), "outcome")
-        changed = {table: _as_changes(rows, table, False) for table, rows in (upsert or {}).items()}
-        for table, keys in (remove or {}).items():
+            changes.insert[REQUEST_OUTCOMES] = handled.select("request_id", F.lit(self.name).alias("job"), "outcome")
+        changed = {table: _as_changes(rows, table, False) for table, rows in changes.upsert.items()}
+        for table, keys in changes.remove.items():
             gone = _as_changes(keys.select(*table.key), table, True)
             changed[table] = union_all([changed[table], gone]) if table in changed else gone
-        ways = ((self._inserted, insert), (self._changed, changed), (self._replaced, replace or {}))
-        writes = [partial(self._write, folder, way, *change) for way, changes in ways for change in changes.items()]
+        ways = ((self._inserted, changes.insert), (self._changed, changed), (self._replaced, changes.replace))
+        writes = [partial(self._write, folder, way, *change) for way, by_table in ways for change in by_table.items()]
         if files is not None:
             owed = files.select("version_id")
             writes.append(partial(owed.write.parquet, f"{self.output.path}/{folder}/{_FILES_OWED}"))
@@ -108,14 +109,17 @@ class Job(Tables):
             raise RuntimeError(f"Another job committed to {self.output.path} while {self.name} ran. Run it again.")
         self.output.create_marker(f"{folder}/{COMMIT_MARKER}")
         logging.getLogger(__name__).info("Committed %s/%s", self.output.path, folder)
+        written = Tables(self.spark, self.output.path, self.input.path)
         if files is not None:
-            self._store_files(folder, files)
-        return Tables(self.spark, self.output.path, self.input.path)
+            self._store_files(folder, files, written)
+        return written
 
     def _unhandled(self, log: DataFrame) -> DataFrame:
         return log.join(self.read(REQUEST_OUTCOMES), "request_id", "left_anti") if self.has(REQUEST_OUTCOMES) else log
 
-    def _store_files(self, folder: str, files: DataFrame) -> None:
+    def _store_files(self, folder: str, files: DataFrame, tables: Tables) -> None:
+        if "content" not in files.columns:
+            files = tables.files.of(files.select("version_id", "storage_path"), "content")
         write_files(files, f"{self.output.uri}/files")
         self.output.create_marker(f"{folder}/{_FILES_DELIVERED}")
 
@@ -131,7 +135,7 @@ class Job(Tables):
         if not self.has(table):
             return self._replaced(table, rows)
         stored = self.read(table)
-        absent = conform(conform(rows, table).join(stored.select(*table.key), list(table.key), "left_anti"), table)
+        absent = table.conform(table.conform(rows).join(stored.select(*table.key), list(table.key), "left_anti"))
         if not self.holds(table):
             return WHOLE, stored.unionByName(absent)
         # A key that was removed earlier can come back only as a newer change.
@@ -149,20 +153,8 @@ class Job(Tables):
         return MERGED, upsert_rows(self._changes(table), changes, table.key)
 
     def _replaced(self, table: Table, rows: DataFrame) -> Layer:
-        return WHOLE, conform(rows, table)
+        return WHOLE, table.conform(rows)
 
 
 def _as_changes(rows: DataFrame, table: Table, removed: bool) -> DataFrame:
-    return conform(rows, table).withColumn(REMOVED, F.lit(removed))
-
-
-def conform(rows: DataFrame, table: Table) -> DataFrame:
-    """Rows with exactly a table's columns and types; the columns they lack are null."""
-    present = set(rows.columns)
-    return rows.selectExpr(
-        *(
-            f"CAST({field.name if field.name in present else 'NULL'} AS {field.dataType.simpleString()})"
-            f" AS {field.name}"
-            for field in StructType.fromDDL(table.schema)
-        )
-    )
+    return table.conform(rows).withColumn(REMOVED, F.lit(removed))

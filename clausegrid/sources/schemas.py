@@ -2,6 +2,9 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
 
 @dataclass(frozen=True)
 class Table:
@@ -9,6 +12,17 @@ class Table:
     key: tuple[str, ...]
     schema: str
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Rows with exactly this table's columns and types; the columns they lack are null."""
+        present = set(rows.columns)
+        return rows.selectExpr(
+            *(
+                f"CAST({field.name if field.name in present else 'NULL'} AS {field.dataType.simpleString()})"
+                f" AS {field.name}"
+                for field in StructType.fromDDL(self.schema)
+            )
+        )
+
 
 COLUMNS_CONFIG = "array<struct<index:int, name:string, prompt:string, format:string, tags:array<string>>>"
 SHARES = "array<struct<shared_with_email:string, shared_by_user_id:string, allow_edit:boolean>>"
@@ -156,8 +170,12 @@ EDIT_OUTCOMES = Table(
 REFUSED_FILES = Table("refused_files", ("path",), "path string, size_bytes bigint, outcome string")
 FILES_TO_PURGE = Table("files_to_purge", ("storage_path",), "storage_path string")
 RENDITIONS_TO_COPY = Table("renditions_to_copy", ("destination_path",), "source_path string, destination_path string")
-# Display names that were changed after their version was stored. They are kept apart from the file bytes.
-VERSION_NAMES = Table("version_names", ("version_id",), "version_id string, display_name string")
+DOCUMENT_TEXTS = Table(
+    "document_texts",
+    ("version_id",),
+    """version_id string, document_id string, digest string, kind string, pages array<string>,
+    chat_pages array<string>, bookmarks array<string>""",
+)
 CHANGED_PASSAGES = Table(
     "changed_passages",
     ("version_id", "passage_no"),
@@ -259,3 +277,18 @@ QUOTA_WINDOWS = Table(
 )
 
 ALL_TABLES = tuple(value for value in list(globals().values()) if isinstance(value, Table))
+
+# The two halves in which jobs store the versions, so that changing a version never moves its file.
+
+VERSION_RECORDS = Table(
+    VERSIONS.name,
+    VERSIONS.key,
+    """version_id string, document_id string, storage_path string, pdf_storage_path string, source string,
+    version_number int, display_name string, created_at timestamp, file_id string""",
+)
+FILE_CONTENTS = Table(
+    "file_contents",
+    ("file_id",),
+    """file_id string, digest string, file_bytes bigint, content binary, page_items array<array<string>>,
+    bookmarks array<string>""",
+)

@@ -10,7 +10,8 @@ A location is a folder of Parquet tables plus whatever jobs have committed to it
     commits/<number>-<job>/_COMMITTED               written after the tables; a folder without it is ignored
     files/<storage key>                             stored files, written once their versions are committed
 
-Tables are never overwritten, so a job that stops halfway leaves every table as it was.
+Tables are never overwritten, so a job that stops halfway leaves every table as it was. Jobs write versions without
+their files, which go to the table file_contents (see `contents`).
 """
 
 from functools import cached_property
@@ -19,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clausegrid.operators.catalog.rights import Rights
+from clausegrid.operators.common.keyed import union_all
+from clausegrid.operators.documents.stored import StoredFiles
 from clausegrid.session import apply_runtime_defaults
 from clausegrid.sources import schemas
 from clausegrid.sources.filesystem import Folder
@@ -54,7 +57,10 @@ class Location(Folder):
             if name.removeprefix(table.name) in kinds:
                 later.append(f"{self.path}/{folder}/{name}")
                 kinds = [ADDED] if name.endswith(MERGED) else kinds
-        return [f"{self.path}/{table.name}{WHOLE}", *later] if self.find(table.name + WHOLE) else []
+        return [self.loaded_path(table), *later] if self.find(table.name + WHOLE) else []
+
+    def loaded_path(self, table: Table) -> str:
+        return f"{self.path}/{table.name}{WHOLE}"
 
 
 def _table(table: Table) -> cached_property:
@@ -62,13 +68,16 @@ def _table(table: Table) -> cached_property:
 
 
 class Tables:
-    """The tables of one or more locations. Each comes from the first location that has it."""
+    """The tables of one or more locations. Each comes from the first location that has it.
+
+    `versions` are the records without their files. `files` leads to those, and `read(VERSIONS)` has both in one row.
+    """
 
     profiles = _table(schemas.PROFILES)
     projects = _table(schemas.PROJECTS)
     folders = _table(schemas.FOLDERS)
     documents = _table(schemas.DOCUMENTS)
-    versions = _table(schemas.VERSIONS)
+    versions = _table(schemas.VERSION_RECORDS)
     edits = _table(schemas.EDITS)
     workflows = _table(schemas.WORKFLOWS)
     reviews = _table(schemas.REVIEWS)
@@ -88,27 +97,48 @@ class Tables:
     def rights(self) -> Rights:
         return Rights(self.projects, self.profiles)
 
+    @cached_property
+    def files(self) -> StoredFiles:
+        kept_texts = self.read(schemas.DOCUMENT_TEXTS) if self.has(schemas.DOCUMENT_TEXTS) else None
+        home, contents = self._home(schemas.VERSIONS), []
+        whole, *later = home.layers(schemas.VERSIONS)
+        if whole == home.loaded_path(schemas.VERSIONS):
+            loaded = StoredFiles(self._scan(schemas.VERSIONS, [whole]), texts=kept_texts)
+            if not later:
+                return loaded
+            contents.append(schemas.FILE_CONTENTS.conform(loaded.all_contents))
+        if layers := home.layers(schemas.FILE_CONTENTS):
+            contents.append(self._scan(schemas.FILE_CONTENTS, layers))
+        return StoredFiles(self.versions, union_all(contents), kept_texts)
+
     def has(self, table: Table) -> bool:
         return bool(self._layers(table))
 
     def read(self, table: Table) -> DataFrame:
         """A table under its declared schema, with all committed changes applied."""
-        layers = self._layers(table)
-        if not layers:
-            searched = ", ".join(location.path for location in self.locations)
-            raise FileNotFoundError(f"No table {table.name} in {searched}")
+        if table is schemas.VERSIONS:
+            return self.files.whole
         changes = self._change_layers(table)
-        rows = self.spark.read.schema(table.schema).parquet(*(path for path in layers if path not in changes))
+        rows = self._scan(table, [path for path in self._home(table).layers(table) if path not in changes])
         if changes:
-            keys = _broadcast_if_few(self.spark.read.schema(table.schema).parquet(*changes).select(*table.key))
+            keys = _broadcast_if_few(self._scan(table, changes).select(*table.key))
             rows = present(self._changes(table)).unionByName(rows.join(keys, list(table.key), "left_anti"))
-        if table is schemas.VERSIONS and self.has(schemas.VERSION_NAMES):
-            return with_display_names(rows, self.read(schemas.VERSION_NAMES))
+        if table is schemas.VERSION_RECORDS:
+            return rows.withColumn("file_id", F.coalesce("file_id", "version_id"))
         return rows
 
     def read_or_empty(self, table: Table) -> DataFrame:
         return self.read(table) if self.has(table) else self.spark.createDataFrame([], table.schema).limit(0)
 
+    def _home(self, table: Table) -> Location:
+        for location in self.locations:
+            if location.layers(table):
+                return location
+        raise FileNotFoundError(f"No table {table.name} in {', '.join(location.path for location in self.locations)}")
+
+    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(table.schema).parquet(*paths)
+
     def _changes(self, table: Table) -> DataFrame:
         """The last change to each key since the whole copy."""
         paths = self._change_layers(table)
@@ -131,12 +161,5 @@ def present(changes: DataFrame) -> DataFrame:
     return changes.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED)
 
 
-def with_display_names(versions: DataFrame, names: DataFrame) -> DataFrame:
-    """Versions under the names (version_id, display_name) that they were given later."""
-    given = _broadcast_if_few(names.selectExpr("version_id", "struct(display_name) AS given"))
-    display_name = F.nvl2("given", "given.display_name", "display_name")
-    return versions.join(given, "version_id", "left").withColumn("display_name", display_name).drop("given")
-
-
 def _broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_KEYS else rows

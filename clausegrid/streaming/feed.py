@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from clausegrid.operators.common.keyed import union_all
 from clausegrid.session import STREAMING_DEFAULTS, apply_runtime_defaults
 from clausegrid.sources.filesystem import Folder
-from clausegrid.sources.job import Job, conform
+from clausegrid.sources.job import Job
 from clausegrid.sources.schemas import Table
 from clausegrid.sources.scratch import scratch_folder, scratch_scope
 from clausegrid.sources.tables import Tables
@@ -45,7 +45,7 @@ class Feed:
 
     def append(self, rows: DataFrame, table: Table) -> DataFrame:
         """Append the stream's rows to a table, and return all of it."""
-        writer = conform(rows, table).writeStream.format("parquet")
+        writer = table.conform(rows).writeStream.format("parquet")
         self._run(writer.option("path", f"{self.output_dir}/{table.name}.parquet"))
         return self.written(table)
 

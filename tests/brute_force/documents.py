@@ -218,3 +218,8 @@ def document_outline(world):
             nodes = [(present(title, f"Item {n}"), None) for n, title in enumerate(version.bookmarks or [], 1)]
             nodes = nodes or [(f"Page {n}", n) for n in range(1, len(version.page_items) + 1)]
         yield from ((document_id, node_no, *node) for node_no, node in enumerate(nodes))
+
+
+def refresh_document_texts(world):
+    for version_id, version in world.versions.items():
+        yield version_id, version.document_id, "added", values.pages_of(version)

@@ -83,8 +83,8 @@ def test_small_changes_in_place_rewrite_no_stored_file(spark, data):
     for job in (rename_documents, cascade_delete):
         job(spark, data.write(), path)
 
-    assert spark.read.parquet(f"{path}/commits/*/document_versions*").where("content IS NOT NULL").isEmpty()
-    versions = Tables(spark, path).versions
+    assert spark.read.schema("content binary").parquet(f"{path}/commits/*/{{document_v,file_c}}*").dropna().isEmpty()
+    versions = Tables(spark, path).read(VERSIONS)
     assert versions.count() == 21
     assert rows_of(versions.where("content IS NOT NULL"), "version_id", "display_name") == [("kept-v1", "Renamed.docx")]
 

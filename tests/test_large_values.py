@@ -21,7 +21,7 @@ from tests.support.word import plain_word_file
 def test_a_16_mb_file_survives_dump_and_load(spark, data, output):
     content = bytes(range(256)) * 65_536
     data.document("d", content)
-    write_dump(Tables(spark, data.write()).versions, VERSIONS, output)
+    write_dump(Tables(spark, data.write()).read(VERSIONS), VERSIONS, output)
     loaded = read_dump(spark, VERSIONS, output).select("reason", F.sha2("content", 256).alias("digest"))
     assert rows_of(loaded) == [(None, hashlib.sha256(content).hexdigest())]
 

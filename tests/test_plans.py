@@ -49,7 +49,7 @@ def test_top_lists_are_cut_before_the_shuffle(spark, odd, explain):
 
 def test_unused_texts_are_not_computed(spark, odd, explain):
     tables = Tables(spark, odd.input_dir)
-    plan = explain(current_texts(tables.documents, tables.versions).select("pages"))
+    plan = explain(current_texts(tables.documents, tables.files).select("pages"))
     assert "[Page " not in plan and "bookmarks" not in plan
 
 

@@ -122,7 +122,7 @@ def test_edits_are_proposed_and_then_decided_in_one_location(spark, data, output
     data.request("reject_edit", last)
     assert rows_of(resolve_edits(spark, data.write(), output), "new_text", "revisions_left") == [("Xdefgh", 0)]
 
-    ((content,),) = rows_of(Tables(spark, output).versions.where("version_number = 2"), "content")
+    ((content,),) = rows_of(Tables(spark, output).read(VERSIONS).where("version_number = 2"), "content")
     xml = parts_of(content)["word/document.xml"].decode()
     assert xml.count("<w:tab") == 2 and link in xml and 'xmlns:unused="urn:example"' in xml
 
