@@ -1,17 +1,18 @@
 """Calling a caller-supplied model from executors without paying for a saved reply twice."""
 
+import hashlib
 import logging
 import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,17 +32,35 @@ SAVE_INTERVAL_SECONDS = 10
 _REPLY_SCHEMA = "prompt_sha256 string, reply string"
 
 
+@dataclass(frozen=True)
+class NamedModel:
+    """A model under an id, by which the caller vouches that any reply saved under that id is one of this model's.
+
+    Change the id with anything that changes replies: the model's version, its settings or a system prompt.
+    """
+
+    model_id: str
+    ask: Model
+
+    def __call__(self, prompt: str) -> str:
+        return self.ask(prompt)
+
+
 @dataclass(frozen=True)
 class ModelCalls:
     """A model together with the folder where its replies are saved, keyed by the hash of their prompt.
 
     Tasks save replies as they go, so a retried task or a restarted job asks only for what is missing. Equal
-    prompts share one call. A call that raises is logged and saves nothing, and the others carry on. Each model
-    has its own subfolder, by its `name` attribute or else by the name of its function or class.
+    prompts share one call. A call that raises is logged and saves nothing, and the others carry on.
+
+    Only the replies of a NamedModel go to the `lasting_dir`, where later runs find them. Any other model is known by
+    a hash of its pickled code, arguments and state. That cannot see a change elsewhere, such as on a server, so its
+    replies stay in the `run_dir`, which serves only restarts of one run.
     """
 
     model: Model
-    reply_dir: str
+    run_dir: str
+    lasting_dir: str | None = None
 
     def with_replies(self, prompts: DataFrame) -> DataFrame:
         """Make the outstanding calls now and return the rows with `reply`, null if it failed, for `prompt`."""
@@ -54,11 +73,13 @@ class ModelCalls:
         outstanding.mapInArrow(call, "prompt_sha256 string").write.format("noop").mode("append").save()
         return keyed.drop("prompt").join(self._saved(spark), "prompt_sha256", "left").drop("prompt_sha256")
 
-    @property
+    @cached_property
     def _folder(self) -> str:
-        defined = self.model if hasattr(self.model, "__qualname__") else type(self.model)
-        name = getattr(self.model, "name", f"{defined.__module__}.{defined.__qualname__}")
-        return f"{self.reply_dir}/model-{re.sub('[^A-Za-z0-9._-]', '_', name)}"
+        if not isinstance(self.model, NamedModel):
+            return f"{self.run_dir}/model-{hashlib.sha256(cloudpickle.dumps(self.model)).hexdigest()}"
+        readable = re.sub("[^A-Za-z0-9.-]", "_", self.model.model_id)
+        digest = hashlib.sha256(self.model.model_id.encode())
+        return f"{self.lasting_dir or self.run_dir}/model-{readable:.100}-{digest.hexdigest():.16}"
 
     def _saved(self, spark: SparkSession) -> DataFrame:
         if not Folder(spark, self._folder).find("*"):

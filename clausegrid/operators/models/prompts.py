@@ -11,6 +11,7 @@ from clausegrid.functions.text import joined, non_empty, or_empty, trim
 from clausegrid.operators.common.keyed import named_by
 from clausegrid.operators.documents.stored import StoredFiles
 from clausegrid.operators.documents.texts import current_texts, with_text
+from clausegrid.operators.models.parts import text_parts
 from clausegrid.operators.reviews.grid import GRID_ROW
 from clausegrid.sources.scratch import materialize
 
@@ -45,45 +46,32 @@ Reply with JSON shaped like {"prompt": "..."} and nothing else.
 _TITLE_INSTRUCTIONS = "Reply with a title of a few words for the conversation that opens with the message below.\n"
 
 
-def with_document_text(tasks: DataFrame, task_id: str, documents: DataFrame, files: StoredFiles) -> DataFrame:
-    """Add the `filename` and current `text` of each task's document; the text is empty if it cannot be read."""
-    texts = current_texts(named_by(documents, tasks, "document_id"), files).select("document_id", "review_text")
-    named = tasks.join(documents.select("document_id", "filename"), "document_id")
-    described = with_text(named, texts, [task_id], load=tasks)
-    return described.withColumn("text", or_empty("review_text")).drop("review_text")
-
-
-def extraction_tasks(positions: DataFrame, documents: DataFrame, files: StoredFiles) -> DataFrame:
-    """One row per review and document among the positions: column_indexes, questions, filename and text."""
+def extraction_tasks(positions: DataFrame) -> DataFrame:
+    """One saved row per review and document among the positions, with its `column_indexes` and `questions`."""
     asked = collect_in_order(record(index="column_index", question=column_question()), "list_position")
-    tasks = positions.groupBy(*GRID_ROW).agg(
-        asked["index"].alias("column_indexes"), F.array_join(asked["question"], "").alias("questions")
-    )
-    return with_document_text(materialize(tasks), "review_id", documents, files)
+    described = asked["index"].alias("column_indexes"), F.array_join(asked["question"], "").alias("questions")
+    return materialize(positions.groupBy(*GRID_ROW).agg(*described))
 
 
-def single_requests(tasks: DataFrame) -> DataFrame:
+def single_requests(tasks: DataFrame, documents: DataFrame, files: StoredFiles) -> DataFrame:
     """Each extraction task as exactly one request, `truncated` if its text does not fit."""
-    fitted = {"truncated": F.length("text") > REQUEST_CHARS, "text": F.substring("text", 1, REQUEST_CHARS)}
-    return tasks.withColumns(fitted).select(
+    fitted = f"length(review_text) > {REQUEST_CHARS} AS truncated", f"left(review_text, {REQUEST_CHARS}) AS text"
+    texts = _texts_for(tasks, documents, files).selectExpr("document_id", *fitted)
+    return _with_document(tasks, "review_id", documents, texts).select(
         *GRID_ROW,
         "column_indexes",
         F.length("text").alias("sent_chars"),
         F.sha2("text", 256).alias("sent_sha256"),
-        "truncated",
+        F.expr("truncated IS TRUE AS truncated"),
         extraction_prompt().alias("prompt"),
     )
 
 
-def split_requests(tasks: DataFrame) -> DataFrame:
+def split_requests(tasks: DataFrame, documents: DataFrame, files: StoredFiles) -> DataFrame:
     """Each extraction task as the requests whose parts, joined in order, are exactly its text; at least one."""
-    part_count = F.greatest(F.ceil(F.length("text") / REQUEST_CHARS), F.lit(1)).cast("int")
-    parts = (
-        tasks.withColumn("part_count", part_count)
-        .withColumn("part_no", F.expr("explode(sequence(0, part_count - 1))"))
-        .withColumn("text", F.expr(f"substring(text, part_no * {REQUEST_CHARS} + 1, {REQUEST_CHARS})"))
-    )
-    return parts.select(
+    parts = text_parts(_texts_for(tasks, documents, files), REQUEST_CHARS)
+    requests = _with_document(tasks, "review_id", documents, parts).fillna({"part_no": 0, "part_count": 1})
+    return requests.select(
         *GRID_ROW,
         "part_no",
         "part_count",
@@ -95,17 +83,15 @@ def split_requests(tasks: DataFrame) -> DataFrame:
     )
 
 
-def in_parts(tasks: DataFrame) -> DataFrame:
-    """Split each task's `text` into numbered parts that fit a request and cover all of it. Blank text has none.
+def in_parts(tasks: DataFrame, task_id: str, documents: DataFrame, files: StoredFiles) -> DataFrame:
+    """Each task with its `filename` and every numbered part of its document's `text`. A blank text has no parts.
 
-    A part that begins within a page starts with that page's heading again, so that it can still be cited.
+    A document is cut once, however many tasks it has. A part that begins within a page starts with that page's
+    heading again, so that it can still be cited.
     """
-    last_start = F.greatest(F.length("text") - PART_OVERLAP_CHARS - 1, F.lit(0))
-    starts = F.when(trim("text") != "", F.sequence(F.lit(0), last_start, F.lit(REQUEST_CHARS - PART_OVERLAP_CHARS)))
-    parts = tasks.select("*", F.size(starts).alias("part_count"), F.posexplode(starts).alias("part_no", "start"))
-    heading = F.try_element_at(F.regexp_extract_all(F.left("text", "start"), F.lit(r"(## Page \d+\n\n)")), F.lit(-1))
-    text = F.concat_ws("", heading, F.expr(f"substring(text, start + 1, {REQUEST_CHARS})"))
-    return parts.withColumn("text", text).drop("start")
+    texts = _texts_for(tasks, documents, files).where(F.exists("pages", lambda page: trim(page) != ""))
+    parts = text_parts(texts, REQUEST_CHARS, PART_OVERLAP_CHARS).withColumn("text", F.concat_ws("", "heading", "text"))
+    return _with_document(tasks, task_id, documents, parts.drop("heading")).where(F.isnotnull("part_no"))
 
 
 def column_question() -> Column:
@@ -139,6 +125,16 @@ def title_prompt() -> Column:
     return joined(_TITLE_INSTRUCTIONS, "<message>\n", F.col("opening"), "\n</message>\n")
 
 
+def _texts_for(tasks: DataFrame, documents: DataFrame, files: StoredFiles) -> DataFrame:
+    return current_texts(named_by(documents, tasks, "document_id"), files)
+
+
+def _with_document(tasks: DataFrame, task_id: str, documents: DataFrame, texts: DataFrame) -> DataFrame:
+    """Join each task to its document's filename and rows of `texts`. Without such a row, its `text` is empty."""
+    named = tasks.join(documents.select("document_id", "filename"), "document_id")
+    return with_text(named, texts, [task_id], load=tasks).withColumn("text", or_empty("text"))
+
+
 def _format_guidance() -> Column:
     tags = joined("\nTags: ", non_empty(F.array_join("tags", ", ")))
     return F.concat_ws("", F.lit("Format: "), lookup(FORMAT_HINTS, known_format("format")), tags)

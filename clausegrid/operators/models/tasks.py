@@ -18,7 +18,7 @@ from clausegrid.operators.documents.texts import current_texts
 from clausegrid.operators.evidence import located_quotes
 from clausegrid.operators.models.calls import ModelCalls
 from clausegrid.operators.models.combining import combined_replies
-from clausegrid.operators.models.prompts import column_prompt, in_parts, question_prompt, with_document_text
+from clausegrid.operators.models.prompts import column_prompt, in_parts, question_prompt
 from clausegrid.operators.reviews.grid import review_columns
 from clausegrid.operators.reviews.presets import with_presets
 from clausegrid.sources.scratch import materialize
@@ -67,7 +67,7 @@ def answered_tasks(tasks: DataFrame, documents: DataFrame, files: StoredFiles, c
     a row with status error.
     """
     tasks = materialize(tasks)
-    parts = in_parts(with_document_text(tasks, "task_id", documents, files))
+    parts = in_parts(tasks, "task_id", documents, files)
     prompts = parts.select(*_ANSWER_KEY, "instruction", "filename", "part_no", question_prompt().alias("prompt"))
     replies = combined_replies(calls.with_replies(prompts), question_prompt(), calls).select(*_ANSWER_KEY, "reply")
 

@@ -59,7 +59,7 @@ def model_answers(positions: DataFrame, documents: DataFrame, files: StoredFiles
     A long text is sent in parts. A column is answered only if every part answered it, and where several parts found
     something, a further call combines their findings. A document without text is not sent at all.
     """
-    parts = in_parts(extraction_tasks(positions, documents, files))
+    parts = in_parts(extraction_tasks(positions), "review_id", documents, files)
     replies = calls.with_replies(parts.select(*GRID_ROW, "part_no", "part_count", extraction_prompt().alias("prompt")))
     answers, in_long_texts = materialize_counting(_last_answers(replies), F.col("part_count") > 1)
     whole = answers.where("part_count = 1").select(*POSITION, *ANSWER_FIELDS)

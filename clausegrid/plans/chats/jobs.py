@@ -9,7 +9,7 @@ from clausegrid.operators.chats import annotations, citations, context, hydratio
 from clausegrid.operators.chats.messages import review_chats
 from clausegrid.operators.common.keyed import union_all
 from clausegrid.operators.models import tasks
-from clausegrid.operators.models.calls import Model, ModelCalls
+from clausegrid.operators.models.calls import Model
 from clausegrid.operators.reviews.grid import grid_columns, grid_rows
 from clausegrid.plans.chats.labels import all_labels, numbers_and_trails
 from clausegrid.sources.job import Job
@@ -82,7 +82,7 @@ def title_chats(
     if model is None:
         proposals = titles.recorded_proposals(job.stream_events)
     else:
-        proposals = titles.model_proposals(job.messages, ModelCalls(model, job.run_reply_dir))
+        proposals = titles.model_proposals(job.messages, job.model_calls(model))
     if job.has(CHOSEN_TITLES):
         proposals = proposals.join(job.read(CHOSEN_TITLES), "chat_id", "left_anti")
     titled = materialize(titles.chat_titles(job.messages, proposals))
@@ -134,12 +134,12 @@ def model_answer_documents(
     """Have a model answer questions about documents, and store the answers with their citations checked.
 
     Each user message, with its prompt template, is put to the documents attached to it. Each of the named
-    `corpus_questions`, by default a summary, is put to every ready document. Later runs call the model only for
+    `corpus_questions`, by default a summary, is put to every ready document. Later runs call a NamedModel only for
     questions and documents that are new or have changed.
     """
     job = Job(spark, "model_answer_documents", input_dir, output_dir)
     ready = job.documents.where("status = 'ready'")
     asked = [tasks.corpus_tasks(ready, name, question) for name, question in corpus_questions.items()]
     asked.append(tasks.message_tasks(job.messages, job.workflows, job.profiles, ready))
-    answers = tasks.answered_tasks(union_all(asked), ready, job.files, ModelCalls(model, job.reply_dir))
+    answers = tasks.answered_tasks(union_all(asked), ready, job.files, job.model_calls(model, lasting=True))
     return job.commit(replace={DOCUMENT_ANSWERS: answers}).read(DOCUMENT_ANSWERS)

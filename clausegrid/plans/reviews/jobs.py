@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clausegrid.functions.answers import ANSWER_FIELDS
 from clausegrid.operators.common.keyed import changed_rows
-from clausegrid.operators.models.calls import Model, ModelCalls
+from clausegrid.operators.models.calls import Model
 from clausegrid.operators.models.tasks import written_column_prompts
 from clausegrid.operators.reviews import flags, generation, patches, setup, sheets
 from clausegrid.operators.reviews.grid import POSITION, review_columns
@@ -101,7 +101,7 @@ def regenerate_cells(
         answers = generation.recorded_cell_answers(job.stream_events, positions)
     else:
         questions = positions.join(review_columns(job.reviews), ["review_id", "column_index"])
-        answers = generation.model_answers(questions, job.documents, job.files, ModelCalls(model, job.run_reply_dir))
+        answers = generation.model_answers(questions, job.documents, job.files, job.model_calls(model))
     results = materialize(generation.regenerated(positions, answers))
     overwritten = changed_rows(job.cells, results.select(*POSITION, "status", "content"), POSITION)
     job.commit(upsert={CELLS: overwritten}, handled=requests)
@@ -154,7 +154,7 @@ def model_column_prompts(
 ) -> DataFrame:
     """Have a model write an extraction prompt for every review and template column from its title and format."""
     job = Job(spark, "model_column_prompts", input_dir, output_dir)
-    prompts = written_column_prompts(job.reviews, job.workflows, ModelCalls(model, job.reply_dir))
+    prompts = written_column_prompts(job.reviews, job.workflows, job.model_calls(model, lasting=True))
     return job.commit(replace={COLUMN_PROMPTS: prompts}).read(COLUMN_PROMPTS)
 
 

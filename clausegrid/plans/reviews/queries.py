@@ -24,14 +24,14 @@ def build_extraction_requests(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     tables = Tables(spark, input_dir)
     unfinished = run_positions(tables).where("NOT finished")
-    return prompts.single_requests(prompts.extraction_tasks(unfinished, tables.documents, tables.files))
+    return prompts.single_requests(prompts.extraction_tasks(unfinished), tables.documents, tables.files)
 
 
 def split_extraction_requests(spark: SparkSession, input_dir: str) -> DataFrame:
     """Model requests that together cover the whole text of every document with unfinished columns."""
     tables = Tables(spark, input_dir)
     unfinished = run_positions(tables).where("NOT finished")
-    return prompts.split_requests(prompts.extraction_tasks(unfinished, tables.documents, tables.files))
+    return prompts.split_requests(prompts.extraction_tasks(unfinished), tables.documents, tables.files)
 
 
 def grid_positions(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from clausegrid.operators.models.calls import Model, ModelCalls
+from clausegrid.operators.models.calls import Model
 from clausegrid.operators.reviews import generation, grid
 from clausegrid.sources.job import Job
 from clausegrid.sources.scratch import materialize
@@ -22,6 +22,5 @@ def answered_positions(job: Job, positions: DataFrame, model: Model | None) -> D
     if model is None:
         answers = generation.recorded_answers(job.stream_events, unfinished)
     else:
-        calls = ModelCalls(model, job.run_reply_dir)
-        answers = generation.model_answers(unfinished, job.documents, job.files, calls)
+        answers = generation.model_answers(unfinished, job.documents, job.files, job.model_calls(model))
     return materialize(generation.merged_answers(positions, answers))

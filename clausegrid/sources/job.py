@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clausegrid.operators.common.keyed import union_all, upsert_rows
+from clausegrid.operators.models.calls import Model, ModelCalls
 from clausegrid.sources.contents import Changes, set_files_apart
 from clausegrid.sources.files import write_files
 from clausegrid.sources.schemas import REQUEST_OUTCOMES, VERSIONS, Table
@@ -58,15 +59,13 @@ class Job(Tables):
         """How many runs of this name have committed to the output location."""
         return sum(folder.partition("-")[2] == self.name for folder in self.output.commits)
 
-    @property
-    def reply_dir(self) -> str:
-        """Where to save model replies that all later runs may use again."""
-        return f"{self.output.path}/replies/{self.name}"
+    def model_calls(self, model: Model, lasting: bool = False) -> ModelCalls:
+        """Calls whose replies are saved for restarts of this run only, so that the next run can retry unusable ones.
 
-    @property
-    def run_reply_dir(self) -> str:
-        """Where to save replies for restarts of this run only, so that the next run can retry unusable ones."""
-        return f"{self.reply_dir}-{self.finished_runs}"
+        If they are `lasting` and the model has an id, all later runs use them again.
+        """
+        folder = f"{self.output.path}/replies/{self.name}"
+        return ModelCalls(model, f"{folder}-{self.finished_runs}", folder if lasting else None)
 
     def commit(
         self,
