@@ -1,12 +1,9 @@
 """Literal phrase search that ignores case and spacing."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clausegrid.functions.json_values import json_long, json_string
-from clausegrid.functions.lists import first_position, record
 from clausegrid.functions.logic import first_that_applies
 from clausegrid.functions.text import (
     SPACE,
@@ -98,26 +95,6 @@ def match_counts(searches: DataFrame, documents: DataFrame, files: StoredFiles)
     )
 
 
-def phrase_sweep(documents: DataFrame, files: StoredFiles, phrases: Sequence[str]) -> DataFrame:
-    """Where each phrase of a watch list occurs in each document. Every file is read and normalised once."""
-
-    def counted(phrase: Column) -> Column:
-        sought = searchable(trim(phrase))
-        return record(phrase=phrase, counts=F.transform("pages", lambda page: occurrences(page, sought)))
-
-    texts = with_computed(current_texts(documents, files, "project_id"), pages=F.transform("pages", searchable))
-    per_phrase = F.transform(F.lit(list(dict.fromkeys(phrases))).cast("array<string>"), counted)
-    found = texts.select("document_id", "project_id", F.inline(per_phrase)).where(F.array_max("counts") > 0)
-    return found.select(
-        "document_id",
-        "phrase",
-        "project_id",
-        F.aggregate("counts", F.lit(0).cast("bigint"), lambda total, count: total + count).alias("match_count"),
-        F.size(F.array_remove("counts", 0)).alias("pages_hit"),
-        (first_position("counts", lambda count: count > 0) + 1).alias("first_page"),
-    )
-
-
 def _searched_texts(searches: DataFrame, documents: DataFrame, files: StoredFiles) -> DataFrame:
     """(document_id, text) of just the searched documents, each once however often it is searched."""
     searched = named_by(documents, searches, "document_id")

@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from clausegrid.operators.catalog import directory
 from clausegrid.operators.chats.messages import document_chats
-from clausegrid.operators.documents import search, similarity
+from clausegrid.operators.documents import search, similarity, sweep
 from clausegrid.operators.documents.similarity import DEFAULT_THRESHOLD
 from clausegrid.sources.scratch import materialize
 from clausegrid.sources.tables import Tables
@@ -36,11 +37,15 @@ def find_match_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def corpus_phrase_sweep(
-    spark: SparkSession, input_dir: str, *, phrases: Sequence[str] = DEFAULT_WATCH_LIST
+    spark: SparkSession, input_dir: str, *, phrases: Sequence[str] = DEFAULT_WATCH_LIST, phrase_table: str | None = None
 ) -> DataFrame:
-    """Which ready documents hold which phrases of a watch list, how often and from which page on."""
-    tables = Tables(spark, input_dir)
-    return search.phrase_sweep(tables.documents.where("status = 'ready'"), tables.files, phrases)
+    """Which ready documents hold which phrases of a watch list, how often and from which page on.
+
+    `phrase_table`, the path of a Parquet table of any size with a column `phrase`, takes the place of `phrases`.
+    """
+    tables, listed = Tables(spark, input_dir), pa.table({"phrase": pa.array(phrases, pa.string())})
+    watched = spark.read.parquet(phrase_table) if phrase_table else spark.createDataFrame(listed)
+    return sweep.phrase_sweep(tables.documents.where("status = 'ready'"), tables.files, watched)
 
 
 def search_directory(spark: SparkSession, input_dir: str) -> DataFrame:
