@@ -1,12 +1,16 @@
 """Deciding which anchored edits apply, over which characters and under which revision ids."""
 
-from pyspark.sql import Column, DataFrame
+from bisect import bisect_left
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clausegrid.functions.lists import collect_in_order
 from clausegrid.functions.text import ColumnOrName
-from clausegrid.operators.common.hot_groups import with_running_sum
-from clausegrid.operators.common.keyed import union_all
+from clausegrid.operators.common.hot_groups import has_hot_group, with_running_sum
+from clausegrid.operators.common.keyed import splittable, union_all
+from clausegrid.operators.common.parallelism import map_groups
 from clausegrid.operators.common.parsing import with_computed
 from clausegrid.operators.redlines.anchors import EDIT_ORDER
 from clausegrid.sources.scratch import materialize
@@ -15,6 +19,8 @@ PARAGRAPH = ["document_id", "para_idx"]
 CHANGE_COLUMNS = ("para_idx", "start_offset", "end_offset", "deleted_text", "inserted_text", "del_w_id", "ins_w_id")
 
 _SPAN = [*PARAGRAPH, "start_offset", "end_offset"]
+# While no document has more edits than this, folding each paragraph within a row is the cheapest way.
+_FEW_EDITS = 500
 
 
 def planned_edits(anchors: DataFrame) -> DataFrame:
@@ -27,7 +33,14 @@ def planned_edits(anchors: DataFrame) -> DataFrame:
     anchored = edits.where("outcome = 'anchored'").withColumns(
         {"deletes": F.col("deleted_text") != "", "inserts": F.col("inserted_text") != "", "turn": F.struct(*EDIT_ORDER)}
     )
-    counted = with_running_sum(anchored, "ids_used", F.expr("int(deletes) + int(inserts)"), ["document_id"], EDIT_ORDER)
+    # The first edit of a span settles it for the rest, so only distinct spans compete.
+    claims, ids = anchored.groupBy(*_SPAN).agg(F.min("turn").alias("claimed_by")), F.expr("int(deletes) + int(inserts)")
+    if has_hot_group(anchored, ["document_id"], _FEW_EDITS):
+        counted = with_running_sum(anchored, "ids_used", ids, ["document_id"], EDIT_ORDER)
+        granted = _granted_by_cluster(overlap_clusters(claims))
+    else:
+        counted = anchored.withColumn("ids_used", F.sum(ids).over(Window.partitionBy("document_id").orderBy("turn")))
+        granted = _granted_by_fold(claims)
     numbered = counted.selectExpr(
         "*",
         "IF(deletes, string(last_revision_id + ids_used - int(inserts)), NULL) AS del_w_id",
@@ -35,7 +48,7 @@ def planned_edits(anchors: DataFrame) -> DataFrame:
     )
     applies = "claimed_by = turn OR claimed_by IS NOT NULL AND NOT deletes"
     described = (*EDIT_ORDER, "document_id", "context_before", "context_after")
-    decided = numbered.join(_free_spans(anchored), _SPAN, "left").selectExpr(
+    decided = numbered.join(granted, _SPAN, "left").selectExpr(
         *described,
         f"IF({applies}, 'applied', 'overlap') AS outcome",
         *(f"IF({applies}, {name}, NULL) AS {name}" for name in CHANGE_COLUMNS),
@@ -43,6 +56,21 @@ def planned_edits(anchors: DataFrame) -> DataFrame:
     return union_all([decided, edits.where("outcome <> 'anchored'").select(*described, "outcome")])
 
 
+def overlap_clusters(spans: DataFrame) -> DataFrame:
+    """Number each paragraph's distinct spans by `cluster`, so that no two of different clusters overlap.
+
+    A sweep line counts the open spans, and a cluster begins where none is. At one offset it passes first the spans
+    that end, then an empty one, then those that begin.
+    """
+    ends = "array(struct(start_offset AS at, 1 AS step), struct(end_offset AS at, -1 AS step))"
+    steps = f"inline(IF(start_offset = end_offset, array(struct(start_offset AS at, 0 AS step)), {ends}))"
+    order = ["at", "step", "start_offset", "end_offset"]
+    swept = with_running_sum(materialize(spans.selectExpr("*", steps)), "open", F.col("step"), PARAGRAPH, order)
+    beginnings = materialize(swept.where("step >= 0"))
+    clustered = with_running_sum(beginnings, "cluster", F.expr("int(open = step)"), PARAGRAPH, order)
+    return materialize(clustered.select(*spans.columns, "cluster"))
+
+
 def _shrunk(anchors: DataFrame) -> DataFrame:
     """Narrow each edit to what differs between the found text and its replacement."""
     rests = with_computed(anchors, lead=_common_length("found", "replace")).withColumns(
@@ -66,13 +94,27 @@ def _common_length(left: ColumnOrName, right: ColumnOrName) -> Column:
     return F.least((first_difference - 1).cast("int"), F.length(left))
 
 
-def _free_spans(anchored: DataFrame) -> DataFrame:
-    """The spans that no earlier applied edit overlaps, each `claimed_by` the turn of its first edit.
+def _granted_by_cluster(claims: DataFrame) -> DataFrame:
+    """The claims that no earlier granted one overlaps. One that is alone in its cluster needs no comparison."""
+    keyed = claims.withColumn("cluster", F.concat_ws(" ", *PARAGRAPH, "cluster"))
+    sized = keyed.join(splittable(keyed.groupBy("cluster").count()), "cluster")
+    contested, spans = sized.where("count > 1"), "document_id string, para_idx int, start_offset int, end_offset int"
+    won = contested.join(map_groups(contested, "cluster", ["claimed_by"], _first_come, spans), _SPAN)
+    return sized.where("count = 1").unionByName(won).select(*_SPAN, "claimed_by")
 
-    Whether an edit applies depends on which earlier ones did, so each paragraph is folded in order. The first
-    edit of a span settles it for the rest, which makes the fold as long as the distinct spans, not the edits.
-    """
-    claims = anchored.groupBy(*_SPAN).agg(F.min("turn").alias("claimed_by"))
+
+def _first_come(claims: Iterator[dict]) -> Iterator[dict]:
+    """Granted spans do not overlap, so only the last one that starts before a claim's end can be in its way."""
+    granted: list[tuple[int, int]] = []
+    for claim in claims:
+        place = bisect_left(granted, (claim["end_offset"],))
+        if place == 0 or granted[place - 1][1] <= claim["start_offset"]:
+            granted.insert(place, (claim["start_offset"], claim["end_offset"]))
+            yield claim
+
+
+def _granted_by_fold(claims: DataFrame) -> DataFrame:
+    """The same by folding all claims of a paragraph in order, which takes the square of their number."""
     in_order = collect_in_order(F.struct("start_offset", "end_offset", "claimed_by"), "claimed_by")
     granted = """inline(aggregate(claims, slice(claims, 1, 0), (taken, claim) -> IF(
         exists(taken, other -> other.end_offset > claim.start_offset AND other.start_offset < claim.end_offset),

@@ -2,11 +2,14 @@
 
 import hashlib
 import json
+import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from clausegrid.functions.json_values import json_string
 from clausegrid.operators.common.parsing import with_json
+from clausegrid.operators.redlines import planning
 from clausegrid.operators.reviews.generation import recorded_answers
 from clausegrid.plans.access.queries import recent_chats
 from clausegrid.plans.reviews.queries import split_extraction_requests
@@ -58,3 +61,31 @@ def test_only_recordings_about_the_given_rows_are_assembled(spark, data):
     unfinished = spark.sql("SELECT 'r' AS review_id, 'open' AS document_id")
     answers = recorded_answers(Tables(spark, data.write()).stream_events, unfinished)
     assert rows_of(answers, "document_id") == [("open",)]
+
+
+def planned_outcomes(spark, spans):
+    """The outcome of replacing each (start, end) of one paragraph, in that order."""
+    edits = spark.createDataFrame(pa.table([range(len(spans)), *zip(*spans)], ["request_id", "start", "end"]))
+    place = "'d' AS document_id", "0 AS para_idx", "int(start) AS start_offset", "int(end) AS end_offset"
+    texts = "repeat('a', int(end - start)) AS found", "'b' AS replace", "'' AS context_before", "'' AS context_after"
+    request = "request_id", "0 AS edit_no", "timestamp_seconds(0) AS ts", "'anchored' AS outcome", "0 AS last_revision_id"
+    planned = planning.planned_edits(edits.selectExpr(*place, *texts, *request))
+    return planned.orderBy("request_id").toArrow()["outcome"].to_pylist()
+
+
+def test_50_000_disjoint_spans_need_no_fold_and_a_chain_of_as_many_is_settled(spark, monkeypatch):
+    with monkeypatch.context() as patched:
+        patched.setattr(planning, "_first_come", None)
+        patched.setattr(planning, "_granted_by_fold", None)
+        assert planned_outcomes(spark, [(2 * n, 2 * n + 2) for n in range(50_000)]) == ["applied"] * 50_000
+    assert planned_outcomes(spark, [(n, n + 2) for n in range(50_000)]) == ["applied", "overlap"] * 25_000
+
+
+def test_clustered_spans_have_the_outcomes_of_comparing_each_with_all_before(spark):
+    dice, granted, expected = random.Random(0), [], []
+    spans = [(start := dice.randrange(3_000), start + dice.choice([0, 0, 1, 2, 3, 9])) for _ in range(2_000)]
+    for start, end in spans:
+        is_free = not any(other_end > start and other_start < end for other_start, other_end in granted)
+        granted += [(start, end)] * is_free
+        expected.append("applied" if is_free else "overlap")
+    assert planned_outcomes(spark, spans) == expected
