@@ -61,9 +61,11 @@ class Rights:
         details = [name for name in resources.columns if name not in ("user_id", "shared_with")]
         members = self.members.drop("is_owner")
         owned = resources.selectExpr(*details, "user_id AS _owner")
+        seats = self.projects.selectExpr("project_id", "explode_outer(array_append(shared_with, ''))")
+        shared = many_to_many_join(owned, members, ["project_id"], loads=(owned, seats))
         routes = {
             "owner": resources.select(*details, "user_id"),
-            "project": many_to_many_join(owned, members, ["project_id"]).where("user_id <> _owner").drop("_owner"),
+            "project": shared.where("user_id <> _owner").drop("_owner"),
         }
         if "shared_with" in resources.columns:
             routes["direct"] = self._guests(resources, *details).join(members, ["project_id", "user_id"], "left_anti")

@@ -113,14 +113,18 @@ def spread_join(
     return spread_by(items, *key).join(partners.hint("merge"), key, how).drop("_bucket", "_buckets")
 
 
-def many_to_many_join(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, key: list[str], loads: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
     """An inner join in which one key can be frequent on both sides, so that its matches far outnumber its rows.
 
     For a key with too many matches, the larger side is dealt into buckets and the smaller one visits each. Both
-    sides are counted first, so pass frames that are saved or cheap.
+    sides are counted first, so pass frames that are saved or cheap, or as `loads` cheaper ones with about as many
+    rows per key or more.
     """
-    spark = left.sparkSession
-    tallies = left.selectExpr(*key, "true AS on_left").union(right.selectExpr(*key, "false")).dropna().groupBy(*key)
+    spark, (left_load, right_load) = left.sparkSession, loads or (left, right)
+    sides = left_load.selectExpr(*key, "true AS on_left").union(right_load.selectExpr(*key, "false"))
+    tallies = sides.dropna().groupBy(*key)
     on_left, on_right = F.count_if("on_left"), F.count_if(~F.col("on_left"))
     tasks = F.ceil(on_left / max_group_rows(spark, _MATCHES_PER_TASK) * on_right)
     # Buckets are hashed to tasks, so it takes several for each to come out even.

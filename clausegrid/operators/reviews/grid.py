@@ -38,7 +38,7 @@ def rows_to_run(reviews: DataFrame, cells: DataFrame, documents: DataFrame, righ
     """The documents that a run covers. A review without any cell takes all documents of its project."""
     unstarted = reviews.join(cells.select("review_id").distinct(), "review_id", "left_anti")
     unstarted, filed = unstarted.select("review_id", "project_id"), documents.select("document_id", "project_id")
-    whole_projects = many_to_many_join(unstarted, filed, ["project_id"]).select(*GRID_ROW)
+    whole_projects = many_to_many_join(unstarted, filed, ["project_id"], loads=(reviews, filed)).select(*GRID_ROW)
     return readable_rows(reviews, cells, documents, rights).unionByName(whole_projects)
 
 
