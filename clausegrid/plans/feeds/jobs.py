@@ -5,18 +5,12 @@ By default no row is ever too late. Pass `max_delay` to bound both the lateness
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import partial
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clausegrid.operators.models.calls import Model
-from clausegrid.operators.reviews import generation, grid
-from clausegrid.operators.reviews.summaries import row_outcomes
-from clausegrid.plans.reviews.runs import answered_positions
+from clausegrid.plans.feeds.arrivals import ArrivalReviewer
 from clausegrid.sources import schemas
-from clausegrid.sources.job import Job
-from clausegrid.sources.scratch import materialize, scratch_folder, scratch_scope
 from clausegrid.streaming import replies
 from clausegrid.streaming.cell_states import latest_cell_states
 from clausegrid.streaming.feed import Feed
@@ -28,37 +22,13 @@ def stream_review(
 ) -> DataFrame:
     """Review documents as they are loaded or ingested, merging answers to their unfinished cells into the table.
 
-    Without a model, the first batch decodes only its own recorded replies. If more batches follow, the replies to
-    all that is still unfinished are decoded once, so the event log is not read again for each.
+    Open cells and recorded replies are kept in partitions by document, of which a batch reads only its own.
     """
-    feed, batch_numbers, backlog = Feed(spark, "stream_review", input_dir, output_dir), count(), None
-
-    def review(job: Job, arrived: DataFrame, backlog_folder: str) -> None:
-        nonlocal backlog
-        documents = materialize(job.documents.join(arrived, "document_id", "left_semi"))
-        unfinished = _unfinished(job, documents)
-        if model is not None or next(batch_numbers) == 0:
-            answered = answered_positions(job, unfinished, model)
-        else:
-            if backlog is None:
-                recorded = generation.recorded_answers(job.stream_events, _unfinished(job, job.documents))
-                backlog = materialize(recorded, backlog_folder)
-            answers = backlog.join(documents.select("document_id"), "document_id", "left_semi")
-            answered = materialize(generation.merged_answers(unfinished, answers))
-        job.commit(upsert={schemas.CELLS: answered}, insert={schemas.REVIEWED_ARRIVALS: row_outcomes(answered)})
-
-    with scratch_scope(spark):
-        arrivals = feed.arriving_keys(schemas.DOCUMENTS)
-        feed.for_each_batch(arrivals, partial(review, backlog_folder=scratch_folder(spark)))
+    feed = Feed(spark, "stream_review", input_dir, output_dir)
+    feed.for_each_batch(feed.arrivals(schemas.DOCUMENTS), ArrivalReviewer(feed, model))
     return feed.written(schemas.REVIEWED_ARRIVALS)
 
 
-def _unfinished(job: Job, documents: DataFrame) -> DataFrame:
-    cells = job.cells.join(documents.select("document_id"), "document_id", "left_semi")
-    rows = grid.readable_rows(job.reviews, cells, documents, job.rights)
-    return grid.positions_of(rows, job.reviews, grid.live_cells(cells)).where("NOT finished")
-
-
 def stream_cell_state(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the latest status and answer of every cell from the live grid feed."""
     feed = Feed(spark, "stream_cell_state", input_dir, output_dir)

@@ -25,6 +25,14 @@ class Folder:
         found = self._filesystem.globStatus(self._hadoop_path(self._root, pattern)) or []
         return sorted(status.getPath().toString().removeprefix(f"{self.path}/") for status in found)
 
+    def footprint(self, name: str) -> tuple[int, int, int] | None:
+        """The bytes, number of files and time of last change of a file or subfolder; None if there is none."""
+        child = self._hadoop_path(self._root, name)
+        if not self._filesystem.exists(child):
+            return None
+        summary, status = self._filesystem.getContentSummary(child), self._filesystem.getFileStatus(child)
+        return summary.getLength(), summary.getFileCount(), status.getModificationTime()
+
     def create_marker(self, name: str) -> None:
         """Create an empty file, failing if it exists."""
         self._filesystem.create(self._hadoop_path(self._root, name), False).close()

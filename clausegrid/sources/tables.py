@@ -31,6 +31,8 @@ COMMIT_MARKER = "_COMMITTED"
 WHOLE, ADDED, CHANGED, MERGED = ".parquet", ".added.parquet", ".changed.parquet", ".merged.parquet"
 # The column by which a changed row says that its key is gone.
 REMOVED = "_removed"
+# The column by which a streamed row names the layer that it was read from.
+LAYER = "_layer"
 # Up to this many changed keys are broadcast, which spares the table itself a shuffle.
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -48,6 +50,10 @@ class Location(Folder):
         """The commit folders that hold an entry of this name, oldest first."""
         return [folder for folder, entry in self._committed if entry == name]
 
+    def commits_to(self, table: Table) -> list[str]:
+        """The commit folders that hold any layer of a table."""
+        return [folder for folder, entry in self._committed if entry.partition(".")[0] == table.name]
+
     def layers(self, table: Table) -> list[str]:
         """The newest whole copy of a table, then what was added to it and changed; empty if it is not here."""
         later, kinds = [], [ADDED, CHANGED, MERGED]
@@ -130,6 +136,16 @@ class Tables:
     def read_or_empty(self, table: Table) -> DataFrame:
         return self.read(table) if self.has(table) else self.spark.createDataFrame([], table.schema).limit(0)
 
+    def still_current(self, table: Table, streamed: DataFrame) -> DataFrame:
+        """What the table now has for the keys of some streamed rows. Only its changes are read for that."""
+        changes, key = self._change_layers(table), list(table.key)
+        in_force = [path for path in self._layers(table) if path not in changes]
+        rows = streamed.where(F.col(LAYER).isin(in_force)).drop(LAYER)
+        if not changes:
+            return rows
+        changed = self._changes(table).join(streamed.select(*key), key, "left_semi")
+        return present(changed).unionByName(rows.join(changed.select(*key), key, "left_anti"))
+
     def _home(self, table: Table) -> Location:
         for location in self.locations:
             if location.layers(table):

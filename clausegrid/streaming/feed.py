@@ -1,8 +1,10 @@
 """Running a streaming job from one location to another."""
 
 from collections.abc import Callable
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from clausegrid.operators.common.keyed import union_all
@@ -11,7 +13,8 @@ from clausegrid.sources.filesystem import Folder
 from clausegrid.sources.job import Job
 from clausegrid.sources.schemas import Table
 from clausegrid.sources.scratch import scratch_folder, scratch_scope
-from clausegrid.sources.tables import Tables
+from clausegrid.sources.tables import LAYER, WHOLE, Tables
+from clausegrid.streaming.lookups import DocumentLookup
 
 FILES_PER_BATCH_SETTING = "spark.clausegrid.filesPerBatch"
 DEFAULT_FILES_PER_BATCH = 1_000
@@ -34,14 +37,25 @@ class Feed:
         """A log as a stream. Written as a glob, its path may be a folder of files or a single file."""
         return self._files(table, f"{self.input_dir}/{{{table.name}.parquet}}")
 
-    def arriving_keys(self, table: Table) -> DataFrame:
-        """The keys of a stored table as a stream: those that were loaded, and those that jobs write in either location.
+    def arrivals(self, table: Table) -> DataFrame:
+        """A stored table as a stream: the rows that were loaded, and those that jobs write in either location.
 
-        A key can come again, or from a job that failed to commit, so look each up in the table itself.
+        Each has its layer. A row can be outdated, or from a job that failed to commit: see `Tables.still_current`.
         """
-        locations, layers = dict.fromkeys((self.input_dir, self.output_dir)), f"commits/*/{table.name}.*parquet"
-        written = (self._files(table, f"{location}/{layers}/*.parquet") for location in locations)
-        return union_all([self.source(table), *written]).select(*table.key)
+        streams = [self.source(table).withColumn(LAYER, F.lit(f"{self.input_dir}/{table.name}.parquet"))]
+        in_commit = F.regexp_extract("_metadata.file_path", r"(/commits/[^/]+/[^/]+)/[^/]+\z", 1)
+        for location in dict.fromkeys((self.input_dir, self.output_dir)):
+            written = self._files(table, f"{location}/commits/*/{table.name}.*parquet/*.parquet")
+            streams.append(written.withColumn(LAYER, F.concat(F.lit(location), in_commit)))
+        return union_all(streams)
+
+    def lookup(self, job: Job, name: str, schema: str, *sources: Table) -> DocumentLookup:
+        """A lookup that stays valid until one of its sources is loaded anew or changed by another job."""
+        states = []
+        for location, table in product(job.locations, sources):
+            by_others = [commit for commit in location.commits_to(table) if f"-{self.name}-batch-" not in commit]
+            states.append((location.footprint(table.name + WHOLE), by_others))
+        return DocumentLookup(job.spark, f"{self.output_dir}/lookups/{self.name}/{name}", schema, states)
 
     def append(self, rows: DataFrame, table: Table) -> DataFrame:
         """Append the stream's rows to a table, and return all of it."""

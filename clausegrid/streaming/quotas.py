@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clausegrid.functions.lists import record
-from clausegrid.streaming.sequencing import with_max_delay
+from clausegrid.streaming.id_sets import first_arrivals
 
 
 @dataclass(frozen=True)
@@ -35,10 +35,11 @@ def quota_windows(
 ) -> DataFrame:
     """Each client's distinct requests per quota and epoch-aligned window, for a stream or a table.
 
-    Without `max_delay`, a request counts however late it comes. With it, older state is dropped.
+    The state is one count per result row and a few compressed sets of request ids per hour. Without `max_delay`, a
+    request counts however late it comes. With it, older state is dropped.
     """
-    requests = with_max_delay(log.where(F.isnotnull("client_ip")), max_delay)
-    distinct = requests.select("request_id", "ts", "client_ip", "action").dropDuplicates(["request_id", "ts"])
+    requests = log.where(F.isnotnull("client_ip")).select("request_id", "ts", "client_ip", "action")
+    distinct = first_arrivals(requests, "request_id", max_delay)
     charges = distinct.select("client_ip", "ts", F.inline(F.array(*map(_charge, quotas)))).where("applies")
     # Every window lies within one period of this length, and by that the watermark can expire it.
     period = F.window("ts", f"{lcm(*(quota.window_minutes for quota in quotas))} minutes")

@@ -1,6 +1,5 @@
 """Following model replies as they are streamed. Given a table of events, each operator gives its final rows."""
 
-import json
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -12,7 +11,6 @@ from pyspark.sql import functions as F
 
 from clausegrid.functions.citations import BLOCK_START
 from clausegrid.functions.lists import collect_in_order
-from clausegrid.functions.text import WHITE_SPACE
 from clausegrid.operators.chats.turns import TEXT_BLOCKS, TOOL_COMPLETIONS
 from clausegrid.operators.reviews.generation import line_answers
 from clausegrid.streaming.sequencing import Event, folded_streams
@@ -45,38 +43,30 @@ def turn_blocks(events: DataFrame, max_delay: timedelta | None = None) -> DataFr
 
 @dataclass
 class WholeLines:
-    """Rejoins chunks into lines. What follows the last newline is a line only once the stream is closed.
+    """Rejoins chunks into lines. A line ends at a newline or, if it is not empty, at any end or error event.
 
-    Text can follow a closing event. So the last line stays open and is offered again as it grows, until it is a
-    whole JSON object and gives its result. That is decided event by event, so batches do not matter.
+    Text that follows such an event starts a new line, so a line never changes once it has been handed on.
     """
 
     OUTPUT: ClassVar[str] = "line_no int, line string"
 
     lines_done: int = 0
     tail: str = ""
-    is_closed: bool = False
-    lines_settled: int = 0
 
     def feed(self, events: list[Event]) -> Iterable[tuple]:
-        offered = {}
+        lines, pieces = [], [self.tail]
         for event in events:
-            self.is_closed |= event.event_type in ("end", "error")
-            first, *others = event.text.split("\n") if event.event_type == "content_delta" else [""]
-            *lines, self.tail = self.tail + first, *others
-            numbered = enumerate([*lines, self.tail] if self.is_closed else lines, self.lines_done)
-            offered.update(line for line in numbered if line[0] >= self.lines_settled)
-            self.lines_done += len(lines)
-            if self.is_closed and _is_json_object(self.tail):
-                self.lines_settled = self.lines_done + 1
-        return offered.items()
-
-
-def _is_json_object(line: str) -> bool:
-    try:
-        return isinstance(json.loads(line.strip(WHITE_SPACE)), dict)
-    except (ValueError, RecursionError):
-        return False
+            if event.event_type == "content_delta":
+                first, *others = event.text.split("\n")
+                pieces.append(first)
+                if others:
+                    lines += "".join(pieces), *others[:-1]
+                    pieces = others[-1:]
+            elif event.event_type in ("end", "error") and any(pieces):
+                lines.append("".join(pieces))
+                pieces = []
+        first_no, self.lines_done, self.tail = self.lines_done, self.lines_done + len(lines), "".join(pieces)
+        return enumerate(lines, first_no)
 
 
 @dataclass

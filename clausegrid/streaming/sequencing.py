@@ -1,8 +1,12 @@
-"""Handing each stream's events to a fold exactly once and in order, however they arrive."""
+"""Handing each stream's events to a fold exactly once and in order, however they arrive.
+
+Neighbouring streams share one call into Python, but each has its own entry in a map state. A batch reads and rewrites
+the entries of just those streams that it brings something new for.
+"""
 
 import json
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from datetime import timedelta
 from typing import ClassVar, NamedTuple, Protocol
@@ -10,10 +14,12 @@ from typing import ClassVar, NamedTuple, Protocol
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessorHandle, TimerValues
 from pyspark.sql.types import StructType
 
-# Streams whose ids differ only in these low bits share one state row and one call into Python.
+from clausegrid.streaming.state import ForgetfulProcessor, with_max_delay
+
+# Streams whose ids differ only in these low bits make a bucket.
 _BUCKET_BITS = 7
 
 
@@ -55,40 +61,79 @@ class _Progress:
 
 
 class _Bucket:
-    """The progress of a few neighbouring streams on one channel. Of those on others, only the id is remembered."""
+    """What one batch does to a few neighbouring streams.
+
+    Of those on another channel only the id is remembered, among the `others`. `load` fetches the saved progress of a
+    stream that is `followed`, and `changed` gathers the progress to save.
+    """
 
-    def __init__(self, channel: str, saved: str = "[[], []]", latest_ms: int = 0):
-        self._channel, self.latest_ms = channel, latest_ms
-        followed, others = json.loads(saved)
-        self._streams = defaultdict(_Progress, {key: _Progress(**fields) for key, fields in followed})
-        self._others, self._arrived = set(others), defaultdict(set)
+    def __init__(
+        self, channel: str, load: Callable[[int], str] | None, followed: Iterable[int] = (), others: Iterable[int] = ()
+    ):
+        self._channel, self._load, self.followed, self.others = channel, load, set(followed), set(others)
+        self._heads, self._arrived, self.changed, self.latest_ms = {}, defaultdict(set), {}, 0
 
     def receive(self, batch: pd.DataFrame) -> None:
         self.latest_ms = max(self.latest_ms, int(batch["ts_ms"].max()))
-        heads = batch[batch["seq"] == 0]
-        for stream_id, head in zip(heads["stream_id"].tolist(), map(json.loads, heads["head"])):
-            if head[0] == self._channel:
-                self._streams[stream_id].head = head
-            else:
-                self._others.add(stream_id)
-                self._streams.pop(stream_id, None)
-                self._arrived.pop(stream_id, None)
-        followed = batch[~batch["stream_id"].isin(self._others)]
-        events = zip(*(followed[name].tolist() for name in Event._fields))
-        for stream_id, event in zip(followed["stream_id"].tolist(), events):
-            self._arrived[stream_id].add(event)
+        events = zip(*(batch[name].tolist() for name in Event._fields))
+        for stream_id, head, event in zip(batch["stream_id"].tolist(), batch["head"].tolist(), events):
+            if head is not None:
+                self._heads[stream_id] = json.loads(head)
+                if self._heads[stream_id][0] != self._channel:
+                    self.others.add(stream_id)
+            if stream_id not in self.others:
+                self._arrived[stream_id].add(event)
 
     def advance(self, fold_type: type[Fold]) -> Iterator[tuple]:
-        for stream_id, arrived in self._arrived.items():
-            stream = self._streams[stream_id]
-            if released := stream.release(arrived):
+        for stream_id in self._arrived.keys() - self.others:
+            saved = self._load(stream_id) if stream_id in self.followed else "{}"
+            stream = _Progress(**json.loads(saved))
+            stream.head = self._heads.get(stream_id, stream.head)
+            if released := stream.release(self._arrived[stream_id]):
                 fold = fold_type(**stream.fold)
                 yield from ((stream_id, *stream.head[1:], *row) for row in fold.feed(released))
                 stream.fold = vars(fold)
+            if (progress := json.dumps(vars(stream))) != saved:
+                self.changed[stream_id] = progress
+
+
+class _Sequencer(ForgetfulProcessor):
+    def __init__(self, channel: str, fold_type: type[Fold], max_delay: timedelta | None):
+        super().__init__(max_delay)
+        self.output = StructType.fromDDL(f"stream_id bigint, target_id string, document_id string, {fold_type.OUTPUT}")
+        self._channel, self._fold_type = channel, fold_type
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        super().init(handle)
+        self._progress = handle.getMapState("progress", "stream_id bigint", "saved string")
+        # Knowing which streams have an entry spares a lookup for each new one.
+        self._members = handle.getValueState("members", "ids string")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], times: TimerValues) -> Iterator[pd.DataFrame]:
+        (members,) = self._members.get() or ("[]",)
+        bucket = _Bucket(self._channel, self._load, *json.loads(members))
+        folded = self.folded(bucket, rows)
+        for stream_id, progress in bucket.changed.items():
+            self._progress.updateValue((stream_id,), (progress,))
+        for stream_id in bucket.followed & bucket.others:
+            self._progress.removeKey((stream_id,))
+        followed = (bucket.followed | bucket.changed.keys()) - bucket.others
+        if (new_members := json.dumps([sorted(followed), sorted(bucket.others)])) != members:
+            self._members.update((new_members,))
+        self.keep_after(bucket.latest_ms, times)
+        yield folded
+
+    def folded(self, bucket: _Bucket, batches: Iterable[pd.DataFrame]) -> pd.DataFrame:
+        for batch in batches:
+            bucket.receive(batch)
+        return pd.DataFrame(list(bucket.advance(self._fold_type)), columns=self.output.names, dtype=object)
+
+    def forget(self) -> None:
+        self._progress.clear()
+        self._members.clear()
 
-    def saved(self) -> tuple[str, int]:
-        followed = [(stream_id, vars(stream)) for stream_id, stream in self._streams.items()]
-        return json.dumps([followed, sorted(self._others)]), self.latest_ms
+    def _load(self, stream_id: int) -> str:
+        return self._progress.getValue((stream_id,))[0]
 
 
 def folded_streams(
@@ -99,35 +144,11 @@ def folded_streams(
     The events may be a stream or a table. Without `max_delay`, lateness never matters and every stream leaves a
     small state behind. With it, later rows are ignored and idle streams are forgotten, which bounds the state.
     """
-    output = StructType.fromDDL(f"stream_id bigint, target_id string, document_id string, {fold_type.OUTPUT}")
-
-    def folded(bucket: _Bucket, batches: Iterable[pd.DataFrame]) -> pd.DataFrame:
-        for batch in batches:
-            bucket.receive(batch)
-        return pd.DataFrame(list(bucket.advance(fold_type)), columns=output.names, dtype=object)
-
-    def advance(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        bucket = _Bucket(channel, *state.get) if state.exists else _Bucket(channel)
-        rows = folded(bucket, batches)
-        state.update(bucket.saved())
-        if max_delay:
-            idle_from = max(bucket.latest_ms, state.getCurrentWatermarkMs())
-            state.setTimeoutTimestamp(idle_from + max_delay // timedelta(milliseconds=1))
-        yield rows
-
+    sequencer = _Sequencer(channel, fold_type, max_delay)
     buckets = _slimmed(with_max_delay(events, max_delay), is_timed=bool(max_delay)).groupBy("bucket")
     if not events.isStreaming:
-        return buckets.applyInPandas(lambda batch: folded(_Bucket(channel), [batch]), output)
-    timeout = GroupStateTimeout.EventTimeTimeout if max_delay else GroupStateTimeout.NoTimeout
-    return buckets.applyInPandasWithState(advance, output, "streams string, latest_ms bigint", output_mode, timeout)
-
-
-def with_max_delay(rows: DataFrame, max_delay: timedelta | None) -> DataFrame:
-    """Watermark rows by `ts` if there is a bound on how late they come."""
-    return rows.withWatermark("ts", f"{max_delay.total_seconds():.0f} seconds") if max_delay else rows
+        return buckets.applyInPandas(lambda batch: sequencer.folded(_Bucket(channel, None), [batch]), sequencer.output)
+    return buckets.transformWithStateInPandas(sequencer, sequencer.output, output_mode, sequencer.time_mode)
 
 
 def _slimmed(events: DataFrame, is_timed: bool) -> DataFrame:

@@ -1,7 +1,7 @@
 """The final results of the streaming jobs."""
 
 from tests.brute_force.reviews import generate_reviews
-from tests.brute_force.values import first
+from tests.brute_force.values import first, get, model_answer, parse, trim
 from tests.brute_force.world import grouped
 
 
@@ -12,10 +12,22 @@ def stream_review(world):
         yield *pair, len(rows), outcomes.count("done"), outcomes.count("error"), flags.count("red")
 
 
+def ended_lines(events):
+    text = ""
+    for event in events:
+        if event.event_type == "content_delta":
+            text += event.text or ""
+        elif event.event_type in ("end", "error") and text[-1:] not in ("", "\n"):
+            text += "\n"
+    return list(enumerate(text.split("\n")[:-1]))
+
+
 def stream_result_lines(world):
     for stream in world.streams("extract"):
-        for line_no, index, answer in stream.results():
-            yield stream.head.stream_id, line_no, stream.head.target_id, stream.head.document_id, index, *answer
+        head = stream.head
+        for line_no, line in ended_lines(stream.events):
+            if (index := get(value := parse(trim(line)), "column_index", int)) is not None:
+                yield head.stream_id, line_no, head.target_id, head.document_id, index, *model_answer(value, "summary")
 
 
 def stream_visible_text(world):

@@ -12,6 +12,7 @@ from itertools import pairwise
 from pathlib import Path
 from unittest.mock import Mock
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -26,8 +27,10 @@ from clausegrid.sources.tables import Location, Tables
 from clausegrid.streaming import replies
 from clausegrid.streaming.cell_states import latest_cell_states
 from clausegrid.streaming.feed import FILES_PER_BATCH_SETTING
+from clausegrid.streaming.id_sets import pack_ids, unpack_ids
 from clausegrid.streaming.quotas import Quota, quota_windows
 from clausegrid.streaming.sequencing import Event
+from tests.brute_force.feeds import ended_lines
 from tests.brute_force.values import parse
 from tests.support.compare import assert_same_rows, rows_of, tuples
 from tests.support.dataset import INPUT_TABLES, Dataset, column, minute
@@ -39,6 +42,10 @@ FEEDS.update(stream_review=schemas.DOCUMENTS, stream_quota_windows=schemas.REQUE
 END = {"event_type": "end"}
 
 
+def state_of(spark, output, name, **options):
+    return spark.read.format("statestore").options(**options).load(f"{output}/checkpoints/{name}")
+
+
 @pytest.fixture(scope="module")
 def piecemeal(spark, odd, tmp_path_factory):
     """Each feed's result after the streamed odd rows arrived in three random parts, with a restart after each."""
@@ -85,9 +92,9 @@ def test_a_line_is_written_as_soon_as_it_is_whole_but_not_across_a_gap(spark, da
         assert rows_of(jobs.stream_result_lines(spark, data.write(), output), "column_index") == [(n,) for n in columns]
 
 
-def test_text_after_a_closing_event_continues_its_line(spark, data, output):
-    rows = data.stream("extract", "r", '{"column_', {"event_type": "error"}, 'index":1}\n', END)
-    for arrived, columns in ((rows[:2], []), (rows[2:], [(0, 1)])):
+def test_text_after_a_closing_event_starts_a_new_line(spark, data, output):
+    rows = data.stream("extract", "r", '{"column_index":1}', {"event_type": "error"}, ' x\n{"column_index":2}', END)
+    for arrived, columns in ((rows[:2], [(0, 1)]), (rows[2:], [(0, 1), (2, 2)])):
         data.rows[schemas.STREAM_EVENTS] = arrived
         assert rows_of(jobs.stream_result_lines(spark, data.write(), output), "line_no", "column_index") == columns
     assert "RocksDB" in Path(output, "checkpoints/stream_result_lines/offsets/0").read_text()
@@ -120,6 +127,70 @@ def test_a_run_of_many_batches_decodes_the_event_log_only_twice(spark, data, out
     assert (len(Location(spark, output).commits), generation.recorded_answers.call_count) == (4, 2)
 
 
+def test_a_batch_of_one_document_reads_one_partition_and_no_stored_table(spark, data, output):
+    data.add(schemas.REVIEWS, "r", columns_config=[column(0)])
+    for n in range(100):
+        data.add(schemas.CELLS, document_id=f"d{n}")
+        data.stream("extract", "r", '{"column_index": 0}', END, document_id=f"d{n}")
+    data.document("d0")
+    jobs.stream_review(spark, data.write(), output)
+
+    # Every file that the next batch must not read is spoilt on purpose, keeping its size.
+    (lookup,) = Path(output).glob("lookups/stream_review/open_positions/*")
+    ((own,),) = rows_of(spark.read.parquet(str(lookup)).where("document_id = 'd1'"), "partition")
+    others = [folder for folder in lookup.glob("partition=*") if folder.name != f"partition={own}"]
+    stored = [*Path(data.path).glob("tabular_*"), *Path(data.path).glob("matter_*"), *Path(output).glob("*/*/tabular_*")]
+    for file in (file for folder in others + stored for file in folder.glob("*.parquet")):
+        file.write_bytes(bytes(file.stat().st_size))
+    data.document("d1")
+    assert rows_of(jobs.stream_review(spark, data.write(), output), "document_id", "answered") == [("d0", 1), ("d1", 1)]
+    assert len(others) > 20
+
+
+def test_a_document_that_arrives_again_is_asked_only_what_is_still_open(spark, data, output):
+    def reviewed(summary, *indexes):
+        reply = "\n".join(json.dumps({"column_index": index, "summary": summary}) for index in indexes)
+        jobs.stream_review(spark, data.path, output, model=lambda _: reply)
+        return [parse(content or "{}").get("summary") for _, content in rows_of(Tables(spark, output).cells, *shown)]
+
+    shown = "column_index", "content"
+    data.add(schemas.REVIEWS, "r", columns_config=[column(0), column(1)])
+    data.add(schemas.CELLS)
+    data.document("d", pages=["Text"])
+    path = data.write()
+    assert reviewed("first", 0) == ["first", None]
+    job = Job(spark, "touch", path, path)
+    job.commit(upsert={schemas.DOCUMENTS: job.documents})
+    assert reviewed("second", 0, 1) == ["first", "second"]
+
+
+def test_a_batch_rewrites_the_state_of_only_the_streams_that_it_advances(spark, data, output):
+    streams = [data.stream("extract", "r", "a", "b") for _ in range(20)]
+    for arrived in ([rows[0] for rows in streams], [streams[3][1], streams[4][0]]):
+        data.rows[schemas.STREAM_EVENTS] = arrived
+        jobs.stream_result_lines(spark, data.write(), output)
+    second_batch = {"readChangeFeed": True, "changeStartBatchId": 1, "changeEndBatchId": 1}
+    rewritten = state_of(spark, output, "stream_result_lines", stateVarName="progress", **second_batch)
+    assert rows_of(rewritten, "user_map_key.stream_id") == [(streams[3][0]["stream_id"],)]
+
+
+def test_the_state_of_the_quota_audit_follows_windows_and_not_requests(spark, data, output):
+    for ids in (range(6_000), range(4_000, 10_000)):
+        for request_id in ids:
+            data.add(schemas.REQUEST_LOG, request_id, ts=minute(request_id // 5_000 * 600), client_ip="192.0.2.1")
+        counts = jobs.stream_quota_windows(spark, data.write(), output)
+    assert rows_of(counts, "requests") == [(5_000,)] * 2
+    id_sets = rows_of(state_of(spark, output, "stream_quota_windows", operatorId=1, stateVarName="seen"), "value.ids")
+    assert len(id_sets) == state_of(spark, output, "stream_quota_windows", operatorId=0).count() == 2
+    assert all(len(packed) < 5_000 / 8 for (packed,) in id_sets)
+
+
+@settings(deadline=None, database=None)
+@given(st.sets(st.integers(-(2**63), 2**63 - 1), min_size=1).map(sorted))
+def test_any_ids_survive_packing(ids):
+    assert unpack_ids(pack_ids(np.array(ids, np.int64))).tolist() == ids
+
+
 def test_a_batch_that_stopped_after_its_commit_is_not_written_again(spark, data, output, monkeypatch):
     def commit_and_stop(job, commit=Job.commit, **results):
         commit(job, **results)
@@ -151,7 +222,7 @@ def test_requests_count_within_the_bound_on_lateness_even_from_an_old_file(spark
 
 def test_a_bound_on_lateness_lets_idle_streams_be_forgotten(spark, data, output):
     def state_rows():
-        return spark.read.format("statestore").load(f"{output}/checkpoints/stream_visible_text").count()
+        return state_of(spark, output, "stream_visible_text", stateVarName="progress").count()
 
     data.stream("chat", "c", "an early reply", END)
     late = {"channel": "chat", "target_id": "c", "seq": 0, "event_type": "end", "ts": minute(600)}
@@ -179,7 +250,7 @@ def fed_one_by_one(fold, chunks):
 @given(chunked_replies())
 def test_chunking_never_matters(reply):
     text, chunks = reply
-    assert list(fed_one_by_one(replies.WholeLines(), chunks)) == list(enumerate(text.split("\n")))
+    assert list(fed_one_by_one(replies.WholeLines(), chunks)) == list(enumerate(text.splitlines()))
     shown = "".join(piece for _, piece, *_ in fed_one_by_one(replies.VisibleText(), chunks))
     assert shown == text.partition("<CITATIONS>")[0]
 
@@ -207,3 +278,11 @@ def test_batches_never_matter_wherever_a_stream_closes(drawn):
     events, batches = drawn
     rows, shown = results(batches)
     assert (rows, shown) == results([events]) and len(dict(rows)) == len(rows)
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(batched_events())
+def test_lines_are_the_same_however_the_text_around_closing_events_is_chunked(drawn):
+    events, _ = drawn
+    by_character = [event._replace(text=text) for event in events for text in event.text or [""]]
+    assert list(replies.WholeLines().feed(events)) == list(replies.WholeLines().feed(by_character)) == ended_lines(events)
