@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clausegrid.functions.filenames import download_name
 from clausegrid.functions.json_values import json_strings
 from clausegrid.operators.catalog.rights import Rights
+from clausegrid.operators.common.keyed import named_by
 from clausegrid.operators.common.parallelism import task_count
 from clausegrid.operators.common.parsing import with_computed
 from clausegrid.operators.common.requests import logged_requests
@@ -29,7 +30,8 @@ def requested_files(requests: DataFrame, documents: DataFrame, stored: StoredFil
     listed = requests.select("request_id", "user_id", F.explode("document_ids").alias("document_id"))
     readable = rights.readable_documents(listed, documents)
     wanted = materialize(readable.join(current_pointers(documents, "filename"), "document_id"))
-    found = stored.of(wanted.select(*VERSION_KEY).distinct(), "content").where(F.isnotnull("content"))
+    versions = named_by(stored.versions.select(*VERSION_KEY, "display_name", "version_number"), wanted, "version_id")
+    found = stored.of(versions, "content").where(F.isnotnull("content"))
     files = with_computed(found, size_bytes=F.length("content").cast("bigint"), sha256=F.sha2("content", 256))
     return files.join(wanted, VERSION_KEY).select(
         "request_id",
