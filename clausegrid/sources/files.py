@@ -6,10 +6,14 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clausegrid.operators.common.keyed import union_all
+from clausegrid.operators.common.parallelism import task_count
+from clausegrid.sources.scratch import materialize_counting
+
 MAX_SEGMENT_CHARS = 200
 
 
@@ -31,6 +35,30 @@ def read_files(spark: SparkSession, folder: str, max_bytes: int) -> DataFrame:
     )
 
 
+def list_files(spark: SparkSession, uri: str) -> DataFrame:
+    """The relative `path` and `size_bytes` of every file below a folder, empty and hidden ones included.
+
+    Tasks list the tree a level at a time, so the driver sees no name and no subtree is left to one task.
+    """
+
+    def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = open_folder(uri)
+        for batch in batches:
+            selectors = (FileSelector(f"{root}/{path}", allow_not_found=True) for path in batch["path"].to_pylist())
+            if entries := [entry for selector in selectors for entry in filesystem.get_file_info(selector)]:
+                paths = [posixpath.relpath(entry.path, root) for entry in entries]
+                sizes = [None if entry.type == FileType.Directory else entry.size or 0 for entry in entries]
+                yield pa.record_batch({"path": paths, "size_bytes": pa.array(sizes, pa.int64())})
+
+    is_folder, folders, count, levels = F.isnull("size_bytes"), spark.sql("SELECT '' AS path"), 1, []
+    while count:
+        listed = folders.repartition(min(count, task_count(spark))).mapInArrow(children, "path string, size_bytes long")
+        entries, count = materialize_counting(listed, is_folder)
+        folders = entries.where(is_folder)
+        levels.append(entries.where(~is_folder))
+    return union_all(levels)
+
+
 def open_folder(uri: str) -> tuple[FileSystem, str]:
     """The file system and path of a folder, for use inside a task."""
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

@@ -169,6 +169,7 @@ EDIT_OUTCOMES = Table(
 )
 REFUSED_FILES = Table("refused_files", ("path",), "path string, size_bytes bigint, outcome string")
 FILES_TO_PURGE = Table("files_to_purge", ("storage_path",), "storage_path string")
+PURGED_FILES = Table("purged_files", ("storage_path",), "storage_path string, outcome string, freed_bytes bigint")
 RENDITIONS_TO_COPY = Table("renditions_to_copy", ("destination_path",), "source_path string, destination_path string")
 DOCUMENT_TEXTS = Table(
     "document_texts",

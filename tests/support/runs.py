@@ -12,7 +12,7 @@ from tests.brute_force.world import World
 from tests.support.models import constant_model, quoting_model
 
 # These need a folder besides the sample tables, and have tests of their own.
-_SPECIAL = ("ingest_folder", "load_catalog", "snapshot_tables")
+_SPECIAL = ("ingest_folder", "load_catalog", "purge_files", "snapshot_tables")
 _MODELS = {
     "model_answer_documents": constant_model("It says so."),
     "model_column_prompts": constant_model('{"prompt": "Find it."}'),
