@@ -39,6 +39,13 @@ LICENSES = {
     "MPL-2.0": ("copyleft", ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0"]),
     "Unlicense": ("public_domain", []),
 }
+# The current identifiers of the GNU licences also say whether later versions apply.
+LICENSES |= {
+    f"{license_id}-{scope}": ("copyleft", [])
+    for license_id in LICENSES
+    if "GPL" in license_id or "GFDL" in license_id
+    for scope in ("only", "or-later")
+}
 # A one-sentence notice is a subject, a verb, "under", perhaps "the", and a name.
 _NOTICE_SUBJECTS = ("", "This code is", "This file is", "This project is", "This software is", "This work is")
 _NOTICE_VERBS = ("available", "distributed", "licensed", "published", "released")

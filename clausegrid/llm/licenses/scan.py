@@ -1,70 +1,22 @@
 """Licence scans by canonical digest lookup, in Spark SQL alone.
 
-A text is reduced to a form that ignores case, punctuation, layout, copyright lines, variant spellings and the
-names that a licensor fills in. The SHA-256 of that form is joined to the digests of known licences. The match is
-exact, so a licence with one changed word in its terms is not mistaken for the original.
+The SHA-256 of a text's canonical form is joined to the digests of known licences. So a licence with one changed word
+in its terms is not mistaken for the original. Only the names that a licensor fills in may differ, and those are shown.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clausegrid.llm.common.columns import text_of
 from clausegrid.llm.common.frames import KeyedRows, save
+from clausegrid.llm.licenses.canonical import RESERVED, canonical_lines, digest_of, filled_in_names, reserves_rights
 from clausegrid.llm.licenses.catalog import CATEGORIES, builtin_catalog
 from clausegrid.operators.common.parallelism import on_all_cores, task_count
 
 MAX_BROADCAST_DIGESTS = 200_000
 
-# Variant spellings and the one that stands for them. They are replaced inside longer words too.
-SPELLINGS = {
-    "&": "and",
-    "acknowledgement": "acknowledgment",
-    "analogue": "analog",
-    "analyse": "analyze",
-    "artefact": "artifact",
-    "authoris": "authoriz",
-    "cancelled": "canceled",
-    "catalogue": "catalog",
-    "centre": "center",
-    "favour": "favor",
-    "fulfill": "fulfil",
-    "https:": "http:",
-    "judgement": "judgment",
-    "labell": "label",
-    "labour": "labor",
-    "licenc": "licens",
-    "offence": "offense",
-    "optimis": "optimiz",
-    "organis": "organiz",
-    "practise": "practice",
-    "programme": "program",
-    "realis": "realiz",
-    "recognis": "recogniz",
-    "utilis": "utiliz",
-    "whilst": "while",
-    "wilful": "willful",
-}
-# A statement of copyright has a sign, a year or a placeholder. A line that merely begins with the word stays.
-_COPYRIGHT_LINE = (
-    r"(?md)^[^\p{L}\p{N}\n(©]*+(?:(?:copyright|copr\.)[ \t:]*+(?:\(c\)|©|[\d<\[{])|©|\(c\)[ \t]*+\d{4}).*+"
-    r"(?:\n[^\p{L}\p{N}\n]*+all rights reserved[^\p{L}\p{N}\n]*+$)?"
-)
-_PUNCTUATION = r"[^a-z\n\p{L}\p{N}]++"
-# The blanks in the BSD, ISC and MIT licences, in canonical form: the wording before, the filling, the wording after.
-_NAME, _CLAUSE_MARK = ".{1,80}?", "(?:[1-3abc]|iii?|i)"
-_BLANKS = (
-    ("conditionsaremet", _CLAUSE_MARK, "redistributionsofsourcecode"),
-    ("followingdisclaimer", _CLAUSE_MARK, "redistributionsinbinaryform"),
-    ("withthedistribution", _CLAUSE_MARK, "neitherthename"),
-    ("neitherthename", _NAME, "northenamesof"),
-    ("softwareisprovidedby", _NAME, "asisandanyexpress"),
-    ("softwareisprovidedasisand", _NAME, "disclaims?allwarranties"),
-    ("innoeventshall", _NAME, "beliableforany"),
-)
-_FILLINGS = "|".join(f"(?<={before}){filling}(?={after})" for before, filling, after in _BLANKS)
-# Every licence with blanks says this, so other texts need not be searched for them.
-_SIGN_OF_BLANKS = "innoeventshall"
-
 
 def scan_licenses(
     docs: DataFrame, catalog: DataFrame | None = None, max_broadcast_digests: int = MAX_BROADCAST_DIGESTS
@@ -76,6 +28,9 @@ def scan_licenses(
     all licences found, sorted, and `category` is the most restrictive among them, or "unknown". A catalog entry
     without a text may give the `digest` from an earlier scan instead.
 
+    `filled_in` lists what the matches have in the place of the catalog's names, and they are `exact` if that is
+    nothing. "All rights reserved" after a statement of copyright counts only where no licence is found beside it.
+
     Null, empty and punctuation-only texts have the digest of the empty string and match nothing. If licences tie
     by sharing a text, the least id stands for them. Repeated rows and rows with a null id are each scanned, texts
     of any length are read whole, and an empty table gives an empty result.
@@ -83,10 +38,12 @@ def scan_licenses(
     spark, keyed = docs.sparkSession, KeyedRows(docs)
     known = save(_known_digests(builtin_catalog(spark) if catalog is None else catalog))
 
-    texts = on_all_cores(keyed.select(text_of())).select("row", _canonical_lines(F.col("text")).alias("lines"))
-    parts = F.concat(F.array("lines"), F.split("lines", "\n\n+"), F.split("lines", "\n"))
-    units = texts.select("row", F.posexplode(parts).alias("place", "unit"))
-    units = units.select("row", (F.col("place") == 0).alias("entire"), _digest(F.col("unit")).alias("digest"))
+    lines, reserves = canonical_lines(F.col("text")).alias("lines"), reserves_rights(F.col("text")).alias("reserves")
+    texts = on_all_cores(keyed.select(text_of())).select("row", lines, reserves)
+    whole, reservation = F.array("lines"), F.array(F.when(F.col("reserves"), RESERVED))
+    parts = F.concat(whole, reservation, F.split("lines", "\n *\n"), F.split("lines", "\n"))
+    units, unit = texts.select("row", F.posexplode(parts).alias("place", "unit")).dropna(), F.col("unit")
+    units = units.select("row", "place", digest_of(unit).alias("digest"), filled_in_names(unit).alias("names"))
     if known.count() <= max_broadcast_digests:
         matched = units.join(F.broadcast(known), "digest", "left")
     else:
@@ -95,36 +52,31 @@ def scan_licenses(
         known = known.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         matched = units.withColumn("salt", F.pmod(F.hash("row"), salts)).join(known, ["digest", "salt"], "left")
 
-    entire = F.col("entire")
+    entire, is_reservation = F.col("place") == 0, F.col("place") == 1
+
+    def unless_other(aggregate: Callable[[Column], Column], value: Column) -> Column:
+        over_others = F.bool_or(F.isnotnull("license_id") & ~is_reservation)
+        return F.when(over_others, aggregate(F.when(~is_reservation, value))).otherwise(aggregate(value))
+
+    strictest = unless_other(F.max, F.struct("strictness", "category"))
+    filled_in = F.array_distinct(F.flatten(F.collect_set(F.array_except("names", "known_names"))))
     found = matched.where(entire | F.isnotnull("license_id")).groupBy("row")
     found = found.agg(
         F.max(F.when(entire, F.col("digest"))).alias("digest"),
         F.max(F.when(entire, F.col("license_id"))).alias("license_id"),
-        F.sort_array(F.collect_set("license_id")).alias("licenses"),
-        F.coalesce(F.max(F.struct("strictness", "category"))["category"], F.lit("unknown")).alias("category"),
+        F.sort_array(unless_other(F.collect_set, F.col("license_id"))).alias("licenses"),
+        F.coalesce(strictest["category"], F.lit("unknown")).alias("category"),
+        F.sort_array(F.transform(filled_in, lambda name: F.trim(name))).alias("filled_in"),
     )
-    return keyed.attach(found)
-
-
-def _canonical_lines(text: Column) -> Column:
-    """Only the letters and digits of each line, in one case and spelling. Copyright lines become empty."""
-    text = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, "")
-    for variant, spelling in SPELLINGS.items():
-        text = F.replace(text, F.lit(variant), F.lit(spelling))
-    return F.regexp_replace(text, _PUNCTUATION, "")
-
-
-def _digest(lines: Column) -> Column:
-    text = F.replace(F.replace(lines, F.lit("\n")), F.lit("copyrightowner"), F.lit("copyrightholder"))
-    return F.sha2(F.when(text.contains(_SIGN_OF_BLANKS), F.regexp_replace(text, _FILLINGS, "")).otherwise(text), 256)
+    return keyed.attach(found.withColumn("exact", F.size("filled_in") == 0))
 
 
 def _known_digests(catalog: DataFrame) -> DataFrame:
-    """(digest, license_id, category, strictness). A category of the caller's own counts as the strictest."""
+    """(digest, license_id, category, known_names, strictness). A category of the caller's own is the strictest."""
     given = F.when(F.isnull("text"), F.col("digest") if "digest" in catalog.columns else None)
-    digest = F.coalesce(given, _digest(_canonical_lines(text_of())))
-    named = catalog.where("license_id IS NOT NULL").withColumn("digest", digest)
-    entries = named.where(F.col("digest") != _digest(F.lit("")))
-    least = entries.groupBy("digest").agg(F.min(F.struct("license_id", "category")).alias("entry"))
+    derived = {"digest": F.coalesce(given, digest_of(F.col("lines"))), "known_names": filled_in_names(F.col("lines"))}
+    named = catalog.where("license_id IS NOT NULL").withColumn("lines", F.explode(F.array(canonical_lines(text_of()))))
+    entries = named.withColumns(derived).where(F.col("digest") != digest_of(F.lit("")))
+    least = entries.groupBy("digest").agg(F.min(F.struct("license_id", "category", "known_names")).alias("entry"))
     rank = F.nullif(F.array_position(F.lit(list(CATEGORIES)), F.col("category")), F.lit(0))
     return least.select("digest", "entry.*").withColumn("strictness", F.coalesce(rank, F.lit(len(CATEGORIES) + 1)))

@@ -41,7 +41,7 @@ def standard_mix(docs: DataFrame) -> Mix:
 def license_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """The licences that each document is or declares."""
     scanned = scan_licenses(read_table(spark, input_dir, "documents"))
-    return scanned.select("doc_id", "digest", "license_id", "licenses", "category")
+    return scanned.select("doc_id", "digest", "license_id", "licenses", "category", "exact", "filled_in")
 
 
 def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:

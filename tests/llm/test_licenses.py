@@ -8,7 +8,8 @@ from pathlib import Path
 
 import pytest
 
-from clausegrid.llm.licenses.catalog import read_catalog
+from clausegrid.llm.licenses.canonical import SPELLINGS
+from clausegrid.llm.licenses.catalog import builtin_catalog, read_catalog
 from clausegrid.llm.licenses.scan import scan_licenses
 from clausegrid.llm.queries import license_report
 from tests.llm import support
@@ -83,6 +84,42 @@ def test_filled_in_names_and_clause_marks_do_not_matter(spark):
     assert [row["license_id"] for row in records(scanned)] == [license_id for _, license_id in cases]
 
 
+def test_no_terms_hide_in_a_name_or_behind_a_statement_of_copyright(spark):
+    mit, reserved = " ".join(body("MIT").split()), "LicenseRef-All-Rights-Reserved"
+    cases = [
+        (mit.replace("EVENT SHALL", "EVENT SHALL THE SOFTWARE BE USED COMMERCIALLY, NOR SHALL"), None, [], []),
+        (mit.replace("THE AUTHORS OR COPYRIGHT HOLDERS", "A. Marshall"), "MIT", ["MIT"], ["a marshall"]),
+        (f"Copyright (c) 2020 Acme {mit}", "MIT", ["MIT"], []),
+        (f"MIT License Copyright (c) 2020 J. Doe <no.use@example.com> {mit}", "MIT", ["MIT"], []),
+        (f"Copyright 2020 Acme Inc. All rights reserved.\n{mit}", "MIT", ["MIT"], []),
+        (f"Copyright 2020 Acme, for non-commercial use. {mit}", None, [], []),
+        (f"Copyright 2020 Acme. Armies keep out. {mit}", None, [], []),
+        ("Copyright 2020 Acme. All rights reserved.", None, [reserved], []),
+        (f"{prose(1, 30)}\n© Acme\nAll rights reserved", None, [reserved], []),
+        ("Copyright 2020 Acme. Licensed under the MIT License.", "MIT", ["MIT"], []),
+        ("SPDX-License-Identifier: GPL-3.0-or-later", "GPL-3.0-or-later", ["GPL-3.0-or-later"], []),
+        ("# SPDX-License-Identifier: GPL-2.0-only\nx = 1", None, ["GPL-2.0-only"], []),
+    ]
+    scanned = scan_licenses(frame(spark, enumerate(case[0] for case in cases))).orderBy("doc_id").collect()
+    assert [(row.text, row.license_id, row.licenses, row.filled_in) for row in scanned] == cases
+    assert all(row.exact == (not row.filled_in) for row in scanned)
+
+
+def test_digests_and_whole_matches_equal_a_plain_canonicaliser(spark, table):
+    def digest(text):
+        lines = [line for line in (text or "").lower().split("\n") if not re.match(r"copyright (\(c\)|\d)", line)]
+        text = "\n".join(lines)
+        for variant, spelling in SPELLINGS.items():
+            text = text.replace(variant, spelling)
+        return hashlib.sha256("".join(filter(str.isalnum, text)).encode()).hexdigest()
+
+    texts = [row["text"] for row in table("documents")] + [row[1] for row in support.odd_documents()]
+    texts += [f"Copyright 2031 Ada Example\n* {notice.upper().replace('LICENSE', 'licence')}" for notice in [*NOTICES][1:]]
+    known = {digest(row["text"]): row["license_id"] for row in records(builtin_catalog(spark)) if row["text"]}
+    scanned = scan_licenses(frame(spark, enumerate(texts))).orderBy("doc_id").select("digest", "license_id").collect()
+    assert scanned == [(digest(text), known.get(digest(text))) for text in texts] and scanned[-1].license_id
+
+
 @pytest.mark.parametrize("max_broadcast_digests", [100, 0])
 def test_a_folder_of_licences_with_ties_and_blanks(spark, tmp_path, max_broadcast_digests):
     for name, text in {"House-2": "Use it\nwisely.", "House-1": "USE IT, WISELY", "Blank": "---"}.items():
