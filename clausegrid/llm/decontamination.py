@@ -5,7 +5,9 @@ The corpus is shingled once, however large the benchmark. A small benchmark is b
 is one scan without a shuffle. The signatures of a large one are joined to those of the documents.
 """
 
-from collections.abc import Sequence
+import logging
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,6 +27,8 @@ from clausegrid.operators.common.parallelism import on_all_cores
 MISS_RATE = 1e-6
 MAX_BROADCAST_BYTES = 8 << 20
 
+# A containment that one shared shingle reaches.
+_ANY_SHINGLE = 1e-8
 # The sieve has 2^21 words of 64 bits, which is 16 MiB. A hash picks a word by its high bits and a bit by its low.
 _SIEVE_SHIFT = 64 - 21
 
@@ -57,7 +61,8 @@ def find_contamination(
     Case is ignored, and punctuation separates words. No match is false, and a true one is missed with a probability
     of about `miss_rate` at most. A benchmark above `max_broadcast_bytes` is joined instead, with the same result.
 
-    Null and empty texts, and others shorter than a shingle, match nothing on either side. Repeated documents are
+    An item shorter than a shingle must occur whole. In scripts without spaces, such as Chinese, a character is a word.
+    Null, empty and wordless texts match nothing, and the number of such items is logged. Repeated documents are
     each judged, a repeated item counts once, and null ids are carried along. Containment equal to the threshold
     is a match. Texts of any length are read whole. With an empty benchmark all documents are clean.
     """
@@ -74,12 +79,35 @@ def drop_contaminated(
     shingle_words: int = 5,
     threshold: float = 0.8,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    originals: DataFrame | None = None,
 ) -> DataFrame:
-    """Keep the documents that `find_contamination` calls clean, with their columns unchanged."""
+    """Keep the documents that `find_contamination` calls clean, with their columns unchanged.
+
+    If passages have been cut from them, pass their `originals`. A document then also goes if an original of its
+    `doc_id`, null or not, held an item of which any shingle is left.
+    """
+    if originals is not None:
+        find = partial(find_contamination, benchmark=benchmark, shingle_words=shingle_words)
+        docs = _without_remains(docs, originals, partial(find, max_broadcast_bytes=max_broadcast_bytes), threshold)
     marked, name = _with_findings(docs, benchmark, _Search(shingle_words, threshold, MISS_RATE), max_broadcast_bytes)
     return marked.where(F.zeroifnull(marked[name]["containment"]) == 0).drop(name)
 
 
+def _without_remains(docs: DataFrame, originals: DataFrame, find: Callable, threshold: float) -> DataFrame:
+    def by_item(rows: DataFrame, least: float) -> DataFrame:
+        # An inner explosion would add a filter that runs the search a second time.
+        listed = find(rows, threshold=least).select("*", F.posexplode_outer("item_ids").alias("place", "item_id"))
+        return listed.where(F.isnotnull("place"))
+
+    # Inside a struct, a null id joins like any other.
+    document, pair = F.struct("doc_id").alias("document"), F.struct("doc_id", "item_id").alias("pair")
+    held = save(by_item(originals.select("doc_id", text_of()), threshold).select(document, pair))
+    suspects = docs.select("doc_id", document, text_of()).join(held, "document", "left_semi")
+    text, name = F.struct("doc_id", F.xxhash64(text_of()).alias("digest")), unused_name(docs, "_text")
+    left = by_item(suspects, _ANY_SHINGLE).select(pair, text.alias(name)).join(held, "pair", "left_semi")
+    return docs.withColumn(name, text).join(save(left.select(name)), name, "left_anti").drop(name)
+
+
 def _with_findings(docs: DataFrame, benchmark: DataFrame, search: _Search, max_bytes: int) -> tuple[DataFrame, str]:
     """The documents with a struct (item_ids, containment), which may be null for clean ones, and its name."""
     distinct = benchmark.select("item_id", text_of()).distinct()
@@ -96,16 +124,24 @@ def _indexed_findings(items: DataFrame, search: _Search) -> Column:
     index = minhash.ItemIndex(table["text"].combine_chunks(), search.shingle_words, search.threshold, search.bits())
     # Pickled like this, the index brings its code along, as tasks do.
     shared = items.sparkSession.sparkContext.broadcast(cloudpickle.dumps((table["item_id"].combine_chunks(), index)))
+    lengths = _shingle_lengths(Counter(index.lengths), search)
 
     def prepare() -> batches.Measure:
-        return partial(_look_up, *cloudpickle.loads(shared.value), search)
+        return partial(_look_up, *cloudpickle.loads(shared.value), lengths)
 
     id_type = items.schema["item_id"].dataType.simpleString()
     return batches.measure_texts(text_of(), prepare, f"item_ids array<{id_type}>, containment double")
 
 
-def _look_up(ids: pa.Array, index: minhash.ItemIndex, search: _Search, texts: pa.Array) -> dict[str, object]:
-    sets = minhash.shingle_sets(texts, search.shingle_words)
+def _shingle_lengths(items_by_length: Mapping[int, int], search: _Search) -> list[int]:
+    """The lengths at which documents are shingled."""
+    if wordless := items_by_length.get(0):
+        logging.getLogger(__name__).warning("%d benchmark items have no words and cannot be searched for.", wordless)
+    return sorted({*items_by_length, search.shingle_words} - {0})
+
+
+def _look_up(ids: pa.Array, index: minhash.ItemIndex, lengths: list[int], texts: pa.Array) -> dict[str, object]:
+    sets = minhash.shingle_sets(texts, *lengths)
     items, shares = zip(*map(index.contained, sets))
     places = _as_lists(items)
     return {"item_ids": pa.ListArray.from_arrays(places.offsets, ids.take(places.values)), "containment": shares}
@@ -113,9 +149,12 @@ def _look_up(ids: pa.Array, index: minhash.ItemIndex, search: _Search, texts: pa
 
 def _joined_findings(texts: DataFrame, items: DataFrame, search: _Search) -> DataFrame:
     """(row, item_ids, containment) of the contaminated texts."""
-    wanted = _signed(on_all_cores(items), search.shingle_words)
+    signed = _signed(on_all_cores(items), partial(minhash.item_sets, shingle_words=search.shingle_words))
+    lengths = _shingle_lengths(dict(signed.groupBy("length").count().collect()), search)
+    wanted = signed.where("length > 0")
     sieve = texts.sparkSession.sparkContext.broadcast(_sieve(wanted))
-    held = _signed(texts, search.shingle_words, sieve)
+    held = _signed(texts, lambda chunk: (minhash.shingle_sets(chunk, *lengths), [None] * len(chunk)), sieve)
+    held = held.where("size(shingles) > 0")
     sieve.destroy()
 
     pairs = _candidates(held, wanted, search).join(wanted.select("item", "item_id", "shingles"), "item")
@@ -127,21 +166,21 @@ def _joined_findings(texts: DataFrame, items: DataFrame, search: _Search) -> Dat
     return matches.agg(item_ids.alias("item_ids"), F.max("containment").alias("containment"))
 
 
-def _signed(texts: DataFrame, shingle_words: int, sieve: Broadcast | None = None) -> DataFrame:
+def _signed(texts: DataFrame, sets_and_lengths: Callable, sieve: Broadcast | None = None) -> DataFrame:
     """Save each text as its `partition` and its `shingles` with their `depths`: all, or those that pass a sieve."""
 
     def sign(chunk: pa.Array) -> dict[str, object]:
-        partitions, shingles, depths = [], [], []
-        for whole in minhash.shingle_sets(chunk, shingle_words):
+        (sets, lengths), partitions, shingles, depths = sets_and_lengths(chunk), [], [], []
+        for whole in sets:
             passing = sieve.value[whole >> _SIEVE_SHIFT] >> (whole & 63) & 1 == 1 if sieve else slice(None)
             partitions.append(len(whole).bit_length())
             shingles.append(whole[passing].view(np.int64))
             depths.append(minhash.depths(whole)[passing])
-        return {"partition": partitions, "shingles": _as_lists(shingles), "depths": _as_lists(depths)}
+        return dict(length=lengths, partition=partitions, shingles=_as_lists(shingles), depths=_as_lists(depths))
 
-    fields = "partition byte, shingles array<long>, depths array<byte>"
+    fields = "length int, partition byte, shingles array<long>, depths array<byte>"
     signed = texts.withColumn("text", batches.measure_texts(F.col("text"), lambda: sign, fields))
-    return save(with_fields(signed, "text")).where("size(shingles) > 0")
+    return save(with_fields(signed, "text"))
 
 
 def _sieve(wanted: DataFrame) -> np.ndarray:

@@ -10,11 +10,14 @@ in each. A document and an item that agree in any bin are a candidate.
 A stock phrase, such as a prompt template, would make all its items candidates for every document that has it. So
 an item's most common shingles propose nothing, though always fewer of them than a match needs. The item moves to
 the partition of the size that its other shingles stand for, whose longer signature makes up for them.
+
+An item with fewer words than a shingle is one shingle of its own length, at which documents are then shingled too.
+In scripts that are written without spaces, every character counts as a word.
 """
 
 import math
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -34,18 +37,67 @@ _FILTER_BITS = 22
 _PARTITIONS = 32
 _POWERS_OF_TWO = np.uint64(1) << np.arange(_HASH_BITS, dtype=np.uint64)
 _PUNCTUATION_AS_SPACE = np.where(byte_set(string.punctuation.encode()), SPACE, np.arange(256)).astype(np.uint8)
-
-
-def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes of each text."""
+# Ranges of code points: general, CJK and full-width punctuation.
+_OTHER_PUNCTUATION = (
+    (0x2000, 0x203F),
+    (0x3000, 0x303F),
+    (0xFF01, 0xFF0F),
+    (0xFF1A, 0xFF20),
+    (0xFF3B, 0xFF40),
+    (0xFF5B, 0xFF65),
+)
+# Ranges of code points: Thai, Lao, Tibetan and Myanmar; Khmer; kana; and three blocks of Han characters.
+_WITHOUT_SPACES = (
+    (0x0E00, 0x109F),
+    (0x1780, 0x17FF),
+    (0x3040, 0x30FF),
+    (0x3400, 0x9FFF),
+    (0xF900, 0xFAFF),
+    (0x20000, 0x3FFFF),
+)
+
+
+def shingle_sets(texts: pa.Array, *lengths: int) -> Iterator[np.ndarray]:
+    """The sorted distinct hashes of each text's shingles of the given lengths."""
+    words = _plain_words(texts)
+    for of_each_length in zip(*_shingles(words, lengths)):
+        yield _sorted_set(np.concatenate(of_each_length))
+
+
+def item_sets(texts: pa.Array, shingle_words: int) -> tuple[list[np.ndarray], list[int]]:
+    """The same for items, and the length of each one's shingles. That is 0 for an item without words."""
+    words = _plain_words(texts)
+    lengths = np.minimum(words.counts, shingle_words).tolist()
+    by_length = _shingles(words, [max(length, 1) for length in range(max(lengths, default=0) + 1)])
+    return [_sorted_set(by_length[length][item]) for item, length in enumerate(lengths)], lengths
+
+
+def _shingles(words: Words, lengths: Sequence[int]) -> list[list[np.ndarray]]:
+    hashes = words.hashes()
+    return [np.split(found.hashes, found.bounds[1:])[:-1] for found in (Windows(words, n, hashes) for n in lengths)]
+
+
+def _sorted_set(hashes: np.ndarray) -> np.ndarray:
+    hashes.sort()
+    return hashes[batches.run_starts(hashes)]
+
+
+def _plain_words(texts: pa.Array) -> Words:
     data, bounds = batches.from_binary(pc.utf8_lower(texts), np.uint8)
     data = _PUNCTUATION_AS_SPACE.take(data)
-    # Typographic quotes, dashes and spaces, U+2000 to U+203F, are the three bytes that begin like this.
-    data[np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x80))[:, None] + np.arange(3)] = SPACE
-    shingles = Windows(Words(batches.to_binary(data, bounds)), shingle_words)
-    for hashes in np.split(shingles.hashes, shingles.bounds[1:])[:-1]:
-        hashes.sort()
-        yield hashes[batches.run_starts(hashes)]
+    leads = np.flatnonzero(data >= 0xE0)
+    sizes = 3 + (data[leads] >= 0xF0)
+    code_points = np.frombuffer(data[batches.ranges(leads, sizes)].tobytes().decode().encode("utf-32-le"), np.uint32)
+
+    def among(ranges: Sequence[tuple[int, int]]) -> np.ndarray:
+        return np.any([(first <= code_points) & (code_points <= last) for first, last in ranges], axis=0)
+
+    punctuation, apart = among(_OTHER_PUNCTUATION), among(_WITHOUT_SPACES)
+    data[batches.ranges(leads[punctuation], sizes[punctuation])] = SPACE
+    if apart.any():
+        cuts = np.union1d(leads[apart], (leads + sizes)[apart])
+        data, bounds = np.insert(data, cuts, SPACE), bounds + np.searchsorted(cuts, bounds)
+    return Words(batches.to_binary(data, bounds))
 
 
 def depths(shingles: np.ndarray) -> np.ndarray:
@@ -78,10 +130,11 @@ def bits_by_partitions(threshold: float, miss_rate: float) -> np.ndarray:
 
 
 class ItemIndex:
-    """The signatures of some texts, looked up by hash value."""
+    """The signatures of some texts, looked up by hash value. `lengths` has the length of each one's shingles."""
 
     def __init__(self, texts: pa.Array, shingle_words: int, threshold: float, bits: np.ndarray):
-        sets = list(shingle_sets(texts, shingle_words)) or [np.empty(0, np.uint64)]
+        sets, self.lengths = item_sets(texts, shingle_words)
+        sets = sets or [np.empty(0, np.uint64)]
         self.shingles, self.sizes = np.concatenate(sets), np.array([len(shingles) for shingles in sets])
         self.bounds, self.threshold, self.bits = batches.bounds_of(self.sizes), threshold, bits
 

@@ -20,15 +20,20 @@ ITEMS = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 broadcast_and_joined = pytest.mark.parametrize("limit", [MAX_BROADCAST_BYTES, -1], ids=["broadcast", "joined"])
 
 
-def shingles(text):
-    plain = words(re.sub(f"[{re.escape(string.punctuation)}\u2000-\u203f]", " ", (text or "").lower()))
-    return set(zip(*(plain[step:] for step in range(5))))
+def plain_words(text):
+    spaced = re.sub("[\u0e00-\u0e7f\u3040-\u30ff\u4e00-\u9fff\U00020000-\U0002ffff]", r" \g<0> ", (text or "").lower())
+    return words(re.sub(f"[{re.escape(string.punctuation)}\u2000-\u203f。，？]", " ", spaced))
+
+
+def shingles(plain, length):
+    return set(zip(*(plain[step:] for step in range(length))))
 
 
 def brute_force(documents, items):
-    wanted, found = [(item_id, shingles(text)) for item_id, text in items], {}
+    lengths = {item_id: min(len(plain_words(text)), 5) for item_id, text in items}
+    wanted, found = [(item_id, shingles(plain_words(text), lengths[item_id])) for item_id, text in items], {}
     for doc_id, text in documents:
-        held = shingles(text)
+        held = set().union(*(shingles(plain_words(text), length) for length in set(lengths.values())))
         shares = {item_id: len(item & held) / len(item) for item_id, item in wanted if item}
         matched = {item_id: share for item_id, share in shares.items() if share >= 0.8}
         found[doc_id] = bool(matched), sorted(matched), max(matched.values(), default=0.0)
@@ -62,6 +67,29 @@ def test_items_of_every_size_in_documents_of_every_size(spark, limit):
     assert findings(found) == expected
 
 
+@broadcast_and_joined
+def test_items_shorter_than_a_shingle_and_in_scripts_without_spaces(spark, limit, caplog):
+    texts = ["Zugzwang", "Capital: Peru?", "Name two primes.", "Who wrote Moby Dick?", "?!"]
+    texts += ["红楼梦的作者是谁？", "𠮷野家", "東京タワーの高さは何メートル？", "ภาษาไทยยากไหม"]
+    items = list(enumerate(texts))
+    hosts = [f"{prose(n, size)} 问，{text.upper()}。答" for n, text in items for size in (0, 3000)]
+    documents = list(enumerate([*hosts, *texts, "Who wrote Moby", "primes, name two", "红楼梦的读者是谁"]))
+    expected = brute_force(documents, items)
+    assert {item_id for _, found, _ in expected.values() for item_id in found} == {0, 1, 2, 3, 5, 6, 7, 8}
+    found = find_contamination(frame(spark, documents), frame(spark, items, ITEMS), max_broadcast_bytes=limit)
+    assert findings(found) == expected and "1 benchmark items have no words" in caplog.text
+
+
+def test_the_remains_of_an_item_go_only_if_the_original_held_it(spark):
+    item = words(prose("item", 100))
+    whole, rest = " ".join(item), " ".join(item[36:])
+    originals = frame(spark, [(1, whole), (None, whole), (2, f"{whole} own"), (3, rest)])
+    docs = support.with_clashing_columns(frame(spark, [(1, rest), (1, "twin"), (None, rest), (2, "own"), (3, rest)]))
+    kept = drop_contaminated(docs, frame(spark, [(None, whole)], ITEMS), originals=originals)
+    assert kept.columns == docs.columns
+    assert sorted(kept.select("doc_id", "text").collect()) == [(1, "twin"), (2, "own"), (3, rest)]
+
+
 def test_signatures_grow_with_documents_and_shrink_with_items():
     assert signature_bits(2**10, 512, 0.8, 1e-6) < signature_bits(2**16, 512, 0.8, 1e-6) < 16
     assert signature_bits(2**16, 512, 0.8, 1e-6) < signature_bits(2**16, 8, 0.8, 1e-6)
@@ -134,10 +162,10 @@ def test_odd_rows(spark, limit):
     results = records(find_contamination(docs, items, max_broadcast_bytes=limit))
     support.assert_clashing_columns_survive(results)
     matches = sorted(((row["doc_id"], row["item_ids"]) for row in results if row["contaminated"]), key=str)
-    assert matches == [(8, [1, 2]), (8, [1, 2]), (None, [None])]
+    assert matches == [(4, [5]), (8, [1, 2]), (8, [1, 2]), (None, [None])]
 
     kept = drop_contaminated(docs, items, max_broadcast_bytes=limit)
-    assert (kept.columns, kept.count()) == (docs.columns, len(results) - 3)
+    assert (kept.columns, kept.count()) == (docs.columns, len(results) - 4)
 
 
 @broadcast_and_joined
