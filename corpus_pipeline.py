@@ -47,8 +47,9 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold 80% or more of the 5-word shingles of a benchmark item."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), shingle_words=5, threshold=0.8)
+    """Drop documents that hold 80% of the 5-word shingles of a benchmark item, or did and still hold a part of it."""
+    originals, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return drop_contaminated(docs, benchmark, shingle_words=5, threshold=0.8, originals=originals)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
