@@ -45,6 +45,16 @@ def test_planted_cases_go_and_clean_documents_reach_the_mix(spark, input_dir):
     assert sum(block["n_words"] for block in blocks) == pytest.approx(1.5 * sum(map(len, recovered.values())), abs=0.5)
 
 
+def test_a_document_goes_although_a_part_of_its_item_was_cut_as_a_repeat(spark, input_dir):
+    item = prose("long item", 100)
+    pq.write_table(pa.table({"item_id": [0], "text": [item]}), f"{input_dir}/benchmark.parquet")
+    docs = frame(spark, [(1, f"{prose(1, 200)} {item}"), (2, f"{prose(2, 200)} {' '.join(words(item)[:36])}")])
+    docs.write.parquet(f"{input_dir}/documents.parquet")
+    cut = corpus_pipeline.substring_dedup(spark, docs, input_dir)
+    kept = corpus_pipeline.benchmark_decontamination(spark, cut, input_dir)
+    assert kept.select("doc_id", "text").collect() == [(2, prose(2, 200))]
+
+
 def test_cut_documents_get_their_new_length(spark, input_dir):
     docs = frame(spark, [(1, f"é {PASSAGE}"), (2, PASSAGE)]).selectExpr("*", "bigint(length(text)) AS n_chars")
     cut = corpus_pipeline.substring_dedup(spark, docs, input_dir)
@@ -54,6 +64,7 @@ def test_cut_documents_get_their_new_length(spark, input_dir):
 @pytest.mark.parametrize(("stage", "survivors"), list(zip(dict(corpus_pipeline.STAGES).values(), (7, 10, 12, 14))))
 def test_filtering_stages_keep_the_columns_of_odd_rows(spark, input_dir, stage, survivors):
     docs = support.with_clashing_columns(frame(spark, support.odd_documents()), "kept", "n_words", "fingerprint")
+    docs.write.parquet(f"{input_dir}/documents.parquet")
     kept = stage(spark, docs, input_dir)
     results = records(kept)
     support.assert_clashing_columns_survive(results)
@@ -63,6 +74,7 @@ def test_filtering_stages_keep_the_columns_of_odd_rows(spark, input_dir, stage,
 def test_bytes_that_are_no_utf8_fail_no_stage(spark, input_dir):
     # The text is corrupted on purpose for the test.
     docs = frame(spark, [(1, prose(1, 80))]).withColumn("text", F.expr("text || string(x'20FFC320E2')"))
+    docs.write.parquet(f"{input_dir}/documents.parquet")
     assert [stage(spark, docs, input_dir).isEmpty() for _, stage in corpus_pipeline.STAGES] == [False] * 5
 
 
