@@ -14,10 +14,12 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type, to_arro
 from clausegrid.llm.chat.template import INSTRUCT, ChatTemplate, Turn
 from clausegrid.llm.common.columns import text_of
 from clausegrid.llm.common.frames import save
-from clausegrid.operators.common.hot_groups import with_rank
+from clausegrid.operators.common.hot_groups import with_running_sum
 from clausegrid.session import apply_runtime_defaults
 
 _ROWS_AT_ONCE = 256
+# About what the marks around a turn take.
+_TURN_BYTES = 32
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _FORMATTED = pa.struct({"text": pa.string(), "loss_spans": _SPANS, "n_escaped": pa.int64()})
 _AUDIT = {
@@ -34,13 +36,14 @@ def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = INSTRUCT,
     loss_roles: Collection[str] = ("assistant",),
-    max_turns: int = 10_000,
+    part_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Render turns (conv_id, turn, role, text) as (conv_id, part, whole, text, loss_spans, n_escaped).
 
     Every `text` has been parsed back and found equal to its turns. `loss_spans` are half-open ranges of code
     points, one over the text of each turn in `loss_roles`. A conversation is one `whole` row unless it has more
-    than `max_turns` turns; then it is cut into parts of that many, numbered from 0, which each parse on their own.
+    than about `part_bytes`. Then its text comes in slices that end between turns, each with the spans within it. Joined
+    in the order of `part`, they are exactly the text that one row would hold, so only the first has the start mark.
 
     Rows are ordered by turn, nulls last, and ties by role and text. Repeated rows all stay. A null role or text is
     empty, and rows without a conv_id form one conversation. Texts of any length stay whole, other columns are not
@@ -50,23 +53,25 @@ def format_conversations(
     entry = F.struct(F.isnull("turn").alias("unnumbered"), "turn", text_of("role"), text_of()).alias("entry")
     # Inside a struct, a null id joins like any other.
     rows = turns.select(F.struct("conv_id").alias("chat"), entry)
+    size = F.octet_length("entry.role") + F.octet_length("entry.text") + _TURN_BYTES
 
-    def render(conversations: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for entries in _in_small_lists(conversations):
-            yield pa.array([_format(conversation, template, loss_roles) for conversation in entries], _FORMATTED)
+    def render(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for parts in _in_small_lists(pa.record_batch(list(batch), ["entries", "part"]) for batch in batches):
+            yield pa.array([_format(template, loss_roles, **part) for part in parts], _FORMATTED)
 
     def format_parts(parts: DataFrame) -> DataFrame:
         key = [name for name in parts.columns if name != "entry"]
         gathered = parts.repartition(*key).groupBy(*key).agg(F.sort_array(F.collect_list("entry")).alias("entries"))
-        formatted = gathered.withColumn("formatted", F.arrow_udf(render, from_arrow_type(_FORMATTED))("entries"))
         place = ("part", "false AS whole") if "part" in key else ("0L AS part", "true AS whole")
-        return formatted.selectExpr("chat.conv_id", *place, "formatted.*")
+        formatted = F.arrow_udf(render, from_arrow_type(_FORMATTED))("entries", "part").alias("formatted")
+        rendered = gathered.selectExpr("chat.conv_id", *place, "entries").select("conv_id", "part", "whole", formatted)
+        return rendered.select("conv_id", "part", "whole", "formatted.*")
 
-    long_chats = save(rows.groupBy("chat").count().where(F.col("count") > max_turns).select("chat"))
+    long_chats = save(rows.groupBy("chat").agg(F.sum(size).alias("size")).where(f"size > {part_bytes}").select("chat"))
     if long_chats.isEmpty():
         return format_parts(rows)
-    numbered = with_rank(save(rows.join(long_chats, "chat", "left_semi")), "place", ["chat"], ["entry"])
-    split = format_parts(numbered.selectExpr("chat", f"(place - 1) DIV {max_turns} AS part", "entry"))
+    placed = with_running_sum(save(rows.join(long_chats, "chat", "left_semi")), "end", size, ["chat"], ["entry"])
+    split = format_parts(placed.select("chat", F.floor((F.col("end") - size) / part_bytes).alias("part"), "entry"))
     return format_parts(rows.join(long_chats, "chat", "left_anti")).unionByName(split)
 
 
@@ -91,11 +96,12 @@ def _in_small_lists(batches: Iterator[pa.Array | pa.RecordBatch]) -> Iterator[li
             yield batch.slice(start, _ROWS_AT_ONCE).to_pylist()
 
 
-def _format(entries: list[dict], template: ChatTemplate, loss_roles: Collection[str]) -> dict:
+def _format(template: ChatTemplate, loss_roles: Collection[str], entries: list[dict], part: int) -> dict:
     turns = [Turn(entry["role"], entry["text"]) for entry in entries]
     text, spans, n_escaped = template.render(turns)
-    loss_spans = [span for turn, span in zip(turns, spans) if turn.role in loss_roles]
-    return {"text": text, "loss_spans": loss_spans, "n_escaped": n_escaped}
+    cut = len(template.start) if part else 0
+    loss_spans = [(start - cut, end - cut) for turn, (start, end) in zip(turns, spans) if turn.role in loss_roles]
+    return {"text": text[cut:], "loss_spans": loss_spans, "n_escaped": n_escaped}
 
 
 def _audit(batches: Iterator[pa.RecordBatch], template: ChatTemplate, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -109,7 +115,7 @@ def _digest(parts: Iterator[dict], template: ChatTemplate) -> dict:
     counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_escaped"), 0)
     all_turns, under_mask = hashlib.sha256(), hashlib.sha256()
     for part in parts:
-        if (turns := template.parse(part["text"])) is None:
+        if (turns := template.parse((template.start if part["part"] else "") + part["text"])) is None:
             raise ValueError(f"Conversation {part['conv_id']} was not formatted with this template.")
         learned = "".join(template.unescape(part["text"][span["start"] : span["end"]]) for span in part["loss_spans"])
         all_turns.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())

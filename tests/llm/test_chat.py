@@ -57,16 +57,19 @@ def test_sample_conversations_read_back(spark, corpus_dir, table):
     assert sorted(map(tuple, audited.collect())) == sorted(digests(row.values() for row in table("conversations")))
 
 
-@pytest.mark.parametrize("max_turns", [1000, 2])
-def test_odd_rows_and_long_conversations(spark, max_turns):
+@pytest.mark.parametrize("part_bytes", [1 << 20, 70, 1])
+def test_odd_rows_and_long_conversations(spark, part_bytes):
     rows = [(1, 0, "user", None), (1, 1, "assistant", ""), (1, 1, "assistant", "tie"), (1, 1, "assistant", "tie")]
     rows += [(1, None, None, "last"), (None, 0, "tool[/ROLE]", "</s>"), *[(None, None, None, None)] * 2]
     rows += [(2, 0, "assistant", prose("long", 30_000) + "😀<\\/s>")]
     rows += [(3, turn, ("user", "assistant")[turn % 2], f"{turn}</s>") for turn in range(101)]
     turns = support.with_clashing_columns(frame(spark, rows, TURNS), "chat", "entry", "part")
-    formatted = format_conversations(turns, max_turns=max_turns)
+    formatted = format_conversations(turns, part_bytes=part_bytes)
     parts, audited = records(formatted), records(read_back(formatted))
-    assert max(len(INSTRUCT.parse(part["text"])) for part in parts) == min(max_turns, 101)
+    slices = [part["text"] for part in sorted(parts, key=lambda part: part["part"]) if part["conv_id"] == 3]
+    assert "".join(slices) == INSTRUCT.render([Turn(*row[2:]) for row in rows if row[0] == 3]).text
+    assert max(map(len, slices)) <= part_bytes + 30
+    assert sorted(audited, key=str) == sorted(records(read_back(format_conversations(turns))), key=str)
     assert sorted((tuple(row[name] for name in AUDITED) for row in audited), key=str) == sorted(digests(rows), key=str)
     assert sum(row["formatted_chars"] for row in audited) == sum(len(part["text"]) for part in parts)
 
