@@ -12,7 +12,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 
@@ -41,8 +40,6 @@ SCRIPTS = {
 }
 OTHER_SCRIPT = "Other"
 
-# Merging costs the square of a word's length, so longer words are encoded in pieces of this many characters.
-_PIECE_CHARS = 256
 _WITHIN_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^ \p{L}\p{N}]+"
 
 
@@ -99,20 +96,18 @@ class FertilityMeter:
             (_PieceEncoder if name.endswith(".model") else _ByteEncoder)(content) for name, content in vocabularies
         ]
 
-    def measure(self, texts: pa.Array, words: Words) -> np.ndarray:
+    def measure(self, words: Words) -> np.ndarray:
         """The MEASURES as an array indexed by text, measure and vocabulary. All are 0 for a text without words.
 
         Characters are those of the words. Entropy is taken in equal windows of at most ENTROPY_WINDOW tokens, as
         a share of the most that is possible there, so that long and short texts compare.
         """
         characters = words.count_characters()
-        if (words.ends - words.starts).max(initial=0) > _PIECE_CHARS:
-            words = Words(pc.replace_substring_regex(texts, rf"[^ \t-\r]{{{_PIECE_CHARS}}}", r"\0 "))
         encoded = words.strings().dictionary_encode()
         distinct = encoded.dictionary.view(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
         kinds = encoded.indices.to_numpy()
 
-        values = np.zeros((len(texts), len(MEASURES), len(self._encoders)))
+        values = np.zeros((len(words.counts), len(MEASURES), len(self._encoders)))
         for column, encoder in enumerate(self._encoders):
             known_tokens, known_bounds = encoder.encode(distinct)
             sizes = np.diff(known_bounds)[kinds]

@@ -1,12 +1,13 @@
 """Quality rules: basic limits on length and repetition, then bands on tokenizer fertility.
 
 What is normal differs between languages, so the bands are set from the corpus itself: around the median of each
-measure, over all documents of the same language and script that pass the basic limits. A language with too few
-documents is judged by the bands of its script, and a script with too few only by fixed limits.
+measure, over all documents of the same language and script that pass the basic limits. The fewer documents a
+language has, the more its bands lean on those of its script, and those in turn on fixed limits for the script. To judge
+a small batch exactly like a large corpus, fit the bands to the corpus once and pass them in.
 """
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -24,10 +25,15 @@ from clausegrid.operators.common.parallelism import on_all_cores
 DEFAULT_VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
 SYMBOLS = b"#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+# The characters per token that prose of any language keeps within, under the vocabulary that suits it best.
+LEAST_CHARS_PER_TOKEN = {"Latin": 1.55, "Cyrillic": 1.0, "Greek": 0.8, "Hebrew": 0.8, "Arabic": 0.8}
+LEAST_CHARS_PER_TOKEN_ELSEWHERE, MOST_CHARS_PER_TOKEN = 0.25, 8.0
 
 # The larger a chunk, the fewer of its words are distinct and need encoding. It takes 35 times its size in memory.
 _CHUNK_BYTES = 2 << 20
 
+Vocabularies = Sequence[str | Path] | None
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -36,8 +42,8 @@ class Limits:
     It needs `min_words` words, of which at most `max_repeat_percent` lie in a run of `repeat_window` words that
     it has twice. A band reaches `spreads` interquartile ranges from the median, and at least the tolerance of its
     measure, which for characters per token is relative. Bands widen for texts of fewer than `steady_words` words,
-    whose measures vary more. A group needs `min_group_docs` documents for bands of its own. `min_entropy` and
-    `max_latin_fallback` hold even without bands.
+    whose measures vary more. A group's own bands count in full from `min_group_docs` documents on, and in
+    proportion below that. `min_entropy` and `max_latin_fallback` hold whatever the bands.
     """
 
     min_words: int = 20
@@ -54,46 +60,72 @@ class Limits:
 
 
 def apply_quality_rules(
-    docs: DataFrame, vocabularies: Sequence[str | Path] | None = None, limits: Limits = Limits()
+    docs: DataFrame, vocabularies: Vocabularies = None, limits: Limits = Limits(), bands: DataFrame | None = None
 ) -> DataFrame:
     """Measure and judge every document. `lang` is used if the column exists.
 
     Adds the COUNTS, `script`, the three MEASURES as arrays with one value per vocabulary, `base_failed`, `kept`,
     and as `reason` the first rule that failed. Entropy is only ever too low, and byte fallback too high.
     `vocabularies` are paths of tokenizer files, by default DEFAULT_VOCABULARIES in the folder TOKENIZER_DIR.
+    `bands` are from `fit_bands` under the same vocabularies, and by default fitted to these documents.
 
     Null and blank texts have no words and fail as too short. A null language is judged by script. A value exactly
     on a limit passes. Repeated rows and rows with a null id are each judged, and equal texts weigh once in the
     bands. Texts of any length are read whole, and an empty table gives an empty result.
     """
     keyed = KeyedRows(docs)
-    return keyed.attach(_judge(keyed, "lang" in docs.columns, vocabularies, limits))
+    return keyed.attach(_judge(keyed, "lang" in docs.columns, vocabularies, limits, bands))
 
 
 def drop_low_quality(
-    docs: DataFrame, vocabularies: Sequence[str | Path] | None = None, limits: Limits = Limits()
+    docs: DataFrame, vocabularies: Vocabularies = None, limits: Limits = Limits(), bands: DataFrame | None = None
 ) -> DataFrame:
     """Keep the documents that `apply_quality_rules` keeps, with their columns unchanged."""
     keyed = KeyedRows(docs)
-    judged = _judge(keyed, "lang" in docs.columns, vocabularies, limits)
+    judged = _judge(keyed, "lang" in docs.columns, vocabularies, limits, bands)
     return keyed.without(save(judged.where("NOT kept").select("row")))
 
 
-def _judge(keyed: KeyedRows, has_lang: bool, paths: Sequence[str | Path] | None, limits: Limits) -> DataFrame:
+def fit_bands(docs: DataFrame, vocabularies: Vocabularies = None, limits: Limits = Limits()) -> DataFrame:
+    """(lang, script, bands) of a corpus, to be stored. The row of a null language has the bands of the whole script."""
+    return _bands(_measured(KeyedRows(docs), "lang" in docs.columns, vocabularies, limits), vocabularies, limits)
+
+
+def _base_rules(limits: Limits) -> tuple[Column, Column]:
+    too_short = F.col("n_words") < limits.min_words
+    return too_short, 100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
+
+
+def _measured(keyed: KeyedRows, has_lang: bool, paths: Vocabularies, limits: Limits) -> DataFrame:
+    if not paths and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Pass vocabularies, or set TOKENIZER_DIR to a folder with {', '.join(DEFAULT_VOCABULARIES)}.")
     paths = paths or [Path(os.environ["TOKENIZER_DIR"], name) for name in DEFAULT_VOCABULARIES]
     lang = (F.col("lang") if has_lang else F.lit(None)).cast("string").alias("lang")
     measured = _measure(on_all_cores(keyed.select(lang, text_of())), paths, limits)
-    too_short = F.col("n_words") < limits.min_words
-    repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
-    measured = save(measured.withColumns({"base_failed": too_short | repetitive, "group": F.struct("lang", "script")}))
+    too_short, repetitive = _base_rules(limits)
+    return save(measured.withColumns({"base_failed": too_short | repetitive, "group": F.struct("lang", "script")}))
+
 
+def _judge(keyed: KeyedRows, has_lang: bool, paths: Vocabularies, limits: Limits, bands: DataFrame | None) -> DataFrame:
+    measured, (too_short, repetitive) = _measured(keyed, has_lang, paths, limits), _base_rules(limits)
+    bands = save(_bands(measured, paths, limits)) if bands is None else bands
     slack = F.sqrt(F.greatest(limits.steady_words / F.greatest("n_words", F.lit(1)), F.lit(1.0)))
+    least = F.map_from_arrays(F.lit([*LEAST_CHARS_PER_TOKEN]), F.lit([*LEAST_CHARS_PER_TOKEN.values()]))
+    fixed_limits = {
+        ("chars_per_token", -1): F.nvl(F.try_element_at(least, "script"), F.lit(LEAST_CHARS_PER_TOKEN_ELSEWHERE)),
+        ("chars_per_token", 1): F.lit(MOST_CHARS_PER_TOKEN),
+        ("fallback_share", 1): F.when(F.col("script") == "Latin", limits.max_latin_fallback).otherwise(1.0),
+        ("token_entropy", -1): F.lit(limits.min_entropy),
+    }
 
     def beyond(measure: str, side: int) -> Column:
+        past_limit = side * ((F.array_min if side > 0 else F.array_max)(measure) - fixed_limits[measure, side])
+        weight = F.col("bands.weight")
+
         def outside(value: Column, band: Column) -> Column:
-            return side * (value - band["median"]) > band["reach"] * slack
+            return side * (weight * value - band["median"]) + (1 - weight) * past_limit > band["reach"] * slack
 
-        return F.array_contains(F.zip_with(measure, F.col("bands")[measure], outside), True)
+        return F.nvl(F.array_contains(F.zip_with(measure, F.col("bands")[measure], outside), True), past_limit > 0)
 
     garbled = (F.col("script") == "Latin") & (F.array_min("fallback_share") > limits.max_latin_fallback)
     reason = (
@@ -103,7 +135,7 @@ def _judge(keyed: KeyedRows, has_lang: bool, paths: Sequence[str | Path] | None,
         .when(beyond("chars_per_token", -1) | beyond("chars_per_token", 1), "chars_per_token")
         .when(beyond("token_entropy", -1) | (F.array_max("token_entropy") < limits.min_entropy), "token_entropy")
     )
-    judged = lookup(measured, save(_bands(measured, len(paths), limits)), "group").withColumn("reason", reason)
+    judged = lookup(measured, save(_bands_by_group(measured, bands)), "group").withColumn("reason", reason)
     return judged.select("row", *COUNTS, "script", *MEASURES, "base_failed", F.isnull("reason").alias("kept"), "reason")
 
 
@@ -122,7 +154,7 @@ def _measure(texts: DataFrame, paths: Sequence[str | Path], limits: Limits) -> D
 
 def _measure_chunk(texts: pa.Array, meter: FertilityMeter, repeat_window: int) -> dict[str, object]:
     words = Words(texts)
-    fertility = meter.measure(texts, words)
+    fertility = meter.measure(words)
     return {
         "n_words": words.counts,
         "word_chars": words.count_characters(),
@@ -134,8 +166,19 @@ def _measure_chunk(texts: pa.Array, meter: FertilityMeter, repeat_window: int) -
     }
 
 
-def _bands(measured: DataFrame, vocabularies: int, limits: Limits) -> DataFrame:
-    """(group, uses, bands), where `bands` has a median and a reach for each measure and vocabulary, or is null."""
+def _bands_by_group(measured: DataFrame, bands: DataFrame) -> DataFrame:
+    """(group, uses, bands): those of the group's language, else of its script, else null."""
+    groups = measured.groupBy("group", "lang", "script").agg(F.count("*").alias("uses"))
+    of_scripts = bands.where("lang IS NULL").selectExpr("script", "bands AS of_script")
+    matched = groups.join(bands, ["lang", "script"], "left").join(of_scripts, "script", "left")
+    return matched.select("group", "uses", F.coalesce("bands", "of_script").alias("bands"))
+
+
+def _bands(measured: DataFrame, vocabularies: Vocabularies, limits: Limits) -> DataFrame:
+    """(lang, script, bands), where `bands` has a median and a reach for each measure and vocabulary.
+
+    Both are multiplied by the bands' `weight`, the share of a verdict that is not left to the fixed limits.
+    """
 
     def band(measure: str, vocabulary: int) -> Column:
         # Rounding bounds the number of distinct values, so exact quartiles need little memory at any scale.
@@ -144,12 +187,26 @@ def _bands(measured: DataFrame, vocabularies: int, limits: Limits) -> DataFrame:
         reach = F.greatest(limits.spreads * (quartiles[2] - quartiles[0]), tolerance)
         return F.struct(quartiles[1].alias("median"), reach.alias("reach"))
 
-    bands = F.struct(*(F.array(*(band(name, n) for n in range(vocabularies))).alias(name) for name in MEASURES))
-    sound = measured.where("NOT base_failed").select("group", "script", "word_chars", *MEASURES).distinct()
-    by_language, by_script = (
-        sound.groupBy(key).agg(F.when(F.count("*") >= limits.min_group_docs, bands).alias(f"of_{key}"))
-        for key in ("group", "script")
-    )
-    groups = measured.groupBy("group", "script").agg(F.count("*").alias("uses"))
-    groups = groups.join(by_language.where("group.lang IS NOT NULL"), "group", "left").join(by_script, "script", "left")
-    return groups.select("group", "uses", F.coalesce("of_group", "of_script").alias("bands"))
+    def blended(wider: str | None) -> Column:
+        """The group's `own` bands by its `trust`, and for the rest the `wider` ones, if there are any."""
+
+        def mixed(field: str) -> Column:
+            return F.expr(f"trust * own.{field}" + (f" + (1 - trust) * {wider}.{field}" if wider else ""))
+
+        def mixed_band(measure: str, vocabulary: int) -> Column:
+            return F.struct(*(mixed(f"{measure}[{vocabulary}].{part}").alias(part) for part in ("median", "reach")))
+
+        return of_all(mixed("weight"), mixed_band).alias("bands")
+
+    def of_all(weight: Column, band_of: Callable[[str, int], Column]) -> Column:
+        numbers = range(len(vocabularies or DEFAULT_VOCABULARIES))
+        by_measure = (F.array(*(band_of(name, n) for n in numbers)).alias(name) for name in MEASURES)
+        return F.struct(weight.alias("weight"), *by_measure)
+
+    sound = measured.where("NOT base_failed").select("lang", "script", "word_chars", *MEASURES).distinct()
+    trust = F.least(F.count("*") / limits.min_group_docs, F.lit(1.0)).alias("trust")
+    own = of_all(F.lit(1.0), band).alias("own")
+    scripts = sound.groupBy("script").agg(trust, own).select("script", blended(None))
+    languages = sound.where("lang IS NOT NULL").groupBy("lang", "script").agg(trust, own).join(scripts, "script")
+    leaning = languages.select("lang", "script", blended("bands"))
+    return leaning.unionByName(scripts, allowMissingColumns=True)

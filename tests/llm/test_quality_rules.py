@@ -14,8 +14,8 @@ import sentencepiece
 import tiktoken
 
 from clausegrid.llm.common.words import Words
-from clausegrid.llm.quality.fertility import FertilityMeter, main_scripts, read_vocabulary
-from clausegrid.llm.quality.rules import COUNTS, DEFAULT_VOCABULARIES, apply_quality_rules, drop_low_quality
+from clausegrid.llm.quality.fertility import MEASURES, FertilityMeter, main_scripts, read_vocabulary
+from clausegrid.llm.quality.rules import COUNTS, DEFAULT_VOCABULARIES, apply_quality_rules, drop_low_quality, fit_bands
 from clausegrid.llm.queries import quality_rule_report
 from tests.llm import support
 from tests.llm.support import frame, prose, records, words
@@ -58,7 +58,8 @@ def test_measures_equal_those_of_the_tokenizers():
         return [len("".join(words(text))) / len(tokens), np.mean(list(map(is_fallback, tokens))), bits / possible]
 
     texts = [prose(1, 700), "it's 12.5 😀 ᚠᚢᚦ\nnaïve\tΩμέγα 漢字", "spam " * 300]
-    found = FertilityMeter([piece_file, rank_file]).measure(pa.array(texts), Words(pa.array(texts)))
+    texts += ["ab" * 2500, prose(2, 1000).replace(" ", ""), "人人生而自由，" * 700]
+    found = FertilityMeter([piece_file, rank_file]).measure(Words(pa.array(texts)))
     for text, (by_pieces, by_merges) in zip(texts, found.transpose(0, 2, 1).tolist()):
         line = " ".join(words(text))
         assert by_pieces == pytest.approx(measures(text, pieces.encode(line), pieces.IsByte))
@@ -94,6 +95,34 @@ def test_bands_follow_the_language_and_fall_back_to_the_script(spark):
     assert [row["reason"] for row in records(apply_quality_rules(docs).orderBy("doc_id"))] == [row[2] for row in rows]
 
 
+def test_a_small_table_rejects_codes_and_under_stored_bands_is_judged_like_the_corpus(spark, output):
+    # Made-up junk: hex codes and a menu.
+    junk = [" ".join(random.Random(n).randbytes(4).hex() for n in range(30)), " | ".join(words(prose("menu", 200)))]
+    rows = [(doc_id, text, "en") for doc_id, text in enumerate(junk + [prose(n, 200) for n in range(60)])]
+
+    def rejected(count, **options):
+        judged = apply_quality_rules(frame(spark, rows[:count]), **options)
+        return {row["doc_id"]: row["reason"] for row in records(judged) if not row["kept"]}
+
+    assert rejected(1) == rejected(10) == {0: "chars_per_token"}
+    fit_bands(frame(spark, rows)).write.parquet(output)
+    assert rejected(3, bands=spark.read.parquet(output)) == rejected(62) == {0: "chars_per_token", 1: "token_entropy"}
+
+
+def test_verdicts_equal_bands_that_are_worked_out_in_plain_python(spark, corpus_dir, table):
+    langs = {row["doc_id"]: row["lang"] for row in table("documents")}
+    results = [row for row in records(quality_rule_report(spark, corpus_dir)) if not row["base_failed"]]
+    for lang in set(langs.values()):
+        group = [row for row in results if (langs[row["doc_id"]], row["script"]) == (lang, "Latin")]
+        values = np.array([[row["word_chars"], *(v for name in MEASURES for v in row[name])] for row in group])
+        low, median, high = np.percentile(np.unique(values, axis=0)[:, 1:].round(3), [25, 50, 75], axis=0)
+        reach = np.maximum(3 * (high - low), [*(median[:2] / 4), 0.1, 0.1, 0.07, 0.07])
+        for row, own in zip(group, values[:, 1:]):
+            off = (own - median) / reach / math.sqrt(max(100 / row["n_words"], 1))
+            within = max(*abs(off[:2]), *off[2:4], *-off[4:]) <= 1
+            assert row["kept"] == (within and min(own[2:4]) <= 0.5 and max(own[4:]) >= 0.4)
+
+
 def test_odd_rows_and_values_on_the_limits(spark):
     def repeating(length):
         return f"{prose('again', 15)} once {prose('between', length - 31)} {prose('again', 15)}"
