@@ -7,18 +7,23 @@ the difference of its two log-likelihoods per character. The threshold on it is
 
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import pairwise
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clausegrid.llm.common.columns import text_of, unused_name
 from clausegrid.llm.common.frames import lookup, save
+from clausegrid.operators.common.keyed import splittable
 from clausegrid.operators.common.parallelism import spread_by
+from clausegrid.session import apply_runtime_defaults
 
 ALLOW, BLOCK = "allow", "block"
 
+# A list of up to this many rules becomes one expression. A longer one is joined as a table.
+_INLINE_RULES = 32
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _START, _END, _OTHER = "\x02", "\x03", "\x1a"
 # Printable ASCII without capitals and with one digit, plus the marks for the end and for any other character.
@@ -45,7 +50,7 @@ class UrlRule:
 
 def filter_urls(
     pages: DataFrame,
-    rules: Sequence[UrlRule] = (),
+    rules: Sequence[UrlRule] | DataFrame = (),
     examples: DataFrame | None = None,
     order: int = 4,
     min_context_count: int = 2,
@@ -56,6 +61,7 @@ def filter_urls(
     are allowed if `score`, in bits per character and higher for accepted URLs, reaches the calibrated threshold.
     The models learn from all URLs that a rule decides and from `examples` (url, verdict), with contexts of up to
     `order` characters. A fifth of them is held out to choose the threshold with the least balanced error.
+    `rules` may be a table (verdict, host, path) of any size, in which a null path is empty and other nulls void a rule.
 
     A null URL, or one without "://", has an empty host and path and is left to the models. Repeated rows are
     each returned but teach the models once. URLs of any length are read whole. If either model has nothing to
@@ -64,8 +70,7 @@ def filter_urls(
     url = text_of("url")
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
     located = pages.withColumns({"host": _lower(host), "path": path})
-    rule = _longest_rule(rules)
-    ruled = located.withColumns({"rule": rule["name"], "verdict": rule["verdict"]})
+    ruled = _with_rules(located, rules)
 
     known = ruled.select(_form(url).alias("form"), "verdict", F.lit(1).alias("uses"))
     if examples is not None:
@@ -95,6 +100,40 @@ def _digest(form: Column) -> Column:
     return F.unhex(F.md5(form))
 
 
+def _with_rules(located: DataFrame, rules: Sequence[UrlRule] | DataFrame) -> DataFrame:
+    """Add the name of each row's `rule` and its `verdict`, or nulls."""
+    if not isinstance(rules, DataFrame):
+        if len(rules) <= _INLINE_RULES:
+            rule = _longest_rule(rules)
+            return located.withColumns({"rule": rule["name"], "verdict": rule["verdict"]})
+        rules = located.sparkSession.createDataFrame(pa.Table.from_pylist(list(map(asdict, rules))))
+    apply_runtime_defaults(located.sparkSession)
+    key = unused_name(located, "_place")
+    keyed = located.drop("rule", "verdict").withColumn(key, F.struct("host", "path"))
+    places = save(keyed.groupBy(F.col(key).alias("place")).agg(F.count("*").alias("uses")))
+    decided = save(places.join(_joined_rules(places, rules), "place", "left").withColumnRenamed("place", key))
+    return lookup(keyed, decided, key).drop(key)
+
+
+def _joined_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
+    """(place, rule, verdict) by two equi-joins, so that a host with a million rules costs no more than its lengths.
+
+    The first finds the path lengths that rules have for each suffix of the host, and the second those rules.
+    """
+    named = rules.select(_lower(F.col("host")).alias("host"), text_of("path"), "verdict", F.col("host").alias("name"))
+    valid = save(named.where(F.isnotnull("host") & F.col("verdict").isin(ALLOW, BLOCK)).distinct())
+    lengths = splittable(valid.select("host", F.length("path").alias("length")).distinct())
+
+    longest_host = valid.agg(F.max(F.length("host"))).first()[0] or 0
+    after_dot = F.lit(rf"(?s)\.(?=(.{{0,{longest_host}}}+)\z)")
+    suffixes = F.regexp_extract_all(F.concat(F.lit("."), "place.host"), after_dot)
+    tried = places.select("place", F.explode(suffixes).alias("host")).join(lengths, "host")
+    fitting = tried.withColumn("path", F.left("place.path", "length")).join(valid, ["host", "path"])
+    precedence = "struct(length(host || path), length(host), verdict, name || path AS rule)"
+    longest = fitting.groupBy("place").agg(F.expr(f"max({precedence}) AS longest"))
+    return longest.select("place", "longest.rule", "longest.verdict")
+
+
 def _longest_rule(rules: Sequence[UrlRule]) -> Column:
     fitting = []
     for rule in sorted(rules, key=UrlRule.precedence, reverse=True):
