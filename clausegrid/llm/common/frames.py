@@ -57,18 +57,22 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, max_hot_keys: int = MAX_
 
 
 class KeyedRows:
-    """Documents with a unique number `row` that is ordered like `doc_id`, so that work can run on narrow tables.
+    """Documents with a unique number `row`, so that work can run on narrow tables.
 
-    Distinct integer ids serve as they are. If ids are null, repeated or of another type, the documents are
-    numbered and saved once; each row then counts as a document of its own, and null ids come last. Rows of one id
-    are ordered by a hash of their `content`, by default the text.
+    Distinct integer ids serve as they are, and distinct ids of another type by their hash. If ids are null or
+    repeated, or two hashes are equal, the documents are numbered and saved once; each row then counts as a document of
+    its own, and null ids come last. Rows of one id are ordered by a hash of their `content`, by default the text.
     """
 
     def __init__(self, docs: DataFrame, content: Column | None = None):
         apply_runtime_defaults(docs.sparkSession)
         self._key = key = unused_name(docs, "_row")
-        if _has_integer_key(docs):
-            self._rows = docs.withColumn(key, F.col("doc_id").cast("long"))
+        is_integer = isinstance(docs.select("doc_id").schema[0].dataType, IntegralType)
+        number = F.col("doc_id").cast("long") if is_integer else F.when(F.isnotnull("doc_id"), F.xxhash64("doc_id"))
+        is_unique = docs.groupBy(number.alias("row")).count().where("row IS NULL OR count > 1").isEmpty()
+        self._is_hashed = is_unique and not is_integer
+        if is_unique:
+            self._rows = docs.withColumn(key, number)
         else:
             # The input partition breaks ties, which lets a much-repeated row span several ranges.
             order = F.asc_nulls_last("doc_id"), F.xxhash64(text_of() if content is None else content), key
@@ -79,6 +83,12 @@ class KeyedRows:
         """`row` and the given columns."""
         return self._rows.select(F.col(self._key).alias("row"), *columns)
 
+    def with_order(self, narrow: DataFrame, name: str) -> DataFrame:
+        """Add to saved rows (row, doc_id, ...) a unique number that is ordered like `doc_id`."""
+        if not self._is_hashed:
+            return narrow.withColumn(name, F.col("row"))
+        return save(narrow.orderBy("doc_id").withColumn(name, F.monotonically_increasing_id()))
+
     def attach(self, results: DataFrame) -> DataFrame:
         """The documents with the columns of `results`, which has each `row` at most once; null where it has none."""
         results = results.withColumnRenamed("row", self._key)
@@ -88,10 +98,3 @@ class KeyedRows:
     def without(self, rejected: DataFrame) -> DataFrame:
         """The documents whose `row` is not among the rejected, unchanged."""
         return self._rows.join(rejected.select(F.col("row").alias(self._key)), self._key, "left_anti").drop(self._key)
-
-
-def _has_integer_key(docs: DataFrame) -> bool:
-    ids = docs.select("doc_id")
-    if not isinstance(ids.schema[0].dataType, IntegralType):
-        return False
-    return ids.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty()

@@ -62,10 +62,10 @@ def _groups(keyed: KeyedRows, shingle_words: int, radius: int, max_bucket: int)
         raise ValueError("A shingle needs a word, and the radius must be between 0 and 63.")
     measured = batches.measure_texts(F.col("text"), lambda: partial(_fingerprints, length=shingle_words), "bits long")
     texts = on_all_cores(keyed.select("doc_id", text_of()))
-    members = save(texts.select("row", "doc_id", measured["bits"].alias("fingerprint")))
+    members = keyed.with_order(save(texts.select("row", "doc_id", measured["bits"].alias("fingerprint"))), "place")
     distinct = save(
         members.groupBy("fingerprint").agg(
-            F.min("row").alias("node"), F.min("doc_id").alias("doc_id"), F.count("*").alias("uses")
+            F.min("place").alias("node"), F.min("doc_id").alias("doc_id"), F.count("*").alias("uses")
         )
     )
 
@@ -76,8 +76,8 @@ def _groups(keyed: KeyedRows, shingle_words: int, radius: int, max_bucket: int)
     labelled = distinct.join(roots, "node", "left").selectExpr(
         "fingerprint", "uses", "coalesce(root, node) AS root", "coalesce(root_id, doc_id) AS component_id"
     )
-    return lookup(members.select("row", "fingerprint"), save(labelled), "fingerprint").selectExpr(
-        "row", "fingerprint", "component_id", "row = root AS is_representative"
+    return lookup(members.select("row", "place", "fingerprint"), save(labelled), "fingerprint").selectExpr(
+        "row", "fingerprint", "component_id", "place = root AS is_representative"
     )
 
 

@@ -36,7 +36,7 @@ def brute_force(rows, min_documents, top_terms=50):
         shares = {source: shares_of(count, kept) for source, count in by_source.items()}
         overall = shares_of(sum(by_source.values(), Counter()), kept)
         for source, own in shares.items():
-            pairs = {name: sum(abs(own[t] - other[t]) for t in kept) for name, other in shares.items() if name != source}
+            pairs = {name: sum(abs(own[t] - shares[name][t]) for t in kept) for name in shares if name != source}
             overused = {t: own[t] - overall[t] for t in kept if by_source[source][t] and own[t] > overall[t]}
             for part, values, limit in (("pair", pairs, None), ("term", overused, top_terms)):
                 ranked = sorted((-value, item.encode()) for item, value in values.items())[:limit]

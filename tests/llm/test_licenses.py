@@ -114,7 +114,7 @@ def test_digests_and_whole_matches_equal_a_plain_canonicaliser(spark, table):
         return hashlib.sha256("".join(filter(str.isalnum, text)).encode()).hexdigest()
 
     texts = [row["text"] for row in table("documents")] + [row[1] for row in support.odd_documents()]
-    texts += [f"Copyright 2031 Ada Example\n* {notice.upper().replace('LICENSE', 'licence')}" for notice in [*NOTICES][1:]]
+    texts += [f"Copyright 2031 Example\n* {notice.upper().replace('LICENSE', 'licence')}" for notice in [*NOTICES][1:]]
     known = {digest(row["text"]): row["license_id"] for row in records(builtin_catalog(spark)) if row["text"]}
     scanned = scan_licenses(frame(spark, enumerate(texts))).orderBy("doc_id").select("digest", "license_id").collect()
     assert scanned == [(digest(text), known.get(digest(text))) for text in texts] and scanned[-1].license_id

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from clausegrid.llm.common import frames
 from tests.llm import support
 from tests.llm.support import frame, prose, records, words
 
@@ -55,6 +56,20 @@ def test_a_document_goes_although_a_part_of_its_item_was_cut_as_a_repeat(spark,
     assert kept.select("doc_id", "text").collect() == [(2, prose(2, 200))]
 
 
+def test_distinct_string_ids_make_no_stage_copy_the_texts(spark, input_dir, monkeypatch):
+    def write_noting_columns(rows, path, write=frames.write_table):
+        saved.append(set(rows.columns))
+        return write(rows, path)
+
+    texts = {f"https://example.com/{n}": f"{prose(n % 3, 90)} {PASSAGE}" for n in (10, 9, 8, 7, 6, 5)}
+    docs, saved = pa.table({"doc_id": [*texts], "text": [*texts.values()], "source": ["web"] * 6}), []
+    pq.write_table(docs, f"{input_dir}/documents.parquet")
+    monkeypatch.setattr(frames, "write_table", write_noting_columns)
+    mixed = {doc_id for block in records(corpus_pipeline.run(spark, input_dir)) for doc_id in block["doc_ids"]}
+    assert mixed == {f"https://example.com/{n}" for n in (10, 5, 6)}
+    assert saved and not any(columns >= {"doc_id", "text"} for columns in saved)
+
+
 def test_cut_documents_get_their_new_length(spark, input_dir):
     docs = frame(spark, [(1, f"é {PASSAGE}"), (2, PASSAGE)]).selectExpr("*", "bigint(length(text)) AS n_chars")
     cut = corpus_pipeline.substring_dedup(spark, docs, input_dir)

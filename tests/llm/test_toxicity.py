@@ -80,7 +80,8 @@ def test_the_machine_reaches_the_least_loss_on_a_grid():
         return (weight**2 + bias**2) / 2 + 2 * sum(hinge)
 
     (weight,), bias = fit_svm(features, signs, cost=2)
-    assert objective(weight, bias) <= 1.001 * min(objective(*point) for point in product(np.arange(0, 4, 0.05), repeat=2))
+    grid = product(np.arange(0, 4, 0.05), repeat=2)
+    assert objective(weight, bias) <= 1.001 * min(objective(*point) for point in grid)
 
 
 def test_sentences_undo_punctuation_and_spacing_and_lose_no_character():
@@ -94,7 +95,8 @@ def test_sentences_undo_punctuation_and_spacing_and_lose_no_character():
 def test_scores_equal_the_kernel_expansion_also_after_storing_the_model(spark, model):
     def margin(sentence):
         terms = product(sentence, zip(model.landmarks, model.weights))
-        return model.bias + sum(weight * kernel_by_definition(model.kernel, word, mark) for word, (mark, weight) in terms)
+        values = (weight * kernel_by_definition(model.kernel, word, landmark) for word, (landmark, weight) in terms)
+        return model.bias + sum(values)
 
     docs = frame(spark, [(1, hiding("moron", "a")), (2, hiding("", "b"))])
     for row in records(score_toxicity(docs, ToxicityModel.from_json(model.to_json()))):

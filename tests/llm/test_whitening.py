@@ -30,7 +30,7 @@ def test_report_equals_the_decomposition_of_all_rows(spark, table, tmp_path):
     vectors += [vectors[0]] * 250
     unusable = [None, [None] * 64, [np.nan] * 64, [*vectors[1][1:], -np.inf]]
     embeddings = pa.array(vectors + unusable, pa.list_(pa.float32()))
-    pq.write_table(pa.table({"vec_id": range(len(embeddings)), "embedding": embeddings}), tmp_path / "embeddings.parquet")
+    pq.write_table(pa.table([range(len(embeddings)), embeddings], VECTORS.names), tmp_path / "embeddings.parquet")
     report = whitened_components(spark, str(tmp_path)).orderBy("vec_id", "component").toArrow()
     found = {name: report[name].to_numpy().reshape(len(vectors), 32) for name in report.column_names}
 
