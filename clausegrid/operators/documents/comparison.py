@@ -1,11 +1,13 @@
 """Comparing each version of a document with the one before it, word by word.
 
 Spark pairs the versions and reads their words. Only pairs that differ reach Python, which finds a longest common
-subsequence exactly and in linear memory: Hirschberg's halving over bit-parallel rows (Crochemore et al., 2001).
+subsequence exactly and in linear memory. Myers' search (1986) settles a few changes in linear time. Where there are
+many, Hirschberg's halving over bit-parallel rows (Crochemore et al., 2001) divides the texts first.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -23,24 +25,34 @@ from clausegrid.operators.documents.texts import version_texts
 from clausegrid.operators.documents.versions import VERSION_KEY
 from clausegrid.sources.scratch import materialize
 
+# What tells that a stored comparison still holds: both versions, and the digests of their files.
+PAIR_KEY = ["version_id", "previous_version_id", "digests"]
+
+_SEARCH_STEPS_PER_WORD = 3
 _STRIP_WORDS = 16_384
 _GAPS = pa.list_(pa.struct(dict.fromkeys(("old_position", "old_end", "new_position", "new_end"), pa.int32())))
 
 
-def compared_versions(documents: DataFrame, files: StoredFiles) -> DataFrame:
-    """One row per version with a predecessor: its `outcome` (no_text, same or changed), word counts and `passages`.
+def version_pairs(documents: DataFrame, files: StoredFiles) -> DataFrame:
+    """The `document_id` and PAIR_KEY of each version that has a predecessor."""
+    listed = files.described.select(*VERSION_KEY, "created_at", "digest").join(documents, "document_id", "left_semi")
+    ranked = with_rank(materialize(listed), "rank", ["document_id"], ["created_at", "version_id"])
+    earlier = ranked.selectExpr("document_id", "rank + 1 AS rank", "version_id AS previous_version_id", "digest AS old")
+    paired = ranked.join(earlier, ["document_id", "rank"]).withColumn("digests", F.array("old", "digest"))
+    return paired.select("document_id", *PAIR_KEY)
+
+
+def compared_versions(wanted: DataFrame, files: StoredFiles) -> DataFrame:
+    """Each of the `version_pairs` with its `outcome` (no_text, same or changed), word counts and `passages`.
 
     Each passage replaces the words `removed` at `old_position` by those `added` at `new_position`, counted from 0.
     """
-    listed = files.versions.select(*VERSION_KEY, "created_at").join(documents, "document_id", "left_semi")
-    several = listed.groupBy("document_id").count().where("count > 1")
-    histories = materialize(listed.join(several, "document_id", "left_semi"))
-    ranked = with_rank(histories, "rank", ["document_id"], ["created_at", "version_id"])
+    sides = wanted.selectExpr("explode(array(version_id, previous_version_id)) AS version_id").distinct()
     text = F.when(F.array_size("pages") > 0, F.trim(collapse_spaces(F.array_join("pages", " "))))
-    texts = materialize(version_texts(ranked, files).select(*VERSION_KEY, "rank", text.alias("new")))
+    texts = materialize(version_texts(sides, files).select("version_id", text.alias("new")))
 
-    earlier = texts.selectExpr("document_id", "rank + 1 AS rank", "version_id AS previous_version_id", "new AS old")
-    pairs = spread_by(texts, "document_id", "rank").join(earlier.hint("merge"), ["document_id", "rank"])
+    with_old = wanted.join(texts.toDF("previous_version_id", "old"), "previous_version_id")
+    pairs = spread_by(texts, "version_id").join(with_old.hint("merge"), "version_id")
     outcome = first_that_applies(same=F.expr("old = new"), changed=F.expr("old <> new"), otherwise="no_text")
     if_changed = (F.expr(f"IF(outcome = 'changed', {side}, '')") for side in ("old", "new"))
     aligned = with_computed(
@@ -53,6 +65,7 @@ def compared_versions(documents: DataFrame, files: StoredFiles) -> DataFrame:
         "version_id",
         "document_id",
         "previous_version_id",
+        "digests",
         "outcome",
         "words_kept",
         "size(old) - words_kept AS words_removed",
@@ -94,6 +107,9 @@ def _halve(old: list[str], new: list[str], old_at: int, new_at: int) -> Iterator
         if old or new:
             yield old_at, old_at + len(old), new_at, new_at + len(new)
         return
+    if (edits := _few_edits(old, new)) is not None:
+        yield from ((old_at + x, old_at + x + removes, new_at + y, new_at + y + 1 - removes) for x, y, removes in edits)
+        return
     middle = len(old) // 2
     if middle:
         cut = int(np.argmax(_kept_by_prefix(old[:middle], new) + _kept_by_prefix(old[middle:][::-1], new[::-1])[::-1]))
@@ -103,6 +119,33 @@ def _halve(old: list[str], new: list[str], old_at: int, new_at: int) -> Iterator
     yield from _halve(old[middle:], new[cut:], old_at + middle, new_at + cut)
 
 
+def _few_edits(old: list[str], new: list[str]) -> list[tuple[int, int, bool]] | None:
+    """The fewest edits of one word, as (old position, new position, whether it removes); None if they are many."""
+    steps_left, furthest = _SEARCH_STEPS_PER_WORD * (len(old) + len(new)), {1: (0, None)}
+    for edits in count():
+        for diagonal in range(-edits, edits + 1, 2):
+            before, after = furthest.get(diagonal - 1, (-1, None)), furthest.get(diagonal + 1, (-1, None))
+            removes = before[0] >= after[0]
+            x, trail = before if removes else after
+            trail = (trail, (x, x + 2 * removes - 1 - diagonal, removes)) if edits else None
+            x = start = x + removes
+            while x < len(old) and x - diagonal < len(new) and old[x] == new[x - diagonal]:
+                x += 1
+            if (steps_left := steps_left - 1 - (x - start)) < 0:
+                return None
+            if (x, x - diagonal) == (len(old), len(new)):
+                return _unwound(trail)
+            furthest[diagonal] = x, trail
+
+
+def _unwound(trail: tuple | None) -> list:
+    items = []
+    while trail:
+        trail, item = trail
+        items.append(item)
+    return items[::-1]
+
+
 def _common_length(left: list[str], right: list[str]) -> int:
     return next((n for n, (a, b) in enumerate(zip(left, right)) if a != b), min(len(left), len(right)))
 

@@ -22,7 +22,8 @@ def file_digest() -> Column:
 
 def with_file_facts(rows: DataFrame, file_id: Column) -> DataFrame:
     """Add the `file_id`, the `digest` and the size in `file_bytes`, null for a lost file, to rows that hold files."""
-    return rows.withColumns({"file_id": file_id, "digest": file_digest(), "file_bytes": F.length("content").cast("long")})
+    size = F.length("content").cast("long")
+    return rows.withColumns({"file_id": file_id, "digest": file_digest(), "file_bytes": size})
 
 
 @dataclass(frozen=True)

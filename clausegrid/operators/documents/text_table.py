@@ -1,5 +1,7 @@
 """Keeping the table of extracted texts in step with the versions, without opening any file twice."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,12 +10,13 @@ from clausegrid.operators.common.keyed import named_by, splittable, union_all
 from clausegrid.operators.documents.stored import StoredFiles, file_digest
 from clausegrid.operators.documents.texts import TEXT_COLUMNS, extracted_texts, text_columns
 from clausegrid.operators.documents.versions import VERSION_KEY
+from clausegrid.sources.schemas import VERSIONS
 
 
 def outdated_versions(files: StoredFiles, kept: DataFrame) -> DataFrame:
     """(version_id, document_id, digest, state) of the versions that are new, rewritten or vanished.
 
-    Only ids and digests are compared. An unreadable file has a row among the `kept` texts too, so it is not tried again.
+    Only ids and digests are compared. An unreadable file has a row among the `kept` texts too, so is not tried again.
     """
     earlier = kept.selectExpr("version_id", "document_id AS kept_document", "digest AS kept_digest")
     paired = files.described.select(*VERSION_KEY, "digest").join(earlier, "version_id", "full")
@@ -36,8 +39,9 @@ def missing_texts(outdated: DataFrame, files: StoredFiles, kept: DataFrame) -> D
 
 def texts_of_rewritten(versions: DataFrame) -> DataFrame:
     """The text rows of versions that hold a Word file just written, and that file's `new_text`."""
+    whole = replace(VERSIONS, schema=f"{VERSIONS.schema}, new_text string").conform(versions)
     word_text = F.when(F.isnull("page_items"), F.col("new_text"))
-    return versions.withColumns({**text_columns(word_text), "digest": file_digest()})
+    return whole.withColumns({**text_columns(word_text), "digest": file_digest()})
 
 
 def text_changes(outdated: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:

@@ -20,10 +20,15 @@ def text_parts(texts: DataFrame, size: int, overlap: int = 0) -> DataFrame:
     begins, if any. An empty text is one empty part, and a null text has none.
     """
     stride = size - overlap
-    offsets = page_offsets(texts, size).selectExpr("*", f"greatest(text_length - {overlap + 1}, 0) DIV {stride} AS last")
+    last = f"greatest(text_length - {overlap + 1}, 0) DIV {stride} AS last"
     # Parts lie on a regular grid, so those that overlap a piece follow from its offsets.
-    overlapped = f"sequence(greatest(start - {overlap}, 0) DIV {stride}, least(greatest(end - 1, 0) DIV {stride}, last))"
-    placed = offsets.selectExpr("*", f"explode({overlapped}) AS part").selectExpr("*", f"part * {stride} - start AS skip")
+    overlapped = f"greatest(start - {overlap}, 0) DIV {stride}, least(greatest(end - 1, 0) DIV {stride}, last)"
+    placed = (
+        page_offsets(texts, size)
+        .selectExpr("*", last)
+        .selectExpr("*", f"explode(sequence({overlapped})) AS part")
+        .selectExpr("*", f"part * {stride} - start AS skip")
+    )
     within = F.expr(f"substring(left(piece, skip + {size}), greatest(skip, 0) + 1)")
     return placed.groupBy("document_id", F.expr("int(part) AS part_no"), F.expr("int(last + 1) AS part_count")).agg(
         F.array_join(collect_in_order(within, "start"), "").alias("text"),

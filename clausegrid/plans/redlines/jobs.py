@@ -1,4 +1,4 @@
-"""Jobs that rewrite Word files."""
+"""Jobs that rewrite Word files. If a table of texts is kept, they bring it up to date in the same commit."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,7 +7,7 @@ from clausegrid.operators.redlines import decisions, saving
 from clausegrid.operators.redlines.anchors import anchored_edits, editable_files, editing_views, requested_edits
 from clausegrid.operators.redlines.planning import planned_edits
 from clausegrid.sources.job import Job
-from clausegrid.sources.schemas import DOCUMENT_TEXTS, DOCUMENTS, EDIT_OUTCOMES, EDITS, VERSIONS
+from clausegrid.sources.schemas import DOCUMENT_TEXTS, DOCUMENTS, EDIT_OUTCOMES, EDITS, VERSIONS, Table
 from clausegrid.sources.scratch import materialize
 
 
@@ -29,7 +29,7 @@ def redline_documents(
     edits = saving.recorded_edits(planned, added)
     job.commit(
         insert={VERSIONS: added, EDITS: edits.where("outcome = 'applied'"), EDIT_OUTCOMES: edits},
-        upsert={DOCUMENTS: saving.redlined_documents(job.documents, added)},
+        upsert={DOCUMENTS: saving.redlined_documents(job.documents, added), **_new_texts(job, added)},
         files=added,
         handled=saving.edit_request_outcomes(edits),
     )
@@ -37,17 +37,16 @@ def redline_documents(
 
 
 def resolve_edits(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Accept or reject pending edits, rewriting each current Word file under its existing version.
-
-    If a table of texts is kept, those of the rewritten files change in the same commit.
-    """
+    """Accept or reject pending edits, rewriting each current Word file under its existing version."""
     job = Job(spark, "resolve_edits", input_dir, output_dir)
     judged = materialize(decisions.judge_decisions(job.new_requests, job.edits, job.documents, job.rights))
     settled = materialize(decisions.settled_versions(judged.where("outcome = 'decided'"), job.documents, job.files))
     requests = decisions.carried_out(judged, settled)
     decided = requests.where("outcome = 'decided'")
-    changes = {VERSIONS: settled, EDITS: decisions.resolved_edits(job.edits, decided)}
-    if job.has(DOCUMENT_TEXTS):
-        changes[DOCUMENT_TEXTS] = texts_of_rewritten(settled)
+    changes = {VERSIONS: settled, EDITS: decisions.resolved_edits(job.edits, decided), **_new_texts(job, settled)}
     job.commit(upsert=changes, files=settled, handled=requests)
     return decisions.resolution_summary(settled, decided, job.edits)
+
+
+def _new_texts(job: Job, versions: DataFrame) -> dict[Table, DataFrame]:
+    return {DOCUMENT_TEXTS: texts_of_rewritten(versions)} if job.has(DOCUMENT_TEXTS) else {}

@@ -177,6 +177,12 @@ DOCUMENT_TEXTS = Table(
     """version_id string, document_id string, digest string, kind string, pages array<string>,
     chat_pages array<string>, bookmarks array<string>""",
 )
+VERSION_COMPARISONS = Table(
+    "version_comparisons",
+    ("version_id",),
+    """version_id string, document_id string, previous_version_id string, digests array<string>, outcome string,
+    words_kept int, words_removed int, words_added int""",
+)
 CHANGED_PASSAGES = Table(
     "changed_passages",
     ("version_id", "passage_no"),

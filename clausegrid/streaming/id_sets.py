@@ -24,7 +24,7 @@ _NEIGHBOUR_BITS = 16
 
 
 def pack_ids(ids: np.ndarray) -> bytes:
-    """Sorted 64-bit ids in few bytes. The gaps' bytes are grouped by significance, which puts all the zeros together."""
+    """Sorted 64-bit ids in few bytes. The gaps' bytes are grouped by significance, which puts the zeros together."""
     gaps = np.diff(ids, prepend=np.int64(0)).astype("<i8")
     return zlib.compress(gaps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 

@@ -68,8 +68,8 @@ def planned_outcomes(spark, spans):
     edits = spark.createDataFrame(pa.table([range(len(spans)), *zip(*spans)], ["request_id", "start", "end"]))
     place = "'d' AS document_id", "0 AS para_idx", "int(start) AS start_offset", "int(end) AS end_offset"
     texts = "repeat('a', int(end - start)) AS found", "'b' AS replace", "'' AS context_before", "'' AS context_after"
-    request = "request_id", "0 AS edit_no", "timestamp_seconds(0) AS ts", "'anchored' AS outcome", "0 AS last_revision_id"
-    planned = planning.planned_edits(edits.selectExpr(*place, *texts, *request))
+    request = "request_id", "0 AS edit_no", "timestamp_seconds(0) AS ts", "'anchored' AS outcome"
+    planned = planning.planned_edits(edits.selectExpr(*place, *texts, *request, "0 AS last_revision_id"))
     return planned.orderBy("request_id").toArrow()["outcome"].to_pylist()
 
 

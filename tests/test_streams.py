@@ -139,7 +139,7 @@ def test_a_batch_of_one_document_reads_one_partition_and_no_stored_table(spark,
     (lookup,) = Path(output).glob("lookups/stream_review/open_positions/*")
     ((own,),) = rows_of(spark.read.parquet(str(lookup)).where("document_id = 'd1'"), "partition")
     others = [folder for folder in lookup.glob("partition=*") if folder.name != f"partition={own}"]
-    stored = [*Path(data.path).glob("tabular_*"), *Path(data.path).glob("matter_*"), *Path(output).glob("*/*/tabular_*")]
+    stored = [folder for name in ("tabular_*", "matter_*") for folder in Path(output).parent.rglob(name)]
     for file in (file for folder in others + stored for file in folder.glob("*.parquet")):
         file.write_bytes(bytes(file.stat().st_size))
     data.document("d1")
@@ -285,4 +285,5 @@ def test_batches_never_matter_wherever_a_stream_closes(drawn):
 def test_lines_are_the_same_however_the_text_around_closing_events_is_chunked(drawn):
     events, _ = drawn
     by_character = [event._replace(text=text) for event in events for text in event.text or [""]]
-    assert list(replies.WholeLines().feed(events)) == list(replies.WholeLines().feed(by_character)) == ended_lines(events)
+    for chunked in (events, by_character):
+        assert list(replies.WholeLines().feed(chunked)) == ended_lines(events)
