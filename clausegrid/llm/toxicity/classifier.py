@@ -134,8 +134,8 @@ def _training_texts(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int
     texts = docs.select("doc_id", text_of()).join(F.broadcast(chosen), "doc_id")
     # An id that names several texts stands for the greatest of them, which keeps the sample within its bound.
     named = texts.groupBy("doc_id", "target").agg(F.max("text").alias("text"))
-    distinct = spread_by(named, "text").groupBy("text").agg(F.expr("IF(avg(target) >= 0.5, 1, -1) AS sign"))
-    return distinct.select(F.xxhash64("text").alias("text_id"), "sign", "text")
+    distinct = named.groupBy("text").agg(F.expr("IF(avg(target) >= 0.5, 1, -1) AS sign"))
+    return spread_by(distinct.select(F.xxhash64("text").alias("text_id"), "sign", "text"), "text_id")
 
 
 def _in_sentences(texts: DataFrame) -> DataFrame:
