@@ -1,23 +1,28 @@
-"""Reviewing one micro-batch of documents without scanning the documents, cells or reviews.
+"""Reviewing one micro-batch of documents without scanning the documents, cells, reviews, rights or earlier outcomes.
 
 The unfinished positions of all reviews are worked out once and kept by document, as are the recorded answers to them.
-They are worked out again only after something other than this job has changed the tables that they come from.
+Project members are kept by project and user. Each is worked out again only after something other than this job has
+changed the tables that it comes from, and the positions also if a run stopped before it had noted its last commit.
 """
 
 from pyspark.sql import DataFrame
 
+from clausegrid.operators.common.keyed import union_all, with_match
 from clausegrid.operators.models.calls import Model
 from clausegrid.operators.reviews import generation, grid
 from clausegrid.operators.reviews.summaries import row_outcomes
 from clausegrid.sources.job import Job
-from clausegrid.sources.schemas import CELLS, DOCUMENTS, REVIEWED_ARRIVALS, REVIEWS, STREAM_EVENTS
+from clausegrid.sources.schemas import CELLS, DOCUMENTS, PROFILES, PROJECTS, REVIEWED_ARRIVALS, REVIEWS, STREAM_EVENTS
 from clausegrid.sources.scratch import materialize
 from clausegrid.streaming.feed import Feed
 
 _POSITION = "review_id string, document_id string, column_index int"
+# Beside the positions lie two kinds of notes: that one is `finished` by now, and that a row's outcome is `reported`.
 _OPEN_POSITIONS = f"""{_POSITION}, user_id string, list_position int, name string, prompt string, format string,
-    tags array<string>, cell_id string, created_at timestamp, finished boolean"""
+    tags array<string>, cell_id string, created_at timestamp, finished boolean, reported boolean"""
 _ANSWERS = f"{_POSITION}, summary string, flag string, reasoning string"
+_MEMBERS = "project_id string, user_id string"
+_BY_DOCUMENT, _BY_MEMBER = ["document_id"], ["project_id", "user_id"]
 
 
 class ArrivalReviewer:
@@ -27,23 +32,37 @@ class ArrivalReviewer:
         self._feed, self._model, self._is_first_batch = feed, model, True
 
     def __call__(self, job: Job, arrived: DataFrame) -> None:
-        lookup = self._feed.lookup(job, "open_positions", _OPEN_POSITIONS, CELLS, REVIEWS)
+        lookup = self._feed.lookup(
+            job, "open_positions", _OPEN_POSITIONS, _BY_DOCUMENT, (CELLS, REVIEWS, REVIEWED_ARRIVALS), advancing=True
+        )
         if not lookup.is_built:
-            lookup.build(_open_positions(job))
+            lookup.build(union_all([_open_positions(job), _as_reported(job.read_or_empty(REVIEWED_ARRIVALS))]))
         documents = materialize(job.still_current(DOCUMENTS, arrived))
-        listed = lookup.rows_of(documents)
-        still_open = listed.where("NOT finished").join(listed.where("finished"), grid.POSITION, "left_anti")
-        positions = materialize(job.rights.readable_documents(still_open, documents))
+        filed = documents.selectExpr("document_id", "project_id", "user_id AS document_owner")
+        listed = materialize(lookup.rows_of(documents).join(filed, "document_id"))
+        positions = materialize(self._readable(job, listed).join(listed.where("finished"), grid.POSITION, "left_anti"))
 
         answered = materialize(generation.merged_answers(positions, self._answers(job, positions, documents)))
-        job.commit(upsert={CELLS: answered}, insert={REVIEWED_ARRIVALS: row_outcomes(answered)})
-        lookup.add(answered.where("outcome = 'done'").selectExpr(*grid.POSITION, "true AS finished"))
+        outcomes = row_outcomes(answered).join(listed.where("reported"), grid.GRID_ROW, "left_anti")
+        job.commit(upsert={CELLS: answered}, append={REVIEWED_ARRIVALS: outcomes})
+        finished = answered.where("outcome = 'done'").selectExpr(*grid.POSITION, "true AS finished")
+        lookup.advance(union_all([finished, _as_reported(outcomes)]))
         self._is_first_batch = False
 
+    def _readable(self, job: Job, listed: DataFrame) -> DataFrame:
+        """The listed positions whose review's owner owns the document or is a member of its project."""
+        members = self._feed.lookup(job, "members", _MEMBERS, _BY_MEMBER, (PROJECTS, PROFILES))
+        if not members.is_built:
+            members.build(job.rights.members.select(*_BY_MEMBER))
+        positions = listed.where("NOT finished")
+        marked = with_match(positions, members.rows_of(positions), "is_member")
+        readable = marked.where("is_member OR document_owner = user_id")
+        return readable.drop("is_member", "document_owner", "project_id", "reported")
+
     def _answers(self, job: Job, positions: DataFrame, documents: DataFrame) -> DataFrame:
         if self._model is not None:
             return generation.model_answers(positions, documents, job.files, job.model_calls(self._model))
-        lookup = self._feed.lookup(job, "recorded_answers", _ANSWERS, CELLS, REVIEWS, STREAM_EVENTS)
+        lookup = self._feed.lookup(job, "recorded_answers", _ANSWERS, _BY_DOCUMENT, (CELLS, REVIEWS, STREAM_EVENTS))
         if not lookup.is_built:
             # The log may have grown again by the next run, so all of it is decoded only if more batches follow.
             if self._is_first_batch:
@@ -56,3 +75,7 @@ def _open_positions(job: Job) -> DataFrame:
     """The unfinished positions of all documents that have cells, with the review's owner as `user_id`."""
     rows = job.cells.select(*grid.GRID_ROW).distinct().join(job.reviews.select("review_id", "user_id"), "review_id")
     return grid.positions_of(rows, job.reviews, grid.live_cells(job.cells)).where("NOT finished")
+
+
+def _as_reported(outcomes: DataFrame) -> DataFrame:
+    return outcomes.selectExpr(*grid.GRID_ROW, "true AS reported")

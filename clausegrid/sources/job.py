@@ -71,6 +71,7 @@ class Job(Tables):
         self,
         *,
         insert: Mapping[Table, DataFrame] | None = None,
+        append: Mapping[Table, DataFrame] | None = None,
         upsert: Mapping[Table, DataFrame] | None = None,
         remove: Mapping[Table, DataFrame] | None = None,
         replace: Mapping[Table, DataFrame] | None = None,
@@ -82,6 +83,7 @@ class Job(Tables):
 
         Rows to `insert` are added unless their key exists. Rows to `upsert` take the place of any with their key.
         `remove` gives the keys of other rows to delete, and `replace` whole tables. Missing columns are null.
+        Rows to `append` hold no files and have keys that the caller knows to be new, so the table is not scanned.
 
         `handled` (request_id, outcome) records what became of each request. `exports` (storage_path, content) go
         into the commit's own folder. `files` are saved rows of the committed versions, whose files also go to the
@@ -98,6 +100,7 @@ class Job(Tables):
             changed[table] = union_all([changed[table], gone]) if table in changed else gone
         ways = ((self._inserted, changes.insert), (self._changed, changed), (self._replaced, changes.replace))
         writes = [partial(self._write, folder, way, *change) for way, by_table in ways for change in by_table.items()]
+        writes += [partial(self._write, folder, self._appended, *change) for change in (append or {}).items()]
         if files is not None:
             owed = files.select("version_id")
             writes.append(partial(owed.write.parquet, f"{self.output.path}/{folder}/{_FILES_OWED}"))
@@ -142,6 +145,11 @@ class Job(Tables):
             return self._changed(table, _as_changes(absent, table, False))
         return ADDED, absent
 
+    def _appended(self, table: Table, rows: DataFrame) -> Layer:
+        if self.holds(table) and not self._change_layers(table):
+            return ADDED, table.conform(rows)
+        return self._inserted(table, rows)
+
     def _changed(self, table: Table, changes: DataFrame) -> Layer:
         if not self.has(table):
             return WHOLE, present(changes)

@@ -1,6 +1,6 @@
 """Running a streaming job from one location to another."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from clausegrid.sources.job import Job
 from clausegrid.sources.schemas import Table
 from clausegrid.sources.scratch import scratch_folder, scratch_scope
 from clausegrid.sources.tables import LAYER, WHOLE, Tables
-from clausegrid.streaming.lookups import DocumentLookup
+from clausegrid.streaming.lookups import Lookup
 
 FILES_PER_BATCH_SETTING = "spark.clausegrid.filesPerBatch"
 DEFAULT_FILES_PER_BATCH = 1_000
@@ -49,13 +49,19 @@ class Feed:
             streams.append(written.withColumn(LAYER, F.concat(F.lit(location), in_commit)))
         return union_all(streams)
 
-    def lookup(self, job: Job, name: str, schema: str, *sources: Table) -> DocumentLookup:
-        """A lookup that stays valid until one of its sources is loaded anew or changed by another job."""
-        states = []
+    def lookup(
+        self, job: Job, name: str, schema: str, key: Sequence[str], sources: Sequence[Table], advancing: bool = False
+    ) -> Lookup:
+        """A lookup that stays valid until one of its sources is loaded anew or changed by another job.
+
+        An `advancing` one must also be advanced after each commit of this job.
+        """
+        own, states = f"-{self.name}-batch-", []
         for location, table in product(job.locations, sources):
-            by_others = [commit for commit in location.commits_to(table) if f"-{self.name}-batch-" not in commit]
+            by_others = [commit for commit in location.commits_to(table) if own not in commit]
             states.append((location.footprint(table.name + WHOLE), by_others))
-        return DocumentLookup(job.spark, f"{self.output_dir}/lookups/{self.name}/{name}", schema, states)
+        step = sum(own in commit for commit in job.output.commits) if advancing else 0
+        return Lookup(job.spark, f"{self.output_dir}/lookups/{self.name}/{name}", schema, key, states, step)
 
     def append(self, rows: DataFrame, table: Table) -> DataFrame:
         """Append the stream's rows to a table, and return all of it."""

@@ -1,6 +1,7 @@
-"""Static rows laid out so that a micro-batch reads only those near its own documents."""
+"""Static rows laid out so that a micro-batch reads only those near its own keys."""
 
 import uuid
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,20 +12,24 @@ from clausegrid.sources.filesystem import Folder
 PARTITIONS_SETTING = "spark.clausegrid.documentPartitions"
 DEFAULT_PARTITIONS = 32
 
-_FINISHED = "_FINISHED"
 
-
-class DocumentLookup:
-    """A table that is partitioned by a hash of `document_id`, kept below a folder for as long as it is valid.
+class Lookup:
+    """A table that is partitioned by a hash of its `key`, kept below a folder for as long as it is valid.
 
     `sources` tells the state of all that the rows are made from. Once that differs, the table is built anew beside the
     old one, which can then be removed.
+
+    A job that changes those sources itself gives the number of its commits as `step`, and calls `advance` after each.
+    If it stops between the two, no table has reached the new step, so an outdated one is never read.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, sources: object):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], sources: object, step: int = 0
+    ):
         self._spark, self._folder, self._schema = spark, Folder(spark, folder), schema
+        self._key, self._step = list(key), step
         self._partitions = int(spark.conf.get(PARTITIONS_SETTING, str(DEFAULT_PARTITIONS)))
-        self._state = uuid.uuid5(uuid.NAMESPACE_OID, repr((sources, schema, self._partitions))).hex
+        self._state = uuid.uuid5(uuid.NAMESPACE_OID, repr((sources, schema, self._key, self._partitions))).hex
 
     @property
     def is_built(self) -> bool:
@@ -32,25 +37,36 @@ class DocumentLookup:
 
     def build(self, rows: DataFrame) -> None:
         self._name = f"{self._state}-{uuid.uuid4().hex}"
-        self.add(rows)
-        self._folder.create_marker(f"{self._name}/{_FINISHED}")
+        self._write(rows)
 
-    def add(self, rows: DataFrame) -> None:
+    def advance(self, rows: DataFrame) -> None:
+        """Add the rows that follow from one more commit."""
+        if not self.is_built:
+            raise RuntimeError("A lookup must be built before it can advance.")
+        self._step += 1
+        self._write(rows)
+
+    def rows_of(self, wanted: DataFrame) -> DataFrame:
+        """The rows for the keys of some saved rows, read from their partitions alone."""
+        partitions = wanted.agg(F.collect_set(self._partition())).first()[0]
+        rows = self._spark.read.schema(f"{self._schema}, partition int").parquet(f"{self._folder.path}/{self._name}")
+        nearby = rows.where(F.col("partition").isin(partitions)).drop("partition")
+        return nearby.join(wanted.select(*self._key).distinct(), self._key, "left_semi")
+
+    def _write(self, rows: DataFrame) -> None:
         dealt = rows.withColumn("partition", self._partition()).hint("rebalance", "partition")
         # Within a partition, the order lets Parquet skip more.
-        ordered = dealt.sortWithinPartitions("partition", "document_id")
+        ordered = dealt.sortWithinPartitions("partition", *self._key)
         ordered.write.partitionBy("partition").parquet(f"{self._folder.path}/{self._name}", mode="append")
+        self._folder.create_marker(f"{self._name}/{self._marker}")
 
-    def rows_of(self, documents: DataFrame) -> DataFrame:
-        """The rows of some saved documents, read from their partitions alone."""
-        wanted = documents.agg(F.collect_set(self._partition())).first()[0]
-        rows = self._spark.read.schema(f"{self._schema}, partition int").parquet(f"{self._folder.path}/{self._name}")
-        nearby = rows.where(F.col("partition").isin(wanted)).drop("partition")
-        return nearby.join(documents.select("document_id"), "document_id", "left_semi")
+    @property
+    def _marker(self) -> str:
+        return f"_STEP-{self._step}"
 
     @cached_property
     def _name(self) -> str | None:
-        return next((path.partition("/")[0] for path in self._folder.find(f"{self._state}-*/{_FINISHED}")), None)
+        return next((path.partition("/")[0] for path in self._folder.find(f"{self._state}-*/{self._marker}")), None)
 
     def _partition(self) -> Column:
-        return F.pmod(F.xxhash64("document_id"), F.lit(self._partitions))
+        return F.pmod(F.xxhash64(*self._key), F.lit(self._partitions))
