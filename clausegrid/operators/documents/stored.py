@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clausegrid.functions.text import ColumnOrName
 from clausegrid.operators.common.parallelism import on_all_cores
 from clausegrid.operators.common.parsing import with_computed
+from clausegrid.operators.common.sieve import KeySieve
 from clausegrid.operators.documents.versions import VERSION_KEY
 from clausegrid.sources.scratch import materialize
 
@@ -60,7 +61,9 @@ class StoredFiles:
             return self.all_contents.select(*key, *columns).join(wanted, key)
         # Once saved, the wanted rows have a known size, so Spark sends them to the files if they are few.
         located = materialize(wanted.join(self.versions.selectExpr(*key, "file_id AS _file"), key))
-        return self.contents.select(F.col("file_id").alias("_file"), *columns).join(located, "_file").drop("_file")
+        files = self.contents.select(F.col("file_id").alias("_file"), *columns)
+        # Otherwise the files go to the rows, but hardly any that are not wanted.
+        return KeySieve(located, "_file").candidates(files).join(located, "_file").drop("_file")
 
     def reduced(self, condition: Column | str = "true", **columns: Column) -> DataFrame:
         """The `version_id` of the versions that meet a condition, and columns computed from their files.

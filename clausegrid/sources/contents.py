@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from clausegrid.operators.common.keyed import union_all
+from clausegrid.operators.common.sieve import KeySieve
 from clausegrid.operators.documents.stored import FILE_COLUMNS, file_digest, with_file_facts
 from clausegrid.sources.schemas import FILE_CONTENTS, VERSION_RECORDS, VERSIONS, Table
 from clausegrid.sources.scratch import materialize
@@ -67,4 +68,4 @@ def _still_named(stored: Tables, released: list[DataFrame], new_records: list[Da
     remaining = [stored.versions.join(keys, "version_id", "left_anti"), *new_records]
     given_up = stored.versions.join(keys, "version_id", "left_semi").select("file_id")
     unnamed = given_up.join(union_all(rows.select("file_id") for rows in remaining), "file_id", "left_anti")
-    return contents.join(materialize(unnamed), "file_id", "left_anti")
+    return KeySieve(materialize(unnamed), "file_id").without(contents)
