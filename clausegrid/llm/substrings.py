@@ -19,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -31,6 +31,7 @@ from clausegrid.operators.common.parallelism import on_all_cores, task_count
 
 _CHUNK_BYTES = 8 << 20
 _BUCKET_BYTES = 16 << 20
+_BUCKETS_PER_TASK = 4
 _WINDOW = np.dtype([("high", "<u2"), ("low", "<u4"), ("place", "<u4")])
 # A chunk is named after its first row. One of its parcels holds no windows but lists its documents.
 _DOCUMENT = pa.struct([("row", pa.int64()), ("place", pa.int64())])
@@ -79,32 +80,39 @@ def _with_cuts(docs: DataFrame, window: int, first_length: int) -> tuple[DataFra
 
 def _repeated_spans(texts: DataFrame, window: int, length: int) -> DataFrame:
     """(row, removed_spans) for the documents that have a repeated window."""
-    schema, least_buckets = from_arrow_schema(_PARCELS), 4 * task_count(texts.sparkSession)
+    schema, least_buckets = from_arrow_schema(_PARCELS), _BUCKETS_PER_TASK * task_count(texts.sparkSession)
     # Prose has about one window for every six bytes.
     buckets = max(least_buckets, total(texts, F.octet_length("text")) // 6 * _WINDOW.itemsize // _BUCKET_BYTES)
     # The order makes a retried task cut the same chunks as its first attempt.
     ordered = on_all_cores(texts).sortWithinPartitions("row")
 
     def double(survivors: DataFrame, step: int, buckets: int) -> DataFrame:
-        return survivors.groupBy("chunk").applyInArrow(lambda parcels: _extend(parcels, step, buckets), schema)
+        return _grouped(survivors, "chunk", buckets).applyInArrow(lambda parcels: _extend(parcels, step, buckets), schema)
 
     with ExitStack() as last_level:
 
-        def compare(parcels: DataFrame) -> DataFrame:
+        def compare(parcels: DataFrame, buckets: int) -> DataFrame:
             """Save a level's survivors, and then free those of the level before."""
-            repeated = parcels.groupBy("bucket").applyInArrow(_keep_repeated, schema)
+            repeated = _grouped(parcels, "bucket", buckets).applyInArrow(_keep_repeated, schema)
             with last_level.pop_all():
                 return last_level.enter_context(saved_for_now(repeated))
 
-        survivors = compare(ordered.mapInArrow(partial(_first_windows, length=length, buckets=buckets), schema))
+        first_level = ordered.mapInArrow(partial(_first_windows, length=length, buckets=buckets), schema)
+        survivors = compare(first_level, buckets)
         while length < window and (surviving_bytes := total(survivors, F.octet_length("windows"))):
-            step = min(length, window - length)
-            survivors = compare(double(survivors, step, max(least_buckets, surviving_bytes // _BUCKET_BYTES)))
+            step, buckets = min(length, window - length), max(least_buckets, surviving_bytes // _BUCKET_BYTES)
+            survivors = compare(double(survivors, step, buckets), buckets)
             length += step
-        by_chunk = survivors.groupBy("chunk")
+        by_chunk = _grouped(survivors, "chunk", buckets)
         return save(by_chunk.applyInArrow(lambda parcels: _merge(parcels, window), from_arrow_schema(_SPANS)))
 
 
+def _grouped(parcels: DataFrame, key: str, buckets: int) -> GroupedData:
+    """Group parcels that fill so many buckets, in more tasks than the session's if those would grow too large."""
+    tasks = buckets // _BUCKETS_PER_TASK
+    return (parcels.repartition(tasks, key) if tasks > task_count(parcels.sparkSession) else parcels).groupBy(key)
+
+
 def _first_windows(texts: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
     for chunk in batches.chunks(texts, _CHUNK_BYTES):
         yield from _pack(*_name_windows(chunk, length), buckets).to_batches()

@@ -7,9 +7,12 @@ from importlib import resources
 
 import duckdb
 import pytest
+from pyspark import TaskContext
 
+from clausegrid.llm import substrings
 from clausegrid.llm.queries import repeated_passage_report
 from clausegrid.llm.substrings import drop_repeated_passages, remove_repeated_passages
+from clausegrid.operators.common.parallelism import task_count
 from tests.llm import support
 from tests.llm.support import frame, prose, records, words
 
@@ -64,6 +67,22 @@ def test_dense_repeats_at_every_level(spark, window, first_length):
     assert_cut_exactly(records(remove_repeated_passages(docs, window, first_length)), texts, window)
 
 
+def test_a_corpus_of_many_buckets_gets_more_tasks_than_the_session_has(spark, monkeypatch):
+    usual, keep_repeated = task_count(spark), substrings._keep_repeated
+    in_further_tasks = spark.sparkContext.accumulator(0)
+
+    def keep_and_note_task(parcels):
+        in_further_tasks.add(int(TaskContext.get().partitionId() >= usual))
+        return keep_repeated(parcels)
+
+    texts = [f"{prose(n, 200)} {prose(f'shared {n % 7}', 30)}" for n in range(12)]
+    monkeypatch.setattr(substrings, "_BUCKET_BYTES", sum(map(len, texts)) // (5 * usual))
+    monkeypatch.setattr(substrings, "_keep_repeated", keep_and_note_task)
+    docs = frame(spark, enumerate(texts)).selectExpr("*", "text AS before")
+    assert_cut_exactly(records(remove_repeated_passages(docs, window=18)), texts, 18)
+    assert in_further_tasks.value > 0
+
+
 def test_odd_rows_and_a_passage_that_most_documents_share(spark):
     shared, almost = prose("shared", 35), prose("almost", 34)
     rows = support.odd_documents() + [(100 + n, f"{prose(n, 10)} u{n} {shared} v{n} {almost} w{n}") for n in range(60)]
