@@ -1,5 +1,6 @@
 """Mixes against exact targets, and their blocks against the documents they came from."""
 
+import struct
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import cycle
@@ -7,6 +8,7 @@ from statistics import mean, pvariance
 
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from clausegrid.llm.mixing import Mix, permute, write_shards
@@ -41,6 +43,35 @@ def assert_meets_targets(usage):
         assert row["size"] * (size and target // size) <= row["taken"] <= 2 * row["size"]
 
 
+def chained_hash(layout, *values):
+    """Spark's xxhash64 of values that `layout` describes as int (i), long (q) or string (s)."""
+    state = 42
+    for kind, value in zip(layout, values, strict=True):
+        if value is not None:
+            state = xxhash.xxh64_intdigest(value.encode() if kind == "s" else struct.pack(f"<{kind}", value), state)
+    return state - (state >> 63 << 64)
+
+
+def shuffled(items, key):
+    """The swap-or-not shuffle, done on the whole list."""
+    places = list(range(len(items)))
+    for step in range(1, 49):
+        pairs = ((place, (chained_hash("qi", key, step) - place) % len(items)) for place in places)
+        places = [pair[chained_hash("qiq", key, step, max(pair)) < 0] for pair in pairs]
+    return [items[place] for place in places]
+
+
+def words_taken(rows, source, wanted, block_words, seed):
+    """Lay out a source word by word, read its shuffled blocks for two epochs, and count up to the target."""
+    own = sorted((chained_hash("iq", seed, doc_id), doc_id, text) for doc_id, text, _, name in rows if name == source)
+    stream, read = [doc_id for _, doc_id, text in own for _ in words(text)], []
+    whole = [stream[end - block_words : end] for end in range(block_words, len(stream) + 1, block_words)]
+    for epoch in range(2):
+        read += [doc_id for block in shuffled(whole, chained_hash("isq", seed, source, epoch)) for doc_id in block]
+        read += stream[len(whole) * block_words :]
+    return Counter(read[:wanted])
+
+
 def numbered_documents():
     """Documents whose every word is unique, with a third of them in one source."""
     return [(n, " ".join(f"{n}:{i}" for i in range(n * 37 % 90)), None, "aabbcd"[n % 6]) for n in range(240)]
@@ -54,6 +85,19 @@ def test_report_meets_the_targets(spark, corpus_dir, table):
     assert_meets_targets(usage)
 
 
+def test_every_documents_words_taken_equal_a_mix_made_word_by_word(spark):
+    rows = [*numbered_documents(), (500, "a b c " * 300, None, None), (501, "d e " * 400, None, None)]
+    weights, sizes = dict(zip([*"abcd", None], cycle((5, 2, 1)))), Counter()
+    for _, text, _, source in rows:
+        sizes[source] += len(words(text))
+    expected = Counter()
+    for source, target in exact_targets(sizes, weights, 1.5).items():
+        expected += words_taken(rows, source, int(target + Fraction(1, 2)), block_words=64, seed=3)
+    usage = records(Mix(frame(spark, rows), (5, 2, 1), budget=1.5, block_words=64, shard_blocks=16, seed=3).usage())
+    assert {row["doc_id"]: row["taken"] for row in usage} == {row[0]: expected[row[0]] for row in rows}
+    assert any(row["size"] and row["taken"] % row["size"] for row in usage)
+
+
 def test_blocks_hold_what_usage_counts_and_shards_are_multinomial(spark, tmp_path):
     mix = Mix(frame(spark, numbered_documents()), {"a": 3, "b": 2, "c": 1}, block_words=4, shard_blocks=24)
     write_shards(mix.blocks(), str(tmp_path / "mix"))
