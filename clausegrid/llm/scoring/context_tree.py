@@ -10,8 +10,6 @@ its path, where a node keeps the share Pe / (2 Pw) for itself and leaves the res
 import math
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,13 +22,12 @@ MAX_DEPTH = 6
 _STIRLING_SHIFT = 8
 
 
-def byte_grams(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def byte_grams(words: Words, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Each byte of each text with the `depth` bytes before it, the latest in the low bits, and their bounds by text.
 
-    A text is read as its words with A to Z lower-cased, each followed by a space, and then a newline for its end.
+    A text is read as its words, each followed by a space, and then a newline for its end.
     The context before its start is newlines.
     """
-    words = Words(pc.ascii_lower(texts))
     data, word_bounds = words.spaced()
     text_bounds = word_bounds[words.bounds]
     padded = np.insert(data, np.repeat(text_bounds, depth + 1), NEWLINE)

@@ -4,8 +4,6 @@ import math
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +30,7 @@ def score_documents(
     text with A to Z lower-cased, and then its end; contexts are up to `depth` bytes long. `baseline` adds an add-one
     word model over the same tokens: `n_tokens`, `n_known`, `train_tokens` and its log10 probability `base_score`.
     Words are told apart by 64-bit hashes. `max_broadcast_keys` affects only how model and texts are joined.
+    The texts are read twice, once to count and once to score, with or without the baseline.
 
     A null or blank text is just its end. A row where `train` is null is not learned from, and without training
     rows every byte costs 8 bits. Repeated rows each count and get equal scores, and null ids do not matter. Texts
@@ -43,28 +42,28 @@ def score_documents(
     train = F.lit(True) if train is None else train.eqNullSafe(True)
     texts = on_all_cores(keyed.select(text_of(), train.alias("train")))
 
-    grams_of = partial(byte_grams, depth=depth)
-    costs = save(code_lengths(save(count_keys(texts, grams_of)), depth))
-    scores = sum_values(texts, grams_of, costs, max_broadcast_keys).selectExpr(
-        "row", "-bits * log10(2) AS score", "n_keys AS n_bytes", "bits / n_keys AS bits_per_byte"
-    )
-    return keyed.attach(scores.join(_word_baseline(texts, max_broadcast_keys), "row") if baseline else scores)
+    kinds = {"bytes": partial(byte_grams, depth=depth)} | ({"tokens": _tokens} if baseline else {})
+    counts = count_keys(texts, kinds)
+    values = {"bytes": save(code_lengths(counts["bytes"], depth))}
+    results = [F.expr("-bits * log10(2) AS score"), "n_bytes", F.expr("bits / n_bytes AS bits_per_byte")]
+    if baseline:
+        values["tokens"], baseline_results = _word_baseline(counts["tokens"])
+        results += baseline_results
+    return keyed.attach(sum_values(texts, kinds, values, max_broadcast_keys).select("row", *results))
 
 
-def _word_baseline(texts: DataFrame, max_broadcast_keys: int) -> DataFrame:
-    counts = save(count_keys(texts, _tokens))
+def _word_baseline(counts: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The values to sum over a text's tokens, and the results that follow from their sums."""
     tokens, vocabulary = counts.agg(F.zeroifnull(F.sum("trained")), F.count_if(F.col("trained") > 0)).first()
     values = counts.selectExpr("key", "uses", "double(trained > 0) AS known", "log10(trained + 1) AS log_count")
-    return sum_values(texts, _tokens, values, max_broadcast_keys).select(
-        "row",
-        F.col("n_keys").alias("n_tokens"),
+    return values, [
+        F.col("n_tokens"),
         F.col("known").cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("log_count") - F.col("n_keys") * math.log10(tokens + vocabulary + 1)).alias("base_score"),
-    )
+        (F.col("log_count") - F.col("n_tokens") * math.log10(tokens + vocabulary + 1)).alias("base_score"),
+    ]
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = Words(pc.ascii_lower(texts))
+def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
     tokens = np.insert(words.hashes().view(np.int64), words.bounds[1:], _END_TOKEN)
     return tokens, words.bounds + np.arange(len(words.bounds))

@@ -1,6 +1,9 @@
-"""Counting the keys of a corpus, such as words or byte grams, and summing values per key back onto its documents."""
+"""Counting the keys of a corpus, such as words or byte grams, and summing values per key back onto its documents.
 
-from collections.abc import Callable, Iterator
+Each of the two steps reads and splits the texts once, however many kinds of keys it serves.
+"""
+
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pandas as pd
@@ -11,67 +14,110 @@ from pyspark.sql import functions as F
 
 from clausegrid.llm.common import batches
 from clausegrid.llm.common.frames import save
-from clausegrid.llm.common.words import scramble
+from clausegrid.llm.common.words import Words, scramble
 
 MAX_BROADCAST_KEYS = 1_000_000
 
 _COUNTED_AT_ONCE = 4 << 20
 
-# Gives the 64-bit keys of some texts and their bounds by text.
-KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+# Gives the 64-bit keys of some texts and their bounds by text, from their words with A to Z lower-cased.
+KeysOf = Callable[[Words], tuple[np.ndarray, np.ndarray]]
 
 
-def count_keys(texts: DataFrame, keys_of: KeysOf) -> DataFrame:
-    """(key, trained, uses) from texts (text, train): how often a key occurs in training texts and in all."""
+def count_keys(texts: DataFrame, kinds: Mapping[str, KeysOf]) -> dict[str, DataFrame]:
+    """For texts (text, train), each kind's saved (key, trained, uses): occurrences in training texts and in all."""
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[bool, list[np.ndarray]] = {True: [], False: []}
+        waiting: dict[tuple[str, bool], list[np.ndarray]] = {}
 
-        def flush(train: bool) -> pa.RecordBatch:
-            keys, counts = np.unique(np.concatenate(waiting[train]), return_counts=True)
-            waiting[train].clear()
-            return pa.record_batch({"key": keys, "trained": counts * train, "uses": counts})
+        def flush(kind: str, train: bool) -> pa.RecordBatch:
+            keys, counts = np.unique(np.concatenate(waiting.pop((kind, train))), return_counts=True)
+            columns = {"kind": pa.repeat(kind, len(keys)), "key": keys, "trained": counts * train, "uses": counts}
+            return pa.record_batch(columns)
 
         for chunk in batches.chunks(rows):
-            for train, held in waiting.items():
-                held.append(keys_of(chunk["text"].filter(pc.equal(chunk["train"], train)))[0])
-                if sum(map(len, held)) >= _COUNTED_AT_ONCE:
-                    yield flush(train)
-        yield from (flush(train) for train, held in waiting.items() if held)
-
-    partial_counts = texts.select("text", "train").mapInArrow(count, "key long, trained long, uses long")
-    return partial_counts.groupBy("key").agg(F.sum("trained").alias("trained"), F.sum("uses").alias("uses"))
-
-
-def sum_values(texts: DataFrame, keys_of: KeysOf, table: DataFrame, max_broadcast_keys: int) -> DataFrame:
-    """For texts (row, text), count each one's keys as `n_keys` and sum every value column of a table over them.
-
-    The saved table has `key`, `uses` and the values for all keys of the texts. Its most used keys, at most
-    `max_broadcast_keys`, are looked up inside the scan. The others are joined, and none of those can be hot.
+            for train in chunk["train"].unique().to_pylist():
+                words = _lowered_words(chunk["text"].filter(pc.equal(chunk["train"], train)))
+                for kind, keys_of in kinds.items():
+                    held = waiting.setdefault((kind, train), [])
+                    held.append(keys_of(words)[0])
+                    if sum(map(len, held)) >= _COUNTED_AT_ONCE:
+                        yield flush(kind, train)
+        yield from (flush(kind, train) for kind, train in list(waiting))
+
+    partial_counts = texts.select("text", "train").mapInArrow(count, "kind string, key long, trained long, uses long")
+    counts = save(partial_counts.groupBy("kind", "key").agg(*(F.sum(name).alias(name) for name in ("trained", "uses"))))
+    return {kind: counts.where(F.col("kind") == kind).drop("kind") for kind in kinds}
+
+
+def sum_values(
+    texts: DataFrame, kinds: Mapping[str, KeysOf], tables: Mapping[str, DataFrame], max_broadcast_keys: int
+) -> DataFrame:
+    """For texts (row, text), count each one's keys as `n_<kind>` and sum the value columns of the tables over them.
+
+    A kind's saved table has `key`, `uses` and the values for all keys of the texts. Its most used keys, at most
+    `max_broadcast_keys`, are looked up inside the scan. The others are joined, once for each text that has them,
+    and none of those can be hot.
     """
-    names = [name for name in table.columns if name not in ("key", "uses")]
-    frequent = _most_used(table, max_broadcast_keys).toArrow()
-    # The last entry of each column stands for the keys that are not here.
-    columns = {name: np.append(frequent[name].to_numpy(), 0.0) for name in names}
-    shared = texts.sparkSession.sparkContext.broadcast((frequent["key"].to_numpy(), columns))
+    names = {kind: [name for name in tables[kind].columns if name not in ("key", "uses")] for kind in kinds}
+    frequent = {kind: _most_used(tables[kind], max_broadcast_keys).drop("uses").toArrow() for kind in kinds}
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def sum_frequent(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, values = shared.value
-        index = pd.Index(scramble(known.view(np.uint64)))
+        lookups = {kind: _Lookup(kind, table) for kind, table in shared.value.items()}
         for chunk in batches.chunks(rows):
-            keys, bounds = keys_of(chunk["text"])
-            found = index.get_indexer(scramble(keys.view(np.uint64)))
-            missing = np.flatnonzero(found < 0)
-            rare = pa.ListArray.from_arrays(np.searchsorted(missing, bounds), keys[missing])
-            sums = {name: batches.group_sums(column[found], bounds) for name, column in values.items()}
-            yield pa.record_batch({"row": chunk["row"], "n_keys": np.diff(bounds), "rare": rare, **sums})
-
-    schema = ", ".join(["row long, n_keys long, rare array<long>", *(f"{name} double" for name in names)])
-    partial_sums = save(texts.select("row", "text").mapInArrow(sum_frequent, schema))
+            words, columns = _lowered_words(chunk["text"]), {"row": chunk["row"]}
+            for kind, keys_of in kinds.items():
+                columns |= lookups[kind].sums(*keys_of(words))
+            yield pa.record_batch(columns)
+
+    fields, summed = ["row long"], []
+    for kind in kinds:
+        fields += [f"n_{kind} long", f"rare_{kind} array<struct<key: long, times: long>>"]
+        fields += [f"{name} double" for name in names[kind]]
+        summed += [f"n_{kind}", *names[kind]]
+    partial_sums = save(texts.select("row", "text").mapInArrow(sum_frequent, ", ".join(fields)))
     shared.destroy()
-    rest = partial_sums.select("row", F.explode("rare").alias("key")).join(table, "key").select("row", *names)
-    parts = partial_sums.drop("rare").unionByName(rest, allowMissingColumns=True)
-    return parts.groupBy("row").agg(*(F.sum(name).alias(name) for name in ("n_keys", *names)))
+
+    parts = partial_sums.select("row", *summed)
+    for kind in kinds:
+        rare = partial_sums.select("row", F.inline(f"rare_{kind}")).join(tables[kind], "key")
+        rest = rare.select("row", *((F.col(name) * F.col("times")).alias(name) for name in names[kind]))
+        parts = parts.unionByName(rest, allowMissingColumns=True)
+    return parts.groupBy("row").agg(*(F.sum(name).alias(name) for name in summed))
+
+
+class _Lookup:
+    """The values of one kind's most used keys, inside a task."""
+
+    def __init__(self, kind: str, table: pa.Table):
+        self._kind = kind
+        self._index = pd.Index(scramble(table["key"].to_numpy().astype(np.uint64)))
+        # The last entry of each column stands for the keys that are not here.
+        self._values = {name: np.append(table[name].to_numpy(), 0.0) for name in table.column_names if name != "key"}
+
+    def sums(self, keys: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+        """For each text the number of its keys, those that are not here, and the sums over the others."""
+        found = self._index.get_indexer(scramble(keys.view(np.uint64)))
+        missing = np.flatnonzero(found < 0)
+        return {
+            f"n_{self._kind}": np.diff(bounds),
+            f"rare_{self._kind}": _counted_per_text(keys[missing], np.searchsorted(missing, bounds)),
+            **{name: batches.group_sums(column[found], bounds) for name, column in self._values.items()},
+        }
+
+
+def _counted_per_text(keys: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    """Each text's distinct keys, as (key, times)."""
+    owners = batches.owners(bounds)
+    keys = keys[np.lexsort((keys, owners))]
+    firsts = np.flatnonzero(batches.run_starts(keys) | batches.run_starts(owners))
+    counted = pa.StructArray.from_arrays([keys[firsts], np.diff(firsts, append=len(keys))], ["key", "times"])
+    return pa.ListArray.from_arrays(np.searchsorted(firsts, bounds), counted)
+
+
+def _lowered_words(texts: pa.Array) -> Words:
+    return Words(pc.ascii_lower(texts))
 
 
 def _most_used(table: DataFrame, limit: int) -> DataFrame:

@@ -85,6 +85,18 @@ def test_scores_equal_the_sequential_algorithm(spark, depth, max_broadcast_keys)
     assert_baseline(results, texts, texts[:7])
 
 
+def test_both_models_together_read_each_text_twice(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def note(texts):
+        reads.add(len(texts))
+        return texts
+
+    docs = frame(spark, [(n, prose(n, 20)) for n in range(10)]).withColumn("text", F.arrow_udf(note, "string")("text"))
+    assert len(records(score_documents(docs, depth=0, baseline=True).drop("text"))) == 10
+    assert reads.value == 20
+
+
 def test_odd_rows(spark):
     docs = support.with_clashing_columns(frame(spark, support.odd_documents()), "score", "train")
     results = records(score_documents(docs, F.col("lang") == "en", depth=2, baseline=True))
