@@ -5,8 +5,9 @@ task takes by matrix products of centred blocks. Every distinct vector is whiten
 The driver holds one matrix of dimensions x dimensions, however many rows there are.
 """
 
+import json
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
 import numpy as np
@@ -20,6 +21,8 @@ from clausegrid.session import apply_runtime_defaults
 
 # A direction with less than this share of the greatest variance holds only rounding errors.
 RANK_TOLERANCE = 1e-11
+# Sums of products of larger entries could overflow, and one such vector would spoil the fit for all.
+MAX_ENTRY = 1e140
 # The results for the most repeated vectors are broadcast, up to this many numbers in all.
 _BROADCAST_VALUES = 1 << 20
 
@@ -39,6 +42,18 @@ class Moments:
     def centred(self, vectors: np.ndarray) -> np.ndarray:
         return vectors - self.origin - self.offsets / max(self.weight, 1)
 
+    def __add__(self, other: "Moments") -> "Moments":
+        """The moments of both lots of vectors together (Chan, Golub and LeVeque, 1979), without reading them again."""
+        if not (self.weight and other.weight):
+            return self if self.weight else other
+        if len(self.origin) != len(other.origin):
+            raise ValueError("The vectors of both lots must have the same length.")
+        weight, offsets = self.weight + other.weight, other.offsets + other.weight * (other.origin - self.origin)
+        share, apart = other.weight / weight, offsets / other.weight - self.offsets / self.weight
+        within = (1 - share) * self.covariance + share * other.covariance
+        between = (1 - share) * share * np.outer(apart, apart)
+        return Moments(weight, self.origin, self.offsets + offsets, within + between)
+
 
 @dataclass(frozen=True)
 class WhiteningModel:
@@ -63,6 +78,18 @@ class WhiteningModel:
     def whiten(self, vectors: np.ndarray) -> np.ndarray:
         return self.moments.centred(vectors) @ self.axes / np.sqrt(self.variances)
 
+    def to_json(self) -> str:
+        """The axes are stored too, since among equal variances another machine might choose others."""
+        return json.dumps(asdict(self), default=np.ndarray.tolist)
+
+    @classmethod
+    def from_json(cls, text: str) -> "WhiteningModel":
+        fields = json.loads(text)
+        stored, variances = fields["moments"], np.array(fields["variances"])
+        origin, offsets, size = np.array(stored["origin"]), np.array(stored["offsets"]), len(stored["origin"])
+        moments = Moments(stored["weight"], origin, offsets, np.reshape(stored["covariance"], (size, size)))
+        return cls(moments, np.reshape(fields["axes"], (size, len(variances))), variances)
+
 
 class Whitening:
     """The whitening of an array `column` onto its first `components` principal axes, by default all.
@@ -70,10 +97,10 @@ class Whitening:
     With `count_copies` a vector weighs as much as it has rows; without, once, so that a mass of copies does not bend
     the axes. A `model` that was fitted before is applied as it is.
 
-    A vector is left out, and gets a null result, if it is null or empty, holds a null or non-finite entry, or has
-    another length than most (on a tie, the longest). Directions without variance make no component, so a table of
-    equal vectors gets empty results. Among equal variances any orthogonal axes may be taken, the same for all rows.
-    Repeated rows all stay, no id is read, and an empty table gives an empty result.
+    A vector is left out, and gets a null result, if it is null or empty, holds an entry that is null, NaN or at least
+    MAX_ENTRY in size, or has another length than most (on a tie, the longest). Directions without variance make no
+    component, so a table of equal vectors gets empty results. Among equal variances any orthogonal axes may be taken,
+    the same for all rows. Repeated rows all stay, no id is read, and an empty table gives an empty result.
     """
 
     def __init__(
@@ -88,7 +115,7 @@ class Whitening:
         self._rows, self._vector = rows, rows[column].cast("array<double>")
         self._weight = (F.col("uses") if count_copies else F.lit(1)).alias("weight")
         grouped = rows.groupBy(self._vector.alias("vector")).agg(F.count("*").alias("uses"))
-        usable = F.when(is_finite_vector(F.col("vector")), F.col("vector")).alias("vector")
+        usable = F.when(is_finite_vector(F.col("vector"), MAX_ENTRY), F.col("vector")).alias("vector")
         distinct = save(grouped.select(_digest(F.col("vector")).alias("key"), "uses", usable))
 
         origin = model.moments.origin if model else _origin(distinct)
@@ -136,10 +163,10 @@ class Whitening:
         return Moments(moments.weight, origin, moments.offsets, lower + np.tril(lower, -1).T)
 
 
-def is_finite_vector(vector: Column) -> Column:
-    """Whether an array has entries and all are finite numbers. Spark orders NaN above infinity."""
+def is_finite_vector(vector: Column, limit: float = np.inf) -> Column:
+    """Whether an array has entries and all are numbers below `limit` in size. Spark orders NaN above infinity."""
     no_nulls = F.size(F.array_compact(vector)) == F.size(vector)
-    return (no_nulls & (F.array_min(vector) > -np.inf) & (F.array_max(vector) < np.inf)).eqNullSafe(True)
+    return (no_nulls & (F.array_min(vector) > -limit) & (F.array_max(vector) < limit)).eqNullSafe(True)
 
 
 def _digest(vector: Column) -> Column:

@@ -7,7 +7,7 @@ import pytest
 
 from clausegrid.llm import whitening as whitening_module
 from clausegrid.llm.queries import whitened_components
-from clausegrid.llm.whitening import Whitening
+from clausegrid.llm.whitening import Whitening, WhiteningModel
 from tests.llm import support
 from tests.llm.support import frame, records
 
@@ -77,3 +77,24 @@ def test_equal_vectors_no_usable_vectors_and_empty_tables(spark, tmp_path):
     assert whitened(Whitening(frame(spark, [(1, None), (2, [])], VECTORS))) == [None] * 2
     frame(spark, [], VECTORS).write.parquet(str(tmp_path / "embeddings.parquet"))
     assert whitened_components(spark, str(tmp_path)).collect() == []
+
+
+def test_a_vector_whose_square_overflows_spoils_no_other(spark):
+    vectors = np.random.default_rng(1).normal(size=(20, 3))
+    *found, huge = whitened(Whitening(frame(spark, enumerate([*vectors.tolist(), [1e200, 0, -1e300]]), VECTORS)))
+    assert huge is None and np.array(found) == pytest.approx(brute_force(vectors, vectors)[0])
+
+
+def test_stored_fits_of_two_lots_add_up_to_the_fit_of_all(spark):
+    rng = np.random.default_rng(2)
+    lots = [rng.normal(size=(size, 4)) @ rng.normal(size=(4, 4)) + 1e6 + size for size in (30, 12, 0)]
+    lots[1][:5] = lots[0][0]
+    stored = [Whitening(frame(spark, enumerate(lot.tolist()), VECTORS)).model.to_json() for lot in lots]
+    first, second, empty = map(WhiteningModel.from_json, stored)
+    assert first.whiten(lots[1]) == pytest.approx(brute_force(lots[0], lots[1])[0], abs=1e-5)
+
+    vectors, model = np.concatenate(lots), WhiteningModel.of(empty.moments + first.moments + second.moments, None)
+    expected, explained = brute_force(vectors, vectors)
+    together = Whitening(frame(spark, enumerate(vectors.tolist()), VECTORS), model=model)
+    assert np.array(whitened(together)) == pytest.approx(expected, abs=1e-6)
+    assert model.explained == pytest.approx(explained)
