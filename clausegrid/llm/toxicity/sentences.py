@@ -1,10 +1,13 @@
 """Cutting texts into sentences of plain words, undoing the simplest disguises on the way.
 
 Case and everything but letters, marks and digits are dropped, so "I.d.i.o.t" is "idiot", and so is "i d i o t",
-since single characters in a row are joined. A sentence ends at a line break, after ".", "!" or "?", and at the
-latest after SENTENCE_WORDS words. Every character of a text is in some sentence.
+since single characters in a row are joined. Wide, bold and circled letters and unusual spaces are read as the plain
+ones (Unicode's NFKC), and accents that form no letter, such as a strike-through, are dropped. A sentence ends at a
+line break, after ".", "!" or "?", and at the latest after SENTENCE_WORDS words. Every character of a text is in some
+sentence.
 """
 
+import unicodedata
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +22,7 @@ SENTENCE_WORDS = 32
 WORD_CHARS = 24
 
 _ENDS_SENTENCE = byte_set(b".!?")
+_DECORATION = r"[^\pL\pM\pN]+|[\x{0300}-\x{036F}\x{FE00}-\x{FE0F}]+"
 
 
 class Sentences(NamedTuple):
@@ -40,9 +44,9 @@ class Sentences(NamedTuple):
 
 def split_sentences(texts: pa.Array) -> tuple[Sentences, np.ndarray]:
     """The sentences of some non-null texts, and their bounds by text."""
-    tokens = Words(texts)
+    tokens = Words(_normalised(texts))
     encoded = tokens.strings().dictionary_encode()
-    plain = pc.replace_substring_regex(pc.utf8_lower(encoded.dictionary.view(pa.large_string())), r"[^\pL\pM\pN]+", "")
+    plain = pc.replace_substring_regex(pc.utf8_lower(encoded.dictionary.view(pa.large_string())), _DECORATION, "")
     vocabulary, lengths, words = _strings(plain), pc.utf8_length(plain).to_numpy(), encoded.indices.to_numpy()
 
     # Every text ends in a line break, so no sentence reaches into the next.
@@ -62,6 +66,11 @@ def split_sentences(texts: pa.Array) -> tuple[Sentences, np.ndarray]:
     return Sentences(vocabulary, words, np.append(starts, len(words))), np.searchsorted(places[starts], tokens.bounds)
 
 
+def _normalised(texts: pa.Array) -> pa.Array:
+    """Python's normaliser returns a text that needs no change after one quick look."""
+    return pa.array([unicodedata.normalize("NFKC", text) for text in _strings(texts)], texts.type)
+
+
 def _spells_on(single: np.ndarray, lines: np.ndarray, sentences: np.ndarray) -> np.ndarray:
     """Which single characters follow another in their line. A full stop parts them if the run had none so far."""
     follows, after_stop = single & np.roll(single, 1) & ~batches.run_starts(lines), batches.run_starts(sentences)

@@ -1,6 +1,7 @@
 """A made-up text of over 8 MiB, longer than any chunk, with what each operator must find planted at its very end."""
 
 import hashlib
+import re
 from collections import Counter
 
 import numpy as np
@@ -10,9 +11,12 @@ import pytest
 import xxhash
 
 from clausegrid.llm import queries
+from clausegrid.llm.divergence.terms import term_counts
 from clausegrid.llm.quality.additive_model import AdditiveModel, Term
 from clausegrid.llm.quality.classifier import FEATURES, score_quality
 from clausegrid.llm.scoring.documents import score_documents
+from clausegrid.llm.toxicity.classifier import score_toxicity
+from clausegrid.llm.toxicity.model import ToxicityModel
 from tests.llm.support import ascii_lower, frame, prose, records, words
 
 PASSAGE = prose("planted", 60)
@@ -98,3 +102,15 @@ def test_the_language_models_score_all_words(spark, folder):
 def test_the_mix_takes_its_target_from_the_text(spark, folder):
     row = long_row(queries.mix_usage(spark, folder))
     assert row["size"] == LONG_WORDS < row["taken"] == pytest.approx(row["target"], abs=0.5)
+
+
+def test_the_source_audit_counts_all_terms(spark, folder):
+    texts = queries.read_table(spark, folder, "documents").select("lang", "source", "text")
+    counted = records(term_counts(texts, min_documents=1).where("source = 'books'"))
+    assert {row["term"]: row["count"] for row in counted} == Counter(re.findall("[a-z]+", ascii_lower(LONG)))
+
+
+def test_an_insult_is_found(spark, folder):
+    docs = queries.read_table(spark, folder, "documents").selectExpr("doc_id", "text || '. You i.d.i.o.t' AS text")
+    row = long_row(score_toxicity(docs, ToxicityModel(landmarks=["idiot"], weights=[2.0])))
+    assert (row["predicted"], row["worst_sentence"]) == (1, "you idiot")
