@@ -6,6 +6,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,10 +25,25 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread_by(rows: DataFrame, *key: str) -> DataFrame:
-    """Partition rows by a key for heavy work, in a way that adaptive execution will not merge for their size."""
+    """Partition rows by a key for heavy work, in a way that adaptive execution will not merge for their size.
+
+    A join on the key reuses the partitioning. But if rows come from a shuffle on that key, Spark skips this step and
+    may merge them after all.
+    """
     return rows.repartition(task_count(rows.sparkSession), *key)
 
 
+def deal_by(rows: DataFrame, *key: str) -> DataFrame:
+    """Like `spread_by`, but through a hash of the key, which Spark never skips. For heavy work that is no join."""
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*key))
+
+
+def is_within(rows: DataFrame, max_bytes: int) -> bool:
+    """Whether rows come from a few files of at most so many bytes in all. No job is run to find out."""
+    files = rows.inputFiles()
+    return len(files) <= _FEW_FILES and total_bytes(rows.sparkSession, files) <= max_bytes
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out rows that come from a few small files, before heavy work on each. Larger inputs stay as they are."""
     spark, files = rows.sparkSession, rows.inputFiles()
@@ -53,4 +69,4 @@ def map_groups(
         while chunk := list(islice(results, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    return spread_by(rows, group).sortWithinPartitions(group, *order).mapInArrow(apply, schema)
+    return deal_by(rows, group).sortWithinPartitions(group, *order).mapInArrow(apply, schema)

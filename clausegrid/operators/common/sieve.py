@@ -12,8 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clausegrid.functions.logic import holds
+from clausegrid.operators.common.parallelism import is_within
 from clausegrid.sources.scratch import materialize
 
+# Shuffling up to this many stored bytes takes less time than the steps that build a sieve.
+MAX_UNSIFTED_BYTES = 256 << 20
 # Up to this many keys are broadcast themselves.
 MAX_EXACT_KEYS = 200_000
 MAX_WORDS = 1 << 23
@@ -21,6 +24,10 @@ MAX_WORDS = 1 << 23
 _KEYS_PER_WORD, _BITS_PER_KEY = 4, 4
 
 
+def is_worth_sifting(rows: DataFrame) -> bool:
+    return not is_within(rows, MAX_UNSIFTED_BYTES)
+
+
 class KeySieve:
     """The values in one column of some saved rows, for sifting other rows that have a column of that name and type.
 
@@ -40,15 +47,25 @@ class KeySieve:
             return rows.join(F.broadcast(self._keys), self._key, "left_semi")
         return self._sifted(rows, True)
 
+    def only(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that have one of the keys. Only candidates are shuffled."""
+        candidates = self.candidates(rows)
+        return candidates if self._words is None else candidates.join(self._keys, self._key, "left_semi")
+
     def without(self, rows: DataFrame) -> DataFrame:
-        """Exactly the rows that have none of the keys. Only candidates are shuffled, for which rows are read twice."""
+        """Exactly the rows that have none of the keys.
+
+        Those that pass the filter by accident are found from the key column alone and fetched through a second sieve,
+        for which rows are read twice. So the rows to leave out are dropped at the scan, however many they are.
+        """
         if self._words is None:
             return rows.join(F.broadcast(self._keys), self._key, "left_anti")
-        return self.candidates(rows).join(self._keys, self._key, "left_anti").unionByName(self._sifted(rows, False))
+        strays = materialize(self.candidates(rows.select(self._key)).join(self._keys, self._key, "left_anti"))
+        return self._sifted(rows, False).unionByName(KeySieve(strays, self._key).only(rows))
 
     def _sifted(self, rows: DataFrame, passing: bool) -> DataFrame:
         probed = rows.withColumn("_word", self._word()).join(F.broadcast(self._words), "_word", "left")
-        passes = holds(F.col("_bits").bitwiseAND(self._mask()) == self._mask())
+        passes = F.isnotnull(self._key) & holds(F.col("_bits").bitwiseAND(self._mask()) == self._mask())
         return probed.where(passes if passing else ~passes).drop("_word", "_bits")
 
     def _word(self) -> Column:

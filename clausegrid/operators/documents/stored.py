@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clausegrid.functions.text import ColumnOrName
 from clausegrid.operators.common.parallelism import on_all_cores
 from clausegrid.operators.common.parsing import with_computed
-from clausegrid.operators.common.sieve import KeySieve
+from clausegrid.operators.common.sieve import KeySieve, is_worth_sifting
 from clausegrid.operators.documents.versions import VERSION_KEY
 from clausegrid.sources.scratch import materialize
 
@@ -58,7 +58,11 @@ class StoredFiles:
         """Add columns of its file to each row whose `version_id` exists, and belongs to its `document_id` if given."""
         key = [name for name in VERSION_KEY if name in wanted.columns]
         if self.contents is None:
-            return self.all_contents.select(*key, *columns).join(wanted, key)
+            holders = self.versions
+            if is_worth_sifting(holders):
+                wanted = materialize(wanted)
+                holders = KeySieve(wanted, "version_id").candidates(holders)
+            return StoredFiles(holders).all_contents.select(*key, *columns).join(wanted, key)
         # Once saved, the wanted rows have a known size, so Spark sends them to the files if they are few.
         located = materialize(wanted.join(self.versions.selectExpr(*key, "file_id AS _file"), key))
         files = self.contents.select(F.col("file_id").alias("_file"), *columns)

@@ -13,6 +13,7 @@ from clausegrid.operators.common.hot_groups import spread_join
 from clausegrid.operators.common.keyed import with_match
 from clausegrid.operators.common.parallelism import on_all_cores
 from clausegrid.operators.common.parsing import with_computed
+from clausegrid.operators.common.sieve import KeySieve, is_worth_sifting
 from clausegrid.operators.documents.stored import StoredFiles
 from clausegrid.operators.documents.versions import VERSION_KEY, current_pointers
 from clausegrid.sources.scratch import materialize_counting
@@ -140,7 +141,8 @@ def _kept_or_extracted(wanted: DataFrame, files: StoredFiles) -> DataFrame:
     marked = with_match(files.of(wanted, "digest"), files.texts.select("version_id", "digest"), "is_kept")
     marked, missing = materialize_counting(marked, ~F.col("is_kept"))
     found = marked.where("is_kept").select(*wanted.columns)
-    kept = files.texts.select("version_id", *TEXT_COLUMNS).join(found, "version_id")
+    texts = KeySieve(found, "version_id").candidates(files.texts) if is_worth_sifting(files.texts) else files.texts
+    kept = texts.select("version_id", *TEXT_COLUMNS).join(found, "version_id")
     if not missing:
         return kept
     return kept.unionByName(extracted_texts(marked.where("NOT is_kept").select(*wanted.columns), files))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from clausegrid.operators.catalog import creation, deletion, folders, moves, profiles, projects, workflows
 from clausegrid.operators.common.keyed import union_all
 from clausegrid.sources import dumps, schemas
+from clausegrid.sources.contents import content_addressed
 from clausegrid.sources.job import Job
 from clausegrid.sources.schemas import Table
 from clausegrid.sources.scratch import materialize, run_together
@@ -37,16 +38,27 @@ def load_catalog(spark: SparkSession, input_dir: str, output_dir: str | None = N
 
 
 def snapshot_tables(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, folder: str, as_dump: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    folder: str,
+    as_dump: bool = False,
+    inline_files: bool = False,
 ) -> DataFrame:
     """Write the tables as a job would see them now to a new `folder`, as plain Parquet or as database dumps.
 
-    A Parquet snapshot is a location without history, so the older ones can be retired. Reports the row counts.
+    A Parquet snapshot is a location without history, so the older ones can be retired. It keeps each distinct file
+    once, in file_contents. For other readers, `inline_files` puts it into the row of every version that has it, as a
+    dump does, which can shuffle all files. Reports the row counts.
     """
     job = Job(spark, "snapshot_tables", input_dir, output_dir)
     counts = []
     for table in filter(job.has, schemas.STORED_TABLES if as_dump else schemas.ALL_TABLES):
         rows = job.read(table)
+        if table is schemas.VERSIONS and not (as_dump or inline_files):
+            rows, contents = content_addressed(job.files)
+            contents.write.parquet(f"{folder}/{schemas.FILE_CONTENTS.name}.parquet")
         if as_dump:
             dumps.write_dump(rows, table, folder)
         else:

@@ -2,16 +2,17 @@
 
 A record names its file by `file_id`. The id of a new file is its digest, so equal files are stored once, a copy is
 only a record, and a row of contents never changes. Renaming or deleting versions thus touches no bytes. Files that
-were loaded inside their version's row stay there, under the id of that version.
+were loaded inside their version's row stay there, under the id of that version, until a snapshot is taken.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clausegrid.operators.common.keyed import union_all
-from clausegrid.operators.common.sieve import KeySieve
-from clausegrid.operators.documents.stored import FILE_COLUMNS, file_digest, with_file_facts
+from clausegrid.operators.common.sieve import KeySieve, is_worth_sifting
+from clausegrid.operators.documents.stored import FILE_COLUMNS, StoredFiles, file_digest, with_file_facts
 from clausegrid.sources.schemas import FILE_CONTENTS, VERSION_RECORDS, VERSIONS, Table
 from clausegrid.sources.scratch import materialize
 from clausegrid.sources.tables import Tables
@@ -24,6 +25,7 @@ class Changes:
     """What one commit does to each table."""
 
     insert: dict[Table, DataFrame]
+    append: dict[Table, DataFrame]
     upsert: dict[Table, DataFrame]
     remove: dict[Table, DataFrame]
     replace: dict[Table, DataFrame]
@@ -41,22 +43,44 @@ def set_files_apart(changes: Changes, stored: Tables, is_first_copy: bool) -> No
             continue
         if "content" in rows.columns or "file_id" not in rows.columns:
             rows = with_file_facts(VERSIONS.conform(rows), file_digest())
-            new_files.append(rows.select(*_CONTENT_COLUMNS))
+            new_files.append(rows.select("version_id", *_CONTENT_COLUMNS))
             released += [rows] if by_table is changes.upsert else []
         by_table[VERSION_RECORDS] = rows
         new_records.append(rows)
     if VERSIONS in changes.remove:
         released.append(changes.remove.setdefault(VERSION_RECORDS, changes.remove.pop(VERSIONS)))
 
-    added = [union_all(new_files).dropDuplicates(["file_id"])] if new_files else []
+    added = [union_all(new_files)] if new_files else []
     if VERSION_RECORDS in changes.replace and added:
-        changes.replace[FILE_CONTENTS] = added[0]
+        changes.replace[FILE_CONTENTS] = _unstored(added[0], added[0].limit(0))
     elif is_first_copy and (new_records or released):
         copied = _still_named(stored, released, new_records)
-        absent = (rows.join(copied.select("file_id"), "file_id", "left_anti") for rows in added)
-        changes.replace[FILE_CONTENTS] = union_all([copied, *absent])
+        changes.replace[FILE_CONTENTS] = union_all([copied, *(_unstored(rows, copied) for rows in added)])
     elif added:
-        changes.insert[FILE_CONTENTS] = added[0]
+        changes.append[FILE_CONTENTS] = _unstored(added[0], stored.read_or_empty(FILE_CONTENTS))
+
+
+def content_addressed(files: StoredFiles) -> tuple[DataFrame, DataFrame]:
+    """The version records and the contents for a new location: each file that a version has, once, under its digest.
+
+    Which files to leave out is settled on ids and digests, so the others go straight from the scan to the write.
+    """
+    described, contents = materialize(files.described), files.all_contents
+    chosen = described.groupBy("digest").agg(F.min("file_id").alias("file_id"))
+    spare = materialize(contents.select("file_id").join(chosen, "file_id", "left_anti"))
+    kept, by_digest = KeySieve(spare, "file_id").without(contents), {"file_id": F.col("digest")}
+    return VERSION_RECORDS.conform(described.withColumns(by_digest)), FILE_CONTENTS.conform(kept.withColumns(by_digest))
+
+
+def _unstored(files: DataFrame, contents: DataFrame) -> DataFrame:
+    """Of the files of some versions, one for each `file_id` that the contents lack."""
+    stored_ids = contents.select("file_id")
+    if not is_worth_sifting(files):
+        return files.drop("version_id").dropDuplicates(["file_id"]).join(stored_ids, "file_id", "left_anti")
+    named = materialize(files.select("version_id", "file_id"))
+    firsts = named.groupBy("file_id").agg(F.min("version_id").alias("version_id"))
+    spare = materialize(named.join(firsts.join(stored_ids, "file_id", "left_anti"), "version_id", "left_anti"))
+    return KeySieve(spare, "version_id").without(files).drop("version_id")
 
 
 def _still_named(stored: Tables, released: list[DataFrame], new_records: list[DataFrame]) -> DataFrame:

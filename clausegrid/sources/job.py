@@ -90,7 +90,7 @@ class Job(Tables):
         file store. That happens only after the commit, and if it is interrupted the next job finishes it.
         """
         folder = self._next_folder()
-        changes = Changes(*(dict(by_table or {}) for by_table in (insert, upsert, remove, replace)))
+        changes = Changes(*(dict(by_table or {}) for by_table in (insert, append, upsert, remove, replace)))
         set_files_apart(changes, self, is_first_copy=self.has(VERSIONS) and not self.holds(VERSIONS))
         if handled is not None:
             changes.insert[REQUEST_OUTCOMES] = handled.select("request_id", F.lit(self.name).alias("job"), "outcome")
@@ -100,7 +100,7 @@ class Job(Tables):
             changed[table] = union_all([changed[table], gone]) if table in changed else gone
         ways = ((self._inserted, changes.insert), (self._changed, changed), (self._replaced, changes.replace))
         writes = [partial(self._write, folder, way, *change) for way, by_table in ways for change in by_table.items()]
-        writes += [partial(self._write, folder, self._appended, *change) for change in (append or {}).items()]
+        writes += [partial(self._write, folder, self._appended, *change) for change in changes.append.items()]
         if files is not None:
             owed = files.select("version_id")
             writes.append(partial(owed.write.parquet, f"{self.output.path}/{folder}/{_FILES_OWED}"))

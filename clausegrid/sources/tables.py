@@ -10,8 +10,8 @@ A location is a folder of Parquet tables plus whatever jobs have committed to it
     commits/<number>-<job>/_COMMITTED               written after the tables; a folder without it is ignored
     files/<storage key>                             stored files, written once their versions are committed
 
-Tables are never overwritten, so a job that stops halfway leaves every table as it was. Jobs write versions without
-their files, which go to the table file_contents (see `contents`).
+Tables are never overwritten, so a job that stops halfway leaves every table as it was. Jobs and snapshots write
+versions without their files, which go to the table file_contents (see `contents`).
 """
 
 from functools import cached_property
@@ -108,7 +108,7 @@ class Tables:
         kept_texts = self.read(schemas.DOCUMENT_TEXTS) if self.has(schemas.DOCUMENT_TEXTS) else None
         home, contents = self._home(schemas.VERSIONS), []
         whole, *later = home.layers(schemas.VERSIONS)
-        if whole == home.loaded_path(schemas.VERSIONS):
+        if whole == home.loaded_path(schemas.VERSIONS) and not home.find(schemas.FILE_CONTENTS.name + WHOLE):
             loaded = StoredFiles(self._scan(schemas.VERSIONS, [whole]), texts=kept_texts)
             if not later:
                 return loaded
