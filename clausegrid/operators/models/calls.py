@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clausegrid.operators.common.keyed import splittable
-from clausegrid.operators.common.parallelism import spread_by
+from clausegrid.operators.common.parallelism import deal_by
+from clausegrid.operators.common.sieve import KeySieve
 from clausegrid.sources.files import open_folder
 from clausegrid.sources.filesystem import Folder
 from clausegrid.sources.scratch import materialize
@@ -30,6 +31,7 @@ DEFAULT_CALLS_PER_TASK = 4
 SAVE_INTERVAL_SECONDS = 10
 
 _REPLY_SCHEMA = "prompt_sha256 string, reply string"
+_TABLE, _GATHERED = ".parquet", ".gathered"
 
 
 @dataclass(frozen=True)
@@ -66,12 +68,14 @@ class ModelCalls:
         """Make the outstanding calls now and return the rows with `reply`, null if it failed, for `prompt`."""
         spark = prompts.sparkSession
         keyed = materialize(prompts.withColumn("prompt_sha256", F.sha2("prompt", 256)))
+        saved = _SavedReplies(spark, self._folder, KeySieve(keyed, "prompt_sha256"))
         distinct = keyed.select("prompt_sha256", "prompt").dropDuplicates(["prompt_sha256"])
-        outstanding = spread_by(distinct.join(self._saved(spark), "prompt_sha256", "left_anti"), "prompt_sha256")
+        outstanding = deal_by(distinct.join(saved.read(), "prompt_sha256", "left_anti"), "prompt_sha256")
         threads = int(spark.conf.get(CALLS_PER_TASK_SETTING, str(DEFAULT_CALLS_PER_TASK)))
-        call = partial(_call_all, self.model, threads, f"{Folder(spark, self._folder).uri}/{uuid.uuid4().hex}")
+        call = partial(_call_all, self.model, threads, f"{saved.uri}/{uuid.uuid4().hex}")
         outstanding.mapInArrow(call, "prompt_sha256 string").write.format("noop").mode("append").save()
-        return keyed.drop("prompt").join(self._saved(spark), "prompt_sha256", "left").drop("prompt_sha256")
+        saved.gather()
+        return keyed.drop("prompt").join(saved.read(), "prompt_sha256", "left").drop("prompt_sha256")
 
     @cached_property
     def _folder(self) -> str:
@@ -81,13 +85,44 @@ class ModelCalls:
         digest = hashlib.sha256(self.model.model_id.encode())
         return f"{self.lasting_dir or self.run_dir}/model-{readable:.100}-{digest.hexdigest():.16}"
 
-    def _saved(self, spark: SparkSession) -> DataFrame:
-        if not Folder(spark, self._folder).find("*"):
-            return spark.createDataFrame([], _REPLY_SCHEMA).limit(0)
-        saved = spark.read.schema(_REPLY_SCHEMA).option("recursiveFileLookup", True).parquet(self._folder)
+
+class _SavedReplies(Folder):
+    """One model's replies to the `wanted` prompts.
+
+    While a batch of calls runs, each task adds a small file to the batch's folder every few seconds. Afterwards those
+    are gathered into a table and the folder is marked, so that nobody lists or opens them again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, wanted: KeySieve):
+        super().__init__(spark, path)
+        self._spark, self._wanted = spark, wanted
+
+    def read(self) -> DataFrame:
+        """One reply per prompt. Replies to other prompts are dropped at the scan."""
+        entries = self.find("*")
+        names = [name for name in entries if name.endswith(_TABLE)] + _ungathered(entries)
+        if not names:
+            return self._spark.createDataFrame([], _REPLY_SCHEMA).limit(0)
+        saved = self._wanted.candidates(self._scan(names))
         # Two attempts of one task can both have saved a reply; every reader must pick the same.
         return splittable(saved.groupBy("prompt_sha256").agg(F.min("reply").alias("reply")))
 
+    def gather(self) -> None:
+        """Gather all batches, interrupted ones too. A stop before the marks only leaves some replies saved twice."""
+        if batches := _ungathered(self.find("*")):
+            self._scan(batches).hint("rebalance").write.parquet(f"{self.path}/{uuid.uuid4().hex}{_TABLE}")
+            for name in batches:
+                self.create_marker(name + _GATHERED)
+
+    def _scan(self, names: list[str]) -> DataFrame:
+        reader = self._spark.read.schema(_REPLY_SCHEMA).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.path}/{name}" for name in names))
+
+
+def _ungathered(entries: list[str]) -> list[str]:
+    marked = {name.removesuffix(_GATHERED) for name in entries if name.endswith(_GATHERED)}
+    return [name for name in entries if "." not in name and name not in marked]
+
 
 class _TaskReplies:
     """The reply files of the current task. `answered` has the prompts that its earlier attempts saved."""
