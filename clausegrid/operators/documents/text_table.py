@@ -6,11 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clausegrid.functions.logic import first_that_applies
+from clausegrid.operators.common.hot_groups import has_hot_group
 from clausegrid.operators.common.keyed import named_by, splittable, union_all
 from clausegrid.operators.documents.stored import StoredFiles, file_digest
-from clausegrid.operators.documents.texts import TEXT_COLUMNS, extracted_texts, text_columns
+from clausegrid.operators.documents.texts import TEXT_COLUMNS, extracted_texts, own_texts, text_columns
 from clausegrid.operators.documents.versions import VERSION_KEY
 from clausegrid.sources.schemas import VERSIONS
+from clausegrid.sources.scratch import materialize
+
+
+def has_one_row_per_version(files: StoredFiles) -> bool:
+    """Whether every version is a single row that also holds its file."""
+    return files.contents is None and not has_hot_group(files.versions, ["version_id"], at_most=1)
+
+
+def all_texts(files: StoredFiles) -> DataFrame:
+    """The text rows of versions that hold their files. One scan hashes and opens each file, and there is no join."""
+    return own_texts(files.all_contents.dropna(subset=VERSION_KEY), *VERSION_KEY, "digest")
 
 
 def outdated_versions(files: StoredFiles, kept: DataFrame) -> DataFrame:
@@ -33,8 +45,9 @@ def missing_texts(outdated: DataFrame, files: StoredFiles, kept: DataFrame) -> D
     """The text rows of new and rewritten versions. A copy of a file whose text is kept takes that text."""
     wanted = outdated.where("state <> 'vanished'").drop("state")
     known = named_by(kept, wanted, "digest").select("digest", *TEXT_COLUMNS).dropDuplicates(["digest"])
-    unknown = wanted.join(splittable(known.select("digest")), "digest", "left_anti")
-    return extracted_texts(unknown, files).unionByName(wanted.join(splittable(known), "digest"))
+    looked_up = materialize(wanted.join(splittable(known).withColumn("is_known", F.lit(True)), "digest", "left"))
+    unknown = looked_up.where(F.isnull("is_known")).select(*wanted.columns)
+    return extracted_texts(unknown, files).unionByName(looked_up.where("is_known").drop("is_known"))
 
 
 def texts_of_rewritten(versions: DataFrame) -> DataFrame:
