Join consecutive reply chunks before the stateful step

Symptom: stream_result_lines spent far more CPU than rejoining lines needs, two thirds of it in Python.
Evidence: The stateful stage took 45 of 50 task seconds on 0.03 GB, as 2,432,415 events, mostly chunks of a few characters, went through pandas one row at a time.
Fix: The reading task joins consecutive chunks of a reply into one row, which is taken apart again only where a repeat overlaps it or text follows the end; with max_delay, events keep their own rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 742 -> 505 s, shuffle 0.66 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 42 -> 34 MB; at 6 GB of input CPU 2324 -> 1250 s, shuffle 3.95 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.36 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 168 -> 36 MB; with hot keys, at 1 GB of input CPU 773 -> 475 s, shuffle 0.66 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.24 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 42 -> 34 MB.

@@ -82,17 +82,19 @@ class VisibleText:
 
     def feed(self, events: list[Event]) -> Iterable[tuple]:
         shown = []
-        for event in events:
-            if event.event_type == "content_delta" and not self.is_hiding:
-                shown.append(self._take(event.text))
-            elif event.event_type == "tool_call_start":
-                shown.append(self._flush())
-                self.is_hiding = False
-            elif event.event_type == "end":
-                self.is_complete = True
-            if self.is_complete:
-                shown.append(self._flush())
-        return [(events[-1].seq, "".join(shown), self.hidden_segments, self.is_complete)]
+        for run in events:
+            # After the end no text is held back from one chunk to the next, whether or not they come together.
+            for event in run.apart() if self.is_complete else [run]:
+                if event.event_type == "content_delta" and not self.is_hiding:
+                    shown.append(self._take(event.text))
+                elif event.event_type == "tool_call_start":
+                    shown.append(self._flush())
+                    self.is_hiding = False
+                elif event.event_type == "end":
+                    self.is_complete = True
+                if self.is_complete:
+                    shown.append(self._flush())
+        return [(events[-1].last_seq, "".join(shown), self.hidden_segments, self.is_complete)]
 
     def _take(self, chunk: str) -> str:
         text, tag, _ = (self._flush() + chunk).partition(BLOCK_START)
@@ -134,7 +136,7 @@ class TurnBlocks:
         if not self.open_text or self.open_text["kind"] != kind:
             self.open_text = self._open(kind, chunks[0].seq, text="")
         self.open_text["text"] += "".join([chunk.text for chunk in chunks])
-        self.open_text["last_seq"] = chunks[-1].seq
+        self.open_text["last_seq"] = chunks[-1].last_seq
         return self.open_text
 
     def _use_tool(self, event: Event) -> dict | None:

@@ -6,17 +6,21 @@ the entries of just those streams that it brings something new for.
 
 import json
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
+from itertools import accumulate, count, pairwise, repeat, starmap
+from math import isnan
+from operator import attrgetter
 from typing import ClassVar, NamedTuple, Protocol
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessorHandle, TimerValues
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
+from clausegrid.streaming.condensing import in_runs
 from clausegrid.streaming.state import ForgetfulProcessor, with_max_delay
 
 # Streams whose ids differ only in these low bits make a bucket.
@@ -24,11 +28,24 @@ _BUCKET_BITS = 7
 
 
 class Event(NamedTuple):
+    """One event, or a run of consecutive text chunks from `seq` on. Only a run has the `lengths` of its chunks."""
+
     seq: int
     event_type: str
     text: str
     filename: str | None
     query: str | None
+    lengths: Sequence[int] | None = None
+
+    @property
+    def last_seq(self) -> int:
+        return self.seq + len(self.lengths) - 1 if self.lengths else self.seq
+
+    def apart(self) -> Iterator["Event"]:
+        """The single events that this stands for."""
+        spans = pairwise(accumulate(self.lengths or [len(self.text)], initial=0))
+        for seq, (start, end) in zip(count(self.seq), spans):
+            yield self._replace(seq=seq, text=self.text[start:end], lengths=None)
 
 
 class Fold(Protocol):
@@ -51,15 +68,29 @@ class _Progress:
 
     def release(self, arrived: Iterable[tuple]) -> list[Event]:
         """The events that are now next in line. Repeats are dropped, and those behind a gap keep waiting."""
-        pending = {event[0]: event for event in (*self.waiting, *arrived) if event[0] >= self.next_seq}
-        released = []
-        while self.next_seq in pending:
-            released.append(Event._make(pending.pop(self.next_seq)))
-            self.next_seq += 1
-        self.waiting = list(pending.values())
+        pending = [event for event in starmap(Event, (*self.waiting, *arrived)) if event.last_seq >= self.next_seq]
+        released, self.waiting = [], []
+        for event in _once_in_order(pending, self.next_seq):
+            if event.seq == self.next_seq:
+                released.append(event)
+                self.next_seq = event.last_seq + 1
+            else:
+                self.waiting.append(event)
         return released
 
 
+def _once_in_order(events: Iterable[Event], unseen_seq: int) -> Iterator[Event]:
+    """The events from a number on, without repeats. A run that is only partly new is taken apart."""
+    for event in sorted(events, key=attrgetter("seq")):
+        if (last_seq := event.last_seq) < unseen_seq:
+            continue
+        if event.seq >= unseen_seq:
+            yield event
+        else:
+            yield from (chunk for chunk in event.apart() if chunk.seq >= unseen_seq)
+        unseen_seq = last_seq + 1
+
+
 class _Bucket:
     """What one batch does to a few neighbouring streams.
 
@@ -74,9 +105,13 @@ class _Bucket:
         self._heads, self._arrived, self.changed, self.latest_ms = {}, defaultdict(set), {}, 0
 
     def receive(self, batch: pd.DataFrame) -> None:
-        self.latest_ms = max(self.latest_ms, int(batch["ts_ms"].max()))
-        events = zip(*(batch[name].tolist() for name in Event._fields))
-        for stream_id, head, event in zip(batch["stream_id"].tolist(), batch["head"].tolist(), events):
+        if "ts_ms" in batch:
+            self.latest_ms = max(self.latest_ms, int(batch["ts_ms"].max()))
+        fields = {name: batch[name].tolist() if name in batch else repeat(None) for name in Event._fields}
+        fields["lengths"] = (None if lengths is None else tuple(lengths.tolist()) for lengths in fields["lengths"])
+        # One missing id makes floats of all. It stays NaN, which equals nothing, so such a row is a stream of its own.
+        stream_ids = [number if isnan(number) else int(number) for number in batch["stream_id"].tolist()]
+        for stream_id, head, event in zip(stream_ids, batch["head"].tolist(), zip(*fields.values())):
             if head is not None:
                 self._heads[stream_id] = json.loads(head)
                 if self._heads[stream_id][0] != self._channel:
@@ -145,7 +180,11 @@ def folded_streams(
     small state behind. With it, later rows are ignored and idle streams are forgotten, which bounds the state.
     """
     sequencer = _Sequencer(channel, fold_type, max_delay)
-    buckets = _slimmed(with_max_delay(events, max_delay), is_timed=bool(max_delay)).groupBy("bucket")
+    rows = _slimmed(with_max_delay(events, max_delay), is_timed=bool(max_delay))
+    # Lateness is judged row by row, so under a bound on it every event keeps its own row.
+    if not max_delay:
+        rows = rows.mapInArrow(in_runs, StructType([*rows.schema, StructField("lengths", ArrayType(IntegerType()))]))
+    buckets = rows.withColumn("bucket", F.zeroifnull(F.shiftright("stream_id", _BUCKET_BITS))).groupBy("bucket")
     if not events.isStreaming:
         return buckets.applyInPandas(lambda batch: sequencer.folded(_Bucket(channel, None), [batch]), sequencer.output)
     return buckets.transformWithStateInPandas(sequencer, sequencer.output, output_mode, sequencer.time_mode)
@@ -153,9 +192,8 @@ def folded_streams(
 
 def _slimmed(events: DataFrame, is_timed: bool) -> DataFrame:
     """Only what folds need. Grid feeds, the one kind of stream that is not a bounded reply, are left out."""
-    times = ("ts", F.unix_millis("ts").alias("ts_ms")) if is_timed else (F.lit(0).alias("ts_ms"),)
+    times = ("ts", F.unix_millis("ts").alias("ts_ms")) if is_timed else ()
     return events.where("channel <> 'grid' OR event_type <> 'line'").select(
-        F.shiftright("stream_id", _BUCKET_BITS).alias("bucket"),
         "stream_id",
         "seq",
         "event_type",
