Keep replies on other channels out of the stream shuffle

Symptom: stream_visible_text shuffled extraction, cell and title replies along with the chats, only to throw them away afterwards.
Evidence: On 0.03 GB, 25 of the 27 MB shuffled went into the stateful step, which was the first to look at a stream's channel.
Fix: Once the reading task has seen that a stream's row 0 is on another channel, it passes on just that row, blanked, and drops the rest; row 0 alone still decides the channel.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 664 -> 498 s, shuffle 0.68 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.21 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 42 -> 34 MB; at 6 GB of input CPU 2115 -> 1089 s, shuffle 4.08 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.27 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 168 -> 36 MB; with hot keys, at 1 GB of input CPU 562 -> 405 s, shuffle 0.68 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 42 -> 34 MB.

@@ -8,18 +8,18 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# The `head` of every stream that is not on the channel being followed.
+OTHER_HEAD = "[null]"
 _CHUNK_TYPES = ("content_delta", "reasoning_delta")
 
 
 def in_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop a batch's repeats, and make one row of each run of consecutive text chunks of one stream and type.
+    """Drop repeats and other channels, and make one row of each run of consecutive text chunks of one stream and type.
 
     A run is its first row with the text of all. The added column `lengths`, null for a lone event, has the length of
     each chunk, by which a run can be taken apart where another batch repeats some of it.
     """
-    for batch in batches:
-        events = batch.sort_by([("stream_id", "ascending"), ("seq", "ascending")])
-        events = events.filter(pc.invert(_follows(events, by=0)))
+    for events in _without_other_channels(map(_sorted_once, batches)):
         is_alike = _rises(pc.index_in(events["event_type"], pa.array(_CHUNK_TYPES)), by=0)
         continues = pc.and_(pc.and_(_follows(events, by=1), is_alike), events["head"].is_null())
         starts = pc.indices_nonzero(pc.invert(continues))
@@ -32,6 +32,27 @@ def in_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield runs.append_column("lengths", lengths)
 
 
+def _sorted_once(batch: pa.RecordBatch) -> pa.RecordBatch:
+    events = batch.sort_by([("stream_id", "ascending"), ("seq", "ascending")])
+    return events.filter(pc.invert(_follows(events, by=0)))
+
+
+def _without_other_channels(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of a stream on another channel keep just row 0, by which the stateful step ignores whatever else comes of it.
+
+    Only row 0 decides a stream's channel, so no row is judged by its own. A stream is remembered for as long as each
+    batch has a row of it, which makes at most a batch's worth of ids.
+    """
+    others = []
+    for events in batches:
+        ids, is_other_head = events["stream_id"], pc.equal(events["head"], OTHER_HEAD).fill_null(False)
+        others += ids.filter(is_other_head).to_pylist()
+        is_other = pc.is_in(ids, pa.array(others, ids.type), skip_nulls=True)
+        others = ids.filter(is_other).unique().to_pylist()
+        if kept := events.filter(pc.or_(is_other_head, pc.invert(is_other))):
+            yield kept
+
+
 def _follows(events: pa.RecordBatch, by: int) -> pa.BooleanArray:
     """Whether each row is of the same stream as the one before it, and its number so much higher."""
     return pc.and_(_rises(events["stream_id"], by=0), _rises(events["seq"], by))

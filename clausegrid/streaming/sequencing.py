@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessorHandle, TimerValues
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from clausegrid.streaming.condensing import in_runs
+from clausegrid.streaming.condensing import OTHER_HEAD, in_runs
 from clausegrid.streaming.state import ForgetfulProcessor, with_max_delay
 
 # Streams whose ids differ only in these low bits make a bucket.
@@ -180,7 +180,7 @@ def folded_streams(
     small state behind. With it, later rows are ignored and idle streams are forgotten, which bounds the state.
     """
     sequencer = _Sequencer(channel, fold_type, max_delay)
-    rows = _slimmed(with_max_delay(events, max_delay), is_timed=bool(max_delay))
+    rows = _slimmed(with_max_delay(events, max_delay), channel, is_timed=bool(max_delay))
     # Lateness is judged row by row, so under a bound on it every event keeps its own row.
     if not max_delay:
         rows = rows.mapInArrow(in_runs, StructType([*rows.schema, StructField("lengths", ArrayType(IntegerType()))]))
@@ -190,16 +190,22 @@ def folded_streams(
     return buckets.transformWithStateInPandas(sequencer, sequencer.output, output_mode, sequencer.time_mode)
 
 
-def _slimmed(events: DataFrame, is_timed: bool) -> DataFrame:
-    """Only what folds need. Grid feeds, the one kind of stream that is not a bounded reply, are left out."""
+def _slimmed(events: DataFrame, channel: str, is_timed: bool) -> DataFrame:
+    """Only what folds need. Grid feeds, the one kind of stream that is not a bounded reply, are left out.
+
+    Row 0 of a stream on another channel says just that, without its target, document or text.
+    """
+    is_head = F.col("seq") == 0
+    is_other_head = is_head & ~F.col("channel").eqNullSafe(channel)
+    head = F.to_json(F.array("channel", "target_id", "document_id"))
     times = ("ts", F.unix_millis("ts").alias("ts_ms")) if is_timed else ()
     return events.where("channel <> 'grid' OR event_type <> 'line'").select(
         "stream_id",
         "seq",
         "event_type",
-        F.expr("coalesce(text, '') AS text"),
+        F.when(is_other_head | F.isnull("text"), "").otherwise(F.col("text")).alias("text"),
         "filename",
         "query",
-        F.expr("IF(seq = 0, to_json(array(channel, target_id, document_id)), NULL) AS head"),
+        F.when(is_other_head, OTHER_HEAD).when(is_head, head).alias("head"),
         *times,
     )

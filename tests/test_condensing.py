@@ -4,14 +4,17 @@ The replies in these tests are made up.
 """
 
 import random
+from functools import partial
 from itertools import count, takewhile
 
 import pytest
+from pyspark.sql import GroupedData
 
 from clausegrid.plans.feeds import jobs
 from clausegrid.sources.schemas import STREAM_EVENTS, VISIBLE_TEXT
 from clausegrid.sources.tables import Tables
 from clausegrid.streaming import replies
+from clausegrid.streaming.condensing import OTHER_HEAD
 from clausegrid.streaming.sequencing import Event, folded_streams
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -25,6 +28,37 @@ def folded(spark, data, channel, fold_type, batch_rows=10_000):
     return folded_streams(Tables(session, data.write()).stream_events, channel, fold_type, "append")
 
 
+@pytest.fixture
+def shuffled(spark, data, monkeypatch):
+    """Like `folded`, but gives the rows that would be shuffled for the fold."""
+    monkeypatch.setattr(GroupedData, "applyInPandas", lambda grouped, *_: grouped._df)
+    return partial(folded, spark, data)
+
+
+@pytest.mark.parametrize("batch_rows", [7, 10_000])
+def test_of_a_stream_on_another_channel_only_a_blank_first_row_is_shuffled(data, shuffled, batch_rows):
+    for channel in ("extract", "title", None):
+        data.stream(channel, "r", *["some text"] * 30, END, document_id="d")
+    data.rows[STREAM_EVENTS].sort(key=lambda row: row["seq"])
+    rows = shuffled("chat", replies.VisibleText, batch_rows)
+    assert rows_of(rows, "seq", "text", "head") == [(0, "", OTHER_HEAD)] * 3
+
+
+def test_row_0_alone_decides_the_channel_whenever_it_arrives(spark, data, output):
+    streams = [data.stream(channel, "c", "a", "b", "c", END) for channel in ("chat", "extract", None) * 2]
+    for rows in streams:
+        for row, channel in zip(rows[1:], ("extract", None, "chat")):
+            row["channel"] = channel
+    nameless = [data.stream(channel, "n", "Just this, and no more")[0] for channel in ("title", "chat")]
+    first = [row for rows in streams[:3] for row in rows[:2]] + [row for rows in streams[3:] for row in rows[1:]]
+    later = [row for rows in streams for row in rows if row not in first]
+    for arrived in (first + [row | {"stream_id": None} for row in nameless], later * 2):
+        data.rows[STREAM_EVENTS] = arrived
+        texts = jobs.stream_visible_text(spark, data.write(), output)
+    expected = [(1, "abc", True), (4, "abc", True), (None, "Just this, a", False)]
+    assert rows_of(texts, "stream_id", "visible_text", "is_complete") == expected
+
+
 def test_consecutive_chunks_reach_a_fold_as_one_event(spark, data):
     class Echo(replies.WholeLines):
         def feed(self, events):
