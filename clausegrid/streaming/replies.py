Shuffle only the parts of a reply that a job reads

Symptom: stream_visible_text shuffled reasoning text, file names, queries and a row for every tool event, none of which shows in its prose.
Evidence: On 0.03 GB, 183,917 rows and 12 of the 14 MB shuffled went into the stateful step, for 13,983 chat replies.
Fix: The prose and result-line jobs name the events they react to; unused columns are dropped before the shuffle, and any other event becomes an empty chunk that keeps its number and joins its neighbours.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 664 -> 498 s, shuffle 0.68 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.21 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 42 -> 34 MB; at 6 GB of input CPU 2115 -> 1089 s, shuffle 4.08 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.27 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 168 -> 36 MB; with hot keys, at 1 GB of input CPU 562 -> 405 s, shuffle 0.68 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 42 -> 34 MB.

@@ -49,6 +49,7 @@ class WholeLines:
     """
 
     OUTPUT: ClassVar[str] = "line_no int, line string"
+    SIGNALS: ClassVar[tuple[str, ...]] = ("end", "error")
 
     lines_done: int = 0
     tail: str = ""
@@ -62,7 +63,7 @@ class WholeLines:
                 if others:
                     lines += "".join(pieces), *others[:-1]
                     pieces = others[-1:]
-            elif event.event_type in ("end", "error") and any(pieces):
+            elif event.event_type in self.SIGNALS and any(pieces):
                 lines.append("".join(pieces))
                 pieces = []
         first_no, self.lines_done, self.tail = self.lines_done, self.lines_done + len(lines), "".join(pieces)
@@ -74,6 +75,7 @@ class VisibleText:
     """Passes prose on up to each segment's citation tag, holding back what could be the start of one."""
 
     OUTPUT: ClassVar[str] = "last_seq int, text string, hidden_segments int, is_complete boolean"
+    SIGNALS: ClassVar[tuple[str, ...]] = ("tool_call_start", "end")
 
     held: str = ""
     is_hiding: bool = False
@@ -117,6 +119,7 @@ class TurnBlocks:
     OUTPUT: ClassVar[str] = (
         "block_no int, kind string, text string, filename string, query string, first_seq int, last_seq int"
     )
+    SIGNALS: ClassVar[None] = None
 
     blocks_opened: int = 0
     open_text: dict | None = None

@@ -49,9 +49,14 @@ class Event(NamedTuple):
 
 
 class Fold(Protocol):
-    """A dataclass whose fields, all JSON values, are what must be remembered of a stream between batches."""
+    """A dataclass whose fields, all JSON values, are what must be remembered of a stream between batches.
+
+    A fold that reads only the reply's text names in SIGNALS the other types of event that it reacts to. One that reads
+    every event in full has None there.
+    """
 
     OUTPUT: ClassVar[str]
+    SIGNALS: ClassVar[tuple[str, ...] | None]
 
     def feed(self, events: list[Event]) -> Iterable[tuple]:
         """Take the stream's next events and return rows with the columns in OUTPUT."""
@@ -181,6 +186,8 @@ def folded_streams(
     """
     sequencer = _Sequencer(channel, fold_type, max_delay)
     rows = _slimmed(with_max_delay(events, max_delay), channel, is_timed=bool(max_delay))
+    if fold_type.SIGNALS is not None:
+        rows = _reply_and_signals(rows, fold_type.SIGNALS)
     # Lateness is judged row by row, so under a bound on it every event keeps its own row.
     if not max_delay:
         rows = rows.mapInArrow(in_runs, StructType([*rows.schema, StructField("lengths", ArrayType(IntegerType()))]))
@@ -209,3 +216,17 @@ def _slimmed(events: DataFrame, channel: str, is_timed: bool) -> DataFrame:
         F.when(is_other_head, OTHER_HEAD).when(is_head, head).alias("head"),
         *times,
     )
+
+
+def _reply_and_signals(rows: DataFrame, signals: Sequence[str]) -> DataFrame:
+    """Only the reply's text and the bare signals.
+
+    Any other event must still fill its place in the sequence. It does so as an empty chunk, which can join a run.
+    """
+    event_type = F.col("event_type")
+    return rows.drop("filename", "query").withColumns(
+        {
+            "event_type": F.when(event_type.isin(*signals), event_type).otherwise("content_delta"),
+            "text": F.when(event_type == "content_delta", F.col("text")).otherwise(""),
+        }
+    )

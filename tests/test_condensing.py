@@ -4,6 +4,7 @@ The replies in these tests are made up.
 """
 
 import random
+from datetime import timedelta
 from functools import partial
 from itertools import count, takewhile
 
@@ -59,6 +60,36 @@ def test_row_0_alone_decides_the_channel_whenever_it_arrives(spark, data, output
     assert rows_of(texts, "stream_id", "visible_text", "is_complete") == expected
 
 
+def reply_among_other_events(data):
+    """A chat stream whose citation tag is split by events that are no prose."""
+    details = {"text": "no prose", "filename": "a.pdf", "query": "rent"}
+    others = [{"event_type": kind, **details} for kind in ("reasoning_delta", "doc_find_start", "error", None)]
+    call = {"event_type": "tool_call_start", **details}
+    return data.stream("chat", "c", others[0], "One <CITA", *others, NO_TEXT, "TIONS>", call, "two", END)
+
+
+def test_events_that_a_fold_ignores_are_shuffled_as_no_row_or_text_of_their_own(data, shuffled):
+    reply_among_other_events(data)
+    rows = shuffled("chat", replies.VisibleText)
+    assert not {"filename", "query"} & set(rows.columns)
+    assert sorted(rows_of(rows, "seq", "event_type", "text")) == [
+        (0, "content_delta", "One <CITATIONS>"),
+        (8, "tool_call_start", ""),
+        (9, "content_delta", "two"),
+        (10, "end", ""),
+    ]
+
+
+@pytest.mark.parametrize("max_delay", [None, timedelta(hours=1)])
+def test_an_ignored_event_is_a_gap_until_it_arrives(spark, data, output, max_delay):
+    rows = reply_among_other_events(data)
+    title = data.stream("title", "c", "No chat", END)
+    for arrived, expected in ((rows[:3] + rows[4:] + title, ("", 0, False)), (rows[2:5] * 2, ("One two", 1, True))):
+        data.rows[STREAM_EVENTS] = arrived
+        texts = jobs.stream_visible_text(spark, data.write(), output, max_delay=max_delay)
+        assert rows_of(texts, "visible_text", "hidden_segments", "is_complete") == [expected]
+
+
 def test_consecutive_chunks_reach_a_fold_as_one_event(spark, data):
     class Echo(replies.WholeLines):
         def feed(self, events):
